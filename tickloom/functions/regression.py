@@ -1,0 +1,136 @@
+"""Least squares from moments, for as many groups as a table has.
+
+The moments of a group are its row count, column means and covariance matrix (row after row), with the target as the
+last column. Spark aggregates them within each task before the shuffle, so no group is ever gathered in one place.
+They are all that a fit or its error depends on, and moments of new rows can be merged into saved ones.
+"""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from tickloom.functions.numeric import as_column, squared, total
+
+MOMENTS_TYPE = "struct<n: bigint, mean: array<double>, cov: array<double>>"
+
+# Rounding leaves about this much of a spread that is really zero, relative to the values it comes from.
+_ROUNDING = 1e-13
+
+
+def moments_of(columns: Sequence[Column | str]) -> Column:
+    """Aggregate the moments of ``columns``, which must be null in the same rows, if in any."""
+    size = len(columns)
+    upper = {(i, j): F.covar_pop(columns[i], columns[j]) for i in range(size) for j in range(i, size)}
+    matrix = [upper[min(i, j), max(i, j)] for i in range(size) for j in range(size)]
+    moments = _moments(F.count(columns[-1]), F.array(*map(F.avg, columns)), F.array(*matrix))
+    return F.when(F.count(columns[-1]) > 0, moments)
+
+
+def _moments(count: Column, means: Column, covariances: Column) -> Column:
+    return F.struct(count.alias("n"), means.alias("mean"), covariances.alias("cov"))
+
+
+def _map_cov(moments: Column, change: Callable[[Column, Column, Column], Column]) -> Column:
+    """Apply ``change`` to each covariance and the numbers of its two columns."""
+    size = F.array_size(moments["mean"])
+    return F.transform(moments["cov"], lambda cov, at: change(cov, F.floor(at / size).cast("int"), at % size))
+
+
+def merge_moments(left: Column, right: Column) -> Column:
+    """The moments of two disjoint sets of rows together. Either may be null."""
+    count = left["n"] + right["n"]
+    share = right["n"] / count
+
+    def gap(index: Column) -> Column:
+        return right["mean"][index] - left["mean"][index]
+
+    means = F.transform(left["mean"], lambda mean, i: mean + share * gap(i))
+    about_right = _map_cov(left, lambda cov, i, j: cov + share * gap(i) * gap(j))
+    both = _moments(count, means, F.zip_with(about_right, right["cov"], lambda a, b: a + share * (b - a)))
+    return F.when(count.isNotNull(), both).otherwise(F.coalesce(left, right))
+
+
+def rescale_moments(moments: Column, center: Column, scale: Column) -> Column:
+    """The moments that the rows would have with each column taken as ``(value - center) / scale``."""
+    means = F.transform(moments["mean"], lambda mean, i: (mean - center[i]) / scale[i])
+    matrix = _map_cov(moments, lambda cov, i, j: cov / scale[i] / scale[j])
+    return F.when(moments.isNotNull(), _moments(moments["n"], means, matrix))
+
+
+def solve_weights(mean: np.ndarray, cov: np.ndarray, penalty: np.ndarray | float = 0.0) -> np.ndarray:
+    """Fit a stack of groups at once. Each result holds the weights and, last, the intercept.
+
+    ``penalty`` is added to the inputs' variances. Of several equally good fits the one with the smallest
+    weights is taken. Dependence is judged on correlations, so that one wild column does not hide the others.
+    """
+    identity = np.eye(mean.shape[1] - 1)
+    varies = np.sqrt(np.abs(np.diagonal(cov, axis1=1, axis2=2))) > _ROUNDING * np.abs(mean)
+    cov = np.where(varies[:, :, None] & varies[:, None, :] & np.isfinite(cov), cov, 0.0)
+    gram, reach = cov[:, :-1, :-1] + np.multiply.outer(penalty, identity), cov[:, :-1, -1:]
+    unit = np.where(varies[:, :-1], np.sqrt(np.diagonal(gram, axis1=1, axis2=2)), 1.0)[:, :, None]
+
+    strengths, axes = np.linalg.eigh(gram / unit / unit.mT)
+    informative = (strengths > _ROUNDING)[:, None, :]
+    axes = axes / unit
+    weights = (axes / np.where(informative, strengths[:, None, :], np.inf)) @ (axes.mT @ reach)
+    # Strengths come in rising order, so the leading orthonormal axes span the directions that change no forecast.
+    idle = np.linalg.qr(axes).Q * ~informative
+    weights = (weights - idle @ (idle.mT @ weights))[:, :, 0]
+    return np.column_stack([weights, mean[:, -1] - np.vecdot(weights, mean[:, :-1])])
+
+
+def fit(moments: Column, ridge: float = 0.0) -> Column:
+    """The weights, intercept last, that minimise the summed squared error plus ``ridge`` times their squares.
+
+    Null moments give null.
+    """
+
+    @F.arrow_udf("array<double>")
+    def solve_batch(batch: pa.Array) -> pa.Array:
+        known = batch.drop_null()
+        if not len(known):
+            return pa.nulls(len(batch), pa.list_(pa.float64()))
+        mean = known.field("mean").flatten().to_numpy().reshape(len(known), -1)
+        cov = known.field("cov").flatten().to_numpy().reshape(*mean.shape, -1)
+        weights = solve_weights(mean, cov, ridge / known.field("n").to_numpy())
+        offsets = np.append(0, np.cumsum(batch.is_valid().to_numpy(zero_copy_only=False))) * mean.shape[1]
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), weights.ravel(), mask=batch.is_null())
+
+    return solve_batch(moments)
+
+
+def predict(weights: Column, inputs: Sequence[Column | str]) -> Column:
+    """A fitted model's value for one row."""
+    return total(weights[index] * as_column(value) for index, value in enumerate(inputs)) + weights[len(inputs)]
+
+
+def _sum(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)
+
+
+def mean_squared_error(moments: Column, weights: Column) -> Column:
+    """A fitted model's mean squared error over any rows, from their moments alone."""
+    contrast = F.array_append(F.slice(weights, 1, F.array_size(weights) - 1), F.lit(-1.0))
+    variance = _sum(_map_cov(moments, lambda cov, i, j: cov * contrast[i] * contrast[j]))
+    bias = _sum(F.zip_with(contrast, moments["mean"], lambda a, b: a * b)) + F.element_at(weights, -1)
+    return F.greatest(variance, F.lit(0.0)) + squared(bias)
+
+
+def column_variance(moments: Column, index: int) -> Column:
+    """The population variance of one column."""
+    return moments["cov"][index * (F.array_size(moments["mean"]) + 1)]
+
+
+def target_variance(moments: Column) -> Column:
+    """The population variance of the target; exactly zero if only rounding sets its values apart."""
+    variance = F.element_at(moments["cov"], -1)
+    return F.when(variance <= squared(_ROUNDING * F.element_at(moments["mean"], -1)), 0.0).otherwise(variance)
+
+
+def r_squared(mse: Column, variance: Column, exact_below: float = 0.0) -> Column:
+    """The share of the target's variance that a model explains. For a constant target, 1 if it is met, else 0."""
+    exact = (mse == 0) | (mse < exact_below)
+    return F.when(variance == 0, exact.cast("double")).otherwise(1 - mse / variance)

@@ -1,0 +1,167 @@
+"""The two small networks of the sequence trainer, and the descent that fits one to one shard of sequences."""
+
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import accumulate
+
+import numpy as np
+
+from tickloom.defaults import BATCH_SIZE, EPOCHS, PATIENCE
+
+Examples = tuple[np.ndarray, np.ndarray]
+
+# Adam's decay rates and guard term (Kingma and Ba, 2015).
+_MOMENTUM, _SQUARES_DECAY, _EPSILON = 0.9, 0.999, 1e-7
+
+
+class Network(ABC):
+    """Maps sequences of shape (batch, steps, features) to one number each. Its weights are one flat vector."""
+
+    name: str
+
+    @abstractmethod
+    def initial_weights(self, steps: int, features: int, rng: np.random.Generator) -> np.ndarray:
+        """The weights before training."""
+
+    @abstractmethod
+    def forward(
+        self, weights: np.ndarray, inputs: np.ndarray, rng: np.random.Generator | None = None
+    ) -> tuple[np.ndarray, Callable[[np.ndarray], np.ndarray]]:
+        """The outputs, and the function from their gradient to that of the weights. ``rng`` turns dropout on."""
+
+
+class LinearNetwork(Network):
+    """One weight per step and feature, and a bias."""
+
+    name = "linear_sequence"
+
+    def initial_weights(self, steps, features, rng):
+        return np.zeros(steps * features + 1, np.float32)
+
+    def forward(self, weights, inputs, rng=None):
+        flat = inputs.reshape(len(inputs), -1)
+        return flat @ weights[:-1] + weights[-1], lambda slope: np.append(slope @ flat, slope.sum())
+
+
+@dataclass(frozen=True)
+class RecurrentNetwork(Network):
+    """Two LSTM layers, each followed by dropout, then a rectified dense layer and a linear output."""
+
+    units: int = 50
+    dropout: float = 0.2
+    dense_units: int = 20
+    name = "lstm"
+
+    def _shapes(self, features: int) -> list[tuple[int, ...]]:
+        gates = 4 * self.units
+        return [
+            *((features, gates), (self.units, gates), (gates,)),
+            *((self.units, gates), (self.units, gates), (gates,)),
+            *((self.units, self.dense_units), (self.dense_units,), (self.dense_units, 1), (1,)),
+        ]
+
+    def _layers(self, weights: np.ndarray, features: int) -> list[np.ndarray]:
+        shapes = self._shapes(features)
+        ends = accumulate(map(math.prod, shapes))
+        return [weights[end - math.prod(shape) : end].reshape(shape) for shape, end in zip(shapes, ends)]
+
+    def initial_weights(self, steps, features, rng):
+        weights = np.zeros(sum(map(math.prod, self._shapes(features))), np.float32)
+        layers = self._layers(weights, features)
+        for matrix in (layer for layer in layers if layer.ndim == 2):
+            matrix[:] = rng.uniform(-1, 1, matrix.shape) * math.sqrt(6 / sum(matrix.shape))
+        for gate_bias in (layers[2], layers[5]):
+            # Forget gates start open, so that early steps reach the output from the first epoch on.
+            gate_bias[self.units : 2 * self.units] = 1
+        return weights
+
+    def _keep(self, like: np.ndarray, rng: np.random.Generator | None) -> np.ndarray | float:
+        if rng is None:
+            return 1.0
+        return (rng.random(like.shape, np.float32) >= self.dropout) / like.dtype.type(1 - self.dropout)
+
+    def forward(self, weights, inputs, rng=None):
+        *recurrent, dense, dense_bias, output, output_bias = self._layers(weights, inputs.shape[2])
+        lower, lower_backward = _lstm(inputs.swapaxes(0, 1), *recurrent[:3])
+        lower_keep = self._keep(lower, rng)
+        upper, upper_backward = _lstm(lower * lower_keep, *recurrent[3:])
+        upper_keep = self._keep(upper[-1], rng)
+        summary = upper[-1] * upper_keep
+        active = np.maximum(summary @ dense + dense_bias, 0)
+
+        def backward(slope: np.ndarray) -> np.ndarray:
+            d_active = np.outer(slope, output) * (active > 0)
+            d_upper = np.zeros_like(upper)
+            d_upper[-1] = d_active @ dense.T * upper_keep
+            d_lower, *upper_parts = upper_backward(d_upper)
+            _, *lower_parts = lower_backward(d_lower * lower_keep)
+            head_parts = summary.T @ d_active, d_active.sum(0), slope @ active, slope.sum()
+            return np.concatenate([*lower_parts, *upper_parts, *head_parts], axis=None)
+
+        return (active @ output + output_bias)[:, 0], backward
+
+
+def _lstm(inputs: np.ndarray, kernel: np.ndarray, loop: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, Callable]:
+    """One LSTM layer over (steps, batch, features): its states, and backpropagation through time."""
+    steps, batch, features = inputs.shape
+    units = len(loop)
+    flat_inputs = inputs.reshape(-1, features)
+    gates = (flat_inputs @ kernel + bias).reshape(steps, batch, 4 * units)
+    admit, forget, reveal, proposal = (gates[..., at : at + units] for at in range(0, 4 * units, units))
+    hidden, cell = np.zeros((2, steps + 1, batch, units), gates.dtype)
+    # The logistic function is a tanh at half the scale, so one call serves all four gates.
+    scale = np.repeat(np.array([0.5, 0.5, 0.5, 1], gates.dtype), units)
+    for step in range(steps):
+        gates[step] = np.tanh((gates[step] + hidden[step] @ loop) * scale) * scale + (1 - scale)
+        cell[step + 1] = forget[step] * cell[step] + admit[step] * proposal[step]
+        hidden[step + 1] = reveal[step] * np.tanh(cell[step + 1])
+
+    def backward(d_hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        squashed = np.tanh(cell[1:])
+        hidden_by_cell = reveal * (1 - squashed**2)
+        d_gates = np.concatenate([proposal, cell[:-1], squashed, admit], axis=2) * (scale**2 - (gates - 1 + scale) ** 2)
+        from_later, d_cell = 0.0, 0.0
+        for step in reversed(range(steps)):
+            d_state = d_hidden[step] + from_later
+            d_cell = d_cell + d_state * hidden_by_cell[step]
+            d_gates[step] *= np.concatenate([d_cell, d_cell, d_state, d_cell], axis=1)
+            from_later, d_cell = d_gates[step] @ loop.T, d_cell * forget[step]
+        flat = d_gates.reshape(-1, 4 * units)
+        d_inputs = (flat @ kernel.T).reshape(inputs.shape)
+        return d_inputs, flat_inputs.T @ flat, hidden[:-1].reshape(-1, units).T @ flat, flat.sum(0)
+
+    return hidden[1:], backward
+
+
+@dataclass(frozen=True)
+class Descent:
+    """Mini-batch Adam on the squared error, stopped after ``patience`` epochs without a better validation loss."""
+
+    epochs: int = EPOCHS
+    batch_size: int = BATCH_SIZE
+    patience: int = PATIENCE
+    learning_rate: float = 0.001
+
+    def fit(
+        self, network: Network, weights: np.ndarray, train: Examples, validation: Examples, rng: np.random.Generator
+    ) -> tuple[np.ndarray | None, int]:
+        """The weights of the best epoch, None if no loss was finite, and the number of epochs run."""
+        inputs, targets = train
+        drift, squares, steps = np.zeros_like(weights), np.zeros_like(weights), 0
+        best_weights, best_loss, best_epoch, epoch = None, math.inf, 0, 0
+        while epoch < min(self.epochs, best_epoch + self.patience):
+            epoch += 1
+            for batch in np.split(rng.permutation(len(targets)), range(self.batch_size, len(targets), self.batch_size)):
+                outputs, backward = network.forward(weights, inputs[batch], rng)
+                gradient = backward(2 * (outputs - targets[batch]) / len(batch))
+                steps += 1
+                drift += (1 - _MOMENTUM) * (gradient - drift)
+                squares += (1 - _SQUARES_DECAY) * (gradient**2 - squares)
+                rate = self.learning_rate * math.sqrt(1 - _SQUARES_DECAY**steps) / (1 - _MOMENTUM**steps)
+                weights = weights - rate * drift / (np.sqrt(squares) + _EPSILON)
+            loss = np.mean((network.forward(weights, validation[0])[0] - validation[1]) ** 2)
+            if loss < best_loss:
+                best_weights, best_loss, best_epoch = weights, loss, epoch
+        return best_weights, epoch

@@ -1,0 +1,84 @@
+"""Collecting quotes, passing them through the tick topic and keeping the tick store."""
+
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom.functions.clock import utc_day
+from tickloom.jobs.tick_store import TickBackup, expire_ticks, recover_ticks
+from tickloom.operators.cleaning import distinct_ticks, finite_numbers
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.sources.layouts import by_day, by_symbol
+from tickloom.sources.messages import encode_ticks
+from tickloom.sources.quotes import decode_polls, poll_failures
+from tickloom.sources.table import Table
+from tickloom.sources.topic import FolderTopic
+from tickloom.streaming.intake import Collector, TopicConsumer
+
+_log = logging.getLogger(__name__)
+
+
+def collect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the polls through the collector, and return the ticks that it stored and published."""
+    return Collector(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "quote_polls")).ticks.read()
+
+
+def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the polls that gave no tick in a dead-letter table, each with the reason, to be examined and retried."""
+    dead_letters = Table(spark, workspace(spark))
+    dead_letters.append_missing(poll_failures(decode_polls(read_dataset(spark, data_dir, "quote_polls"))), ["poll_id"])
+    return dead_letters.read()
+
+
+def publish_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the stored ticks to a topic, and return the messages as the topic holds them."""
+    topic = FolderTopic(spark, workspace(spark))
+    topic.publish(encode_ticks(read_dataset(spark, data_dir, "ticks")))
+    return topic.read().select(
+        F.col("message_id").alias("tick_id"),
+        "message_key",
+        F.get_json_object("payload", "$.timestamp").alias("timestamp_text"),
+        "payload",
+    )
+
+
+def consume_tick_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic's messages into a cleaned table with one tick per symbol and time."""
+    consumer = TopicConsumer(spark, workspace(spark))
+    return consumer.catch_up(stream_dataset(spark, data_dir, "tick_messages")).cleaned.read()
+
+
+def _tick_store(spark: SparkSession, data_dir: str) -> Table:
+    store = Table(spark, workspace(spark), by_day(utc_day(), "symbol", "ts"))
+    store.append(read_dataset(spark, data_dir, "ticks"))
+    return store
+
+
+def recover_ticks_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill a copy of the tick store with what only the topic holds, and account for it per symbol."""
+    messages = read_dataset(spark, data_dir, "tick_messages")
+    return recover_ticks(_tick_store(spark, data_dir), messages, dead_letters=Table(spark, workspace(spark)))
+
+
+def expire_old_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enforce the seven-day retention on a copy of the tick store, and return what remains."""
+    store = _tick_store(spark, data_dir)
+    expired = expire_ticks(store)
+    _log.info("%d ticks expired from %s", expired, store.path)
+    return finite_numbers(store.read())
+
+
+def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one tick per symbol and time, flagged where its repeats disagree on the price."""
+    cleaned = Table(spark, workspace(spark))
+    cleaned.replace(distinct_ticks(read_dataset(spark, data_dir, "ticks")))
+    return cleaned.read()
+
+
+def backup_and_restore_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the ticks up as CSV, and return them as restored from that text."""
+    backup = TickBackup(spark, workspace(spark))
+    backup.back_up(read_dataset(spark, data_dir, "ticks"))
+    return backup.restore()

@@ -1,0 +1,61 @@
+"""The tables behind the dashboard."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.operators import reports
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset, read_datasets
+from tickloom.sources.table import Table
+
+DEFAULT_SYMBOL = "xuqzev"
+
+
+def dashboard_refresh(
+    spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
+) -> DataFrame:
+    """Replace the stored header of all listed symbols: price, volume, change on the day and model confidence."""
+    header = Table(spark, output or workspace(spark))
+    header.replace(reports.header_rows(*read_datasets(spark, data_dir, "listings", "ticks", "metrics_log"), as_of))
+    return header.read()
+
+
+def symbol_history(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
+    """The whole price history of the selected symbol, with its company name."""
+    return reports.history_of(symbol, *read_datasets(spark, data_dir, "ticks", "listings"))
+
+
+def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What has been collected for each symbol: rows, time span, price range and mean volume."""
+    return reports.collection_summary(*read_datasets(spark, data_dir, "ticks", "listings"))
+
+
+def price_chart_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ticks of each symbol's price chart: the last 24 hours, or its last 30 if it was quiet."""
+    return reports.chart_ticks(read_dataset(spark, data_dir, "ticks"))
+
+
+def key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily change, day range and distance from high and low, from its latest bar."""
+    return reports.statistics_panel(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def last_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each symbol's price last changed, and which feeds never move."""
+    return reports.price_freshness(read_dataset(spark, data_dir, "ticks"))
+
+
+def market_hours_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the market was open at each tick, and its trading day."""
+    return reports.market_hours(read_dataset(spark, data_dir, "ticks"))
+
+
+def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's ten most recent prices beside the forecasts logged for them."""
+    return reports.recent_forecasts(*read_datasets(spark, data_dir, "ticks", "prediction_log"))
+
+
+def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest logged model quality, and the confidence that follows from it."""
+    return reports.model_panel(read_dataset(spark, data_dir, "metrics_log"))

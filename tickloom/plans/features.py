@@ -1,0 +1,82 @@
+"""Features, scaling, splits and sequences: what the models learn from."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.defaults import SEED, SEQUENCE_LENGTH
+from tickloom.jobs.bar_history import BarFeatures
+from tickloom.operators import features, sequences
+from tickloom.operators.cleaning import priced
+from tickloom.operators.indicators import price_series
+from tickloom.operators.scaling import fit_scalers, standardize
+from tickloom.operators.splits import split_at_random, split_by_time
+from tickloom.schemas import BAR_INPUTS, TICK_VALUES
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset, read_datasets
+from tickloom.sources.table import Table
+
+_TICK_SCORES = dict(zip(TICK_VALUES, ("z_price", "z_open", "z_high", "z_low", "z_volume")))
+_BAR_SCORES = dict(zip(BAR_INPUTS, ("z_prev_close", "z_open", "z_high", "z_low")))
+
+
+def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes, moving averages, volatility and momentum for every tick."""
+    return features.tick_features(read_dataset(spark, data_dir, "ticks"))
+
+
+def bar_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training table: twelve features and the close of every complete daily bar."""
+    matrix = Table(spark, workspace(spark))
+    matrix.replace(features.feature_matrix(read_dataset(spark, data_dir, "daily_bars")))
+    return matrix.read()
+
+
+def refresh_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the features of the daily history, then renew the days that delivered bars add or affect."""
+    table = BarFeatures(spark, workspace(spark))
+    table.upsert(read_dataset(spark, data_dir, "daily_bars"))
+    table.upsert(read_dataset(spark, data_dir, "bar_updates"))
+    return table.read()
+
+
+def standardize_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save each symbol's scaler for the five values of a tick, and return the standard scores."""
+    ticks = priced(read_dataset(spark, data_dir, "ticks"))
+    scalers = Table(spark, workspace(spark))
+    scalers.replace(fit_scalers(ticks, _TICK_SCORES))
+    return standardize(ticks, scalers.read(), _TICK_SCORES).select("tick_id", "symbol", *_TICK_SCORES.values())
+
+
+def scale_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scale the delivered bars with scalers saved from the history, so that they match what a model has learned."""
+    history, updates = read_datasets(spark, data_dir, "daily_bars", "bar_updates")
+    scalers = Table(spark, workspace(spark))
+    scalers.replace(fit_scalers(history, _BAR_SCORES))
+    scaled = standardize(updates, scalers.read(), _BAR_SCORES)
+    return scaled.select("update_id", "symbol", "has_scaler", *_BAR_SCORES.values())
+
+
+def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol has enough bars to train, to evaluate and to update a model."""
+    return sequences.eligibility(*read_datasets(spark, data_dir, "daily_bars", "bar_updates"))
+
+
+def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's priced ticks divided by time into train, validation and test."""
+    split = split_by_time(price_series(read_dataset(spark, data_dir, "ticks")), validation=True)
+    return split.rows.select("tick_id", "symbol", "position", "part")
+
+
+def random_holdout(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """A repeatable random fifth of each symbol's priced ticks, marked for testing."""
+    split = split_at_random(priced(read_dataset(spark, data_dir, "ticks")), "tick_id", seed)
+    return split.withColumnRenamed("length", "symbol_ticks").select("tick_id", "symbol", "symbol_ticks", "is_test")
+
+
+def training_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Sequences of daily features with the next close as target, none of which crosses from train to test."""
+    return sequences.training_sequences(read_dataset(spark, data_dir, "daily_bars"), length)
+
+
+def update_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """The sequences for a model update, over history and deliveries, split after they are built."""
+    return sequences.update_sequences(*read_datasets(spark, data_dir, "daily_bars", "bar_updates"), length)

@@ -1,0 +1,61 @@
+"""Loading, checking and extending the price files of the data folder."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
+from tickloom.jobs.tick_files import HeaderPolicy, append_ticks
+from tickloom.operators.files import check_tick_files, inventory, resume_points
+from tickloom.session import workspace
+from tickloom.sources.data_folder import write_folder
+from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
+from tickloom.sources.price_files import parse_lines, price_files, rejected_lines
+from tickloom.sources.table import Table
+from tickloom.streaming.intake import FileIntake
+
+
+def load_price_files(spark: SparkSession, data_dir: str, fill_missing: float | None = None) -> DataFrame:
+    """Load all price files, whichever header each has, into one typed table."""
+    return PriceFileLoader(spark, workspace(spark)).load(read_dataset(spark, data_dir, "data_files"), fill_missing)
+
+
+def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take in the price files that the ledger lacks, and tell which were processed and which must wait."""
+    job = NewFileIngest(spark, workspace(spark))
+    job.ledger.append(read_dataset(spark, data_dir, "processed_files"))
+    return job.ingest(read_dataset(spark, data_dir, "data_files"))
+
+
+def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the files, and store the data lines of each price file that the ledger lacks."""
+    intake = FileIntake(spark, workspace(spark), ledger=read_dataset(spark, data_dir, "processed_files"))
+    return intake.catch_up(stream_dataset(spark, data_dir, "data_files")).lines.read()
+
+
+def validate_tick_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Check the header of each symbol's main tick file before anything is loaded."""
+    return check_tick_files(read_dataset(spark, data_dir, "data_files"), strict)
+
+
+def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every line of the price files that cannot be loaded in a quarantine table, with the reason."""
+    quarantine = Table(spark, workspace(spark))
+    quarantine.replace(rejected_lines(parse_lines(price_files(read_dataset(spark, data_dir, "data_files")))))
+    return quarantine.read()
+
+
+def append_tick_files(spark: SparkSession, data_dir: str, policy: HeaderPolicy = HeaderPolicy.MERGE) -> DataFrame:
+    """Write the data folder anew with the ticks appended to their symbols' files, and report on each of those."""
+    files = Table(spark, workspace(spark))
+    report = append_ticks(*read_datasets(spark, data_dir, "ticks", "data_files"), files, policy)
+    write_folder(files.read(), workspace(spark))
+    return report
+
+
+def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, bytes and the newest file per area of the data folder and symbol."""
+    return inventory(read_dataset(spark, data_dir, "data_files"))
+
+
+def resume_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each symbol's feed left off: its newest price file and the last time and price in it."""
+    return resume_points(read_dataset(spark, data_dir, "data_files"))

@@ -1,0 +1,66 @@
+"""Technical indicators and bars."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.defaults import MOVE_THRESHOLD_PCT
+from tickloom.operators import indicators
+from tickloom.operators.bars import daily_bars_of
+from tickloom.operators.reports import current_volatility
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset
+from tickloom.sources.layouts import by_symbol
+from tickloom.sources.table import Table
+
+
+def rolling_5min_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and deviation of the symbol's price over the five minutes up to each tick."""
+    return indicators.rolling_stats(read_dataset(spark, data_dir, "ticks"))
+
+
+def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-step relative strength index of every tick."""
+    return indicators.rsi(read_dataset(spark, data_dir, "ticks"))
+
+
+def macd(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moving average convergence divergence of every tick, with its signal line and histogram."""
+    return indicators.macd(read_dataset(spark, data_dir, "ticks"))
+
+
+def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's volume-weighted average price per day."""
+    return indicators.daily_vwap(read_dataset(spark, data_dir, "ticks"))
+
+
+def vwap_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tick's price against the volume-weighted average of its day so far."""
+    return indicators.running_vwap(read_dataset(spark, data_dir, "ticks"))
+
+
+def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roll the ticks up into a stored table of daily bars."""
+    bars = Table(spark, workspace(spark))
+    bars.replace(daily_bars_of(read_dataset(spark, data_dir, "ticks")))
+    return bars.read()
+
+
+def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the training table of six indicators with the next price as target."""
+    table = Table(spark, workspace(spark), by_symbol("tick_id"))
+    table.replace(indicators.indicator_rows(read_dataset(spark, data_dir, "ticks")))
+    return table.read()
+
+
+def recent_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's current volatility, from its last ten daily closes."""
+    return current_volatility(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def significant_moves(spark: SparkSession, data_dir: str, threshold_pct: float = MOVE_THRESHOLD_PCT) -> DataFrame:
+    """The ticks that moved the price by more than the threshold."""
+    return indicators.significant_moves(read_dataset(spark, data_dir, "ticks"), threshold_pct)
+
+
+def move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How large each symbol's moves from tick to tick usually are, to judge the alert threshold by."""
+    return indicators.move_quantiles(read_dataset(spark, data_dir, "ticks"))

@@ -1,0 +1,71 @@
+"""Features, alerts and aggregates over the tick stream."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.defaults import MOVE_THRESHOLD_PCT, SILENCE_MINUTES
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.streaming.dashboard import LiveDashboard
+from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts
+from tickloom.streaming.matching import ForecastMatcher
+from tickloom.streaming.windows import ActiveSymbols, ClosedBars, FeedSessions, WindowStats
+
+
+def stream_tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trend features of each tick as it arrives."""
+    return LiveFeatures(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
+
+
+def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The MACD, signal line and relative strength index of each tick as it arrives."""
+    return LiveIndicators(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
+
+
+def stream_move_alerts(spark: SparkSession, data_dir: str, threshold_pct: float = MOVE_THRESHOLD_PCT) -> DataFrame:
+    """An alert for each arriving tick that moves its symbol's price by more than the threshold."""
+    alerts = MoveAlerts(spark, workspace(spark), read_dataset(spark, data_dir, "listings"), threshold_pct)
+    return alerts.catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
+
+
+def stream_stale_feeds(spark: SparkSession, data_dir: str, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
+    """Whether each symbol's feed is updating, not changing or silent."""
+    status = FeedStatus(spark, workspace(spark), silence_minutes)
+    return status.catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
+
+
+def stream_tumbling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute price statistics per symbol, corrected whenever late ticks come."""
+    return WindowStats(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
+
+
+def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's five-minute mean and deviation, renewed every minute."""
+    stats = WindowStats(spark, workspace(spark), slide_minutes=1)
+    return stats.catch_up(stream_dataset(spark, data_dir, "ticks")).read().drop("vwap")
+
+
+def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute bars, each emitted once, after an hour's wait for late ticks."""
+    return ClosedBars(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
+
+
+def stream_feed_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SILENCE_MINUTES) -> DataFrame:
+    """Each symbol's spells of activity, between which its feed was silent."""
+    return FeedSessions(spark, workspace(spark), gap_minutes).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
+
+
+def stream_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ticks and, by estimate, symbols the collector covered in each hour."""
+    return ActiveSymbols(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
+
+
+def stream_prediction_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast errors as they become known, from the streams of ticks and forecasts."""
+    streams = (stream_dataset(spark, data_dir, name) for name in ("ticks", "prediction_log"))
+    return ForecastMatcher(spark, workspace(spark)).catch_up(*streams).pairs.read()
+
+
+def stream_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest price, forecast and model metrics, from three streams."""
+    streams = (stream_dataset(spark, data_dir, name) for name in ("ticks", "prediction_log", "metrics_log"))
+    return LiveDashboard(spark, workspace(spark)).catch_up(*streams).read()

@@ -1,0 +1,65 @@
+"""Watching the models in service, and deciding when to train them again."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.logs import log_runs, register_runs
+from tickloom.operators import monitoring, retraining
+from tickloom.schemas import RUN_METRICS
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset, read_datasets
+from tickloom.sources.table import Table
+
+
+def unified_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the scoring service's and the trainer's logs as one history."""
+    entries = monitoring.unify_metrics(*read_datasets(spark, data_dir, "metrics_log", "training_log"))
+    log = Table(spark, workspace(spark))
+    log.append_missing(entries, ["source", "entry_id"])
+    return log.read()
+
+
+def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error, r2 and direction accuracy of the logged forecasts per symbol and day."""
+    return monitoring.daily_quality(read_dataset(spark, data_dir, "prediction_log"))
+
+
+def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log each symbol's train and test metrics, computed from its logged forecasts."""
+    log = Table(spark, workspace(spark))
+    log_runs(log, monitoring.logged_evaluation(read_dataset(spark, data_dir, "prediction_log")), "logged_forecasts")
+    return log.read().select("symbol", "samples", *RUN_METRICS)
+
+
+def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 95% interval around each forecast, and whether the actual price fell inside."""
+    return monitoring.forecast_intervals(*read_datasets(spark, data_dir, "prediction_log", "training_log"))
+
+
+def forecast_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each symbol's forecasts predict the next price better than assuming no change."""
+    return monitoring.baseline_comparison(*read_datasets(spark, data_dir, "prediction_log", "ticks"))
+
+
+def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the training runs as versions, with when each was live and which is current and best."""
+    return register_runs(Table(spark, workspace(spark)), read_dataset(spark, data_dir, "training_log"))
+
+
+def version_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version's test error against its error while it was live."""
+    return monitoring.live_errors(*read_datasets(spark, data_dir, "training_log", "prediction_log"))
+
+
+def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly percentiles of the time from tick to forecast."""
+    return monitoring.hourly_latency(read_dataset(spark, data_dir, "prediction_log"))
+
+
+def retrain_due(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which symbols need training now, for new data, low accuracy or age."""
+    return retraining.due_now(*read_datasets(spark, data_dir, "ticks", "training_log"))
+
+
+def retrain_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every training that the new-data and age triggers set off over each symbol's history."""
+    return retraining.training_times(read_dataset(spark, data_dir, "ticks"))

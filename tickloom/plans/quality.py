@@ -1,0 +1,43 @@
+"""Keeping the daily history whole, and checking it and the feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.jobs.bar_history import BarHistory, quarantine_bars
+from tickloom.operators import quality
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset
+from tickloom.sources.table import Table
+
+
+def merge_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily history, upsert the delivered bars into it, and return one bar per symbol and day."""
+    history = BarHistory(spark, workspace(spark))
+    history.upsert(read_dataset(spark, data_dir, "daily_bars"))
+    history.upsert(read_dataset(spark, data_dir, "bar_updates"))
+    return history.read()
+
+
+def bar_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the bars that break a rule, and list every rule that each one breaks."""
+    bars = read_dataset(spark, data_dir, "daily_bars")
+    return quarantine_bars(bars, clean=Table(spark, workspace(spark)), quarantine=Table(spark, workspace(spark)))
+
+
+def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The checks on the daily history by category, with an overall verdict."""
+    return quality.bar_report(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trading days that each symbol's daily history lacks."""
+    return quality.missing_days(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each symbol's ticks arrive out of order, and how many a one-hour watermark would lose."""
+    return quality.lateness_audit(read_dataset(spark, data_dir, "ticks"))
+
+
+def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the quote service answered, throttled or timed out, per symbol and day."""
+    return quality.poll_health(read_dataset(spark, data_dir, "quote_polls"))

@@ -1,0 +1,52 @@
+"""Recommendations, confidence and risk."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.defaults import SIGNAL_THRESHOLD_PCT
+from tickloom.operators import signals
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
+from tickloom.sources.table import Table
+from tickloom.streaming.signals import SignalFlow
+
+
+def quotes_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit each symbol's trend on the stored ticks, then stream the polls through to trading signals."""
+    flow = SignalFlow(spark, workspace(spark)).fit(read_dataset(spark, data_dir, "ticks"))
+    return flow.catch_up(stream_dataset(spark, data_dir, "quote_polls")).signals.read()
+
+
+def trade_recommendations(
+    spark: SparkSession, data_dir: str, base_threshold_pct: float = SIGNAL_THRESHOLD_PCT
+) -> DataFrame:
+    """Store a buy, sell or hold recommendation for each logged forecast. Low confidence widens the threshold."""
+    forecasts, metrics = read_datasets(spark, data_dir, "prediction_log", "metrics_log")
+    history = Table(spark, workspace(spark))
+    history.append_missing(signals.recommendations(forecasts, metrics, base_threshold_pct), ["prediction_id"])
+    return history.read().drop("actual_price", "predicted_price")
+
+
+def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current recommendation for every symbol."""
+    return signals.current_recommendations(*read_datasets(spark, data_dir, "prediction_log", "metrics_log", "listings"))
+
+
+def confidence_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every forecast with the model confidence, from 0 to 1, that was known at its time."""
+    known = signals.with_confidence_as_of(*read_datasets(spark, data_dir, "prediction_log", "metrics_log"), scale=1.0)
+    return known.select("prediction_id", "symbol", "ts", "metric_id", "metric_ts", "confidence")
+
+
+def average_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's mean forecast confidence per day."""
+    return signals.daily_confidence(*read_datasets(spark, data_dir, "prediction_log", "metrics_log"))
+
+
+def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Past recommendations against what the price did next."""
+    return signals.advice_outcomes(*read_datasets(spark, data_dir, "prediction_log", "metrics_log", "ticks"))
+
+
+def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's current risk, from its recent volatility and its model's confidence."""
+    return signals.risk_ratings(*read_datasets(spark, data_dir, "ticks", "metrics_log"))

@@ -1,0 +1,16 @@
+"""The exact queries in plain DuckDB SQL, over views named like the input datasets."""
+
+from importlib import resources
+
+_SHARED = "_shared.sql"
+
+
+def statements() -> dict[str, str]:
+    """One runnable statement per query, each preceded by the table expressions that they share."""
+    folder = resources.files(__name__)
+    shared = (folder / _SHARED).read_text()
+    return {
+        file.name.removesuffix(".sql"): f"{shared}SELECT * FROM (\n{file.read_text()})"
+        for file in sorted(folder.iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql") and file.name != _SHARED
+    }

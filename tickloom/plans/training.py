@@ -1,0 +1,89 @@
+"""Training the forecasters and scoring with them."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tickloom.models import returns, trend
+from tickloom.models.forest import ForestTrainer
+from tickloom.models.linear import LinearTrainer
+from tickloom.models.networks import RecurrentNetwork
+from tickloom.models.scoring import TickScorer
+from tickloom.models.sequence import SequenceTrainer, ShardLearner
+from tickloom.operators.cleaning import priced
+from tickloom.operators.series import Series
+from tickloom.schemas import BAR_ORDER
+from tickloom.session import workspace
+from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
+from tickloom.streaming.continuous import ContinuousTrainer
+from tickloom.streaming.linear_update import LinearUpdater
+
+
+def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate and save a linear network per symbol on five-day sequences, and return its forecasts."""
+    return SequenceTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate and save a two-layer LSTM per symbol on five-day sequences, and return its forecasts."""
+    trainer = SequenceTrainer(spark, workspace(spark), ShardLearner(RecurrentNetwork()))
+    return trainer.train(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def update_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sequence models on the history, then train them on with the delivered bars and the saved scalers."""
+    history, updates = read_datasets(spark, data_dir, "daily_bars", "bar_updates")
+    trainer = SequenceTrainer(spark, workspace(spark))
+    trainer.train(history)
+    return trainer.update(history, updates)
+
+
+def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a random forest on the ticks, and return its forecasts for training and held-out rows."""
+    return ForestTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "ticks"))
+
+
+def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, evaluate and save each symbol's linear price model."""
+    return LinearTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "daily_bars"))
+
+
+def continuous_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train next-close models on the history, update them as bars stream in, and tell where each symbol stands."""
+    trainer = ContinuousTrainer(spark, workspace(spark)).start_from(read_dataset(spark, data_dir, "daily_bars"))
+    return trainer.catch_up(stream_dataset(spark, data_dir, "bar_updates")).read()
+
+
+def stream_linear_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the linear price models as bars stream in, ending where a full refit would."""
+    updater = LinearUpdater(spark, workspace(spark)).start_from(read_dataset(spark, data_dir, "daily_bars"))
+    return updater.catch_up(stream_dataset(spark, data_dir, "bar_updates")).read()
+
+
+def score_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save a model per symbol, then store its forecast and confidence for every tick."""
+    ticks, metrics = read_datasets(spark, data_dir, "ticks", "metrics_log")
+    scorer = TickScorer(spark, workspace(spark))
+    scorer.train(ticks)
+    return scorer.score(ticks, metrics)
+
+
+def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's line of the close on the close before, and its forecast of the next."""
+    closes = Series.of(priced(read_dataset(spark, data_dir, "daily_bars")), BAR_ORDER)
+    return trend.fit_trends(closes).drop("is_flat")
+
+
+def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay retraining after every 30 ticks, and forecast each price from what was known before it."""
+    return trend.walk_forward(read_dataset(spark, data_dir, "ticks"))
+
+
+def tune_sequence_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find and save the number of past returns that forecasts the next one best."""
+    folder = returns.ReturnModelFolder(spark, workspace(spark))
+    return returns.search_sequence_length(read_dataset(spark, data_dir, "daily_bars"), folder)
+
+
+def early_stopping_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the shared return model with early stopping, and return the losses after each epoch."""
+    folder = returns.ReturnModelFolder(spark, workspace(spark))
+    return returns.train_with_early_stopping(read_dataset(spark, data_dir, "daily_bars"), folder)
