@@ -38,15 +38,21 @@ def strength(move_pct: Column, threshold: Column) -> Column:
 def advice_text(side: Column, grade: Column, move_pct: Column, confidence_pct: Column) -> Column:
     """The recommendation as the sentence that users read."""
     outlook = F.when(side == "BUY", "upside").otherwise("downside")
+    sureness = _decimals(confidence_pct, 1)
     trade = F.format_string(
-        "%s - %s (%.2f%% %s predicted, %.1f%% confidence)", side, grade, F.abs(move_pct), outlook, confidence_pct
+        "%s - %s (%s%% %s predicted, %s%% confidence)", side, grade, _decimals(F.abs(move_pct), 2), outlook, sureness
     )
     hold = F.format_string(
-        "HOLD - Price expected to remain stable (%.2f%%, %.1f%% confidence)", move_pct, confidence_pct
+        "HOLD - Price expected to remain stable (%s%%, %s%% confidence)", _decimals(move_pct, 2), sureness
     )
     return F.when(move_pct.isNull(), "HOLD - Insufficient data").when(side == "HOLD", hold).otherwise(trade)
 
 
+def _decimals(value: Column, places: int) -> Column:
+    """Round the exact value of a double, as C and Python do. Java's ``%f`` rounds its shortest decimal form."""
+    return F.replace(F.format_number(value, places), F.lit(","))
+
+
 def advice_colour(advice: Column) -> Column:
     """The display colour of an action or of a recommendation's text."""
     return F.when(advice.contains("BUY"), "green").when(advice.contains("SELL"), "red").otherwise("orange")

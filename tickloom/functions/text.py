@@ -5,9 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import finite
-
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 
 
 def evaluated_once(value: Column) -> Column:
@@ -22,15 +24,21 @@ def json_object(text: str, keys: Iterable[str]) -> Column:
     first element of an array whose second holds the text's own hash: trailing content breaks or displaces it.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     fields = "".join(f"`{key}`: variant, " for key in keys)
-    elements = F.from_json(sealed, f"array<struct<{fields}_seal: bigint>>", _STRICT_JSON)
-    return F.transform(F.array(elements), lambda e: F.when(F.get(e, 1)["_seal"] == seal, F.get(e, 0)))[0]
+    parsed = F.from_json(sealed, f"pair array<struct<{fields}_seal: bigint>>, malformed string", _STRICT_JSON)
+
+    def unsealed(result: Column) -> Column:
+        intact = result["malformed"].isNull() & (F.get(result["pair"], 1)["_seal"] == seal)
+        return F.when(intact, F.get(result["pair"], 0))
+
+    # Passing the result through a lambda has the text parsed once, however often the result is used.
+    return F.transform(F.array(parsed), unsealed)[0]
 
 
 def json_number(value: Column) -> Column:
-    """The value of a JSON number. Null for everything else, quoted numbers included."""
-    return finite(F.to_json(value).try_cast("double"))
+    """The value of a finite JSON number. Null for everything else: as JSON text, a string keeps its quotes."""
+    return F.to_json(value).try_cast("double")
 
 
 def json_string(value: Column) -> Column:

@@ -7,7 +7,7 @@ what they learn (Zinkevich et al., 2010).
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,13 @@ from tickloom.functions.numeric import clamp, percent_change
 from tickloom.jobs.logs import log_runs
 from tickloom.models.networks import Descent, Examples, LinearNetwork, Network
 from tickloom.models.store import ModelStore
+from tickloom.operators.bars import POOLED_ORDER, pooled
 from tickloom.operators.evaluation import train_test_quality
 from tickloom.operators.features import MODEL_FEATURES, bar_samples
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Recent
-from tickloom.operators.scaling import scaled, scaler_of
-from tickloom.operators.sequences import pooled_samples, position_in_part, with_inputs
+from tickloom.operators.scaling import fit_scalers, scaled
+from tickloom.operators.sequences import position_in_part, with_inputs
 from tickloom.operators.series import Series
 from tickloom.operators.splits import TEST, TRAIN, VALIDATION, leading_share, numbered, split_by_time, three_way_part
 from tickloom.session import concurrently, materialize, no_rows
@@ -109,11 +110,9 @@ class SequenceTrainer(ModelStore):
         The last fifth of a symbol's samples is for testing, and shapes neither its scaler nor its weights.
         """
         samples = bar_samples(self.to_train(bars, force)).where(F.col("bars") >= MIN_TRAINING_ROWS)
-        samples = split_by_time(samples)
+        samples = split_by_time(_stored(samples))
         is_test = F.col("part") == TEST
-        scalers = materialize(
-            samples.rows.where(~is_test).groupBy("symbol").agg(scaler_of(MODEL_FEATURES))
-        )
+        scalers = materialize(fit_scalers(samples.rows.where(~is_test), MODEL_FEATURES))
         early_sequences = leading_share(F.col("length")) - self.length
         is_train = F.col("position") - self.length <= leading_share(early_sequences)
         sequences = self._sequences(
@@ -132,10 +131,10 @@ class SequenceTrainer(ModelStore):
         """
         delivered = updates.groupBy("symbol").count().where(F.col("count") >= min_new_rows)
         saved = self.models.read().join(delivered, "symbol", "left_semi")
-        due = (bars.join(delivered, "symbol", "left_semi") for bars in (history, updates))
+        due = lookup(pooled(history, updates), delivered, how="left_semi")
         number, count = F.col("position") - self.length, F.col("length") - self.length
         sequences = self._sequences(
-            numbered(pooled_samples(*due)),
+            numbered(_stored(bar_samples(due, POOLED_ORDER))),
             saved,
             keep=(number > 0) & (count >= min_new_rows),
             part=three_way_part(number, count),
@@ -164,7 +163,7 @@ class SequenceTrainer(ModelStore):
             "last_price",
             F.col("current_price").alias("actual_price"),
         ]
-        return replace(sequences, rows=materialize(sequences.rows.select(*columns)), order=("position",))
+        return sequences.transform(lambda rows: materialize(rows.select(*columns))).ordered_by("position")
 
     def _learn(self, bars: DataFrame, sequences: Series, scalers: DataFrame, start: DataFrame) -> DataFrame:
         """Fit, save, forecast with the saved copies, and log the run."""
@@ -187,7 +186,7 @@ class SequenceTrainer(ModelStore):
         forecasts = self.forecasts.read()
         sizes = forecasts.groupBy("symbol").agg(F.max("length").alias("samples"))
         runs = (
-            train_test_quality(replace(sequences, rows=forecasts))
+            train_test_quality(sequences.transform(lambda _: forecasts))
             .drop("samples")
             .join(sizes, "symbol")
             .join(saved.select("symbol", "epochs"), "symbol")
@@ -206,6 +205,12 @@ class SequenceTrainer(ModelStore):
         return moves.withColumn("predicted_price", F.col("last_price") * (1 + F.col("predicted_move") / 100))
 
 
+def _stored(samples: Series) -> Series:
+    """Derive the features once for the several passes over them."""
+    columns = [*samples.segment_key, *samples.order, *MODEL_FEATURES, "current_price"]
+    return samples.transform(lambda rows: materialize(rows.select(*columns)))
+
+
 def _per_shard(work: Callable[..., pa.Table], sequences: DataFrame, models: DataFrame, schema: StructType | str) -> DataFrame:
     """Run ``work`` on each shard together with one copy of its symbol's weights.
 

@@ -48,6 +48,11 @@ def as_pooled(bars: DataFrame) -> DataFrame:
     )
 
 
+def pooled(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """History and delivered bars in one table. In ``POOLED_ORDER`` history comes first at equal times."""
+    return as_pooled(history).unionByName(as_pooled(updates))
+
+
 def day_winners(bars: DataFrame) -> DataFrame:
     """Reduce history bars or delivered updates to one bar per symbol and UTC day.
 

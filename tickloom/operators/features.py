@@ -10,7 +10,7 @@ from tickloom.functions.numeric import all_of
 from tickloom.functions.prices import FEATURE_DEPTH, range_features, trend_features
 from tickloom.operators.cleaning import finite_numbers
 from tickloom.operators.measures import Length, Recent
-from tickloom.operators.series import Series
+from tickloom.operators.series import Measure, Series
 from tickloom.schemas import BAR_INPUTS, BAR_ORDER, BAR_VALUES, TICK_ORDER
 
 # The derived features, and all twelve model inputs, in the order in which saved models expect them.
@@ -27,9 +27,12 @@ DERIVED_FEATURES = (
 MODEL_FEATURES = (*BAR_INPUTS, *DERIVED_FEATURES)
 
 
-def with_features(series: Series) -> Series:
-    """Add the derived features. One is null wherever a value that it needs is; nothing is filled forward."""
-    series = series.measure(prices=Recent("current_price", FEATURE_DEPTH))
+def with_features(series: Series, **measures: Measure) -> Series:
+    """Add the derived features, and further ``measures`` in the same pass.
+
+    A feature is null wherever a value that it needs is; nothing is filled forward.
+    """
+    series = series.measure(prices=Recent("current_price", FEATURE_DEPTH), **measures)
     return series.assign(**trend_features(F.col("prices")), **range_features())
 
 
@@ -46,7 +49,7 @@ def bar_samples(bars: DataFrame, order: Sequence[str] = BAR_ORDER) -> Series:
 
     Incomplete bars are dropped only after they have fed the features of the others.
     """
-    features = with_features(Series.of(finite_numbers(bars), order).measure(bars=Length()))
+    features = with_features(Series.of(finite_numbers(bars), order), bars=Length())
     # With a bar's own values present, these two features are the only ones that can be null on their own.
     return features.where(all_of(F.col(name).isNotNull() for name in (*BAR_VALUES, "ma10", "price_change_pct")))
 

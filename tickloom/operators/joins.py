@@ -10,13 +10,15 @@ from tickloom.operators.series import Series
 
 
 def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str] = ("symbol",), how: str = "left") -> DataFrame:
-    """Attach to each row the entry with its key.
+    """Join each row with the entry that has its key.
 
     The entries grow with the number of symbols, so Spark broadcasts them only if they measure small. Otherwise
-    adaptive execution splits the partition of a hot key. It can do so only where both sides come straight from
-    a shuffle, and the rebalance keeps aggregated entries from skipping theirs.
+    adaptive execution splits the partition of a hot key, but only if the join shares its partitioning with no
+    aggregate or window before or after it. Null-safe equality gives it a partitioning of its own.
     """
-    return rows.join(entries.hint("rebalance"), list(key), how)
+    renamed = {name: f"_entry_{name}" for name in key}
+    matches = [F.col(name).eqNullSafe(F.col(entry_name)) for name, entry_name in renamed.items()]
+    return rows.join(entries.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def as_of(rows: DataFrame, row_id: str, entries: DataFrame, entry_id: str, **values: Column) -> DataFrame:

@@ -169,13 +169,13 @@ class Recent(_OfColumn):
         return F.slice(F.flatten(F.reverse(earlier)), 1, self.reach)
 
     def value(self, series: Series, carry: Column | None) -> Column:
-        window = series.window()
-        local = F.array(self.column, *(F.lag(self.column, age).over(window) for age in range(1, self.reach)))
-        if carry is None:
-            return local
-        continued = F.concat(F.slice(local, 1, F.col(ROW)), carry, F.array_repeat(F.lit(None), self.reach))
-        reaches_back = (F.col(ROW) < self.reach) & carry.isNotNull()
-        return F.when(reaches_back, F.slice(continued, 1, self.reach)).otherwise(local)
+        window, row = series.window(), F.col(ROW)
+
+        def earlier(age: int) -> Column:
+            local = F.lag(self.column, age).over(window)
+            return local if carry is None else F.when(row > age, local).otherwise(F.get(carry, age - row))
+
+        return F.array(self.column, *map(earlier, range(1, self.reach)))
 
 
 class DecayedSum(_OfColumn):

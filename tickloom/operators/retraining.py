@@ -1,7 +1,8 @@
 """When models are due for training: right now, and over the whole history."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,9 @@ from tickloom.functions.numeric import finite
 from tickloom.operators.indicators import price_series
 from tickloom.operators.joins import lookup
 from tickloom.operators.latest import latest_row, newest_time
-from tickloom.operators.measures import Position, Recent
-from tickloom.operators.series import SEGMENT, Series
-from tickloom.schemas import RUN_ORDER, TICK_ORDER
+from tickloom.operators.segments import SEGMENT
+from tickloom.operators.series import Series
+from tickloom.schemas import RUN_ORDER
 
 
 @dataclass(frozen=True)
@@ -55,75 +56,104 @@ def due_now(ticks: DataFrame, runs: DataFrame, triggers: Triggers = Triggers())
     return symbols.withColumns(flags).withColumn("due", F.greatest(*flags)).drop("accuracy")
 
 
+class _Counter(NamedTuple):
+    """Where the triggers stand for one symbol: trainings so far, ticks since the last, and when age fires."""
+
+    trainings: int = 0
+    waiting: int = 0
+    too_old_at: int = 2**63 - 1
+
+
 def training_times(ticks: DataFrame, triggers: Triggers = Triggers()) -> DataFrame:
     """Replay the new-data and age triggers over each symbol's ticks: one row per training that they set off.
 
-    Each training resets count and clock, so each depends on the one before. Looking back from a tick, though,
-    tells how many ticks must be waiting for it to fire. What remains is a counter with few states, and a
-    segment of a long series can be replayed from all of them before the one it starts in is known.
+    Each training resets count and clock, so each depends on the one before. Yet the first training within a
+    segment is always at one of its first few ticks. The segments of a long series are replayed side by side from
+    each of those, and chaining the outcomes tells how the counter stands where each segment starts.
     """
-    series = price_series(ticks).measure(times=Recent(F.unix_micros("ts"), triggers.new_points + 1))
-    times = F.col("times")
-    is_early = times[triggers.new_points].isNull()
-    needed = F.when(is_early, triggers.new_points)
-    for waiting in range(triggers.min_new_points, triggers.new_points):
-        needed = needed.when(times[0] - times[waiting] >= triggers.max_age_micros, waiting)
-    series = series.assign(needed=needed.otherwise(triggers.new_points), is_early=is_early)
-
-    rows = series.rows.withColumn("start", F.lit(0))
+    series = price_series(ticks).assign(micros=F.unix_micros("ts"))
+    rows = series.rows.withColumns({name: F.lit(None).cast("bigint") for name in _Counter._fields})
     if series.cuts:
-        rows = series.with_carries(series.rows, _segment_starts(series, triggers)).fillna({"start": 0})
-    is_first = F.row_number().over(series.window()) == 1
+        rows = series.with_carries(series.rows, _counters_at_cuts(series, triggers))
     rows = rows.select(
-        *series.segment_key, *TICK_ORDER, "is_early", "needed", F.when(is_first, F.col("start")).alias("start")
-    ).sortWithinPartitions(*series.segment_key, *TICK_ORDER)
-    fired = rows.mapInArrow(_firing_ticks, rows.withColumn("new_points", F.lit(0).cast("bigint")).schema)
-
-    reason = F.when(F.col("is_early"), "initial").when(F.col("new_points") == triggers.new_points, "new_data")
-    return (
-        series.transform(lambda _: fired)
-        .measure(training_no=Position())
-        .rows.select("symbol", "training_no", "tick_id", "ts", "new_points", reason.otherwise("age").alias("reason"))
+        "symbol",
+        "tick_id",
+        "micros",
+        (F.row_number().over(series.window()) == 1).alias("opens_segment"),
+        *(F.coalesce(name, F.lit(initial)).alias(name) for name, initial in _Counter()._asdict().items()),
+    ).sortWithinPartitions(*series.segment_key, *series.order)
+
+    def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = _Counter()
+        for batch in batches:
+            opening = np.flatnonzero(batch["opens_segment"])
+            starts = zip(*(batch[name].to_numpy()[opening].tolist() for name in _Counter._fields))
+            resets = dict(zip(opening.tolist(), starts))
+            fired, counter = _run(counter, batch["micros"].to_numpy().tolist(), triggers, resets)
+            index, number, waited = np.array(fired, np.int64).reshape(-1, 3).T
+            hits = batch.select(["symbol", "tick_id", "micros"]).take(index)
+            yield hits.append_column("training_no", pa.array(number)).append_column("new_points", pa.array(waited))
+
+    reason = (
+        F.when(F.col("training_no") == 1, "initial")
+        .when(F.col("new_points") == triggers.new_points, "new_data")
+        .otherwise("age")
+    )
+    fired = rows.mapInArrow(replay, "symbol string, tick_id long, micros long, training_no long, new_points long")
+    return fired.select(
+        "symbol", "training_no", "tick_id", F.timestamp_micros("micros").alias("ts"), "new_points", reason.alias("reason")
     )
 
 
-def _firing_ticks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Run the counter over sorted ticks. The first of each segment says in ``start`` how many wait already."""
-    waiting = 0
-    for batch in batches:
-        fired = {}
-        for index, (start, needed) in enumerate(zip(batch["start"].to_pylist(), batch["needed"].to_pylist())):
-            waiting = 1 + (waiting if start is None else start)
-            if waiting >= needed:
-                fired[index], waiting = waiting, 0
-        ticks = batch.take(pa.array(fired.keys(), pa.int64()))
-        yield ticks.append_column("new_points", pa.array(fired.values(), pa.int64()))
-
-
-def _segment_starts(series: Series, triggers: Triggers) -> DataFrame:
-    """How many ticks wait at the ``start`` of each segment of the long series."""
-
-    def replay_from_all_states(key: tuple[pa.Scalar, ...], ticks: pa.Table) -> pa.Table:
-        needed = ticks.sort_by([(name, "ascending") for name in TICK_ORDER])["needed"].to_numpy()
-        # A tick fires if the last training was at or before this index, which never falls along the series.
-        fires_after = np.append(np.arange(len(needed)) - needed, len(needed))
-        last = -1 - np.arange(triggers.new_points)
-        while (advances := (following := np.searchsorted(fires_after, last)) < len(needed)).any():
-            last = np.where(advances, following, last)
-        return pa.table({"symbol": [key[0]], SEGMENT: [key[1]], "ends": [len(needed) - 1 - last]})
+def _run(
+    counter: _Counter, times: Iterable[int], triggers: Triggers, resets: Mapping[int, tuple] | None = None
+) -> tuple[list[tuple[int, int, int]], _Counter]:
+    """Count through ``times``. Returns the index, number and new points of each training, and the final counter."""
+    trainings, waiting, too_old_at = counter
+    fired = []
+    for index, now in enumerate(times):
+        if resets and index in resets:
+            trainings, waiting, too_old_at = resets[index]
+        waiting += 1
+        if waiting == triggers.new_points or (now >= too_old_at and waiting >= triggers.min_new_points):
+            fired.append((index, trainings + 1, waiting))
+            trainings, waiting, too_old_at = trainings + 1, 0, now + triggers.max_age_micros
+    return fired, _Counter(trainings, waiting, too_old_at)
+
+
+def _counters_at_cuts(series: Series, triggers: Triggers) -> DataFrame:
+    """The counter at the start of each segment of the long series."""
+
+    def outcomes(key: tuple[pa.Scalar, ...], ticks: pa.Table) -> pa.Table:
+        """For each tick that could set off the segment's first training, the counter at the segment's end."""
+        times = np.sort(ticks["micros"].to_numpy())
+        last = np.arange(min(triggers.new_points, len(times)))
+        head, trainings = times[last], np.ones_like(last)
+        index = np.arange(len(times))
+        by_age = np.searchsorted(times, times + triggers.max_age_micros)
+        following = np.clip(by_age, index + max(triggers.min_new_points, 1), index + triggers.new_points)
+        while (goes_on := following[last] < len(times)).any():
+            last, trainings = np.where(goes_on, following[last], last), trainings + goes_on
+        ends = np.column_stack([trainings, len(times) - 1 - last, times[last] + triggers.max_age_micros])
+        return pa.table({"symbol": [key[0]], SEGMENT: [key[1]], "head": [head], "ends": [ends.tolist()]})
 
     def chain(segments: pa.Table) -> pa.Table:
-        segments, starts = segments.sort_by(SEGMENT), [0]
-        for ends in segments["ends"].to_pylist()[:-1]:
-            starts.append(ends[starts[-1]])
-        return segments.drop_columns("ends").append_column("start", pa.array(starts, pa.int32()))
+        segments, counters = segments.sort_by(SEGMENT), [_Counter()]
+        for segment in segments.to_pylist()[:-1]:
+            fired, counter = _run(counters[-1], segment["head"], triggers)
+            if fired:
+                trainings, waiting, too_old_at = segment["ends"][fired[0][0]]
+                counter = _Counter(counters[-1].trainings + trainings, waiting, too_old_at)
+            counters.append(counter)
+        starts = dict(zip(_Counter._fields, zip(*counters)))
+        return pa.table({"symbol": segments["symbol"], SEGMENT: segments[SEGMENT], **starts})
 
     segment_key = f"symbol string, {SEGMENT} int"
     return (
         series.rows.where(series.cuts.affects)
-        .select(*series.segment_key, *TICK_ORDER, "needed")
+        .select(*series.segment_key, "micros")
         .groupBy(*series.segment_key)
-        .applyInArrow(replay_from_all_states, f"{segment_key}, ends array<bigint>")
+        .applyInArrow(outcomes, f"{segment_key}, head array<long>, ends array<array<long>>")
         .groupBy("symbol")
-        .applyInArrow(chain, f"{segment_key}, start int")
+        .applyInArrow(chain, f"{segment_key}, trainings long, waiting long, too_old_at long")
     )

@@ -6,68 +6,72 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 MIN_SEGMENT_ROWS = "spark.tickloom.minSegmentRows"
-MAX_CUTS = 32_768
+MAX_CUTS = 100_000
+SEGMENT = "_segment"
 
-_DEFAULT_MIN_SEGMENT_ROWS = 40_000
-_SEGMENTS_PER_PARTITION = 4
-_PROBES_PER_SEGMENT = 48
+_DEFAULT_MIN_SEGMENT_ROWS = 32_768
+_SEGMENTS_PER_PARTITION = 8
+_COUNTERS_PER_SEGMENT = 4
+_PROBES_PER_SEGMENT = 32
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """Where the long series of a table are cut.
+    """The first rows of all segments that continue a series: their key and order columns as JSON, sorted."""
 
-    ``affects`` is true at least for all rows of the series that are cut. ``segment`` numbers the segments in
-    rising order along each series.
-    """
+    schema: StructType
+    starts: list[str]
+
+    @property
+    def affects(self) -> Column:
+        """A test, simple enough for a scan to push down, that holds at least for all rows of the cut series."""
+        leading = self.schema.names[0]
+        return F.col(leading).isin(list(dict.fromkeys(json.loads(start).get(leading) for start in self.starts)))
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add ``SEGMENT``, which rises along each series: the number of cuts up to the row.
 
-    affects: Column
-    segment: Column
+        It is found by binary search, with one projection for each level of the search tree.
+        """
+        node = F.col(SEGMENT)
+        rows = rows.withColumns({"_place": F.when(self.affects, F.struct(*self.schema.names)), SEGMENT: F.lit(0)})
+        for step in (2**depth for depth in reversed(range(len(self.starts).bit_length()))):
+            level = f"[{','.join(self.starts[step - 1 :: 2 * step])}]"
+            pivot = F.get(F.from_json(F.lit(level), ArrayType(self.schema), _EXACT_TIMES), node)
+            rows = rows.withColumn(SEGMENT, 2 * node + F.when(F.col("_place") >= pivot, 1).otherwise(0))
+        return rows.drop("_place")
 
 
 def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts that keep every segment to about a quarter of a shuffle partition; None if none is needed.
+    """Choose cuts that keep every segment well below a shuffle partition's share; None if no series is longer.
 
     The cuts follow the density of the rows, so a burst within one second is divided as evenly as a year of
     steady quotes. They are placed from a random probe of the table, as a range partitioner does. That decides
     only how the work is shared: any cuts give the same results.
     """
     settings = rows.sparkSession.conf
+    segments = min(_SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
+
+    # Counting by a hash of the key bounds the longest series from above, with a fixed number of counters.
+    counter = F.pmod(F.hash(*key), F.lit(_COUNTERS_PER_SEGMENT * segments))
+    counts = [count for _, count in rows.groupBy(counter).count().collect()]
     min_rows = int(settings.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
-    row_count = rows.count()
-    if row_count <= min_rows:
+    segment_rows = max(min_rows, sum(counts) // segments + 1)
+    if max(counts, default=0) <= segment_rows:
         return None
 
-    segments = min(_SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS)
-    segment_rows = max(min_rows, row_count // segments + 1)
     stride = min(_PROBES_PER_SEGMENT, segment_rows)
-    place = F.struct(*key, *order)
     probes = rows.select(*key, *order).sample(stride / segment_rows, seed=0)
-    probes_before = F.row_number().over(Window.partitionBy(*key).orderBy(*order)) - 1
+    before = F.col("_probes_before")
     starts = (
-        probes.withColumn("_before", probes_before)
-        .where((F.col("_before") > 0) & (F.col("_before") % stride == 0))
-        .select(F.to_json(place, _EXACT_TIMES))
-    )
-    cuts = [cut for (cut,) in starts.collect()]
-    if not cuts:
-        return None
-
-    sorted_cuts = F.sort_array(
-        F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{probes.schema.simpleString()}>", _EXACT_TIMES)
-    )
-    affects = F.col(key[0]).isin(list({json.loads(cut).get(key[0]) for cut in cuts}))
-    return Cuts(affects, F.when(affects, _count_up_to(sorted_cuts, len(cuts), place)).otherwise(0))
-
-
-def _count_up_to(sorted_values: Column, length: int, bound: Column) -> Column:
-    """Count the elements of a sorted array that are at most ``bound``, by binary search."""
-    steps = F.lit([2**power for power in reversed(range(length.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(sorted_values, found + step - 1) <= bound, found + step).otherwise(found),
+        probes.withColumn("_probes_before", F.row_number().over(Window.partitionBy(*key).orderBy(*order)) - 1)
+        .where((before > 0) & (before % stride == 0))
+        .orderBy(*key, *order)
+        .select(F.to_json(F.struct(*key, *order), _EXACT_TIMES))
+        .head(MAX_CUTS)
     )
+    return Cuts(probes.schema, [start for (start,) in starts]) if starts else None

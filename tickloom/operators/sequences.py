@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS, SEQUENCE_LENGTH
-from tickloom.operators.bars import POOLED_ORDER, as_pooled
+from tickloom.operators.bars import POOLED_ORDER, pooled
 from tickloom.operators.features import MODEL_FEATURES, bar_samples
 from tickloom.operators.measures import Recent
 from tickloom.operators.series import Series
@@ -26,11 +26,6 @@ def position_in_part() -> Column:
     return F.col("position") - before
 
 
-def pooled_samples(history: DataFrame, updates: DataFrame) -> Series:
-    """The samples of history and delivered bars together; at equal times history comes first."""
-    return bar_samples(as_pooled(history).unionByName(as_pooled(updates)), POOLED_ORDER)
-
-
 def training_sequences(bars: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     """Split each symbol's samples by time and then build sequences, so that none crosses the cut."""
     sequences = with_inputs(split_by_time(bar_samples(bars)), length).where(position_in_part() > length)
@@ -42,7 +37,7 @@ def update_sequences(
 ) -> DataFrame:
     """Build sequences over history and deliveries and then split them, which wastes no row at the cut."""
     number, count = F.col("position") - length, F.col("length") - length
-    sequences = with_inputs(numbered(pooled_samples(history, updates)), length)
+    sequences = with_inputs(numbered(bar_samples(pooled(history, updates), POOLED_ORDER)), length)
     return sequences.where((number > 0) & (count >= min_sequences)).rows.select(
         "symbol",
         number.alias("sequence_no"),

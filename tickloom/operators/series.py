@@ -15,9 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.operators.segments import Cuts, find_cuts
+from tickloom.operators.segments import SEGMENT, Cuts, find_cuts
 
-SEGMENT = "_segment"
 ROW = "_row"
 ROW_FROM_END = "_row_from_end"
 
@@ -43,19 +42,26 @@ class Measure(ABC):
 
 @dataclass(frozen=True)
 class Series:
-    """Rows grouped by ``key`` and totally ordered by ``order`` within each group."""
+    """Rows grouped by ``key`` and totally ordered by ``order`` within each group.
+
+    The first measure shuffles the rows by ``shuffle_key``; further measures find them in place.
+    """
 
     rows: DataFrame
     key: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Cuts | None = None
+    cuts: Cuts | None
+    shuffle_key: tuple[str, ...]
+    is_shuffled: bool = False
     backward: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, order: Sequence[str], key: Sequence[str] = ("symbol",)) -> Series:
         """Look for long series in ``rows`` and cut them. This scans the key and order columns at once."""
         cuts = find_cuts(rows, key, order)
-        return cls(rows.withColumn(SEGMENT, cuts.segment) if cuts else rows, tuple(key), tuple(order), cuts)
+        if cuts is None:
+            return cls(rows, tuple(key), tuple(order), None, tuple(key))
+        return cls(cuts.number(rows), tuple(key), tuple(order), cuts, (*key, SEGMENT))
 
     @property
     def segment_key(self) -> tuple[str, ...]:
@@ -84,9 +90,13 @@ class Series:
         """Regroup without a new shuffle. ``key`` must hold the columns that the series was made with."""
         return replace(self, key=key)
 
+    def ordered_by(self, *order: str) -> Series:
+        """Name other columns that put the rows in the same order, such as their position."""
+        return replace(self, order=order)
+
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
-        """Filter, join or store the rows. ``change`` must keep the key, order and segment columns."""
-        return replace(self, rows=change(self.rows))
+        """Join or store the rows. ``change`` must keep the key, order and segment columns."""
+        return replace(self, rows=change(self.rows), is_shuffled=False)
 
     def where(self, condition: Column) -> Series:
         """Keep the rows that meet ``condition``; later measures no longer see the others."""
@@ -98,18 +108,19 @@ class Series:
 
     def measure(self, **measures: Measure) -> Series:
         """Add one column per measure. All of them see the rows as they were before this call."""
-        rows = self.rows.withColumn(ROW, F.row_number().over(self.window()))
-        carries = {name: f"_carry_{name}" for name in measures} if self.cuts else {}
-        for reads_all in (True, False):
-            group = {carry: measures[name] for name, carry in carries.items()}
-            group = {carry: measure for carry, measure in group.items() if (measure.reach is None) == reads_all}
-            if group:
-                rows = self.with_carries(rows, self._carries(group))
+        # Left to itself, Spark would accept rows that a join has gathered by symbol and skip this shuffle.
+        rows = self.rows if self.is_shuffled else self.rows.repartition(*self.shuffle_key)
+        rows = rows.withColumn(ROW, F.row_number().over(self.window()))
+        carried = {f"_carry_{name}": measure for name, measure in measures.items()} if self.cuts else {}
+        from_all_rows = {name: measure for name, measure in carried.items() if measure.reach is None}
+        from_last_rows = {name: measure for name, measure in carried.items() if measure.reach is not None}
+        for group in filter(None, (from_all_rows, from_last_rows)):
+            rows = self.with_carries(rows, self._carries(group))
         values = {
-            name: measure.value(self, F.col(carries[name]) if self.cuts else None)
+            name: measure.value(self, F.col(f"_carry_{name}") if carried else None)
             for name, measure in measures.items()
         }
-        return replace(self, rows=rows.withColumns(values).drop(ROW, *carries.values()))
+        return replace(self, rows=rows.withColumns(values).drop(ROW, *carried), is_shuffled=True)
 
     def with_carries(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
         """Attach a table with one row per segment to the rows of the series that are cut.

@@ -1,0 +1 @@
+SELECT * EXCLUDE (day) FROM clean_ticks

@@ -1,0 +1 @@
+SELECT * FROM polled_ticks

@@ -1,0 +1 @@
+SELECT * FROM topic_ticks

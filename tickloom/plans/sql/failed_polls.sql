@@ -1,0 +1 @@
+SELECT * FROM judged_polls WHERE reason IS NOT NULL

@@ -12,13 +12,15 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master`` the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("tickloom").config(
         map={
             "spark.sql.session.timeZone": "UTC",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_STATE,
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

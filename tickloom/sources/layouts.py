@@ -22,11 +22,14 @@ class Layout:
         return Layout({**self.folders, **inner.folders}, inner.order)
 
     def arrange(self, rows: DataFrame) -> DataFrame:
-        """Gather each folder's rows. Rebalancing shares an oversized folder among several tasks."""
+        """Name each row's folder and sort within tasks.
+
+        Nothing is shuffled. Each task writes one file into each of the few folders, so a folder that holds most
+        of the rows is written by all tasks together.
+        """
         if not self.folders:
             return rows
-        placed = rows.withColumns(dict(self.folders)).hint("rebalance", *self.folders)
-        return placed.sortWithinPartitions(*self.folders, *self.order)
+        return rows.withColumns(dict(self.folders)).sortWithinPartitions(*self.folders, *self.order)
 
 
 def symbol_bucket(symbol: Column | str, buckets: int = SYMBOL_BUCKETS) -> Column:

@@ -29,7 +29,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     fields = F.col("_fields")
     tick = F.struct(
         json_string(fields["symbol"]).alias("symbol"),
-        parse_utc(json_string(fields["timestamp"])).alias("ts"),
+        parse_utc(fields["timestamp"].try_cast("string")).alias("ts"),
         *(json_number(fields[key]).alias(column) for column, key in COLLECTOR_NAMES.items()),
     )
     symbol, price = F.col("_tick.symbol"), F.col("_tick.current_price")

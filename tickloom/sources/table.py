@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tickloom.operators.joins import lookup
 from tickloom.operators.latest import latest_row
 from tickloom.session import no_rows
 from tickloom.sources.filesystem import FileSystem
@@ -98,7 +99,7 @@ class Table:
         """The rows whose key the table does not hold; all of them if it is missing."""
         if not self.exists():
             return rows
-        return rows.join(self.read().select(*key).distinct(), list(key), "left_anti").select(*rows.columns)
+        return lookup(rows, self.read().select(*key).distinct(), key, "left_anti")
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make ``rows`` the whole content. They may have another schema than the table had."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import POLL_SECONDS
+from tickloom.session import no_rows
 from tickloom.sources.table import Batch
 
 
@@ -51,6 +52,15 @@ class MicroBatchJob(StreamJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         """Write one micro-batch, passing ``batch`` to each table."""
 
+    def catch_up(self, *streams: DataFrame) -> Self:
+        prepared = self.prepare(*streams)
+        query = self.launch(prepared, availableNow=True)
+        query.awaitTermination()
+        if not any("addBatch" in progress.durationMs for progress in query.recentProgress):
+            # Without input Spark runs no batch, but readers should find empty tables, not missing ones.
+            self.process(no_rows(self.spark, prepared.schema), Batch("no input", 0))
+        return self
+
     def launch(self, prepared: DataFrame, **trigger: object) -> StreamingQuery:
         query_id: Future[str] = Future()
         writer = prepared.writeStream.foreachBatch(

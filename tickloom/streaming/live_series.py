@@ -6,6 +6,7 @@ the batch jobs, which share a busy symbol among many tasks.
 """
 
 from abc import abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,10 @@ class LiveSeriesJob(MicroBatchJob):
     depth: int
     """How many ``prices`` each tick sees, its own first."""
 
-    remembers: dict[str, str] = {}
+    columns: tuple[str, ...] = ()
+    """The derived columns that are emitted, after a tick's id, symbol and time."""
+
+    remembers: Mapping[str, str] = {}
     """Further columns of a symbol's last tick, with their types, that the next batch finds under ``memory``."""
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -45,10 +49,10 @@ class LiveSeriesJob(MicroBatchJob):
 
     @abstractmethod
     def derive(self, series: Series) -> Series:
-        """Add a struct ``result``, null for a tick that gives no row, and the columns in ``remembers``."""
+        """Add the ``columns``, those in ``remembers``, and whether a tick ``emits`` a row."""
 
     def emit(self, results: DataFrame, batch: Batch) -> None:
-        """Write the batch's results, which come with their ticks' id, symbol and time."""
+        """Write the rows that the batch emits."""
         self.output.append(results, batch)
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
@@ -59,7 +63,7 @@ class LiveSeriesJob(MicroBatchJob):
             return
         with cached(self._follow(rows)) as ticks:
             on_time = ticks.where(~F.col("is_late"))
-            results = on_time.where(F.col("result").isNotNull()).select("tick_id", "symbol", "ts", "result.*")
+            results = on_time.where("emits").select("tick_id", "symbol", "ts", *self.columns)
             concurrently(
                 self.spark,
                 lambda: self.emit(results, batch),
@@ -69,13 +73,15 @@ class LiveSeriesJob(MicroBatchJob):
             self.state.upsert(on_time.where(F.col("memory").isNotNull()).select("symbol", "memory"), batch)
 
     def _follow(self, ticks: DataFrame) -> DataFrame:
-        """The batch's ticks with ``is_late``, their ``result``, and for each symbol's last the new ``memory``."""
+        """The ticks that are late or emit a row, and each symbol's last, which carries the new ``memory``."""
         arrivals = ticks.withColumn("is_new", F.lit(True)).unionByName(self._recalled(ticks), allowMissingColumns=True)
         series = Series.of(arrivals, ["is_new", "tick_id"]).measure(newest_ts=RunningMax("ts"))
         series = series.assign(is_late=F.col("ts") < F.col("newest_ts")).keyed_by("symbol", "is_late")
         series = self.derive(series.measure(prices=Recent("current_price", self.depth), next_id=Next("tick_id")))
         memory = F.when(F.col("next_id").isNull(), F.struct("ts", "prices", *self.remembers))
-        return series.rows.where("is_new").select(*_TICK, "is_late", "result", memory.alias("memory"))
+        needed = F.col("is_new") & (F.col("is_late") | F.col("emits") | F.col("next_id").isNull())
+        columns = dict.fromkeys([*_TICK, *self.columns, "is_late", "emits"])
+        return series.rows.where(needed).select(*columns, memory.alias("memory"))
 
     def _recalled(self, ticks: DataFrame) -> DataFrame:
         """The remembered prices of the batch's symbols as ticks, the last of which carries the ``memory``."""
@@ -99,29 +105,31 @@ class LiveFeatures(LiveSeriesJob):
     """Appends the trend features of each tick to ``output``."""
 
     depth = FEATURE_DEPTH
+    columns = ("price_change", "price_change_pct", "ma5", "ma10", "volatility5", "momentum")
 
     def derive(self, series: Series) -> Series:
-        features = trend_features(F.col("prices"))
-        return series.assign(result=F.struct(*(feature.alias(name) for name, feature in features.items())))
+        return series.assign(**trend_features(F.col("prices")), emits=F.lit(True))
 
 
 class LiveIndicators(LiveSeriesJob):
     """Appends the MACD, its signal line and the relative strength index of each tick to ``output``."""
 
     depth = RSI_STEPS + 1
+    columns = ("macd", "signal", "rsi_14")
     remembers = dict.fromkeys(GAP_COLUMNS.values(), "double")
 
     def derive(self, series: Series) -> Series:
         prices = F.col("prices")
         known_gaps = {span: F.col("memory")[name] for span, name in GAP_COLUMNS.items()}
-        series = with_macd(series, F.when(F.col("is_new"), prices[0] - prices[1]), known_gaps)
-        return series.assign(result=F.struct("macd", "signal", relative_strength(prices).alias("rsi_14")))
+        series = series.assign(rsi_14=relative_strength(prices), emits=F.lit(True))
+        return with_macd(series, F.when(F.col("is_new"), prices[0] - prices[1]), known_gaps)
 
 
 class MoveAlerts(LiveSeriesJob):
     """Appends an alert to ``output`` for each tick that moves the price by strictly more than the threshold."""
 
     depth = 2
+    columns = ("previous_price", "current_price", "change_pct")
 
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, threshold_pct: float = MOVE_THRESHOLD_PCT):
         super().__init__(spark, folder)
@@ -131,8 +139,7 @@ class MoveAlerts(LiveSeriesJob):
     def derive(self, series: Series) -> Series:
         previous = F.col("prices")[1]
         change = percent_change("current_price", previous)
-        alert = F.struct(previous.alias("previous_price"), "current_price", change.alias("change_pct"))
-        return series.assign(result=F.when(F.abs(change) > self.threshold_pct, alert))
+        return series.assign(previous_price=previous, change_pct=change, emits=F.abs(change) > self.threshold_pct)
 
     def emit(self, results: DataFrame, batch: Batch) -> None:
         named = lookup(results, self.listings).select("tick_id", "symbol", "company_name", *results.columns[2:])
@@ -151,7 +158,7 @@ class FeedStatus(LiveSeriesJob):
 
     def derive(self, series: Series) -> Series:
         changed = F.coalesce("memory.last_change_ts", change_time(F.col("prices")[1]))
-        return series.measure(last_change_ts=RunningMax(changed)).assign(result=F.struct("last_change_ts"))
+        return series.measure(last_change_ts=RunningMax(changed)).assign(emits=F.lit(False))
 
     def emit(self, results: DataFrame, batch: Batch) -> None:
         """Single ticks give no rows; the statuses follow from the state."""
