@@ -1,10 +1,12 @@
 """Builders for small inputs, and comparison of results."""
 
+import itertools
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -12,9 +14,11 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.schemas import DATASETS
+from tickloom.sources.filesystem import FileSystem
 
 START = datetime(2025, 3, 3, 15, tzinfo=UTC)
 
@@ -88,6 +92,19 @@ def read_pandas(data_dir: str, dataset: str) -> pd.DataFrame:
     return pq.read_table(f"{data_dir}/{dataset}.parquet").to_pandas()
 
 
+def priced_rows(data_dir: str, dataset: str) -> pd.DataFrame:
+    """The rows of a dataset that have a usable price, by time and then id."""
+    rows = read_pandas(data_dir, dataset)
+    return rows[np.isfinite(rows.current_price) & (rows.current_price > 0)].sort_values(["ts", rows.columns[0]])
+
+
+def least_squares(inputs: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The smallest best-fitting weights and then the intercept, straight from the rows."""
+    shifted = inputs - inputs[0]
+    weights = np.linalg.lstsq(shifted - shifted.mean(0), target - target[0], rcond=1e-10)[0]
+    return np.append(weights, target.mean() - inputs.mean(0) @ weights)
+
+
 def to_pandas(rows: DataFrame, *order: str) -> pd.DataFrame:
     """A result, sorted by ``order``."""
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
@@ -115,6 +132,24 @@ def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None
                 spark.conf.set(key, value)
 
 
+class SimulatedStop(Exception):
+    """Raised by :func:`stop_before_commit`."""
+
+
+@contextmanager
+def stop_before_commit(number: int) -> Iterator[None]:
+    """Make a job die after writing the data of its ``number``-th commit, before that commit. It must die."""
+    create_text, commits = FileSystem.create_text, itertools.count(1)
+
+    def create_or_stop(files: FileSystem, path: str, text: str) -> None:
+        if next(commits) >= number:
+            raise SimulatedStop("simulated stop")
+        create_text(files, path, text)
+
+    with mock.patch.object(FileSystem, "create_text", create_or_stop), pytest.raises(Exception, match="simulated stop"):
+        yield
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the datasets in a folder."""
     with duckdb.connect() as database:
@@ -128,7 +163,7 @@ def assert_same_table(actual: pa.Table, expected: pa.Table, tolerance: float = 1
     """Compare names, types and rows in any order. Doubles may differ by ``tolerance``, relative or absolute."""
     assert actual.column_names == expected.column_names
     assert len(actual) == len(expected)
-    inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type) or pa.types.is_list(field.type)]
+    inexact = [field.name for field in actual.schema if field.type == pa.float64() or pa.types.is_list(field.type)]
     order = [(name, "ascending") for name in actual.column_names if name not in inexact]
     for name, left, right in zip(actual.column_names, actual.sort_by(order).columns, expected.sort_by(order).columns):
         while pa.types.is_list(left.type):

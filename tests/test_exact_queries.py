@@ -1,0 +1,32 @@
+"""Every query that SQL can state, against that SQL."""
+
+import pytest
+
+from tests.support import assert_same_table, run_sql
+from tickloom.plans import catalog
+from tickloom.plans.sql import statements
+
+QUERIES = catalog()
+STATEMENTS = statements()
+
+
+def assert_matches_sql(spark, name, data_dir):
+    expected = run_sql(STATEMENTS[name], data_dir)
+    assert len(expected) > 0
+    assert_same_table(QUERIES[name](spark, data_dir).toArrow(), expected)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_sample_data(spark, sample, name):
+    assert_matches_sql(spark, name, sample)
+
+
+@pytest.mark.usefixtures("as_at_scale")
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows_with_series_cut(spark, odd, name):
+    assert_matches_sql(spark, name, odd)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_datasets(spark, empty, name):
+    assert len(QUERIES[name](spark, empty).collect()) == (5 if name == "bar_quality_report" else 0)

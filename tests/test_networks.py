@@ -1,0 +1,62 @@
+"""The networks and their descent, apart from Spark."""
+
+import numpy as np
+import pytest
+
+from tickloom.models.networks import Descent, LinearNetwork, RecurrentNetwork
+
+
+def examples(count: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequences whose target depends on their first and their last step."""
+    inputs = np.random.default_rng(seed).normal(size=(count, 5, 3)).astype(np.float32)
+    return inputs, inputs[:, 0, 0] - inputs[:, -1, 1]
+
+
+def test_the_recurrent_network_has_the_weights_of_its_layers():
+    lstm_layers = 4 * 50 * (12 + 50 + 1) + 4 * 50 * (50 + 50 + 1)
+    dense_layers = 20 * (50 + 1) + (20 + 1)
+    assert len(RecurrentNetwork().initial_weights(5, 12, np.random.default_rng(0))) == lstm_layers + dense_layers
+
+
+@pytest.mark.parametrize("network", [LinearNetwork(), RecurrentNetwork(units=4, dense_units=3)], ids=lambda n: n.name)
+def test_gradients_equal_finite_differences(network):
+    rng = np.random.default_rng(0)
+    inputs, slope = rng.normal(size=(6, 5, 3)), rng.normal(size=6)
+    weights = rng.normal(0, 0.5, len(network.initial_weights(5, 3, rng)))
+
+    def forward(at: np.ndarray):
+        return network.forward(at, inputs, np.random.default_rng(1))
+
+    nudges = np.eye(len(weights)) * 1e-6
+    numeric = [(forward(weights + nudge)[0] - forward(weights - nudge)[0]) @ slope / 2e-6 for nudge in nudges]
+    np.testing.assert_allclose(forward(weights)[1](slope), numeric, atol=1e-7)
+
+
+def test_dropout_acts_in_training_only():
+    network, (inputs, _), rng = RecurrentNetwork(), examples(8, 0), np.random.default_rng(0)
+    weights = network.initial_weights(5, 3, rng)
+
+    assert np.array_equal(network.forward(weights, inputs)[0], network.forward(weights, inputs)[0])
+    assert not np.allclose(network.forward(weights, inputs, rng)[0], network.forward(weights, inputs)[0])
+
+
+@pytest.mark.parametrize("network", [LinearNetwork(), RecurrentNetwork()], ids=lambda network: network.name)
+def test_descent_learns_what_holds_on_unseen_sequences(network):
+    rng = np.random.default_rng(0)
+    weights, _ = Descent().fit(network, network.initial_weights(5, 3, rng), examples(400, 1), examples(100, 2), rng)
+
+    inputs, targets = examples(200, 3)
+    assert np.mean((network.forward(weights, inputs)[0] - targets) ** 2) < 0.02 * targets.var()
+
+
+def test_descent_stops_after_its_patience_and_keeps_the_best_epoch():
+    network, (inputs, targets) = LinearNetwork(), examples(64, 0)
+
+    def fit(descent: Descent):
+        rng = np.random.default_rng(0)
+        return descent.fit(network, network.initial_weights(5, 3, rng), (inputs, targets), (inputs, -targets), rng)
+
+    weights, epochs = fit(Descent())
+
+    assert epochs == 1 + 15
+    assert np.array_equal(weights, fit(Descent(epochs=1))[0])

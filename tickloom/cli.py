@@ -1,0 +1,240 @@
+"""The command line: one subcommand per job that is run on a schedule or kept running."""
+
+import argparse
+import logging
+from argparse import Namespace
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickloom import defaults
+from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
+from tickloom.jobs.tick_store import expire_ticks
+from tickloom.models.forest import ForestTrainer
+from tickloom.models.linear import LinearTrainer
+from tickloom.models.networks import Descent, LinearNetwork, RecurrentNetwork
+from tickloom.models.scoring import TickScorer
+from tickloom.models.sequence import SequenceTrainer, ShardLearner
+from tickloom.operators.files import check_tick_files
+from tickloom.operators.quality import OVERALL, bar_report
+from tickloom.plans import catalog
+from tickloom.plans.dashboard import dashboard_refresh
+from tickloom.session import build_session, cached
+from tickloom.sources.data_folder import read_folder, watch_folder
+from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset, stream_folder
+from tickloom.sources.table import Table
+from tickloom.sources.topic import open_topic
+from tickloom.streaming.continuous import ContinuousTrainer
+from tickloom.streaming.dashboard import LatestForecasts, LatestMetrics, LatestPrices
+from tickloom.streaming.intake import Collector, FileIntake, TopicConsumer
+from tickloom.streaming.job import StreamJob
+from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts
+from tickloom.streaming.matching import ForecastMatcher
+from tickloom.streaming.signals import SignalFlow
+from tickloom.streaming.windows import ActiveSymbols, ClosedBars, FeedSessions, WindowStats
+
+_ARGUMENT_HELP = {
+    "data_dir": "folder of the input datasets",
+    "data_folder": "folder whose raw/ area holds the price files",
+    "polls": "folder into which Parquet files of polls arrive",
+    "topic": "kafka://<servers>/<topic>, or a folder that stands in for the topic",
+    "store": "folder of a stored tick table",
+    "output": "folder for the job's tables; a later run goes on from there",
+}
+
+_NETWORKS = {"sequence": LinearNetwork(), "lstm": RecurrentNetwork()}
+
+# The streaming jobs that need nothing but their input datasets.
+_FOLLOWERS: dict[str, tuple[Callable[[SparkSession, str], StreamJob], list[str]]] = {
+    "features": (LiveFeatures, ["ticks"]),
+    "indicators": (LiveIndicators, ["ticks"]),
+    "feed-status": (FeedStatus, ["ticks"]),
+    "window-stats": (WindowStats, ["ticks"]),
+    "closed-bars": (ClosedBars, ["ticks"]),
+    "sessions": (FeedSessions, ["ticks"]),
+    "active-symbols": (ActiveSymbols, ["ticks"]),
+    "forecast-errors": (ForecastMatcher, ["ticks", "prediction_log"]),
+    "latest-prices": (LatestPrices, ["ticks"]),
+    "latest-forecasts": (LatestForecasts, ["prediction_log"]),
+    "latest-metrics": (LatestMetrics, ["metrics_log"]),
+}
+
+
+def _run_stream(job: StreamJob, args: Namespace, *streams: DataFrame) -> None:
+    if args.once:
+        job.catch_up(*streams)
+    else:
+        job.start(*streams, interval_seconds=args.interval).awaitTermination()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query, and show or store its result."""
+    result = catalog()[args.name](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def collect(spark: SparkSession, args: Namespace) -> None:
+    """Turn arriving polls into stored and published ticks."""
+    topic = open_topic(spark, args.topic) if args.topic else None
+    _run_stream(Collector(spark, args.output, topic), args, stream_folder(spark, args.polls, "quote_polls"))
+
+
+def consume(spark: SparkSession, args: Namespace) -> None:
+    """Consume the tick topic into a cleaned table."""
+    _run_stream(TopicConsumer(spark, args.output), args, open_topic(spark, args.topic).subscribe())
+
+
+def signal(spark: SparkSession, args: Namespace) -> None:
+    """Turn arriving polls into trading signals."""
+    flow = SignalFlow(spark, args.output, args.threshold).fit(read_dataset(spark, args.data_dir, "ticks"))
+    _run_stream(flow, args, stream_dataset(spark, args.data_dir, "quote_polls"))
+
+
+def alert(spark: SparkSession, args: Namespace) -> None:
+    """Raise an alert for each arriving tick that moves its price by more than the threshold."""
+    alerts = MoveAlerts(spark, args.output, read_dataset(spark, args.data_dir, "listings"), args.threshold)
+    _run_stream(alerts, args, stream_dataset(spark, args.data_dir, "ticks"))
+
+
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Keep a table of features, indicators, aggregates or latest values current."""
+    job, datasets = _FOLLOWERS[args.job]
+    _run_stream(job(spark, args.output), args, *(stream_dataset(spark, args.data_dir, name) for name in datasets))
+
+
+def watch_files(spark: SparkSession, args: Namespace) -> None:
+    """Store the lines of each price file that appears."""
+    _run_stream(FileIntake(spark, args.output), args, watch_folder(spark, args.data_folder))
+
+
+def load_files(spark: SparkSession, args: Namespace) -> None:
+    """Load all price files into one typed table."""
+    loader = PriceFileLoader(spark, args.output)
+    prices = loader.load(read_folder(spark, args.data_folder), 0.0 if args.fill_missing else None)
+    counts = (rows.count() for rows in (prices, loader.quarantine.read(), loader.unreadable.read()))
+    print("{} rows loaded, {} lines quarantined, {} files unreadable".format(*counts))
+
+
+def ingest_files(spark: SparkSession, args: Namespace) -> None:
+    """Take in the price files that the ledger lacks."""
+    NewFileIngest(spark, args.output).ingest(read_folder(spark, args.data_folder)).groupBy("status").count().show()
+
+
+def validate_files(spark: SparkSession, args: Namespace) -> None:
+    """Check the headers of the main tick files."""
+    check_tick_files(read_folder(spark, args.data_folder), args.strict).groupBy("status", "missing").count().show()
+
+
+def train(spark: SparkSession, args: Namespace) -> None:
+    """Train, evaluate and save a model for each symbol."""
+    rows = read_dataset(spark, args.data_dir, "ticks" if args.model == "forest" else "daily_bars")
+    if args.model == "forest":
+        trainer = ForestTrainer(spark, args.output)
+    elif args.model == "linear":
+        trainer = LinearTrainer(spark, args.output)
+    else:
+        learner = ShardLearner(_NETWORKS[args.model], Descent(args.epochs, args.batch_size))
+        trainer = SequenceTrainer(spark, args.output, learner, args.sequence_length)
+    trainer.train(rows, force=args.force)
+    trainer.statuses.read().groupBy("status").count().show()
+
+
+def train_continuously(spark: SparkSession, args: Namespace) -> None:
+    """Update each symbol's model whenever enough new bars have been delivered."""
+    trainer = ContinuousTrainer(spark, args.output, args.min_new_samples)
+    trainer.start_from(read_dataset(spark, args.data_dir, "daily_bars"))
+    _run_stream(trainer, args, stream_dataset(spark, args.data_dir, "bar_updates"))
+
+
+def score(spark: SparkSession, args: Namespace) -> None:
+    """Store a forecast for each tick that has none, training the models that are missing."""
+    ticks, metrics = read_datasets(spark, args.data_dir, "ticks", "metrics_log")
+    scorer = TickScorer(spark, args.output)
+    scorer.train(ticks, args.force)
+    print(f"{scorer.score(ticks, metrics).count()} forecasts, {scorer.untrained.read().count()} symbols not trained")
+
+
+def refresh_dashboard(spark: SparkSession, args: Namespace) -> None:
+    """Replace the dashboard's header table."""
+    dashboard_refresh(spark, args.data_dir, args.as_of, args.output).show()
+
+
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Take the ticks beyond the retention period out of a store."""
+    print(f"{expire_ticks(Table(spark, args.store), args.hours)} ticks expired")
+
+
+def check_bars(spark: SparkSession, args: Namespace) -> int:
+    """Report on the daily history; exit with status 1 if any check failed."""
+    with cached(bar_report(read_dataset(spark, args.data_dir, "daily_bars"))) as report:
+        report.show()
+        return 0 if report.where(F.col("category") == OVERALL).first().ok else 1
+
+
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all subcommands. Each sets ``run`` to its function."""
+    parser = argparse.ArgumentParser(prog="tickloom", description="Market quote analytics on Spark.")
+    parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *positionals: str, streams: bool = False) -> argparse.ArgumentParser:
+        sub = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(run=run)
+        for name in positionals:
+            sub.add_argument(name, help=_ARGUMENT_HELP[name])
+        if streams:
+            sub.add_argument("--interval", type=float, help="seconds between looks for new input (mostly 60)")
+            sub.add_argument("--once", action="store_true", help="catch up with the input and stop")
+        return sub
+
+    sub = command(query, "data_dir")
+    sub.add_argument("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")
+    sub.add_argument("--output", help="new folder for the result as Parquet")
+
+    command(collect, "polls", "output", streams=True).add_argument("--topic", help=_ARGUMENT_HELP["topic"])
+    command(consume, "topic", "output", streams=True)
+    for run, default in ((signal, defaults.SIGNAL_THRESHOLD_PCT), (alert, defaults.MOVE_THRESHOLD_PCT)):
+        sub = command(run, "data_dir", "output", streams=True)
+        sub.add_argument("--threshold", type=float, default=default, help="price move in percent")
+    command(follow, "data_dir", "output", streams=True).add_argument("job", choices=_FOLLOWERS)
+
+    command(watch_files, "data_folder", "output", streams=True)
+    sub = command(load_files, "data_folder", "output")
+    sub.add_argument("--fill-missing", action="store_true", help="give columns that a header lacks 0.0, not null")
+    command(ingest_files, "data_folder", "output")
+    sub = command(validate_files, "data_folder")
+    sub.add_argument("--strict", action="store_true", help="stop at a file that lacks columns")
+
+    sub = command(train, "data_dir", "output")
+    sub.add_argument("--model", choices=[*_NETWORKS, "linear", "forest"], default="lstm")
+    sub.add_argument("--force", action="store_true", help="train symbols that have a saved model too")
+    sub.add_argument("--epochs", type=int, default=defaults.EPOCHS)
+    sub.add_argument("--batch-size", type=int, default=defaults.BATCH_SIZE)
+    sub.add_argument("--sequence-length", type=int, default=defaults.SEQUENCE_LENGTH)
+    sub = command(train_continuously, "data_dir", "output", streams=True)
+    sub.add_argument("--min-new-samples", type=int, default=defaults.MIN_NEW_ROWS)
+    command(score, "data_dir", "output").add_argument("--force", action="store_true", help="train all models anew")
+
+    sub = command(refresh_dashboard, "data_dir", "output")
+    sub.add_argument("--as-of", type=_instant, help="ISO time, UTC unless it has an offset; default: the newest tick")
+    command(expire, "store").add_argument("--hours", type=int, default=defaults.RETENTION_HOURS)
+    command(check_bars, "data_dir")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one subcommand, and return its exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    return args.run(spark or build_session(args.master), args) or 0

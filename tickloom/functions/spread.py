@@ -16,10 +16,10 @@ def _spread(count: Column, mean: Column, squares: Column) -> Column:
 
 def spread_of(value: Column | str, frame: WindowSpec | None = None) -> Column:
     """Aggregate the non-null values of a group or, if given, of a window frame."""
-    count, mean, variance = (
-        aggregate(value).over(frame) if frame else aggregate(value) for aggregate in (F.count, F.avg, F.var_pop)
-    )
-    return _spread(count, mean, variance * count)
+    aggregates = (aggregate(value) for aggregate in (F.count, F.avg, F.var_pop, F.min))
+    count, mean, variance, least = (each.over(frame) if frame else each for each in aggregates)
+    # The average of equal prices can miss them by a rounding error, which a merge would take for spread.
+    return _spread(count, F.when(variance == 0, least).otherwise(mean), variance * count)
 
 
 def merge_spreads(left: Column, right: Column) -> Column:

@@ -4,11 +4,11 @@ import uuid
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_TRAINING_ROWS, SEED
-from tickloom.functions.numeric import finite
+from tickloom.functions.numeric import clamp, finite
 from tickloom.jobs.logs import log_runs
 from tickloom.models.store import ModelStore
 from tickloom.operators.cleaning import require_columns
@@ -25,42 +25,50 @@ from tickloom.sources.table import Table
 MODEL_TYPE = "random_forest"
 TREES = 100
 
-_PRICE_SCALE = "scaler.current_price.scale"
+_DEVIATION_LIMIT = 4.0
+_PRICE_MEAN, _PRICE_SCALE = "scaler.current_price.mean", "scaler.current_price.scale"
+_FORECAST = ("tick_id", "symbol", "next_price", "is_test", "predicted_price")
 
 
 class ForestTrainer(ModelStore):
     """Trains one MLlib forest for all symbols, on inputs standardised per symbol.
 
-    The forest learns the step to the next price in units of the symbol's price deviation. Trees cannot reach
-    beyond the targets they have seen, which would hurt a forecast of the price itself. Each symbol's saved model
-    is its scaler and the name of the forest that goes with it.
+    The forest learns the step to the next price, in units of the symbol's price deviation, because shallow trees
+    could give the price itself only coarsely. Both prices are limited to a few deviations, so that one
+    symbol's spike neither spoils the shared trees nor is forecast to last. Each symbol's saved model is its scaler
+    and the name of the forest that goes with it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, trees: int = TREES, max_depth: int = 5, seed: int = SEED):
         super().__init__(spark, folder)
+        self.trees = trees
+        self.max_depth = max_depth
+        self.seed = seed
         self.forecasts = Table(spark, f"{folder}/forecasts")
 
-    def train(self, ticks: DataFrame, trees: int = TREES, max_depth: int = 5, seed: int = SEED) -> DataFrame:
-        """Fit on a random four fifths of each symbol's examples, save, and return the forecasts for all of them."""
+    def train(self, ticks: DataFrame, force: bool = False) -> DataFrame:
+        """Fit on a random four fifths of each symbol's examples, save, and return the forecasts for all of them.
+
+        A saved forest is kept, with its forecasts, unless ``force`` is set.
+        """
         require_columns(ticks.columns, TICK_COLUMNS)
-        examples = materialize(_examples(ticks, seed))
-        training = examples.where(~F.col("is_test"))
-        scalers = materialize(fit_scalers(training, TICK_VALUES))
-        step = (F.col("next_price") - F.col("current_price")) / F.col(_PRICE_SCALE)
-        with cached(_with_features(training, scalers).select("features", step.alias("label"))) as labelled:
-            if labelled.isEmpty():
-                self.save(scalers.withColumn("forest", F.lit("")))
-                self.report(ticks)
-                return _forecast_columns(examples.withColumn("predicted_price", F.lit(None).cast("double")))
-            forest = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, seed=seed).fit(labelled)
+        if not force and self._saved_forest():
+            return self.forecasts.read()
 
+        examples = materialize(_examples(ticks, self.seed))
+        scalers = materialize(fit_scalers(examples.where(~F.col("is_test")), TICK_VALUES))
         name = f"forest-{uuid.uuid4().hex}"
-        concurrently(
-            self.spark,
-            lambda: forest.save(f"{self.folder}/{name}"),
-            lambda: self.forecasts.replace(_forecast_columns(_predict(examples, scalers, forest))),
-        )
-        self.save(scalers.withColumn("forest", F.lit(name)))
+        if scalers.isEmpty():
+            self.forecasts.replace(examples.withColumn("predicted_price", F.lit(0.0)).select(*_FORECAST).limit(0))
+        else:
+            forest = self._fit(examples, scalers)
+            concurrently(
+                self.spark,
+                lambda: forest.save(f"{self.folder}/{name}"),
+                lambda: self.forecasts.replace(_predict(examples, scalers, forest).select(*_FORECAST)),
+            )
+        self.models.upsert(scalers.withColumn("forest", F.lit(name)))
+
         forecasts = self.forecasts.read()
         concurrently(
             self.spark,
@@ -72,12 +80,30 @@ class ForestTrainer(ModelStore):
     def predict(self, ticks: DataFrame) -> DataFrame:
         """Add the saved model's ``predicted_price`` to the ticks of the symbols that it was trained on."""
         require_columns(ticks.columns, ("symbol", *TICK_VALUES))
-        scalers = self.models.last_upserted()
-        saved = scalers.select("forest").first()
-        if saved is None:
+        name = self._saved_forest()
+        if name is None:
             raise FileNotFoundError(f"No trained forest at {self.folder}")
-        forest = RandomForestRegressionModel.load(f"{self.folder}/{saved.forest}")
-        return _predict(_zero_filled(ticks), scalers, forest).select(*ticks.columns, "predicted_price")
+        forest = RandomForestRegressionModel.load(f"{self.folder}/{name}")
+        scored = _predict(_zero_filled(ticks), self.models.last_upserted(), forest)
+        return scored.select(*ticks.columns, "predicted_price")
+
+    def _fit(self, examples: DataFrame, scalers: DataFrame) -> RandomForestRegressionModel:
+        training = _with_features(examples.where(~F.col("is_test")), scalers)
+        step = _limited((F.col("next_price") - F.col(_PRICE_MEAN)) / F.col(_PRICE_SCALE)) - _level()
+        with cached(training.select("features", step.alias("label"))) as labelled:
+            return RandomForestRegressor(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed).fit(labelled)
+
+    def _saved_forest(self) -> str | None:
+        saved = self.models.exists() and self.models.last_upserted().select("forest").first()
+        return saved.forest if saved else None
+
+
+def _limited(score: Column) -> Column:
+    return clamp(score, -_DEVIATION_LIMIT, _DEVIATION_LIMIT)
+
+
+def _level() -> Column:
+    return _limited(scaled("current_price"))
 
 
 def _zero_filled(ticks: DataFrame) -> DataFrame:
@@ -97,14 +123,10 @@ def _with_features(rows: DataFrame, scalers: DataFrame) -> DataFrame:
 
 
 def _predict(rows: DataFrame, scalers: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
-    price = F.col("current_price") + F.col("prediction") * F.col(_PRICE_SCALE)
+    price = F.col(_PRICE_MEAN) + (_level() + F.col("prediction")) * F.col(_PRICE_SCALE)
     return forest.transform(_with_features(rows, scalers)).withColumn("predicted_price", price)
 
 
-def _forecast_columns(scored: DataFrame) -> DataFrame:
-    return scored.select("tick_id", "symbol", "next_price", "is_test", "predicted_price")
-
-
 def _scores(forecasts: DataFrame) -> DataFrame:
     sides = {"train": ~F.col("is_test"), "test": F.col("is_test")}
     metrics = (

@@ -88,8 +88,8 @@ def _parts(bars: DataFrame, length: int) -> dict[str, _Part]:
     series = Series.of(priced(bars), BAR_ORDER).measure(prices=Recent("current_price", length + 2))
     returns = {f"return_{age}": percent_change(prices[age], prices[age + 1]) for age in (*range(1, length + 1), 0)}
     examples = split_by_time(series.where(prices[length + 1].isNotNull()).assign(**returns), validation=True)
-    moments = examples.rows.groupBy("part").agg(moments_of(list(returns)))
-    return {part: _Part(n, np.array(mean), np.reshape(cov, (len(mean), -1))) for part, (n, mean, cov) in moments.collect()}
+    moments = examples.rows.groupBy("part").agg(moments_of(list(returns))).collect()
+    return {part: _Part(n, np.array(mean), np.reshape(cov, (len(mean), -1))) for part, (n, mean, cov) in moments}
 
 
 def search_sequence_length(
@@ -106,8 +106,9 @@ def search_sequence_length(
     losses = {length: parts[VALIDATION].mse(weights) for length, weights in fits.items()}
     best = min(losses, key=losses.get)
     folder.save(ReturnModel(best, fits[best].tolist(), losses[best]))
+    tested = {best: parts[TEST].mse(fits[best])}
     rows = [
-        (length, parts[TRAIN].mse(fit), losses[length], length == best, parts[TEST].mse(fit) if length == best else None)
+        (length, parts[TRAIN].mse(fit), losses[length], length == best, tested.get(length))
         for length, fit in fits.items()
     ]
     return _small_frame(bars.sparkSession, rows, _SEARCH_SCHEMA)

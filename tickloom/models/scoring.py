@@ -26,6 +26,7 @@ class TickScorer(ModelStore):
         super().__init__(spark, folder)
         self.forecasts = Table(spark, f"{folder}/forecasts", by_symbol("ts"))
         self.untrained = Table(spark, f"{folder}/untrained")
+        self._no_models = no_rows(spark, _MODEL_SCHEMA)
 
     def train(self, ticks: DataFrame, force: bool = False) -> None:
         """Fit and save a model on the first four fifths of each symbol that has enough ticks and no model yet."""
@@ -41,17 +42,15 @@ class TickScorer(ModelStore):
             .select("symbol", "scaling", next_move.fit_weights(moments, F.col("scaling")).alias("weights"))
         )
 
-    def load(self) -> DataFrame:
-        """The saved models that are readable and well formed."""
-        none = no_rows(self.spark, _MODEL_SCHEMA)
-        saved = read_if_sound(self.models, none.columns)
-        if saved is None or saved.dtypes != none.dtypes:
-            return none
+    def load(self) -> DataFrame | None:
+        saved = read_if_sound(self.models, self._no_models.columns)
+        if saved is None or saved.dtypes != self._no_models.dtypes:
+            return None
         return saved.where(next_move.is_well_formed(F.col("scaling"), F.col("weights")))
 
     def score(self, ticks: DataFrame, metrics: DataFrame) -> DataFrame:
         """Store a forecast for each priced tick that has a model and no forecast yet, and return all forecasts."""
-        ticks, models = priced(ticks), self.load()
+        ticks, models = priced(ticks), self.load() or self._no_models
         rated = with_current_confidence(models, metrics, scale=1.0)
         unscored = self.forecasts.absent(ticks, ["tick_id"]).withColumns(next_move.quote_inputs())
         scored = lookup(unscored, rated, how="inner").select(

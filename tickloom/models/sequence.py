@@ -211,12 +211,14 @@ def _stored(samples: Series) -> Series:
     return samples.transform(lambda rows: materialize(rows.select(*columns)))
 
 
-def _per_shard(work: Callable[..., pa.Table], sequences: DataFrame, models: DataFrame, schema: StructType | str) -> DataFrame:
+def _per_shard(
+    work: Callable[..., pa.Table], sequences: DataFrame, models: DataFrame, schema: StructType | str
+) -> DataFrame:
     """Run ``work`` on each shard together with one copy of its symbol's weights.
 
     The number of tasks is fixed, because adaptive execution would size them by bytes, not by the work they hold.
     """
     tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copies = lookup(sequences.select(*_SHARD).distinct(), models.select("symbol", "weights"), how="inner")
-    left, right = (side.repartition(tasks, *_SHARD).groupBy(*_SHARD) for side in (sequences, copies.toDF(*copies.columns)))
+    left, right = (side.repartition(tasks, *_SHARD).groupBy(*_SHARD) for side in (sequences, copies))
     return left.cogroup(right).applyInArrow(lambda key, shard, saved: work(key, shard, saved), schema)

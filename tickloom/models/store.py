@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.joins import lookup
 from tickloom.operators.tally import count_per_symbol
 from tickloom.sources.table import KeyedTable, Table
 
@@ -25,8 +26,18 @@ class ModelStore:
         self.statuses = Table(spark, f"{folder}/statuses")
 
     def to_train(self, rows: DataFrame, force: bool) -> DataFrame:
-        """The rows of the symbols that have no saved model; with ``force``, all rows."""
-        return rows if force else self.models.absent(rows, ["symbol"])
+        """The rows of the symbols that have no usable saved model; with ``force``, all rows.
+
+        A damaged table of models is given up, so that the training can start a sound one.
+        """
+        saved = self.load()
+        if saved is None and self.models.version:
+            self.models.reset()
+        return rows if force or saved is None else lookup(rows, saved.select("symbol"), how="left_anti")
+
+    def load(self) -> DataFrame | None:
+        """The usable saved models, or None if the table is missing or damaged."""
+        return read_if_sound(self.models, ["*"])
 
     def save(self, models: DataFrame) -> DataFrame:
         """Save one model per symbol as a new version, and return the saved copies."""
@@ -34,7 +45,7 @@ class ModelStore:
         return self.models.last_upserted()
 
     def report(self, rows: DataFrame, failed: DataFrame | None = None) -> None:
-        """Store how the last training ended for each symbol of ``rows``: success, error, skipped or insufficient_data."""
+        """Store how training ended for each symbol of ``rows``: success, error, skipped or insufficient_data."""
         outcomes = {
             "success": self.models.last_upserted(),
             "error": rows.limit(0) if failed is None else failed,
@@ -50,9 +61,9 @@ def read_if_sound(table: Table, columns: Sequence[str]) -> DataFrame | None:
 
     Other failures, such as a lost cluster, are raised: they say nothing about the models.
     """
-    if not table.exists():
-        return None
     try:
+        if not table.exists():
+            return None
         models = table.read().select(*columns)
         models.write.save(format="noop", mode="append")
         return models

@@ -46,7 +46,9 @@ def walk_forward(ticks: DataFrame, retrain_every: int = MIN_TRAINING_ROWS) -> Da
         position=Position(), origin=First("current_price"), previous_price=Previous("current_price")
     )
     x, y = F.col("previous_price") - origin, F.col("current_price") - origin
-    series = series.measure(sum_x=RunningSum(x), sum_y=RunningSum(y), sum_xx=RunningSum(x * x), sum_xy=RunningSum(x * y))
+    series = series.measure(
+        sum_x=RunningSum(x), sum_y=RunningSum(y), sum_xx=RunningSum(x * x), sum_xy=RunningSum(x * y)
+    )
 
     mean_x, mean_y = F.col("sum_x") / (position - 1), F.col("sum_y") / (position - 1)
     slope = F.try_divide(F.col("sum_xy") - F.col("sum_x") * mean_y, F.col("sum_xx") - F.col("sum_x") * mean_x)

@@ -100,9 +100,8 @@ def training_times(ticks: DataFrame, triggers: Triggers = Triggers()) -> DataFra
         .otherwise("age")
     )
     fired = rows.mapInArrow(replay, "symbol string, tick_id long, micros long, training_no long, new_points long")
-    return fired.select(
-        "symbol", "training_no", "tick_id", F.timestamp_micros("micros").alias("ts"), "new_points", reason.alias("reason")
-    )
+    ts = F.timestamp_micros("micros").alias("ts")
+    return fired.select("symbol", "training_no", "tick_id", ts, "new_points", reason.alias("reason"))
 
 
 def _run(

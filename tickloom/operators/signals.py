@@ -19,8 +19,8 @@ _WORST_VOLATILITY_PCT = 3
 
 def with_current_confidence(rows: DataFrame, metrics: DataFrame, scale: float = 100.0) -> DataFrame:
     """Add the ``confidence`` that follows from the symbol's last metrics entry; zero without one."""
-    rated = metrics.select("symbol", *METRIC_ORDER, advice.confidence("r2", "prediction_accuracy", scale).alias("confidence"))
-    current = latest_row(rated, METRIC_ORDER).drop(*METRIC_ORDER)
+    confidence = advice.confidence("r2", "prediction_accuracy", scale).alias("confidence")
+    current = latest_row(metrics.select("symbol", *METRIC_ORDER, confidence), METRIC_ORDER).drop(*METRIC_ORDER)
     return lookup(rows, current).withColumn("confidence", F.coalesce("confidence", F.lit(0.0)))
 
 

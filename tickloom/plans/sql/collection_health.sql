@@ -4,7 +4,8 @@ WITH numbered AS (
     FROM quote_polls
 ),
 streaks AS (
-    SELECT *, position - max(if(http_status = 200, position, 0)) OVER (PARTITION BY symbol, day ORDER BY position) AS run
+    SELECT *,
+        position - max(if(http_status = 200, position, 0)) OVER (PARTITION BY symbol, day ORDER BY position) AS run
     FROM numbered
 )
 SELECT symbol, day, count(*) AS polls,

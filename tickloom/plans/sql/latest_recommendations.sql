@@ -7,6 +7,6 @@ WITH advised AS (
 )
 SELECT symbol, company_name, ts, actual_price, predicted_price, confidence, pct_change,
     CASE WHEN pct_change > threshold THEN 'BUY' WHEN pct_change < -threshold THEN 'SELL' ELSE 'HOLD' END AS action,
-    CASE WHEN action = 'HOLD' THEN NULL WHEN abs(pct_change) > 2 * threshold THEN 'STRONG' ELSE 'MODERATE' END AS strength,
+    if(action = 'HOLD', NULL, if(abs(pct_change) > 2 * threshold, 'STRONG', 'MODERATE')) AS strength,
     CASE action WHEN 'BUY' THEN 'green' WHEN 'SELL' THEN 'red' ELSE 'orange' END AS colour
 FROM advised

@@ -3,7 +3,7 @@ SELECT prediction_id, symbol, ts, coalesce(score, 0) AS confidence,
     if(isfinite(predicted_price) AND isfinite(actual_price) AND actual_price > 0,
         (predicted_price - actual_price) / actual_price * 100, NULL) AS pct_change,
     CASE WHEN pct_change > threshold THEN 'BUY' WHEN pct_change < -threshold THEN 'SELL' ELSE 'HOLD' END AS action,
-    CASE WHEN action = 'HOLD' THEN NULL WHEN abs(pct_change) > 2 * threshold THEN 'STRONG' ELSE 'MODERATE' END AS strength,
+    if(action = 'HOLD', NULL, if(abs(pct_change) > 2 * threshold, 'STRONG', 'MODERATE')) AS strength,
     CASE
         WHEN pct_change IS NULL THEN 'HOLD - Insufficient data'
         WHEN action = 'HOLD'

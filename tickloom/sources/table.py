@@ -69,7 +69,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything, even zero rows, has been committed."""
-        return self.version > 0
+        return self._commit().schema is not None
 
     def has(self, batch: Batch) -> bool:
         """Whether this micro-batch has been committed."""
@@ -115,10 +115,14 @@ class Table:
             "/".join(f"{level}={row[level]}" for level in levels): row["count"] for row in per_folder.collect()
         }
         if counts:
-            kept = self._scan(commit, list(counts)).where(~condition | condition.isNull()).drop(*levels)
-            self._change(commit, kept, dropped=counts)
+            kept = self._scan(commit, list(counts)).where(~condition | condition.isNull()).drop(_WRITE)
+            self._write(commit, kept, commit.levels, batch=None, dropped=counts)
         return sum(counts.values())
 
+    def reset(self) -> None:
+        """Make the table count as missing, however damaged its files or its last commit are."""
+        self._publish(_Commit(self.version + 1))
+
     def obsolete_folders(self) -> list[str]:
         """Folders of earlier versions and abandoned writes, safe to remove once no job reads or writes them."""
         commit = self._commit()
@@ -154,10 +158,15 @@ class Table:
     def _change(
         self, base: _Commit, rows: DataFrame, batch: Batch | None = None, dropped: Collection[str] = ()
     ) -> None:
-        if base.has(batch):
-            return
+        if not base.has(batch):
+            self._write(base, self.layout.arrange(rows), list(self.layout.folders), batch, dropped)
+
+    def _write(
+        self, base: _Commit, placed: DataFrame, levels: list[str], batch: Batch | None, dropped: Collection[str]
+    ) -> None:
+        """Write rows that have a column for each folder level, and commit them in place of the ``dropped`` folders."""
         kept = sorted(set(base.folders).difference(dropped))
-        schema, levels = rows.schema.toNullable(), list(self.layout.folders)
+        schema = placed.drop(*levels).schema.toNullable()
         if kept:
             stored = StructType.fromJson(base.schema).simpleString()
             if (schema.simpleString(), levels) != (stored, base.levels):
@@ -165,11 +174,12 @@ class Table:
                     f"{self.path} holds {stored} by {base.levels}, not {schema.simpleString()} by {levels}"
                 )
         write = f"{_WRITE}={uuid.uuid4().hex}"
-        self.layout.arrange(rows).write.options(**self.options).save(
-            f"{self.path}/{write}", self.file_format, partitionBy=levels
-        )
+        placed.write.options(**self.options).save(f"{self.path}/{write}", self.file_format, partitionBy=levels)
         batches = base.batches | ({batch.query_id: batch.number} if batch else {})
-        commit = _Commit(base.version + 1, schema.jsonValue(), levels, kept + self._leaves(write, levels), batches)
+        folders = kept + self._leaves(write, levels)
+        self._publish(_Commit(base.version + 1, schema.jsonValue(), levels, folders, batches))
+
+    def _publish(self, commit: _Commit) -> None:
         self._files.create_text(f"{_COMMITS}/{commit.version:012}.json", json.dumps(asdict(commit)))
 
     def _subfolders(self, folder: str, level: str) -> list[str]:

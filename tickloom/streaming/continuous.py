@@ -61,7 +61,7 @@ class ContinuousTrainer(MicroBatchJob):
     def start_from(self, history: DataFrame) -> Self:
         """Load the saved models, or train first ones if they are missing or unreadable."""
         if read_if_sound(self.models, self._no_state.columns) is None:
-            if self.models.exists():
+            if self.models.version:
                 self._use_generation(self._generation + 1)
             self._learn(self.prepare(history), self._no_state)
         return self
@@ -147,12 +147,12 @@ class ContinuousTrainer(MicroBatchJob):
 def _examples(bars: DataFrame, state: DataFrame) -> Series:
     """The new, waiting and anchor bars in time order, each with its ``next_price`` and ``part``."""
 
-    def tagged(rows: DataFrame, is_new: bool, is_anchor: bool) -> DataFrame:
+    def tagged(rows: DataFrame, is_new: bool = False, is_anchor: bool = False) -> DataFrame:
         return rows.withColumns({"is_new": F.lit(is_new), "is_anchor": F.lit(is_anchor)})
 
     waiting = state.select("symbol", F.inline("waiting"))
     anchors = state.where(F.col("anchor").isNotNull()).select("symbol", "anchor.*")
-    pooled = tagged(bars, True, False).unionByName(tagged(waiting, False, False)).unionByName(tagged(anchors, False, True))
+    pooled = tagged(bars, is_new=True).unionByName(tagged(waiting)).unionByName(tagged(anchors, is_anchor=True))
     series = Series.of(pooled, POOLED_ORDER)
     series = series.measure(position=Position(), length=Length(), next_price=Next("current_price"))
     position, count = F.col("position"), F.col("length") - 1

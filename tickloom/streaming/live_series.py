@@ -131,7 +131,9 @@ class MoveAlerts(LiveSeriesJob):
     depth = 2
     columns = ("previous_price", "current_price", "change_pct")
 
-    def __init__(self, spark: SparkSession, folder: str, listings: DataFrame, threshold_pct: float = MOVE_THRESHOLD_PCT):
+    def __init__(
+        self, spark: SparkSession, folder: str, listings: DataFrame, threshold_pct: float = MOVE_THRESHOLD_PCT
+    ):
         super().__init__(spark, folder)
         self.listings = listings
         self.threshold_pct = threshold_pct
