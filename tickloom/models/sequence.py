@@ -219,6 +219,8 @@ def _per_shard(
     The number of tasks is fixed, because adaptive execution would size them by bytes, not by the work they hold.
     """
     tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    copies = lookup(sequences.select(*_SHARD).distinct(), models.select("symbol", "weights"), how="inner")
+    # Naming the columns anew tells Spark that they are not those of ``sequences``, from which they derive.
+    shards = sequences.select(*_SHARD).distinct().toDF(*_SHARD)
+    copies = lookup(shards, models.select("symbol", "weights"), how="inner")
     left, right = (side.repartition(tasks, *_SHARD).groupBy(*_SHARD) for side in (sequences, copies))
     return left.cogroup(right).applyInArrow(lambda key, shard, saved: work(key, shard, saved), schema)
