@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.odd_data import write_odd_data
 from tests.support import arrow_rows, sample_data, settings
-from tickloom.operators.segments import MIN_SEGMENT_ROWS
+from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.schemas import DATASETS
 from tickloom.session import CHECKPOINT_DIR, build_session
 
@@ -63,7 +63,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: series are cut, and nothing is small enough to broadcast."""
-    with settings(spark, {MIN_SEGMENT_ROWS: 7, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {MAX_SERIES_ROWS: 7, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
 

@@ -3,9 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_rows, bar_rows, random_walk, tuples
+from tests.support import arrow_rows, bar_rows, price_rows, random_walk, read_pandas, tuples
 from tickloom.cli import build_parser, main
 from tickloom.operators.cleaning import MissingColumnsError
+from tickloom.plans import catalog
 from tickloom.sources.table import Table
 
 
@@ -25,6 +26,7 @@ def test_training_defaults():
 
 def test_a_query_is_shown_or_stored(spark, run, odd, folder):
     assert "avg_volume" in run("query", odd, "price_summary")
+    assert "AA.B" in run("history", odd, "aa.b")
     run("query", odd, "bar_quality_report", "--output", folder)
     assert spark.read.parquet(folder).count() == 5
 
@@ -43,6 +45,7 @@ def test_collect_then_consume_then_expire(spark, run, odd, folder):
     run("consume", f"{folder}/topic", f"{folder}/consumer", "--once")
     store = Table(spark, f"{folder}/collector/ticks")
     collected = store.read().count()
+    assert catalog()["tick_features"](spark, f"{folder}/collector").count() == collected
 
     report = run("expire", store.path, "--hours", 1)
 
@@ -50,6 +53,31 @@ def test_collect_then_consume_then_expire(spark, run, odd, folder):
     assert report == f"{collected - store.read().count()} ticks expired\n" != "0 ticks expired\n"
 
 
+def test_back_up_then_restore_then_recover(spark, run, odd, folder):
+    run("back-up", odd, f"{folder}/backup")
+    run("restore", f"{folder}/backup", f"{folder}/ticks")
+
+    reports = [run("recover", odd, f"{folder}/ticks", f"{folder}/dead") for _ in range(2)]
+
+    recovered = Table(spark, f"{folder}/ticks").read().count() - len(read_pandas(odd, "ticks"))
+    assert recovered > 0
+    assert reports == [f"{recovered} ticks recovered\n", "0 ticks recovered\n"]
+
+
+def test_ticks_appended_to_files_can_be_imported_again(spark, run, tmp_path):
+    old, new, imported = (tmp_path / name for name in ("old", "new", "imported"))
+    (old / "raw").mkdir(parents=True)
+    (old / "raw/aa_stock_data.csv").write_text("timestamp,close\n2025-03-01 16:00:00,1\n")
+    pq.write_table(arrow_rows("ticks", price_rows("AA", [2, 3])), tmp_path / "ticks.parquet")
+
+    assert "migrated" in run("append-to-files", tmp_path, old, new)
+    assert "raw/aa_stock_data.csv" in run("list-files", new)
+    run("import-files", new, imported, "ticks")
+
+    features = catalog()["tick_features"](spark, str(imported))
+    assert tuples(features, "tick_id", "price_change") == [(1, None), (2, 1.0), (3, 1.0)]
+
+
 def test_file_commands(spark, run, tmp_path, folder):
     data = tmp_path / "data"
     (data / "raw").mkdir(parents=True)
@@ -69,6 +97,15 @@ def test_training_options_reach_the_log(spark, run, odd, folder):
 
     log = Table(spark, f"{folder}/lstm_of_3/training_log").read()
     assert set(tuples(log, "model_type", "epochs", "sequence_length")) == {("lstm", 2, 3)}
+    run("forecast", odd, folder, f"{folder}-advice", "--sequence-length", 3)
+    assert tuples(Table(spark, f"{folder}-advice").read(), "symbol") == tuples(log, "symbol")
+
+
+def test_advice_follows_the_models_that_scoring_saved(spark, run, odd, folder):
+    report = run("score", odd, f"{folder}/models")
+    run("advise", odd, f"{folder}/models", folder, "--once")
+
+    assert report.startswith(f"{Table(spark, f'{folder}/advice').read().count()} forecasts")
 
 
 def test_a_refresh_replaces_the_header(spark, run, odd, folder):
@@ -86,7 +123,10 @@ def test_a_refresh_replaces_the_header(spark, run, odd, folder):
         ("follow", ["forecast-errors", "--once"], "pairs"),
         ("train-continuously", ["--once", "--min-new-samples", 3], "training_log"),
         ("train", ["--model", "linear"], "models"),
+        ("train-continuously", ["--once", "--model", "linear"], "training_log"),
         ("score", [], "forecasts"),
+        ("merge-bars", [], "features"),
+        ("replay", [], ""),
     ],
 )
 def test_commands_fill_their_tables(spark, run, odd, folder, command, options, table):

@@ -11,12 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import least_squares
-from tickloom.functions import advice, clock, numeric, regression, text
+from tickloom.functions import advice, clock, numeric, text
+from tickloom.models.regression import Moments, moments_of
 
 
 def evaluate(spark, values: list, expression) -> list:
-    """Apply an expression over the column ``x`` to each value."""
-    return spark.createDataFrame(pa.table({"x": values})).select(expression).toArrow().column(0).to_pylist()
+    """Apply an expression to each value, which it finds in the column ``x`` and, parsed, in ``json``."""
+    rows = spark.createDataFrame(pa.table({"x": values}))
+    rows = text.with_json_object(rows, "json", F.col("x").cast("string"), ["c", "o"])
+    return rows.select(expression).toArrow().column(0).to_pylist()
 
 
 def assert_maps(spark, expression, cases: dict) -> None:
@@ -84,7 +87,7 @@ def test_json_objects_are_those_that_a_strict_parser_accepts(spark):
         at = rng.randrange(len(whole))
         candidates.append(whole[:at] + rng.choice(["", *'{}[],:"\\ \n0-.ex']) + whole[at + rng.randrange(3) :])
 
-    accepted = evaluate(spark, candidates, text.json_object("x", "co").isNotNull())
+    accepted = evaluate(spark, candidates, F.col("json").isNotNull())
 
     assert [candidate for candidate, ok in zip(candidates, accepted) if ok != is_json_object(candidate)] == []
 
@@ -92,7 +95,7 @@ def test_json_objects_are_those_that_a_strict_parser_accepts(spark):
 def test_only_unquoted_top_level_json_numbers_count(spark):
     good = {'{"c": 0.1}': 0.1, '{"c": -2E3}': -2000.0, '{"c": 12345678901234567890}': 1.2345678901234567e19}
     bad = ['{"c": "1"}', '{"c": true}', '{"c": null}', '{"c": [1]}', '{"C": 1}', '{"x": {"c": 1}}', '{"c": 1e999}']
-    assert_maps(spark, text.json_number(text.json_object("x", "c")["c"]), good | dict.fromkeys(bad))
+    assert_maps(spark, text.json_number(F.col("json.c")), good | dict.fromkeys(bad))
 
 
 def test_data_lines_are_the_non_empty_ones_after_the_header(spark):
@@ -114,14 +117,11 @@ def test_fit_from_merged_moments_equals_least_squares_with_smallest_weights(spar
     inputs[7, 0] *= 10_000 if shape == "spike" else 1
     target = inputs[:, 1] * 0.7 + rng.normal(0, 0.1, 80)
     rows = spark.createDataFrame(pa.table([np.arange(80), *inputs.T, target], ["id", *"abcy"]))
-    halves = [
-        regression.moments_of([F.when(member, F.col(name)) for name in "abcy"]).alias(half)
-        for half, member in {"early": F.col("id") < 30, "late": F.col("id") >= 30}.items()
-    ]
-
-    moments = rows.agg(*halves).select(regression.merge_moments(F.col("early"), F.col("late")).alias("all"))
-    fitted = moments.withColumn("weights", regression.fit(F.col("all")))
-    weights, mse = fitted.select("weights", regression.mean_squared_error(F.col("all"), F.col("weights"))).first()
+    halves = rows.groupBy(F.col("id") < 30).agg(moments_of(list("abcy")).alias("moments")).toArrow()["moments"]
+
+    one, other = (Moments.from_arrow(halves.combine_chunks()[half : half + 1], size=4) for half in range(2))
+    moments = one.merged(other)
+    (weights,), (mse,) = moments.fit(), moments.mse(moments.fit())
 
     expected = least_squares(inputs, target)
     np.testing.assert_allclose(weights, expected, atol=1e-7)

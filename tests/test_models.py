@@ -26,9 +26,11 @@ from tickloom.models.forest import ForestTrainer
 from tickloom.models.linear import COEFFICIENTS, LinearTrainer
 from tickloom.models.networks import Descent, LinearNetwork, RecurrentNetwork
 from tickloom.models.scoring import TickScorer
-from tickloom.models.sequence import SequenceTrainer, ShardLearner
+from tickloom.models.sequence import SequenceTrainer
+from tickloom.models.shards import ShardLearner
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.operators.monitoring import model_versions
+from tickloom.operators.signals import advice_on_next_close
 from tickloom.plans import catalog
 from tickloom.plans.sql import statements
 from tickloom.schemas import BAR_INPUTS, BAR_PRICES, RUN_METRICS
@@ -148,8 +150,10 @@ def test_the_sequence_trainer_reports_each_symbol_and_logs_each_run(spark, folde
     assert np.isfinite(forced.predicted_price).all()
 
 
-def test_a_training_that_diverges_is_reported_and_saves_nothing(spark, folder):
-    trainer = SequenceTrainer(spark, folder, ShardLearner(descent=Descent(learning_rate=1e30)))
+@pytest.mark.parametrize("shard_sequences", [100, 20])
+def test_a_training_that_diverges_is_reported_and_saves_nothing(spark, folder, shard_sequences):
+    learner = ShardLearner(descent=Descent(learning_rate=1e30))
+    trainer = SequenceTrainer(spark, folder, learner, shard_sequences=shard_sequences)
 
     trainer.train(frame(spark, "daily_bars", cycle(60)))
 
@@ -171,6 +175,22 @@ def test_an_update_trains_on_from_the_saved_weights_with_the_saved_scaler(spark,
     assert forecasts.count() == 205 - 9 - 5
     first_error, second_error = to_pandas(trainer.log.read().where("symbol = 'WAVE'"), "ts").test_mse
     assert second_error < 0.8 * first_error
+    assert trainer.update(history, updates).isEmpty()
+
+
+def test_the_next_close_is_forecast_as_the_trainer_forecast_it(spark, folder):
+    bars = cycle(120)
+    trainer = SequenceTrainer(spark, folder)
+    last = to_pandas(trainer.train(frame(spark, "daily_bars", bars)), "bar_id").iloc[-1]
+
+    forecasts = trainer.forecast_next(frame(spark, "daily_bars", bars[:-1] + cycle(40, "UNTRAINED")))
+
+    (advice,) = advice_on_next_close(forecasts, trainer.log.read()).collect()
+    run = trainer.log.read().first()
+    assert (advice.symbol, advice.last_price) == ("WAVE", bars[-2]["current_price"])
+    assert advice.predicted_price == pytest.approx(last.predicted_price, rel=1e-7)
+    assert advice.confidence == pytest.approx(50 * run.test_r2 + 50 * run.test_direction_accuracy)
+    assert advice.action == ("BUY" if last.actual_price > advice.last_price else "SELL")
 
 
 def test_the_forest_beats_the_mean_on_held_out_ticks_and_survives_a_reload(spark, folder, data_dir):

@@ -10,7 +10,7 @@ import pytest
 
 from tests.support import at, frame, price_rows, priced_rows, random_walk, read_pandas, settings, to_pandas, tuples
 from tickloom.operators import cleaning, features, indicators, reports, retraining, sequences, signals
-from tickloom.operators.segments import MIN_SEGMENT_ROWS
+from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.splits import split_at_random
 from tickloom.plans import catalog
 from tickloom.sources.datasets import read_dataset
@@ -57,7 +57,7 @@ def test_sequences_of_any_length_stay_on_their_side_of_the_cut(steady_rise, leng
 
 def test_macd_of_a_long_series_equals_pandas(spark):
     prices = pd.Series(random_walk(5_000))
-    with settings(spark, {MIN_SEGMENT_ROWS: 1_500}):
+    with settings(spark, {MAX_SERIES_ROWS: 1_500}):
         result = to_pandas(indicators.macd(frame(spark, "ticks", price_rows("A", prices))), "tick_id")
 
     line = prices.ewm(span=12, adjust=False).mean() - prices.ewm(span=26, adjust=False).mean()
@@ -139,7 +139,7 @@ def test_training_times_under_other_triggers_equal_a_plain_replay(spark, segment
         elif tick_id - last_id >= 2 and minutes[tick_id - 1] - minutes[last_id - 1] >= 10:
             expected.append((number + 1, tick_id, "age"))
 
-    with settings(spark, {MIN_SEGMENT_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
+    with settings(spark, {MAX_SERIES_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
         schedule = retraining.training_times(ticks, triggers)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert tuples(schedule, "training_no", "tick_id", "reason") == expected
@@ -177,7 +177,7 @@ def test_random_holdout_depends_on_the_seed_alone(spark, odd):
         return tuples(split_at_random(rows, "tick_id", seed).where("is_test"), "tick_id")
 
     drawn = held_out(ticks, 42)
-    with settings(spark, {MIN_SEGMENT_ROWS: 20}):
+    with settings(spark, {MAX_SERIES_ROWS: 20}):
         assert held_out(ticks.repartition(5), 42) == drawn
     assert held_out(ticks, 43) != drawn
 

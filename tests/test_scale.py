@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import settings
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Position
-from tickloom.operators.segments import MIN_SEGMENT_ROWS
+from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.series import Series
 from tickloom.plans import catalog
 from tickloom.session import CHECKPOINT_DIR, materialize
@@ -65,7 +65,7 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark, skewed, plan_of)
 
 
 def test_segments_are_spread_even_if_the_rows_come_gathered_by_symbol(spark, skewed):
-    with settings(spark, {MIN_SEGMENT_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with settings(spark, {MAX_SERIES_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = Series.of(skewed.repartition("symbol"), ["id"]).measure(position=Position()).rows
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows")).collect()
 

@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import settings, to_pandas
-from tickloom.operators import measures
-from tickloom.operators.segments import MIN_SEGMENT_ROWS, SEGMENT
+from tickloom.operators import measures, segments
+from tickloom.operators.segments import MAX_SERIES_ROWS, SEGMENT
 from tickloom.operators.series import Series
+from tickloom.operators.smoothing import AVERAGES, StartingAverages, with_macd
 
 
 @pytest.fixture(scope="module")
@@ -52,7 +53,7 @@ def expected_measures(xs: list[float | None], index: int) -> dict:
 @pytest.mark.parametrize("backward", [False, True])
 @pytest.mark.parametrize("segment_rows, partitions", [(10_000, 8), (50, 8), (1, 100)])
 def test_measures_equal_a_plain_scan(spark, values, segment_rows, partitions, backward):
-    with settings(spark, {MIN_SEGMENT_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
+    with settings(spark, {MAX_SERIES_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
         series = series_of(spark, values)
     assert (series.cuts is None) == (segment_rows == 10_000)
 
@@ -87,16 +88,42 @@ def test_measures_skip_segments_that_a_filter_has_emptied(spark, values):
     pd.testing.assert_series_equal(result.previous, result.groupby("symbol").x.shift(), check_names=False)
 
 
-@pytest.mark.parametrize("segment_rows", [100_000, 2_500, 60])
-@pytest.mark.parametrize("decay", [0.1, 25 / 27, 0.99])
-def test_decayed_sum_equals_the_recurrence(spark, segment_rows, decay):
-    xs = np.random.default_rng(0).normal(0, 100, 9_000).tolist()
-    with settings(spark, {MIN_SEGMENT_ROWS: segment_rows}):
-        series = series_of(spark, {"a": xs})
+@pytest.mark.parametrize(
+    "length, max_rows, batch_rows",
+    [(50_000, 100_000, 10_000), (50_000, 32_000, 10_000), (9_000, 2_500, 64), (1_500, 60, 777)],
+)
+def test_exponential_averages_equal_the_recurrence(spark, length, max_rows, batch_rows):
+    prices = {"a": np.random.default_rng(0).normal(0, 100, length).tolist(), "b": [1.0, 5.0], "c": [2.0]}
+    with settings(spark, {MAX_SERIES_ROWS: max_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        series = series_of(spark, prices).assign(current_price=F.col("x"))
+        result = to_pandas(with_macd(series.measure(start=StartingAverages()), ["symbol", "step"]), "symbol", "step")
 
-    result = to_pandas(series.measure(decayed=measures.DecayedSum("x", decay)).rows, "step")
+    def average(values, span: int) -> np.ndarray:
+        return np.array(list(accumulate(values, lambda past, value: past + 2 / (span + 1) * (value - past))))
 
-    np.testing.assert_allclose(result.decayed, list(accumulate(xs, lambda past, x: decay * past + x)), atol=1e-9)
+    assert (series.cuts is None) == (max_rows == 100_000)
+    for symbol, own in result.groupby("symbol"):
+        fast, slow = average(prices[symbol], 12), average(prices[symbol], 26)
+        np.testing.assert_allclose(own[list(AVERAGES)].T, [fast, slow, average(fast - slow, 9)], atol=1e-9)
+
+
+def test_only_a_series_beyond_a_partitions_share_is_cut(spark):
+    def cuts(busy_share: float):
+        symbol = f"if(id % 100 < {100 * busy_share}, 'BUSY', string(id % 1000)) AS symbol"
+        return Series.of(spark.range(3_000_000).selectExpr("id", symbol), ["id"]).cuts
+
+    assert cuts(0.08) is None
+    assert all("BUSY" in start for start in cuts(0.2).starts)
+
+
+def test_the_probe_and_the_cuts_stay_bounded_on_any_input(spark, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_PROBES", 400)
+    monkeypatch.setattr(segments, "MAX_CUTS", 10)
+    with settings(spark, {MAX_SERIES_ROWS: 1}):
+        series = Series.of(spark.range(5_000).selectExpr("id", "string(id % 2) AS symbol"), ["id"])
+
+    assert 0 < len(series.cuts.starts) <= 10
+    assert series.measure(position=measures.Position()).rows.where("position = id DIV 2 + 1").count() == 5_000
 
 
 @pytest.mark.parametrize("ts", ["timestamp_seconds(id)", "timestamp_seconds(0)"], ids=["over time", "at one instant"])
@@ -104,7 +131,7 @@ def test_a_symbol_with_a_third_of_the_rows_is_cut_evenly(spark, ts):
     ticks = spark.range(300_000).selectExpr(
         "id AS tick_id", "if(id % 3 = 0, 'BUSY', string(id % 1000)) AS symbol", f"{ts} AS ts"
     )
-    with settings(spark, {MIN_SEGMENT_ROWS: 5_000}):
+    with settings(spark, {MAX_SERIES_ROWS: 5_000}):
         series = Series.of(ticks, ["ts", "tick_id"])
 
     sizes = to_pandas(series.rows.groupBy("symbol", SEGMENT).count(), "symbol")

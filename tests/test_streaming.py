@@ -25,10 +25,15 @@ from tests.support import (
     tuples,
 )
 from tickloom.models.linear import COEFFICIENTS
+from tickloom.models.networks import Descent
+from tickloom.models.scoring import TickScorer
+from tickloom.models.sequence import SequenceTrainer
+from tickloom.models.shards import ShardLearner
+from tickloom.operators.signals import recommendations
 from tickloom.plans import catalog
 from tickloom.plans.sql import statements
 from tickloom.schemas import BAR_INPUTS, BAR_PRICES, RUN_METRICS
-from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
 from tickloom.sources.messages import decode_messages, encode_ticks, invalid_messages
 from tickloom.streaming.continuous import ContinuousTrainer
 from tickloom.streaming.dashboard import LiveDashboard
@@ -36,6 +41,8 @@ from tickloom.streaming.intake import Collector, FileIntake, TopicConsumer
 from tickloom.streaming.linear_update import LinearUpdater
 from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts
 from tickloom.streaming.matching import ForecastMatcher
+from tickloom.streaming.scoring import LiveScorer
+from tickloom.streaming.sequence_update import SequenceUpdater
 from tickloom.streaming.signals import SignalFlow
 from tickloom.streaming.windows import ActiveSymbols, ClosedBars, FeedSessions, WindowStats
 
@@ -255,6 +262,35 @@ def test_updated_linear_models_equal_a_full_refit(spark, feed, odd, folder):
     assert len(logged) == len(set(logged)) > 0
 
 
+def test_live_advice_rests_on_the_forecasts_of_the_batch_scorer(spark, feed, odd, folder):
+    ticks, metrics = read_datasets(spark, odd, "ticks", "metrics_log")
+    scorer = TickScorer(spark, f"{folder}-models")
+    scorer.train(ticks)
+
+    job = feed.replay(lambda: LiveScorer(spark, folder, scorer, metrics), "ticks")
+
+    logged = scorer.score(ticks, metrics).drop("confidence").withColumnRenamed("tick_id", "prediction_id")
+    expected = recommendations(logged, metrics).drop("recommendation").withColumnRenamed("prediction_id", "tick_id")
+    assert_same_rows(job.advice.read(), expected)
+
+
+@pytest.mark.parametrize("stop_at_commit", [4, 5], ids=["logged but not saved", "saved"])
+def test_a_network_is_updated_once_when_enough_bars_wait(spark, feed, folder, stop_at_commit):
+    bars = bar_rows("A", random_walk(66))
+    trainer = SequenceTrainer(spark, folder, ShardLearner(descent=Descent(epochs=1)))
+    updater = SequenceUpdater(trainer, frame(spark, "daily_bars", bars[:60])).train_missing()
+
+    feed.deliver("bar_updates", arrow_rows("bar_updates", bars[60:64]))
+    updater.catch_up(feed.stream("bar_updates"))
+    feed.deliver("bar_updates", arrow_rows("bar_updates", bars[64:]))
+    with stop_before_commit(stop_at_commit):
+        updater.catch_up(feed.stream("bar_updates"))
+    updater.catch_up(feed.stream("bar_updates"))
+
+    assert tuples(trainer.models.read(), "learned_updates") == [(6,)]
+    assert tuples(trainer.log.read(), "samples") == [(60 - 9,), (66 - 9,)]
+
+
 def assert_trainer_accounts_for(data_dir: str, standing: pd.DataFrame) -> None:
     history, updates = priced_rows(data_dir, "daily_bars"), priced_rows(data_dir, "bar_updates")
     bars = pd.concat([history.assign(new=0), updates.assign(new=1)]).sort_values("ts", kind="stable").groupby("symbol")

@@ -101,6 +101,17 @@ def test_upserts_replace_rows_and_are_compacted_as_they_gather(spark, folder, by
     assert tuples(table.last_upserted(), "id", "value") == [(9, 6)]
 
 
+def test_a_streams_small_writes_are_compacted_once(spark, folder, by_tens):
+    table = Table(spark, folder, by_tens)
+    table.max_pending = 3
+    for number in (0, 1, 2, 2, 3, 4, 5, 6, 6):
+        table.append(spark.range(number, number + 1), Batch("a", number))
+
+    assert ids(table.read()) == list(range(7))
+    assert sorted(count for _, count in table.read().groupBy(F.input_file_name()).count().collect()) == [1, 3, 3]
+    assert Table(spark, folder).version == 7 + 2
+
+
 def test_all_rows_of_a_symbol_lie_in_one_folder_whatever_its_case(spark, folder):
     table = Table(spark, folder, by_symbol("id"))
     table.append(spark.range(400).selectExpr("id", "concat(if(id % 3 = 0, 's', 'S'), id % 20) AS symbol"))

@@ -4,7 +4,8 @@
 short. A formula is null if any price that it needs is.
 """
 
-from collections.abc import Mapping
+import math
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,16 +15,10 @@ from tickloom.functions.numeric import percent_change, squared, total
 FEATURE_DEPTH = 10
 RSI_STEPS = 14
 
-# Spans of the exponential averages behind the MACD and its signal line.
-FAST_SPAN = 12
-SLOW_SPAN = 26
-SIGNAL_SPAN = 9
-MACD_SPANS = (FAST_SPAN, SLOW_SPAN, SIGNAL_SPAN)
-
 
 def trend_features(prices: Column) -> dict[str, Column]:
     """The six features that look back along the series, by at most ``FEATURE_DEPTH`` prices."""
-    price = [prices[age] for age in range(FEATURE_DEPTH)]
+    price = [F.get(prices, age) for age in range(FEATURE_DEPTH)]
     ma5 = total(price[:5]) / 5
     return {
         "price_change": price[0] - price[1],
@@ -45,34 +40,8 @@ def range_features() -> dict[str, Column]:
 
 def relative_strength(prices: Column, steps: int = RSI_STEPS) -> Column:
     """The rises' share of all movement over the last ``steps`` changes, 0 to 100; 50 without movement."""
-    changes = [prices[age] - prices[age + 1] for age in range(steps)]
-    movement = total(F.abs(change) for change in changes)
-    return F.when(movement == 0, 50.0).otherwise(50 + 50 * (total(changes) / movement))
-
-
-def decay_of(span: int) -> float:
-    """The weight that an exponential average of ``span`` keeps for its past at each step."""
-    return 1 - 2 / (span + 1)
-
-
-def macd_lines(price: Column, gaps: Mapping[int, Column]) -> dict[str, Column]:
-    """The MACD family, given for each of ``MACD_SPANS`` how far the price lies above its exponential average.
-
-    Smoothing an average with decay ``a`` again with decay ``b`` gives, by partial fractions, a fixed blend of
-    the two plain averages. The signal line therefore needs no second pass over the series.
-    """
-
-    def smoothed_gap(span: int) -> Column:
-        a, b = decay_of(span), decay_of(SIGNAL_SPAN)
-        weight = a * (1 - b) / (a - b)
-        return gaps[span] * weight + gaps[SIGNAL_SPAN] * (1 - weight)
-
-    macd = gaps[SLOW_SPAN] - gaps[FAST_SPAN]
-    signal = smoothed_gap(SLOW_SPAN) - smoothed_gap(FAST_SPAN)
-    return {
-        "ema12": price - gaps[FAST_SPAN],
-        "ema26": price - gaps[SLOW_SPAN],
-        "macd": macd,
-        "signal": signal,
-        "histogram": macd - signal,
-    }
+    price = [F.get(prices, age) for age in range(steps + 1)]
+    net_rise = price[0] - price[steps]
+    movement = total(F.abs(newer - older) for newer, older in pairwise(price))
+    # The divisor is never zero, and rounding never leaves it below the net change.
+    return 50 + 50 * (net_rise / F.greatest(movement, F.abs(net_rise), F.lit(math.ulp(0))))

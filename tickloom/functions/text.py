@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _STRICT_JSON = {
@@ -17,8 +17,8 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def json_object(text: str, keys: Iterable[str]) -> Column:
-    """The given top-level keys as a struct of variants; null unless the text is exactly one JSON object.
+def with_json_object(rows: DataFrame, name: str, text: Column | str, keys: Iterable[str]) -> DataFrame:
+    """Add as ``name`` the given top-level keys as a struct of variants; null unless ``text`` is one JSON object.
 
     Spark's reader stops after the first value and ignores what trails it. The text is therefore read as the
     first element of an array whose second holds the text's own hash: trailing content breaks or displaces it.
@@ -27,13 +27,9 @@ def json_object(text: str, keys: Iterable[str]) -> Column:
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     fields = "".join(f"`{key}`: variant, " for key in keys)
     parsed = F.from_json(sealed, f"pair array<struct<{fields}_seal: bigint>>, malformed string", _STRICT_JSON)
-
-    def unsealed(result: Column) -> Column:
-        intact = result["malformed"].isNull() & (F.get(result["pair"], 1)["_seal"] == seal)
-        return F.when(intact, F.get(result["pair"], 0))
-
-    # Passing the result through a lambda has the text parsed once, however often the result is used.
-    return F.transform(F.array(parsed), unsealed)[0]
+    value, follower = (F.get(f"{name}.pair", index) for index in range(2))
+    intact = F.col(f"{name}.malformed").isNull() & (follower["_seal"] == seal)
+    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, evaluated_once(F.when(intact, value)))
 
 
 def json_number(value: Column) -> Column:

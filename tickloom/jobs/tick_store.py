@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import RETENTION_HOURS
-from tickloom.functions.clock import minutes_before
+from tickloom.functions.clock import minutes_before, utc_day
 from tickloom.operators.cleaning import finite_numbers, require_columns
 from tickloom.operators.latest import newest_time
 from tickloom.operators.tally import count_per_symbol
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.session import concurrently, materialize
-from tickloom.sources.layouts import by_symbol
+from tickloom.sources.layouts import by_day, by_symbol
 from tickloom.sources.messages import decode_messages, delivered_ticks, invalid_messages
 from tickloom.sources.table import Table
 
 
+class TickStore(Table):
+    """The stored ticks, by day, so that retention and recovery touch only the days that they concern."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, by_day(utc_day(), "symbol", "ts"))
+
+
 class TickBackup(Table):
     """The ticks as CSV files with headers and ISO times, from which they are restored without loss."""
 

@@ -1,4 +1,12 @@
-"""The random forest that forecasts a tick's next price from its four prices and volume."""
+"""The random forest that forecasts a tick's next price from its four prices and volume.
+
+One MLlib forest serves all symbols, on inputs standardised per symbol. It learns the step to the next price, in
+units of the symbol's price deviation, because shallow trees could give the price itself only coarsely.
+
+Trees compare binned inputs, so they cannot tell apart ticks that share a bin in all five. Spark therefore
+aggregates the examples into such *cells* first, and the forest learns from each cell's mean step, weighted by its
+number of examples. Every example counts, yet the trees never see more than 17^5 rows, however large the table.
+"""
 
 import uuid
 
@@ -8,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_TRAINING_ROWS, SEED
-from tickloom.functions.numeric import clamp, finite
+from tickloom.functions.numeric import finite
 from tickloom.jobs.logs import log_runs
 from tickloom.models.store import ModelStore
 from tickloom.operators.cleaning import require_columns
@@ -16,7 +24,7 @@ from tickloom.operators.evaluation import error_metrics
 from tickloom.operators.indicators import price_series
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Length, Next
-from tickloom.operators.scaling import fit_scalers, scaled
+from tickloom.operators.scaling import fit_scalers, limited_score
 from tickloom.operators.splits import split_at_random
 from tickloom.schemas import TICK_COLUMNS, TICK_VALUES
 from tickloom.session import cached, concurrently, materialize
@@ -25,19 +33,15 @@ from tickloom.sources.table import Table
 MODEL_TYPE = "random_forest"
 TREES = 100
 
+# Scores are limited to a few deviations, so that a spike neither spoils the shared trees nor is forecast to last.
 _DEVIATION_LIMIT = 4.0
-_PRICE_MEAN, _PRICE_SCALE = "scaler.current_price.mean", "scaler.current_price.scale"
+_BINS_PER_DEVIATION = 2
+_CELL = [f"{name}_bin" for name in TICK_VALUES]
 _FORECAST = ("tick_id", "symbol", "next_price", "is_test", "predicted_price")
 
 
 class ForestTrainer(ModelStore):
-    """Trains one MLlib forest for all symbols, on inputs standardised per symbol.
-
-    The forest learns the step to the next price, in units of the symbol's price deviation, because shallow trees
-    could give the price itself only coarsely. Both prices are limited to a few deviations, so that one
-    symbol's spike neither spoils the shared trees nor is forecast to last. Each symbol's saved model is its scaler
-    and the name of the forest that goes with it.
-    """
+    """Trains and saves the forest. Each symbol's saved model is its scaler and the name of the forest it goes with."""
 
     def __init__(self, spark: SparkSession, folder: str, trees: int = TREES, max_depth: int = 5, seed: int = SEED):
         super().__init__(spark, folder)
@@ -56,16 +60,17 @@ class ForestTrainer(ModelStore):
             return self.forecasts.read()
 
         examples = materialize(_examples(ticks, self.seed))
-        scalers = materialize(fit_scalers(examples.where(~F.col("is_test")), TICK_VALUES))
+        scalers = materialize(fit_scalers(examples.where("NOT is_test"), TICK_VALUES))
         name = f"forest-{uuid.uuid4().hex}"
         if scalers.isEmpty():
             self.forecasts.replace(examples.withColumn("predicted_price", F.lit(0.0)).select(*_FORECAST).limit(0))
         else:
-            forest = self._fit(examples, scalers)
+            binned = _binned(examples, scalers)
+            forest = self._fit(binned.where("NOT is_test"))
             concurrently(
                 self.spark,
                 lambda: forest.save(f"{self.folder}/{name}"),
-                lambda: self.forecasts.replace(_predict(examples, scalers, forest).select(*_FORECAST)),
+                lambda: self.forecasts.replace(_predict(binned, forest).select(*_FORECAST)),
             )
         self.models.upsert(scalers.withColumn("forest", F.lit(name)))
 
@@ -84,28 +89,24 @@ class ForestTrainer(ModelStore):
         if name is None:
             raise FileNotFoundError(f"No trained forest at {self.folder}")
         forest = RandomForestRegressionModel.load(f"{self.folder}/{name}")
-        scored = _predict(_zero_filled(ticks), self.models.last_upserted(), forest)
+        scored = _predict(_binned(_zero_filled(ticks), self.models.last_upserted()), forest)
         return scored.select(*ticks.columns, "predicted_price")
 
-    def _fit(self, examples: DataFrame, scalers: DataFrame) -> RandomForestRegressionModel:
-        training = _with_features(examples.where(~F.col("is_test")), scalers)
-        step = _limited((F.col("next_price") - F.col(_PRICE_MEAN)) / F.col(_PRICE_SCALE)) - _level()
-        with cached(training.select("features", step.alias("label"))) as labelled:
-            return RandomForestRegressor(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed).fit(labelled)
+    def _fit(self, training: DataFrame) -> RandomForestRegressionModel:
+        step = limited_score("next_price", _DEVIATION_LIMIT, scaled_like="current_price") - F.col("level")
+        cells = training.groupBy(*_CELL).agg(F.avg(step).alias("label"), F.count("*").alias("examples"))
+        forest = RandomForestRegressor(
+            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, weightCol="examples"
+        )
+        # The bootstrap draws by position, so a task that is run again must find its cells in the same order.
+        with cached(_with_features(cells.sortWithinPartitions(*_CELL))) as labelled:
+            return forest.fit(labelled)
 
     def _saved_forest(self) -> str | None:
         saved = self.models.exists() and self.models.last_upserted().select("forest").first()
         return saved.forest if saved else None
 
 
-def _limited(score: Column) -> Column:
-    return clamp(score, -_DEVIATION_LIMIT, _DEVIATION_LIMIT)
-
-
-def _level() -> Column:
-    return _limited(scaled("current_price"))
-
-
 def _zero_filled(ticks: DataFrame) -> DataFrame:
     return ticks.withColumns({name: F.coalesce(finite(name), F.lit(0.0)) for name in TICK_VALUES})
 
@@ -114,17 +115,27 @@ def _examples(ticks: DataFrame, seed: int) -> DataFrame:
     series = price_series(ticks).measure(length=Length(), next_price=Next("current_price"))
     examples = series.where((F.col("length") >= MIN_TRAINING_ROWS) & F.col("next_price").isNotNull()).rows
     examples = _zero_filled(examples).select("tick_id", "symbol", *TICK_VALUES, "next_price")
-    return split_at_random(examples, "tick_id", seed)
+    return split_at_random(examples, "tick_id", seed, like=ticks).drop("length")
+
+
+def _binned(rows: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Add the symbol's ``scaler``, the price's standard score as ``level``, and the row's cell."""
+    scores = [limited_score(name, _DEVIATION_LIMIT) for name in TICK_VALUES]
+    cell = {name: F.rint(score * _BINS_PER_DEVIATION).cast("tinyint") for name, score in zip(_CELL, scores)}
+    level = limited_score("current_price", _DEVIATION_LIMIT)
+    return lookup(rows, scalers.select("symbol", "scaler"), how="inner").withColumns({"level": level, **cell})
 
 
-def _with_features(rows: DataFrame, scalers: DataFrame) -> DataFrame:
-    features = array_to_vector(F.array(*map(scaled, TICK_VALUES)))
-    return lookup(rows, scalers.select("symbol", "scaler"), how="inner").withColumn("features", features)
+def _with_features(cells: DataFrame) -> DataFrame:
+    return cells.withColumn("features", array_to_vector(F.array(*_CELL).cast("array<double>")))
 
 
-def _predict(rows: DataFrame, scalers: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
-    price = F.col(_PRICE_MEAN) + (_level() + F.col("prediction")) * F.col(_PRICE_SCALE)
-    return forest.transform(_with_features(rows, scalers)).withColumn("predicted_price", price)
+def _predict(binned: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
+    """Walk the trees once per cell, and give each row its cell's step. The number of cells bounds the broadcast."""
+    steps = forest.transform(_with_features(binned.select(*_CELL).distinct())).select(*_CELL, "prediction")
+    price = F.expr("scaler.current_price.mean + (level + prediction) * scaler.current_price.scale")
+    stepped = binned.join(F.broadcast(steps), _CELL, "left")
+    return stepped.withColumn("predicted_price", F.coalesce(finite(price), "current_price"))
 
 
 def _scores(forecasts: DataFrame) -> DataFrame:

@@ -1,52 +1,54 @@
 """The linear price model: a bar's close from its previous close, open, high and low."""
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_TRAINING_ROWS
-from tickloom.functions.regression import fit, mean_squared_error, moments_of, r_squared, target_variance
 from tickloom.jobs.logs import log_runs
+from tickloom.models.regression import Moments, moments_of
 from tickloom.models.store import ModelStore
 from tickloom.operators.cleaning import fully_priced
+from tickloom.operators.evaluation import r_squared
 from tickloom.operators.series import Series
 from tickloom.operators.splits import TEST, TRAIN, split_by_time
-from tickloom.schemas import BAR_INPUTS, BAR_ORDER, BAR_PRICES
+from tickloom.schemas import BAR_INPUTS, BAR_ORDER, BAR_PRICES, doubles
 from tickloom.session import concurrently
 
 MODEL_TYPE = "linear"
-COEFFICIENTS = ("intercept", *(f"w_{name.removesuffix('_price')}" for name in BAR_INPUTS))
+COEFFICIENTS = ("intercept", "w_prev_close", "w_open", "w_high", "w_low")
 
 _NEGLIGIBLE_MSE = 1e-12
+_FIT = (*COEFFICIENTS, "train_mse", "test_mse", "test_variance")
 
 
-def coefficients(weights: Column) -> list[Column]:
-    """Spread fitted weights over the columns ``COEFFICIENTS``."""
-    values = [weights[len(BAR_INPUTS)], *(weights[index] for index in range(len(BAR_INPUTS)))]
-    return [value.alias(name) for value, name in zip(values, COEFFICIENTS)]
+def coefficients(weights: np.ndarray) -> list[np.ndarray]:
+    """Fitted weights as columns, in the order of ``COEFFICIENTS``."""
+    return list(np.roll(weights, 1, axis=1).T)
 
 
 def fit_linear_models(bars: DataFrame) -> DataFrame:
     """Fit each symbol with enough complete bars on all but its last fifth, and test it on that fifth."""
     split = split_by_time(Series.of(fully_priced(bars), BAR_ORDER)).where(F.col("length") >= MIN_TRAINING_ROWS)
     parts = split.rows.groupBy("symbol", "part").agg(moments_of(BAR_PRICES).alias("moments"))
-    symbols = parts.groupBy("symbol").agg(
-        *(F.max(F.when(F.col("part") == part, F.col("moments"))).alias(part) for part in (TRAIN, TEST))
-    )
-    train, test, weights = F.col(TRAIN), F.col(TEST), F.col("weights")
+    symbols = parts.groupBy("symbol").pivot("part", [TRAIN, TEST]).agg(F.first("moments"))
+    fit = F.arrow_udf(_fit_and_test, doubles(_FIT))(TRAIN, TEST)
     return (
-        symbols.withColumn("weights", fit(train))
-        .withColumn("test_mse", mean_squared_error(test, weights))
-        .select(
-            "symbol",
-            (train["n"] + test["n"]).alias("samples"),
-            *coefficients(weights),
-            mean_squared_error(train, weights).alias("train_mse"),
-            "test_mse",
-            r_squared(F.col("test_mse"), target_variance(test), _NEGLIGIBLE_MSE).alias("test_r2"),
-        )
+        symbols.select("symbol", (F.col(TRAIN)["n"] + F.col(TEST)["n"]).alias("samples"), fit.alias("fit"))
+        .select("symbol", "samples", "fit.*")
+        .withColumn("test_r2", r_squared(F.col("test_mse"), F.col("test_variance"), _NEGLIGIBLE_MSE))
+        .drop("test_variance")
     )
 
 
+def _fit_and_test(train_moments: pa.Array, test_moments: pa.Array) -> pa.Array:
+    train, test = (Moments.from_arrow(column, len(BAR_PRICES)) for column in (train_moments, test_moments))
+    weights = train.fit()
+    errors = train.mse(weights), test.mse(weights), test.variances()[:, -1]
+    return pa.StructArray.from_arrays([*coefficients(weights), *errors], _FIT)
+
+
 class LinearTrainer(ModelStore):
     """Trains, evaluates and saves the linear model of every symbol."""
 

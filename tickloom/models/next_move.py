@@ -4,11 +4,15 @@ It is small enough to keep for every symbol and to update from moments. Inputs a
 tenfold spike or an empty quote cannot bend it.
 """
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import clamp, is_finite, is_positive, percent_change, traded_volume
-from tickloom.functions.regression import column_variance, fit, moments_of, predict, rescale_moments
+from tickloom.models.regression import MOMENTS_TYPE, Moments, lists_of, matrix_of, moments_of
 
 MODEL_TYPE = "next_move"
 INPUTS = ("open_gap_pct", "high_gap_pct", "low_gap_pct", "log_volume")
@@ -17,6 +21,7 @@ SCALING_TYPE = "struct<center: array<double>, scale: array<double>>"
 _MOVE_LIMIT_PCT = 5.0
 _RIDGE_ROWS = 50.0
 _LEAST_DEVIATION = 1e-6
+_LEARNED_TYPE = f"moments {MOMENTS_TYPE}, scaling {SCALING_TYPE}, weights array<double>, trial_weights array<double>"
 
 
 def _limited(move_pct: Column) -> Column:
@@ -32,42 +37,62 @@ def quote_inputs() -> dict[str, Column]:
     return dict(zip(INPUTS, [*gaps, F.log1p(traded_volume())]))
 
 
-def example_moments(among: Column) -> Column:
-    """Aggregate the moments of the rows that meet ``among``, which must have ``INPUTS`` and a ``next_price``."""
-    move = _limited(percent_change("next_price", "current_price"))
-    return moments_of([F.when(among, column) for column in (*map(F.col, INPUTS), move)])
+def move_to_next() -> Column:
+    """The target: the percent change from a row's ``current_price`` to its ``next_price``."""
+    return _limited(percent_change("next_price", "current_price"))
 
 
-def scaling_of(moments: Column) -> Column:
-    """The ``center`` and ``scale`` that standardise the inputs."""
-    deviations = [F.sqrt(column_variance(moments, index)) for index in range(len(INPUTS))]
-    return F.struct(
-        F.slice(moments["mean"], 1, len(INPUTS)).alias("center"),
-        F.array(*(F.when(each > _LEAST_DEVIATION, each).otherwise(1.0) for each in deviations)).alias("scale"),
-    )
+def example_moments() -> Column:
+    """Aggregate the ``moments`` of rows that have the ``INPUTS`` and their target as ``move``."""
+    return moments_of([*INPUTS, "move"]).alias("moments")
+
+
+def learn(
+    train: Column, test: Column | None = None, saved: Column | None = None, scaling: Column | None = None
+) -> Column:
+    """Fit a model on the moments ``train`` and ``test`` of new examples, and the ``saved`` ones of earlier examples.
+
+    The result holds the merged ``moments``, the ``scaling``, the ``weights``, and the ``trial_weights`` that were
+    fitted without ``test``. A ``scaling`` that is given stays; otherwise it comes from the trial's examples.
+    """
+    optional = ((test, MOMENTS_TYPE), (saved, MOMENTS_TYPE), (scaling, SCALING_TYPE))
+    arguments = (F.lit(None).cast(kind) if column is None else column for column, kind in optional)
+    return F.arrow_udf(_learn, _LEARNED_TYPE)(train, *arguments)
+
+
+def _learn(train: pa.Array, test: pa.Array, saved: pa.Array, scaling: pa.Array) -> pa.Array:
+    new, held_out, earlier = (Moments.from_arrow(column, len(INPUTS) + 1) for column in (train, test, saved))
+    tried = earlier.merged(new)
+    learned = tried.merged(held_out)
 
+    deviation = np.sqrt(tried.variances()[:, :-1])
+    center, scale = (matrix_of(lists, len(INPUTS)) for lists in scaling.flatten())
+    is_first = np.asarray(scaling.is_null())
+    center[is_first] = tried.mean[is_first, :-1]
+    scale[is_first] = np.where(deviation > _LEAST_DEVIATION, deviation, 1.0)[is_first]
 
-def fit_weights(moments: Column, scaling: Column) -> Column:
-    """The weights for inputs standardised by ``scaling``, which need not come from these moments."""
-    center, scale = F.array_append(scaling["center"], 0.0), F.array_append(scaling["scale"], 1.0)
-    return fit(rescale_moments(moments, center, scale), ridge=_RIDGE_ROWS)
+    scaling = pa.StructArray.from_arrays([lists_of(center), lists_of(scale)], ["center", "scale"])
+    fits = (lists_of(moments.standardised(center, scale).fit(_RIDGE_ROWS)) for moments in (learned, tried))
+    names = ["moments", "scaling", "weights", "trial_weights"]
+    return pa.StructArray.from_arrays([learned.to_arrow(), scaling, *fits], names)
 
 
-def forecast(scaling: Column, weights: Column) -> Column:
-    """The next price, from the ``current_price`` and ``INPUTS`` in the same row."""
-    scores = [(F.col(name) - scaling["center"][i]) / scaling["scale"][i] for i, name in enumerate(INPUTS)]
-    return F.col("current_price") * (1 + _limited(predict(weights, scores)) / 100)
+def forecast(weights: str = "weights") -> Column:
+    """The next price, from the ``current_price``, ``INPUTS``, ``scaling`` and weights in the same row."""
+    terms = (f"{weights}[{i}] * ({name} - scaling.center[{i}]) / scaling.scale[{i}]" for i, name in enumerate(INPUTS))
+    move = F.expr(" + ".join([*terms, f"{weights}[{len(INPUTS)}]"]))
+    return F.col("current_price") * (1 + _limited(move) / 100)
 
 
-def is_well_formed(scaling: Column, weights: Column) -> Column:
-    """Whether a saved model has the right shape and only usable numbers."""
+def is_well_formed() -> Column:
+    """Whether a saved model's ``scaling`` and ``weights`` have the right shape and only usable numbers."""
 
-    def holds(values: Column, count: int, test) -> Column:
+    def holds(values: str, count: int, test: Callable[[Column], Column]) -> Column:
         return (F.array_size(values) == count) & F.forall(values, test)
 
     sound = (
-        holds(scaling["center"], len(INPUTS), is_finite)
-        & holds(scaling["scale"], len(INPUTS), is_positive)
-        & holds(weights, len(INPUTS) + 1, is_finite)
+        holds("scaling.center", len(INPUTS), is_finite)
+        & holds("scaling.scale", len(INPUTS), is_positive)
+        & holds("weights", len(INPUTS) + 1, is_finite)
     )
     return F.coalesce(sound, F.lit(False))

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from tickloom.defaults import EPOCHS, PATIENCE, SEQUENCE_LENGTH
 from tickloom.functions.numeric import percent_change
-from tickloom.functions.regression import moments_of, solve_weights
+from tickloom.models.regression import Moments
 from tickloom.operators.cleaning import priced
 from tickloom.operators.measures import Recent
 from tickloom.operators.series import Series
@@ -68,28 +68,37 @@ class _Part:
     mean: np.ndarray
     cov: np.ndarray
 
-    def _narrowed(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+    def _narrowed(self, length: int) -> Moments:
         columns = [*range(length), -1]
-        return self.mean[columns], self.cov[np.ix_(columns, columns)]
+        return Moments(np.array([self.rows]), self.mean[None, columns], self.cov[np.ix_(columns, columns)][None])
 
     def least_squares(self, length: int) -> np.ndarray:
-        mean, cov = self._narrowed(length)
-        return solve_weights(mean[None], cov[None])[0]
+        """The best weights for the nearest ``length`` returns."""
+        return self._narrowed(length).fit()[0]
 
     def mse(self, weights: np.ndarray) -> float:
-        mean, cov = self._narrowed(len(weights) - 1)
-        contrast = np.append(weights[:-1], -1)
-        return float(max(contrast @ cov @ contrast, 0) + (contrast @ mean + weights[-1]) ** 2)
+        """The mean squared error of a model over this part."""
+        return self._narrowed(len(weights) - 1).mse(weights[None]).item()
 
 
 def _parts(bars: DataFrame, length: int) -> dict[str, _Part]:
     """Split each symbol's returns that have ``length`` before them by time, and reduce each part to its moments."""
-    prices = F.col("prices")
-    series = Series.of(priced(bars), BAR_ORDER).measure(prices=Recent("current_price", length + 2))
-    returns = {f"return_{age}": percent_change(prices[age], prices[age + 1]) for age in (*range(1, length + 1), 0)}
-    examples = split_by_time(series.where(prices[length + 1].isNotNull()).assign(**returns), validation=True)
-    moments = examples.rows.groupBy("part").agg(moments_of(list(returns))).collect()
-    return {part: _Part(n, np.array(mean), np.reshape(cov, (len(mean), -1))) for part, (n, mean, cov) in moments}
+    price = [F.get("prices", age) for age in range(length + 2)]
+    series = Series.of(priced(bars), BAR_ORDER).measure(prices=Recent("current_price", len(price)))
+    returns = {f"return_{age}": percent_change(price[age], price[age + 1]) for age in (*range(1, length + 1), 0)}
+    examples = split_by_time(series.where(price[-1].isNotNull()), validation=True).assign(**returns)
+    # One group per line of the matrix keeps the aggregate narrow enough for Spark to compile it.
+    lines = (
+        examples.rows.select("part", *returns, F.posexplode(F.array(*returns)).alias("line", "value"))
+        .groupBy("part", "line")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("value").alias("mean"),
+            F.array(*(F.covar_pop("value", name) for name in returns)).alias("cov"),
+        )
+    )
+    parts = lines.toArrow().sort_by("line").to_pandas().groupby("part")
+    return {part: _Part(int(own["n"].max()), own["mean"].to_numpy(), np.stack(own["cov"])) for part, own in parts}
 
 
 def search_sequence_length(

@@ -32,35 +32,43 @@ class TickScorer(ModelStore):
         """Fit and save a model on the first four fifths of each symbol that has enough ticks and no model yet."""
         series = price_series(self.to_train(ticks, force))
         series = series.measure(position=Position(), length=Length(), next_price=Next("current_price"))
-        examples = series.where(F.col("length") >= MIN_TRAINING_ROWS).assign(**next_move.quote_inputs()).rows
-        target_is_known = F.col("position") < leading_share(F.col("length"))
-        moments = F.col("moments")
+        length = F.col("length")
+        examples = series.where((length >= MIN_TRAINING_ROWS) & (F.col("position") < leading_share(length)))
         self.models.upsert(
-            examples.groupBy("symbol")
-            .agg(next_move.example_moments(target_is_known).alias("moments"))
-            .withColumn("scaling", next_move.scaling_of(moments))
-            .select("symbol", "scaling", next_move.fit_weights(moments, F.col("scaling")).alias("weights"))
+            examples.assign(**next_move.quote_inputs(), move=next_move.move_to_next())
+            .rows.groupBy("symbol")
+            .agg(next_move.example_moments())
+            .withColumn("model", next_move.learn(F.col("moments")))
+            .select("symbol", "model.scaling", "model.weights")
         )
 
     def load(self) -> DataFrame | None:
         saved = read_if_sound(self.models, self._no_models.columns)
         if saved is None or saved.dtypes != self._no_models.dtypes:
             return None
-        return saved.where(next_move.is_well_formed(F.col("scaling"), F.col("weights")))
+        return saved.where(next_move.is_well_formed())
+
+    def usable_models(self) -> DataFrame:
+        """The saved models that are sound; none if the table is missing or damaged."""
+        return self.load() or self._no_models
 
     def score(self, ticks: DataFrame, metrics: DataFrame) -> DataFrame:
         """Store a forecast for each priced tick that has a model and no forecast yet, and return all forecasts."""
-        ticks, models = priced(ticks), self.load() or self._no_models
-        rated = with_current_confidence(models, metrics, scale=1.0)
-        unscored = self.forecasts.absent(ticks, ["tick_id"]).withColumns(next_move.quote_inputs())
-        scored = lookup(unscored, rated, how="inner").select(
-            "tick_id",
-            "symbol",
-            "ts",
-            F.col("current_price").alias("actual_price"),
-            next_move.forecast(F.col("scaling"), F.col("weights")).alias("predicted_price"),
-            "confidence",
-        )
+        ticks, models = priced(ticks), self.usable_models()
+        scored = score_with(models, self.forecasts.absent(ticks, ["tick_id"]), metrics)
         untrained = ticks.groupBy("symbol").agg(F.count("*").alias("ticks")).join(models, "symbol", "left_anti")
         concurrently(self.spark, lambda: self.forecasts.append(scored), lambda: self.untrained.replace(untrained))
         return self.forecasts.read()
+
+
+def score_with(models: DataFrame, ticks: DataFrame, metrics: DataFrame, confidence_scale: float = 1.0) -> DataFrame:
+    """The forecast for each priced tick whose symbol has a model, with the confidence that its metrics give."""
+    rated = with_current_confidence(models, metrics, confidence_scale)
+    return lookup(ticks.withColumns(next_move.quote_inputs()), rated, how="inner").select(
+        "tick_id",
+        "symbol",
+        "ts",
+        F.col("current_price").alias("actual_price"),
+        next_move.forecast().alias("predicted_price"),
+        "confidence",
+    )

@@ -1,88 +1,39 @@
 """The batch trainer: learn each symbol's next close from sequences of its daily features.
 
-Spark derives the features, splits by time, fits the scalers and cuts the sequences. It then deals each symbol's
-sequences into shards of bounded size, and one task fits a network to one shard. Most symbols have a single
-shard. The shards of a longer one each cover its whole span and start from the same weights, and Spark averages
-what they learn (Zinkevich et al., 2010).
+Spark derives the features, splits them by time, fits the scalers, cuts the sequences and evaluates the forecasts.
+Only the descent itself runs in NumPy, on one shard of sequences per task.
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS, SEED, SEQUENCE_LENGTH
+from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS, SEQUENCE_LENGTH
 from tickloom.functions.numeric import clamp, percent_change
 from tickloom.jobs.logs import log_runs
-from tickloom.models.networks import Descent, Examples, LinearNetwork, Network
+from tickloom.models.shards import ShardLearner
 from tickloom.models.store import ModelStore
 from tickloom.operators.bars import POOLED_ORDER, pooled
 from tickloom.operators.evaluation import train_test_quality
 from tickloom.operators.features import MODEL_FEATURES, bar_samples
 from tickloom.operators.joins import lookup
+from tickloom.operators.latest import last_rows
 from tickloom.operators.measures import Recent
-from tickloom.operators.scaling import fit_scalers, scaled
+from tickloom.operators.scaling import fit_scalers, limited_score
 from tickloom.operators.sequences import position_in_part, with_inputs
 from tickloom.operators.series import Series
-from tickloom.operators.splits import TEST, TRAIN, VALIDATION, leading_share, numbered, split_by_time, three_way_part
-from tickloom.session import concurrently, materialize, no_rows
-from tickloom.sources.table import Table
+from tickloom.operators.splits import TEST, TRAIN, VALIDATION, leading_share, numbered, three_way_part, two_way_part
+from tickloom.schemas import BAR_ORDER
+from tickloom.session import materialize, no_rows
+from tickloom.sources.table import Batch, Table
 
 SHARD_SEQUENCES = 2_048
 
 # Limits that keep a zero price or a spike from dominating: on standard scores, and on the move to be learned.
 _SCORE_LIMIT = 5.0
 _MOVE_LIMIT_PCT = 10.0
-_SHARD = ("symbol", "shard")
 _FORECAST = ("symbol", "part", "actual_price", "predicted_price")
 
 
-@dataclass(frozen=True)
-class ShardLearner:
-    """What a task does with one shard of sequences and the symbol's saved model, if there is one."""
-
-    network: Network = LinearNetwork()
-    descent: Descent = Descent()
-    seed: int = SEED
-
-    def fit(self, key: tuple[pa.Scalar, ...], sequences: pa.Table, saved: pa.Table) -> pa.Table:
-        """Train from the saved weights or from fresh ones. A shard without training sequences gives no row."""
-        sequences = sequences.sort_by("position")
-        train, validation = (sequences.filter(pc.equal(sequences["part"], part)) for part in (TRAIN, VALIDATION))
-        results = []
-        if len(train) and len(validation):
-            examples = _examples(train)
-            fresh = self.network.initial_weights(*examples[0].shape[1:], np.random.default_rng(self.seed))
-            start = _weights(saved) if len(saved) else fresh
-            rng = np.random.default_rng([self.seed, key[1].as_py()])
-            weights, epochs = self.descent.fit(self.network, start, examples, _examples(validation), rng)
-            results.append({"symbol": key[0].as_py(), "weights": weights, "epochs": epochs})
-        schema = pa.schema({"symbol": pa.string(), "weights": pa.list_(pa.float32()), "epochs": pa.int32()})
-        return pa.Table.from_pylist(results, schema)
-
-    def predict(self, key: tuple[pa.Scalar, ...], sequences: pa.Table, saved: pa.Table) -> pa.Table:
-        """Replace ``inputs`` and ``move`` by the ``predicted_move``, which is null without a model."""
-        moves = self.network.forward(_weights(saved), _examples(sequences)[0])[0] if len(saved) else None
-        column = pa.nulls(len(sequences), pa.float32()) if moves is None else pa.array(moves)
-        return sequences.drop_columns(["inputs", "move"]).append_column("predicted_move", column)
-
-
-def _examples(sequences: pa.Table) -> Examples:
-    values = pc.list_flatten(sequences["inputs"]).to_numpy()
-    return values.reshape(len(sequences), -1, len(MODEL_FEATURES)), sequences["move"].to_numpy()
-
-
-def _weights(saved: pa.Table) -> np.ndarray:
-    return saved["weights"][0].values.to_numpy()
-
-
 class SequenceTrainer(ModelStore):
     """Trains and updates one network per symbol, and keeps the ``forecasts`` of the last run.
 
@@ -109,54 +60,87 @@ class SequenceTrainer(ModelStore):
 
         The last fifth of a symbol's samples is for testing, and shapes neither its scaler nor its weights.
         """
-        samples = bar_samples(self.to_train(bars, force)).where(F.col("bars") >= MIN_TRAINING_ROWS)
-        samples = split_by_time(_stored(samples))
-        is_test = F.col("part") == TEST
+        position, length, is_test = F.col("position"), F.col("length"), F.col("part") == TEST
+        samples = _stored(bar_samples(self.to_train(bars, force)).where(F.col("bars") >= MIN_TRAINING_ROWS))
+        samples = samples.assign(part=two_way_part(position, length))
         scalers = materialize(fit_scalers(samples.rows.where(~is_test), MODEL_FEATURES))
-        early_sequences = leading_share(F.col("length")) - self.length
-        is_train = F.col("position") - self.length <= leading_share(early_sequences)
+        is_train = position - self.length <= leading_share(leading_share(length) - self.length)
         sequences = self._sequences(
             samples,
             scalers,
             keep=position_in_part() > self.length,
             part=F.when(is_test, TEST).when(is_train, TRAIN).otherwise(VALIDATION),
         )
-        forecasts = self._learn(bars, sequences, scalers, no_rows(self.spark, "symbol string, weights array<float>"))
-        return forecasts.select("bar_id", *_FORECAST)
-
-    def update(self, history: DataFrame, updates: DataFrame, min_new_rows: int = MIN_NEW_ROWS) -> DataFrame:
-        """Train on from the saved weights, with the saved scaler, for the symbols with enough delivered bars.
-
-        Sequences are built over history and deliveries together and split afterwards.
+        untrained = no_rows(self.spark, "symbol string, weights array<float>")
+        self._learn(bars, sequences, scalers.withColumn("learned_updates", F.lit(0).cast("bigint")), untrained)
+        return self.forecasts.read().select("bar_id", *_FORECAST)
+
+    def update(
+        self, history: DataFrame, updates: DataFrame, min_new_rows: int = MIN_NEW_ROWS, batch: Batch | None = None
+    ) -> DataFrame:
+        """Train on from the saved weights, with the saved scaler, and return a forecast per sequence.
+
+        ``updates`` are all bars delivered since the history ends. A model knows how many of them it has learned,
+        and is updated once there are ``min_new_rows`` more, so a rerun repeats nothing. Sequences are built over
+        history and deliveries together and split afterwards.
         """
-        delivered = updates.groupBy("symbol").count().where(F.col("count") >= min_new_rows)
-        saved = self.models.read().join(delivered, "symbol", "left_semi")
-        due = lookup(pooled(history, updates), delivered, how="left_semi")
+        delivered = F.col("delivered")
+        due = (
+            self.models.read()
+            .join(updates.groupBy("symbol").agg(F.count("*").alias("delivered")), "symbol")
+            .where(delivered - F.col("learned_updates") >= min_new_rows)
+            .withColumn("learned_updates", delivered)
+        )
+        scalers = materialize(due.select("symbol", "scaler", "learned_updates"))
+        bars = lookup(pooled(history, updates), scalers.select("symbol"), how="left_semi")
         number, count = F.col("position") - self.length, F.col("length") - self.length
         sequences = self._sequences(
-            numbered(_stored(bar_samples(due, POOLED_ORDER))),
-            saved,
+            _stored(bar_samples(bars, POOLED_ORDER)),
+            scalers,
             keep=(number > 0) & (count >= min_new_rows),
             part=three_way_part(number, count),
         )
-        return self._learn(updates, sequences, saved, saved).select("is_update", "bar_id", *_FORECAST)
+        self._learn(updates, sequences, scalers, due, batch)
+        return self.forecasts.read().select("is_update", "bar_id", *_FORECAST)
+
+    def forecast_next(self, bars: DataFrame) -> DataFrame:
+        """Each saved model's forecast of the close that follows its symbol's last complete bars."""
+        models = self.models.read()
+        recent = last_rows(bar_samples(bars).rows, self.length, BAR_ORDER)
+        step = F.struct("recency", "current_price", F.array(*_scores()).alias("scores"))
+        sequences = (
+            lookup(recent, models.select("symbol", "scaler"), how="inner")
+            .groupBy("symbol")
+            .agg(F.max("ts").alias("last_ts"), F.sort_array(F.collect_list(step)).alias("steps"))
+            .where(F.size("steps") == self.length)
+            .select(
+                "symbol",
+                F.lit(0).alias("shard"),
+                F.unix_micros("last_ts").alias("last_micros"),
+                _last_usable(F.col("steps.current_price")).alias("last_price"),
+                F.flatten(F.reverse("steps.scores")).alias("inputs"),
+            )
+        )
+        return self._forecast(materialize(sequences), models).select(
+            "symbol", F.timestamp_micros("last_micros").alias("last_ts"), "last_price", "predicted_price"
+        )
 
     def _sequences(self, samples: Series, scalers: DataFrame, keep: Column, part: Column) -> Series:
         """Store the standardised sequences that end before the samples that meet ``keep``."""
         samples = samples.transform(lambda rows: lookup(rows, scalers.select("symbol", "scaler"), how="inner"))
-        scores = [clamp(scaled(name), -_SCORE_LIMIT, _SCORE_LIMIT).cast("float") for name in MODEL_FEATURES]
-        samples = samples.assign(**dict(zip(MODEL_FEATURES, scores)))
-        samples = with_inputs(samples, self.length).measure(closes=Recent("current_price", self.length + 1))
-
-        usable_closes = F.filter(F.slice("closes", 2, self.length), lambda close: close > 0)
+        samples = with_inputs(samples, self.length, _scores(), closes=Recent("current_price", self.length + 1))
+        sequences = samples.where(keep).assign(
+            last_price=_last_usable(F.slice("closes", 2, self.length)),
+            shards=F.ceil(F.col("length") / self.shard_sequences),
+        )
         move = clamp(percent_change("current_price", "last_price"), -_MOVE_LIMIT_PCT, _MOVE_LIMIT_PCT)
-        sequences = samples.where(keep).assign(last_price=F.coalesce(F.get(usable_closes, 0), F.col("closes")[1]))
         columns = [
             *sequences.segment_key,
             *(name for name in sequences.order if name != "ts"),
             "position",
             "length",
-            (F.col("position") % F.ceil(F.col("length") / self.shard_sequences)).alias("shard"),
+            "shards",
+            (F.col("position") % F.col("shards")).alias("shard"),
             part.alias("part"),
             F.flatten("inputs").alias("inputs"),
             F.coalesce(move, F.lit(0.0)).cast("float").alias("move"),
@@ -165,62 +149,41 @@ class SequenceTrainer(ModelStore):
         ]
         return sequences.transform(lambda rows: materialize(rows.select(*columns))).ordered_by("position")
 
-    def _learn(self, bars: DataFrame, sequences: Series, scalers: DataFrame, start: DataFrame) -> DataFrame:
-        """Fit, save, forecast with the saved copies, and log the run."""
-        learning = sequences.rows.where(F.col("part") != TEST).select(*_SHARD, "position", "part", "inputs", "move")
-        shards = materialize(
-            _per_shard(self.learner.fit, learning, start, "symbol string, weights array<float>, epochs int")
-        )
-        failed = shards.where(F.col("weights").isNull())
-        models = (
-            shards.join(failed, "symbol", "left_anti")
-            .groupBy("symbol")
-            .agg(
-                vector_to_array(Summarizer.mean(array_to_vector("weights")), "float32").alias("weights"),
-                F.max("epochs").alias("epochs"),
-            )
-        )
-        saved = self.save(models.join(scalers.select("symbol", "scaler"), "symbol"))
-        self.forecasts.replace(self._forecast(sequences.rows, saved))
+    def _learn(
+        self, bars: DataFrame, sequences: Series, scalers: DataFrame, start: DataFrame, batch: Batch | None = None
+    ) -> None:
+        """Fit, forecast and log the run. The models are saved last, so a run that stops early is done again."""
+        fitted = self.learner.fit(sequences.rows, start)
+        models = fitted.where("epochs IS NOT NULL")
+        self.forecasts.replace(self._forecast(sequences.rows, models))
 
         forecasts = self.forecasts.read()
-        sizes = forecasts.groupBy("symbol").agg(F.max("length").alias("samples"))
         runs = (
             train_test_quality(sequences.transform(lambda _: forecasts))
             .drop("samples")
-            .join(sizes, "symbol")
-            .join(saved.select("symbol", "epochs"), "symbol")
+            .join(forecasts.groupBy("symbol").agg(F.max("length").alias("samples")), "symbol")
+            .join(models.select("symbol", "epochs"), "symbol")
             .withColumn("sequence_length", F.lit(self.length))
         )
-        concurrently(
-            self.spark,
-            lambda: log_runs(self.log, runs, self.learner.network.name, MODEL_FEATURES),
-            lambda: self.report(bars, failed),
-        )
-        return forecasts
+        log_runs(self.log, runs, self.learner.network.name, MODEL_FEATURES, batch)
+        self.save(models.join(scalers, "symbol"))
+        self.report(bars, failed=fitted.where("epochs IS NULL"))
 
     def _forecast(self, sequences: DataFrame, models: DataFrame) -> DataFrame:
-        schema = sequences.drop("inputs", "move").withColumn("predicted_move", F.lit(None).cast("float")).schema
-        moves = _per_shard(self.learner.predict, sequences, models, schema)
+        moves = self.learner.predict(sequences, models)
         return moves.withColumn("predicted_price", F.col("last_price") * (1 + F.col("predicted_move") / 100))
 
 
 def _stored(samples: Series) -> Series:
-    """Derive the features once for the several passes over them."""
-    columns = [*samples.segment_key, *samples.order, *MODEL_FEATURES, "current_price"]
-    return samples.transform(lambda rows: materialize(rows.select(*columns)))
+    """Number the samples, and compute them once for the several passes over them."""
+    columns = [*samples.segment_key, *samples.order, *MODEL_FEATURES, "current_price", "position", "length"]
+    return numbered(samples).transform(lambda rows: materialize(rows.select(*columns)))
 
 
-def _per_shard(
-    work: Callable[..., pa.Table], sequences: DataFrame, models: DataFrame, schema: StructType | str
-) -> DataFrame:
-    """Run ``work`` on each shard together with one copy of its symbol's weights.
+def _scores() -> list[Column]:
+    return [limited_score(name, _SCORE_LIMIT).cast("float") for name in MODEL_FEATURES]
 
-    The number of tasks is fixed, because adaptive execution would size them by bytes, not by the work they hold.
-    """
-    tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Naming the columns anew tells Spark that they are not those of ``sequences``, from which they derive.
-    shards = sequences.select(*_SHARD).distinct().toDF(*_SHARD)
-    copies = lookup(shards, models.select("symbol", "weights"), how="inner")
-    left, right = (side.repartition(tasks, *_SHARD).groupBy(*_SHARD) for side in (sequences, copies))
-    return left.cogroup(right).applyInArrow(lambda key, shard, saved: work(key, shard, saved), schema)
+
+def _last_usable(closes: Column) -> Column:
+    """Among closes that are ordered newest first, the newest above zero, or failing that the newest."""
+    return F.coalesce(F.get(F.filter(closes, lambda close: close > 0), 0), F.get(closes, 0))

@@ -1,0 +1,114 @@
+"""Fit and apply each symbol's network in tasks of bounded size.
+
+Spark deals a symbol's sequences into shards, and one task handles one shard. Most symbols have a single shard. The
+shards of a longer one each cover its whole span and start from the same weights, and Spark averages what they learn
+(Zinkevich et al., 2010).
+
+Sequences are rows with their ``symbol``, their ``shard`` among the symbol's ``shards``, and their flat ``inputs``.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tickloom.defaults import SEED
+from tickloom.models.networks import Descent, Examples, LinearNetwork, Network
+from tickloom.operators.features import MODEL_FEATURES
+from tickloom.operators.joins import lookup
+from tickloom.operators.splits import TRAIN, VALIDATION
+from tickloom.session import materialize
+
+_SHARD = ("symbol", "shard")
+_FITTED = pa.schema(
+    {"symbol": pa.string(), "shards": pa.int64(), "weights": pa.list_(pa.float32()), "epochs": pa.int32()}
+)
+
+
+@dataclass(frozen=True)
+class ShardLearner:
+    """A kind of network and the descent that trains it."""
+
+    network: Network = LinearNetwork()
+    descent: Descent = Descent()
+    seed: int = SEED
+
+    def fit(self, sequences: DataFrame, start: DataFrame) -> DataFrame:
+        """Learn the ``move`` of the train ``part``, from a symbol's weights in ``start`` or else from fresh ones.
+
+        Returns ``weights`` and ``epochs`` for each symbol with training sequences. Both are null if training diverged.
+        """
+        learning = sequences.where(F.col("part").isin(TRAIN, VALIDATION))
+        learning = learning.select(*_SHARD, "shards", "position", "part", "inputs", "move")
+        schema = "symbol string, shards bigint, weights array<float>, epochs int"
+        fitted = materialize(_per_shard(self._fit_shard, learning, start, schema))
+
+        several = fitted.where("shards > 1")
+        diverged = several.where("epochs IS NULL").select("symbol").distinct()
+        mean_weights = vector_to_array(Summarizer.mean(array_to_vector("weights")), "float32")
+        averaged = (
+            lookup(several, diverged, how="left_anti")
+            .groupBy("symbol")
+            .agg(mean_weights.alias("weights"), F.max("epochs").alias("epochs"))
+        )
+        single = fitted.where("shards = 1").drop("shards")
+        return single.unionByName(averaged).unionByName(diverged, allowMissingColumns=True)
+
+    def predict(self, sequences: DataFrame, models: DataFrame) -> DataFrame:
+        """Replace ``inputs`` by the ``predicted_move``, which is null for a symbol without weights in ``models``."""
+        schema = sequences.drop("inputs").withColumn("predicted_move", F.lit(None).cast("float")).schema
+        return _per_shard(self._predict_shard, sequences, models, schema)
+
+    def _fit_shard(self, sequences: pa.Table, saved: pa.Table) -> pa.Table:
+        sequences = sequences.sort_by("position")
+        train, validation = (sequences.filter(pc.equal(sequences["part"], part)) for part in (TRAIN, VALIDATION))
+        if not (len(train) and len(validation)):
+            return _FITTED.empty_table()
+        (shard,) = sequences.select([*_SHARD, "shards"])[:1].to_pylist()
+        examples = _examples(train)
+        fresh = self.network.initial_weights(*examples[0].shape[1:], np.random.default_rng(self.seed))
+        start, rng = _weights(saved) if len(saved) else fresh, np.random.default_rng([self.seed, shard["shard"]])
+        weights, epochs = self.descent.fit(self.network, start, examples, _examples(validation), rng)
+        outcome = {} if weights is None else {"weights": weights, "epochs": epochs}
+        return pa.Table.from_pylist([shard | outcome], _FITTED)
+
+    def _predict_shard(self, sequences: pa.Table, saved: pa.Table) -> pa.Table:
+        if len(saved):
+            moves = pa.array(self.network.forward(_weights(saved), _inputs(sequences))[0])
+        else:
+            moves = pa.nulls(len(sequences), pa.float32())
+        return sequences.drop_columns("inputs").append_column("predicted_move", moves)
+
+
+def _inputs(sequences: pa.Table) -> np.ndarray:
+    return pc.list_flatten(sequences["inputs"]).to_numpy().reshape(len(sequences), -1, len(MODEL_FEATURES))
+
+
+def _examples(sequences: pa.Table) -> Examples:
+    return _inputs(sequences), sequences["move"].to_numpy()
+
+
+def _weights(saved: pa.Table) -> np.ndarray:
+    return saved["weights"][0].values.to_numpy()
+
+
+def _per_shard(
+    work: Callable[[pa.Table, pa.Table], pa.Table], sequences: DataFrame, models: DataFrame, schema: StructType | str
+) -> DataFrame:
+    """Run ``work`` on each shard together with one copy of its symbol's weights.
+
+    The number of tasks is fixed, because adaptive execution would size them by bytes, not by the work they hold.
+    """
+    tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Naming the columns anew tells Spark that they are not those of ``sequences``, from which they derive.
+    shards = sequences.select(*_SHARD).distinct().toDF(*_SHARD)
+    copies = lookup(shards, models.select("symbol", "weights"), how="inner")
+    left, right = (side.repartition(tasks, *_SHARD).groupBy(*_SHARD) for side in (sequences, copies))
+    return left.cogroup(right).applyInArrow(lambda shard, saved: work(shard, saved), schema)

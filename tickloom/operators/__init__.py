@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They store nothing."""
+"""Transformations from DataFrames to DataFrames. They keep no tables."""

@@ -1,23 +1,20 @@
 """Technical indicators over the ticks that have a usable price."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MOVE_THRESHOLD_PCT, WINDOW_MINUTES
 from tickloom.functions.clock import utc_day
 from tickloom.functions.numeric import percent_change, traded_volume
-from tickloom.functions.prices import MACD_SPANS, RSI_STEPS, decay_of, macd_lines, relative_strength
+from tickloom.functions.prices import RSI_STEPS, relative_strength
 from tickloom.functions.quantiles import tail_quantiles
 from tickloom.operators.cleaning import priced
-from tickloom.operators.measures import DecayedSum, Next, Previous, Recent, RunningSum
+from tickloom.operators.measures import Next, Previous, Recent, RunningSum
 from tickloom.operators.rolling import trailing_stats
 from tickloom.operators.series import Series
+from tickloom.operators.smoothing import StartingAverages, with_macd
 from tickloom.schemas import TICK_ORDER
 
-GAP_COLUMNS = {span: f"gap{span}" for span in MACD_SPANS}
-
 # The columns of the indicator training table, before its target.
 INDICATORS = ("price_change", "volume_weighted_price", "rolling_mean_5min", "rolling_std_5min", "rsi_14", "macd")
 
@@ -41,27 +38,11 @@ def rsi(ticks: DataFrame, steps: int = RSI_STEPS) -> DataFrame:
     )
 
 
-def with_macd(series: Series, change: Column, known_gaps: Mapping[int, Column] | None = None) -> Series:
-    """Add the MACD family, and as ``GAP_COLUMNS`` how far the price lies above each of its averages.
-
-    A gap is the decayed sum of the price's ``change`` from row to row, which is null at the start of a series.
-    A series that continues an earlier one gives the gaps it left off with as ``known_gaps`` in one row.
-    """
-
-    def gap(span: int) -> DecayedSum:
-        known = [known_gaps[span]] if known_gaps else []
-        return DecayedSum(F.coalesce(*known, change * decay_of(span), F.lit(0.0)), decay_of(span))
-
-    series = series.measure(**{name: gap(span) for span, name in GAP_COLUMNS.items()})
-    gaps = {span: F.col(name) for span, name in GAP_COLUMNS.items()}
-    return series.assign(**macd_lines(F.col("current_price"), gaps))
-
-
 def macd(ticks: DataFrame) -> DataFrame:
     """Both exponential averages, their difference, its signal line and the histogram for every tick."""
-    series = price_series(ticks).measure(previous_price=Previous("current_price"))
-    series = with_macd(series, F.col("current_price") - F.col("previous_price"))
-    return series.rows.select("tick_id", "symbol", "ts", "ema12", "ema26", "macd", "signal", "histogram")
+    tick = ("tick_id", "symbol", "ts")
+    lines = with_macd(price_series(ticks).measure(start=StartingAverages()), tick)
+    return lines.select(*tick, "ema12", "ema26", "macd", "signal", "histogram")
 
 
 def daily_vwap(ticks: DataFrame) -> DataFrame:
@@ -93,14 +74,15 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
 def indicator_rows(ticks: DataFrame) -> DataFrame:
     """The six indicators with the next price as target, for the ticks that have all seven."""
     prices = F.col("prices")
-    series = _with_running_vwap(price_series(ticks))
-    series = series.measure(prices=Recent("current_price", RSI_STEPS + 1), next_price=Next("current_price"))
-    series = series.assign(price_change=prices[0] - prices[1], rsi_14=relative_strength(prices))
-    series = with_macd(series, F.col("price_change"))
+    series = price_series(ticks).measure(
+        prices=Recent("current_price", RSI_STEPS + 1), next_price=Next("current_price"), start=StartingAverages()
+    )
+    series = _with_running_vwap(series.assign(price_change=prices[0] - prices[1], rsi_14=relative_strength(prices)))
+    stepwise = with_macd(series, ["tick_id", "symbol", "price_change", "vwap", "rsi_14", "next_price"])
     rolling = trailing_stats(priced(ticks), WINDOW_MINUTES).select(
         "tick_id", F.col("mean").alias("rolling_mean_5min"), F.col("std").alias("rolling_std_5min")
     )
-    table = series.rows.withColumnRenamed("vwap", "volume_weighted_price").join(rolling, "tick_id")
+    table = stepwise.withColumnRenamed("vwap", "volume_weighted_price").join(rolling, "tick_id")
     return table.select("tick_id", "symbol", *INDICATORS, "next_price").dropna()
 
 

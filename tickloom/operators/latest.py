@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def latest_row(
@@ -21,17 +22,18 @@ def earliest_row(
 
 
 def _pick_row(
-    pick: Callable[[Column, Column], Column],
+    pick: Callable[[Column | str, Column | str], Column],
     rows: DataFrame,
     order: Sequence[str],
     key: Sequence[str],
     aggregates: dict[str, Column],
 ) -> DataFrame:
     values = [name for name in rows.columns if name not in key and name not in aggregates]
-    picked = rows.groupBy(*key).agg(
-        pick(F.struct(*values), F.struct(*order)).alias("_picked"),
-        *(aggregate.alias(name) for name, aggregate in aggregates.items()),
-    )
+    further = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    if len(order) == 1 and not isinstance(rows.schema[order[0]].dataType, StructType):
+        # Without structs in its buffer, Spark can aggregate by hashing and need not sort.
+        return rows.groupBy(*key).agg(*(pick(name, order[0]).alias(name) for name in values), *further)
+    picked = rows.groupBy(*key).agg(pick(F.struct(*values), F.struct(*order)).alias("_picked"), *further)
     return picked.select(*key, "_picked.*", *aggregates)
 
 

@@ -1,13 +1,11 @@
 """The measures that a :class:`~tickloom.operators.series.Series` can take. Running ones include their row."""
 
-import math
-
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import as_column
 from tickloom.functions.spread import merge_all_spreads, merge_spreads, spread_of
-from tickloom.operators.series import ROW, ROW_FROM_END, Measure, Series
+from tickloom.operators.series import ENDS_SEGMENT, ROW, ROW_FROM_END, Measure, Series
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -25,29 +23,33 @@ def _whole(window: WindowSpec) -> WindowSpec:
 class Position(Measure):
     """The row's number in its series, from 1."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.row_number().over(window).cast("bigint")
+
     def summary(self, series: Series) -> Column:
         return F.count("*")
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.sum(summary).over(_before(segments))
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = F.col(ROW).cast("bigint")
-        return local if carry is None else F.coalesce(carry + local, local)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.coalesce(carry + local, local)
 
 
 class Length(Measure):
     """The number of rows in the whole series."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.count("*").over(_whole(window))
+
     def summary(self, series: Series) -> Column:
         return F.count("*")
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.sum(summary).over(_whole(segments))
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = F.count("*").over(_whole(series.window()))
-        return local if carry is None else F.coalesce(carry, local)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.coalesce(carry, local)
 
 
 class _OfColumn(Measure):
@@ -58,100 +60,114 @@ class _OfColumn(Measure):
 class First(_OfColumn):
     """The value in the first row of the series."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.first(self.column).over(_so_far(window))
+
     def summary(self, series: Series) -> Column:
+        # The array tells a first value that is null from a missing carry.
         return series.first(F.array(self.column))
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.first(summary).over(_so_far(segments))
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = F.first(self.column).over(_so_far(series.window()))
-        return local if carry is None else F.when(carry.isNull(), local).otherwise(carry[0])
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.when(carry.isNull(), local).otherwise(carry[0])
 
 
 class Previous(_OfColumn):
     """The value in the row before; null in the first row."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.lag(self.column).over(window)
+
     def summary(self, series: Series) -> Column:
         return series.last(self.column)
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.lag(summary).over(segments)
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = F.lag(self.column).over(series.window())
-        return local if carry is None else F.when(F.col(ROW) == 1, carry).otherwise(local)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.when(F.col(ROW) == 1, carry).otherwise(local)
 
 
 class Next(_OfColumn):
     """The value in the row after; null in the last row."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.lead(self.column).over(window)
+
     def summary(self, series: Series) -> Column:
         return series.first(self.column)
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.lead(summary).over(segments)
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        window = series.window()
-        local = F.lead(self.column).over(window)
-        return local if carry is None else F.when(F.lead(ROW).over(window).isNull(), carry).otherwise(local)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.when(F.col(ENDS_SEGMENT), carry).otherwise(local)
 
 
 class LastKnown(_OfColumn):
     """The latest non-null value in the rows before."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.last(self.column, ignorenulls=True).over(_before(window))
+
     def summary(self, series: Series) -> Column:
         return series.last(self.column, among=self.column.isNotNull())
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.last(summary, ignorenulls=True).over(_before(segments))
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = F.last(self.column, ignorenulls=True).over(_before(series.window()))
-        return local if carry is None else F.coalesce(local, carry)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.coalesce(local, carry)
 
 
 class RunningSum(_OfColumn):
     """The sum of the non-null values so far."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.sum(self.column).over(_so_far(window))
+
     def summary(self, series: Series) -> Column:
         return F.sum(self.column)
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.sum(summary).over(_before(segments))
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = F.sum(self.column).over(_so_far(series.window()))
-        return local if carry is None else F.coalesce(carry + local, carry, local)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.coalesce(carry + local, carry, local)
 
 
 class RunningMax(_OfColumn):
     """The greatest value so far."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return F.max(self.column).over(_so_far(window))
+
     def summary(self, series: Series) -> Column:
         return F.max(self.column)
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return F.max(summary).over(_before(segments))
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = F.max(self.column).over(_so_far(series.window()))
-        return local if carry is None else F.greatest(carry, local)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return F.greatest(carry, local)
 
 
 class RunningSpread(_OfColumn):
     """Count, mean and squared deviations of the non-null values so far."""
 
+    def local(self, window: WindowSpec) -> Column:
+        return spread_of(self.column, _so_far(window))
+
     def summary(self, series: Series) -> Column:
         return spread_of(self.column)
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
         return merge_all_spreads(F.collect_list(summary).over(_before(segments)))
 
-    def value(self, series: Series, carry: Column | None) -> Column:
-        local = spread_of(self.column, _so_far(series.window()))
-        return local if carry is None else merge_spreads(carry, local)
+    def combine(self, local: Column, carry: Column) -> Column:
+        return merge_spreads(carry, local)
 
 
 class Recent(_OfColumn):
@@ -161,54 +177,18 @@ class Recent(_OfColumn):
         super().__init__(column)
         self.reach = count
 
-    def summary(self, series: Series) -> Column:
-        return F.sort_array(F.collect_list(F.struct(ROW_FROM_END, self.column.alias("value"))))["value"]
-
-    def carry(self, summary: Column, segments: WindowSpec) -> Column:
-        earlier = F.collect_list(summary).over(segments.rowsBetween(-self.reach, -1))
-        return F.slice(F.flatten(F.reverse(earlier)), 1, self.reach)
-
-    def value(self, series: Series, carry: Column | None) -> Column:
-        window, row = series.window(), F.col(ROW)
-
-        def earlier(age: int) -> Column:
-            local = F.lag(self.column, age).over(window)
-            return local if carry is None else F.when(row > age, local).otherwise(F.get(carry, age - row))
-
-        return F.array(self.column, *map(earlier, range(1, self.reach)))
-
-
-class DecayedSum(_OfColumn):
-    """The recurrence ``sum = decay * previous sum + value``, from zero.
-
-    Within a block of rows it is a running sum of values weighted by powers of ``decay``. Blocks are so long
-    that what precedes the previous block weighs under 1e-30, which the recurrence itself rounds away, and so
-    short that no power underflows. Lengths come in steps, so that similar decays share one sort.
-    """
-
-    def __init__(self, column: Column | str, decay: float):
-        super().__init__(column)
-        self.decay = decay
-        rows_to_fade = math.log(1e-30, decay)
-        self.reach = math.ceil(1000 * 4 ** math.ceil(math.log(rows_to_fade / 1000, 4)))
-
-    def _faded(self, value: Column, steps: Column) -> Column:
-        return value * F.pow(self.decay, steps)
+    def local(self, window: WindowSpec) -> Column:
+        return F.array(self.column, *(F.lag(self.column, age).over(window) for age in range(1, self.reach)))
 
     def summary(self, series: Series) -> Column:
-        own_sum = F.sum(self._faded(self.column, F.col(ROW_FROM_END) - 1))
-        return F.struct(F.count("*").alias("steps"), own_sum.alias("sum"))
+        row = F.when(F.col(ROW_FROM_END) <= self.reach, F.struct(ROW_FROM_END, self.column.alias("value")))
+        return F.sort_array(F.collect_list(row))["value"]
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
-        earlier = F.collect_list(summary).over(segments.rowsBetween(-self.reach, -1))
-        return F.aggregate(earlier, F.lit(0.0), lambda past, part: self._faded(past, part["steps"]) + part["sum"])
-
-    def value(self, series: Series, carry: Column | None) -> Column:
-        block = series.window(F.floor((F.col(ROW) - 1) / self.reach))
-        step = (F.col(ROW) - 1) % self.reach + 1
-        weight = F.pow(self.decay, self.reach - step)
-        at_block_end = F.sum(self.column * weight).over(_so_far(block))
-        block_before = F.last(F.when(step == self.reach, at_block_end), ignorenulls=True)
-        start = F.lit(0.0) if carry is None else F.coalesce(carry, F.lit(0.0))
-        past = F.coalesce(block_before.over(_before(series.window())), start)
-        return (at_block_end + past * self.decay**self.reach) / weight
+        earlier = F.flatten(F.reverse(F.collect_list(summary).over(segments.rowsBetween(-self.reach, -1))))
+        return F.slice(F.concat(earlier, F.array_repeat(F.lit(None), self.reach)), 1, self.reach)
+
+    def combine(self, local: Column, carry: Column) -> Column:
+        row = F.col(ROW)
+        continued = F.concat(F.slice(local, 1, row), F.slice(carry, 1, self.reach - row))
+        return F.coalesce(F.when(row < self.reach, continued), local)

@@ -1,39 +1,43 @@
 """Standardise columns per symbol. A scaler is a table, so it can be saved and applied to later rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.numeric import finite
+from tickloom.operators.cleaning import finite_numbers
 from tickloom.operators.joins import lookup
 
 
-def scaler_of(columns: Iterable[str]) -> Column:
-    """Aggregate the ``mean`` and population deviation (``scale``) of each column's finite values.
+def _scaler_of(columns: Collection[str]) -> Column:
+    """Aggregate the ``mean`` and population deviation (``scale``) of each column's non-null values.
 
     A column that never varies has scale 1. That is tested on the values, which rounding cannot upset.
     """
 
     def fit(name: str) -> Column:
-        value = finite(name)
-        constant = F.min(value) == F.max(value)
-        return F.struct(
-            F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
-            F.when(constant, 1.0).otherwise(F.stddev_pop(value)).alias("scale"),
-        ).alias(name)
+        constant = f"min({name}) = max({name})"
+        mean, scale = f"if({constant}, min({name}), avg({name}))", f"if({constant}, 1, stddev_pop({name}))"
+        return F.expr(f"struct({mean} AS mean, {scale} AS scale) AS {name}")
 
     return F.struct(*map(fit, columns)).alias("scaler")
 
 
-def fit_scalers(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """One row per symbol with its ``scaler``."""
-    return rows.groupBy("symbol").agg(scaler_of(columns))
+def fit_scalers(rows: DataFrame, columns: Collection[str]) -> DataFrame:
+    """One row per symbol with the ``scaler`` of its finite values."""
+    return finite_numbers(rows.select("symbol", *columns)).groupBy("symbol").agg(_scaler_of(columns))
 
 
-def scaled(name: str) -> Column:
-    """A column's standard score under the ``scaler`` in the same row."""
-    return F.try_divide(finite(name) - F.col(f"scaler.{name}.mean"), F.col(f"scaler.{name}.scale"))
+def scaled(name: str, scaled_like: str | None = None) -> Column:
+    """A column's standard score under the ``scaler`` in the same row: its own, or that of another column."""
+    scaler = f"scaler.{scaled_like or name}"
+    return F.try_divide(finite(name) - F.col(f"{scaler}.mean"), f"{scaler}.scale")
+
+
+def limited_score(name: str, limit: float, scaled_like: str | None = None) -> Column:
+    """As :func:`scaled`, always a number within ``limit`` deviations, so that no outlier dominates a model."""
+    return F.greatest(F.least(scaled(name, scaled_like), F.lit(limit)), F.lit(-limit))
 
 
 def standardize(rows: DataFrame, scalers: DataFrame, outputs: Mapping[str, str]) -> DataFrame:

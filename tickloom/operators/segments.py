@@ -1,77 +1,85 @@
-"""Cut the few series that are too long for one task into consecutive segments."""
+"""Cut the few series that are too long for one task into consecutive segments.
+
+The cuts are placed from a random probe of the table, as a range partitioner places its bounds. They therefore follow
+the density of the rows: a burst within one second is divided as evenly as a year of steady quotes. The probe decides
+only how the work is shared. Every row is processed, and any cuts give the same results.
+"""
 
-import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-MIN_SEGMENT_ROWS = "spark.tickloom.minSegmentRows"
-MAX_CUTS = 100_000
+MAX_SERIES_ROWS = "spark.tickloom.maxSeriesRows"
 SEGMENT = "_segment"
 
-_DEFAULT_MIN_SEGMENT_ROWS = 32_768
-_SEGMENTS_PER_PARTITION = 8
-_COUNTERS_PER_SEGMENT = 4
-_PROBES_PER_SEGMENT = 32
+# These two bound what is collected and broadcast, whatever the size of the table.
+MAX_PROBES = 500_000
+MAX_CUTS = 32_768
+
+_ROWS_WORTH_CUTTING = 65_536
+_SEGMENTS_PER_LONG_SERIES = 16
+_PROBES_PER_SEGMENT = 8
 _EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 @dataclass(frozen=True)
 class Cuts:
-    """The first rows of all segments that continue a series: their key and order columns as JSON, sorted."""
+    """Where the long series are cut.
+
+    ``starts`` holds, sorted and as JSON, the key and order columns of each row that opens a further segment.
+    ``affects`` is true at least for all rows of the cut series, and simple enough for a scan to push down.
+    """
 
     schema: StructType
     starts: list[str]
-
-    @property
-    def affects(self) -> Column:
-        """A test, simple enough for a scan to push down, that holds at least for all rows of the cut series."""
-        leading = self.schema.names[0]
-        return F.col(leading).isin(list(dict.fromkeys(json.loads(start).get(leading) for start in self.starts)))
+    affects: Column
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add ``SEGMENT``, which rises along each series: the number of cuts up to the row.
 
         It is found by binary search, with one projection for each level of the search tree.
         """
-        node = F.col(SEGMENT)
+        node, place, pivots = F.col(SEGMENT), F.col("_place"), ArrayType(self.schema)
         rows = rows.withColumns({"_place": F.when(self.affects, F.struct(*self.schema.names)), SEGMENT: F.lit(0)})
         for step in (2**depth for depth in reversed(range(len(self.starts).bit_length()))):
-            level = f"[{','.join(self.starts[step - 1 :: 2 * step])}]"
-            pivot = F.get(F.from_json(F.lit(level), ArrayType(self.schema), _EXACT_TIMES), node)
-            rows = rows.withColumn(SEGMENT, 2 * node + F.when(F.col("_place") >= pivot, 1).otherwise(0))
+            level = F.from_json(F.lit(f"[{','.join(self.starts[step - 1 :: 2 * step])}]"), pivots, _EXACT_TIMES)
+            rows = rows.withColumn(SEGMENT, F.shiftleft(node, 1) + F.when(place >= F.get(level, node), 1).otherwise(0))
         return rows.drop("_place")
 
 
 def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Choose cuts that keep every segment well below a shuffle partition's share; None if no series is longer.
+    """Choose cuts for the long series in ``rows``; None if there are none.
 
-    The cuts follow the density of the rows, so a burst within one second is divided as evenly as a year of
-    steady quotes. They are placed from a random probe of the table, as a range partitioner does. That decides
-    only how the work is shared: any cuts give the same results.
+    A series is long if it exceeds the setting ``MAX_SERIES_ROWS`` or, without that, a shuffle partition's share.
     """
     settings = rows.sparkSession.conf
-    segments = min(_SEGMENTS_PER_PARTITION * int(settings.get("spark.sql.shuffle.partitions")), MAX_CUTS // 2)
-
-    # Counting by a hash of the key bounds the longest series from above, with a fixed number of counters.
-    counter = F.pmod(F.hash(*key), F.lit(_COUNTERS_PER_SEGMENT * segments))
-    counts = [count for _, count in rows.groupBy(counter).count().collect()]
-    min_rows = int(settings.get(MIN_SEGMENT_ROWS, str(_DEFAULT_MIN_SEGMENT_ROWS)))
-    segment_rows = max(min_rows, sum(counts) // segments + 1)
-    if max(counts, default=0) <= segment_rows:
-        return None
+    configured = settings.get(MAX_SERIES_ROWS, None)
+    max_rows = int(configured or _ROWS_WORTH_CUTTING)
+    max_probes = min(max_rows, _SEGMENTS_PER_LONG_SERIES * _PROBES_PER_SEGMENT)
+    places = rows.select(*key, *order)
+    probes = _sorted_probes(places, key, fraction=max_probes / max_rows)
+    if not configured:
+        max_probes = max(max_probes, len(probes) // int(settings.get("spark.sql.shuffle.partitions")))
 
-    stride = min(_PROBES_PER_SEGMENT, segment_rows)
-    probes = rows.select(*key, *order).sample(stride / segment_rows, seed=0)
-    before = F.col("_probes_before")
-    starts = (
-        probes.withColumn("_probes_before", F.row_number().over(Window.partitionBy(*key).orderBy(*order)) - 1)
-        .where((before > 0) & (before % stride == 0))
-        .orderBy(*key, *order)
-        .select(F.to_json(F.struct(*key, *order), _EXACT_TIMES))
-        .head(MAX_CUTS)
+    stride = max(
+        max_probes // _SEGMENTS_PER_LONG_SERIES, min(max_probes, _PROBES_PER_SEGMENT), len(probes) // MAX_CUTS + 1
     )
-    return Cuts(probes.schema, [start for (start,) in starts]) if starts else None
+    series = probes.groupby(list(key), sort=False)["place"]
+    rank = series.cumcount()
+    starts = probes[(series.transform("size") > max_probes) & (rank > 0) & (rank % stride == 0)]
+    if starts.empty:
+        return None
+    return Cuts(places.schema, starts["place"].tolist(), F.col(key[0]).isin(starts[key[0]].unique().tolist()))
+
+
+def _sorted_probes(places: DataFrame, key: Sequence[str], fraction: float) -> pd.DataFrame:
+    """The key and the whole ``place`` of a random ``fraction`` of the rows, or of fewer if those are too many."""
+    place = F.to_json(F.struct(*places.columns), _EXACT_TIMES)
+    probes = places.sample(fraction, seed=0).withColumn("place", place).limit(MAX_PROBES).toArrow()
+    if len(probes) == MAX_PROBES:
+        return _sorted_probes(places, key, min(fraction, MAX_PROBES / places.count()) / 2)
+    return probes.sort_by([(name, "ascending") for name in places.columns]).select([*key, "place"]).to_pandas()

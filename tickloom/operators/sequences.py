@@ -9,14 +9,16 @@ from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS, SEQUENCE_LENGTH
 from tickloom.operators.bars import POOLED_ORDER, pooled
 from tickloom.operators.features import MODEL_FEATURES, bar_samples
 from tickloom.operators.measures import Recent
-from tickloom.operators.series import Series
+from tickloom.operators.series import Measure, Series
 from tickloom.operators.splits import TEST, leading_share, numbered, split_by_time, two_way_part
 from tickloom.operators.tally import count_per_symbol
 
 
-def with_inputs(samples: Series, length: int, features: Sequence[Column | str] = MODEL_FEATURES) -> Series:
-    """Add as ``inputs`` the features of the ``length`` samples before each one, oldest first."""
-    samples = samples.measure(inputs=Recent(F.array(*features), length + 1))
+def with_inputs(
+    samples: Series, length: int, features: Sequence[Column | str] = MODEL_FEATURES, **measures: Measure
+) -> Series:
+    """Add as ``inputs`` the features of the ``length`` samples before each one, oldest first, and ``measures``."""
+    samples = samples.assign(step=F.array(*features)).measure(inputs=Recent("step", length + 1), **measures)
     return samples.assign(inputs=F.reverse(F.slice("inputs", 2, length)))
 
 

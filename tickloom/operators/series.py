@@ -1,9 +1,13 @@
 """Window calculations along each symbol's rows that stay parallel however long one symbol's series is.
 
-A plain window puts all rows of a symbol into one task. A :class:`Series` cuts long series into segments, runs
-the window in each segment, and hands every segment the little it needs to know about the others, its *carry*:
-the number of rows before it, their sum, their last few prices. Results equal those of the plain window, which
-is what runs when no series is long.
+A plain window puts all rows of a symbol into one task. A :class:`Series` runs that plain window if no series is
+long. Otherwise it cuts the long ones into segments and takes three steps, shown here for a running sum:
+
+1. Each segment is reduced to a *summary*: its total.
+2. A window over the summaries gives each segment its *carry*: the total of the segments before it.
+3. The window runs within each segment, and its *local* result is combined with the carry: the two are added.
+
+The results are the same either way.
 """
 
 from __future__ import annotations
@@ -17,8 +21,10 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.segments import SEGMENT, Cuts, find_cuts
 
-ROW = "_row"
+# Where a row stands in its segment. Summaries may read the first of these columns, and combinations the others.
 ROW_FROM_END = "_row_from_end"
+ROW = "_row"
+ENDS_SEGMENT = "_ends_segment"
 
 
 class Measure(ABC):
@@ -27,6 +33,10 @@ class Measure(ABC):
     reach: int | None = None
     """How many of a segment's last rows its summary reads, numbered by ``ROW_FROM_END``; None for all rows."""
 
+    @abstractmethod
+    def local(self, window: WindowSpec) -> Column:
+        """The row's value if its segment were the whole series."""
+
     @abstractmethod
     def summary(self, series: Series) -> Column:
         """The aggregate that other segments need of one segment."""
@@ -36,8 +46,8 @@ class Measure(ABC):
         """What one segment needs of the others, from the summaries of its series in order."""
 
     @abstractmethod
-    def value(self, series: Series, carry: Column | None) -> Column:
-        """The row's value. ``carry`` is None if no series is cut, and null for a series that is not."""
+    def combine(self, local: Column, carry: Column) -> Column:
+        """The row's value in the whole series. ``carry`` is null in a series that is not cut."""
 
 
 @dataclass(frozen=True)
@@ -56,9 +66,14 @@ class Series:
     backward: bool = False
 
     @classmethod
-    def of(cls, rows: DataFrame, order: Sequence[str], key: Sequence[str] = ("symbol",)) -> Series:
-        """Look for long series in ``rows`` and cut them. This scans the key and order columns at once."""
-        cuts = find_cuts(rows, key, order)
+    def of(
+        cls, rows: DataFrame, order: Sequence[str], key: Sequence[str] = ("symbol",), like: DataFrame | None = None
+    ) -> Series:
+        """Look for long series in ``rows`` and cut them. This runs a job that scans the key and order columns.
+
+        If ``rows`` are costly to compute, the job can scan about the same rows at an earlier stage, ``like``.
+        """
+        cuts = find_cuts(rows if like is None else like, key, order)
         if cuts is None:
             return cls(rows, tuple(key), tuple(order), None, tuple(key))
         return cls(cuts.number(rows), tuple(key), tuple(order), cuts, (*key, SEGMENT))
@@ -68,9 +83,13 @@ class Series:
         """The columns that tell one segment from all others."""
         return (*self.key, SEGMENT) if self.cuts else self.key
 
-    def window(self, *subdivision: Column) -> WindowSpec:
-        """The ordered window over one segment, or over a subdivision of it."""
-        return Window.partitionBy(*self.segment_key, *subdivision).orderBy(*self._sorted_by(self.order))
+    def window(self) -> WindowSpec:
+        """The ordered window over one segment."""
+        return Window.partitionBy(*self.segment_key).orderBy(*self._sorted_by(self.order))
+
+    def ends_segment(self) -> Column:
+        """Whether a row is the last of its segment, as the last row of every series is."""
+        return F.lead(F.lit(False), 1, True).over(self.window())
 
     def first(self, value: Column) -> Column:
         """Aggregate a group of rows to the value of the first."""
@@ -108,30 +127,39 @@ class Series:
 
     def measure(self, **measures: Measure) -> Series:
         """Add one column per measure. All of them see the rows as they were before this call."""
-        # Left to itself, Spark would accept rows that a join has gathered by symbol and skip this shuffle.
-        rows = self.rows if self.is_shuffled else self.rows.repartition(*self.shuffle_key)
-        rows = rows.withColumn(ROW, F.row_number().over(self.window()))
-        carried = {f"_carry_{name}": measure for name, measure in measures.items()} if self.cuts else {}
+        window = self.window()
+        local = {name: measure.local(window) for name, measure in measures.items()}
+        if not self.cuts:
+            return replace(self, rows=self._shuffled().withColumns(local), is_shuffled=True)
+
+        place = {ROW: F.row_number().over(window), ENDS_SEGMENT: self.ends_segment()}
+        rows = self._shuffled().withColumns(local | place)
+        carried = {f"_carry_{name}": measure for name, measure in measures.items()}
         from_all_rows = {name: measure for name, measure in carried.items() if measure.reach is None}
         from_last_rows = {name: measure for name, measure in carried.items() if measure.reach is not None}
         for group in filter(None, (from_all_rows, from_last_rows)):
             rows = self.with_carries(rows, self._carries(group))
-        values = {
-            name: measure.value(self, F.col(f"_carry_{name}") if carried else None)
-            for name, measure in measures.items()
-        }
-        return replace(self, rows=rows.withColumns(values).drop(ROW, *carried), is_shuffled=True)
+        values = {name: measure.combine(F.col(name), F.col(f"_carry_{name}")) for name, measure in measures.items()}
+        return replace(self, rows=rows.withColumns(values).drop(*place, *carried), is_shuffled=True)
+
+    def sorted_rows(self) -> DataFrame:
+        """The rows with each segment in one partition and in order, for a function that walks along them."""
+        return self._shuffled().sortWithinPartitions(*self.segment_key, *self._sorted_by(self.order))
 
     def with_carries(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
         """Attach a table with one row per segment to the rows of the series that are cut.
 
-        A series with several segments has at most two for each of its cuts, and the number of cuts has a
-        fixed bound. That keeps the broadcast small on any input.
+        A series with several segments has at most two for each of its cuts, and there are at most ``MAX_CUTS``
+        cuts. That bounds the broadcast on any input.
         """
         segments = F.count("*").over(Window.partitionBy(*self.key))
-        needed = carries.withColumn("_segments", segments).where(F.col("_segments") > 1).drop("_segments")
+        needed = carries.withColumn("_segments", segments).where("_segments > 1").drop("_segments")
         return rows.join(F.broadcast(needed), list(self.segment_key), "left")
 
+    def _shuffled(self) -> DataFrame:
+        # Left to itself, Spark would accept rows that a join has gathered by symbol and skip this shuffle.
+        return self.rows if self.is_shuffled else self.rows.repartition(*self.shuffle_key)
+
     def _carries(self, measures: Mapping[str, Measure]) -> DataFrame:
         """One row per segment. Rows are aggregated, or reduced to each segment's last, before the shuffle."""
         rows = self.rows.where(self.cuts.affects)
@@ -143,9 +171,7 @@ class Series:
             *(measure.summary(self).alias(name) for name, measure in measures.items())
         )
         segments = Window.partitionBy(*self.key).orderBy(*self._sorted_by([SEGMENT]))
-        return summaries.withColumns(
-            {name: measure.carry(F.col(name), segments) for name, measure in measures.items()}
-        )
+        return summaries.withColumns({name: measure.carry(F.col(name), segments) for name, measure in measures.items()})
 
     def _sorted_by(self, names: Sequence[str]) -> list[Column | str]:
         return [F.desc(name) if self.backward else name for name in names]

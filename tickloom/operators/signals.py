@@ -10,7 +10,8 @@ from tickloom.functions.numeric import clamp, finite, is_finite, is_positive, pe
 from tickloom.operators.cleaning import priced, usable_forecasts
 from tickloom.operators.joins import as_of, first_after, lookup
 from tickloom.operators.latest import last_rows, latest_row
-from tickloom.schemas import FORECAST_ORDER, METRIC_ORDER, TICK_ORDER
+from tickloom.schemas import FORECAST_ORDER, METRIC_ORDER, RUN_ORDER, TICK_ORDER
+from tickloom.session import materialize
 
 # Risk looks at the last five prices, and a deviation of 3% of the price among them counts as the worst.
 _RISK_TICKS = 5
@@ -84,6 +85,14 @@ def current_recommendations(forecasts: DataFrame, metrics: DataFrame, listings:
     )
 
 
+def advice_on_next_close(forecasts: DataFrame, runs: DataFrame) -> DataFrame:
+    """Advise on each symbol's forecast from its ``last_price``, as confidently as its last training run allows."""
+    confidence = advice.confidence("test_r2", "test_direction_accuracy").alias("confidence")
+    tested = latest_row(runs.select("symbol", *RUN_ORDER, confidence), RUN_ORDER).drop(*RUN_ORDER)
+    rated = forecasts.join(tested, "symbol", "left").fillna({"confidence": 0.0})
+    return with_advice(rated.withColumn("actual_price", F.col("last_price"))).drop("actual_price")
+
+
 def daily_confidence(forecasts: DataFrame, metrics: DataFrame) -> DataFrame:
     """The mean confidence, from 0 to 1, behind each symbol's forecasts of a UTC day."""
     known = with_confidence_as_of(forecasts.where(is_finite("predicted_price")), metrics, scale=1.0)
@@ -97,6 +106,8 @@ def daily_confidence(forecasts: DataFrame, metrics: DataFrame) -> DataFrame:
 def advice_outcomes(forecasts: DataFrame, metrics: DataFrame, ticks: DataFrame) -> DataFrame:
     """Per symbol and action, what the price did next after the advice that was given at the time."""
     advised = with_advice(with_confidence_as_of(usable_forecasts(forecasts), metrics))
+    # The second join reads its rows more than once, and should not repeat the first each time.
+    advised = materialize(advised.select("prediction_id", "symbol", "ts", "actual_price", "action"))
     outcome, price = F.col("outcome"), F.col("actual_price")
     return (
         with_outcome(advised, ticks)

@@ -37,11 +37,12 @@ def split_by_time(series: Series, validation: bool = False) -> Series:
     return numbered(series).assign(part=part(F.col("position"), F.col("length")))
 
 
-def split_at_random(rows: DataFrame, id_column: str, seed: int = SEED) -> DataFrame:
+def split_at_random(rows: DataFrame, id_column: str, seed: int = SEED, like: DataFrame | None = None) -> DataFrame:
     """Mark exactly a fifth of each symbol's rows, rounded up, as ``is_test``, and add their number as ``length``.
 
     Rows are ranked by a hash of their id and the seed, so the draw is the same on any cluster and after any
-    task is retried.
+    task is retried. ``like`` is as for :meth:`Series.of`.
     """
-    shuffled = Series.of(rows.withColumn("_draw", F.xxhash64(F.lit(seed), id_column)), ["_draw", id_column])
+    draw = {"_draw": F.xxhash64(F.lit(seed), id_column)}
+    shuffled = Series.of(rows.withColumns(draw), ["_draw", id_column], like=(like or rows).withColumns(draw))
     return split_by_time(shuffled).rows.select(*rows.columns, "length", (F.col("part") == TEST).alias("is_test"))

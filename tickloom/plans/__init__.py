@@ -2,25 +2,37 @@
 
 A query that stores tables puts them in a new folder under the cluster's checkpoint folder, and a streaming query
 runs until it has caught up with its input. To keep tables across runs, use the jobs behind them with a folder of
-your own. ``sql/`` states the exact queries a second time, in plain DuckDB SQL, for the tests to compare with.
+your own. Beside each exact query, a file of its name states it again in DuckDB SQL, for the tests to compare with.
 """
 
-import importlib
 import inspect
-import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.plans import (
+    collection,
+    dashboard,
+    features,
+    files,
+    indicators,
+    live,
+    monitoring,
+    quality,
+    signals,
+    training,
+)
+
 Query = Callable[[SparkSession, str], DataFrame]
 
+_TOPICS = (collection, files, quality, features, indicators, training, signals, monitoring, dashboard, live)
+
 
 def catalog() -> dict[str, Query]:
-    """All queries by name: the public functions that this package's modules define."""
-    names = (f"{__name__}.{entry.name}" for entry in pkgutil.iter_modules(__path__) if not entry.ispkg)
+    """All queries by name: the public functions that the subpackages define."""
     return {
         name: function
-        for module in map(importlib.import_module, names)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+        for topic in _TOPICS
+        for name, function in inspect.getmembers(topic, inspect.isfunction)
+        if function.__module__ == topic.__name__ and not name.startswith("_")
     }

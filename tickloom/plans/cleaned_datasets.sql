@@ -174,8 +174,20 @@ file_lines AS (
                 THEN 'bad_timestamp'
         END AS reason
     FROM (
-        SELECT path, symbol, names, lines[1] AS header, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+        SELECT path, modified_at, symbol, names, lines[1] AS header,
+            unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
         FROM price_files
     )
     WHERE line_no > 1 AND line <> ''
+),
+loaded_lines AS (
+    SELECT path, modified_at, line_no, symbol, ts,
+        numbers[list_position(names, 'prev_close_price')] AS prev_close_price,
+        numbers[coalesce(list_position(names, 'open_price'), list_position(names, 'open'))] AS open_price,
+        numbers[coalesce(list_position(names, 'high_price'), list_position(names, 'high'))] AS high_price,
+        numbers[coalesce(list_position(names, 'low_price'), list_position(names, 'low'))] AS low_price,
+        numbers[coalesce(list_position(names, 'current_price'), list_position(names, 'close'))] AS current_price,
+        numbers[list_position(names, 'volume')] AS volume
+    FROM file_lines
+    WHERE reason IS NULL
 )

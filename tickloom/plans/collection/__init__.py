@@ -5,13 +5,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import utc_day
-from tickloom.jobs.tick_store import TickBackup, expire_ticks, recover_ticks
+from tickloom.jobs.tick_store import TickBackup, TickStore, expire_ticks, recover_ticks
 from tickloom.operators.cleaning import distinct_ticks, finite_numbers
 from tickloom.session import workspace
 from tickloom.sources.datasets import read_dataset, stream_dataset
-from tickloom.sources.layouts import by_day
-from tickloom.sources.messages import encode_ticks
+from tickloom.sources.messages import encode_ticks, sent_time
 from tickloom.sources.quotes import decode_polls, poll_failures
 from tickloom.sources.table import Table
 from tickloom.sources.topic import FolderTopic
@@ -39,7 +37,7 @@ def publish_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read().select(
         F.col("message_id").alias("tick_id"),
         "message_key",
-        F.get_json_object("payload", "$.timestamp").alias("timestamp_text"),
+        sent_time("payload").alias("timestamp_text"),
         "payload",
     )
 
@@ -50,8 +48,8 @@ def consume_tick_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.catch_up(stream_dataset(spark, data_dir, "tick_messages")).cleaned.read()
 
 
-def _tick_store(spark: SparkSession, data_dir: str) -> Table:
-    store = Table(spark, workspace(spark), by_day(utc_day(), "symbol", "ts"))
+def _tick_store(spark: SparkSession, data_dir: str) -> TickStore:
+    store = TickStore(spark, workspace(spark))
     store.append(read_dataset(spark, data_dir, "ticks"))
     return store
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.jobs.file_import import price_history
 from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderPolicy, append_ticks
 from tickloom.operators.files import check_tick_files, inventory, resume_points
@@ -18,6 +19,11 @@ def load_price_files(spark: SparkSession, data_dir: str, fill_missing: float | N
     return PriceFileLoader(spark, workspace(spark)).load(read_dataset(spark, data_dir, "data_files"), fill_missing)
 
 
+def merge_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge each symbol's main file and update files into one history, in which later files correct earlier ones."""
+    return price_history(read_dataset(spark, data_dir, "data_files"))
+
+
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take in the price files that the ledger lacks, and tell which were processed and which must wait."""
     job = NewFileIngest(spark, workspace(spark))

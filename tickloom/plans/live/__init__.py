@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import MOVE_THRESHOLD_PCT, SILENCE_MINUTES
+from tickloom.models.scoring import TickScorer
 from tickloom.session import workspace
 from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.streaming.dashboard import LiveDashboard
 from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts
 from tickloom.streaming.matching import ForecastMatcher
+from tickloom.streaming.scoring import LiveScorer
 from tickloom.streaming.windows import ActiveSymbols, ClosedBars, FeedSessions, WindowStats
 
 
@@ -59,6 +61,14 @@ def stream_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     return ActiveSymbols(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
 
 
+def stream_tick_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast from the symbol's saved model, and buy, sell or hold advice, for each tick as it arrives."""
+    scorer = TickScorer(spark, workspace(spark))
+    scorer.train(read_dataset(spark, data_dir, "ticks"))
+    job = LiveScorer(spark, workspace(spark), scorer, read_dataset(spark, data_dir, "metrics_log"))
+    return job.catch_up(stream_dataset(spark, data_dir, "ticks")).advice.read()
+
+
 def stream_prediction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast errors as they become known, from the streams of ticks and forecasts."""
     streams = (stream_dataset(spark, data_dir, name) for name in ("ticks", "prediction_log"))

@@ -7,14 +7,18 @@ from tickloom.models.forest import ForestTrainer
 from tickloom.models.linear import LinearTrainer
 from tickloom.models.networks import RecurrentNetwork
 from tickloom.models.scoring import TickScorer
-from tickloom.models.sequence import SequenceTrainer, ShardLearner
+from tickloom.models.sequence import SequenceTrainer
+from tickloom.models.shards import ShardLearner
 from tickloom.operators.cleaning import priced
+from tickloom.operators.monitoring import model_versions
 from tickloom.operators.series import Series
+from tickloom.operators.signals import advice_on_next_close
 from tickloom.schemas import BAR_ORDER
 from tickloom.session import workspace
 from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
 from tickloom.streaming.continuous import ContinuousTrainer
 from tickloom.streaming.linear_update import LinearUpdater
+from tickloom.streaming.sequence_update import SequenceUpdater
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +40,21 @@ def update_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return trainer.update(history, updates)
 
 
+def stream_sequence_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the sequence models as bars stream in, and return each version's test error beside the change in it."""
+    trainer = SequenceTrainer(spark, workspace(spark))
+    updater = SequenceUpdater(trainer, read_dataset(spark, data_dir, "daily_bars")).train_missing()
+    updater.catch_up(stream_dataset(spark, data_dir, "bar_updates"))
+    return model_versions(trainer.log.read()).select("symbol", "version", "is_current", "test_mse", "mse_change")
+
+
+def forecast_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sequence models, forecast each symbol's coming close with the saved copy, and advise on it."""
+    bars, trainer = read_dataset(spark, data_dir, "daily_bars"), SequenceTrainer(spark, workspace(spark))
+    trainer.train(bars)
+    return advice_on_next_close(trainer.forecast_next(bars), trainer.log.read())
+
+
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save a random forest on the ticks, and return its forecasts for training and held-out rows."""
     return ForestTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "ticks"))

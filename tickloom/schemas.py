@@ -37,19 +37,18 @@ RUN_METRICS = (
 )
 
 
-def _doubles(names: tuple[str, ...]) -> str:
+def doubles(names: tuple[str, ...]) -> str:
+    """The schema of columns that are all doubles."""
     return ", ".join(f"{name} double" for name in names)
 
 
 DATASETS = {
     "listings": "symbol string, company_name string",
-    "ticks": f"tick_id bigint, symbol string, ts timestamp, {_doubles(TICK_VALUES)}",
+    "ticks": f"tick_id bigint, symbol string, ts timestamp, {doubles(TICK_VALUES)}",
     "tick_messages": "message_id bigint, appended_at timestamp, payload string",
     "quote_polls": "poll_id bigint, symbol string, polled_at timestamp, http_status int, body string",
-    "daily_bars": f"bar_id bigint, symbol string, ts timestamp, {_doubles(BAR_VALUES)}",
-    "bar_updates": (
-        f"update_id bigint, symbol string, delivered_at timestamp, ts timestamp, {_doubles(BAR_VALUES)}"
-    ),
+    "daily_bars": f"bar_id bigint, symbol string, ts timestamp, {doubles(BAR_VALUES)}",
+    "bar_updates": f"update_id bigint, symbol string, delivered_at timestamp, ts timestamp, {doubles(BAR_VALUES)}",
     "data_files": "path string, modified_at timestamp, size_bytes bigint, content string",
     "processed_files": "path string",
     "prediction_log": (
@@ -61,7 +60,7 @@ DATASETS = {
         "prediction_accuracy double"
     ),
     "training_log": (
-        f"run_id bigint, symbol string, ts timestamp, model_type string, {_doubles(RUN_METRICS)}, "
+        f"run_id bigint, symbol string, ts timestamp, model_type string, {doubles(RUN_METRICS)}, "
         "samples bigint, features string, sequence_length int, epochs int"
     ),
 }

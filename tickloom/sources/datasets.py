@@ -1,12 +1,22 @@
 """The input datasets: one Parquet file or folder per name, read with its declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tickloom.schemas import DATASETS
+from tickloom.sources.table import Table
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``."""
+    """Read ``<data_dir>/<name>.parquet``, or the table ``<data_dir>/<name>`` if a job keeps one there.
+
+    So the collector's folder can serve as the dataset ``ticks``, with the ids of the polls, and a trainer's folder
+    as ``training_log``.
+    """
+    table = Table(spark, f"{data_dir}/{name}")
+    if table.exists():
+        rows = table.read().withColumnRenamed("poll_id", "tick_id") if name == "ticks" else table.read()
+        return rows.select(*StructType.fromDDL(DATASETS[name]).names)
     return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

@@ -21,15 +21,17 @@ class Layout:
     def __truediv__(self, inner: "Layout") -> "Layout":
         return Layout({**self.folders, **inner.folders}, inner.order)
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def arrange(self, rows: DataFrame, gather: bool = False) -> DataFrame:
         """Name each row's folder and sort within tasks.
 
         Nothing is shuffled. Each task writes one file into each of the few folders, so a folder that holds most
-        of the rows is written by all tasks together.
+        of the rows is written by all tasks together. ``gather`` adds a shuffle for fewer and larger files, in
+        which Spark still splits such a folder among tasks.
         """
-        if not self.folders:
-            return rows
-        return rows.withColumns(dict(self.folders)).sortWithinPartitions(*self.folders, *self.order)
+        rows = rows.withColumns(dict(self.folders))
+        if gather:
+            rows = rows.hint("rebalance", *map(F.col, self.folders))
+        return rows.sortWithinPartitions(*self.folders, *self.order) if self.folders else rows
 
 
 def symbol_bucket(symbol: Column | str, buckets: int = SYMBOL_BUCKETS) -> Column:

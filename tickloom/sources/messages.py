@@ -1,11 +1,11 @@
 """Ticks as the JSON messages of the tick topic, and back."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import iso_text, parse_utc
 from tickloom.functions.numeric import finite
-from tickloom.functions.text import evaluated_once, json_number, json_object, json_string
+from tickloom.functions.text import evaluated_once, json_number, json_string, with_json_object
 from tickloom.operators.latest import earliest_row
 from tickloom.schemas import COLLECTOR_HEADER, COLLECTOR_NAMES, TICK_VALUES
 
@@ -24,8 +24,16 @@ def encode_ticks(ticks: DataFrame, id_column: str = "tick_id") -> DataFrame:
     )
 
 
+def sent_time(payload: Column | str) -> Column:
+    """The time, as text, in a payload that :func:`encode_ticks` wrote. Its first key holds it."""
+    return F.regexp_extract(payload, '"timestamp":"([^"]*)"', 1)
+
+
 def decode_messages(messages: DataFrame) -> DataFrame:
-    """Add the tick's columns to each message, and the ``reason`` why it is invalid, null if it is not."""
+    """Add the tick's columns to each message, and the ``reason`` why it is invalid, null if it is not.
+
+    Copies of one delivery are dropped first, which also spreads the costly decoding over the cluster.
+    """
     fields = F.col("_fields")
     tick = F.struct(
         json_string(fields["symbol"]).alias("symbol"),
@@ -40,7 +48,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
         .when(price.isNull() | (price <= 0), "bad_price")
     )
     return (
-        messages.withColumn("_fields", evaluated_once(json_object("payload", COLLECTOR_HEADER)))
+        with_json_object(messages.distinct(), "_fields", "payload", COLLECTOR_HEADER)
         .withColumn("_tick", evaluated_once(tick))
         .select(*messages.columns, "_tick.*", reason.alias("reason"))
     )
@@ -58,5 +66,5 @@ def delivered_ticks(decoded: DataFrame) -> DataFrame:
 
 
 def invalid_messages(decoded: DataFrame) -> DataFrame:
-    """The invalid messages, unchanged, with the reason. Copies of one delivery appear once."""
-    return decoded.where(F.col("reason").isNotNull()).drop("symbol", "ts", *TICK_VALUES).distinct()
+    """The invalid messages, unchanged, with the reason."""
+    return decoded.where(F.col("reason").isNotNull()).drop("symbol", "ts", *TICK_VALUES)

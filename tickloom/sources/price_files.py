@@ -5,6 +5,8 @@ file has its own header, so columns are found by name, file by file. Spark's CSV
 schema by position, cannot do that.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,11 +68,11 @@ def data_lines(files: DataFrame) -> DataFrame:
     return lines.select("path", "line_no", "symbol", "header", "line")
 
 
-def parse_lines(files: DataFrame, fill_missing: float | None = None) -> DataFrame:
+def parse_lines(files: DataFrame, fill_missing: float | None = None, keep: Sequence[str] = ()) -> DataFrame:
     """Type the data lines of price files, with the ``reason`` why a line cannot be loaded, null if it can.
 
     A field that is no finite decimal number gives null and rejects nothing. A column that the header lacks
-    under both of its names gives ``fill_missing``.
+    under both of its names gives ``fill_missing``. ``keep`` names further columns of the files to pass on.
     """
 
     def place_of(column: str) -> Column:
@@ -84,7 +86,7 @@ def parse_lines(files: DataFrame, fill_missing: float | None = None) -> DataFram
     def value(column: str) -> Column:
         return F.when(F.col("_places")[column].isNull(), fill_missing).otherwise(parse_number(field(column)))
 
-    blocks = line_blocks(files.select("path", "symbol", "content")).withColumn("_names", field_names("header"))
+    blocks = line_blocks(files.select("path", "symbol", "content", *keep)).withColumn("_names", field_names("header"))
     blocks = blocks.withColumns(
         {"_width": F.size("_names"), "_places": F.struct(*map(place_of, ("timestamp", *BAR_VALUES)))}
     )
@@ -103,6 +105,7 @@ def parse_lines(files: DataFrame, fill_missing: float | None = None) -> DataFram
             "symbol",
             "ts",
             *(value(column).alias(column) for column in BAR_VALUES),
+            *keep,
             reason.alias("reason"),
             "line",
         )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.text import evaluated_once, json_number, json_object
+from tickloom.functions.text import json_number, with_json_object
 
 HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
@@ -29,8 +29,8 @@ def decode_polls(polls: DataFrame) -> DataFrame:
         name: F.when(quote[key].isNotNull(), json_number(quote[key])).when(quote.isNotNull(), 0.0)
         for name, key in QUOTE_KEYS.items()
     }
-    parsed = evaluated_once(F.when(status == HTTP_OK, json_object("body", QUOTE_KEYS.values())))
-    return polls.withColumn("_quote", parsed).withColumns({"reason": reason, **values}).drop("_quote")
+    parsed = with_json_object(polls, "_quote", F.when(status == HTTP_OK, F.col("body")), QUOTE_KEYS.values())
+    return parsed.withColumns({"reason": reason, **values}).drop("_quote")
 
 
 def polled_ticks(decoded: DataFrame) -> DataFrame:

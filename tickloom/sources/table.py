@@ -1,5 +1,6 @@
 """Stored tables whose changes appear whole or not at all.
 
+Plain Parquet folders can be neither overwritten atomically nor appended to exactly once, and the jobs need both. So
 Spark writes every change into a new folder. A small commit file, created last, then lists the folders that make
 up the table. A job that stops midway leaves the previous version readable, and a micro-batch that is replayed
 finds itself in the commit and writes nothing. No file is ever changed or deleted here;
@@ -24,6 +25,7 @@ from tickloom.sources.layouts import Layout
 
 _COMMITS = "_commits"
 _WRITE = "write"
+_COMPACTED = "compacted-"
 
 
 @dataclass(frozen=True)
@@ -46,8 +48,15 @@ class _Commit:
         return batch is not None and self.batches.get(batch.query_id, -1) >= batch.number
 
 
-def _partition_of(folder: str) -> str:
-    return folder.partition("/")[2]
+def _commit_file(version: int) -> str:
+    return f"{_COMMITS}/{version:012}.json"
+
+
+def _crowded(folders: Sequence[str], min_writes: int) -> list[str]:
+    """The folders of the partitions that occur in at least ``min_writes`` writes."""
+    partitions = [folder.partition("/")[2] for folder in folders]
+    writes = Counter(partitions)
+    return [folder for folder, partition in zip(folders, partitions) if writes[partition] >= min_writes]
 
 
 class Table:
@@ -56,16 +65,25 @@ class Table:
     file_format = "parquet"
     options: Mapping[str, str] = {}
 
+    max_pending: int | None = 64
+    """How many small writes a stream may leave in a partition before it is compacted; None for any number."""
+
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout or Layout()
         self._files = FileSystem(spark, self.path)
+        self._last_seen = 0
 
     @property
     def version(self) -> int:
-        """The number of commits so far."""
-        return self._files.count(_COMMITS)
+        """The number of commits so far. They are numbered without gaps, so no listing is needed to find the last."""
+        version, step = self._last_seen, 1
+        while step:
+            found = self._files.exists(_commit_file(version + step))
+            version, step = (version + step, step * 2) if found else (version, step // 2)
+        self._last_seen = version
+        return version
 
     def exists(self) -> bool:
         """Whether anything, even zero rows, has been committed."""
@@ -89,6 +107,8 @@ class Table:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table if it is missing."""
+        if batch and self.max_pending and not self.has(batch):
+            self.compact(self.max_pending)
         self._change(self._commit(), rows, batch)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
@@ -119,6 +139,14 @@ class Table:
             self._write(commit, kept, commit.levels, batch=None, dropped=counts)
         return sum(counts.values())
 
+    def compact(self, min_writes: int = 2) -> None:
+        """Rewrite into few large files the partitions in which at least ``min_writes`` writes have gathered."""
+        commit = self._commit()
+        crowded = _crowded(self._uncompacted(commit.folders), min_writes)
+        if crowded:
+            placed = self.layout.arrange(self._rows(commit, crowded), gather=True)
+            self._write(commit, placed, list(self.layout.folders), batch=None, dropped=crowded, prefix=_COMPACTED)
+
     def reset(self) -> None:
         """Make the table count as missing, however damaged its files or its last commit are."""
         self._publish(_Commit(self.version + 1))
@@ -138,7 +166,11 @@ class Table:
         version = self.version if version is None else version
         if not version:
             return _Commit()
-        return _Commit(**json.loads(self._files.read_text(f"{_COMMITS}/{version:012}.json")))
+        return _Commit(**json.loads(self._files.read_text(_commit_file(version))))
+
+    def _uncompacted(self, folders: Sequence[str]) -> Sequence[str]:
+        """The folders that a compaction may take. Appended rows are rewritten once at most."""
+        return [folder for folder in folders if not folder.startswith(f"{_WRITE}={_COMPACTED}")]
 
     def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         """The rows in ``folders``, with one more column for each folder level."""
@@ -162,7 +194,13 @@ class Table:
             self._write(base, self.layout.arrange(rows), list(self.layout.folders), batch, dropped)
 
     def _write(
-        self, base: _Commit, placed: DataFrame, levels: list[str], batch: Batch | None, dropped: Collection[str]
+        self,
+        base: _Commit,
+        placed: DataFrame,
+        levels: list[str],
+        batch: Batch | None,
+        dropped: Collection[str],
+        prefix: str = "",
     ) -> None:
         """Write rows that have a column for each folder level, and commit them in place of the ``dropped`` folders."""
         kept = sorted(set(base.folders).difference(dropped))
@@ -173,7 +211,7 @@ class Table:
                 raise ValueError(
                     f"{self.path} holds {stored} by {base.levels}, not {schema.simpleString()} by {levels}"
                 )
-        write = f"{_WRITE}={uuid.uuid4().hex}"
+        write = f"{_WRITE}={prefix}{uuid.uuid4().hex}"
         placed.write.options(**self.options).save(f"{self.path}/{write}", self.file_format, partitionBy=levels)
         batches = base.batches | ({batch.query_id: batch.number} if batch else {})
         folders = kept + self._leaves(write, levels)
@@ -218,12 +256,8 @@ class MergingTable(Table):
             self.compact(self.max_pending)
             self.append(changes, batch)
 
-    def compact(self, min_writes: int = 2) -> None:
-        """Rewrite the partitions that hold at least ``min_writes`` writes."""
-        commit = self._commit()
-        crowded = _crowded(commit.folders, min_writes)
-        if crowded:
-            self._change(commit, self._rows(commit, crowded), dropped=crowded)
+    def _uncompacted(self, folders: Sequence[str]) -> Sequence[str]:
+        return folders
 
     def _rows(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
         pending = _crowded(folders, 2)
@@ -231,11 +265,6 @@ class MergingTable(Table):
         return settled.unionByName(self.merge(super()._rows(commit, pending))) if pending else settled
 
 
-def _crowded(folders: Sequence[str], min_writes: int) -> list[str]:
-    writes = Counter(map(_partition_of, folders))
-    return [folder for folder in folders if writes[_partition_of(folder)] >= min_writes]
-
-
 class KeyedTable(MergingTable):
     """A table in which an upserted row replaces the one with its key. ``version`` tells which commit wrote it."""
 

@@ -44,6 +44,8 @@ class FolderTopic:
     def __init__(self, spark: SparkSession, path: str, partitions: int = SYMBOL_BUCKETS):
         partition = symbol_bucket(F.col("key").cast("string"), partitions)
         self.records = Table(spark, path, Layout({f"partition_of_{partitions}": partition}, ("message_id",)))
+        # Subscribers follow the files, and would take compacted ones for new messages.
+        self.records.max_pending = None
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         self.records.append(_records(messages), batch)
@@ -70,7 +72,13 @@ class KafkaTopic:
         self.spark = spark
         connection = {"kafka.bootstrap.servers": servers}
         self.producer_options = {**connection, "topic": name, "kafka.acks": "all"}
-        self.consumer_options = {**connection, "subscribe": name, "startingOffsets": starting_offsets}
+        self.consumer_options = {
+            **connection,
+            "subscribe": name,
+            "startingOffsets": starting_offsets,
+            # A busy symbol fills one topic partition; this has several tasks read it.
+            "maxRecordsPerPartition": "250000",
+        }
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         _records(messages).select("key", "value").write.format("kafka").options(**self.producer_options).save()

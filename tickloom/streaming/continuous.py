@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS
-from tickloom.functions.regression import MOMENTS_TYPE, merge_moments
 from tickloom.jobs.logs import log_runs
 from tickloom.models import next_move
+from tickloom.models.regression import MOMENTS_TYPE
 from tickloom.models.store import read_if_sound
 from tickloom.operators.bars import POOLED_ORDER, as_pooled
 from tickloom.operators.cleaning import priced
@@ -17,7 +17,7 @@ from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Length, Next, Position
 from tickloom.operators.series import Series
 from tickloom.operators.splits import TEST, TRAIN, leading_share
-from tickloom.session import cached, no_rows
+from tickloom.session import materialize, no_rows
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.table import Batch, KeyedTable, Table
 from tickloom.streaming.job import MicroBatchJob
@@ -86,66 +86,62 @@ class ContinuousTrainer(MicroBatchJob):
                 F.col("current_price").alias("last_price"),
                 "updates",
                 F.size("waiting").cast("bigint").alias("waiting_rows"),
-                next_move.forecast(F.col("scaling"), F.col("weights")).alias("next_price"),
+                next_move.forecast().alias("next_price"),
             )
         )
 
     def _learn(self, bars: DataFrame, state: DataFrame, batch: Batch | None = None) -> None:
-        examples = _examples(bars, state)
-        with cached(self._advance(self._summarise(examples.rows).join(state, "symbol", "left"))) as symbols:
-            trials = symbols.where(F.col("trial_weights").isNotNull()).select("symbol", "scaling", "trial_weights")
-            tried = examples.where(F.col("part").isNotNull()).transform(lambda rows: lookup(rows, trials, how="inner"))
-            tried = tried.assign(
-                actual_price=F.col("next_price"),
-                predicted_price=next_move.forecast(F.col("scaling"), F.col("trial_weights")),
-            )
-            log_runs(self.log, train_test_quality(tried), next_move.MODEL_TYPE, next_move.INPUTS, batch)
-            self.models.upsert(symbols.drop("trial_weights"), batch)
+        examples = _examples(bars, state).transform(materialize)
+        symbols = materialize(self._advance(self._summarise(examples.rows).join(state, "symbol", "left")))
+
+        trials = symbols.where("trial_weights IS NOT NULL").select("symbol", "scaling", "trial_weights")
+        tried = examples.where(F.col("part").isNotNull()).transform(lambda rows: lookup(rows, trials, how="inner"))
+        tried = tried.assign(actual_price=F.col("next_price"), predicted_price=next_move.forecast("trial_weights"))
+        log_runs(self.log, train_test_quality(tried), next_move.MODEL_TYPE, next_move.INPUTS, batch)
+        self.models.upsert(symbols.drop("trial_weights"), batch)
 
     def _summarise(self, examples: DataFrame) -> DataFrame:
         """Reduce each symbol's pending bars to counts and moments. They are listed only if few enough to wait."""
         bar, is_pending = F.struct(*_BAR), ~F.col("is_anchor")
         may_wait = F.col("length") <= max(MIN_TRAINING_ROWS, self.min_new_rows)
-        return examples.groupBy("symbol").agg(
+        counts = examples.groupBy("symbol").agg(
             F.count_if(F.col("is_new") & ~F.col("is_update")).alias("arrived_history"),
             F.count_if(F.col("is_new") & F.col("is_update")).alias("arrived_updates"),
             F.count_if(is_pending).alias("pending_count"),
             F.sort_array(F.collect_list(F.when(is_pending & may_wait, bar))).alias("pending"),
-            F.max(bar).alias("last_bar"),
-            *(next_move.example_moments(F.col("part") == part).alias(part) for part in (TRAIN, TEST)),
+            F.max(F.when(F.col("position") == F.col("length"), bar)).alias("last_bar"),
         )
+        parts = examples.where("part IS NOT NULL").groupBy("symbol", "part").agg(next_move.example_moments())
+        moments = parts.groupBy("symbol").pivot("part", [TRAIN, TEST]).agg(F.first("moments"))
+        return counts.join(moments, "symbol", "left")
 
     def _advance(self, symbols: DataFrame) -> DataFrame:
         """From a symbol's old state and summary to its new state, with the ``trial_weights`` if it learned."""
-        had_model, learns = F.col("weights").isNotNull(), F.col("learns")
-        tried, scaling = F.col("tried"), F.col("scaling")
+        had_model = F.col("weights").isNotNull()
+        learns = F.col("pending_count") >= F.when(had_model, self.min_new_rows).otherwise(MIN_TRAINING_ROWS)
 
         def raised(counter: str, by: Column) -> Column:
-            return F.coalesce(counter, F.lit(0)) + by
-
-        needed = F.when(had_model, self.min_new_rows).otherwise(MIN_TRAINING_ROWS)
-        return (
-            symbols.withColumn("learns", F.col("pending_count") >= needed)
-            .withColumn("tried", F.when(learns, merge_moments(F.col("moments"), F.col(TRAIN))))
-            .withColumns(
-                {
-                    "history_rows": raised("history_rows", F.col("arrived_history")),
-                    "new_rows": raised("new_rows", F.col("arrived_updates")),
-                    "updates": raised("updates", (learns & had_model).cast("int")),
-                    "newest": F.col("last_bar"),
-                    "anchor": F.when(learns, F.col("last_bar")).otherwise(F.col("anchor")),
-                    "waiting": F.when(learns, F.array()).otherwise(F.col("pending")),
-                    "moments": F.when(learns, merge_moments(tried, F.col(TEST))).otherwise(F.col("moments")),
-                    "scaling": F.when(had_model, scaling).when(learns, next_move.scaling_of(tried)),
-                }
-            )
-            .withColumn("weights", next_move.fit_weights(F.col("moments"), scaling))
-            .select(*self._no_state.columns, next_move.fit_weights(tried, scaling).alias("trial_weights"))
+            return (F.coalesce(counter, F.lit(0)) + by).alias(counter)
+
+        def renewed(name: str, value: str) -> Column:
+            return F.when(learns, F.col(value)).otherwise(F.col(name)).alias(name)
+
+        learned = next_move.learn(*map(F.col, (TRAIN, TEST, "moments", "scaling")))
+        return symbols.withColumn("learned", learned).select(
+            "symbol",
+            raised("history_rows", F.col("arrived_history")),
+            raised("new_rows", F.col("arrived_updates")),
+            raised("updates", (learns & had_model).cast("int")),
+            F.col("last_bar").alias("newest"),
+            renewed("anchor", "last_bar"),
+            F.when(learns, F.array()).otherwise(F.col("pending")).alias("waiting"),
+            *(renewed(name, f"learned.{name}") for name in ("moments", "scaling", "weights")),
+            F.when(learns, F.col("learned.trial_weights")).alias("trial_weights"),
         )
 
 
 def _examples(bars: DataFrame, state: DataFrame) -> Series:
-    """The new, waiting and anchor bars in time order, each with its ``next_price`` and ``part``."""
+    """The new, waiting and anchor bars in time order, each with its ``next_price``, ``move`` and ``part``."""
 
     def tagged(rows: DataFrame, is_new: bool = False, is_anchor: bool = False) -> DataFrame:
         return rows.withColumns({"is_new": F.lit(is_new), "is_anchor": F.lit(is_anchor)})
@@ -157,4 +153,5 @@ def _examples(bars: DataFrame, state: DataFrame) -> Series:
     series = series.measure(position=Position(), length=Length(), next_price=Next("current_price"))
     position, count = F.col("position"), F.col("length") - 1
     training = F.least(leading_share(count), count - _MIN_TEST_EXAMPLES)
-    return series.assign(part=F.when(position <= training, TRAIN).when(position <= count, TEST))
+    part = F.when(position <= training, TRAIN).when(position <= count, TEST)
+    return series.assign(part=part, move=next_move.move_to_next())

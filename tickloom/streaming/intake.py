@@ -28,11 +28,9 @@ class Collector(MicroBatchJob):
         self.failures = Table(spark, f"{folder}/failures")
         self.topic = topic or FolderTopic(spark, f"{folder}/topic")
 
-    def prepare(self, polls: DataFrame) -> DataFrame:
-        return decode_polls(polls)
-
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as polls:
+        # A batch may come as one file, and decoding costs far more than the shuffle that shares it out.
+        with cached(decode_polls(rows.repartition("poll_id"))) as polls:
             ticks = polled_ticks(polls)
             concurrently(
                 self.spark,
@@ -55,11 +53,8 @@ class TopicConsumer(MicroBatchJob):
             spark, f"{folder}/dead_letters", lambda rows: rows.distinct(), by_day(utc_day("appended_at"))
         )
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_messages(messages)
-
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as messages:
+        with cached(decode_messages(rows)) as messages:
             concurrently(
                 self.spark,
                 lambda: self.cleaned.upsert(delivered_ticks(messages), batch),

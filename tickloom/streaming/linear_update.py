@@ -1,19 +1,25 @@
 """Keep each symbol's linear price model current as bars are delivered."""
 
+from dataclasses import replace
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS
-from tickloom.functions.regression import MOMENTS_TYPE, fit, mean_squared_error, merge_moments, moments_of
 from tickloom.jobs.logs import log_runs
-from tickloom.models.linear import MODEL_TYPE, coefficients
+from tickloom.models.linear import COEFFICIENTS, MODEL_TYPE, coefficients
+from tickloom.models.regression import MOMENTS_TYPE, Moments, moments_of
 from tickloom.operators.cleaning import fully_priced
-from tickloom.schemas import BAR_INPUTS, BAR_PRICES
+from tickloom.schemas import BAR_INPUTS, BAR_PRICES, doubles
 from tickloom.sources.table import Batch, KeyedTable, Table
 from tickloom.streaming.job import MicroBatchJob
 
+_MODEL = ("history_rows", "new_rows", *COEFFICIENTS, "mse")
+_REFIT_TYPE = f"delivered {MOMENTS_TYPE}, history_rows bigint, new_rows bigint, {doubles(COEFFICIENTS)}, mse double"
+
 
 class LinearUpdater(MicroBatchJob):
     """Saves with each model the moments of its rows. Merging in a batch's moments equals a refit on all rows.
@@ -30,8 +36,9 @@ class LinearUpdater(MicroBatchJob):
     def start_from(self, history: DataFrame) -> Self:
         """Fit the first models, unless saved ones exist."""
         if not self.models.exists():
-            first = _moments_per_symbol(fully_priced(history), "history")
-            self.models.upsert(self._fitted(first.withColumn("delivered", F.lit(None).cast(MOMENTS_TYPE))))
+            nothing_new = dict.fromkeys(("delivered", "arrived"), F.lit(None).cast(MOMENTS_TYPE))
+            first = _moments_per_symbol(fully_priced(history), "history").withColumns(nothing_new)
+            self.models.upsert(_refitted(first, self.min_new_rows))
         return self
 
     def prepare(self, updates: DataFrame) -> DataFrame:
@@ -39,40 +46,36 @@ class LinearUpdater(MicroBatchJob):
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         known = _moments_per_symbol(rows, "arrived").join(self.models.read(), "symbol", "left")
-        merged = merge_moments(F.col("delivered"), F.col("arrived"))
-        self.models.upsert(self._fitted(known.select("symbol", "history", merged.alias("delivered"))), batch)
+        self.models.upsert(_refitted(known, self.min_new_rows), batch)
 
-        updated = self.models.last_upserted().where(F.col("weights").isNotNull() & (F.col("new_rows") > 0))
-        samples = F.col("history_rows") + F.col("new_rows")
-        runs = updated.select("symbol", samples.alias("samples"), F.col("mse").alias("train_mse"))
+        updated = _trained(self.models.last_upserted()).where("new_rows > 0")
+        runs = updated.selectExpr("symbol", "history_rows + new_rows AS samples", "mse AS train_mse")
         log_runs(self.log, runs, MODEL_TYPE, BAR_INPUTS, batch)
 
     def read(self) -> DataFrame:
         """The current model of each symbol that has enough rows for one."""
-        models = self.models.read().where(F.col("weights").isNotNull())
-        return models.select("symbol", "history_rows", "new_rows", *coefficients(F.col("weights")), "mse")
-
-    def _fitted(self, symbols: DataFrame) -> DataFrame:
-        """Add the model to each symbol's ``history`` and ``delivered`` moments."""
-        accepted = F.when(F.col("delivered.n") >= self.min_new_rows, F.col("delivered"))
-        learned = F.col("learned")
-        return (
-            symbols.withColumn("accepted", accepted)
-            .withColumn("learned", merge_moments(F.col("history"), F.col("accepted")))
-            .withColumn("weights", fit(F.when(learned["n"] >= MIN_TRAINING_ROWS, learned)))
-            .select(
-                *symbols.columns,
-                _row_count("history").alias("history_rows"),
-                _row_count("accepted").alias("new_rows"),
-                "weights",
-                mean_squared_error(learned, F.col("weights")).alias("mse"),
-            )
-        )
+        return _trained(self.models.read()).select("symbol", *_MODEL)
 
 
 def _moments_per_symbol(bars: DataFrame, name: str) -> DataFrame:
     return bars.groupBy("symbol").agg(moments_of(BAR_PRICES).alias(name))
 
 
-def _row_count(moments: str) -> Column:
-    return F.coalesce(F.col(moments)["n"], F.lit(0))
+def _trained(models: DataFrame) -> DataFrame:
+    return models.where(F.col("history_rows") + F.col("new_rows") >= MIN_TRAINING_ROWS)
+
+
+def _refitted(symbols: DataFrame, min_new_rows: int) -> DataFrame:
+    """Merge the moments that ``arrived`` into those ``delivered`` before, and fit them with the ``history``."""
+
+    @F.arrow_udf(_REFIT_TYPE)
+    def refit(history: pa.Array, earlier: pa.Array, arrived: pa.Array) -> pa.Array:
+        past, before, new = (Moments.from_arrow(column, len(BAR_PRICES)) for column in (history, earlier, arrived))
+        delivered = before.merged(new)
+        accepted = replace(delivered, n=np.where(delivered.n >= min_new_rows, delivered.n, 0))
+        learned = past.merged(accepted)
+        weights = learned.fit()
+        model = [past.n, accepted.n, *coefficients(weights), learned.mse(weights)]
+        return pa.StructArray.from_arrays([delivered.to_arrow(), *model], ["delivered", *_MODEL])
+
+    return symbols.withColumn("refit", refit("history", "delivered", "arrived")).select("symbol", "history", "refit.*")

@@ -16,17 +16,18 @@ from tickloom.functions.clock import minutes_before
 from tickloom.functions.numeric import percent_change
 from tickloom.functions.prices import FEATURE_DEPTH, RSI_STEPS, relative_strength, trend_features
 from tickloom.operators.cleaning import priced
-from tickloom.operators.indicators import GAP_COLUMNS, with_macd
 from tickloom.operators.joins import lookup
-from tickloom.operators.latest import newest_time
-from tickloom.operators.measures import Next, Recent, RunningMax
+from tickloom.operators.latest import latest_row, newest_time
+from tickloom.operators.measures import Recent, RunningMax
 from tickloom.operators.reports import change_time
-from tickloom.operators.series import Series
+from tickloom.operators.series import Measure, Series
+from tickloom.operators.smoothing import AVERAGES, StartingAverages, with_macd
 from tickloom.session import cached, concurrently, no_rows
 from tickloom.sources.table import Batch, KeyedTable, Table
 from tickloom.streaming.job import MicroBatchJob
 
 _TICK = ("tick_id", "symbol", "ts", "current_price")
+_BOOKKEEPING = ("is_new", "is_late", "last_prices")
 
 
 class LiveSeriesJob(MicroBatchJob):
@@ -47,9 +48,13 @@ class LiveSeriesJob(MicroBatchJob):
         self.late = Table(spark, f"{folder}/late")
         self.state = KeyedTable(spark, f"{folder}/state")
 
+    def measures(self) -> dict[str, Measure]:
+        """What to measure besides the ``prices``, in the same pass."""
+        return {}
+
     @abstractmethod
-    def derive(self, series: Series) -> Series:
-        """Add the ``columns``, those in ``remembers``, and whether a tick ``emits`` a row."""
+    def derive(self, series: Series) -> DataFrame:
+        """The rows with the ``columns``, those in ``remembers``, and whether a tick ``emits`` a row."""
 
     def emit(self, results: DataFrame, batch: Batch) -> None:
         """Write the rows that the batch emits."""
@@ -62,7 +67,7 @@ class LiveSeriesJob(MicroBatchJob):
         if self.state.has(batch):
             return
         with cached(self._follow(rows)) as ticks:
-            on_time = ticks.where(~F.col("is_late"))
+            on_time = ticks.where("NOT is_late")
             results = on_time.where("emits").select("tick_id", "symbol", "ts", *self.columns)
             concurrently(
                 self.spark,
@@ -70,18 +75,19 @@ class LiveSeriesJob(MicroBatchJob):
                 lambda: self.late.append(ticks.where("is_late").select(*_TICK), batch),
             )
             # The state comes last: until it is committed, a replay starts from the same memory.
-            self.state.upsert(on_time.where(F.col("memory").isNotNull()).select("symbol", "memory"), batch)
+            memory = F.struct("ts", F.col("last_prices").alias("prices"), *self.remembers).alias("memory")
+            segment_ends = on_time.where("last_prices IS NOT NULL").select("symbol", "tick_id", memory)
+            self.state.upsert(latest_row(segment_ends, ["tick_id"]).drop("tick_id"), batch)
 
     def _follow(self, ticks: DataFrame) -> DataFrame:
-        """The ticks that are late or emit a row, and each symbol's last, which carries the new ``memory``."""
+        """The ticks that are late or emit a row, and those that end a segment, which carry their ``last_prices``."""
         arrivals = ticks.withColumn("is_new", F.lit(True)).unionByName(self._recalled(ticks), allowMissingColumns=True)
         series = Series.of(arrivals, ["is_new", "tick_id"]).measure(newest_ts=RunningMax("ts"))
         series = series.assign(is_late=F.col("ts") < F.col("newest_ts")).keyed_by("symbol", "is_late")
-        series = self.derive(series.measure(prices=Recent("current_price", self.depth), next_id=Next("tick_id")))
-        memory = F.when(F.col("next_id").isNull(), F.struct("ts", "prices", *self.remembers))
-        needed = F.col("is_new") & (F.col("is_late") | F.col("emits") | F.col("next_id").isNull())
-        columns = dict.fromkeys([*_TICK, *self.columns, "is_late", "emits"])
-        return series.rows.where(needed).select(*columns, memory.alias("memory"))
+        series = series.measure(prices=Recent("current_price", self.depth), **self.measures())
+        derived = self.derive(series.assign(last_prices=F.when(series.ends_segment(), F.col("prices"))))
+        needed = derived.where("is_new AND (is_late OR emits OR last_prices IS NOT NULL)")
+        return needed.select(*dict.fromkeys([*_TICK, *self.columns, *self.remembers, *_BOOKKEEPING, "emits"]))
 
     def _recalled(self, ticks: DataFrame) -> DataFrame:
         """The remembered prices of the batch's symbols as ticks, the last of which carries the ``memory``."""
@@ -107,8 +113,8 @@ class LiveFeatures(LiveSeriesJob):
     depth = FEATURE_DEPTH
     columns = ("price_change", "price_change_pct", "ma5", "ma10", "volatility5", "momentum")
 
-    def derive(self, series: Series) -> Series:
-        return series.assign(**trend_features(F.col("prices")), emits=F.lit(True))
+    def derive(self, series: Series) -> DataFrame:
+        return series.assign(**trend_features(F.col("prices")), emits=F.lit(True)).rows
 
 
 class LiveIndicators(LiveSeriesJob):
@@ -116,13 +122,15 @@ class LiveIndicators(LiveSeriesJob):
 
     depth = RSI_STEPS + 1
     columns = ("macd", "signal", "rsi_14")
-    remembers = dict.fromkeys(GAP_COLUMNS.values(), "double")
+    remembers = dict.fromkeys(AVERAGES, "double")
+
+    def measures(self) -> dict[str, Measure]:
+        saved = F.struct(*(f"memory.{name}" for name in AVERAGES))
+        return {"start": StartingAverages(F.when(F.col("memory").isNotNull(), saved))}
 
-    def derive(self, series: Series) -> Series:
-        prices = F.col("prices")
-        known_gaps = {span: F.col("memory")[name] for span, name in GAP_COLUMNS.items()}
-        series = series.assign(rsi_14=relative_strength(prices), emits=F.lit(True))
-        return with_macd(series, F.when(F.col("is_new"), prices[0] - prices[1]), known_gaps)
+    def derive(self, series: Series) -> DataFrame:
+        series = series.assign(rsi_14=relative_strength(F.col("prices")), emits=F.lit(True))
+        return with_macd(series, [*_TICK, *_BOOKKEEPING, "rsi_14", "emits"])
 
 
 class MoveAlerts(LiveSeriesJob):
@@ -138,10 +146,10 @@ class MoveAlerts(LiveSeriesJob):
         self.listings = listings
         self.threshold_pct = threshold_pct
 
-    def derive(self, series: Series) -> Series:
+    def derive(self, series: Series) -> DataFrame:
         previous = F.col("prices")[1]
         change = percent_change("current_price", previous)
-        return series.assign(previous_price=previous, change_pct=change, emits=F.abs(change) > self.threshold_pct)
+        return series.assign(previous_price=previous, change_pct=change, emits=F.abs(change) > self.threshold_pct).rows
 
     def emit(self, results: DataFrame, batch: Batch) -> None:
         named = lookup(results, self.listings).select("tick_id", "symbol", "company_name", *results.columns[2:])
@@ -158,9 +166,9 @@ class FeedStatus(LiveSeriesJob):
         super().__init__(spark, folder)
         self.silence_minutes = silence_minutes
 
-    def derive(self, series: Series) -> Series:
+    def derive(self, series: Series) -> DataFrame:
         changed = F.coalesce("memory.last_change_ts", change_time(F.col("prices")[1]))
-        return series.measure(last_change_ts=RunningMax(changed)).assign(emits=F.lit(False))
+        return series.measure(last_change_ts=RunningMax(changed)).assign(emits=F.lit(False)).rows
 
     def emit(self, results: DataFrame, batch: Batch) -> None:
         """Single ticks give no rows; the statuses follow from the state."""

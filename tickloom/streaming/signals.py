@@ -37,12 +37,10 @@ class SignalFlow(MicroBatchJob):
             self.models.replace(lines.select("symbol", "slope", "intercept"))
         return self
 
-    def prepare(self, polls: DataFrame) -> DataFrame:
-        no_price = F.when(is_positive("current_price"), None).otherwise("no_price")
-        return decode_polls(polls).withColumn("reason", F.coalesce("reason", no_price))
-
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(rows) as polls:
+        no_price = F.when(is_positive("current_price"), None).otherwise("no_price")
+        decoded = decode_polls(rows.repartition("poll_id")).withColumn("reason", F.coalesce("reason", no_price))
+        with cached(decoded) as polls:
             ticks = polled_ticks(polls)
             concurrently(
                 self.spark,
