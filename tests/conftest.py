@@ -6,9 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.odd_data import write_odd_data
-from tests.support import arrow_rows, sample_data, settings
-from tickloom.operators.segments import MAX_SERIES_ROWS
+from tests.odd_data import write_extreme_data, write_odd_data
+from tests.support import AS_AT_SCALE, arrow_rows, sample_data, settings
 from tickloom.schemas import DATASETS
 from tickloom.session import CHECKPOINT_DIR, build_session
 
@@ -45,6 +44,14 @@ def odd(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def extreme(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small datasets with values at the limits of their types."""
+    folder = tmp_path_factory.mktemp("extreme")
+    write_extreme_data(folder)
+    return str(folder)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Datasets without rows."""
@@ -62,8 +69,8 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: series are cut, and nothing is small enough to broadcast."""
-    with settings(spark, {MAX_SERIES_ROWS: 7, "spark.sql.autoBroadcastJoinThreshold": -1}):
+    """Make small inputs take the paths of large ones."""
+    with settings(spark, AS_AT_SCALE):
         yield
 
 

@@ -23,6 +23,10 @@ _TICK_COUNTS = {BUSY: 420, BUSY.lower(): 4, f"{BUSY} ": 3, "AA": 70, "AA.B": 31,
 _BAR_COUNTS = {BUSY: 150, "AA": 48, "FLAT": 42, "ÜBER": 29, "ONE": 1}
 _PAUSES = [timedelta(seconds=s) for s in (0, 0.000001, 1, 1, 30, 60, 60, 60, 300, 600, 600.000001, 3600, 7200, 40_000)]
 
+_EXTREME_NUMBERS = (1.7e308, -1.7e308, 1e160, 5e-324)
+_EXTREME_TIMES = (at(days=-50_000), at(days=100_000))
+_EXTREME_SYMBOLS = {"AA": "", "FLAT": "../a\0'\\\n/", "AA.B": "L" * 5_000}
+
 _BODIES = [
     *("{}", ' {"c": 5}\n', '{"c":null,"o":"7","h":"n/a","l":true,"v":[1]}', '{"C":3,"x":{"c":4},"c":1e2}', '{"c":-2}'),
     *(None, "", " ", "null", "[]", '[{"c":1}]', "7", '{"c":1', '{"c":1} x', "{}{}", "{},{}", '{"c":1}]', "{'c':1}"),
@@ -62,6 +66,24 @@ def write_odd_data(folder: Path) -> None:
         pq.write_table(arrow_rows(name, rows), folder / f"{name}.parquet")
 
 
+def write_extreme_data(folder: Path) -> None:
+    """Write the odd datasets with some values at the limits of their types, and with symbols that no market has."""
+    write_odd_data(folder)
+    rng = random.Random(8)
+
+    def extreme(name: str, value: object) -> object:
+        if name == "symbol":
+            return _EXTREME_SYMBOLS.get(value, value)
+        if name.endswith("_id"):
+            return value - 2**61 if value < 50 else value + 2**61
+        choices = {float: _EXTREME_NUMBERS, datetime: _EXTREME_TIMES}.get(type(value))
+        return rng.choice(choices) if choices and name != "appended_at" and rng.random() < 0.02 else value
+
+    for file in sorted(folder.iterdir()):
+        rows = [{name: extreme(name, value) for name, value in row.items()} for row in pq.read_table(file).to_pylist()]
+        pq.write_table(arrow_rows(file.stem, rows), file)
+
+
 def _spoiled(rng: random.Random, rows: list[dict], columns: tuple[str, ...], share: float) -> list[dict]:
     """Replace some numbers with odd ones, repeat some rows, and put all in an order of arrival with late ones."""
     rows = rows + rng.sample(rows, len(rows) // 15)

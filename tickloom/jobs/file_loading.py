@@ -2,15 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.defaults import MIN_NEW_ROWS
 from tickloom.functions.text import data_line_count
 from tickloom.operators.joins import lookup
+from tickloom.schemas import BAR_VALUES, doubles
 from tickloom.session import concurrently, materialize
 from tickloom.sources.layouts import by_symbol
 from tickloom.sources.price_files import data_lines, loadable_rows, parse_lines, price_files, rejected_lines
 from tickloom.sources.table import Table
 
+PRICES_SCHEMA = f"path string, line_no bigint, symbol string, ts timestamp, {doubles(BAR_VALUES)}"
+
 
 class PriceFileLoader:
     """Loads all price files into ``prices``. What cannot be loaded goes to ``quarantine`` or ``unreadable``."""
@@ -27,7 +31,7 @@ class PriceFileLoader:
         parsed = parse_lines(files, fill_missing)
         concurrently(
             self.spark,
-            lambda: self.prices.replace(loadable_rows(parsed)),
+            lambda: self.prices.replace(loadable_rows(parsed).to(StructType.fromDDL(PRICES_SCHEMA))),
             lambda: self.quarantine.replace(rejected_lines(parsed)),
             lambda: self.unreadable.replace(files.where(F.col("content").isNull()).drop("content")),
         )

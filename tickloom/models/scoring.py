@@ -12,7 +12,7 @@ from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Length, Next, Position
 from tickloom.operators.signals import with_current_confidence
 from tickloom.operators.splits import leading_share
-from tickloom.session import concurrently, no_rows
+from tickloom.session import concurrently, materialize, no_rows
 from tickloom.sources.layouts import by_symbol
 from tickloom.sources.table import Table
 
@@ -55,16 +55,17 @@ class TickScorer(ModelStore):
     def score(self, ticks: DataFrame, metrics: DataFrame) -> DataFrame:
         """Store a forecast for each priced tick that has a model and no forecast yet, and return all forecasts."""
         ticks, models = priced(ticks), self.usable_models()
-        scored = score_with(models, self.forecasts.absent(ticks, ["tick_id"]), metrics)
+        # Stored, the rated models have a known size, so Spark need not shuffle the ticks to find that they are few.
+        rated = materialize(with_current_confidence(models, metrics, scale=1.0))
+        scored = score_with(rated, self.forecasts.absent(ticks, ["tick_id"]))
         untrained = ticks.groupBy("symbol").agg(F.count("*").alias("ticks")).join(models, "symbol", "left_anti")
         concurrently(self.spark, lambda: self.forecasts.append(scored), lambda: self.untrained.replace(untrained))
         return self.forecasts.read()
 
 
-def score_with(models: DataFrame, ticks: DataFrame, metrics: DataFrame, confidence_scale: float = 1.0) -> DataFrame:
-    """The forecast for each priced tick whose symbol has a model, with the confidence that its metrics give."""
-    rated = with_current_confidence(models, metrics, confidence_scale)
-    return lookup(ticks.withColumns(next_move.quote_inputs()), rated, how="inner").select(
+def score_with(rated_models: DataFrame, ticks: DataFrame) -> DataFrame:
+    """The forecast for each priced tick whose symbol has a model, with that model's ``confidence``."""
+    return lookup(ticks.withColumns(next_move.quote_inputs()), rated_models, how="inner").select(
         "tick_id",
         "symbol",
         "ts",

@@ -82,7 +82,8 @@ def indicator_rows(ticks: DataFrame) -> DataFrame:
     rolling = trailing_stats(priced(ticks), WINDOW_MINUTES).select(
         "tick_id", F.col("mean").alias("rolling_mean_5min"), F.col("std").alias("rolling_std_5min")
     )
-    table = stepwise.withColumnRenamed("vwap", "volume_weighted_price").join(rolling, "tick_id")
+    # Both sides have a row per tick. Spark sizes them by their compressed files, and might broadcast one.
+    table = stepwise.withColumnRenamed("vwap", "volume_weighted_price").join(rolling.hint("merge"), "tick_id")
     return table.select("tick_id", "symbol", *INDICATORS, "next_price").dropna()
 
 

@@ -39,16 +39,19 @@ class Cuts:
     affects: Column
 
     def number(self, rows: DataFrame) -> DataFrame:
-        """Add ``SEGMENT``, which rises along each series: the number of cuts up to the row.
-
-        It is found by binary search, with one projection for each level of the search tree.
-        """
-        node, place, pivots = F.col(SEGMENT), F.col("_place"), ArrayType(self.schema)
-        rows = rows.withColumns({"_place": F.when(self.affects, F.struct(*self.schema.names)), SEGMENT: F.lit(0)})
-        for step in (2**depth for depth in reversed(range(len(self.starts).bit_length()))):
-            level = F.from_json(F.lit(f"[{','.join(self.starts[step - 1 :: 2 * step])}]"), pivots, _EXACT_TIMES)
-            rows = rows.withColumn(SEGMENT, F.shiftleft(node, 1) + F.when(place >= F.get(level, node), 1).otherwise(0))
-        return rows.drop("_place")
+        """Add ``SEGMENT``, which rises along each series: the number of cuts up to the row, found by binary search."""
+        starts = F.from_json(F.lit(f"[{','.join(self.starts)}]"), ArrayType(self.schema), _EXACT_TIMES)
+        steps = F.lit([2**power for power in reversed(range(len(self.starts).bit_length()))])
+        place = F.col("_place")
+
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(place >= F.try_element_at(starts, passed + step), passed + step).otherwise(passed)
+
+        return (
+            rows.withColumn("_place", F.when(self.affects, F.struct(*self.schema.names)))
+            .withColumn(SEGMENT, F.when(place.isNull(), 0).otherwise(F.aggregate(steps, F.lit(0), advance)))
+            .drop("_place")
+        )
 
 
 def find_cuts(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Cuts | None:

@@ -6,12 +6,13 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.sources.filesystem import FileSystem
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_MAX_NAME_BYTES = 255
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +61,15 @@ def write_folder(files: DataFrame, folder: str) -> None:
                 storage.move(draft, target)
             yield batch.select(["path"])
 
-    # Paths come from data, so they must not be able to climb out of the folder.
-    inside = F.regexp_replace("path", r"(?<![^/])\.\.(?![^/])", "%2E%2E").alias("path")
-    readable = files.where(F.col("content").isNotNull()).select(inside, "content")
+    readable = files.where(F.col("content").isNotNull()).select(_writable("path").alias("path"), "content")
     readable.mapInArrow(write, "path string").write.save(format="noop", mode="append")
+
+
+def _writable(path: str) -> Column:
+    """Paths come from data: they must neither climb out of the folder nor hold names that no file can have."""
+
+    def writable(name: Column) -> Column:
+        is_impossible = name.isin("", ".") | name.contains("\0") | (F.octet_length(name) > _MAX_NAME_BYTES)
+        return F.when(name == "..", "%2E%2E").when(is_impossible, F.sha1(name)).otherwise(name)
+
+    return F.array_join(F.transform(F.split(path, "/"), writable), "/")

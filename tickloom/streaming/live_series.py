@@ -22,7 +22,7 @@ from tickloom.operators.measures import Recent, RunningMax
 from tickloom.operators.reports import change_time
 from tickloom.operators.series import Measure, Series
 from tickloom.operators.smoothing import AVERAGES, StartingAverages, with_macd
-from tickloom.session import cached, concurrently, no_rows
+from tickloom.session import cached, concurrently
 from tickloom.sources.table import Batch, KeyedTable, Table
 from tickloom.streaming.job import MicroBatchJob
 
@@ -81,23 +81,22 @@ class LiveSeriesJob(MicroBatchJob):
 
     def _follow(self, ticks: DataFrame) -> DataFrame:
         """The ticks that are late or emit a row, and those that end a segment, which carry their ``last_prices``."""
-        arrivals = ticks.withColumn("is_new", F.lit(True)).unionByName(self._recalled(ticks), allowMissingColumns=True)
-        series = Series.of(arrivals, ["is_new", "tick_id"]).measure(newest_ts=RunningMax("ts"))
+        series = Series.of(self._after_recalled(ticks), ["is_new", "tick_id"]).measure(newest_ts=RunningMax("ts"))
         series = series.assign(is_late=F.col("ts") < F.col("newest_ts")).keyed_by("symbol", "is_late")
         series = series.measure(prices=Recent("current_price", self.depth), **self.measures())
         derived = self.derive(series.assign(last_prices=F.when(series.ends_segment(), F.col("prices"))))
         needed = derived.where("is_new AND (is_late OR emits OR last_prices IS NOT NULL)")
         return needed.select(*dict.fromkeys([*_TICK, *self.columns, *self.remembers, *_BOOKKEEPING, "emits"]))
 
-    def _recalled(self, ticks: DataFrame) -> DataFrame:
-        """The remembered prices of the batch's symbols as ticks, the last of which carries the ``memory``."""
-        if self.state.exists():
-            state = self.state.read().join(ticks.select("symbol").distinct(), "symbol", "left_semi")
-        else:
-            further = "".join(f", {name}: {kind}" for name, kind in self.remembers.items())
-            state = no_rows(self.spark, f"symbol string, memory struct<ts: timestamp, prices: array<double>{further}>")
+    def _after_recalled(self, ticks: DataFrame) -> DataFrame:
+        """The new ticks, and their symbols' remembered prices as ticks, the last of which carries the ``memory``."""
+        arrivals = ticks.withColumn("is_new", F.lit(True))
+        if not self.state.exists():
+            fields = ", ".join(f"{name}: {kind}" for name, kind in self.remembers.items())
+            return arrivals.withColumn("memory", F.lit(None).cast(f"struct<{fields}>"))
+        state = self.state.read().join(ticks.select("symbol").distinct(), "symbol", "left_semi")
         prices = state.select("symbol", "memory", F.posexplode("memory.prices").alias("age", "current_price"))
-        return prices.where(F.col("current_price").isNotNull()).select(
+        recalled = prices.where(F.col("current_price").isNotNull()).select(
             (-F.col("age")).alias("tick_id"),
             "symbol",
             "memory.ts",
@@ -105,6 +104,7 @@ class LiveSeriesJob(MicroBatchJob):
             F.lit(False).alias("is_new"),
             F.when(F.col("age") == 0, F.col("memory")).alias("memory"),
         )
+        return arrivals.unionByName(recalled, allowMissingColumns=True)
 
 
 class LiveFeatures(LiveSeriesJob):

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.defaults import SIGNAL_THRESHOLD_PCT
 from tickloom.models.scoring import TickScorer, score_with
 from tickloom.operators.cleaning import priced
-from tickloom.operators.signals import with_advice
+from tickloom.operators.signals import with_advice, with_current_confidence
 from tickloom.sources.layouts import by_symbol
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.job import MicroBatchJob
@@ -35,5 +35,5 @@ class LiveScorer(MicroBatchJob):
         return priced(ticks)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        forecasts = score_with(self.scorer.usable_models(), rows, self.metrics, confidence_scale=100.0)
-        self.advice.append(with_advice(forecasts, self.base_threshold_pct), batch)
+        models = with_current_confidence(self.scorer.usable_models(), self.metrics)
+        self.advice.append(with_advice(score_with(models, rows), self.base_threshold_pct), batch)
