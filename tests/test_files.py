@@ -4,14 +4,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import at, frame, price_rows, stop_before_commit, tuples
+from tests.support import at, frame, price_rows, settings, stop_before_commit, tuples
 from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderChangedError, HeaderPolicy, append_ticks
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.operators.files import check_tick_files
 from tickloom.sources.data_folder import read_folder, watch_folder, write_folder
 from tickloom.sources.price_files import loadable_rows, parse_lines, price_files
-from tickloom.sources.table import Table
 from tickloom.streaming.intake import FileIntake
 
 HEADER = "timestamp,symbol,current_price,open,high,low,volume"
@@ -90,7 +89,7 @@ def test_strict_validation_stops_with_the_missing_names(spark):
         check_tick_files(file_rows(spark, {"raw/aa_stock_data.csv": closes(1)}), strict=True)
 
 
-def test_appending_writes_each_file_with_one_header_and_keeps_the_others(spark, tmp_path, folder):
+def test_appending_writes_each_file_with_one_header_and_keeps_the_others(spark, tmp_path):
     existing = {
         "raw/same_stock_data.csv": f"{HEADER}\r\nold",
         "raw/other_stock_data.csv": closes(7),
@@ -99,10 +98,8 @@ def test_appending_writes_each_file_with_one_header_and_keeps_the_others(spark,
     }
     symbols = ("SAME", "same", "OTHER", "LOST", "N,EW")
     ticks = frame(spark, "ticks", [row for symbol in symbols for row in price_rows(symbol, [2.5])])
-    output = Table(spark, folder)
 
-    append_ticks(ticks, file_rows(spark, existing), output)
-    write_folder(output.read(), str(tmp_path / "out"))
+    append_ticks(ticks, file_rows(spark, existing), str(tmp_path / "out"))
 
     def line(symbol: str) -> str:
         return f"2025-03-03T15:00:00,{symbol},2.5,,,,\n"
@@ -122,25 +119,24 @@ def test_appending_writes_each_file_with_one_header_and_keeps_the_others(spark,
 
 def test_a_changed_header_can_stop_the_job_or_cost_the_history(spark, folder):
     ticks, files = frame(spark, "ticks", price_rows("AA", [1])), file_rows(spark, {"raw/aa_stock_data.csv": closes(7)})
-    output = Table(spark, folder)
 
     with pytest.raises(HeaderChangedError, match="aa_stock_data"):
-        append_ticks(ticks, files, output, HeaderPolicy.ERROR)
-    assert not output.exists()
-    report = append_ticks(ticks, files, output, HeaderPolicy.OVERWRITE)
+        append_ticks(ticks, files, folder, HeaderPolicy.ERROR)
+    assert not Path(folder).exists()
+    report = append_ticks(ticks, files, folder, HeaderPolicy.OVERWRITE)
     assert tuples(report, "action", "old_lines", "total_lines") == [("replaced", 0, 1)]
 
 
 @pytest.mark.usefixtures("as_at_scale")
 def test_a_long_file_continues_in_volumes_that_load_like_it(spark, folder):
     ticks = frame(spark, "ticks", price_rows("AA", range(1, 26)))
-    output = Table(spark, folder)
 
-    report = append_ticks(ticks, file_rows(spark, {"raw/aa_stock_data.csv": closes(0)}), output, max_new_lines=10)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
+        report = append_ticks(ticks, file_rows(spark, {"raw/aa_stock_data.csv": closes(0)}), folder, max_new_lines=10)
 
     assert tuples(report, *report.columns) == [("raw/aa_stock_data.csv", "migrated", 1, 25, 26)]
-    assert output.read().count() == 3
-    loaded = loadable_rows(parse_lines(price_files(output.read())))
+    assert len(texts_in(Path(folder))) == 3
+    loaded = loadable_rows(parse_lines(price_files(read_folder(spark, folder))))
     assert tuples(loaded, "symbol", "current_price") == [("AA", price) for price in range(26)]
 
 

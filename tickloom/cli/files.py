@@ -9,10 +9,8 @@ from tickloom.jobs.file_import import as_bars, as_ticks, price_history
 from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderPolicy, append_ticks
 from tickloom.operators.files import check_tick_files, inventory
-from tickloom.session import workspace
-from tickloom.sources.data_folder import read_folder, watch_folder, write_folder
+from tickloom.sources.data_folder import read_folder, watch_folder
 from tickloom.sources.datasets import read_dataset
-from tickloom.sources.table import Table
 from tickloom.streaming.intake import FileIntake
 
 command = Commands()
@@ -69,7 +67,5 @@ def list_files(spark: SparkSession, args: Namespace) -> None:
 )
 def append_to_files(spark: SparkSession, args: Namespace) -> None:
     """Write the data folder anew, with the ticks appended to their symbols' files."""
-    ticks, files = read_dataset(spark, args.data_dir, "ticks"), Table(spark, workspace(spark))
-    report = append_ticks(ticks, read_folder(spark, args.data_folder), files, args.on_header_change)
-    write_folder(files.read(), args.new_folder)
-    report.groupBy("action").count().show()
+    ticks, files = read_dataset(spark, args.data_dir, "ticks"), read_folder(spark, args.data_folder)
+    append_ticks(ticks, files, args.new_folder, args.on_header_change).groupBy("action").count().show()

@@ -1,19 +1,13 @@
 """Arithmetic on prices in which NaN, infinity and division by zero all end as null."""
 
 import math
-import operator
-from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
-
+from tickloom.functions.columns import as_column
 
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
+_DECIMAL = r"\A[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def is_finite(value: Column | str) -> Column:
@@ -60,13 +54,3 @@ def clamp(value: Column, low: float, high: float) -> Column:
 def squared(value: Column) -> Column:
     """The square, by multiplication, which is several times faster than ``pow``."""
     return value * value
-
-
-def total(terms: Iterable[Column]) -> Column:
-    """The sum of several columns; null if any is."""
-    return reduce(operator.add, terms)
-
-
-def all_of(conditions: Iterable[Column]) -> Column:
-    """The conjunction of several conditions."""
-    return reduce(operator.and_, conditions)

@@ -10,7 +10,8 @@ from itertools import pairwise
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import percent_change, squared, total
+from tickloom.functions.columns import total
+from tickloom.functions.numeric import percent_change, squared
 
 FEATURE_DEPTH = 10
 RSI_STEPS = 14

@@ -5,6 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.columns import evaluated_once
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -12,11 +14,6 @@ _STRICT_JSON = {
 }
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select a costly expression so that filters on it are not pushed below it, where each would repeat it."""
-    return F.explode(F.array(value))
-
-
 def with_json_object(rows: DataFrame, name: str, text: Column | str, keys: Iterable[str]) -> DataFrame:
     """Add as ``name`` the given top-level keys as a struct of variants; null unless ``text`` is one JSON object.
 

@@ -1,5 +1,10 @@
-"""Append ticks to each symbol's CSV file."""
+"""Append ticks to each symbol's CSV file.
 
+No file is ever assembled in memory. Its header, its old lines and its new lines are rows, *pieces*, that all tasks
+share the work on. Spark then sorts the pieces by file, and the writer streams them out.
+"""
+
+from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -7,18 +12,20 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import iso_text
 from tickloom.functions.numeric import finite
-from tickloom.functions.text import data_line_count, field_names, header_line, text_lines
+from tickloom.functions.text import data_line_count, field_names, header_line
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Position
 from tickloom.operators.series import Series
-from tickloom.schemas import COLLECTOR_HEADER, COLLECTOR_NAMES, FILE_COLUMNS, SHORT_NAMES
-from tickloom.sources.price_files import main_tick_path
-from tickloom.sources.table import Table
+from tickloom.schemas import COLLECTOR_HEADER, COLLECTOR_NAMES, SHORT_NAMES
+from tickloom.session import materialize
+from tickloom.sources.data_folder import write_folder
+from tickloom.sources.price_files import block_lines, line_blocks, main_tick_path
 
 MAX_NEW_LINES_PER_FILE = 250_000
 
 _HEADER = ",".join(COLLECTOR_HEADER)
 _MEANINGS = {**COLLECTOR_NAMES, **{short: COLLECTOR_NAMES[full] for full, short in SHORT_NAMES.items()}}
+_OPENING, _OLD_LINES, _NEW_LINES = range(3)
 
 
 class HeaderPolicy(StrEnum):
@@ -36,129 +43,141 @@ class HeaderChangedError(ValueError):
 def append_ticks(
     ticks: DataFrame,
     files: DataFrame,
-    output: Table,
+    new_folder: str,
     policy: HeaderPolicy = HeaderPolicy.MERGE,
     max_new_lines: int = MAX_NEW_LINES_PER_FILE,
 ) -> DataFrame:
-    """Store in ``output`` the data folder as it is with the ticks appended, and report on each file that got any.
+    """Write ``files`` into ``new_folder`` with the ticks appended, and report on each file that got any.
 
-    One task writes one file, so a symbol's lines beyond ``max_new_lines`` continue in further volumes, named
-    after their first tick and each with a header of its own. The report counts them with the main file.
+    One task writes one file, so a symbol's lines beyond ``max_new_lines`` continue in further volumes, each with a
+    header of its own. The report counts them with the main file.
     """
-    volumes = _volumes(ticks, max_new_lines)
-    existing = files.select("path", "content", F.lit(0).alias("volume"), F.lit(True).alias("exists"))
-    other_header = "replaced" if HeaderPolicy(policy) is HeaderPolicy.OVERWRITE else "migrated"
-    content, action = F.col("content"), F.col("action")
-    planned = lookup(volumes, existing, ["path", "volume"]).withColumn(
-        "action",
-        F.when(F.col("exists").isNull(), "created")
-        .when(content.isNull() | (content == ""), "replaced")
-        .when(header_line(content) == _HEADER, "appended")
-        .otherwise(other_header),
-    )
-    if policy == HeaderPolicy.ERROR and (changed := planned.where(action == "migrated").select("path").first()):
+    ticks = ticks.withColumn("path", main_tick_path("symbol"))
+    changes = materialize(_planned_changes(ticks, files, HeaderPolicy(policy)))
+    if policy == HeaderPolicy.ERROR and (changed := changes.where("action = 'migrated'").first()):
         raise HeaderChangedError(f"The header of {changed.path} is not {_HEADER}")
 
-    untouched = files.select(*FILE_COLUMNS).join(
-        ticks.select(main_tick_path("symbol").alias("path")).distinct(), "path", "left_anti"
+    existing = files.select("path", "content").join(changes, "path", "left")
+    pieces = (
+        _headers(changes, max_new_lines)
+        .union(_kept_contents(existing))
+        .union(_migrated_lines(existing))
+        .union(_new_lines(ticks, changes, max_new_lines))
     )
-    output.replace(_written_files(planned).unionByName(untouched, allowMissingColumns=True))
-    return (
-        output.read()
-        .where(F.col("change").isNotNull())
-        .groupBy(F.col("change.path").alias("path"))
-        .agg(
-            F.min_by("change.action", "change.volume").alias("action"),
-            F.sum("change.old_lines").alias("old_lines"),
-            F.sum("change.new_lines").alias("new_lines"),
-            F.sum(data_line_count(content)).alias("total_lines"),
-        )
+    stamp, volume = f"{datetime.now(UTC):%Y%m%d%H%M%S%f}", F.col("volume")
+    further_volume = F.regexp_replace("path", F.lit(r"csv\z"), F.format_string(f"{stamp}-%09d.csv", volume))
+    in_order = (
+        pieces.repartition("path", "volume")
+        .sortWithinPartitions("path", "volume", "section", "number")
+        .select(F.when(volume == 0, F.col("path")).otherwise(further_volume).alias("path"), "content")
     )
+    written = write_folder(in_order.union(existing.where("action IS NULL").select("path", "content")), new_folder)
 
-
-def _volumes(ticks: DataFrame, max_lines: int) -> DataFrame:
-    """The new ``lines`` of each file in order of arrival, at most ``max_lines`` to a row."""
-    fields = F.array(
-        iso_text("ts"),
-        F.translate("symbol", ",\r\n", "   "),
-        *(finite(name).cast("string") for name in COLLECTOR_NAMES),
-    )
-    lines = ticks.select(main_tick_path("symbol").alias("path"), "tick_id", _joined(fields, ",").alias("line"))
-    numbered = Series.of(lines, ["tick_id"], key=["path"]).measure(position=Position()).rows
-    return numbered.groupBy("path", F.floor((F.col("position") - 1) / max_lines).alias("volume")).agg(
-        F.min("tick_id").alias("first_tick"),
-        F.sort_array(F.collect_list(F.struct("tick_id", "line")))["line"].alias("lines"),
-    )
+    main_path = F.regexp_replace("path", rf"{stamp}-\d+\.csv\z", "csv").alias("path")
+    totals = written.groupBy(main_path).agg(F.sum("data_lines").alias("total_lines"))
+    return changes.select("path", "action", "old_lines", "new_lines").join(totals, "path")
 
 
-def _written_files(planned: DataFrame) -> DataFrame:
-    """Each planned volume as a file, with an account of the ``change``."""
-    old, lines, action = F.col("content"), F.col("lines"), F.col("action")
-    content = (
-        F.when(action == "appended", F.concat(old, F.when(old.endswith("\n"), "").otherwise("\n"), _text(lines)))
-        .when(action == "migrated", _migrated_text())
-        .otherwise(F.concat(F.lit(f"{_HEADER}\n"), _text(lines)))
-    )
-    further_volume = F.regexp_replace("path", F.lit(r"csv\z"), F.format_string("%d.csv", "first_tick"))
-    change = F.struct(
+def _planned_changes(ticks: DataFrame, files: DataFrame, policy: HeaderPolicy) -> DataFrame:
+    """One row per file that gets ticks: the ``action`` to take, its numbers of lines, and its columns."""
+    content, action = F.col("content"), F.col("action")
+    existing = files.select(
         "path",
-        "volume",
-        "action",
-        F.when(action.isin("appended", "migrated"), data_line_count(old)).otherwise(0).alias("old_lines"),
-        F.size(lines).alias("new_lines"),
+        F.when(content.isNull() | (content == ""), "replaced")
+        .when(header_line(content) == _HEADER, "appended")
+        .otherwise("replaced" if policy is HeaderPolicy.OVERWRITE else "migrated")
+        .alias("action"),
+        header_line(content).alias("old_header"),
+        data_line_count(content).alias("old_lines"),
     )
-    written = _with_merged_header(planned).select(
-        F.when(F.col("volume") == 0, F.col("path")).otherwise(further_volume).alias("path"),
-        F.current_timestamp().alias("modified_at"),
-        content.alias("content"),
-        change.alias("change"),
+    targets = ticks.groupBy("path").agg(F.count("*").alias("new_lines")).join(existing, "path", "left")
+    keeps_lines = action.isin("appended", "migrated")
+    return _with_merged_header(
+        targets.withColumns(
+            {
+                "action": F.coalesce(action, F.lit("created")),
+                "old_header": F.when(keeps_lines, F.col("old_header")).otherwise(_HEADER),
+                "old_lines": F.when(keeps_lines, F.col("old_lines")).otherwise(0),
+            }
+        )
     )
-    return written.withColumn("size_bytes", F.octet_length("content").cast("bigint")).select(*FILE_COLUMNS, "change")
 
 
-def _with_merged_header(planned: DataFrame) -> DataFrame:
-    """Add the ``added`` column names, and from which field old and new lines fill the columns that they lack.
+def _with_merged_header(changes: DataFrame) -> DataFrame:
+    """Add the ``new_header``, the fields that extend an old line and the fields that make up a new one.
 
     Columns that mean the same, such as ``close`` and ``current_price``, are both filled in every line, so that
     a loader finds the whole history under either name.
     """
     meanings = F.create_map(*(F.lit(text) for pair in _MEANINGS.items() for text in pair))
     collector = F.lit(list(COLLECTOR_HEADER))
-    names = field_names(header_line("content"))
+    names = field_names("old_header")
 
     def places(wanted: Column, among: Column) -> Column:
         return F.transform(wanted, lambda name: F.array_position(among, name).cast("int") - 1)
 
-    return planned.withColumns(
+    return changes.withColumns(
         {
             "added": F.array_except(collector, names),
             "meant": F.transform(names, lambda name: F.coalesce(meanings[F.lower(name)], F.lower(name))),
         }
     ).withColumns(
         {
+            "new_header": F.concat_ws(",", "old_header", "added"),
             "old_places": places(F.col("added"), F.col("meant")),
             "new_places": places(F.concat("meant", "added"), collector),
         }
     )
 
 
-def _migrated_text() -> Column:
-    def picked(line: Column, places: str) -> Column:
-        return F.transform(places, lambda place: F.get(F.split(line, ","), place))
+def _pieces(rows: DataFrame, section: int, content: Column, volume: Column | int = 0, number: str = "") -> DataFrame:
+    """Each row as a piece of text, with where in which file it goes."""
+    return rows.select(
+        "path",
+        F.lit(volume).cast("bigint").alias("volume"),
+        F.lit(section).alias("section"),
+        (F.col(number) if number else F.lit(0)).cast("bigint").alias("number"),
+        content.alias("content"),
+    )
 
-    old_lines = F.filter(text_lines("content"), lambda line, index: (index > 0) & (line != ""))
-    return _text(
-        F.concat(
-            F.array(F.concat_ws(",", header_line("content"), "added")),
-            F.transform(old_lines, lambda line: _joined(F.array_prepend(picked(line, "old_places"), line), ",")),
-            F.transform("lines", lambda line: _joined(picked(line, "new_places"), ",")),
-        )
+
+def _headers(changes: DataFrame, max_new_lines: int) -> DataFrame:
+    volumes = F.explode(F.sequence(F.lit(0), _volume_of("new_lines", max_new_lines)))
+    opened = changes.withColumn("volume", volumes).where("volume > 0 OR action != 'appended'")
+    return _pieces(opened, _OPENING, _line(F.array("new_header")), F.col("volume"))
+
+
+def _kept_contents(existing: DataFrame) -> DataFrame:
+    content = F.col("content")
+    line_end = F.when(content.endswith("\n"), "").when(content.endswith("\r"), "\r\n").otherwise("\n")
+    return _pieces(existing.where("action = 'appended'"), _OPENING, F.concat(content, line_end))
+
+
+def _migrated_lines(existing: DataFrame) -> DataFrame:
+    blocks = line_blocks(existing.where("action = 'migrated'").select("path", "content", "old_places"))
+    lines = block_lines(blocks).withColumn("fields", F.split("line", ","))
+    return _pieces(lines, _OLD_LINES, _line(F.concat("fields", _fields_at("old_places"))), number="line_no")
+
+
+def _new_lines(ticks: DataFrame, changes: DataFrame, max_new_lines: int) -> DataFrame:
+    fields = F.array(
+        iso_text("ts"),
+        F.regexp_replace("symbol", r"[,\r\n]", " "),
+        *(finite(name).cast("string") for name in COLLECTOR_NAMES),
     )
+    numbered = Series.of(ticks, ["tick_id"], key=["path"]).measure(position=Position()).assign(fields=fields).rows
+    lines = lookup(numbered, changes.where("action = 'migrated'").select("path", "new_places"), ["path"])
+    line = _line(F.coalesce(_fields_at("new_places"), "fields"))
+    return _pieces(lines, _NEW_LINES, line, _volume_of("position", max_new_lines), "position")
+
+
+def _volume_of(line_number: str, max_new_lines: int) -> Column:
+    return F.floor((F.col(line_number) - 1) / max_new_lines)
 
 
-def _joined(parts: Column, separator: str) -> Column:
-    return F.array_join(parts, separator, null_replacement="")
+def _fields_at(places: str) -> Column:
+    return F.transform(places, lambda place: F.get("fields", place))
 
 
-def _text(lines: Column) -> Column:
-    return F.concat(_joined(lines, "\n"), F.lit("\n"))
+def _line(fields: Column) -> Column:
+    return F.concat(F.array_join(fields, ",", null_replacement=""), F.lit("\n"))

@@ -5,7 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import all_of, finite, is_finite, is_positive
+from tickloom.functions.columns import all_of
+from tickloom.functions.numeric import finite, is_finite, is_positive
 from tickloom.operators.latest import earliest_row
 from tickloom.schemas import BAR_PRICES, BAR_VALUES, SHORT_NAMES
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day
-from tickloom.functions.numeric import all_of
+from tickloom.functions.columns import all_of, evaluated_once
 from tickloom.functions.prices import FEATURE_DEPTH, range_features, trend_features
 from tickloom.operators.cleaning import finite_numbers
 from tickloom.operators.measures import Length, Recent
@@ -51,7 +51,8 @@ def bar_samples(bars: DataFrame, order: Sequence[str] = BAR_ORDER) -> Series:
     """
     features = with_features(Series.of(finite_numbers(bars), order), bars=Length())
     # With a bar's own values present, these two features are the only ones that can be null on their own.
-    return features.where(all_of(F.col(name).isNotNull() for name in (*BAR_VALUES, "ma10", "price_change_pct")))
+    complete = all_of(F.col(name).isNotNull() for name in (*BAR_VALUES, "ma10", "price_change_pct"))
+    return features.assign(is_complete=evaluated_once(complete)).where(F.col("is_complete"))
 
 
 def feature_matrix(bars: DataFrame) -> DataFrame:

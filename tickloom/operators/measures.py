@@ -3,7 +3,7 @@
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import as_column
+from tickloom.functions.columns import as_column
 from tickloom.functions.spread import merge_all_spreads, merge_spreads, spread_of
 from tickloom.operators.series import ENDS_SEGMENT, ROW, ROW_FROM_END, Measure, Series
 

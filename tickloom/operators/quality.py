@@ -14,7 +14,7 @@ from tickloom.functions.clock import (
     trading_day,
     utc_day,
 )
-from tickloom.functions.numeric import all_of, total
+from tickloom.functions.columns import all_of, total
 from tickloom.operators.cleaning import finite_numbers
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Previous, RunningMax, RunningSum

@@ -7,7 +7,6 @@ from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderPolicy, append_ticks
 from tickloom.operators.files import check_tick_files, inventory, resume_points
 from tickloom.session import workspace
-from tickloom.sources.data_folder import write_folder
 from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
 from tickloom.sources.price_files import parse_lines, price_files, rejected_lines
 from tickloom.sources.table import Table
@@ -51,10 +50,7 @@ def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_tick_files(spark: SparkSession, data_dir: str, policy: HeaderPolicy = HeaderPolicy.MERGE) -> DataFrame:
     """Write the data folder anew with the ticks appended to their symbols' files, and report on each of those."""
-    files = Table(spark, workspace(spark))
-    report = append_ticks(*read_datasets(spark, data_dir, "ticks", "data_files"), files, policy)
-    write_folder(files.read(), workspace(spark))
-    return report
+    return append_ticks(*read_datasets(spark, data_dir, "ticks", "data_files"), workspace(spark), policy)
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,6 @@ TICK_COLUMNS = ("tick_id", "symbol", "ts", *TICK_VALUES)
 BAR_INPUTS = ("prev_close_price", "open_price", "high_price", "low_price")
 BAR_PRICES = (*BAR_INPUTS, "current_price")
 BAR_VALUES = (*BAR_PRICES, "volume")
-FILE_COLUMNS = ("path", "modified_at", "size_bytes", "content")
 
 # Ids rise with arrival, so they settle the order of rows with equal times.
 TICK_ORDER = ("ts", "tick_id")

@@ -1,17 +1,24 @@
 """A data folder on disk as rows of ``path``, ``modified_at``, ``size_bytes`` and ``content``, and back."""
 
+import hashlib
 import posixpath
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.session import materialize
 from tickloom.sources.filesystem import FileSystem
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_DATA_LINE_START = re.compile(r"\n(?!\r?\n|\Z)")
 _MAX_NAME_BYTES = 255
 
 
@@ -40,36 +47,55 @@ def _as_files(binary_files: DataFrame) -> DataFrame:
     )
 
 
-def write_folder(files: DataFrame, folder: str) -> None:
-    """Have the executors write the files that have content into a new data folder.
+def write_folder(files: DataFrame, folder: str) -> DataFrame:
+    """Have the executors write the files that have content into a new data folder, and count their ``data_lines``.
 
-    Spark's own writers choose their file names, so this goes through Arrow's file systems: ``folder`` is an
-    absolute path or a ``file``, ``hdfs``, ``s3`` or ``gs`` address. A retried task writes the same files again.
+    Consecutive rows with one ``path`` are pieces of one file, each ending with a whole line. Spark's own writers
+    choose their file names, so this goes through Arrow's file systems: ``folder`` is a local path or a ``file``,
+    ``hdfs``, ``s3a`` or ``gs`` address. A file appears whole or not at all, and a retried task writes it again.
     """
-    if FileSystem(files.sparkSession, folder).count("."):
+    target = FileSystem(files.sparkSession, folder)
+    if target.count("."):
         raise FileExistsError(f"{folder} is not empty")
+    address = target.address.replace("s3a://", "s3://")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = fs.FileSystem.from_uri(folder.replace("s3a://", "s3://"))
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                target = f"{root}/{path}"
-                draft = f"{posixpath.dirname(target)}/.{uuid.uuid4().hex}"
-                storage.create_dir(posixpath.dirname(target))
-                with storage.open_output_stream(draft) as stream:
-                    stream.write(content.as_buffer())
-                storage.move(draft, target)
-            yield batch.select(["path"])
-
-    readable = files.where(F.col("content").isNotNull()).select(_writable("path").alias("path"), "content")
-    readable.mapInArrow(write, "path string").write.save(format="noop", mode="append")
-
-
-def _writable(path: str) -> Column:
+        storage, root = fs.FileSystem.from_uri(address)
+        written = (
+            {"path": path, "data_lines": _write_file(storage, f"{root}/{_writable(path)}", map(itemgetter(1), texts))}
+            for path, texts in groupby(_texts(batches), itemgetter(0))
+        )
+        return (pa.RecordBatch.from_pylist(rows) for rows in batched(written, 10_000))
+
+    readable = files.where(F.col("content").isNotNull()).select("path", "content")
+    return materialize(readable.mapInArrow(write, "path string, data_lines bigint"))
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+    """The paths and contents, with each batch's consecutive pieces of one file joined."""
+    for batch in batches:
+        runs, content = pc.run_end_encode(batch["path"]), batch["content"]
+        pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], content)
+        yield from zip(runs.values.to_pylist(), pc.binary_join(pieces, pa.scalar("", content.type)).to_pylist())
+
+
+def _write_file(storage: fs.FileSystem, path: str, texts: Iterable[str]) -> int:
+    draft, data_lines, line_end = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}", 0, ""
+    storage.create_dir(posixpath.dirname(path))
+    with storage.open_output_stream(draft) as stream:
+        for text in texts:
+            stream.write(text.encode())
+            data_lines, line_end = data_lines + len(_DATA_LINE_START.findall(line_end + text)), "\n"
+    storage.move(draft, path)
+    return data_lines
+
+
+def _writable(path: str) -> str:
     """Paths come from data: they must neither climb out of the folder nor hold names that no file can have."""
 
-    def writable(name: Column) -> Column:
-        is_impossible = name.isin("", ".") | name.contains("\0") | (F.octet_length(name) > _MAX_NAME_BYTES)
-        return F.when(name == "..", "%2E%2E").when(is_impossible, F.sha1(name)).otherwise(name)
+    def writable(name: str) -> str:
+        if name in ("", ".") or "\0" in name or len(name.encode()) > _MAX_NAME_BYTES:
+            return hashlib.sha256(name.encode()).hexdigest()
+        return "%2E%2E" if name == ".." else name
 
-    return F.array_join(F.transform(F.split(path, "/"), writable), "/")
+    return "/".join(map(writable, path.split("/")))

@@ -13,6 +13,11 @@ class FileSystem:
         self._root = self._new_path(root)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The full URI of the root, in which even a relative path names its file system."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def _path(self, relative: str):
         return self._new_path(self._root, relative)
 

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.numeric import as_column
+from tickloom.functions.columns import as_column
 
 SYMBOL_BUCKETS = 16
 

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import iso_text, parse_utc
+from tickloom.functions.columns import evaluated_once
 from tickloom.functions.numeric import finite
-from tickloom.functions.text import evaluated_once, json_number, json_string, with_json_object
+from tickloom.functions.text import json_number, json_string, with_json_object
 from tickloom.operators.latest import earliest_row
 from tickloom.schemas import COLLECTOR_HEADER, COLLECTOR_NAMES, TICK_VALUES
 

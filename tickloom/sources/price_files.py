@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import parse_utc
+from tickloom.functions.columns import evaluated_once
 from tickloom.functions.numeric import parse_number
-from tickloom.functions.text import evaluated_once, field_names, header_line, text_lines
+from tickloom.functions.text import field_names, header_line, text_lines
 from tickloom.schemas import BAR_VALUES, SHORT_NAMES
 
 _PRICE_FILE = r"\Araw/([^/_]+)_[^/]*\.csv\z"
