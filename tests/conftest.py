@@ -14,9 +14,9 @@ from tickloom.session import CHECKPOINT_DIR, build_session
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a time zone that is neither UTC nor the market's, on which no result may depend."""
+    """A session that retries tasks, in a time zone that is neither UTC nor the market's: no result may depend on it."""
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",

@@ -3,11 +3,12 @@
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_rows, bar_rows, price_rows, random_walk, read_pandas, tuples
+from tests.support import arrow_rows, assert_same_rows, bar_rows, price_rows, random_walk, read_pandas, tuples
 from tickloom.cli import build_parser, main
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.plans import catalog
 from tickloom.sources.table import Table
+from tickloom.streaming.windows import FeedSessions
 
 
 @pytest.fixture
@@ -53,6 +54,19 @@ def test_collect_then_consume_then_expire(spark, run, odd, folder):
     assert report == f"{collected - store.read().count()} ticks expired\n" != "0 ticks expired\n"
 
 
+def test_a_backlog_is_worked_off_in_batches(spark, run, odd, tmp_path, folder):
+    ticks = pq.read_table(f"{odd}/ticks.parquet")
+    (tmp_path / "ticks.parquet").mkdir()
+    for number, rows in enumerate((ticks[:200], ticks[200:])):
+        pq.write_table(rows, tmp_path / f"ticks.parquet/{number}.parquet")
+
+    run("follow", tmp_path, folder, "sessions", "--once", "--max-batch-bytes", 1)
+
+    job = FeedSessions(spark, folder)
+    assert job.table.version == 2
+    assert_same_rows(job.read(), catalog()["stream_feed_sessions"](spark, odd))
+
+
 def test_back_up_then_restore_then_recover(spark, run, odd, folder):
     run("back-up", odd, f"{folder}/backup")
     run("restore", f"{folder}/backup", f"{folder}/ticks")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import (
     assert_same_rows,
+    at,
     bar_rows,
     frame,
     least_squares,
@@ -23,6 +24,7 @@ from tests.support import (
 )
 from tickloom.models import returns
 from tickloom.models.forest import ForestTrainer
+from tickloom.models.indicator import IndicatorTrainer
 from tickloom.models.linear import COEFFICIENTS, LinearTrainer
 from tickloom.models.networks import Descent, LinearNetwork, RecurrentNetwork
 from tickloom.models.scoring import TickScorer
@@ -268,6 +270,35 @@ def test_missing_and_malformed_models_count_as_not_trained(spark, folder):
     assert untrained() == ""
 
 
+def bouncing_ticks(symbol: str, count: int) -> list[dict]:
+    """Prices that bounce between bid and ask, so that each change foretells the next."""
+    prices = 100 + 0.5 * (np.arange(count) % 2) + np.random.default_rng(count).normal(0, 0.01, count)
+    return [tick | {"volume": 10.0} for tick in price_rows(symbol, prices)]
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_the_indicator_model_beats_assuming_no_change_on_later_ticks(spark, folder):
+    odd_ticks = price_rows("BOUNCE", [None, math.nan, 0.0]) + price_rows("NO VOLUME", random_walk(90))
+    trainer = IndicatorTrainer(spark, folder)
+
+    (run,) = trainer.train(frame(spark, "ticks", bouncing_ticks("BOUNCE", 400) + odd_ticks)).collect()
+
+    assert (run.symbol, run.samples, run.test_direction_accuracy) == ("BOUNCE", 400 - 14 - 1, 1.0)
+    assert run.test_mse < 0.01 * 0.5**2
+
+
+def test_only_symbols_that_are_due_are_retrained_and_only_once(spark, folder):
+    accuracies = {"GOOD": 0.99, "POOR": 0.5}
+    ticks = frame(spark, "ticks", [tick for symbol in ("GOOD", "POOR", "NEW") for tick in bouncing_ticks(symbol, 99)])
+    runs = [{"symbol": name, "ts": at(minutes=90), "test_direction_accuracy": hit} for name, hit in accuracies.items()]
+    trainer = IndicatorTrainer(spark, folder)
+
+    first, second = (trainer.retrain_due(ticks, frame(spark, "training_log", runs)) for _ in range(2))
+
+    assert tuples(first, "symbol", "enough_new", "low_accuracy") == [("NEW", True, False), ("POOR", False, True)]
+    assert second.isEmpty()
+
+
 def return_examples(data_dir: str, length: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Inputs, nearest return first, and targets of each part."""
     parts = {"train": [], "validation": [], "test": []}

@@ -1,18 +1,26 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed input."""
 
 import re
+from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import settings
+from tests.support import settings, tuples
+from tickloom.operators.indicators import indicator_rows
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Position
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.series import Series
 from tickloom.plans import catalog
-from tickloom.session import CHECKPOINT_DIR, materialize
+from tickloom.session import CHECKPOINT_DIR, materialize, workspace
+from tickloom.sources.data_folder import write_folder
+from tickloom.sources.datasets import read_dataset
+from tickloom.sources.layouts import SYMBOL_BUCKETS
+from tickloom.sources.table import Table
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
@@ -72,5 +80,40 @@ def test_segments_are_spread_even_if_the_rows_come_gathered_by_symbol(spark, ske
     assert max(task.rows for task in tasks) < 75_000
 
 
+def test_the_indicator_table_broadcasts_no_ticks(spark, sample, plan_of):
+    assert "Broadcast" not in plan_of(indicator_rows(read_dataset(spark, sample, "ticks")))
+
+
+@pytest.mark.parametrize("name, most_files", [("collect_quotes", SYMBOL_BUCKETS), ("stream_tick_features", 1)])
+def test_a_small_micro_batch_gives_few_files_on_a_large_cluster(spark, odd, name, most_files):
+    with settings(spark, {"spark.sql.shuffle.partitions": 500}):
+        assert len(catalog()[name](spark, odd).inputFiles()) <= most_files
+
+
+def test_a_task_that_dies_midway_is_retried_without_doubling_rows(spark, folder):
+    def die_in_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    files = spark.range(0, 50_000, 1, 2).selectExpr("concat('raw/', id DIV 25000) AS path", "'line\\n' AS content")
+    flaky, table = files.mapInArrow(die_in_first_attempt, files.schema), Table(spark, f"{folder}/table")
+
+    table.append(flaky)
+    written = write_folder(flaky, f"{folder}/files")
+
+    assert table.read().count() == 50_000
+    assert tuples(written, "path", "data_lines") == [("raw/0", 24_999), ("raw/1", 24_999)]
+    assert Path(folder, "files/raw/1").read_text() == "line\n" * 25_000
+
+
+def test_a_cluster_must_name_a_shared_folder():
+    spark = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    spark.sparkContext.master = "yarn"
+
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        workspace(spark)
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(spark.range(3)).inputFiles())

@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.sources.datasets import stream_dataset
 from tickloom.streaming.job import StreamJob
 
 Argument = tuple[str, dict[str, Any]]
@@ -40,15 +41,26 @@ def flag(name: str, meaning: str) -> Argument:
 
 DATA_DIR = argument("data_dir", "folder of the input datasets")
 OUTPUT = argument("output", "folder for the job's tables; a later run goes on from there")
-STREAMING = (
+TRIGGER = (
     argument("--interval", "seconds between looks for new input (mostly 60)", type=float),
     flag("--once", "catch up with the input and stop"),
 )
+STREAMING = (*TRIGGER, argument("--max-batch-bytes", "work off a backlog of files in batches of this size", type=int))
 
 
 def run_stream(job: StreamJob, args: Namespace, *streams: DataFrame) -> None:
-    """Run a job as the ``STREAMING`` arguments say."""
+    """Run a job as the ``TRIGGER`` arguments say."""
     if args.once:
         job.catch_up(*streams)
     else:
         job.start(*streams, interval_seconds=args.interval).awaitTermination()
+
+
+def source_options(args: Namespace) -> dict[str, str]:
+    """What the ``STREAMING`` arguments tell Spark's file source."""
+    return {"maxBytesPerTrigger": str(args.max_batch_bytes)} if args.max_batch_bytes else {}
+
+
+def follow_datasets(job: StreamJob, args: Namespace, *names: str) -> None:
+    """Run a job on the files that appear in datasets of the ``DATA_DIR``."""
+    run_stream(job, args, *(stream_dataset(job.spark, args.data_dir, name, **source_options(args)) for name in names))

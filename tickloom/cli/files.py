@@ -4,7 +4,7 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from tickloom.cli.arguments import DATA_DIR, OUTPUT, STREAMING, Commands, argument, flag, run_stream
+from tickloom.cli.arguments import DATA_DIR, OUTPUT, STREAMING, Commands, argument, flag, run_stream, source_options
 from tickloom.jobs.file_import import as_bars, as_ticks, price_history
 from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderPolicy, append_ticks
@@ -44,7 +44,7 @@ def ingest_files(spark: SparkSession, args: Namespace) -> None:
 @command(_DATA_FOLDER, OUTPUT, *STREAMING)
 def watch_files(spark: SparkSession, args: Namespace) -> None:
     """Store the lines of each price file that appears."""
-    run_stream(FileIntake(spark, args.output), args, watch_folder(spark, args.data_folder))
+    run_stream(FileIntake(spark, args.output), args, watch_folder(spark, args.data_folder, **source_options(args)))
 
 
 @command(_DATA_FOLDER, flag("--strict", "stop at a file that lacks columns"))

@@ -5,8 +5,9 @@ from argparse import Namespace
 from pyspark.sql import SparkSession
 
 from tickloom import defaults
-from tickloom.cli.arguments import DATA_DIR, OUTPUT, STREAMING, Commands, argument, flag, run_stream
+from tickloom.cli.arguments import DATA_DIR, OUTPUT, STREAMING, Commands, argument, flag, follow_datasets
 from tickloom.models.forest import ForestTrainer
+from tickloom.models.indicator import IndicatorTrainer
 from tickloom.models.linear import LinearTrainer
 from tickloom.models.networks import Descent, LinearNetwork, RecurrentNetwork
 from tickloom.models.scoring import TickScorer
@@ -14,7 +15,7 @@ from tickloom.models.sequence import SequenceTrainer
 from tickloom.models.shards import ShardLearner
 from tickloom.operators.cleaning import priced
 from tickloom.operators.signals import advice_on_next_close
-from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
+from tickloom.sources.datasets import read_dataset, read_datasets
 from tickloom.sources.table import Table
 from tickloom.streaming.continuous import ContinuousTrainer
 from tickloom.streaming.linear_update import LinearUpdater
@@ -25,6 +26,11 @@ from tickloom.streaming.signals import SignalFlow
 command = Commands()
 
 _NETWORKS = {"sequence": LinearNetwork(), "lstm": RecurrentNetwork()}
+_OTHER_TRAINERS = {
+    "linear": (LinearTrainer, "daily_bars"),
+    "forest": (ForestTrainer, "ticks"),
+    "indicator": (IndicatorTrainer, "ticks"),
+}
 _MODELS = argument("models", "folder of the saved models")
 _FORCE = flag("--force", "train symbols that have a saved model too")
 _THRESHOLD = argument("--threshold", "forecast move in percent", default=defaults.SIGNAL_THRESHOLD_PCT)
@@ -42,24 +48,29 @@ def _sequence_trainer(spark: SparkSession, args: Namespace, descent: Descent = D
 @command(
     DATA_DIR,
     _MODELS,
-    argument("--model", "the forecaster", choices=[*_NETWORKS, "linear", "forest"], default="lstm"),
+    argument("--model", "the forecaster", choices=[*_NETWORKS, *_OTHER_TRAINERS], default="lstm"),
     _FORCE,
     _LENGTH,
     *_DESCENT,
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save a model for each symbol."""
-    rows = read_dataset(spark, args.data_dir, "ticks" if args.model == "forest" else "daily_bars")
-    if args.model == "forest":
-        trainer = ForestTrainer(spark, args.models)
-    elif args.model == "linear":
-        trainer = LinearTrainer(spark, args.models)
+    if args.model in _NETWORKS:
+        trainer, dataset = _sequence_trainer(spark, args, Descent(args.epochs, args.batch_size)), "daily_bars"
     else:
-        trainer = _sequence_trainer(spark, args, Descent(args.epochs, args.batch_size))
-    trainer.train(rows, force=args.force)
+        new_trainer, dataset = _OTHER_TRAINERS[args.model]
+        trainer = new_trainer(spark, args.models)
+    trainer.train(read_dataset(spark, args.data_dir, dataset), force=args.force)
     trainer.statuses.read().groupBy("status").count().show()
 
 
+@command(DATA_DIR, _MODELS)
+def retrain_due(spark: SparkSession, args: Namespace) -> None:
+    """Retrain the indicator model of each symbol with enough new ticks, low accuracy or an old model."""
+    ticks, runs = read_datasets(spark, args.data_dir, "ticks", "training_log")
+    print(f"{IndicatorTrainer(spark, args.models).retrain_due(ticks, runs).count()} symbols retrained")
+
+
 @command(
     DATA_DIR,
     _MODELS,
@@ -79,7 +90,7 @@ def train_continuously(spark: SparkSession, args: Namespace) -> None:
     else:
         trainer = _sequence_trainer(spark, args, Descent(args.epochs, args.batch_size))
         job = SequenceUpdater(trainer, history, args.min_new_samples).train_missing()
-    run_stream(job, args, stream_dataset(spark, args.data_dir, "bar_updates"))
+    follow_datasets(job, args, "bar_updates")
 
 
 @command(
@@ -116,11 +127,11 @@ def advise(spark: SparkSession, args: Namespace) -> None:
     """Advise on each arriving tick, with the models that the score command saved."""
     metrics = read_dataset(spark, args.data_dir, "metrics_log")
     job = LiveScorer(spark, args.output, TickScorer(spark, args.models), metrics, args.threshold)
-    run_stream(job, args, stream_dataset(spark, args.data_dir, "ticks"))
+    follow_datasets(job, args, "ticks")
 
 
 @command(DATA_DIR, OUTPUT, _THRESHOLD, *STREAMING)
 def signal(spark: SparkSession, args: Namespace) -> None:
     """Turn arriving polls into trading signals."""
     flow = SignalFlow(spark, args.output, args.threshold).fit(read_dataset(spark, args.data_dir, "ticks"))
-    run_stream(flow, args, stream_dataset(spark, args.data_dir, "quote_polls"))
+    follow_datasets(flow, args, "quote_polls")

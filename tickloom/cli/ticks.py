@@ -6,9 +6,19 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from tickloom import defaults
-from tickloom.cli.arguments import DATA_DIR, OUTPUT, STREAMING, Commands, argument, run_stream
+from tickloom.cli.arguments import (
+    DATA_DIR,
+    OUTPUT,
+    STREAMING,
+    TRIGGER,
+    Commands,
+    argument,
+    follow_datasets,
+    run_stream,
+    source_options,
+)
 from tickloom.jobs.tick_store import TickBackup, TickStore, expire_ticks, recover_ticks
-from tickloom.sources.datasets import read_dataset, stream_dataset, stream_folder
+from tickloom.sources.datasets import read_dataset, stream_folder
 from tickloom.sources.messages import encode_ticks
 from tickloom.sources.table import Table
 from tickloom.sources.topic import open_topic
@@ -51,10 +61,11 @@ _FOLLOWERS = {
 def collect(spark: SparkSession, args: Namespace) -> None:
     """Turn arriving polls into stored and published ticks."""
     topic = open_topic(spark, args.topic) if args.topic else None
-    run_stream(Collector(spark, args.output, topic), args, stream_folder(spark, args.polls, "quote_polls"))
+    polls = stream_folder(spark, args.polls, "quote_polls", **source_options(args))
+    run_stream(Collector(spark, args.output, topic), args, polls)
 
 
-@command(_TOPIC, OUTPUT, *STREAMING)
+@command(_TOPIC, OUTPUT, *TRIGGER)
 def consume(spark: SparkSession, args: Namespace) -> None:
     """Consume the tick topic into a cleaned table."""
     run_stream(TopicConsumer(spark, args.output), args, open_topic(spark, args.topic).subscribe())
@@ -70,14 +81,14 @@ def replay(spark: SparkSession, args: Namespace) -> None:
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Keep a table of features, indicators, aggregates or latest values current."""
     job, datasets = _FOLLOWERS[args.job]
-    run_stream(job(spark, args.output), args, *(stream_dataset(spark, args.data_dir, name) for name in datasets))
+    follow_datasets(job(spark, args.output), args, *datasets)
 
 
 @command(DATA_DIR, OUTPUT, argument("--threshold", "move in percent", default=defaults.MOVE_THRESHOLD_PCT), *STREAMING)
 def alert(spark: SparkSession, args: Namespace) -> None:
     """Raise an alert for each arriving tick that moves its price by more than the threshold."""
     alerts = MoveAlerts(spark, args.output, read_dataset(spark, args.data_dir, "listings"), args.threshold)
-    run_stream(alerts, args, stream_dataset(spark, args.data_dir, "ticks"))
+    follow_datasets(alerts, args, "ticks")
 
 
 @command(DATA_DIR, _BACKUP)

@@ -14,13 +14,19 @@ from tickloom.sources.table import Batch, Table
 def log_runs(
     log: Table, runs: DataFrame, model_type: str, features: Sequence[str] = (), batch: Batch | None = None
 ) -> None:
-    """Append one entry per symbol in ``runs``; figures that ``runs`` lacks are null.
+    """Append one entry per symbol in ``runs``; figures that ``runs`` lacks are null, and a missing ``ts`` is now.
 
     All trainers log in the schema of the ``training_log`` dataset, so the monitoring jobs can read their logs.
     """
+    now = F.current_timestamp()
     stamped = runs.withColumns(
-        {"ts": F.current_timestamp(), "model_type": F.lit(model_type), "features": F.lit(",".join(features))}
-    ).withColumn("run_id", F.xxhash64("symbol", "ts", "model_type"))
+        {
+            "run_id": F.xxhash64("symbol", now, F.lit(model_type)),
+            "ts": F.col("ts") if "ts" in runs.columns else now,
+            "model_type": F.lit(model_type),
+            "features": F.lit(",".join(features)),
+        }
+    )
     entries = stamped.select(
         *(
             (F.col(field.name) if field.name in stamped.columns else F.lit(None)).cast(field.dataType).alias(field.name)

@@ -36,6 +36,7 @@ TREES = 100
 # Scores are limited to a few deviations, so that a spike neither spoils the shared trees nor is forecast to last.
 _DEVIATION_LIMIT = 4.0
 _BINS_PER_DEVIATION = 2
+_TRAINING_TASKS = 8
 _CELL = [f"{name}_bin" for name in TICK_VALUES]
 _FORECAST = ("tick_id", "symbol", "next_price", "is_test", "predicted_price")
 
@@ -98,8 +99,9 @@ class ForestTrainer(ModelStore):
         forest = RandomForestRegressor(
             numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, weightCol="examples"
         )
-        # The bootstrap draws by position, so a task that is run again must find its cells in the same order.
-        with cached(_with_features(cells.sortWithinPartitions(*_CELL))) as labelled:
+        # The bootstrap draws by position, so the cells must lie the same way on any cluster and in a retried task.
+        cells = cells.repartition(_TRAINING_TASKS, *_CELL).sortWithinPartitions(*_CELL)
+        with cached(_with_features(cells)) as labelled:
             return forest.fit(labelled)
 
     def _saved_forest(self) -> str | None:

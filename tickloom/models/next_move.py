@@ -1,10 +1,11 @@
-"""The next-move model: a ridge regression of the next price's percent change on one quote's shape and volume.
+"""Next-move models: ridge regressions of the next price's percent change on a few columns of one row.
 
-It is small enough to keep for every symbol and to update from moments. Inputs and target are limited, so a
-tenfold spike or an empty quote cannot bend it.
+They are small enough to keep for every symbol and to update from moments. Inputs and target are limited, so a
+tenfold spike or an empty quote cannot bend them.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,6 @@ from pyspark.sql import functions as F
 from tickloom.functions.numeric import clamp, is_finite, is_positive, percent_change, traded_volume
 from tickloom.models.regression import MOMENTS_TYPE, Moments, lists_of, matrix_of, moments_of
 
-MODEL_TYPE = "next_move"
-INPUTS = ("open_gap_pct", "high_gap_pct", "low_gap_pct", "log_volume")
 SCALING_TYPE = "struct<center: array<double>, scale: array<double>>"
 
 _MOVE_LIMIT_PCT = 5.0
@@ -24,49 +23,83 @@ _LEAST_DEVIATION = 1e-6
 _LEARNED_TYPE = f"moments {MOMENTS_TYPE}, scaling {SCALING_TYPE}, weights array<double>, trial_weights array<double>"
 
 
-def _limited(move_pct: Column) -> Column:
-    return clamp(move_pct, -_MOVE_LIMIT_PCT, _MOVE_LIMIT_PCT)
+@dataclass(frozen=True)
+class MoveModel:
+    """A kind of next-move model: its ``name`` in the training log, and the columns that are its ``inputs``."""
+
+    name: str
+    inputs: tuple[str, ...]
+
+    def example_moments(self) -> Column:
+        """Aggregate the ``moments`` of rows that have the inputs and their target as ``move``."""
+        return moments_of([*self.inputs, "move"]).alias("moments")
+
+    def learn(
+        self, train: str, test: str | None = None, saved: str | None = None, scaling: str | None = None
+    ) -> Column:
+        """Fit on the columns that hold the moments ``train`` and ``test`` of new examples, and ``saved`` of earlier.
+
+        The result holds the merged ``moments``, the ``scaling``, the ``weights``, and the ``trial_weights`` that were
+        fitted without ``test``. A ``scaling`` that is given stays; otherwise it comes from the trial's examples.
+        """
+        optional = ((test, MOMENTS_TYPE), (saved, MOMENTS_TYPE), (scaling, SCALING_TYPE))
+        arguments = (name or F.lit(None).cast(kind) for name, kind in optional)
+
+        @F.arrow_udf(_LEARNED_TYPE)
+        def learn_batch(train: pa.Array, test: pa.Array, saved: pa.Array, scaling: pa.Array) -> pa.Array:
+            moments = (Moments.from_arrow(column, len(self.inputs) + 1) for column in (train, test, saved))
+            return _learn(*moments, scaling)
+
+        return learn_batch(train, *arguments)
+
+    def forecast(self, weights: str = "weights") -> Column:
+        """The next price, from the ``current_price``, inputs, ``scaling`` and weights in the same row."""
+        scores = (f"({name} - scaling.center[{i}]) / scaling.scale[{i}]" for i, name in enumerate(self.inputs))
+        move = F.expr(" + ".join(f"{weights}[{i}] * {score}" for i, score in enumerate([*scores, "1"])))
+        return F.col("current_price") * (1 + limited_move(move) / 100)
+
+    def is_well_formed(self) -> Column:
+        """Whether a saved model's ``scaling`` and ``weights`` have the right shape and only usable numbers."""
+
+        def holds(values: str, count: int, test: Callable[[Column], Column]) -> Column:
+            return (F.array_size(values) == count) & F.forall(values, test)
+
+        sound = (
+            holds("scaling.center", len(self.inputs), is_finite)
+            & holds("scaling.scale", len(self.inputs), is_positive)
+            & holds("weights", len(self.inputs) + 1, is_finite)
+        )
+        return F.coalesce(sound, F.lit(False))
+
+
+QUOTE_MODEL = MoveModel("next_move", ("open_gap_pct", "high_gap_pct", "low_gap_pct", "log_volume"))
 
 
 def quote_inputs() -> dict[str, Column]:
-    """The ``INPUTS`` of a tick or bar. Values that are missing or not finite count as zero."""
+    """The inputs of ``QUOTE_MODEL``, from one tick or bar. Values that are missing or not finite count as zero."""
     gaps = [
-        F.when(is_positive(name), _limited(percent_change(name, "current_price"))).otherwise(0.0)
+        F.when(is_positive(name), limited_move(percent_change(name, "current_price"))).otherwise(0.0)
         for name in ("open_price", "high_price", "low_price")
     ]
-    return dict(zip(INPUTS, [*gaps, F.log1p(traded_volume())]))
+    return dict(zip(QUOTE_MODEL.inputs, [*gaps, F.log1p(traded_volume())]))
 
 
 def move_to_next() -> Column:
     """The target: the percent change from a row's ``current_price`` to its ``next_price``."""
-    return _limited(percent_change("next_price", "current_price"))
-
-
-def example_moments() -> Column:
-    """Aggregate the ``moments`` of rows that have the ``INPUTS`` and their target as ``move``."""
-    return moments_of([*INPUTS, "move"]).alias("moments")
+    return limited_move(percent_change("next_price", "current_price"))
 
 
-def learn(
-    train: Column, test: Column | None = None, saved: Column | None = None, scaling: Column | None = None
-) -> Column:
-    """Fit a model on the moments ``train`` and ``test`` of new examples, and the ``saved`` ones of earlier examples.
-
-    The result holds the merged ``moments``, the ``scaling``, the ``weights``, and the ``trial_weights`` that were
-    fitted without ``test``. A ``scaling`` that is given stays; otherwise it comes from the trial's examples.
-    """
-    optional = ((test, MOMENTS_TYPE), (saved, MOMENTS_TYPE), (scaling, SCALING_TYPE))
-    arguments = (F.lit(None).cast(kind) if column is None else column for column, kind in optional)
-    return F.arrow_udf(_learn, _LEARNED_TYPE)(train, *arguments)
+def limited_move(move_pct: Column) -> Column:
+    """A move in percent, limited to the size that these models take seriously."""
+    return clamp(move_pct, -_MOVE_LIMIT_PCT, _MOVE_LIMIT_PCT)
 
 
-def _learn(train: pa.Array, test: pa.Array, saved: pa.Array, scaling: pa.Array) -> pa.Array:
-    new, held_out, earlier = (Moments.from_arrow(column, len(INPUTS) + 1) for column in (train, test, saved))
-    tried = earlier.merged(new)
-    learned = tried.merged(held_out)
+def _learn(train: Moments, test: Moments, saved: Moments, scaling: pa.Array) -> pa.Array:
+    tried = saved.merged(train)
+    learned = tried.merged(test)
 
     deviation = np.sqrt(tried.variances()[:, :-1])
-    center, scale = (matrix_of(lists, len(INPUTS)) for lists in scaling.flatten())
+    center, scale = (matrix_of(lists, deviation.shape[1]) for lists in scaling.flatten())
     is_first = np.asarray(scaling.is_null())
     center[is_first] = tried.mean[is_first, :-1]
     scale[is_first] = np.where(deviation > _LEAST_DEVIATION, deviation, 1.0)[is_first]
@@ -75,24 +108,3 @@ def _learn(train: pa.Array, test: pa.Array, saved: pa.Array, scaling: pa.Array)
     fits = (lists_of(moments.standardised(center, scale).fit(_RIDGE_ROWS)) for moments in (learned, tried))
     names = ["moments", "scaling", "weights", "trial_weights"]
     return pa.StructArray.from_arrays([learned.to_arrow(), scaling, *fits], names)
-
-
-def forecast(weights: str = "weights") -> Column:
-    """The next price, from the ``current_price``, ``INPUTS``, ``scaling`` and weights in the same row."""
-    terms = (f"{weights}[{i}] * ({name} - scaling.center[{i}]) / scaling.scale[{i}]" for i, name in enumerate(INPUTS))
-    move = F.expr(" + ".join([*terms, f"{weights}[{len(INPUTS)}]"]))
-    return F.col("current_price") * (1 + _limited(move) / 100)
-
-
-def is_well_formed() -> Column:
-    """Whether a saved model's ``scaling`` and ``weights`` have the right shape and only usable numbers."""
-
-    def holds(values: str, count: int, test: Callable[[Column], Column]) -> Column:
-        return (F.array_size(values) == count) & F.forall(values, test)
-
-    sound = (
-        holds("scaling.center", len(INPUTS), is_finite)
-        & holds("scaling.scale", len(INPUTS), is_positive)
-        & holds("weights", len(INPUTS) + 1, is_finite)
-    )
-    return F.coalesce(sound, F.lit(False))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_TRAINING_ROWS
-from tickloom.models import next_move
+from tickloom.models.next_move import QUOTE_MODEL, SCALING_TYPE, move_to_next, quote_inputs
 from tickloom.models.store import ModelStore, read_if_sound
 from tickloom.operators.cleaning import priced
 from tickloom.operators.indicators import price_series
@@ -16,7 +16,7 @@ from tickloom.session import concurrently, materialize, no_rows
 from tickloom.sources.layouts import by_symbol
 from tickloom.sources.table import Table
 
-_MODEL_SCHEMA = f"symbol string, scaling {next_move.SCALING_TYPE}, weights array<double>"
+_MODEL_SCHEMA = f"symbol string, scaling {SCALING_TYPE}, weights array<double>"
 
 
 class TickScorer(ModelStore):
@@ -35,10 +35,10 @@ class TickScorer(ModelStore):
         length = F.col("length")
         examples = series.where((length >= MIN_TRAINING_ROWS) & (F.col("position") < leading_share(length)))
         self.models.upsert(
-            examples.assign(**next_move.quote_inputs(), move=next_move.move_to_next())
+            examples.assign(**quote_inputs(), move=move_to_next())
             .rows.groupBy("symbol")
-            .agg(next_move.example_moments())
-            .withColumn("model", next_move.learn(F.col("moments")))
+            .agg(QUOTE_MODEL.example_moments())
+            .withColumn("model", QUOTE_MODEL.learn("moments"))
             .select("symbol", "model.scaling", "model.weights")
         )
 
@@ -46,7 +46,7 @@ class TickScorer(ModelStore):
         saved = read_if_sound(self.models, self._no_models.columns)
         if saved is None or saved.dtypes != self._no_models.dtypes:
             return None
-        return saved.where(next_move.is_well_formed())
+        return saved.where(QUOTE_MODEL.is_well_formed())
 
     def usable_models(self) -> DataFrame:
         """The saved models that are sound; none if the table is missing or damaged."""
@@ -65,11 +65,11 @@ class TickScorer(ModelStore):
 
 def score_with(rated_models: DataFrame, ticks: DataFrame) -> DataFrame:
     """The forecast for each priced tick whose symbol has a model, with that model's ``confidence``."""
-    return lookup(ticks.withColumns(next_move.quote_inputs()), rated_models, how="inner").select(
+    return lookup(ticks.withColumns(quote_inputs()), rated_models, how="inner").select(
         "tick_id",
         "symbol",
         "ts",
         F.col("current_price").alias("actual_price"),
-        next_move.forecast().alias("predicted_price"),
+        QUOTE_MODEL.forecast().alias("predicted_price"),
         "confidence",
     )

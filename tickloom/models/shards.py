@@ -102,11 +102,11 @@ def _weights(saved: pa.Table) -> np.ndarray:
 def _per_shard(
     work: Callable[[pa.Table, pa.Table], pa.Table], sequences: DataFrame, models: DataFrame, schema: StructType | str
 ) -> DataFrame:
-    """Run ``work`` on each shard together with one copy of its symbol's weights.
+    """Run ``work`` on each shard of stored sequences, together with one copy of its symbol's weights.
 
     The number of tasks is fixed, because adaptive execution would size them by bytes, not by the work they hold.
     """
-    tasks = int(sequences.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(sequences.sparkSession.sparkContext.defaultParallelism, sequences.rdd.getNumPartitions())
     # Naming the columns anew tells Spark that they are not those of ``sequences``, from which they derive.
     shards = sequences.select(*_SHARD).distinct().toDF(*_SHARD)
     copies = lookup(shards, models.select("symbol", "weights"), how="inner")

@@ -1,5 +1,7 @@
 """Technical indicators over the ticks that have a usable price."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,20 +73,20 @@ def running_vwap(ticks: DataFrame) -> DataFrame:
     )
 
 
-def indicator_rows(ticks: DataFrame) -> DataFrame:
-    """The six indicators with the next price as target, for the ticks that have all seven."""
-    prices = F.col("prices")
+def indicator_rows(ticks: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The six indicators with the next price as target, and the columns to ``keep``, for ticks that have them all."""
+    prices, tick = F.col("prices"), ["tick_id", "symbol", *keep]
     series = price_series(ticks).measure(
         prices=Recent("current_price", RSI_STEPS + 1), next_price=Next("current_price"), start=StartingAverages()
     )
     series = _with_running_vwap(series.assign(price_change=prices[0] - prices[1], rsi_14=relative_strength(prices)))
-    stepwise = with_macd(series, ["tick_id", "symbol", "price_change", "vwap", "rsi_14", "next_price"])
+    stepwise = with_macd(series, [*tick, "price_change", "vwap", "rsi_14", "next_price"])
     rolling = trailing_stats(priced(ticks), WINDOW_MINUTES).select(
         "tick_id", F.col("mean").alias("rolling_mean_5min"), F.col("std").alias("rolling_std_5min")
     )
     # Both sides have a row per tick. Spark sizes them by their compressed files, and might broadcast one.
     table = stepwise.withColumnRenamed("vwap", "volume_weighted_price").join(rolling.hint("merge"), "tick_id")
-    return table.select("tick_id", "symbol", *INDICATORS, "next_price").dropna()
+    return table.select(*tick, *INDICATORS, "next_price").dropna()
 
 
 def price_moves(ticks: DataFrame) -> DataFrame:

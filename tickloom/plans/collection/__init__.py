@@ -19,19 +19,30 @@ _log = logging.getLogger(__name__)
 
 
 def collect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the polls through the collector, and return the ticks that it stored and published."""
+    """Stream the polls through the collector, and return the ticks that it stored and published.
+
+    One row per poll that was answered with a JSON object, stamped with the time of the poll. A failed poll is
+    recorded and never stops the others.
+    """
     return Collector(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "quote_polls")).ticks.read()
 
 
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the polls that gave no tick in a dead-letter table, each with the reason, to be examined and retried."""
+    """Put the polls that gave no tick in a dead-letter table, each with the reason, to be examined and retried.
+
+    The reason is no_response, http_error, empty_body or not_json_object. The body is kept whole as evidence.
+    """
     dead_letters = Table(spark, workspace(spark))
     dead_letters.append_missing(poll_failures(decode_polls(read_dataset(spark, data_dir, "quote_polls"))), ["poll_id"])
     return dead_letters.read()
 
 
 def publish_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored ticks to a topic, and return the messages as the topic holds them."""
+    """Replay the stored ticks to a topic, and return the messages as the topic holds them.
+
+    One JSON message per tick, keyed by symbol so that a symbol stays in one partition. A missing number is sent as
+    null, so consumers always find the same keys.
+    """
     topic = FolderTopic(spark, workspace(spark))
     topic.publish(encode_ticks(read_dataset(spark, data_dir, "ticks")))
     return topic.read().select(
@@ -43,7 +54,11 @@ def publish_tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consume_tick_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the topic's messages into a cleaned table with one tick per symbol and time."""
+    """Stream the topic's messages into a cleaned table with one tick per symbol and time.
+
+    A topic delivers at least once, so the earliest valid message wins and its repeats are dropped, however late they
+    come. Messages without a symbol, a real time or a positive price go to a dead-letter table.
+    """
     consumer = TopicConsumer(spark, workspace(spark))
     return consumer.catch_up(stream_dataset(spark, data_dir, "tick_messages")).cleaned.read()
 
@@ -55,13 +70,21 @@ def _tick_store(spark: SparkSession, data_dir: str) -> TickStore:
 
 
 def recover_ticks_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a copy of the tick store with what only the topic holds, and account for it per symbol."""
+    """Fill a copy of the tick store with what only the topic holds, and account for it per symbol.
+
+    This closes the gap after an outage of the store. Stored ticks never change, and a second run finds nothing to
+    add.
+    """
     messages = read_dataset(spark, data_dir, "tick_messages")
     return recover_ticks(_tick_store(spark, data_dir), messages, dead_letters=Table(spark, workspace(spark)))
 
 
 def expire_old_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enforce the seven-day retention on a copy of the tick store, and return what remains."""
+    """Enforce the seven-day retention on a copy of the tick store, and return what remains.
+
+    The period counts back from the newest tick of any symbol, not from the wall clock, so a stopped feed does not
+    empty the store.
+    """
     store = _tick_store(spark, data_dir)
     expired = expire_ticks(store)
     _log.info("%d ticks expired from %s", expired, store.path)
@@ -69,14 +92,20 @@ def expire_old_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one tick per symbol and time, flagged where its repeats disagree on the price."""
+    """Store one tick per symbol and time, flagged where its repeats disagree on the price.
+
+    The tick that arrived first is kept as it is, and ``copies`` tells how many it stands for.
+    """
     cleaned = Table(spark, workspace(spark))
     cleaned.replace(distinct_ticks(read_dataset(spark, data_dir, "ticks")))
     return cleaned.read()
 
 
 def backup_and_restore_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back the ticks up as CSV, and return them as restored from that text."""
+    """Back the ticks up as CSV, and return them as restored from that text.
+
+    Times keep their microseconds, symbols every character and prices every bit. Only NaN and infinity return as null.
+    """
     backup = TickBackup(spark, workspace(spark))
     backup.back_up(read_dataset(spark, data_dir, "ticks"))
     return backup.restore()

@@ -15,47 +15,81 @@ DEFAULT_SYMBOL = "xuqzev"
 def dashboard_refresh(
     spark: SparkSession, data_dir: str, as_of: datetime | None = None, output: str | None = None
 ) -> DataFrame:
-    """Replace the stored header of all listed symbols: price, volume, change on the day and model confidence."""
+    """Replace the stored header of all listed symbols: price, volume, change on the day and model confidence.
+
+    A listed symbol without usable ticks still gets its row. The previous close is the last price before the current
+    UTC day, or else the symbol's first price.
+    """
     header = Table(spark, output or workspace(spark))
     header.replace(reports.header_rows(*read_datasets(spark, data_dir, "listings", "ticks", "metrics_log"), as_of))
     return header.read()
 
 
 def symbol_history(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYMBOL) -> DataFrame:
-    """The whole price history of the selected symbol, with its company name."""
+    """The whole price history of the selected symbol, with its company name.
+
+    Users may type the symbol in any case. All its ticks are returned and numbered in time order; an unknown symbol
+    gives none.
+    """
     return reports.history_of(symbol, *read_datasets(spark, data_dir, "ticks", "listings"))
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What has been collected for each symbol: rows, time span, price range and mean volume."""
+    """What has been collected for each symbol: rows, time span, price range and mean volume.
+
+    One row per quoted symbol, listed or not. ``priced_points`` beside ``data_points`` shows how many quotes were
+    empty.
+    """
     return reports.collection_summary(*read_datasets(spark, data_dir, "ticks", "listings"))
 
 
 def price_chart_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ticks of each symbol's price chart: the last 24 hours, or its last 30 if it was quiet."""
+    """The ticks of each symbol's price chart: the last 24 hours, or its last 30 if it was quiet.
+
+    The hours count back from the newest tick of any symbol. The fallback, marked ``is_fallback``, keeps every chart
+    filled.
+    """
     return reports.chart_ticks(read_dataset(spark, data_dir, "ticks"))
 
 
 def key_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's daily change, day range and distance from high and low, from its latest bar."""
+    """Each symbol's daily change, day range and distance from high and low, from its latest bar.
+
+    One row per symbol. ``not_changing`` warns that all its closes are equal, which points to a stuck source.
+    """
     return reports.statistics_panel(read_dataset(spark, data_dir, "daily_bars"))
 
 
 def last_price_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each symbol's price last changed, and which feeds never move."""
+    """When each symbol's price last changed, and which feeds never move.
+
+    One row per symbol with usable prices. The age of the change counts up to the symbol's own last tick, and
+    ``display_unit`` tells whether to show it in minutes or hours.
+    """
     return reports.price_freshness(read_dataset(spark, data_dir, "ticks"))
 
 
 def market_hours_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the market was open at each tick, and its trading day."""
+    """Whether the market was open at each tick, and its trading day.
+
+    The session runs on weekdays from 09:30 to 16:00 in New York, summer time included and holidays not. Weekend ticks
+    belong to the Monday after.
+    """
     return reports.market_hours(read_dataset(spark, data_dir, "ticks"))
 
 
 def actual_vs_predicted(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's ten most recent prices beside the forecasts logged for them."""
+    """Each symbol's ten most recent prices beside the forecasts logged for them.
+
+    A tick that was scored twice takes two of the ten rows, and one that was never scored keeps its row without a
+    forecast. ``recency`` is 1 for the newest.
+    """
     return reports.recent_forecasts(*read_datasets(spark, data_dir, "ticks", "prediction_log"))
 
 
 def latest_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's latest logged model quality, and the confidence that follows from it."""
+    """Each symbol's latest logged model quality, and the confidence that follows from it.
+
+    Older entries never fill in for a missing figure: a model of unknown quality has a confidence of zero.
+    """
     return reports.model_panel(read_dataset(spark, data_dir, "metrics_log"))

@@ -19,19 +19,31 @@ _BAR_SCORES = dict(zip(BAR_INPUTS, ("z_prev_close", "z_open", "z_high", "z_low")
 
 
 def tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Changes, moving averages, volatility and momentum for every tick."""
+    """Changes, moving averages, volatility and momentum for every tick.
+
+    Each symbol's ticks form one series across days, empty quotes and repeats included. A feature is null until there
+    are enough ticks for it, and wherever a price that it needs is missing.
+    """
     return features.tick_features(read_dataset(spark, data_dir, "ticks"))
 
 
 def bar_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the training table: twelve features and the close of every complete daily bar."""
+    """Store the training table: twelve features and the close of every complete daily bar.
+
+    Incomplete bars feed the features of their neighbours and are dropped only then, so a symbol's first nine bars
+    never appear.
+    """
     matrix = Table(spark, workspace(spark))
     matrix.replace(features.feature_matrix(read_dataset(spark, data_dir, "daily_bars")))
     return matrix.read()
 
 
 def refresh_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the features of the daily history, then renew the days that delivered bars add or affect."""
+    """Store the features of the daily history, then renew the days that delivered bars add or affect.
+
+    One row per symbol and day. A corrected close changes the nine days that look back on it too, and nothing else is
+    rewritten.
+    """
     table = BarFeatures(spark, workspace(spark))
     table.upsert(read_dataset(spark, data_dir, "daily_bars"))
     table.upsert(read_dataset(spark, data_dir, "bar_updates"))
@@ -39,7 +51,11 @@ def refresh_bar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def standardize_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit and save each symbol's scaler for the five values of a tick, and return the standard scores."""
+    """Fit and save each symbol's scaler for the five values of a tick, and return the standard scores.
+
+    Scores put symbols of any price level on one scale. One row per tick with a usable price; a value that never
+    varies scores zero.
+    """
     ticks = priced(read_dataset(spark, data_dir, "ticks"))
     scalers = Table(spark, workspace(spark))
     scalers.replace(fit_scalers(ticks, _TICK_SCORES))
@@ -47,7 +63,10 @@ def standardize_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scale_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale the delivered bars with scalers saved from the history, so that they match what a model has learned."""
+    """Scale the delivered bars with scalers saved from the history, so that they match what a model has learned.
+
+    One row per delivered bar. The scores are null, and ``has_scaler`` false, for a symbol without history.
+    """
     history, updates = read_datasets(spark, data_dir, "daily_bars", "bar_updates")
     scalers = Table(spark, workspace(spark))
     scalers.replace(fit_scalers(history, _BAR_SCORES))
@@ -56,27 +75,46 @@ def scale_new_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_eligibility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each symbol has enough bars to train, to evaluate and to update a model."""
+    """Whether each symbol has enough bars to train, to evaluate and to update a model.
+
+    Features, the test part and sequences each use up bars, so a symbol that can be trained may still have nothing to
+    be tested on. The counts show where they go.
+    """
     return sequences.eligibility(*read_datasets(spark, data_dir, "daily_bars", "bar_updates"))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's priced ticks divided by time into train, validation and test."""
+    """Each symbol's priced ticks divided by time into train, validation and test.
+
+    The last fifth is for testing and the last fifth of the rest for validation, so that no model is judged on ticks
+    older than those it learned from.
+    """
     split = split_by_time(price_series(read_dataset(spark, data_dir, "ticks")), validation=True)
     return split.rows.select("tick_id", "symbol", "position", "part")
 
 
 def random_holdout(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
-    """A repeatable random fifth of each symbol's priced ticks, marked for testing."""
+    """A repeatable random fifth of each symbol's priced ticks, marked for testing.
+
+    The share is exact for every symbol, rounded up. The draw depends on the seed and the ticks' ids alone, not on
+    files or cluster.
+    """
     split = split_at_random(priced(read_dataset(spark, data_dir, "ticks")), "tick_id", seed)
     return split.withColumnRenamed("length", "symbol_ticks").select("tick_id", "symbol", "symbol_ticks", "is_test")
 
 
 def training_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Sequences of daily features with the next close as target, none of which crosses from train to test."""
+    """Sequences of daily features with the next close as target, none of which crosses from train to test.
+
+    ``inputs`` holds the twelve unscaled features of the ``length`` complete bars before the target, oldest first. The
+    last fifth of a symbol's bars is the test part.
+    """
     return sequences.training_sequences(read_dataset(spark, data_dir, "daily_bars"), length)
 
 
 def update_sequences(spark: SparkSession, data_dir: str, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The sequences for a model update, over history and deliveries, split after they are built."""
+    """The sequences for a model update, over history and deliveries, split after they are built.
+
+    Splitting last wastes no bar at the cut, which matters when few are new. A symbol needs five sequences to get any.
+    """
     return sequences.update_sequences(*read_datasets(spark, data_dir, "daily_bars", "bar_updates"), length)

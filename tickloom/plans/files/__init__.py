@@ -14,50 +14,85 @@ from tickloom.streaming.intake import FileIntake
 
 
 def load_price_files(spark: SparkSession, data_dir: str, fill_missing: float | None = None) -> DataFrame:
-    """Load all price files, whichever header each has, into one typed table."""
+    """Load all price files, whichever header each has, into one typed table.
+
+    One row per line with the right number of fields and a real time. The symbol comes from the file's name, and a
+    field that is no number gives null. Other lines are quarantined, and unreadable files reported.
+    """
     return PriceFileLoader(spark, workspace(spark)).load(read_dataset(spark, data_dir, "data_files"), fill_missing)
 
 
 def merge_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge each symbol's main file and update files into one history, in which later files correct earlier ones."""
+    """Merge each symbol's main file and update files into one history, in which later files correct earlier ones.
+
+    One row per symbol and time, with the ``path`` that it came from and the number of ``copies`` that competed. This
+    is how a folder of CSV files becomes a dataset for the other jobs.
+    """
     return price_history(read_dataset(spark, data_dir, "data_files"))
 
 
 def ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take in the price files that the ledger lacks, and tell which were processed and which must wait."""
+    """Take in the price files that the ledger lacks, and tell which were processed and which must wait.
+
+    A symbol's new files wait, unmarked, until they hold the five lines that a model update takes. A file enters the
+    ledger only after its lines are stored.
+    """
     job = NewFileIngest(spark, workspace(spark))
     job.ledger.append(read_dataset(spark, data_dir, "processed_files"))
     return job.ingest(read_dataset(spark, data_dir, "data_files"))
 
 
 def stream_file_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the files, and store the data lines of each price file that the ledger lacks."""
+    """Stream the files, and store the data lines of each price file that the ledger lacks.
+
+    One row per non-empty line, as text, with its file's header so that it can be typed later. No file is taken twice,
+    even across restarts.
+    """
     intake = FileIntake(spark, workspace(spark), ledger=read_dataset(spark, data_dir, "processed_files"))
     return intake.catch_up(stream_dataset(spark, data_dir, "data_files")).lines.read()
 
 
 def validate_tick_files(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Check the header of each symbol's main tick file before anything is loaded."""
+    """Check the header of each symbol's main tick file before anything is loaded.
+
+    The status is ok, missing_columns, empty or unreadable. With ``strict``, a file that lacks columns raises an error
+    that names them.
+    """
     return check_tick_files(read_dataset(spark, data_dir, "data_files"), strict)
 
 
 def quarantine_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every line of the price files that cannot be loaded in a quarantine table, with the reason."""
+    """Put every line of the price files that cannot be loaded in a quarantine table, with the reason.
+
+    The reason is no_timestamp_column, field_count or bad_timestamp. Together with the loaded rows, these account for
+    every non-empty data line.
+    """
     quarantine = Table(spark, workspace(spark))
     quarantine.replace(rejected_lines(parse_lines(price_files(read_dataset(spark, data_dir, "data_files")))))
     return quarantine.read()
 
 
 def append_tick_files(spark: SparkSession, data_dir: str, policy: HeaderPolicy = HeaderPolicy.MERGE) -> DataFrame:
-    """Write the data folder anew with the ticks appended to their symbols' files, and report on each of those."""
+    """Write the data folder anew with the ticks appended to their symbols' files, and report on each of those.
+
+    A file is created, appended to, replaced if it was empty or unreadable, or migrated to a header with the old and
+    the new columns so that its history survives.
+    """
     return append_ticks(*read_datasets(spark, data_dir, "ticks", "data_files"), workspace(spark), policy)
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files, bytes and the newest file per area of the data folder and symbol."""
+    """Files, bytes and the newest file per area of the data folder and symbol.
+
+    The area is the top folder, such as raw or models, and the symbol the start of the file's name. No content is
+    read.
+    """
     return inventory(read_dataset(spark, data_dir, "data_files"))
 
 
 def resume_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each symbol's feed left off: its newest price file and the last time and price in it."""
+    """Where each symbol's feed left off: its newest price file and the last time and price in it.
+
+    A restarted feed goes on from here. Newest means modified last, because update 10 sorts before update 9 by name.
+    """
     return resume_points(read_dataset(spark, data_dir, "data_files"))

@@ -13,54 +13,92 @@ from tickloom.sources.table import Table
 
 
 def rolling_5min_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean and deviation of the symbol's price over the five minutes up to each tick."""
+    """The mean and deviation of the symbol's price over the five minutes up to each tick.
+
+    One row per tick with a usable price. The span is one of time, not of rows, and includes both its ends, so ticks
+    of one instant get the same result.
+    """
     return indicators.rolling_stats(read_dataset(spark, data_dir, "ticks"))
 
 
 def rsi_14(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 14-step relative strength index of every tick."""
+    """The 14-step relative strength index of every tick.
+
+    It is the rises' share of all movement in the last 14 price changes: 100 if all rose, 0 if all fell, 50 without
+    movement. Ticks without a usable price are left out.
+    """
     return indicators.rsi(read_dataset(spark, data_dir, "ticks"))
 
 
 def macd(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving average convergence divergence of every tick, with its signal line and histogram."""
+    """The moving average convergence divergence of every tick, with its signal line and histogram.
+
+    It is the 12-tick less the 26-tick exponential average of the usable prices, and its signal line a 9-tick average
+    of that. The averages start at a symbol's first price and never restart.
+    """
     return indicators.macd(read_dataset(spark, data_dir, "ticks"))
 
 
 def vwap_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's volume-weighted average price per day."""
+    """Each symbol's volume-weighted average price per day.
+
+    One row per symbol and UTC day with usable prices. The average is null for a day without traded volume.
+    """
     return indicators.daily_vwap(read_dataset(spark, data_dir, "ticks"))
 
 
 def vwap_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each tick's price against the volume-weighted average of its day so far."""
+    """Each tick's price against the volume-weighted average of its day so far.
+
+    The sums restart at UTC midnight. ``gap_pct`` tells how far above that average the tick traded.
+    """
     return indicators.running_vwap(read_dataset(spark, data_dir, "ticks"))
 
 
 def daily_ohlcv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll the ticks up into a stored table of daily bars."""
+    """Roll the ticks up into a stored table of daily bars.
+
+    One bar per symbol and UTC day, from the usable prices themselves and not from the range that the quote service
+    reported. The previous close is that of the symbol's last day with ticks.
+    """
     bars = Table(spark, workspace(spark))
     bars.replace(daily_bars_of(read_dataset(spark, data_dir, "ticks")))
     return bars.read()
 
 
 def indicator_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the training table of six indicators with the next price as target."""
+    """Store the training table of six indicators with the next price as target.
+
+    The indicators are the price change, the day's volume-weighted price, the five-minute mean and deviation, the
+    relative strength index and the MACD. Only ticks that have them all, and a next price, are kept.
+    """
     table = Table(spark, workspace(spark), by_symbol("tick_id"))
     table.replace(indicators.indicator_rows(read_dataset(spark, data_dir, "ticks")))
     return table.read()
 
 
 def recent_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's current volatility, from its last ten daily closes."""
+    """Each symbol's current volatility, from its last ten daily closes.
+
+    It is the damped deviation of the nine returns, kept between 0.5% and 3%. Symbols with fewer usable closes are
+    left out.
+    """
     return current_volatility(read_dataset(spark, data_dir, "daily_bars"))
 
 
 def significant_moves(spark: SparkSession, data_dir: str, threshold_pct: float = MOVE_THRESHOLD_PCT) -> DataFrame:
-    """The ticks that moved the price by more than the threshold."""
+    """The ticks that moved the price by more than the threshold.
+
+    Each usable price is compared with the symbol's usable price before it, so an empty quote neither counts as a move
+    nor hides one.
+    """
     return indicators.significant_moves(read_dataset(spark, data_dir, "ticks"), threshold_pct)
 
 
 def move_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large each symbol's moves from tick to tick usually are, to judge the alert threshold by."""
+    """How large each symbol's moves from tick to tick usually are, to judge the alert threshold by.
+
+    The counts are exact. The percentiles come from a sketch, and are real moves whose rank is off by about 0.05% at
+    most.
+    """
     return indicators.move_quantiles(read_dataset(spark, data_dir, "ticks"))

@@ -14,55 +14,92 @@ from tickloom.streaming.windows import ActiveSymbols, ClosedBars, FeedSessions,
 
 
 def stream_tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trend features of each tick as it arrives."""
+    """The trend features of each tick as it arrives.
+
+    A tick older than its symbol's newest cannot change what was already emitted, so it goes to a table of late ticks.
+    The recent prices survive restarts.
+    """
     return LiveFeatures(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
 
 
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The MACD, signal line and relative strength index of each tick as it arrives."""
+    """The MACD, signal line and relative strength index of each tick as it arrives.
+
+    The series runs in order of arrival and leaves late ticks out. The averages survive restarts, so batch boundaries
+    leave no trace.
+    """
     return LiveIndicators(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str, threshold_pct: float = MOVE_THRESHOLD_PCT) -> DataFrame:
-    """An alert for each arriving tick that moves its symbol's price by more than the threshold."""
+    """An alert for each arriving tick that moves its symbol's price by more than the threshold.
+
+    Alerts name the company if the symbol is listed. They are never withdrawn or repeated, and a late tick raises
+    none.
+    """
     alerts = MoveAlerts(spark, workspace(spark), read_dataset(spark, data_dir, "listings"), threshold_pct)
     return alerts.catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
 
 
 def stream_stale_feeds(spark: SparkSession, data_dir: str, silence_minutes: int = SILENCE_MINUTES) -> DataFrame:
-    """Whether each symbol's feed is updating, not changing or silent."""
+    """Whether each symbol's feed is updating, not changing or silent.
+
+    Silence is measured against the newest tick of any symbol, so a feed turns silent without a tick of its own.
+    """
     status = FeedStatus(spark, workspace(spark), silence_minutes)
     return status.catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
 
 
 def stream_tumbling_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute price statistics per symbol, corrected whenever late ticks come."""
+    """Five-minute price statistics per symbol, corrected whenever late ticks come.
+
+    One current row per symbol and window, with the mean, deviation and volume-weighted average of its usable prices.
+    No tick is too late to count.
+    """
     return WindowStats(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
 
 
 def stream_sliding_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's five-minute mean and deviation, renewed every minute."""
+    """Each symbol's five-minute mean and deviation, renewed every minute.
+
+    Every usable price lies in five overlapping windows, and corrects them however late it comes.
+    """
     stats = WindowStats(spark, workspace(spark), slide_minutes=1)
     return stats.catch_up(stream_dataset(spark, data_dir, "ticks")).read().drop("vwap")
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute bars, each emitted once, after an hour's wait for late ticks."""
+    """Five-minute bars, each emitted once, after an hour's wait for late ticks.
+
+    This suits consumers that cannot take corrections. The price is that the last hour's bars are still open, and that
+    a tick after the wait is lost.
+    """
     return ClosedBars(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = SILENCE_MINUTES) -> DataFrame:
-    """Each symbol's spells of activity, between which its feed was silent."""
+    """Each symbol's spells of activity, between which its feed was silent.
+
+    Ticks up to ``gap_minutes`` apart share a session, whatever their values. A late tick can join two sessions into
+    one.
+    """
     return FeedSessions(spark, workspace(spark), gap_minutes).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
 
 
 def stream_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ticks and, by estimate, symbols the collector covered in each hour."""
+    """How many ticks and, by estimate, symbols the collector covered in each hour.
+
+    A drop shows that the collector is falling behind. The estimate comes from a sketch of fixed size, with a standard
+    error of 0.4%.
+    """
     return ActiveSymbols(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).read()
 
 
 def stream_tick_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast from the symbol's saved model, and buy, sell or hold advice, for each tick as it arrives."""
+    """A forecast from the symbol's saved model, and buy, sell or hold advice, for each tick as it arrives.
+
+    The models are first fitted on the stored ticks. Symbols with too few of those get no advice.
+    """
     scorer = TickScorer(spark, workspace(spark))
     scorer.train(read_dataset(spark, data_dir, "ticks"))
     job = LiveScorer(spark, workspace(spark), scorer, read_dataset(spark, data_dir, "metrics_log"))
@@ -70,12 +107,19 @@ def stream_tick_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_prediction_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast errors as they become known, from the streams of ticks and forecasts."""
+    """Forecast errors as they become known, from the streams of ticks and forecasts.
+
+    One row per tick and forecast of the same symbol and time, whichever came first. Forecasts made more than an hour
+    after their tick are not live, and are left out.
+    """
     streams = (stream_dataset(spark, data_dir, name) for name in ("ticks", "prediction_log"))
     return ForecastMatcher(spark, workspace(spark)).catch_up(*streams).pairs.read()
 
 
 def stream_dashboard_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's latest price, forecast and model metrics, from three streams."""
+    """Each symbol's latest price, forecast and model metrics, from three streams.
+
+    Each stream keeps its own table at its own pace, and a row that arrives late never replaces a newer one.
+    """
     streams = (stream_dataset(spark, data_dir, name) for name in ("ticks", "prediction_log", "metrics_log"))
     return LiveDashboard(spark, workspace(spark)).catch_up(*streams).read()

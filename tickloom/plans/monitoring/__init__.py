@@ -11,7 +11,11 @@ from tickloom.sources.table import Table
 
 
 def unified_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the scoring service's and the trainer's logs as one history."""
+    """Store the scoring service's and the trainer's logs as one history.
+
+    The trainer's test figures take the names that charts and confidence scores read, and ``source`` tells the entries
+    apart.
+    """
     entries = monitoring.unify_metrics(*read_datasets(spark, data_dir, "metrics_log", "training_log"))
     log = Table(spark, workspace(spark))
     log.append_missing(entries, ["source", "entry_id"])
@@ -19,47 +23,81 @@ def unified_metrics_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Error, r2 and direction accuracy of the logged forecasts per symbol and day."""
+    """Error, r2 and direction accuracy of the logged forecasts per symbol and day.
+
+    Direction accuracy is the share of successive forecasts of a day that moved the way the price did. A day with one
+    forecast has only an error.
+    """
     return monitoring.daily_quality(read_dataset(spark, data_dir, "prediction_log"))
 
 
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log each symbol's train and test metrics, computed from its logged forecasts."""
+    """Log each symbol's train and test metrics, computed from its logged forecasts.
+
+    The last fifth of a symbol's usable forecasts is the test part. Symbols with fewer than 30 are left out.
+    """
     log = Table(spark, workspace(spark))
     log_runs(log, monitoring.logged_evaluation(read_dataset(spark, data_dir, "prediction_log")), "logged_forecasts")
     return log.read().select("symbol", "samples", *RUN_METRICS)
 
 
 def prediction_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A 95% interval around each forecast, and whether the actual price fell inside."""
+    """A 95% interval around each forecast, and whether the actual price fell inside.
+
+    Its width follows from the test error of the model that was live at the forecast's time. If far fewer than 95% are
+    covered, that error is too optimistic.
+    """
     return monitoring.forecast_intervals(*read_datasets(spark, data_dir, "prediction_log", "training_log"))
 
 
 def forecast_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each symbol's forecasts predict the next price better than assuming no change."""
+    """Whether each symbol's forecasts predict the next price better than assuming no change.
+
+    Prices move so little that any model scores a high r2. An ``mse_ratio`` below 1 is the test that matters.
+    """
     return monitoring.baseline_comparison(*read_datasets(spark, data_dir, "prediction_log", "ticks"))
 
 
 def model_registry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register the training runs as versions, with when each was live and which is current and best."""
+    """Register the training runs as versions, with when each was live and which is current and best.
+
+    One row per run. A version is live until the next run of its symbol, and the best is the one with the least test
+    error.
+    """
     return register_runs(Table(spark, workspace(spark)), read_dataset(spark, data_dir, "training_log"))
 
 
 def version_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model version's test error against its error while it was live."""
+    """Each model version's test error against its error while it was live.
+
+    One row per training run. A ``degradation`` far above 1 means that the model did worse in service than its test
+    promised.
+    """
     return monitoring.live_errors(*read_datasets(spark, data_dir, "training_log", "prediction_log"))
 
 
 def scoring_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly percentiles of the time from tick to forecast."""
+    """Hourly percentiles of the time from tick to forecast.
+
+    ``within_target`` counts the forecasts made in under 500 ms. Counts and the maximum are exact; percentiles come
+    from a sketch.
+    """
     return monitoring.hourly_latency(read_dataset(spark, data_dir, "prediction_log"))
 
 
 def retrain_due(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which symbols need training now, for new data, low accuracy or age."""
+    """Which symbols need training now, for new data, low accuracy or age.
+
+    A symbol is due after 30 new ticks, below 95% direction accuracy, or two hours after its last run. Now is the time
+    of the newest tick.
+    """
     return retraining.due_now(*read_datasets(spark, data_dir, "ticks", "training_log"))
 
 
 def retrain_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training that the new-data and age triggers set off over each symbol's history."""
+    """Every training that the new-data and age triggers set off over each symbol's history.
+
+    A training follows 30 new usable prices, or five once the model is two hours old. This shows the load that those
+    rules put on the trainer.
+    """
     return retraining.training_times(read_dataset(spark, data_dir, "ticks"))

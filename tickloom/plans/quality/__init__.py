@@ -10,7 +10,11 @@ from tickloom.sources.table import Table
 
 
 def merge_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily history, upsert the delivered bars into it, and return one bar per symbol and day."""
+    """Store the daily history, upsert the delivered bars into it, and return one bar per symbol and day.
+
+    The latest delivery for a day wins, so updates may be applied in any order, or twice. ``change`` tells whether a
+    day was kept, updated or inserted.
+    """
     history = BarHistory(spark, workspace(spark))
     history.upsert(read_dataset(spark, data_dir, "daily_bars"))
     history.upsert(read_dataset(spark, data_dir, "bar_updates"))
@@ -18,26 +22,44 @@ def merge_bar_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bar_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the bars that break a rule, and list every rule that each one breaks."""
+    """Quarantine the bars that break a rule, and list every rule that each one breaks.
+
+    The rules cover missing values, the day's range, price and volume bounds, the previous close, weekends and
+    repeated days. The other bars go to a clean table.
+    """
     bars = read_dataset(spark, data_dir, "daily_bars")
     return quarantine_bars(bars, clean=Table(spark, workspace(spark)), quarantine=Table(spark, workspace(spark)))
 
 
 def bar_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checks on the daily history by category, with an overall verdict."""
+    """The checks on the daily history by category, with an overall verdict.
+
+    A previous close that does not match only warns. Any other unmet check fails its category.
+    """
     return quality.bar_report(read_dataset(spark, data_dir, "daily_bars"))
 
 
 def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trading days that each symbol's daily history lacks."""
+    """The trading days that each symbol's daily history lacks.
+
+    One row per missing weekday between a symbol's first and last bar. ``market_wide`` gaps, which all symbols share,
+    are most likely holidays.
+    """
     return quality.missing_days(read_dataset(spark, data_dir, "daily_bars"))
 
 
 def late_tick_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each symbol's ticks arrive out of order, and how many a one-hour watermark would lose."""
+    """How far each symbol's ticks arrive out of order, and how many a one-hour watermark would lose.
+
+    One row per symbol. A tick's lag is measured against the newest tick of any symbol that had arrived by then, as a
+    watermark would measure it.
+    """
     return quality.lateness_audit(read_dataset(spark, data_dir, "ticks"))
 
 
 def collection_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the quote service answered, throttled or timed out, per symbol and day."""
+    """How often the quote service answered, throttled or timed out, per symbol and day.
+
+    ``longest_failure_run`` tells an outage from scattered failures at the same rate.
+    """
     return quality.poll_health(read_dataset(spark, data_dir, "quote_polls"))

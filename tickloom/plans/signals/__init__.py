@@ -11,7 +11,11 @@ from tickloom.streaming.signals import SignalFlow
 
 
 def quotes_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit each symbol's trend on the stored ticks, then stream the polls through to trading signals."""
+    """Fit each symbol's trend on the stored ticks, then stream the polls through to trading signals.
+
+    One row per poll with a usable price: BUY or SELL if the forecast is more than half a percent away, and otherwise,
+    or without a model, HOLD. Raw polls, ticks and signals are each stored.
+    """
     flow = SignalFlow(spark, workspace(spark)).fit(read_dataset(spark, data_dir, "ticks"))
     return flow.catch_up(stream_dataset(spark, data_dir, "quote_polls")).signals.read()
 
@@ -19,7 +23,11 @@ def quotes_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_recommendations(
     spark: SparkSession, data_dir: str, base_threshold_pct: float = SIGNAL_THRESHOLD_PCT
 ) -> DataFrame:
-    """Store a buy, sell or hold recommendation for each logged forecast. Low confidence widens the threshold."""
+    """Store a buy, sell or hold recommendation for each logged forecast. Low confidence widens the threshold.
+
+    The threshold grows from its base at full confidence by 1.5 points at none, and advice is strong beyond twice the
+    threshold. ``recommendation`` says all that in a sentence.
+    """
     forecasts, metrics = read_datasets(spark, data_dir, "prediction_log", "metrics_log")
     history = Table(spark, workspace(spark))
     history.append_missing(signals.recommendations(forecasts, metrics, base_threshold_pct), ["prediction_id"])
@@ -27,26 +35,43 @@ def trade_recommendations(
 
 
 def latest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current recommendation for every symbol."""
+    """The current recommendation for every symbol.
+
+    It rests on the symbol's newest usable forecast and newest metrics, and comes with the company's name and a
+    display colour.
+    """
     return signals.current_recommendations(*read_datasets(spark, data_dir, "prediction_log", "metrics_log", "listings"))
 
 
 def confidence_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every forecast with the model confidence, from 0 to 1, that was known at its time."""
+    """Every forecast with the model confidence, from 0 to 1, that was known at its time.
+
+    Later metrics never change a row, so past advice can be judged without hindsight.
+    """
     known = signals.with_confidence_as_of(*read_datasets(spark, data_dir, "prediction_log", "metrics_log"), scale=1.0)
     return known.select("prediction_id", "symbol", "ts", "metric_id", "metric_ts", "confidence")
 
 
 def average_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's mean forecast confidence per day."""
+    """Each symbol's mean forecast confidence per day.
+
+    Forecasts of a model whose quality was unknown count with zero; ``rated`` tells how many were not such.
+    """
     return signals.daily_confidence(*read_datasets(spark, data_dir, "prediction_log", "metrics_log"))
 
 
 def recommendation_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Past recommendations against what the price did next."""
+    """Past recommendations against what the price did next.
+
+    One row per symbol and action, with how often the next usable price rose, fell or stayed. The advice is rebuilt
+    from the confidence known at its time.
+    """
     return signals.advice_outcomes(*read_datasets(spark, data_dir, "prediction_log", "metrics_log", "ticks"))
 
 
 def risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's current risk, from its recent volatility and its model's confidence."""
+    """Each symbol's current risk, from its recent volatility and its model's confidence.
+
+    Both count half, on a scale from 0 to 1 whose thirds are LOW, MEDIUM and HIGH. A symbol needs five usable prices.
+    """
     return signals.risk_ratings(*read_datasets(spark, data_dir, "ticks", "metrics_log"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.models import returns, trend
 from tickloom.models.forest import ForestTrainer
+from tickloom.models.indicator import IndicatorTrainer
 from tickloom.models.linear import LinearTrainer
 from tickloom.models.networks import RecurrentNetwork
 from tickloom.models.scoring import TickScorer
@@ -22,18 +23,30 @@ from tickloom.streaming.sequence_update import SequenceUpdater
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and save a linear network per symbol on five-day sequences, and return its forecasts."""
+    """Train, evaluate and save a linear network per symbol on five-day sequences, and return its forecasts.
+
+    One row per sequence, with its ``part``. Training stops after 15 epochs without a better validation loss and keeps
+    the best weights. Test bars shape neither scaler nor weights.
+    """
     return SequenceTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "daily_bars"))
 
 
 def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and save a two-layer LSTM per symbol on five-day sequences, and return its forecasts."""
+    """Train, evaluate and save a two-layer LSTM per symbol on five-day sequences, and return its forecasts.
+
+    Each layer has 50 units and dropout 0.2, followed by a dense layer of 20. Rows, parts and early stopping are as in
+    :func:`train_sequence_model`.
+    """
     trainer = SequenceTrainer(spark, workspace(spark), ShardLearner(RecurrentNetwork()))
     return trainer.train(read_dataset(spark, data_dir, "daily_bars"))
 
 
 def update_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sequence models on the history, then train them on with the delivered bars and the saved scalers."""
+    """Train the sequence models on the history, then train them on with the delivered bars and the saved scalers.
+
+    One row per sequence of each symbol that has a model and at least five delivered bars, with the updated model's
+    forecast.
+    """
     history, updates = read_datasets(spark, data_dir, "daily_bars", "bar_updates")
     trainer = SequenceTrainer(spark, workspace(spark))
     trainer.train(history)
@@ -41,7 +54,11 @@ def update_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sequence_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the sequence models as bars stream in, and return each version's test error beside the change in it."""
+    """Update the sequence models as bars stream in, and return each version's test error beside the change in it.
+
+    Version 1 is trained on the history. Every further one goes on from the saved weights, once five new bars are
+    waiting.
+    """
     trainer = SequenceTrainer(spark, workspace(spark))
     updater = SequenceUpdater(trainer, read_dataset(spark, data_dir, "daily_bars")).train_missing()
     updater.catch_up(stream_dataset(spark, data_dir, "bar_updates"))
@@ -49,36 +66,68 @@ def stream_sequence_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_next_close(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sequence models, forecast each symbol's coming close with the saved copy, and advise on it."""
+    """Train the sequence models, forecast each symbol's coming close with the saved copy, and advise on it.
+
+    One row per symbol with a model. Its confidence follows from how it did on its own test part.
+    """
     bars, trainer = read_dataset(spark, data_dir, "daily_bars"), SequenceTrainer(spark, workspace(spark))
     trainer.train(bars)
     return advice_on_next_close(trainer.forecast_next(bars), trainer.log.read())
 
 
 def train_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save a random forest on the ticks, and return its forecasts for training and held-out rows."""
+    """Train and save a random forest on the ticks, and return its forecasts for training and held-out rows.
+
+    One row per usable tick that has a next price, for symbols with at least 30. A random fifth of each symbol's rows
+    is held out of both scaling and fitting.
+    """
     return ForestTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "ticks"))
 
 
 def train_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and save each symbol's linear price model."""
+    """Train, evaluate and save each symbol's linear price model.
+
+    It gives a day's close from its previous close, open, high and low. One row of weights and errors per symbol with
+    at least 30 complete bars, tested on its last fifth.
+    """
     return LinearTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "daily_bars"))
 
 
+def retrain_due_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Act on the retraining triggers: train and save an indicator model for each symbol that is due.
+
+    One row per retrained symbol, with the triggers that fired and the new model's train and test metrics. A symbol
+    needs 30 ticks that have all six indicators.
+    """
+    ticks, runs = read_datasets(spark, data_dir, "ticks", "training_log")
+    return IndicatorTrainer(spark, workspace(spark)).retrain_due(ticks, runs)
+
+
 def continuous_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train next-close models on the history, update them as bars stream in, and tell where each symbol stands."""
+    """Train next-close models on the history, update them as bars stream in, and tell where each symbol stands.
+
+    A symbol gets a model at 30 usable bars, and an update, with the same scaling, whenever five more are waiting.
+    """
     trainer = ContinuousTrainer(spark, workspace(spark)).start_from(read_dataset(spark, data_dir, "daily_bars"))
     return trainer.catch_up(stream_dataset(spark, data_dir, "bar_updates")).read()
 
 
 def stream_linear_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Update the linear price models as bars stream in, ending where a full refit would."""
+    """Update the linear price models as bars stream in, ending where a full refit would.
+
+    No bar is read twice, because each model is saved with the moments of its rows. One row per symbol with at least
+    30 learned bars.
+    """
     updater = LinearUpdater(spark, workspace(spark)).start_from(read_dataset(spark, data_dir, "daily_bars"))
     return updater.catch_up(stream_dataset(spark, data_dir, "bar_updates")).read()
 
 
 def score_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a model per symbol, then store its forecast and confidence for every tick."""
+    """Save a model per symbol, then store its forecast and confidence for every tick.
+
+    Symbols need 30 usable prices, and are fitted on the first four fifths. The forecast depends on the tick's own
+    values alone, and a rerun scores only new ticks.
+    """
     ticks, metrics = read_datasets(spark, data_dir, "ticks", "metrics_log")
     scorer = TickScorer(spark, workspace(spark))
     scorer.train(ticks)
@@ -86,23 +135,38 @@ def score_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's line of the close on the close before, and its forecast of the next."""
+    """Each symbol's line of the close on the close before, and its forecast of the next.
+
+    One row per symbol with at least 30 usable closes. A slope near 1 is a random walk, and a lower one a pull back to
+    the mean.
+    """
     closes = Series.of(priced(read_dataset(spark, data_dir, "daily_bars")), BAR_ORDER)
     return trend.fit_trends(closes).drop("is_flat")
 
 
 def walk_forward_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay retraining after every 30 ticks, and forecast each price from what was known before it."""
+    """Replay retraining after every 30 ticks, and forecast each price from what was known before it.
+
+    The model is the line of each price on the one before. No tick sees its own future, so the errors are those that a
+    live service would have made.
+    """
     return trend.walk_forward(read_dataset(spark, data_dir, "ticks"))
 
 
 def tune_sequence_length(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find and save the number of past returns that forecasts the next one best."""
+    """Find and save the number of past returns that forecasts the next one best.
+
+    One row per length from 1 to 10, all fitted on the same examples of all symbols. The choice is made on the
+    validation part, and only the winner sees the test part.
+    """
     folder = returns.ReturnModelFolder(spark, workspace(spark))
     return returns.search_sequence_length(read_dataset(spark, data_dir, "daily_bars"), folder)
 
 
 def early_stopping_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the shared return model with early stopping, and return the losses after each epoch."""
+    """Train the shared return model with early stopping, and return the losses after each epoch.
+
+    The model is saved whenever it validates better, so the one in force at the end is the best and not the last.
+    """
     folder = returns.ReturnModelFolder(spark, workspace(spark))
     return returns.train_with_early_stopping(read_dataset(spark, data_dir, "daily_bars"), folder)

@@ -32,9 +32,12 @@ def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_files(files.drop("content").join(files.select("path", "content"), "path", "left"))
 
 
-def watch_folder(spark: SparkSession, folder: str, max_batch_bytes: int = 64 * 2**30) -> DataFrame:
-    """Stream the CSV files that appear in the ``raw`` area of a data folder, however old their times are."""
-    options = {"maxFileAge": "36500d", "maxBytesPerTrigger": max_batch_bytes, "ignoreCorruptFiles": True}
+def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """Stream the CSV files that appear in the ``raw`` area of a data folder, however old their times are.
+
+    ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
+    """
+    options = {"maxFileAge": "36500d", "ignoreCorruptFiles": "true", **options}
     return _as_files(spark.readStream.load(f"{folder}/raw/*.csv", "binaryFile", _BINARY_FILES, **options))
 
 

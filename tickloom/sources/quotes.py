@@ -15,8 +15,7 @@ QUOTE_KEYS = {"current_price": "c", "open_price": "o", "high_price": "h", "low_p
 def decode_polls(polls: DataFrame) -> DataFrame:
     """Add the quote's values to each poll, and the ``reason`` why it failed, null if it did not.
 
-    The service leaves out keys that are zero, so a missing key gives 0.0. A key that holds anything but a
-    number gives null.
+    A missing key gives 0.0, as an empty quote does. A key that holds anything but a number gives null.
     """
     status, quote = F.col("http_status"), F.col("_quote")
     reason = (

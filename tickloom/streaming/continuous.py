@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS
 from tickloom.jobs.logs import log_runs
-from tickloom.models import next_move
+from tickloom.models.next_move import QUOTE_MODEL, SCALING_TYPE, move_to_next, quote_inputs
 from tickloom.models.regression import MOMENTS_TYPE
 from tickloom.models.store import read_if_sound
 from tickloom.operators.bars import POOLED_ORDER, as_pooled
@@ -22,7 +22,7 @@ from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.table import Batch, KeyedTable, Table
 from tickloom.streaming.job import MicroBatchJob
 
-_BAR = (*POOLED_ORDER, "current_price", *next_move.INPUTS)
+_BAR = (*POOLED_ORDER, "current_price", *QUOTE_MODEL.inputs)
 _BAR_TYPE = f"struct<ts: timestamp, is_update: boolean, bar_id: bigint, {', '.join(f'{n}: double' for n in _BAR[3:])}>"
 
 # One row per symbol. ``waiting`` holds the bars not yet learned, fewer than a first model takes, and
@@ -30,7 +30,7 @@ _BAR_TYPE = f"struct<ts: timestamp, is_update: boolean, bar_id: bigint, {', '.jo
 _STATE_SCHEMA = f"""
     symbol string, history_rows bigint, new_rows bigint, updates bigint,
     newest {_BAR_TYPE}, anchor {_BAR_TYPE}, waiting array<{_BAR_TYPE}>,
-    moments {MOMENTS_TYPE}, scaling {next_move.SCALING_TYPE}, weights array<double>
+    moments {MOMENTS_TYPE}, scaling {SCALING_TYPE}, weights array<double>
 """
 
 # The fewest test examples that give an r2 and a direction.
@@ -67,7 +67,7 @@ class ContinuousTrainer(MicroBatchJob):
         return self
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        return as_pooled(priced(bars)).withColumns(next_move.quote_inputs()).select("symbol", *_BAR)
+        return as_pooled(priced(bars)).withColumns(quote_inputs()).select("symbol", *_BAR)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if not self.models.has(batch):
@@ -86,7 +86,7 @@ class ContinuousTrainer(MicroBatchJob):
                 F.col("current_price").alias("last_price"),
                 "updates",
                 F.size("waiting").cast("bigint").alias("waiting_rows"),
-                next_move.forecast().alias("next_price"),
+                QUOTE_MODEL.forecast().alias("next_price"),
             )
         )
 
@@ -96,8 +96,8 @@ class ContinuousTrainer(MicroBatchJob):
 
         trials = symbols.where("trial_weights IS NOT NULL").select("symbol", "scaling", "trial_weights")
         tried = examples.where(F.col("part").isNotNull()).transform(lambda rows: lookup(rows, trials, how="inner"))
-        tried = tried.assign(actual_price=F.col("next_price"), predicted_price=next_move.forecast("trial_weights"))
-        log_runs(self.log, train_test_quality(tried), next_move.MODEL_TYPE, next_move.INPUTS, batch)
+        tried = tried.assign(actual_price=F.col("next_price"), predicted_price=QUOTE_MODEL.forecast("trial_weights"))
+        log_runs(self.log, train_test_quality(tried), QUOTE_MODEL.name, QUOTE_MODEL.inputs, batch)
         self.models.upsert(symbols.drop("trial_weights"), batch)
 
     def _summarise(self, examples: DataFrame) -> DataFrame:
@@ -111,7 +111,7 @@ class ContinuousTrainer(MicroBatchJob):
             F.sort_array(F.collect_list(F.when(is_pending & may_wait, bar))).alias("pending"),
             F.max(F.when(F.col("position") == F.col("length"), bar)).alias("last_bar"),
         )
-        parts = examples.where("part IS NOT NULL").groupBy("symbol", "part").agg(next_move.example_moments())
+        parts = examples.where("part IS NOT NULL").groupBy("symbol", "part").agg(QUOTE_MODEL.example_moments())
         moments = parts.groupBy("symbol").pivot("part", [TRAIN, TEST]).agg(F.first("moments"))
         return counts.join(moments, "symbol", "left")
 
@@ -126,7 +126,7 @@ class ContinuousTrainer(MicroBatchJob):
         def renewed(name: str, value: str) -> Column:
             return F.when(learns, F.col(value)).otherwise(F.col(name)).alias(name)
 
-        learned = next_move.learn(*map(F.col, (TRAIN, TEST, "moments", "scaling")))
+        learned = QUOTE_MODEL.learn(TRAIN, TEST, saved="moments", scaling="scaling")
         return symbols.withColumn("learned", learned).select(
             "symbol",
             raised("history_rows", F.col("arrived_history")),
@@ -154,4 +154,4 @@ def _examples(bars: DataFrame, state: DataFrame) -> Series:
     position, count = F.col("position"), F.col("length") - 1
     training = F.least(leading_share(count), count - _MIN_TEST_EXAMPLES)
     part = F.when(position <= training, TRAIN).when(position <= count, TEST)
-    return series.assign(part=part, move=next_move.move_to_next())
+    return series.assign(part=part, move=move_to_next())

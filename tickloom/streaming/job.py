@@ -63,9 +63,14 @@ class MicroBatchJob(StreamJob):
 
     def launch(self, prepared: DataFrame, **trigger: object) -> StreamingQuery:
         query_id: Future[str] = Future()
-        writer = prepared.writeStream.foreachBatch(
-            lambda rows, number: self.process(rows, Batch(query_id.result(), number))
-        )
+
+        def process_batch(rows: DataFrame, number: int) -> None:
+            # Otherwise a cached batch keeps all shuffle partitions, however small it is, and each becomes a file.
+            # The session is the stream's own copy, so the caller's is not affected.
+            rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
+            self.process(rows, Batch(query_id.result(), number))
+
+        writer = prepared.writeStream.foreachBatch(process_batch)
         query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
         query_id.set_result(query.id)
         return query
