@@ -5,6 +5,7 @@ import pytest
 
 from tests.support import arrow_rows, assert_same_rows, bar_rows, price_rows, random_walk, read_pandas, tuples
 from tickloom.cli import build_parser, main
+from tickloom.jobs.bar_history import BarFeatures, BarHistory
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.plans import catalog
 from tickloom.sources.table import Table
@@ -25,6 +26,10 @@ def test_training_defaults():
     assert (args.force, args.epochs, args.batch_size, args.sequence_length) == (False, 100, 16, 5)
 
 
+def test_a_query_is_described(run):
+    assert run("describe", "macd").startswith("macd\n    The moving average convergence divergence")
+
+
 def test_a_query_is_shown_or_stored(spark, run, odd, folder):
     assert "avg_volume" in run("query", odd, "price_summary")
     assert "AA.B" in run("history", odd, "aa.b")
@@ -122,6 +127,13 @@ def test_advice_follows_the_models_that_scoring_saved(spark, run, odd, folder):
     assert report.startswith(f"{Table(spark, f'{folder}/advice').read().count()} forecasts")
 
 
+def test_merging_bars_keeps_history_and_features(spark, run, odd, folder):
+    run("merge-bars", odd, folder)
+
+    assert_same_rows(BarHistory(spark, f"{folder}/history").read(), catalog()["merge_bar_updates"](spark, odd))
+    assert_same_rows(BarFeatures(spark, f"{folder}/features").read(), catalog()["refresh_bar_features"](spark, odd))
+
+
 def test_a_refresh_replaces_the_header(spark, run, odd, folder):
     run("refresh-dashboard", odd, folder)
     run("refresh-dashboard", odd, folder, "--as-of", "2020-01-01T00:00")
@@ -139,7 +151,6 @@ def test_a_refresh_replaces_the_header(spark, run, odd, folder):
         ("train", ["--model", "linear"], "models"),
         ("train-continuously", ["--once", "--model", "linear"], "training_log"),
         ("score", [], "forecasts"),
-        ("merge-bars", [], "features"),
         ("replay", [], ""),
     ],
 )

@@ -101,6 +101,17 @@ def test_upserts_replace_rows_and_are_compacted_as_they_gather(spark, folder, by
     assert tuples(table.last_upserted(), "id", "value") == [(9, 6)]
 
 
+def test_pending_upserts_are_never_read_or_rewritten_unmerged(spark, folder):
+    table = KeyedTable(spark, folder, ["id"])
+    for value in ("old", "new"):
+        table.upsert(spark.range(3).withColumn("value", F.lit(value)))
+    with pytest.raises(ValueError, match="upserts to merge"):
+        Table(spark, folder).read()
+
+    assert table.delete(F.col("id") == 0) == 1
+    assert tuples(Table(spark, folder).read(), "id", "value") == [(1, "new"), (2, "new")]
+
+
 def test_a_streams_small_writes_are_compacted_once(spark, folder, by_tens):
     table = Table(spark, folder, by_tens)
     table.max_pending = 3
@@ -121,3 +132,13 @@ def test_all_rows_of_a_symbol_lie_in_one_folder_whatever_its_case(spark, folder)
 
     assert len(placed) == 20
     assert len({bucket for _, bucket in placed}) > 5
+
+
+def test_reading_one_symbol_opens_only_its_folder(spark, folder):
+    Table(spark, folder, by_symbol("id")).append(spark.range(40).selectExpr("id", "concat('S', id % 20) AS symbol"))
+    own_file = Table(spark, folder).read().where("symbol = 'S7'").select(F.input_file_name()).first()[0]
+    for file in Path(folder).rglob("*.parquet"):
+        if file.parent.name != Path(own_file).parent.name:
+            file.write_text("deliberately corrupted for the test")
+
+    assert ids(Table(spark, folder).read(symbol="s7")) == [7, 27]

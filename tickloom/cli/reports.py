@@ -1,5 +1,7 @@
 """Subcommands for queries, the dashboard and the daily history."""
 
+import inspect
+import textwrap
 from argparse import Namespace
 from datetime import UTC, datetime
 
@@ -36,6 +38,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+@command(argument("names", "the queries to describe; all if none is given", nargs="*"))
+def describe(spark: SparkSession, args: Namespace) -> None:
+    """Tell what the ready-made queries return."""
+    for name, function in catalog().items():
+        if not args.names or name in args.names:
+            print(f"{name}\n{textwrap.indent(inspect.getdoc(function), '    ')}\n")
+
+
 @command(DATA_DIR, argument("symbol", "in any case"))
 def history(spark: SparkSession, args: Namespace) -> None:
     """Show one symbol's price history, newest first."""

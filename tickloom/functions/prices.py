@@ -42,7 +42,7 @@ def range_features() -> dict[str, Column]:
 def relative_strength(prices: Column, steps: int = RSI_STEPS) -> Column:
     """The rises' share of all movement over the last ``steps`` changes, 0 to 100; 50 without movement."""
     price = [F.get(prices, age) for age in range(steps + 1)]
-    net_rise = price[0] - price[steps]
-    movement = total(F.abs(newer - older) for newer, older in pairwise(price))
-    # The divisor is never zero, and rounding never leaves it below the net change.
-    return 50 + 50 * (net_rise / F.greatest(movement, F.abs(net_rise), F.lit(math.ulp(0))))
+    changes = [newer - older for newer, older in pairwise(price)]
+    # Without movement the net change is zero too, and the smallest double keeps the division defined.
+    movement = F.greatest(total(map(F.abs, changes)), F.lit(math.ulp(0)))
+    return 50 + 50 * (total(changes) / movement)

@@ -1,7 +1,7 @@
 """One linear model, shared by all symbols, of a daily return on the returns before it.
 
 Spark reduces all examples to the moments of each part in one pass. Every fit and every loss is an exact function
-of those three small matrices, so neither another candidate nor another round reads the table again.
+of those three small matrices, so neither another candidate nor another epoch reads the table again.
 """
 
 import json

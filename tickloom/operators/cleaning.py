@@ -45,6 +45,11 @@ def finite_numbers(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})
 
 
+def of_symbol(rows: DataFrame, symbol: str) -> DataFrame:
+    """The rows of one symbol, in whichever case they spell it."""
+    return rows.where(F.lower("symbol") == F.lower(F.lit(symbol)))
+
+
 def priced(rows: DataFrame) -> DataFrame:
     """The ticks or bars with a usable price. Empty quotes arrive with a price of zero."""
     return rows.where(is_positive("current_price"))

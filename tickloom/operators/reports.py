@@ -17,7 +17,7 @@ from tickloom.functions.clock import (
     wall_clock,
 )
 from tickloom.functions.numeric import clamp, finite, is_positive, percent_change, percent_of
-from tickloom.operators.cleaning import finite_numbers, priced
+from tickloom.operators.cleaning import finite_numbers, of_symbol, priced
 from tickloom.operators.indicators import price_series
 from tickloom.operators.joins import lookup
 from tickloom.operators.latest import last_rows, latest_row, newest_time
@@ -67,8 +67,10 @@ def header_rows(listings: DataFrame, ticks: DataFrame, metrics: DataFrame, as_of
 
 def history_of(symbol: str, ticks: DataFrame, listings: DataFrame) -> DataFrame:
     """All ticks of one symbol, in whichever case they spell it, numbered in time order."""
-    matches = F.lower("symbol") == F.lower(F.lit(symbol))
-    selected = finite_numbers(ticks.where(matches)).withColumn("selection", F.lower("symbol"))
+    # A scan cannot skip files by a case-blind test. It can by the few spellings, which one column gives away.
+    spellings = of_symbol(ticks, symbol).select("symbol").distinct().collect()
+    matches = F.col("symbol").isin([row.symbol for row in spellings])
+    selected = finite_numbers(ticks.where(matches)).withColumn("selection", F.lit(0))
     history = Series.of(selected, TICK_ORDER, key=["selection"]).measure(position=Position())
     return lookup(history.rows, listings.where(matches)).select(
         "tick_id", "position", "symbol", "company_name", "ts", "current_price", "volume"

@@ -111,7 +111,7 @@ live_runs AS (
 outcomes AS (
     SELECT symbol, ts, arg_min(current_price, tick_id) AS outcome FROM priced_ticks GROUP BY symbol, ts
 ),
-judged_polls AS (
+checked_polls AS (
     SELECT *,
         CASE
             WHEN http_status IS NULL THEN 'no_response'
@@ -130,7 +130,7 @@ polled_ticks AS (
         try_cast(coalesce((quote -> 'h')::VARCHAR, '0') AS DOUBLE) AS high_price,
         try_cast(coalesce((quote -> 'l')::VARCHAR, '0') AS DOUBLE) AS low_price,
         try_cast(coalesce((quote -> 'v')::VARCHAR, '0') AS DOUBLE) AS volume
-    FROM (SELECT *, if(reason IS NULL, body, NULL) AS quote FROM judged_polls)
+    FROM (SELECT *, if(reason IS NULL, body, NULL) AS quote FROM checked_polls)
     WHERE reason IS NULL
 ),
 topic_ticks AS (

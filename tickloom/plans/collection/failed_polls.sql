@@ -1 +1 @@
-SELECT * FROM judged_polls WHERE reason IS NOT NULL
+SELECT * FROM checked_polls WHERE reason IS NOT NULL

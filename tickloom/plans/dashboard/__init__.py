@@ -31,7 +31,8 @@ def symbol_history(spark: SparkSession, data_dir: str, symbol: str = DEFAULT_SYM
     Users may type the symbol in any case. All its ticks are returned and numbered in time order; an unknown symbol
     gives none.
     """
-    return reports.history_of(symbol, *read_datasets(spark, data_dir, "ticks", "listings"))
+    ticks, listings = (read_dataset(spark, data_dir, name, symbol) for name in ("ticks", "listings"))
+    return reports.history_of(symbol, ticks, listings)
 
 
 def price_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickloom.operators.cleaning import of_symbol
 from tickloom.schemas import DATASETS
 from tickloom.sources.table import Table
 
 
-def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, or the table ``<data_dir>/<name>`` if a job keeps one there.
+def read_dataset(spark: SparkSession, data_dir: str, name: str, symbol: str | None = None) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, or only the rows of one ``symbol`` in any case.
 
-    So the collector's folder can serve as the dataset ``ticks``, with the ids of the polls, and a trainer's folder
-    as ``training_log``.
+    A table that a job keeps at ``<data_dir>/<name>`` does as well. So the collector's folder holds the dataset
+    ``ticks``, with the ids of the polls, and a trainer's folder holds a ``training_log``.
     """
     table = Table(spark, f"{data_dir}/{name}")
     if table.exists():
-        rows = table.read().withColumnRenamed("poll_id", "tick_id") if name == "ticks" else table.read()
+        rows = table.read(symbol=symbol).withColumnsRenamed({"poll_id": "tick_id"} if name == "ticks" else {})
         return rows.select(*StructType.fromDDL(DATASETS[name]).names)
-    return spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    rows = spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return rows if symbol is None else of_symbol(rows, symbol)
 
 
 def read_datasets(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

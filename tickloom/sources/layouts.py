@@ -1,15 +1,17 @@
 """How a stored table divides its rows among folders."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import as_column
+from tickloom.functions.columns import all_of, as_column
 
 SYMBOL_BUCKETS = 16
 
+_SYMBOL_LEVEL = "symbol_bucket_of_"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -45,7 +47,14 @@ def by_symbol(*order: str, buckets: int = SYMBOL_BUCKETS) -> Layout:
     Reading one symbol opens one folder and skips most row groups in it, while the number of folders stays
     fixed however many symbols there are.
     """
-    return Layout({f"symbol_bucket_of_{buckets}": symbol_bucket("symbol", buckets)}, ("symbol", *order))
+    return Layout({f"{_SYMBOL_LEVEL}{buckets}": symbol_bucket("symbol", buckets)}, ("symbol", *order))
+
+
+def may_hold_symbol(levels: Iterable[str], symbol: str) -> Column:
+    """A test on the columns of a table's folder ``levels`` that fails for the buckets of other symbols."""
+    buckets = {level: int(level.removeprefix(_SYMBOL_LEVEL)) for level in levels if level.startswith(_SYMBOL_LEVEL)}
+    tests = [F.col(level) == symbol_bucket(F.lit(symbol), count).cast("string") for level, count in buckets.items()]
+    return all_of([F.lit(True), *tests])
 
 
 def by_day(day: Column | str, *order: str) -> Layout:

@@ -17,11 +17,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tickloom.operators.cleaning import of_symbol
 from tickloom.operators.joins import lookup
 from tickloom.operators.latest import latest_row
 from tickloom.session import no_rows
 from tickloom.sources.filesystem import FileSystem
-from tickloom.sources.layouts import Layout
+from tickloom.sources.layouts import Layout, may_hold_symbol
 
 _COMMITS = "_commits"
 _WRITE = "write"
@@ -38,11 +39,14 @@ class Batch:
 
 @dataclass(frozen=True)
 class _Commit:
+    """One version of a table: the folders that hold its rows, and the last micro-batch taken from each query."""
+
     version: int = 0
     schema: dict | None = None
     levels: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    takes_upserts: bool = False
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.batches.get(batch.query_id, -1) >= batch.number
@@ -64,6 +68,7 @@ class Table:
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
+    takes_upserts = False
 
     max_pending: int | None = 64
     """How many small writes a stream may leave in a partition before it is compacted; None for any number."""
@@ -93,17 +98,21 @@ class Table:
         """Whether this micro-batch has been committed."""
         return self._commit().has(batch)
 
-    def read(self, version: int | None = None, partitions: Collection[object] | None = None) -> DataFrame:
+    def read(
+        self, version: int | None = None, partitions: Collection[object] | None = None, symbol: str | None = None
+    ) -> DataFrame:
         """The rows of the current or an earlier version. Later commits do not affect the result.
 
-        ``partitions`` narrows the read to those values of the layout's outermost folder level.
+        ``partitions`` narrows the read to those values of the layout's outermost folder level, and ``symbol`` to
+        the rows of that symbol in any case.
         """
         commit = self._commit(version)
         folders = commit.folders
         if partitions is not None:
             wanted = {f"{commit.levels[0]}={value}" for value in partitions}
             folders = [folder for folder in folders if folder.split("/")[1] in wanted]
-        return self._rows(commit, folders)
+        rows = self._rows(commit, folders, symbol)
+        return rows if symbol is None else of_symbol(rows, symbol)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, creating the table if it is missing."""
@@ -176,6 +185,8 @@ class Table:
         """The rows in ``folders``, with one more column for each folder level."""
         if commit.schema is None:
             raise FileNotFoundError(f"No table at {self.path}")
+        if commit.takes_upserts and not self.takes_upserts and _crowded(folders, 2):
+            raise ValueError(f"{self.path} has upserts to merge; open it through the job that keeps it")
         schema = StructType.fromJson(commit.schema)
         for level in (_WRITE, *commit.levels):
             schema.add(level, StringType())
@@ -184,8 +195,11 @@ class Table:
         reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
         return reader.load([f"{self.path}/{folder}" for folder in folders], self.file_format)
 
-    def _rows(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
-        return self._scan(commit, folders).drop(_WRITE, *commit.levels)
+    def _rows(self, commit: _Commit, folders: Sequence[str], symbol: str | None = None) -> DataFrame:
+        rows = self._scan(commit, folders)
+        if symbol is not None:
+            rows = rows.where(may_hold_symbol(commit.levels, symbol))
+        return rows.drop(_WRITE, *commit.levels)
 
     def _change(
         self, base: _Commit, rows: DataFrame, batch: Batch | None = None, dropped: Collection[str] = ()
@@ -215,10 +229,11 @@ class Table:
         placed.write.options(**self.options).save(f"{self.path}/{write}", self.file_format, partitionBy=levels)
         batches = base.batches | ({batch.query_id: batch.number} if batch else {})
         folders = kept + self._leaves(write, levels)
-        self._publish(_Commit(base.version + 1, schema.jsonValue(), levels, folders, batches))
+        takes_upserts = base.takes_upserts or self.takes_upserts
+        self._publish(_Commit(base.version + 1, schema.jsonValue(), levels, folders, batches, takes_upserts))
 
     def _publish(self, commit: _Commit) -> None:
-        self._files.create_text(f"{_COMMITS}/{commit.version:012}.json", json.dumps(asdict(commit)))
+        self._files.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
     def _subfolders(self, folder: str, level: str) -> list[str]:
         return [name for name in self._files.names(folder) if name.startswith(f"{level}=")]
@@ -238,6 +253,7 @@ class MergingTable(Table):
     pending; a partition is rewritten once ``max_pending`` writes have gathered in it.
     """
 
+    takes_upserts = True
     max_pending = 16
 
     def __init__(
@@ -256,13 +272,18 @@ class MergingTable(Table):
             self.compact(self.max_pending)
             self.append(changes, batch)
 
+    def delete(self, condition: Column) -> int:
+        # The condition must see merged rows, and a rewritten folder counts as merged.
+        self.compact()
+        return super().delete(condition)
+
     def _uncompacted(self, folders: Sequence[str]) -> Sequence[str]:
         return folders
 
-    def _rows(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
+    def _rows(self, commit: _Commit, folders: Sequence[str], symbol: str | None = None) -> DataFrame:
         pending = _crowded(folders, 2)
-        settled = super()._rows(commit, sorted(set(folders).difference(pending)))
-        return settled.unionByName(self.merge(super()._rows(commit, pending))) if pending else settled
+        settled = super()._rows(commit, sorted(set(folders).difference(pending)), symbol)
+        return settled.unionByName(self.merge(super()._rows(commit, pending, symbol))) if pending else settled
 
 
 class KeyedTable(MergingTable):
