@@ -117,6 +117,18 @@ def test_appending_writes_each_file_with_one_header_and_keeps_the_others(spark,
     }
 
 
+def test_untouched_files_of_any_kind_and_depth_are_carried_over(spark, tmp_path):
+    contents = {"notes": b"top", "models/aa.bin": b"\xff\x00", "raw/old/aa_1.csv": b"a\r\nb"}
+    old, new = tmp_path / "ôld 100%", tmp_path / "nêw 100%"
+    for path, content in contents.items():
+        (old / path).parent.mkdir(parents=True, exist_ok=True)
+        (old / path).write_bytes(content)
+
+    append_ticks(frame(spark, "ticks", []), read_folder(spark, f"{old}/"), str(new))
+
+    assert {path: (new / path).read_bytes() for path in contents} == contents
+
+
 def test_a_changed_header_can_stop_the_job_or_cost_the_history(spark, folder):
     ticks, files = frame(spark, "ticks", price_rows("AA", [1])), file_rows(spark, {"raw/aa_stock_data.csv": closes(7)})
 

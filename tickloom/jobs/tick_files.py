@@ -18,7 +18,7 @@ from tickloom.operators.measures import Position
 from tickloom.operators.series import Series
 from tickloom.schemas import COLLECTOR_HEADER, COLLECTOR_NAMES, SHORT_NAMES
 from tickloom.session import materialize
-from tickloom.sources.data_folder import write_folder
+from tickloom.sources.data_folder import file_bytes, write_folder
 from tickloom.sources.price_files import block_lines, line_blocks, main_tick_path
 
 MAX_NEW_LINES_PER_FILE = 250_000
@@ -57,7 +57,7 @@ def append_ticks(
     if policy == HeaderPolicy.ERROR and (changed := changes.where("action = 'migrated'").first()):
         raise HeaderChangedError(f"The header of {changed.path} is not {_HEADER}")
 
-    existing = files.select("path", "content").join(changes, "path", "left")
+    existing = files.select("path", "content").join(changes, "path")
     pieces = (
         _headers(changes, max_new_lines)
         .union(_kept_contents(existing))
@@ -71,7 +71,8 @@ def append_ticks(
         .sortWithinPartitions("path", "volume", "section", "number")
         .select(F.when(volume == 0, F.col("path")).otherwise(further_volume).alias("path"), "content")
     )
-    written = write_folder(in_order.union(existing.where("action IS NULL").select("path", "content")), new_folder)
+    untouched = file_bytes(files).join(changes, "path", "left_anti")
+    written = write_folder(file_bytes(in_order).union(untouched), new_folder)
 
     main_path = F.regexp_replace("path", rf"{stamp}-\d+\.csv\z", "csv").alias("path")
     totals = written.groupBy(main_path).agg(F.sum("data_lines").alias("total_lines"))

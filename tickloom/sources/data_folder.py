@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,18 +19,19 @@ from tickloom.session import materialize
 from tickloom.sources.filesystem import FileSystem
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_DATA_LINE_START = re.compile(r"\n(?!\r?\n|\Z)")
+_DATA_LINE_START = re.compile(rb"\n(?!\r?\n|\Z)")
 _MAX_NAME_BYTES = 255
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The non-empty files in the areas (``raw``, ``models`` and so on) of a data folder.
+    """The files of a data folder, except those that Spark never lists: empty ones, and hidden ones.
 
-    A file that cannot be read or is not UTF-8 has null content.
+    A file that cannot be read has null content. So has one that is not UTF-8, but it keeps its ``bytes``.
     """
-    files = spark.read.load(f"{folder}/*/*.*", "binaryFile", ignoreCorruptFiles=True, ignoreMissingFiles=True)
+    options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
+    files = spark.read.load(folder, "binaryFile", **options)
     # Reading skips a damaged file, but the listing, which opens nothing, still has it.
-    return _as_files(files.drop("content").join(files.select("path", "content"), "path", "left"))
+    return _as_files(files.drop("content").join(files.select("path", "content"), "path", "left"), folder)
 
 
 def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -38,20 +40,27 @@ def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     ``options`` go to Spark's file source, such as ``maxBytesPerTrigger``.
     """
     options = {"maxFileAge": "36500d", "ignoreCorruptFiles": "true", **options}
-    return _as_files(spark.readStream.load(f"{folder}/raw/*.csv", "binaryFile", _BINARY_FILES, **options))
+    return _as_files(spark.readStream.load(f"{folder}/raw/*.csv", "binaryFile", _BINARY_FILES, **options), folder)
 
 
-def _as_files(binary_files: DataFrame) -> DataFrame:
+def _as_files(binary_files: DataFrame, folder: str) -> DataFrame:
+    root = f"{FileSystem(binary_files.sparkSession, folder).address.rstrip('/')}/"
     return binary_files.select(
-        F.substring_index("path", "/", -2).alias("path"),
+        F.substr("path", F.length(F.lit(root)) + 1).alias("path"),
         F.col("modificationTime").alias("modified_at"),
         F.col("length").alias("size_bytes"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
+        F.col("content").alias("bytes"),
     )
 
 
+def file_bytes(files: DataFrame) -> DataFrame:
+    """Each file's ``path`` and ``bytes``, whether it came with those or with its text alone."""
+    return files.select("path", "bytes" if "bytes" in files.columns else F.col("content").cast("binary").alias("bytes"))
+
+
 def write_folder(files: DataFrame, folder: str) -> DataFrame:
-    """Have the executors write the files that have content into a new data folder, and count their ``data_lines``.
+    """Have the executors write the readable files into a new data folder, and count their ``data_lines``.
 
     Consecutive rows with one ``path`` are pieces of one file, each ending with a whole line. Spark's own writers
     choose their file names, so this goes through Arrow's file systems: ``folder`` is a local path or a ``file``,
@@ -60,7 +69,7 @@ def write_folder(files: DataFrame, folder: str) -> DataFrame:
     target = FileSystem(files.sparkSession, folder)
     if target.count("."):
         raise FileExistsError(f"{folder} is not empty")
-    address = target.address.replace("s3a://", "s3://")
+    address = quote(target.address.replace("s3a://", "s3://"), safe="/:@")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(address)
@@ -70,25 +79,24 @@ def write_folder(files: DataFrame, folder: str) -> DataFrame:
         )
         return (pa.RecordBatch.from_pylist(rows) for rows in batched(written, 10_000))
 
-    readable = files.where(F.col("content").isNotNull()).select("path", "content")
-    return materialize(readable.mapInArrow(write, "path string, data_lines bigint"))
+    return materialize(file_bytes(files).dropna().mapInArrow(write, "path string, data_lines bigint"))
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, str]]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """The paths and contents, with each batch's consecutive pieces of one file joined."""
     for batch in batches:
-        runs, content = pc.run_end_encode(batch["path"]), batch["content"]
+        runs, content = pc.run_end_encode(batch["path"]), batch["bytes"]
         pieces = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], content)
-        yield from zip(runs.values.to_pylist(), pc.binary_join(pieces, pa.scalar("", content.type)).to_pylist())
+        yield from zip(runs.values.to_pylist(), pc.binary_join(pieces, pa.scalar(b"", content.type)).to_pylist())
 
 
-def _write_file(storage: fs.FileSystem, path: str, texts: Iterable[str]) -> int:
-    draft, data_lines, line_end = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}", 0, ""
+def _write_file(storage: fs.FileSystem, path: str, texts: Iterable[bytes]) -> int:
+    draft, data_lines, line_end = f"{posixpath.dirname(path)}/.{uuid.uuid4().hex}", 0, b""
     storage.create_dir(posixpath.dirname(path))
     with storage.open_output_stream(draft) as stream:
         for text in texts:
-            stream.write(text.encode())
-            data_lines, line_end = data_lines + len(_DATA_LINE_START.findall(line_end + text)), "\n"
+            stream.write(text)
+            data_lines, line_end = data_lines + len(_DATA_LINE_START.findall(line_end + text)), b"\n"
     storage.move(draft, path)
     return data_lines
 

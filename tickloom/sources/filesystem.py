@@ -15,8 +15,8 @@ class FileSystem:
 
     @property
     def address(self) -> str:
-        """The full URI of the root, in which even a relative path names its file system."""
-        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+        """The full address of the root, in which even a relative path names its file system."""
+        return self._fs.makeQualified(self._root).toString()
 
     def _path(self, relative: str):
         return self._new_path(self._root, relative)

@@ -6,6 +6,7 @@ from tickloom.defaults import SIGNAL_THRESHOLD_PCT
 from tickloom.models.scoring import TickScorer, score_with
 from tickloom.operators.cleaning import priced
 from tickloom.operators.signals import with_advice, with_current_confidence
+from tickloom.session import cached
 from tickloom.sources.layouts import by_symbol
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.job import MicroBatchJob
@@ -35,5 +36,7 @@ class LiveScorer(MicroBatchJob):
         return priced(ticks)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        models = with_current_confidence(self.scorer.usable_models(), self.metrics)
-        self.advice.append(with_advice(score_with(models, rows), self.base_threshold_pct), batch)
+        with cached(with_current_confidence(self.scorer.usable_models(), self.metrics)) as models:
+            # Once cached, the models have a known size, so Spark need not shuffle the ticks to find that they are few.
+            models.count()
+            self.advice.append(with_advice(score_with(models, rows), self.base_threshold_pct), batch)
