@@ -48,6 +48,35 @@ def workspace(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/tickloom-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new :func:`workspace` that is removed, with what the block wrote into it, when the block ends."""
+    folder = workspace(spark)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        files.delete(path, True)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimiser knows to be empty, so that joins and unions with it cost nothing."""
     return spark.createDataFrame([], schema).limit(0)
