@@ -92,6 +92,12 @@ def test_json_objects_are_those_that_a_strict_parser_accepts(spark):
     assert [candidate for candidate, ok in zip(candidates, accepted) if ok != is_json_object(candidate)] == []
 
 
+def test_objects_that_sparks_reader_refuses_are_read_all_the_same(spark):
+    extras = ['"_seal": "x"', '"o": {"a": 1, "a": 2}', f'"deep": {"[" * 1_200}{"]" * 1_200}', f'"long": {"9" * 5_000}']
+    good = {f'{{"c": 1.5, {extra}}}': 1.5 for extra in extras}
+    assert_maps(spark, text.json_number(F.col("json.c")), good | {'{"c": 1, "_seal": "x", "o": NaN}': None})
+
+
 def test_only_unquoted_top_level_json_numbers_count(spark):
     good = {'{"c": 0.1}': 0.1, '{"c": -2E3}': -2000.0, '{"c": 12345678901234567890}': 1.2345678901234567e19}
     bad = ['{"c": "1"}', '{"c": true}', '{"c": null}', '{"c": [1]}', '{"C": 1}', '{"x": {"c": 1}}', '{"c": 1e999}']

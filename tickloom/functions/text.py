@@ -1,11 +1,14 @@
 """Strict decoding of JSON objects and of unquoted comma-separated text."""
 
-from collections.abc import Iterable
+import json
+import math
+from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.functions.columns import evaluated_once
+from tickloom.functions.columns import as_column, evaluated_once
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -14,19 +17,48 @@ _STRICT_JSON = {
 }
 
 
-def with_json_object(rows: DataFrame, name: str, text: Column | str, keys: Iterable[str]) -> DataFrame:
+def with_json_object(rows: DataFrame, name: str, text: Column | str, keys: Collection[str]) -> DataFrame:
     """Add as ``name`` the given top-level keys as a struct of variants; null unless ``text`` is one JSON object.
 
     Spark's reader stops after the first value and ignores what trails it. The text is therefore read as the
     first element of an array whose second holds the text's own hash: trailing content breaks or displaces it.
+
+    That reader also gives up on a few well-formed objects, such as very deep ones. The rare texts that it refuses
+    although they stand in braces are judged again by Python's parser.
     """
-    seal = F.xxhash64(text)
+    seal, wanted = F.xxhash64(text), tuple(keys)
     sealed = F.concat(F.lit('{"pair":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
     fields = "".join(f"`{key}`: variant, " for key in keys)
     parsed = F.from_json(sealed, f"pair array<struct<{fields}_seal: bigint>>, malformed string", _STRICT_JSON)
     value, follower = (F.get(f"{name}.pair", index) for index in range(2))
     intact = F.col(f"{name}.malformed").isNull() & (follower["_seal"] == seal)
-    return rows.withColumn(name, evaluated_once(parsed)).withColumn(name, evaluated_once(F.when(intact, value)))
+
+    @F.arrow_udf("string")
+    def simplify(texts: pa.Array) -> pa.Array:
+        return pa.array([doubtful and _plain_object(doubtful, wanted) for doubtful in texts.to_pylist()], pa.string())
+
+    in_braces = as_column(text).rlike(r"(?s)\A\s*\{.*\}\s*\z")
+    refused = F.when(F.col(name).isNull() & in_braces, as_column(text).cast("binary"))
+    reread = F.from_json(simplify(refused), f"struct<{fields}_seal: bigint>")
+    for step in (parsed, F.when(intact, value), F.coalesce(name, reread)):
+        rows = rows.withColumn(name, evaluated_once(step))
+    return rows
+
+
+def _plain_object(text: bytes, keys: Collection[str]) -> str | None:
+    """A JSON object cut down to ``keys``, with null for what is no string or finite number; None if it is malformed."""
+
+    def refuse(constant: str) -> None:
+        raise ValueError(f"{constant} is not JSON")
+
+    def plain(value: object) -> object:
+        return value if isinstance(value, str) or (isinstance(value, float) and math.isfinite(value)) else None
+
+    try:
+        fields = json.loads(text.decode(), parse_int=float, parse_constant=refuse)
+    except (ValueError, RecursionError):
+        return None
+    return json.dumps({key: plain(fields[key]) for key in keys if key in fields})
 
 
 def json_number(value: Column) -> Column:
