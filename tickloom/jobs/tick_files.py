@@ -1,10 +1,9 @@
 """Append ticks to each symbol's CSV file.
 
 No file is ever assembled in memory. Its header, its old lines and its new lines are rows, *pieces*, that all tasks
-share the work on. Spark then sorts the pieces by file, and the writer streams them out.
+format, order and join into blocks. What is left for the one task that writes a file is to copy its blocks' bytes.
 """
 
-from datetime import UTC, datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
@@ -21,8 +20,7 @@ from tickloom.session import materialize
 from tickloom.sources.data_folder import file_bytes, write_folder
 from tickloom.sources.price_files import block_lines, line_blocks, main_tick_path
 
-MAX_NEW_LINES_PER_FILE = 250_000
-
+_LINES_PER_BLOCK = 4_096
 _HEADER = ",".join(COLLECTOR_HEADER)
 _MEANINGS = {**COLLECTOR_NAMES, **{short: COLLECTOR_NAMES[full] for full, short in SHORT_NAMES.items()}}
 _OPENING, _OLD_LINES, _NEW_LINES = range(3)
@@ -41,41 +39,21 @@ class HeaderChangedError(ValueError):
 
 
 def append_ticks(
-    ticks: DataFrame,
-    files: DataFrame,
-    new_folder: str,
-    policy: HeaderPolicy = HeaderPolicy.MERGE,
-    max_new_lines: int = MAX_NEW_LINES_PER_FILE,
+    ticks: DataFrame, files: DataFrame, new_folder: str, policy: HeaderPolicy = HeaderPolicy.MERGE
 ) -> DataFrame:
-    """Write ``files`` into ``new_folder`` with the ticks appended, and report on each file that got any.
-
-    One task writes one file, so a symbol's lines beyond ``max_new_lines`` continue in further volumes, each with a
-    header of its own. The report counts them with the main file.
-    """
+    """Write ``files`` into ``new_folder`` with the ticks appended, and report on each file that got any."""
     ticks = ticks.withColumn("path", main_tick_path("symbol"))
     changes = materialize(_planned_changes(ticks, files, HeaderPolicy(policy)))
     if policy == HeaderPolicy.ERROR and (changed := changes.where("action = 'migrated'").first()):
         raise HeaderChangedError(f"The header of {changed.path} is not {_HEADER}")
 
     existing = files.select("path", "content").join(changes, "path")
-    pieces = (
-        _headers(changes, max_new_lines)
-        .union(_kept_contents(existing))
-        .union(_migrated_lines(existing))
-        .union(_new_lines(ticks, changes, max_new_lines))
-    )
-    stamp, volume = f"{datetime.now(UTC):%Y%m%d%H%M%S%f}", F.col("volume")
-    further_volume = F.regexp_replace("path", F.lit(r"csv\z"), F.format_string(f"{stamp}-%09d.csv", volume))
-    in_order = (
-        pieces.repartition("path", "volume")
-        .sortWithinPartitions("path", "volume", "section", "number")
-        .select(F.when(volume == 0, F.col("path")).otherwise(further_volume).alias("path"), "content")
-    )
+    lines = _migrated_lines(existing).union(_new_lines(ticks, changes))
+    blocks = _headers(changes).union(_kept_contents(existing)).union(_in_blocks(lines))
+    in_order = blocks.repartition("path").sortWithinPartitions("path", "section", "number")
     untouched = file_bytes(files).join(changes, "path", "left_anti")
     written = write_folder(file_bytes(in_order).union(untouched), new_folder)
-
-    main_path = F.regexp_replace("path", rf"{stamp}-\d+\.csv\z", "csv").alias("path")
-    totals = written.groupBy(main_path).agg(F.sum("data_lines").alias("total_lines"))
+    totals = written.withColumnRenamed("data_lines", "total_lines")
     return changes.select("path", "action", "old_lines", "new_lines").join(totals, "path")
 
 
@@ -131,21 +109,24 @@ def _with_merged_header(changes: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(rows: DataFrame, section: int, content: Column, volume: Column | int = 0, number: str = "") -> DataFrame:
+def _pieces(rows: DataFrame, section: int, content: Column, number: str = "") -> DataFrame:
     """Each row as a piece of text, with where in which file it goes."""
     return rows.select(
         "path",
-        F.lit(volume).cast("bigint").alias("volume"),
         F.lit(section).alias("section"),
         (F.col(number) if number else F.lit(0)).cast("bigint").alias("number"),
         content.alias("content"),
     )
 
 
-def _headers(changes: DataFrame, max_new_lines: int) -> DataFrame:
-    volumes = F.explode(F.sequence(F.lit(0), _volume_of("new_lines", max_new_lines)))
-    opened = changes.withColumn("volume", volumes).where("volume > 0 OR action != 'appended'")
-    return _pieces(opened, _OPENING, _line(F.array("new_header")), F.col("volume"))
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct("number", "content")))["content"]
+    block = F.floor(F.col("number") / _LINES_PER_BLOCK).alias("block")
+    return lines.groupBy("path", "section", block).agg(F.array_join(ordered, "").alias("content"))
+
+
+def _headers(changes: DataFrame) -> DataFrame:
+    return _pieces(changes.where("action != 'appended'"), _OPENING, _line(F.array("new_header")))
 
 
 def _kept_contents(existing: DataFrame) -> DataFrame:
@@ -160,7 +141,7 @@ def _migrated_lines(existing: DataFrame) -> DataFrame:
     return _pieces(lines, _OLD_LINES, _line(F.concat("fields", _fields_at("old_places"))), number="line_no")
 
 
-def _new_lines(ticks: DataFrame, changes: DataFrame, max_new_lines: int) -> DataFrame:
+def _new_lines(ticks: DataFrame, changes: DataFrame) -> DataFrame:
     fields = F.array(
         iso_text("ts"),
         F.regexp_replace("symbol", r"[,\r\n]", " "),
@@ -169,11 +150,7 @@ def _new_lines(ticks: DataFrame, changes: DataFrame, max_new_lines: int) -> Data
     numbered = Series.of(ticks, ["tick_id"], key=["path"]).measure(position=Position()).assign(fields=fields).rows
     lines = lookup(numbered, changes.where("action = 'migrated'").select("path", "new_places"), ["path"])
     line = _line(F.coalesce(_fields_at("new_places"), "fields"))
-    return _pieces(lines, _NEW_LINES, line, _volume_of("position", max_new_lines), "position")
-
-
-def _volume_of(line_number: str, max_new_lines: int) -> Column:
-    return F.floor((F.col(line_number) - 1) / max_new_lines)
+    return _pieces(lines, _NEW_LINES, line, "position")
 
 
 def _fields_at(places: str) -> Column:
