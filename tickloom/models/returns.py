@@ -5,6 +5,7 @@ of those three small matrices, so neither another candidate nor another epoch re
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -76,6 +77,19 @@ class _Part:
         """The best weights for the nearest ``length`` returns."""
         return self._narrowed(length).fit()[0]
 
+    def descend(self) -> Iterator[np.ndarray]:
+        """The weights after each conjugate gradient step from zero. They rest once the gradient has vanished."""
+        curvature, weights = self.cov[:-1, :-1], np.zeros(len(self.mean) - 1)
+        downhill = direction = self.cov[:-1, -1]
+        negligible = 1e-24 * (downhill @ downhill)
+        while True:
+            steepness, bend = downhill @ downhill, direction @ curvature @ direction
+            if steepness > negligible and bend > 0:
+                weights = weights + steepness / bend * direction
+                downhill = downhill - steepness / bend * (curvature @ direction)
+                direction = downhill + (downhill @ downhill) / steepness * direction
+            yield np.append(weights, self.mean[-1] - weights @ self.mean[:-1])
+
     def mse(self, weights: np.ndarray) -> float:
         """The mean squared error of a model over this part."""
         return self._narrowed(len(weights) - 1).mse(weights[None]).item()
@@ -129,21 +143,19 @@ def train_with_early_stopping(
     length: int = SEQUENCE_LENGTH,
     epochs: int = EPOCHS,
     patience: int = PATIENCE,
-    step: float = 0.1,
 ) -> DataFrame:
-    """Learn by damped Newton steps from zero, saving each model that validates better. One row per epoch.
+    """Learn by one conjugate gradient step per epoch, saving each model that validates better. One row per epoch.
 
-    The steps lead straight to the least-squares fit, and the validation loss is convex along that line. So
-    wherever training stops, the best model validates at least about as well as that fit.
+    Such steps reach the least training error within as many epochs as there are weights, so the best model validates
+    at least about as well as a least-squares fit.
     """
     parts = _parts(bars, length)
     if TRAIN not in parts:
         return no_rows(bars.sparkSession, _HISTORY_SCHEMA)
     train, validation = parts[TRAIN], parts[VALIDATION]
-    optimum = train.least_squares(length)
-    weights, history, best_loss, best_epoch = np.zeros_like(optimum), [], np.inf, 0
+    steps, history, best_loss, best_epoch = train.descend(), [], np.inf, 0
     while (epoch := len(history) + 1) <= min(epochs, best_epoch + patience):
-        weights = weights + step * (optimum - weights)
+        weights = next(steps)
         loss = validation.mse(weights)
         history.append((epoch, train.rows, validation.rows, train.mse(weights), loss))
         if loss < best_loss:
