@@ -20,7 +20,7 @@ CLASHING = (
     " n_words vector stratum good target a.b"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "ONE", "naïve 語 🙂\N{NO-BREAK SPACE}x\0y", "12 34 --", "x" * 450, "la " * 300]
+ODD_TEXTS = [None, "", " \t\n\v\f\r", "one", "ONE", "naïve 語 🙂\xa0x\0y", "12 34 --", "x" * 450, "la " * 300]
 
 
 def prose(count: int, seed: object, letters: str = "abcdefghé語") -> str:
@@ -50,7 +50,8 @@ def numbered(texts: Iterable[str | None], **shared: object) -> list[dict]:
 def with_odd_rows(rows: Sequence[dict]) -> list[dict]:
     """Add odd texts, a row that comes twice, null ids, one id for two texts, and ids at the limits of their type."""
     odd = [{"doc_id": 10**6 + number, "text": text} for number, text in enumerate(ODD_TEXTS)]
-    ids = [(-5, "twice"), (-5, "twice"), (None, "a"), (None, "b"), (-6, "c"), (-6, "d"), (2**63 - 1, "e"), (-(2**63), "b")]
+    ids = [(-5, "twice"), (-5, "twice"), (None, "a"), (None, "b"), (-6, "c"), (-6, "d")]
+    ids += [(2**63 - 1, "e"), (-(2**63), "b")]
     return [*rows, *odd, *({"doc_id": doc_id, "text": prose(60, seed)} for doc_id, seed in ids)]
 
 

@@ -18,14 +18,15 @@ FRAGMENTS = ["a", "é", "語", "。", "'", "'s", "ll", "7", ".", "🙂", " ", "
 
 @pytest.fixture(scope="module")
 def library():
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=read_ranks(default_rank_file()), special_tokens={})
+    ranks = read_ranks(default_rank_file())
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), st.integers(1, 6))
 def test_pieces_have_the_matches_of_the_whole_text(text, length):
     pieces = safe_pieces(text, length)
-    matches = [match for piece, whole in pieces for match in ([piece] if whole else regex.findall(SPLIT_PATTERN, piece))]
+    matches = [one for piece, whole in pieces for one in ([piece] if whole else regex.findall(SPLIT_PATTERN, piece))]
     assert matches == regex.findall(SPLIT_PATTERN, text)
 
 
@@ -56,7 +57,9 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_report_matches_the_library(spark, sample, library):
-    for row, found in zip(corpus.stored(sample, "documents"), corpus.by_id(queries.token_digests(spark, sample)), strict=True):
+    report = corpus.by_id(queries.token_digests(spark, sample))
+    for row, found in zip(corpus.stored(sample, "documents"), report, strict=True):
         ids = library.encode_ordinary(row["text"])
-        digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode())]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode())]
         assert list(found.values()) == [row["doc_id"], len(ids), *digests]

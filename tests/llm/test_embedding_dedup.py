@@ -36,11 +36,12 @@ def test_links_match_brute_force(spark, as_at_scale, dimensions, threshold, tile
     centre = draw.normal(size=dimensions)
     group = centre + draw.normal(size=(300, dimensions)) * draw.uniform(0.01, 0.5, (300, 1))
     at_threshold = [[1, 0, 0, 0, 0, 0], [19, 5, 3, 2, 1, 0]]
-    unusable = [None, [], [0.0] * dimensions, [None, 1.0], [None, 1.0], [math.nan, 1.0], [math.inf, 1.0], [math.inf, 1.0]]
+    unusable = [None, [], [0.0] * dimensions, [None, 1.0], [math.nan, 1.0], [math.inf, 1.0]] * 2
     odd = [[1e-40, 0.0], [3e38, -0.0], [*centre, 0.0], list(centre[:-1]), *[list(centre)] * 5, *at_threshold, *unusable]
     vectors = [*draw.normal(size=(600, dimensions)).tolist(), *group.tolist(), *odd]
     rows = [{"vec_id": number, "embedding": vector} for number, vector in enumerate(vectors)]
-    rows += [rows[0], {"vec_id": None, "embedding": vectors[1]}, {"vec_id": None}, {"vec_id": 2, "embedding": [1.0] * 9}]
+    rows += [rows[0], {"vec_id": 2, "embedding": [1.0] * 9}]
+    rows += [{"vec_id": None, "embedding": vectors[1]}, {"vec_id": None}]
     table = pa.Table.from_pylist(rows, SCHEMA)
     given = corpus.with_clashing_columns(spark.createDataFrame(table).repartition(3))
     found = near_duplicate_vectors(given, threshold, tile_rows=tile_rows).collect()

@@ -40,7 +40,7 @@ def assert_mixed(rows, found):
 
 def test_sources_get_their_capped_targets_whatever_the_partitioning(spark, as_at_scale):
     counts = {"": 2, "B": 12, "a": 300, "b": 40, "é": 150, "\N{FULLWIDTH TILDE}": 30, "🙂": 60}
-    rows = [{"text": corpus.prose(5 + n % 50, (name, n)), "source": name} for name in counts for n in range(counts[name])]
+    rows = [{"text": corpus.prose(5 + n % 50, (of, n)), "source": of} for of in counts for n in range(counts[of])]
     rows += [{"text": None, "source": "🙂 wordless"}, {"text": corpus.prose(20_000, "long"), "source": "a"}]
     rows = corpus.with_odd_rows([{"doc_id": number, **row} for number, row in enumerate(rows)])
     docs = corpus.documents(spark, rows)
@@ -54,7 +54,7 @@ def test_sources_get_their_capped_targets_whatever_the_partitioning(spark, as_at
 
 
 def test_a_budget_beyond_all_caps_takes_the_weighted_sources_in_full(spark):
-    docs = corpus.documents(spark, [{"doc_id": n, "text": "two words", "source": name} for n, name in enumerate("abcd")])
+    docs = corpus.documents(spark, [{"doc_id": n, "text": "two words", "source": of} for n, of in enumerate("abcd")])
     weights = spark.createDataFrame([("a", 1.0), ("b", 7.0), ("c", 0.0), ("z", 1.0)], "source string, weight double")
     assert [row["copies"] for row in corpus.in_order(plan_mix(docs, weights, share=10, max_epochs=2))] == [2, 2, 0, 0]
 

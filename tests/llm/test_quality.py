@@ -25,7 +25,8 @@ def expected(text):
 
 def test_measures_match_brute_force(spark):
     eight = corpus.prose(8, 0)
-    texts = [*corpus.repetitive_texts(), "a\n\na\n \n \na\r\na", "<#> $%&|*", f"{eight} x {eight}", eight, eight, "z " * 9]
+    texts = ["a\n\na\n \n \na\r\na", "<#> $%&|*", f"{eight} x {eight}", eight, eight, "z " * 9]
+    texts += corpus.repetitive_texts()
     rows = corpus.with_odd_rows(corpus.numbered([*texts, " ".join(f"{'p' * 40}{number}" for number in range(20))]))
     found = corpus.in_order(measure(corpus.documents(spark, rows)))
     assert [[row[name] for name in COUNTS] for row in found] == [expected(row["text"]) for row in rows]

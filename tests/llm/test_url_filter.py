@@ -39,9 +39,9 @@ def test_the_cascade_is_exact_over_its_universe_even_if_undersized(spark):
 
 
 def test_verdicts_match_brute_force_without_a_join(spark):
-    rules = [*queries.URL_RULES, *queries.URL_RULES, ("test", None, "allow"), ("a.test", "/", "allow"), ("test", "/en", "block")]
-    hosts = ["example.org", "A.B.Example.ORG", "badexample.org", "org", "x.com", "x.com:80", "a.test", "", "É.org", "org."]
-    paths = ["", "/", "/es/", "/ES/", "/en/1", "/en/2", "/en/12?q=/de/", "?/es/", "#/fr/", "/fr/é", "/de/a://b", "/de\n/"]
+    rules = [*queries.URL_RULES * 2, ("test", None, "allow"), ("a.test", "/", "allow"), ("test", "/en", "block")]
+    hosts = ["", *"example.org A.B.Example.ORG badexample.org org org. x.com x.com:80 a.test É.org".split()]
+    paths = ["", "/de\n/", *"/ /es/ /ES/ /en/1 /en/2 /en/12?q=/de/ ?/es/ #/fr/ /fr/é /de/a://b".split()]
     urls = [f"https://{host}{path}" for host, path in itertools.product(hosts, paths)]
     urls += [None, "", "example.org/es/", "://", urls[2], f"http://{'a.' * 50_000}example.org/es/{'b' * 100_000}"]
     judged = judge_urls(pages(spark, urls), spark.createDataFrame(rules, RULE_COLUMNS), default="block")
@@ -56,7 +56,9 @@ def test_empty_tables(spark, urls, rules):
     assert [tuple(row) for row in judged.select("rule", "verdict").collect()] == [(None, "allow")] * len(urls)
 
 
-@pytest.mark.parametrize("rule", [(None, "/", "allow"), ("org", "es", "block"), ("org", "/", "maybe"), ("a/b", "", "allow")])
+@pytest.mark.parametrize(
+    "rule", [(None, "/", "allow"), ("org", "es", "block"), ("org", "/", "maybe"), ("a/b", "", "allow")]
+)
 def test_malformed_rules_are_refused(spark, rule):
     with pytest.raises(ValueError, match="Each rule needs"):
         judge_urls(pages(spark, []), spark.createDataFrame([rule], RULE_COLUMNS))

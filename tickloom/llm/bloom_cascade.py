@@ -72,7 +72,9 @@ class BloomCascade:
     levels: Sequence[_Level]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, universe_size: int, max_bytes: int = 64 << 20) -> "BloomCascade":
+    def build(
+        cls, listed: DataFrame, universe: DataFrame, universe_size: int, max_bytes: int = 64 << 20
+    ) -> "BloomCascade":
         """Build the cascade of ``listed`` over ``universe``. Each has one column of non-null keys, which may repeat.
 
         ``universe_size`` only sizes the first level, and may be a rough upper bound. The cascade takes a few bytes per

@@ -87,7 +87,7 @@ class Tokenizer:
         return text_function(encode, "array<int>")(utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
-        """The raw bytes of token ids, which need not be whole characters. Null if the list or an id is null or unknown."""
+        """The raw bytes of token ids, which need not be whole characters. Null for null or unknown ids."""
 
         def to_bytes(tokens: list[int] | None) -> bytes | None:
             if tokens is None or None in tokens:

@@ -40,7 +40,8 @@ class Forest:
     @property
     def depth(self) -> int:
         """The level at which a node is a leaf whatever its size."""
-        return max(level for level in range(1, _MOST_LEVELS + 1) if level == 1 or self.paths(level) <= _MOST_PATHS_PER_TREE)
+        affordable = (level for level in range(1, _MOST_LEVELS + 1) if self.paths(level) <= _MOST_PATHS_PER_TREE)
+        return max(affordable, default=1)
 
     @property
     def trees(self) -> int:

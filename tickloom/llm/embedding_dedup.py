@@ -120,7 +120,8 @@ def _placement(distinct: DataFrame, pivots: _Pivots, threshold: float) -> Column
         cores = cells & (cosines >= math.cos(1.5 * angle) - _SLACK)
         visitors, visited = np.nonzero(np.stack([cells, cores], axis=2).reshape(len(rows), -1))
         offsets = np.searchsorted(visitors, np.arange(len(rows) + 1)).astype(np.int32)
-        columns = [pa.array(2 * home + in_core, pa.int32()), pa.ListArray.from_arrays(offsets, visited.astype(np.int32))]
+        visits = pa.ListArray.from_arrays(offsets, visited.astype(np.int32))
+        columns = [pa.array(2 * home + in_core, pa.int32()), visits]
         return pa.StructArray.from_arrays(columns, ["zone", "visits"])
 
     @F.arrow_udf("zone int, visits array<int>")

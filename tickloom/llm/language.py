@@ -168,7 +168,8 @@ class LanguageModel:
                 "language": F.when(rejected, UNDETERMINED).otherwise(names[at]),
             }
 
-        return derive(docs, text_function(nearest, "at long, score double")(F.when(_has_letter(), utf8("text"))), columns)
+        readable = F.when(_has_letter(), utf8("text"))
+        return derive(docs, text_function(nearest, "at long, score double")(readable), columns)
 
 
 def _centroids(found: pa.Table) -> np.ndarray:
@@ -176,11 +177,12 @@ def _centroids(found: pa.Table) -> np.ndarray:
 
 
 def _without_strays(found: pa.Table) -> pa.Table:
-    """Drop clusters of mislabelled texts: those nearer to another language's mean, unless they are their own's largest."""
+    """Drop clusters of mislabelled texts, which lie nearer to another language's mean. Each keeps its largest."""
     if not len(found):
         return found
     found = found.sort_by([("lang", "ascending"), ("members", "descending"), ("radius", "ascending")])
-    centroids, largest = _centroids(found), changes(found["lang"].combine_chunks().dictionary_encode().indices.to_numpy())
-    means = np.add.reduceat(centroids * found["members"].to_numpy()[:, None].astype(np.float32), np.flatnonzero(largest))
+    centroids, largest = _centroids(found), changes(found["lang"].to_numpy())
+    members = found["members"].to_numpy().astype(np.float32)
+    means = np.add.reduceat(centroids * members[:, None], np.flatnonzero(largest))
     nearest = (centroids @ means.T / np.linalg.norm(means, axis=1)).argmax(axis=1)
     return found.filter(largest | (nearest == largest.cumsum() - 1))

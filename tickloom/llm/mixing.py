@@ -36,13 +36,16 @@ def water_fill(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     weighted, level, clamped = sources.where(weight > 0), 0.0, -1
     while True:
         full = cap <= level * weight
-        count, used, free = weighted.agg(F.count_if(full), F.sum(F.when(full, cap)), F.sum(F.when(~full, weight))).first()
+        totals = F.count_if(full), F.sum(F.when(full, cap)), F.sum(F.when(~full, weight))
+        count, used, free = weighted.agg(*totals).first()
         if count == clamped or not free:
             return sources.withColumn("target", F.when(weight > 0, F.least(cap, level * weight)).otherwise(0.0))
         clamped, level = count, max(level, (budget - (used or 0)) / free)
 
 
-def plan_mix(docs: DataFrame, weights: DataFrame, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0) -> DataFrame:
+def plan_mix(
+    docs: DataFrame, weights: DataFrame, *, share: float = 1.0, max_epochs: int = 3, seed: int = 0
+) -> DataFrame:
     """Add to each document the ``copies`` of it that a mix of ``share`` times the corpus's words takes.
 
     ``weights`` has a finite ``weight`` per ``source``. A null source is a source like any other, and one without a

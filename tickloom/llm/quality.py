@@ -45,7 +45,7 @@ def _signals() -> Column:
 
 
 def allowance(trials: int, risk: float, error: float) -> int:
-    """The largest ``k`` for which fewer than ``k`` successes at the rate ``risk`` have a chance of ``error`` at most."""
+    """The largest ``k`` for which fewer than ``k`` successes at the rate ``risk`` have at most the chance ``error``."""
     successes = np.arange(math.ceil(trials * risk))
     log_ratios = np.log((trials - successes) / (successes + 1)) + math.log(risk / (1 - risk))
     log_chances = trials * math.log1p(-risk) + np.concatenate([[0], log_ratios.cumsum()])
@@ -53,7 +53,7 @@ def allowance(trials: int, risk: float, error: float) -> int:
 
 
 def choose_cutoff(good: np.ndarray, bad: np.ndarray, allowed: int) -> int:
-    """The cutoff that misjudges the fewest labelled documents, among those that reject fewer than ``allowed`` good ones.
+    """The cutoff that misjudges the fewest labelled documents and rejects fewer than ``allowed`` good ones.
 
     ``good`` and ``bad`` count documents by signal. Of equally good cutoffs the middle one is taken, and a rule that
     gains nothing rejects nothing.
@@ -79,7 +79,7 @@ class QualityRules:
 
         ``measured`` comes from ``measure``. ``labels`` has a ``doc_id`` and a ``quality`` of 1 (good) or 0 for a random
         holdout. Null labels are ignored, and of conflicting ones the worse counts. Only documents that pass the fixed
-        rules count. A value of the column ``by`` is a stratum if it has enough good labels to certify cutoffs; all other
+        rules count. A value of the column ``by`` is a stratum if it has enough good labels for cutoffs; all other
         values, null included, are one stratum together. If that has too few, only the fixed rules apply to it.
         """
         if not 0 < risk < 1 or not 0.5 <= confidence < 1:
@@ -96,7 +96,8 @@ class QualityRules:
 
             def choose(counts: pa.Table) -> pa.Table:
                 tally = np.zeros((2, len(RULES), STEPS + 1), np.int64)
-                tally[tuple(counts[name].to_numpy().astype(int) for name in ("good", "rule", "signal"))] = counts["count"]
+                cells = tuple(counts[name].to_numpy().astype(int) for name in ("good", "rule", "signal"))
+                tally[cells] = counts["count"]
                 n_bad, n_good = tally[:, 0].sum(axis=1).tolist()
                 allowed = allowance(n_good, risk, error) // len(RULES)
                 cutoffs = [choose_cutoff(goods, bads, allowed) for bads, goods in zip(*tally)]
@@ -119,7 +120,8 @@ class QualityRules:
         def columns(stratum: Column) -> dict[str, Column]:
             signals, cutoffs = _signals(), F.coalesce(stratum["cutoffs"], otherwise)
             failed = F.filter(F.lit(list(RULES)), lambda _, rule: signals[rule] > cutoffs[rule])
-            return {"base_failed": base_failed(), "failed_rules": failed, "kept": ~base_failed() & (F.size(failed) == 0)}
+            kept = ~base_failed() & (F.size(failed) == 0)
+            return {"base_failed": base_failed(), "failed_rules": failed, "kept": kept}
 
         return look_up(measured, F.col(self.by).cast("string"), self.table, columns)
 

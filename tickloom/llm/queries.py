@@ -62,7 +62,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of their decoding, which must give the text back."""
+    """Each document's number of tokens, with digests of its ids and of their decoding, which must be the text."""
     coded = Tokenizer(spark).round_trip("text").alias("coded")
     return read_table(spark, data_dir, "documents").select("doc_id", coded).select(
         "doc_id",
@@ -96,11 +96,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, and whether it passes the fixed rules and those calibrated on ``labels`` by language."""
+    """Each document's measures, and whether it passes the fixed rules and those calibrated by language."""
     measured = keep(measure(read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")).drop("text"))
     judged = QualityRules.calibrate(measured, read_table(spark, data_dir, "labels")).judge(measured)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("failed_rules", ",").alias("failed_rules"))
+    reasons = F.array_join("failed_rules", ",").alias("failed_rules")
+    return judged.select("doc_id", *counts, "base_failed", "kept", reasons)
 
 
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def keep(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch(rows: DataFrame) -> Iterator[Save]:
-    """Give a function that computes a frame of the session of ``rows`` into a table, which lasts as long as the block."""
+    """Give a function that computes a step on ``rows`` into a table, which lasts as long as the block."""
     with temporary_folder(rows.sparkSession) as folder:
         numbers = itertools.count()
         yield lambda step: _write(step, f"{folder}/{next(numbers)}")

@@ -57,8 +57,9 @@ def assign_shards(docs: DataFrame, shards: int, *, group_share: float = 0.1, see
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write the result of :func:`assign_shards` to a new folder ``path``: a folder per shard, each file in slot order."""
-    assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write the result of :func:`assign_shards` to a new folder: a subfolder per shard, each file in slot order."""
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _cut(points: DataFrame, shards: int, group_share: float, seed: int) -> tuple[list[Splitter], list[Row]]:
@@ -79,7 +80,8 @@ def _cut(points: DataFrame, shards: int, group_share: float, seed: int) -> tuple
     for attempt in itertools.count(1):
         ranged = points.withColumn("range", _range_of(F.col("point"), sorted(splitters)))
         several = ((F.min(f"point.{name}") < F.max(f"point.{name}")).alias(f"{name}s") for name in ("key", "tie"))
-        ranges = ranged.groupBy("range").agg(F.count("*").alias("rows"), F.sum("size").alias("size"), *several).collect()
+        measures = F.count("*").alias("rows"), F.sum("size").alias("size"), *several
+        ranges = ranged.groupBy("range").agg(*measures).collect()
         large = [one for one in ranges if one.size > 2 * range_bytes]
         overfull = {one.range: one for one in large if one.keys or (one.ties and one.size > group_bytes)}
         if not overfull:

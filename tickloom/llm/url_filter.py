@@ -49,7 +49,11 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ma
 
     offered = parsed.withColumn("rule", evaluated_once(candidates))
     best = F.array_max(F.zip_with("rule", cascade.contains_each(F.transform("rule", _key)), rank))
-    return derive(offered, best, lambda rule: {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], F.lit(default))})
+
+    def columns(rule: Column) -> dict[str, Column]:
+        return {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], F.lit(default))}
+
+    return derive(offered, best, columns)
 
 
 def _lower(text: Column) -> Column:

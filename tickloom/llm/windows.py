@@ -62,7 +62,8 @@ def segments(units: Units, window: int, gram: int) -> Iterator[Segments]:
         rows = np.searchsorted(units.firsts, firsts + low, "right") - 1
         whole = firsts + low < ends[rows]
         starts = (firsts + low - units.firsts[rows])[whole]
-        yield Segments(rows[whole], starts, starts + counts[whole], buckets[firsts[whole]].view(np.int64), recurs[whole])
+        ids = buckets[firsts[whole]].view(np.int64)
+        yield Segments(rows[whole], starts, starts + counts[whole], ids, recurs[whole])
 
 
 def union_of(edges: Column, reach: int = 0) -> Column:
@@ -141,7 +142,8 @@ class WindowSearch:
                     doc, copies = rows["doc"].take(found.rows), rows["copies"].take(found.rows)
                     yield pa.record_batch([found.buckets, text, doc, start, copies], schema=schema)
 
-        cut_up = passages.select("doc", "start", "copies", "text").mapInArrow(lambda rows: gathered(cut(rows)), _SEGMENTS)
+        narrow = passages.select("doc", "start", "copies", "text")
+        cut_up = narrow.mapInArrow(lambda batches: gathered(cut(batches)), _SEGMENTS)
         return cut_up.groupBy("bucket", "text").agg(
             F.octet_length("text").alias("size"),
             F.sum("copies").alias("copies"),
