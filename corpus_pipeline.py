@@ -1,7 +1,7 @@
 """From raw documents to a tokenised training mix: filter, deduplicate, mix and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder, for side
-tables such as ``labels``. All but the last return the columns of ``documents`` and drop any others. Null texts, repeated
+tables such as ``labels``. All but the last return just the columns of ``documents``. Null texts, repeated
 rows and empty tables are treated as ``tickloom.llm`` describes.
 """
 
