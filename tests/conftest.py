@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.odd_data import write_extreme_data, write_odd_data
-from tests.support import AS_AT_SCALE, arrow_rows, sample_data, settings
+from tests.support import AS_AT_SCALE, arrow_rows, sample_data
 from tickloom.schemas import DATASETS
-from tickloom.session import CHECKPOINT_DIR, build_session
+from tickloom.session import CHECKPOINT_DIR, build_session, configured
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         {
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
+            # Larger test frames go through tasks, as real ones do, and not through the optimiser's slow interpreter.
+            "spark.sql.execution.arrow.localRelationThreshold": "16k",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             CHECKPOINT_DIR: str(tmp_path_factory.mktemp("checkpoints")),
@@ -70,7 +72,7 @@ def data_dir(request: pytest.FixtureRequest) -> str:
 @pytest.fixture
 def as_at_scale(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones."""
-    with settings(spark, AS_AT_SCALE):
+    with configured(spark, AS_AT_SCALE):
         yield
 
 

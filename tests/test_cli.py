@@ -55,8 +55,10 @@ def test_collect_then_consume_then_expire(spark, run, odd, folder):
 
     report = run("expire", store.path, "--hours", 1)
 
-    assert not Table(spark, f"{folder}/consumer/cleaned").read().isEmpty()
+    assert not Table(spark, f"{folder}/consumer/ticks").read().isEmpty()
     assert report == f"{collected - store.read().count()} ticks expired\n" != "0 ticks expired\n"
+    run("follow", f"{folder}/collector", f"{folder}/sessions", "sessions", "--once")
+    assert FeedSessions(spark, f"{folder}/sessions").read().groupBy().sum("ticks").first()[0] == store.read().count()
 
 
 def test_a_backlog_is_worked_off_in_batches(spark, run, odd, tmp_path, folder):
@@ -107,6 +109,7 @@ def test_file_commands(spark, run, tmp_path, folder):
     assert "missing_columns" in run("validate-files", data)
     with pytest.raises(MissingColumnsError):
         run("validate-files", data, "--strict")
+    assert "skipped" in run("train-on-files", data, f"{folder}/models", "--once")
     run("watch-files", data, f"{folder}/watch", "--once")
     assert Table(spark, f"{folder}/watch/lines").read().count() == 2
 
@@ -114,8 +117,8 @@ def test_file_commands(spark, run, tmp_path, folder):
 def test_training_options_reach_the_log(spark, run, odd, folder):
     assert "success" in run("train", odd, folder, "--epochs", 2, "--batch-size", 4, "--sequence-length", 3)
 
-    log = Table(spark, f"{folder}/lstm_of_3/training_log").read()
-    assert set(tuples(log, "model_type", "epochs", "sequence_length")) == {("lstm", 2, 3)}
+    log = Table(spark, f"{folder}/sequence_of_3/training_log").read()
+    assert set(tuples(log, "model_type", "epochs", "sequence_length")) == {("sequence", 2, 3)}
     run("forecast", odd, folder, f"{folder}-advice", "--sequence-length", 3)
     assert tuples(Table(spark, f"{folder}-advice").read(), "symbol") == tuples(log, "symbol")
 
@@ -150,7 +153,8 @@ def test_a_refresh_replaces_the_header(spark, run, odd, folder):
         ("train-continuously", ["--once", "--min-new-samples", 3], "training_log"),
         ("train", ["--model", "linear"], "models"),
         ("train-continuously", ["--once", "--model", "linear"], "training_log"),
-        ("score", [], "forecasts"),
+        ("score", [], "prediction_log"),
+        ("score", [], "metrics_log"),
         ("replay", [], ""),
     ],
 )

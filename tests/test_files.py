@@ -3,14 +3,14 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import at, frame, price_rows, settings, stop_before_commit, tuples
+from tests.support import at, frame, price_rows, stop_before_commit, tuples
 from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderChangedError, HeaderPolicy, append_ticks
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.operators.files import check_tick_files
 from tickloom.sources.data_folder import read_folder, watch_folder, write_folder
-from tickloom.sources.price_files import loadable_rows, parse_lines, price_files
 from tickloom.streaming.intake import FileIntake
 
 HEADER = "timestamp,symbol,current_price,open,high,low,volume"
@@ -65,7 +65,7 @@ def test_files_wait_until_their_symbol_has_enough_new_lines(spark, folder):
 
 def test_a_stop_between_load_and_ledger_loads_no_file_twice(spark, folder):
     files, job = file_rows(spark, {"raw/aa_1.csv": closes(1, 2, 3, 4, 5)}), NewFileIngest(spark, folder)
-    with stop_before_commit(2):
+    with stop_before_commit(3):
         job.ingest(files)
     assert not job.ledger.exists()
 
@@ -119,6 +119,7 @@ def test_appending_writes_each_file_with_one_header_and_keeps_the_others(spark,
 
 def test_untouched_files_of_any_kind_and_depth_are_carried_over(spark, tmp_path):
     contents = {"notes": b"top", "models/aa.bin": b"\xff\x00", "raw/old/aa_1.csv": b"a\r\nb"}
+    contents |= {"raw/empty_stock_data.csv": b"", ".hidden": b"dot", "_drafts/a b.csv": b"under"}
     old, new = tmp_path / "ôld 100%", tmp_path / "nêw 100%"
     for path, content in contents.items():
         (old / path).parent.mkdir(parents=True, exist_ok=True)
@@ -127,6 +128,7 @@ def test_untouched_files_of_any_kind_and_depth_are_carried_over(spark, tmp_path)
     append_ticks(frame(spark, "ticks", []), read_folder(spark, f"{old}/"), str(new))
 
     assert {path: (new / path).read_bytes() for path in contents} == contents
+    assert tuples(check_tick_files(read_folder(spark, str(old))), "symbol", "status") == [("EMPTY", "empty")]
 
 
 def test_a_changed_header_can_stop_the_job_or_cost_the_history(spark, folder):
@@ -139,17 +141,15 @@ def test_a_changed_header_can_stop_the_job_or_cost_the_history(spark, folder):
     assert tuples(report, "action", "old_lines", "total_lines") == [("replaced", 0, 1)]
 
 
-@pytest.mark.usefixtures("as_at_scale")
-def test_a_long_file_continues_in_volumes_that_load_like_it(spark, folder):
-    ticks = frame(spark, "ticks", price_rows("AA", range(1, 26)))
+def test_any_number_of_ticks_ends_in_one_file_with_one_header(spark, folder):
+    values = {"tick_id": F.col("id"), "current_price": F.col("id").cast("double")}
+    ticks = spark.range(1, 260_001).join(frame(spark, "ticks", price_rows("AA", [0]))).withColumns(values)
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 4}):
-        report = append_ticks(ticks, file_rows(spark, {"raw/aa_stock_data.csv": closes(0)}), folder, max_new_lines=10)
+    report = append_ticks(ticks, file_rows(spark, {"raw/aa_stock_data.csv": closes(0)}), folder)
 
-    assert tuples(report, *report.columns) == [("raw/aa_stock_data.csv", "migrated", 1, 25, 26)]
-    assert len(texts_in(Path(folder))) == 3
-    loaded = loadable_rows(parse_lines(price_files(read_folder(spark, folder))))
-    assert tuples(loaded, "symbol", "current_price") == [("AA", price) for price in range(26)]
+    assert tuples(report, *report.columns) == [("raw/aa_stock_data.csv", "migrated", 1, 260_000, 260_001)]
+    (text,) = texts_in(Path(folder)).values()
+    assert [float(line.split(",")[1]) for line in text.splitlines()[1:]] == list(range(260_001))
 
 
 def test_written_files_stay_inside_a_new_folder(spark, tmp_path):

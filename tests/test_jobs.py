@@ -30,6 +30,7 @@ from tickloom.schemas import COLLECTOR_NAMES, TICK_COLUMNS
 from tickloom.sources.datasets import read_dataset, read_datasets
 from tickloom.sources.messages import encode_ticks
 from tickloom.sources.table import Table
+from tickloom.sources.tick_store import TickStore
 from tickloom.sources.topic import FolderTopic, KafkaTopic, open_topic
 
 # Made up for the tests: every kind of text that a CSV or JSON writer might mangle.
@@ -96,8 +97,8 @@ def test_a_topic_address_names_a_broker_or_a_folder(spark, folder):
 
 def test_recovery_inserts_nothing_twice_and_changes_no_stored_tick(spark, odd, folder):
     ticks, messages = read_datasets(spark, odd, "ticks", "tick_messages")
-    store, dead_letters = Table(spark, f"{folder}/store"), Table(spark, f"{folder}/dead")
-    store.append(ticks)
+    store, dead_letters = TickStore(spark, f"{folder}/store"), Table(spark, f"{folder}/dead")
+    store.start_with(ticks)
     with stop_before_commit(2):
         recover_ticks(store, messages, dead_letters)
     recover_ticks(store, messages, dead_letters)
@@ -108,18 +109,20 @@ def test_recovery_inserts_nothing_twice_and_changes_no_stored_tick(spark, odd, f
     expected = run_sql(statements()["recover_ticks_from_topic"], odd)
     assert again.where("recovered > 0").isEmpty()
     assert store.read().select("tick_id").distinct().count() == sum(expected["stored_after"].to_pylist())
-    assert ticks.exceptAll(store.read()).isEmpty()
-    assert store.read().exceptAll(ticks).where("NOT (current_price > 0 AND low_price <=> 1)").isEmpty()
+    held = store.read().select(*TICK_COLUMNS)
+    assert ticks.exceptAll(held).isEmpty()
+    assert held.exceptAll(ticks).where("NOT (current_price > 0 AND low_price <=> 1)").isEmpty()
     assert dead_letters.read().count() == set_aside > 0
 
 
 def test_a_tick_exactly_at_the_retention_limit_stays(spark, folder):
-    store = Table(spark, folder)
+    store = TickStore(spark, folder)
     rows = [{"symbol": "OLD", "ts": at(microseconds=-1)}, *price_rows("A", [1, 2, 3], step=timedelta(hours=84))]
-    store.append(frame(spark, "ticks", rows))
+    store.start_with(frame(spark, "ticks", rows))
 
     assert [expire_ticks(store), expire_ticks(store), expire_ticks(store, retention_hours=83)] == [1, 0, 2]
     assert tuples(store.read(), "current_price") == [(3.0,)]
+    assert spark.read.parquet(folder, recursiveFileLookup=True).count() == 1
 
 
 def test_deduplicating_twice_drops_nothing_more(spark, odd):

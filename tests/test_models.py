@@ -6,9 +6,11 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import (
+    AS_AT_SCALE,
     assert_same_rows,
     at,
     bar_rows,
@@ -23,20 +25,21 @@ from tests.support import (
     tuples,
 )
 from tickloom.models import returns
+from tickloom.models.descent import Descent
 from tickloom.models.forest import ForestTrainer
 from tickloom.models.indicator import IndicatorTrainer
 from tickloom.models.linear import COEFFICIENTS, LinearTrainer
-from tickloom.models.networks import Descent, LinearNetwork, RecurrentNetwork
 from tickloom.models.scoring import TickScorer
 from tickloom.models.sequence import SequenceTrainer
-from tickloom.models.shards import ShardLearner
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.operators.monitoring import model_versions
 from tickloom.operators.signals import advice_on_next_close
 from tickloom.plans import catalog
 from tickloom.plans.sql import statements
 from tickloom.schemas import BAR_INPUTS, BAR_PRICES, RUN_METRICS
+from tickloom.session import configured
 from tickloom.sources.datasets import read_dataset, read_datasets
+from tickloom.streaming.sequence_update import SequenceUpdater
 
 
 def share_beating_the_mean(forecasts: pd.DataFrame, target: str, is_train: pd.Series, is_test: pd.Series) -> float:
@@ -84,8 +87,7 @@ def test_linear_models_are_kept_unless_forced(spark, folder):
     assert tuples(current, "symbol", "version") == [("NEW", 2), ("OLD", 2)]
 
 
-@pytest.mark.parametrize("query", ["train_sequence_model", "train_recurrent_network"])
-def test_sequence_models_forecast_every_sequence_and_beat_the_mean(spark, query, data_dir):
+def test_sequence_models_forecast_every_sequence_and_beat_the_mean(spark, data_dir):
     bars = read_pandas(data_dir, "daily_bars").groupby("symbol").filter(lambda own: len(own) >= 30)
     sequences = run_sql(statements()["training_sequences"], data_dir).to_pandas()
     expected = bars.sort_values(["ts", "bar_id"])[["bar_id"]].merge(sequences)
@@ -93,7 +95,7 @@ def test_sequence_models_forecast_every_sequence_and_beat_the_mean(spark, query,
     held_back = early.cumcount() >= early.transform("size") * 4 // 5
     expected.loc[held_back[held_back].index, "part"] = "validation"
 
-    result = to_pandas(catalog()[query](spark, data_dir), "bar_id")
+    result = to_pandas(catalog()["train_sequence_model"](spark, data_dir), "bar_id")
 
     expected = expected.sort_values("bar_id")[["bar_id", "symbol", "part", "target"]]
     assert result.drop(columns="predicted_price").values.tolist() == expected.values.tolist()
@@ -109,13 +111,13 @@ def cycle(count: int, symbol: str = "WAVE", first_day: int = 0) -> list[dict]:
     return bar_rows(symbol, (100 + 3 * np.sin(days * 0.9)).tolist(), first_day=first_day)
 
 
-@pytest.mark.usefixtures("as_at_scale")
-@pytest.mark.parametrize("network", [LinearNetwork(), RecurrentNetwork()], ids=lambda network: network.name)
-def test_a_symbol_trained_in_several_shards_beats_assuming_no_change(spark, folder, network):
-    trainer = SequenceTrainer(spark, folder, ShardLearner(network), shard_sequences=300)
-
-    test = to_pandas(trainer.train(frame(spark, "daily_bars", cycle(1_200))).where("part = 'test'"), "bar_id")
+def test_a_long_series_gives_one_model_however_it_is_divided_and_beats_assuming_no_change(spark, folder):
+    bars = frame(spark, "daily_bars", cycle(2_200))
+    whole = SequenceTrainer(spark, f"{folder}/whole").train(bars)
+    with configured(spark, AS_AT_SCALE | {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        assert_same_rows(SequenceTrainer(spark, f"{folder}/divided").train(bars), whole, tolerance=1e-7)
 
+    test = to_pandas(whole.where("part = 'test'"), "bar_id")
     assert ((test.actual_price - test.predicted_price) ** 2).mean() < 0.05 * (test.actual_price.diff() ** 2).mean()
 
 
@@ -131,7 +133,7 @@ def test_test_bars_shape_neither_scaler_nor_weights(spark, folder):
 
 
 def test_the_sequence_trainer_reports_each_symbol_and_logs_each_run(spark, folder):
-    trainer = SequenceTrainer(spark, folder, ShardLearner(descent=Descent(epochs=3, batch_size=8)), length=4)
+    trainer = SequenceTrainer(spark, folder, Descent(epochs=3, batch_size=8), length=4)
     overflowing = [bar | {"open_price": 1.7e308 - 1e306 * day} for day, bar in enumerate(cycle(60, "HUGE"))]
     bars = frame(spark, "daily_bars", cycle(60, "OLD") + cycle(70, "NEW") + cycle(29, "SHORT") + overflowing)
     trainer.train(frame(spark, "daily_bars", cycle(60, "OLD")))
@@ -152,10 +154,8 @@ def test_the_sequence_trainer_reports_each_symbol_and_logs_each_run(spark, folde
     assert np.isfinite(forced.predicted_price).all()
 
 
-@pytest.mark.parametrize("shard_sequences", [100, 20])
-def test_a_training_that_diverges_is_reported_and_saves_nothing(spark, folder, shard_sequences):
-    learner = ShardLearner(descent=Descent(learning_rate=1e30))
-    trainer = SequenceTrainer(spark, folder, learner, shard_sequences=shard_sequences)
+def test_a_training_that_diverges_is_reported_and_saves_nothing(spark, folder):
+    trainer = SequenceTrainer(spark, folder, Descent(learning_rate=1e200))
 
     trainer.train(frame(spark, "daily_bars", cycle(60)))
 
@@ -163,21 +163,29 @@ def test_a_training_that_diverges_is_reported_and_saves_nothing(spark, folder, s
     assert trainer.models.read().isEmpty()
 
 
-def test_an_update_trains_on_from_the_saved_weights_with_the_saved_scaler(spark, folder):
-    trainer = SequenceTrainer(spark, folder, ShardLearner(descent=Descent(epochs=2)))
-    history = frame(spark, "daily_bars", cycle(200) + cycle(60, "QUIET"))
-    updates = frame(spark, "bar_updates", cycle(5, first_day=200) + cycle(4, "QUIET", first_day=60))
-    trainer.train(history)
+def test_an_update_learns_a_pattern_that_only_the_delivered_bars_show(spark, folder):
+    history = bar_rows("WAVE", random_walk(60, deviation=0.002)) + cycle(60, "QUIET") + cycle(20, "YOUNG")
+    delivered = cycle(150, first_day=60) + cycle(4, "QUIET", first_day=60) + cycle(10, "YOUNG", first_day=20)
+    trainer, updates = SequenceTrainer(spark, folder), frame(spark, "bar_updates", delivered)
+    updater = SequenceUpdater(trainer).start_from(frame(spark, "daily_bars", history))
     before = trainer.models.read().where("symbol = 'WAVE'").first()
+    *later, coming = cycle(29, first_day=210)
+
+    def error() -> float:
+        forecast = trainer.forecast_next(frame(spark, "daily_bars", later)).first()
+        return abs(forecast.predicted_price - coming["current_price"])
 
-    forecasts = trainer.update(history, updates)
+    first_error = error()
+    forecasts = updater.update(updates)
 
-    (after,) = trainer.models.last_upserted().collect()
-    assert (after.symbol, after.scaler) == ("WAVE", before.scaler)
-    assert forecasts.count() == 205 - 9 - 5
-    first_error, second_error = to_pandas(trainer.log.read().where("symbol = 'WAVE'"), "ts").test_mse
-    assert second_error < 0.8 * first_error
-    assert trainer.update(history, updates).isEmpty()
+    after, young = trainer.models.last_upserted().orderBy("symbol").collect()
+    assert (after.symbol, after.scaler, young.symbol) == ("WAVE", before.scaler, "YOUNG")
+    assert dict(forecasts.groupBy("symbol").count().collect()) == {"WAVE": 150, "YOUNG": 30 - 9 - 5}
+    # The third product from the end counts the examples that a model has learned.
+    assert after.products[-3] - before.products[-3] == 150
+    assert error() < 0.25 * first_error
+    assert dict(updater.recent.read().groupBy("symbol").count().collect()) == {"WAVE": 100, "QUIET": 64, "YOUNG": 30}
+    assert updater.update(updates).isEmpty()
 
 
 def test_the_next_close_is_forecast_as_the_trainer_forecast_it(spark, folder):
@@ -216,6 +224,15 @@ def test_the_forest_beats_the_mean_on_held_out_ticks_and_survives_a_reload(spark
     assert reloaded.predicted_price[result.tick_id].tolist() == result.predicted_price.tolist()
 
 
+def test_the_forest_learns_from_one_row_per_training_example(spark, odd, folder, monkeypatch):
+    fit, sizes = RandomForestRegressor.fit, []
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda self, rows: sizes.append(rows.count()) or fit(self, rows))
+
+    forecasts = ForestTrainer(spark, folder, trees=2).train(read_dataset(spark, odd, "ticks"))
+
+    assert sizes == [forecasts.where("NOT is_test").count()]
+
+
 def test_the_forest_needs_its_columns_and_a_training(spark, odd, folder):
     ticks = read_dataset(spark, odd, "ticks")
     with pytest.raises(MissingColumnsError, match="low_price"):
@@ -265,7 +282,7 @@ def test_missing_and_malformed_models_count_as_not_trained(spark, folder):
     for file in Path(scorer.models.path).rglob("*.parquet"):
         file.write_text("deliberately corrupted for the test")
     assert untrained() == "AB"
-    assert scorer.forecasts.read().count() == 30
+    assert scorer.logs.forecasts.read().count() == 30
     scorer.train(ticks)
     assert untrained() == ""
 
@@ -299,6 +316,15 @@ def test_only_symbols_that_are_due_are_retrained_and_only_once(spark, folder):
     assert second.isEmpty()
 
 
+def test_a_model_that_stays_inaccurate_is_not_retrained_without_new_ticks(spark, folder):
+    ticks = frame(spark, "ticks", [tick | {"volume": 10.0} for tick in price_rows("A", random_walk(200))])
+    trainer, runs = IndicatorTrainer(spark, folder), frame(spark, "training_log", [])
+
+    first, second = (trainer.retrain_due(ticks, runs).collect() for _ in range(2))
+
+    assert first[0].test_direction_accuracy < 0.95 and second == []
+
+
 def return_examples(data_dir: str, length: int) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """Inputs, nearest return first, and targets of each part."""
     parts = {"train": [], "validation": [], "test": []}

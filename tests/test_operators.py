@@ -5,14 +5,24 @@ from datetime import timedelta
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
 import pytest
 
-from tests.support import at, frame, price_rows, priced_rows, random_walk, read_pandas, settings, to_pandas, tuples
-from tickloom.operators import cleaning, features, indicators, reports, retraining, sequences, signals
+from tests.support import (
+    assert_same_rows,
+    at,
+    frame,
+    price_rows,
+    priced_rows,
+    random_walk,
+    read_pandas,
+    to_pandas,
+    tuples,
+)
+from tickloom.operators import features, indicators, reports, retraining, sequences, signals
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.splits import split_at_random
 from tickloom.plans import catalog
+from tickloom.session import configured
 from tickloom.sources.datasets import read_dataset
 
 
@@ -57,7 +67,7 @@ def test_sequences_of_any_length_stay_on_their_side_of_the_cut(steady_rise, leng
 
 def test_macd_of_a_long_series_equals_pandas(spark):
     prices = pd.Series(random_walk(5_000))
-    with settings(spark, {MAX_SERIES_ROWS: 1_500}):
+    with configured(spark, {MAX_SERIES_ROWS: 1_500}):
         result = to_pandas(indicators.macd(frame(spark, "ticks", price_rows("A", prices))), "tick_id")
 
     line = prices.ewm(span=12, adjust=False).mean() - prices.ewm(span=26, adjust=False).mean()
@@ -65,6 +75,15 @@ def test_macd_of_a_long_series_equals_pandas(spark):
     np.testing.assert_allclose(result.signal, line.ewm(span=9, adjust=False).mean(), atol=1e-10)
 
 
+def test_macd_remembers_a_huge_spike_across_any_number_of_cuts(spark):
+    prices = random_walk(4_000)
+    ticks = frame(spark, "ticks", price_rows("A", [*prices[:100], 1e60, *prices[100:]]))
+    with configured(spark, {MAX_SERIES_ROWS: 500}):
+        cut = indicators.macd(ticks)
+
+    assert_same_rows(cut, indicators.macd(ticks))
+
+
 def test_rsi_at_its_limits(spark):
     series = {"down": range(30, 15, -1), "flat": [0.1] * 15, "up": [0.1 * n for n in range(1, 16)]}
     ticks = frame(spark, "ticks", [row for symbol, prices in series.items() for row in price_rows(symbol, prices)])
@@ -139,25 +158,12 @@ def test_training_times_under_other_triggers_equal_a_plain_replay(spark, segment
         elif tick_id - last_id >= 2 and minutes[tick_id - 1] - minutes[last_id - 1] >= 10:
             expected.append((number + 1, tick_id, "age"))
 
-    with settings(spark, {MAX_SERIES_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
+    with configured(spark, {MAX_SERIES_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
         schedule = retraining.training_times(ticks, triggers)
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
+    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 7}):
         assert tuples(schedule, "training_no", "tick_id", "reason") == expected
 
 
-def test_frames_with_either_spelling_can_be_united(spark):
-    short = spark.createDataFrame(pa.table({"symbol": ["A", "B"], "close": ["1.5", "n/a"], "open": [1, 2]}))
-    full = spark.createDataFrame(pa.table({"symbol": ["C"], "current_price": [math.inf], "volume": [7]}))
-
-    united = cleaning.normalize_prices(short).unionByName(cleaning.normalize_prices(full, fill_missing=0.0))
-
-    assert tuples(united, "symbol", "current_price", "open_price", "volume") == [
-        ("A", 1.5, 1.0, None),
-        ("B", None, 2.0, None),
-        ("C", None, 0.0, 7.0),
-    ]
-
-
 def test_random_holdout_is_a_fifth_of_each_symbol_and_favours_no_time(spark, data_dir):
     ticks = priced_rows(data_dir, "ticks")[["tick_id"]].merge(
         to_pandas(catalog()["random_holdout"](spark, data_dir), "tick_id"), how="left", validate="1:1"
@@ -177,7 +183,7 @@ def test_random_holdout_depends_on_the_seed_alone(spark, odd):
         return tuples(split_at_random(rows, "tick_id", seed).where("is_test"), "tick_id")
 
     drawn = held_out(ticks, 42)
-    with settings(spark, {MAX_SERIES_ROWS: 20}):
+    with configured(spark, {MAX_SERIES_ROWS: 20}):
         assert held_out(ticks.repartition(5), 42) == drawn
     assert held_out(ticks, 43) != drawn
 

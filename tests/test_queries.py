@@ -6,9 +6,10 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pyarrow as pa
 import pytest
 
-from tests.support import AS_AT_SCALE, assert_same_table, run_sql, settings
+from tests.support import AS_AT_SCALE, assert_same_table, run_sql
 from tickloom.plans import catalog
 from tickloom.plans.sql import statements
+from tickloom.session import configured
 
 QUERIES = catalog()
 STATEMENTS = statements()
@@ -23,7 +24,7 @@ def runs(request, spark) -> Iterator[dict[str, Future[pa.Table]]]:
     def run(name: str) -> pa.Table:
         return QUERIES[name](spark, data_dir).toArrow()
 
-    with settings(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
+    with configured(spark, request.cls.settings), ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name) for name in names}
         pool.shutdown(cancel_futures=True)
 

@@ -9,14 +9,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import settings, tuples
+from tests.support import tuples
 from tickloom.operators.indicators import indicator_rows
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Position
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.series import Series
 from tickloom.plans import catalog
-from tickloom.session import CHECKPOINT_DIR, materialize, workspace
+from tickloom.session import CHECKPOINT_DIR, configured, materialize, workspace
 from tickloom.sources.data_folder import write_folder
 from tickloom.sources.datasets import read_dataset
 from tickloom.sources.layouts import SYMBOL_BUCKETS
@@ -50,6 +50,15 @@ def test_series_queries_shuffle_the_ticks_once(spark, sample, plan_of, name):
     assert len(re.findall(r"\bExchange ", plan_of(catalog()[name](spark, sample)))) == 1
 
 
+@pytest.mark.parametrize("name, most_scans", [("walk_forward_forecasts", 1), ("indicator_table", 2)])
+def test_chained_measures_do_not_multiply_the_scans_of_a_cut_series(spark, sample, plan_of, name, most_scans):
+    with configured(spark, {MAX_SERIES_ROWS: 1_000, "spark.sql.maxMetadataStringLength": 1_000}):
+        plan = plan_of(catalog()[name](spark, sample))
+
+    assert "_segment" in plan
+    assert len(re.findall(r"FileScan parquet .*ticks\.parquet", plan)) <= most_scans
+
+
 def test_scans_read_only_the_needed_columns_and_rows(spark, sample, plan_of):
     plan = plan_of(catalog()["rsi_14"](spark, sample))
 
@@ -67,13 +76,13 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark, skewed, plan_of)
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, NO_BROADCAST | small_partitions):
+    with configured(spark, NO_BROADCAST | small_partitions):
         joined = lookup(skewed, skewed.groupBy("symbol").agg(F.max("id").alias("top")))
         assert "skew=true" in plan_of(joined.groupBy("symbol").agg(F.count_if(F.col("id") < F.col("top"))))
 
 
 def test_segments_are_spread_even_if_the_rows_come_gathered_by_symbol(spark, skewed):
-    with settings(spark, {MAX_SERIES_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with configured(spark, {MAX_SERIES_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = Series.of(skewed.repartition("symbol"), ["id"]).measure(position=Position()).rows
         tasks = numbered.groupBy(F.spark_partition_id()).agg(F.count("position").alias("rows")).collect()
 
@@ -86,7 +95,7 @@ def test_the_indicator_table_broadcasts_no_ticks(spark, sample, plan_of):
 
 @pytest.mark.parametrize("name, most_files", [("collect_quotes", SYMBOL_BUCKETS), ("stream_tick_features", 1)])
 def test_a_small_micro_batch_gives_few_files_on_a_large_cluster(spark, odd, name, most_files):
-    with settings(spark, {"spark.sql.shuffle.partitions": 500}):
+    with configured(spark, {"spark.sql.shuffle.partitions": 500}):
         assert len(catalog()[name](spark, odd).inputFiles()) <= most_files
 
 

@@ -10,11 +10,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import settings, to_pandas
+from tests.support import to_pandas
 from tickloom.operators import measures, segments
 from tickloom.operators.segments import MAX_SERIES_ROWS, SEGMENT
 from tickloom.operators.series import Series
 from tickloom.operators.smoothing import AVERAGES, StartingAverages, with_macd
+from tickloom.session import configured
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +54,7 @@ def expected_measures(xs: list[float | None], index: int) -> dict:
 @pytest.mark.parametrize("backward", [False, True])
 @pytest.mark.parametrize("segment_rows, partitions", [(10_000, 8), (50, 8), (1, 100)])
 def test_measures_equal_a_plain_scan(spark, values, segment_rows, partitions, backward):
-    with settings(spark, {MAX_SERIES_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
+    with configured(spark, {MAX_SERIES_ROWS: segment_rows, "spark.sql.shuffle.partitions": partitions}):
         series = series_of(spark, values)
     assert (series.cuts is None) == (segment_rows == 10_000)
 
@@ -94,7 +95,7 @@ def test_measures_skip_segments_that_a_filter_has_emptied(spark, values):
 )
 def test_exponential_averages_equal_the_recurrence(spark, length, max_rows, batch_rows):
     prices = {"a": np.random.default_rng(0).normal(0, 100, length).tolist(), "b": [1.0, 5.0], "c": [2.0]}
-    with settings(spark, {MAX_SERIES_ROWS: max_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+    with configured(spark, {MAX_SERIES_ROWS: max_rows, "spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         series = series_of(spark, prices).assign(current_price=F.col("x"))
         result = to_pandas(with_macd(series.measure(start=StartingAverages()), ["symbol", "step"]), "symbol", "step")
 
@@ -119,7 +120,7 @@ def test_only_a_series_beyond_a_partitions_share_is_cut(spark):
 def test_the_probe_and_the_cuts_stay_bounded_on_any_input(spark, monkeypatch):
     monkeypatch.setattr(segments, "MAX_PROBES", 400)
     monkeypatch.setattr(segments, "MAX_CUTS", 10)
-    with settings(spark, {MAX_SERIES_ROWS: 1}):
+    with configured(spark, {MAX_SERIES_ROWS: 1}):
         series = Series.of(spark.range(5_000).selectExpr("id", "string(id % 2) AS symbol"), ["id"])
 
     assert 0 < len(series.cuts.starts) <= 10
@@ -131,7 +132,7 @@ def test_a_symbol_with_a_third_of_the_rows_is_cut_evenly(spark, ts):
     ticks = spark.range(300_000).selectExpr(
         "id AS tick_id", "if(id % 3 = 0, 'BUSY', string(id % 1000)) AS symbol", f"{ts} AS ts"
     )
-    with settings(spark, {MAX_SERIES_ROWS: 5_000}):
+    with configured(spark, {MAX_SERIES_ROWS: 5_000}):
         series = Series.of(ticks, ["ts", "tick_id"])
 
     sizes = to_pandas(series.rows.groupBy("symbol", SEGMENT).count(), "symbol")

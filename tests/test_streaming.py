@@ -24,22 +24,23 @@ from tests.support import (
     to_pandas,
     tuples,
 )
+from tickloom.models.descent import Descent
 from tickloom.models.linear import COEFFICIENTS
-from tickloom.models.networks import Descent
 from tickloom.models.scoring import TickScorer
 from tickloom.models.sequence import SequenceTrainer
-from tickloom.models.shards import ShardLearner
 from tickloom.operators.signals import recommendations
 from tickloom.plans import catalog
 from tickloom.plans.sql import statements
-from tickloom.schemas import BAR_INPUTS, BAR_PRICES, RUN_METRICS
+from tickloom.schemas import BAR_INPUTS, BAR_PRICES, RUN_METRICS, TICK_VALUES
 from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
 from tickloom.sources.messages import decode_messages, encode_ticks, invalid_messages
+from tickloom.sources.tick_store import CONSUMED, POLLED
+from tickloom.streaming.chain import FeatureChain
 from tickloom.streaming.continuous import ContinuousTrainer
 from tickloom.streaming.dashboard import LiveDashboard
 from tickloom.streaming.intake import Collector, FileIntake, TopicConsumer
 from tickloom.streaming.linear_update import LinearUpdater
-from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts
+from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts, StatisticsPanel
 from tickloom.streaming.matching import ForecastMatcher
 from tickloom.streaming.scoring import LiveScorer
 from tickloom.streaming.sequence_update import SequenceUpdater
@@ -89,19 +90,60 @@ def feed(spark, odd, tmp_path) -> Feed:
 def test_the_collector_stores_publishes_and_records_each_poll_once(spark, feed, folder):
     collector = feed.replay(lambda: Collector(spark, folder), "quote_polls", stop_at_commit=2)
 
-    feed.assert_gives("collect_quotes", collector.ticks.read())
+    feed.assert_gives("collect_quotes", collector.ticks.from_source(POLLED, "poll_id"))
     feed.assert_gives("failed_polls", collector.failures.read())
-    assert_same_rows(collector.topic.read(), encode_ticks(collector.ticks.read(), "poll_id"))
+    assert_same_rows(collector.topic.read(), encode_ticks(collector.ticks.read()))
+    delivered = []
+    subscriber = collector.topic.subscribe().writeStream.foreachBatch(lambda rows, _: delivered.append(rows.count()))
+    subscriber.trigger(availableNow=True).start(checkpointLocation=f"{folder}-subscriber").awaitTermination()
+    assert sum(delivered) == collector.ticks.read().count()
 
     consumer = TopicConsumer(spark, f"{folder}-consumer").catch_up(collector.topic.subscribe())
     priced = collector.ticks.read().where("current_price > 0").select("symbol", "ts").distinct()
-    assert_same_rows(consumer.cleaned.read().select("symbol", "ts"), priced)
+    assert_same_rows(consumer.ticks.read().select("symbol", "ts"), priced)
+
+
+def consumed(consumer: TopicConsumer):
+    return consumer.ticks.from_source(CONSUMED, "message_id").select("symbol", "ts", "message_id", *TICK_VALUES)
+
+
+def test_the_earliest_message_wins_even_if_it_comes_last(spark, feed, odd, folder):
+    messages = pq.read_table(f"{odd}/tick_messages.parquet").sort_by("message_id")
+    for delivery in (messages[70:], messages[:70]):
+        feed.deliver("tick_messages", delivery)
+        consumer = TopicConsumer(spark, folder).catch_up(feed.stream("tick_messages"))
+
+    feed.assert_gives("consume_tick_topic", consumed(consumer))
+    assert consumer.ticks.read().groupBy("tick_id").count().where("count > 1").isEmpty()
+
+
+def test_polls_reach_the_live_features_although_a_stage_dies(spark, feed, folder):
+    chain = feed.replay(lambda: FeatureChain(spark, folder), "quote_polls", stop_at_commit=5)
+    feed.assert_gives("polls_to_live_features", chain.features.output.read())
+
+
+def test_a_missing_input_is_an_error(spark, folder):
+    chain = FeatureChain(spark, folder)
+    inputs = [lambda: stream_dataset(spark, folder, "ticks"), chain.collector.topic.subscribe]
+    for open_stream in (*inputs, chain.consumer.ticks.stream):
+        with pytest.raises(FileNotFoundError):
+            open_stream()
+
+
+def test_the_statistics_panel_survives_restarts(spark, feed, folder):
+    job = feed.replay(lambda: StatisticsPanel(spark, folder), "ticks", stop_at_commit=3)
+    feed.assert_gives("stream_statistics_panel", job.output.read())
+
+
+def test_live_advice_is_given_only_on_ticks_after_those_learned(spark, odd):
+    advice = catalog()["stream_tick_advice"](spark, odd)
+    assert min(tuples(advice, "ts")) > max(tuples(read_dataset(spark, odd, "ticks"), "ts"))
 
 
 def test_the_consumer_drops_repeats_across_batches(spark, feed, odd, folder):
     consumer = feed.replay(lambda: TopicConsumer(spark, folder), "tick_messages", stop_at_commit=2)
 
-    feed.assert_gives("consume_tick_topic", consumer.cleaned.read())
+    feed.assert_gives("consume_tick_topic", consumed(consumer))
     messages = read_dataset(spark, odd, "tick_messages")
     assert_same_rows(consumer.dead_letters.read(), invalid_messages(decode_messages(messages)))
     assert consumer.dead_letters.read().drop("reason").exceptAll(messages).isEmpty()
@@ -171,11 +213,9 @@ def test_tumbling_windows_are_corrected_by_late_ticks(spark, feed, folder):
     feed.assert_gives("stream_tumbling_stats", feed.replay(lambda: WindowStats(spark, folder), "ticks").read())
 
 
-def test_sliding_windows_are_the_same_before_and_after_compaction(spark, feed, folder):
+def test_sliding_windows_span_batches(spark, feed, folder):
     job = feed.replay(lambda: WindowStats(spark, folder, slide_minutes=1), "ticks")
     feed.assert_gives("stream_sliding_stats", job.read().drop("vwap"))
-    job.table.compact()
-    feed.assert_gives("stream_sliding_stats", job.read().drop("vwap"))
 
 
 def test_sessions_span_batches(spark, feed, folder):
@@ -274,11 +314,12 @@ def test_live_advice_rests_on_the_forecasts_of_the_batch_scorer(spark, feed, odd
     assert_same_rows(job.advice.read(), expected)
 
 
-@pytest.mark.parametrize("stop_at_commit", [4, 5], ids=["logged but not saved", "saved"])
-def test_a_network_is_updated_once_when_enough_bars_wait(spark, feed, folder, stop_at_commit):
+@pytest.mark.parametrize("stop_at_commit", [3, 4], ids=["logged but not saved", "saved"])
+def test_a_sequence_model_is_updated_once_when_enough_bars_wait(spark, feed, folder, stop_at_commit):
     bars = bar_rows("A", random_walk(66))
-    trainer = SequenceTrainer(spark, folder, ShardLearner(descent=Descent(epochs=1)))
-    updater = SequenceUpdater(trainer, frame(spark, "daily_bars", bars[:60])).train_missing()
+    trainer = SequenceTrainer(spark, folder, Descent(epochs=1))
+    updater = SequenceUpdater(trainer).start_from(frame(spark, "daily_bars", bars[:60]))
+    learned = trainer.models.read().first().products[-3]
 
     feed.deliver("bar_updates", arrow_rows("bar_updates", bars[60:64]))
     updater.catch_up(feed.stream("bar_updates"))
@@ -287,8 +328,9 @@ def test_a_network_is_updated_once_when_enough_bars_wait(spark, feed, folder, st
         updater.catch_up(feed.stream("bar_updates"))
     updater.catch_up(feed.stream("bar_updates"))
 
-    assert tuples(trainer.models.read(), "learned_updates") == [(6,)]
-    assert tuples(trainer.log.read(), "samples") == [(60 - 9,), (66 - 9,)]
+    assert trainer.models.read().first().products[-3] == learned + 6
+    assert tuples(trainer.log.read(), "samples") == [(6,), (60 - 9,)]
+    assert updater.recent.read().where("is_waiting").isEmpty()
 
 
 def assert_trainer_accounts_for(data_dir: str, standing: pd.DataFrame) -> None:

@@ -1,11 +1,13 @@
 """Stored tables: whole commits, replayed batches, upserts and layouts."""
 
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import stop_before_commit, tuples
+from tickloom.sources import table as tables
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.layouts import Layout, by_symbol
 from tickloom.sources.table import Batch, KeyedTable, Table
@@ -29,14 +31,16 @@ def test_a_missing_table_cannot_be_read_and_lacks_every_key(spark, folder):
         table.read()
 
 
-def test_reads_keep_their_version(spark, folder):
+def test_a_read_outlasts_one_replacement_and_older_content_is_freed(spark, folder):
     table = Table(spark, folder)
-    table.append(spark.range(2))
-    first = table.read()
+    table.replace(spark.range(2))
     table.append_missing(spark.range(1, 3), ["id"])
+    first = table.read()
     table.replace(spark.range(7, 8))
+    assert (ids(first), ids(table.read())) == ([0, 1, 2], [7])
 
-    assert (ids(first), ids(table.read(version=2)), ids(table.read())) == ([0, 1], [0, 1, 2], [7])
+    table.replace(spark.range(8, 9))
+    assert not Path(folder, "write=1/kind=rewritten").exists()
 
 
 def test_a_replayed_batch_is_written_once_for_each_query(spark, folder):
@@ -54,7 +58,7 @@ def test_a_write_that_stops_midway_leaves_the_table_as_it_was(spark, folder):
         table.replace(spark.range(5, 9))
 
     assert ids(table.read()) == [0, 1]
-    assert ids(spark.read.parquet(*table.obsolete_folders())) == [5, 6, 7, 8]
+    assert ids(spark.read.parquet(*(f"{draft}/kind=rewritten" for draft in table.obsolete_folders()))) == [5, 6, 7, 8]
 
 
 def test_rows_of_another_schema_or_layout_can_replace_but_not_extend_a_table(spark, folder, by_tens):
@@ -77,50 +81,64 @@ def test_a_commit_is_never_overwritten(spark, folder):
     assert files.read_text("commits/1") == "fïrst"
 
 
-def test_delete_rewrites_only_the_folders_that_it_affects(spark, folder, by_tens):
-    Table(spark, folder, by_tens).append(spark.range(30))
-    table = Table(spark, folder)
-    untouched = table.read(partitions=[2]).inputFiles()
+def test_of_two_writers_at_the_same_moment_one_fails(spark, folder):
+    rename = FileSystem.rename
 
-    assert table.delete(F.col("id") < 15) == 15
-    assert table.delete(F.col("id") < 15) == 0
-    assert ids(table.read()) == list(range(15, 30))
-    assert set(table.read(partitions=[2]).inputFiles()) == set(untouched)
-    assert sorted(Path(path).name for path in table.obsolete_folders()) == ["tens=0", "tens=1"]
+    def overtaken(files: FileSystem, draft: str, path: str) -> None:
+        if path != "write=1":
+            return rename(files, draft, path)
+        with mock.patch.object(FileSystem, "rename", rename):
+            Table(spark, folder).append(spark.range(1))
+        rename(files, draft, f"{path}/{draft}")
 
+    with mock.patch.object(FileSystem, "rename", overtaken), pytest.raises(FileExistsError):
+        Table(spark, folder).append(spark.range(5, 6))
+    assert ids(Table(spark, folder).read()) == [0]
+
+
+def test_only_the_folders_of_this_run_are_removed(spark, folder, by_tens):
+    table = Table(spark, folder, by_tens)
+    with mock.patch.dict(tables._written_in_this_run):
+        table.append(spark.range(5))
+    table.append(spark.range(5, 20))
 
-def test_upserts_replace_rows_and_are_compacted_as_they_gather(spark, folder, by_tens):
+    table.replace(spark.range(0), partitions=["tens=0"])
+    table.release(["tens=0"])
+
+    assert ids(table.read()) == list(range(10, 20))
+    assert ids(spark.read.parquet(*table.obsolete_folders())) == list(range(5))
+
+
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, folder, by_tens):
     table = KeyedTable(spark, folder, ["id"], by_tens)
-    table.max_pending = 3
-    table.upsert(spark.range(8, 12, numPartitions=1).withColumn("value", F.lit(0)))
-    for value in range(1, 7):
+    table.upsert(spark.range(8, 12).withColumn("value", F.lit(0)))
+    untouched = table.read(["tens=1"]).inputFiles()
+    for value in range(1, 4):
         table.upsert(spark.range(9, 10).withColumn("value", F.lit(value)))
-        assert tuples(table.read(), "id", "value") == [(8, 0), (9, value), (10, 0), (11, 0)]
-        assert len(table.read(partitions=[0]).inputFiles()) <= 3
+        assert tuples(Table(spark, folder).read(), "id", "value") == [(8, 0), (9, value), (10, 0), (11, 0)]
 
-    assert tuples(table.last_upserted(), "id", "value") == [(9, 6)]
+    assert table.read(["tens=1"]).inputFiles() == untouched
+    assert tuples(table.last_upserted(), "id", "value") == [(9, 3)]
+    assert len(table.obsolete_folders()) == 1
 
 
-def test_pending_upserts_are_never_read_or_rewritten_unmerged(spark, folder):
-    table = KeyedTable(spark, folder, ["id"])
-    for value in ("old", "new"):
-        table.upsert(spark.range(3).withColumn("value", F.lit(value)))
-    with pytest.raises(ValueError, match="upserts to merge"):
-        Table(spark, folder).read()
+def test_a_stream_gets_each_published_row_once_across_rewrites(spark, folder, by_tens):
+    table, seen = Table(spark, f"{folder}/table", by_tens), []
 
-    assert table.delete(F.col("id") == 0) == 1
-    assert tuples(Table(spark, folder).read(), "id", "value") == [(1, "new"), (2, "new")]
+    def follow() -> None:
+        writer = table.stream(f"{folder}/reader").writeStream.foreachBatch(lambda rows, _: seen.extend(ids(rows)))
+        writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/reader/checkpoint").awaitTermination()
 
+    table.append(spark.range(12))
+    table.replace(spark.range(7, 10), partitions=["tens=0"])
+    follow()
+    table.replace(spark.range(9, 10), partitions=["tens=0"])
+    with stop_before_commit(1):
+        table.append(spark.range(12, 14))
+    table.append(spark.range(12, 14))
+    follow()
 
-def test_a_streams_small_writes_are_compacted_once(spark, folder, by_tens):
-    table = Table(spark, folder, by_tens)
-    table.max_pending = 3
-    for number in (0, 1, 2, 2, 3, 4, 5, 6, 6):
-        table.append(spark.range(number, number + 1), Batch("a", number))
-
-    assert ids(table.read()) == list(range(7))
-    assert sorted(count for _, count in table.read().groupBy(F.input_file_name()).count().collect()) == [1, 3, 3]
-    assert Table(spark, folder).version == 7 + 2
+    assert seen == list(range(7, 14))
 
 
 def test_all_rows_of_a_symbol_lie_in_one_folder_whatever_its_case(spark, folder):

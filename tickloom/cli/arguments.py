@@ -63,4 +63,5 @@ def source_options(args: Namespace) -> dict[str, str]:
 
 def follow_datasets(job: StreamJob, args: Namespace, *names: str) -> None:
     """Run a job on the files that appear in datasets of the ``DATA_DIR``."""
-    run_stream(job, args, *(stream_dataset(job.spark, args.data_dir, name, **source_options(args)) for name in names))
+    streams = (stream_dataset(job.spark, args.data_dir, name, job.folder, **source_options(args)) for name in names)
+    run_stream(job, args, *streams)

@@ -1,20 +1,22 @@
 """Subcommands that train the forecasters and forecast with them."""
 
+import time
 from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
 from tickloom import defaults
-from tickloom.cli.arguments import DATA_DIR, OUTPUT, STREAMING, Commands, argument, flag, follow_datasets
+from tickloom.cli.arguments import DATA_DIR, OUTPUT, STREAMING, TRIGGER, Commands, argument, flag, follow_datasets
+from tickloom.jobs.file_training import FileTrainer
+from tickloom.jobs.forest_advice import ForestAdviser
+from tickloom.models.descent import Descent
 from tickloom.models.forest import ForestTrainer
 from tickloom.models.indicator import IndicatorTrainer
 from tickloom.models.linear import LinearTrainer
-from tickloom.models.networks import Descent, LinearNetwork, RecurrentNetwork
 from tickloom.models.scoring import TickScorer
 from tickloom.models.sequence import SequenceTrainer
-from tickloom.models.shards import ShardLearner
-from tickloom.operators.cleaning import priced
 from tickloom.operators.signals import advice_on_next_close
+from tickloom.sources.data_folder import read_folder
 from tickloom.sources.datasets import read_dataset, read_datasets
 from tickloom.sources.table import Table
 from tickloom.streaming.continuous import ContinuousTrainer
@@ -25,7 +27,6 @@ from tickloom.streaming.signals import SignalFlow
 
 command = Commands()
 
-_NETWORKS = {"sequence": LinearNetwork(), "lstm": RecurrentNetwork()}
 _OTHER_TRAINERS = {
     "linear": (LinearTrainer, "daily_bars"),
     "forest": (ForestTrainer, "ticks"),
@@ -34,28 +35,29 @@ _OTHER_TRAINERS = {
 _MODELS = argument("models", "folder of the saved models")
 _FORCE = flag("--force", "train symbols that have a saved model too")
 _THRESHOLD = argument("--threshold", "forecast move in percent", default=defaults.SIGNAL_THRESHOLD_PCT)
-_LENGTH = argument("--sequence-length", "bars that a network sees", default=defaults.SEQUENCE_LENGTH)
+_LENGTH = argument("--sequence-length", "bars that a sequence model sees", default=defaults.SEQUENCE_LENGTH)
+_MIN_NEW = argument("--min-new-samples", "rows that an update waits for", default=defaults.MIN_NEW_ROWS)
 _DESCENT = (
-    argument("--epochs", "most passes over a network's sequences", default=defaults.EPOCHS),
+    argument("--epochs", "most passes over a symbol's sequences", default=defaults.EPOCHS),
     argument("--batch-size", "sequences per step of the descent", default=defaults.BATCH_SIZE),
 )
 
 
 def _sequence_trainer(spark: SparkSession, args: Namespace, descent: Descent = Descent()) -> SequenceTrainer:
-    return SequenceTrainer(spark, args.models, ShardLearner(_NETWORKS[args.model], descent), args.sequence_length)
+    return SequenceTrainer(spark, args.models, descent, args.sequence_length)
 
 
 @command(
     DATA_DIR,
     _MODELS,
-    argument("--model", "the forecaster", choices=[*_NETWORKS, *_OTHER_TRAINERS], default="lstm"),
+    argument("--model", "the forecaster", choices=["sequence", *_OTHER_TRAINERS], default="sequence"),
     _FORCE,
     _LENGTH,
     *_DESCENT,
 )
 def train(spark: SparkSession, args: Namespace) -> None:
     """Train, evaluate and save a model for each symbol."""
-    if args.model in _NETWORKS:
+    if args.model == "sequence":
         trainer, dataset = _sequence_trainer(spark, args, Descent(args.epochs, args.batch_size)), "daily_bars"
     else:
         new_trainer, dataset = _OTHER_TRAINERS[args.model]
@@ -74,8 +76,8 @@ def retrain_due(spark: SparkSession, args: Namespace) -> None:
 @command(
     DATA_DIR,
     _MODELS,
-    argument("--model", "the forecaster", choices=[*_NETWORKS, "linear", "next-move"], default="next-move"),
-    argument("--min-new-samples", "bars that an update waits for", default=defaults.MIN_NEW_ROWS),
+    argument("--model", "the forecaster", choices=["sequence", "linear", "next-move"], default="next-move"),
+    _MIN_NEW,
     _LENGTH,
     *_DESCENT,
     *STREAMING,
@@ -89,21 +91,34 @@ def train_continuously(spark: SparkSession, args: Namespace) -> None:
         job = LinearUpdater(spark, args.models, args.min_new_samples).start_from(history)
     else:
         trainer = _sequence_trainer(spark, args, Descent(args.epochs, args.batch_size))
-        job = SequenceUpdater(trainer, history, args.min_new_samples).train_missing()
+        job = SequenceUpdater(trainer, args.min_new_samples).start_from(history)
     follow_datasets(job, args, "bar_updates")
 
 
+@command(argument("data_folder", "folder whose raw/ area holds the price files"), _MODELS, _MIN_NEW, *TRIGGER)
+def train_on_files(spark: SparkSession, args: Namespace) -> None:
+    """Watch a data folder, and update each symbol's model with its new price files."""
+    trainer = FileTrainer(spark, args.models, args.min_new_samples)
+    while True:
+        trainer.update(read_folder(spark, args.data_folder)).groupBy("status").count().show()
+        if args.once:
+            return
+        time.sleep(defaults.POLL_SECONDS if args.interval is None else args.interval)
+
+
 @command(
     DATA_DIR,
     _MODELS,
     OUTPUT,
-    argument("--model", "the forecaster", choices=[*_NETWORKS, "forest"], default="lstm"),
+    argument("--model", "the forecaster", choices=["sequence", "forest"], default="sequence"),
     _LENGTH,
 )
 def forecast(spark: SparkSession, args: Namespace) -> None:
-    """Store a saved network's advice on each symbol's next close, or the saved forest's forecast at every tick."""
+    """Store each symbol's advice, from its sequence model's next close or the forest's forecast at its last tick."""
     if args.model == "forest":
-        forecasts = ForestTrainer(spark, args.models).predict(priced(read_dataset(spark, args.data_dir, "ticks")))
+        adviser = ForestAdviser(ForestTrainer(spark, args.models))
+        adviser.advise(read_dataset(spark, args.data_dir, "ticks"))
+        forecasts = adviser.advice.read()
     else:
         trainer = _sequence_trainer(spark, args)
         closes = trainer.forecast_next(read_dataset(spark, args.data_dir, "daily_bars"))
@@ -115,10 +130,11 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
 
 @command(DATA_DIR, _MODELS, _FORCE)
 def score(spark: SparkSession, args: Namespace) -> None:
-    """Store a forecast for each tick that has none, training the models that are missing."""
+    """Store a forecast for each tick that has none, training and evaluating the models that are missing."""
     ticks, metrics = read_datasets(spark, args.data_dir, "ticks", "metrics_log")
     scorer = TickScorer(spark, args.models)
     scorer.train(ticks, args.force)
+    scorer.evaluate(ticks)
     print(f"{scorer.score(ticks, metrics).count()} forecasts, {scorer.untrained.read().count()} symbols not trained")
 
 

@@ -17,14 +17,22 @@ from tickloom.cli.arguments import (
     run_stream,
     source_options,
 )
-from tickloom.jobs.tick_store import TickBackup, TickStore, expire_ticks, recover_ticks
+from tickloom.jobs.tick_store import TickBackup, expire_ticks, recover_ticks
 from tickloom.sources.datasets import read_dataset, stream_folder
 from tickloom.sources.messages import encode_ticks
 from tickloom.sources.table import Table
+from tickloom.sources.tick_store import TickStore
 from tickloom.sources.topic import open_topic
 from tickloom.streaming.dashboard import LatestForecasts, LatestMetrics, LatestPrices
 from tickloom.streaming.intake import Collector, TopicConsumer
-from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts
+from tickloom.streaming.live_series import (
+    FeedStatus,
+    LiveFeatures,
+    LiveIndicators,
+    LiveModelFeatures,
+    MoveAlerts,
+    StatisticsPanel,
+)
 from tickloom.streaming.matching import ForecastMatcher
 from tickloom.streaming.windows import ActiveSymbols, ClosedBars, FeedSessions, WindowStats
 
@@ -38,6 +46,8 @@ _BACKUP = argument("backup", "folder of the CSV backup")
 # The streaming jobs that need nothing but their input datasets.
 _FOLLOWERS = {
     "features": (LiveFeatures, ["ticks"]),
+    "model-features": (LiveModelFeatures, ["ticks"]),
+    "statistics-panel": (StatisticsPanel, ["ticks"]),
     "indicators": (LiveIndicators, ["ticks"]),
     "feed-status": (FeedStatus, ["ticks"]),
     "window-stats": (WindowStats, ["ticks"]),
@@ -67,7 +77,7 @@ def collect(spark: SparkSession, args: Namespace) -> None:
 
 @command(_TOPIC, OUTPUT, *TRIGGER)
 def consume(spark: SparkSession, args: Namespace) -> None:
-    """Consume the tick topic into a cleaned table."""
+    """Consume the tick topic into a cleaned tick store."""
     run_stream(TopicConsumer(spark, args.output), args, open_topic(spark, args.topic).subscribe())
 
 
@@ -99,13 +109,13 @@ def back_up(spark: SparkSession, args: Namespace) -> None:
 
 @command(_BACKUP, _STORE)
 def restore(spark: SparkSession, args: Namespace) -> None:
-    """Make the backup the content of a tick store. Its earlier versions stay readable."""
-    TickStore(spark, args.store).replace(TickBackup(spark, args.backup).restore())
+    """Make the backup the content of a tick store."""
+    TickStore(spark, args.store).start_with(TickBackup(spark, args.backup).restore())
 
 
 @command(DATA_DIR, _STORE, argument("dead_letters", "folder of the table of invalid messages"))
 def recover(spark: SparkSession, args: Namespace) -> None:
-    """Add to a restored tick store the ticks that only the topic's messages hold."""
+    """Add to a tick store the ticks that only the topic's messages hold."""
     messages = read_dataset(spark, args.data_dir, "tick_messages")
     account = recover_ticks(TickStore(spark, args.store), messages, Table(spark, args.dead_letters))
     print(f"{account.groupBy().sum('recovered').first()[0] or 0} ticks recovered")
@@ -113,5 +123,6 @@ def recover(spark: SparkSession, args: Namespace) -> None:
 
 @command(_STORE, argument("--hours", "retention period", default=defaults.RETENTION_HOURS))
 def expire(spark: SparkSession, args: Namespace) -> None:
-    """Take the ticks beyond the retention period out of a store."""
-    print(f"{expire_ticks(Table(spark, args.store), args.hours)} ticks expired")
+    """Take the ticks beyond the retention period out of a store, and list the folders that may now be removed."""
+    store = TickStore(spark, args.store)
+    print(f"{expire_ticks(store, args.hours)} ticks expired", *store.obsolete_folders(), sep="\n")

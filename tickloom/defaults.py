@@ -8,6 +8,7 @@ BATCH_SIZE = 16
 PATIENCE = 15
 SEED = 42
 
+MOVE_LIMIT_PCT = 5.0
 MOVE_THRESHOLD_PCT = 0.5
 SIGNAL_THRESHOLD_PCT = 0.5
 

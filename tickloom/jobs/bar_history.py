@@ -23,7 +23,6 @@ class BarHistory:
     def upsert(self, bars: DataFrame) -> None:
         """Merge in history bars or delivered updates. Only the months that they touch are rewritten."""
         self.table.upsert(day_winners(bars))
-        self.table.compact()
 
     def read(self) -> DataFrame:
         """The bars, each with the ``change`` that updates made to the history: kept, updated or inserted."""

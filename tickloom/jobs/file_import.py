@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.operators.latest import latest_row
-from tickloom.operators.measures import Position
-from tickloom.operators.series import Series
+from tickloom.operators.splits import numbered_after
 from tickloom.schemas import BAR_VALUES, TICK_VALUES
 from tickloom.session import materialize
 from tickloom.sources.price_files import loadable_rows, parse_lines, price_files
@@ -20,8 +19,7 @@ def price_history(files: DataFrame) -> DataFrame:
     lines = loadable_rows(parse_lines(price_files(files), keep=["modified_at"]))
     winners = latest_row(lines, ["modified_at", "path", "line_no"], key=["symbol", "ts"], copies=F.count("*"))
     rows = materialize(winners.select("symbol", "ts", *BAR_VALUES, "path", "copies"))
-    in_time_order = Series.of(rows.withColumn("feed", F.lit(0)), ["ts", "symbol"], key=["feed"])
-    return in_time_order.measure(row_id=Position()).rows.select("row_id", *rows.columns)
+    return numbered_after(rows, ["ts", "symbol"], "row_id").select("row_id", *rows.columns)
 
 
 def as_ticks(history: DataFrame) -> DataFrame:

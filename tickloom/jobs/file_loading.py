@@ -8,8 +8,9 @@ from tickloom.defaults import MIN_NEW_ROWS
 from tickloom.functions.text import data_line_count
 from tickloom.operators.joins import lookup
 from tickloom.schemas import BAR_VALUES, doubles
-from tickloom.session import concurrently, materialize
+from tickloom.session import cached, concurrently, materialize
 from tickloom.sources.layouts import by_symbol
+from tickloom.sources.ledger import Ledger
 from tickloom.sources.price_files import data_lines, loadable_rows, parse_lines, price_files, rejected_lines
 from tickloom.sources.table import Table
 
@@ -28,13 +29,13 @@ class PriceFileLoader:
     def load(self, files: DataFrame, fill_missing: float | None = None) -> DataFrame:
         """Replace the three tables and return the prices. Columns that a header lacks get ``fill_missing``."""
         files = price_files(files)
-        parsed = parse_lines(files, fill_missing)
-        concurrently(
-            self.spark,
-            lambda: self.prices.replace(loadable_rows(parsed).to(StructType.fromDDL(PRICES_SCHEMA))),
-            lambda: self.quarantine.replace(rejected_lines(parsed)),
-            lambda: self.unreadable.replace(files.where(F.col("content").isNull()).drop("content")),
-        )
+        with cached(parse_lines(files, fill_missing)) as parsed:
+            concurrently(
+                self.spark,
+                lambda: self.prices.replace(loadable_rows(parsed).to(StructType.fromDDL(PRICES_SCHEMA))),
+                lambda: self.quarantine.replace(rejected_lines(parsed)),
+                lambda: self.unreadable.replace(files.where(F.col("content").isNull()).drop("content")),
+            )
         return self.prices.read()
 
 
@@ -43,14 +44,14 @@ class NewFileIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.lines = Table(spark, f"{folder}/lines", by_symbol("path", "line_no"))
-        self.ledger = Table(spark, f"{folder}/ledger")
+        self.ledger = Ledger(spark, f"{folder}/ledger", self.lines)
 
     def ingest(self, files: DataFrame, min_lines: int = MIN_NEW_ROWS) -> DataFrame:
         """Return the files that the ledger lacks, as processed or waiting.
 
         A symbol's new files wait until they hold ``min_lines`` between them, which is what a model update takes.
         """
-        new_files = self.ledger.absent(price_files(files), ["path"])
+        new_files = self.ledger.new_files(price_files(files))
         counted = new_files.select("path", "symbol", data_line_count("content").alias("data_lines"))
         totals = counted.groupBy("symbol").agg(F.sum("data_lines").alias("symbol_lines"))
         is_ready = F.col("symbol_lines") >= min_lines
@@ -60,7 +61,6 @@ class NewFileIngest:
             )
         )
         taken = report.where(is_ready)
-        not_loaded = self.lines.absent(taken, ["path"])
-        self.lines.append(data_lines(not_loaded.join(files.select("path", "content"), "path")))
-        self.ledger.append(taken.select("path"))
+        with self.ledger.taking(taken) as batch:
+            self.lines.append(data_lines(taken.join(files.select("path", "content"), "path")), batch)
         return report

@@ -1,14 +1,18 @@
-"""The stored logs of training runs and the registry of model versions."""
+"""The stored logs of training runs, model quality and forecasts, and the registry of model versions."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickloom.operators.monitoring import model_versions
+from tickloom.operators.splits import numbered_after
 from tickloom.schemas import DATASETS
 from tickloom.sources.table import Batch, Table
+from tickloom.sources.tick_store import TimedTable
+
+_IDS = "entry ids"
 
 
 def log_runs(
@@ -46,3 +50,34 @@ def register_runs(registry: Table, runs: DataFrame) -> DataFrame:
         runs = runs.unionByName(registry.read().withColumnRenamed("valid_from", "ts").select(*runs.columns))
     registry.replace(model_versions(runs))
     return registry.read()
+
+
+class ServiceLogs:
+    """The ``metrics`` and ``forecasts`` of a model service, as the datasets ``metrics_log`` and ``prediction_log``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.metrics = Table(spark, f"{folder}/metrics_log")
+        self.forecasts = TimedTable(spark, f"{folder}/prediction_log")
+
+    def add_metrics(self, quality: DataFrame, model: str) -> None:
+        """Log a model's quality for each symbol, once. An entry is never dated before the symbol's last one."""
+        if self.metrics.exists():
+            last = self.metrics.read().groupBy("symbol").agg(F.max("ts").alias("last_ts"))
+            quality = quality.join(last, "symbol", "left").withColumn("ts", F.greatest("ts", "last_ts"))
+        _append_numbered(self.metrics, "metrics_log", quality, "symbol", Batch(model, 0))
+
+    def add_forecasts(self, scored: DataFrame, model: str) -> None:
+        """Log a model's forecasts for the ticks that arrived after those for which it has logged one."""
+        logged = self.forecasts.reached(model)
+        fresh = scored if logged is None else scored.where(F.col("tick_id") > logged)
+        last = fresh.agg(F.max("tick_id")).first()[0]
+        stamped = fresh.withColumn("made_at", F.current_timestamp())
+        batch = None if last is None else Batch(model, last)
+        _append_numbered(self.forecasts, "prediction_log", stamped, "tick_id", batch)
+
+
+def _append_numbered(log: Table, dataset: str, entries: DataFrame, order: str, batch: Batch | None) -> None:
+    if not log.has(batch):
+        columns, last, count = StructType.fromDDL(DATASETS[dataset]).names, log.reached(_IDS) or 0, entries.count()
+        ids = Batch(_IDS, last + count) if count else None
+        log.append(numbered_after(entries, [order], columns[0], last).select(*columns), batch, ids)

@@ -4,22 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import RETENTION_HOURS
-from tickloom.functions.clock import minutes_before, utc_day
+from tickloom.functions.clock import minutes_before
 from tickloom.operators.cleaning import finite_numbers, require_columns
 from tickloom.operators.latest import newest_time
 from tickloom.operators.tally import count_per_symbol
 from tickloom.schemas import TICK_COLUMNS
 from tickloom.session import concurrently, materialize
-from tickloom.sources.layouts import by_day, by_symbol
+from tickloom.sources.layouts import by_symbol
 from tickloom.sources.messages import decode_messages, delivered_ticks, invalid_messages
 from tickloom.sources.table import Table
-
-
-class TickStore(Table):
-    """The stored ticks, by day, so that retention and recovery touch only the days that they concern."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, by_day(utc_day(), "symbol", "ts"))
+from tickloom.sources.tick_store import RECOVERED, TickStore
 
 
 class TickBackup(Table):
@@ -56,25 +50,18 @@ class TickBackup(Table):
         return ticks.fillna({"symbol": ""})
 
 
-def recover_ticks(store: Table, messages: DataFrame, dead_letters: Table) -> DataFrame:
+def recover_ticks(store: TickStore, messages: DataFrame, dead_letters: Table) -> DataFrame:
     """Insert the ticks that the topic holds and the store lacks, and account for them per symbol.
 
     They get ids above all stored ones, in the order of their messages.
     """
     decoded = materialize(decode_messages(messages))
     offered, before = delivered_ticks(decoded), store.read()
-    first_id, earliest, latest = decoded.agg(
-        F.min("message_id"), F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))
-    ).first()
-    last_stored_id = before.agg(F.coalesce(F.max("tick_id"), F.lit(0))).first()[0]
-
-    topic_span = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (earliest, latest))
-    stored_times = before.where(F.col("ts").between(*topic_span)).select("symbol", "ts").distinct()
-    missing = offered.join(stored_times, ["symbol", "ts"], "left_anti")
-    missing = missing.withColumn("tick_id", F.col("message_id") - first_id + last_stored_id + 1)
+    stored_times = store.around(offered).select("symbol", "ts").distinct()
+    missing = materialize(offered.join(stored_times, ["symbol", "ts"], "left_anti"))
     concurrently(
         store.spark,
-        lambda: store.append(missing.select(*TICK_COLUMNS)),
+        lambda: store.add(missing, RECOVERED, "message_id"),
         lambda: dead_letters.append_missing(invalid_messages(decoded), ["message_id"]),
     )
 
@@ -90,6 +77,16 @@ def recover_ticks(store: Table, messages: DataFrame, dead_letters: Table) -> Dat
     )
 
 
-def expire_ticks(store: Table, retention_hours: int = RETENTION_HOURS) -> int:
-    """Remove the ticks that are more than ``retention_hours`` older than the newest, and return their number."""
-    return store.delete(F.col("ts") < minutes_before(newest_time(store.read()), retention_hours * 60))
+def expire_ticks(store: TickStore, retention_hours: int = RETENTION_HOURS) -> int:
+    """Remove the ticks that are more than ``retention_hours`` older than the newest, and return their number.
+
+    Only the day of the cutoff is rewritten. The storage of what this run wrote is freed at once; the expired folders
+    of earlier runs are left in the store's ``obsolete_folders``.
+    """
+    ticks = store.read()
+    is_expired = F.col("ts") < minutes_before(newest_time(ticks), retention_hours * 60)
+    expired = dict(ticks.where(is_expired).groupBy(store.layout.partition()).count().collect())
+    if expired:
+        store.replace(store.read(expired).where(~is_expired), partitions=expired)
+        store.release(expired)
+    return sum(expired.values())

@@ -1,18 +1,14 @@
 """The random forest that forecasts a tick's next price from its four prices and volume.
 
-One MLlib forest serves all symbols, on inputs standardised per symbol. It learns the step to the next price, in
-units of the symbol's price deviation, because shallow trees could give the price itself only coarsely.
-
-Trees compare binned inputs, so they cannot tell apart ticks that share a bin in all five. Spark therefore
-aggregates the examples into such *cells* first, and the forest learns from each cell's mean step, weighted by its
-number of examples. Every example counts, yet the trees never see more than 17^5 rows, however large the table.
+One MLlib forest serves all symbols, with one row per example and inputs standardised per symbol. It learns the step to
+the next price, in units of the symbol's price deviation, because shallow trees could give the price only coarsely.
 """
 
 import uuid
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MIN_TRAINING_ROWS, SEED
@@ -20,35 +16,44 @@ from tickloom.functions.numeric import finite
 from tickloom.jobs.logs import log_runs
 from tickloom.models.store import ModelStore
 from tickloom.operators.cleaning import require_columns
-from tickloom.operators.evaluation import error_metrics
+from tickloom.operators.evaluation import train_test_quality
 from tickloom.operators.indicators import price_series
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Length, Next
-from tickloom.operators.scaling import fit_scalers, limited_score
-from tickloom.operators.splits import split_at_random
-from tickloom.schemas import TICK_COLUMNS, TICK_VALUES
+from tickloom.operators.scaling import fit_scalers, limited_score, scaled
+from tickloom.operators.series import Series
+from tickloom.operators.splits import TEST, TRAIN, split_at_random
+from tickloom.schemas import TICK_COLUMNS, TICK_ORDER, TICK_VALUES
 from tickloom.session import cached, concurrently, materialize
 from tickloom.sources.table import Table
 
 MODEL_TYPE = "random_forest"
 TREES = 100
 
-# Scores are limited to a few deviations, so that a spike neither spoils the shared trees nor is forecast to last.
-_DEVIATION_LIMIT = 4.0
-_BINS_PER_DEVIATION = 2
-_TRAINING_TASKS = 8
-_CELL = [f"{name}_bin" for name in TICK_VALUES]
-_FORECAST = ("tick_id", "symbol", "next_price", "is_test", "predicted_price")
+_FORECAST = ("tick_id", "symbol", "ts", "next_price", "is_test", "predicted_price")
 
 
 class ForestTrainer(ModelStore):
-    """Trains and saves the forest. Each symbol's saved model is its scaler and the name of the forest it goes with."""
-
-    def __init__(self, spark: SparkSession, folder: str, trees: int = TREES, max_depth: int = 5, seed: int = SEED):
+    """Trains and saves the forest. Each symbol's saved model is its scaler and the name of the forest it goes with.
+
+    A step starts and ends within ``deviation_limit`` deviations of the symbol's mean, so that a spike neither spoils
+    the shared trees nor is forecast to last.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        trees: int = TREES,
+        max_depth: int = 5,
+        seed: int = SEED,
+        deviation_limit: float = 4.0,
+    ):
         super().__init__(spark, folder)
         self.trees = trees
         self.max_depth = max_depth
         self.seed = seed
+        self.deviation_limit = deviation_limit
         self.forecasts = Table(spark, f"{folder}/forecasts")
 
     def train(self, ticks: DataFrame, force: bool = False) -> DataFrame:
@@ -57,94 +62,69 @@ class ForestTrainer(ModelStore):
         A saved forest is kept, with its forecasts, unless ``force`` is set.
         """
         require_columns(ticks.columns, TICK_COLUMNS)
-        if not force and self._saved_forest():
-            return self.forecasts.read()
-
-        examples = materialize(_examples(ticks, self.seed))
-        scalers = materialize(fit_scalers(examples.where("NOT is_test"), TICK_VALUES))
-        name = f"forest-{uuid.uuid4().hex}"
-        if scalers.isEmpty():
-            self.forecasts.replace(examples.withColumn("predicted_price", F.lit(0.0)).select(*_FORECAST).limit(0))
-        else:
-            binned = _binned(examples, scalers)
-            forest = self._fit(binned.where("NOT is_test"))
-            concurrently(
-                self.spark,
-                lambda: forest.save(f"{self.folder}/{name}"),
-                lambda: self.forecasts.replace(_predict(binned, forest).select(*_FORECAST)),
-            )
-        self.models.upsert(scalers.withColumn("forest", F.lit(name)))
-
-        forecasts = self.forecasts.read()
-        concurrently(
-            self.spark,
-            lambda: log_runs(self.log, _scores(forecasts), MODEL_TYPE, TICK_VALUES),
-            lambda: self.report(ticks),
-        )
-        return forecasts
+        if force or not self.saved_forest():
+            self._train(ticks)
+        return self.forecasts.read().drop("ts")
 
     def predict(self, ticks: DataFrame) -> DataFrame:
-        """Add the saved model's ``predicted_price`` to the ticks of the symbols that it was trained on."""
+        """Load the saved model, and add its ``predicted_price`` to the ticks of the symbols that it was trained on."""
         require_columns(ticks.columns, ("symbol", *TICK_VALUES))
-        name = self._saved_forest()
-        if name is None:
-            raise FileNotFoundError(f"No trained forest at {self.folder}")
-        forest = RandomForestRegressionModel.load(f"{self.folder}/{name}")
-        scored = _predict(_binned(_zero_filled(ticks), self.models.last_upserted()), forest)
-        return scored.select(*ticks.columns, "predicted_price")
+        scalers, name = self.models.last_upserted(), self.saved_forest()
+        forest = RandomForestRegressionModel.load(f"{self.folder}/{name}") if name else None
+        return self._predict(_with_features(ticks, scalers), forest).select(*ticks.columns, "predicted_price")
 
-    def _fit(self, training: DataFrame) -> RandomForestRegressionModel:
-        step = limited_score("next_price", _DEVIATION_LIMIT, scaled_like="current_price") - F.col("level")
-        cells = training.groupBy(*_CELL).agg(F.avg(step).alias("label"), F.count("*").alias("examples"))
-        forest = RandomForestRegressor(
-            numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed, weightCol="examples"
-        )
-        # The bootstrap draws by position, so the cells must lie the same way on any cluster and in a retried task.
-        cells = cells.repartition(_TRAINING_TASKS, *_CELL).sortWithinPartitions(*_CELL)
-        with cached(_with_features(cells)) as labelled:
-            return forest.fit(labelled)
-
-    def _saved_forest(self) -> str | None:
+    def saved_forest(self) -> str | None:
+        """The name of the forest in force; None before a training, or if no symbol had enough ticks."""
         saved = self.models.exists() and self.models.last_upserted().select("forest").first()
         return saved.forest if saved else None
 
+    def _train(self, ticks: DataFrame) -> None:
+        examples = materialize(_examples(ticks, self.seed))
+        scalers = materialize(fit_scalers(examples.where("NOT is_test"), TICK_VALUES))
+        examples, name = _with_features(examples, scalers), f"forest-{uuid.uuid4().hex}"
+        forest = None if scalers.isEmpty() else self._fit(examples.where("NOT is_test"))
 
-def _zero_filled(ticks: DataFrame) -> DataFrame:
-    return ticks.withColumns({name: F.coalesce(finite(name), F.lit(0.0)) for name in TICK_VALUES})
+        def evaluate() -> None:
+            self.forecasts.replace(self._predict(examples, forest).select(*_FORECAST))
+            part = F.when(F.col("is_test"), TEST).otherwise(TRAIN)
+            tested = Series.of(self.forecasts.read(), TICK_ORDER).assign(part=part, actual_price=F.col("next_price"))
+            log_runs(self.log, train_test_quality(tested), MODEL_TYPE, TICK_VALUES)
 
+        concurrently(self.spark, evaluate, lambda: forest and forest.save(f"{self.folder}/{name}"))
+        self.models.upsert(scalers.withColumn("forest", F.lit(name)))
+        self.report(ticks)
 
-def _examples(ticks: DataFrame, seed: int) -> DataFrame:
-    series = price_series(ticks).measure(length=Length(), next_price=Next("current_price"))
-    examples = series.where((F.col("length") >= MIN_TRAINING_ROWS) & F.col("next_price").isNotNull()).rows
-    examples = _zero_filled(examples).select("tick_id", "symbol", *TICK_VALUES, "next_price")
-    return split_at_random(examples, "tick_id", seed, like=ticks).drop("length")
+    def _level(self, price: str) -> Column:
+        return limited_score(price, self.deviation_limit, scaled_like="current_price")
 
+    def _fit(self, training: DataFrame) -> RandomForestRegressionModel:
+        step = (self._level("next_price") - self._level("current_price")).alias("label")
+        # The bootstrap draws by position, so the rows must lie the same way in a retried task.
+        placed = training.select("tick_id", "features", step).repartition("tick_id").sortWithinPartitions("tick_id")
+        with cached(placed) as labelled:
+            return RandomForestRegressor(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed).fit(labelled)
 
-def _binned(rows: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Add the symbol's ``scaler``, the price's standard score as ``level``, and the row's cell."""
-    scores = [limited_score(name, _DEVIATION_LIMIT) for name in TICK_VALUES]
-    cell = {name: F.rint(score * _BINS_PER_DEVIATION).cast("tinyint") for name, score in zip(_CELL, scores)}
-    level = limited_score("current_price", _DEVIATION_LIMIT)
-    return lookup(rows, scalers.select("symbol", "scaler"), how="inner").withColumns({"level": level, **cell})
+    def _predict(self, rows: DataFrame, forest: RandomForestRegressionModel | None) -> DataFrame:
+        stepped = forest.transform(rows) if forest else rows.withColumn("prediction", F.lit(0.0))
+        level, scaler = self._level("current_price") + F.col("prediction"), F.col("scaler.current_price")
+        price = finite(scaler["mean"] + level * scaler["scale"])
+        return stepped.withColumn("predicted_price", F.coalesce(price, finite("current_price"), F.lit(0.0)))
 
 
-def _with_features(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("features", array_to_vector(F.array(*_CELL).cast("array<double>")))
+def _or_zero(value: Column | str) -> Column:
+    return F.coalesce(finite(value), F.lit(0.0))
 
 
-def _predict(binned: DataFrame, forest: RandomForestRegressionModel) -> DataFrame:
-    """Walk the trees once per cell, and give each row its cell's step. The number of cells bounds the broadcast."""
-    steps = forest.transform(_with_features(binned.select(*_CELL).distinct())).select(*_CELL, "prediction")
-    price = F.expr("scaler.current_price.mean + (level + prediction) * scaler.current_price.scale")
-    stepped = binned.join(F.broadcast(steps), _CELL, "left")
-    return stepped.withColumn("predicted_price", F.coalesce(finite(price), "current_price"))
+def _examples(ticks: DataFrame, seed: int) -> DataFrame:
+    series = price_series(ticks).measure(length=Length(), next_price=Next("current_price"))
+    examples = series.where((F.col("length") >= MIN_TRAINING_ROWS) & F.col("next_price").isNotNull()).rows
+    examples = examples.withColumns({name: _or_zero(name) for name in TICK_VALUES}).select(*TICK_COLUMNS, "next_price")
+    return split_at_random(examples, "tick_id", seed, like=ticks).drop("length")
 
 
-def _scores(forecasts: DataFrame) -> DataFrame:
-    sides = {"train": ~F.col("is_test"), "test": F.col("is_test")}
-    metrics = (
-        metric.alias(f"{side}_{name}")
-        for side, member in sides.items()
-        for name, metric in error_metrics(F.when(member, F.col("next_price")), F.col("predicted_price")).items()
-    )
-    return forecasts.groupBy("symbol").agg(F.count("*").alias("samples"), *metrics)
+def _with_features(rows: DataFrame, scalers: DataFrame) -> DataFrame:
+    """Add the symbol's ``scaler``, and the standard scores of the five values as ``features``."""
+    filled = {f"_{name}": _or_zero(name) for name in TICK_VALUES}
+    scores = F.array(*(_or_zero(scaled(f"_{name}", scaled_like=name)) for name in TICK_VALUES))
+    rows = lookup(rows, scalers.select("symbol", "scaler"), how="inner").withColumns(filled)
+    return rows.withColumn("features", array_to_vector(scores)).drop(*filled)

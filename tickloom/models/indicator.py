@@ -1,12 +1,12 @@
 """The indicator model: each symbol's next price from its six technical indicators, retrained when it is due."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import MIN_TRAINING_ROWS
+from tickloom.defaults import MIN_TRAINING_ROWS, MOVE_LIMIT_PCT
 from tickloom.functions.numeric import finite, percent_change, percent_of
 from tickloom.jobs.logs import log_runs
-from tickloom.models.next_move import MoveModel, limited_move, move_to_next
+from tickloom.models.next_move import MoveModel
 from tickloom.models.store import ModelStore
 from tickloom.operators.evaluation import train_test_quality
 from tickloom.operators.indicators import INDICATORS, indicator_rows
@@ -18,51 +18,59 @@ from tickloom.operators.splits import TRAIN, split_by_time
 from tickloom.schemas import RUN_METRICS, TICK_ORDER
 from tickloom.session import concurrently, materialize
 
-INDICATOR_MODEL = MoveModel("indicator", INDICATORS)
-
 
 class IndicatorTrainer(ModelStore):
     """Trains, evaluates and saves the indicator model of every symbol with enough complete indicator rows."""
 
+    def __init__(self, spark: SparkSession, folder: str, move_limit_pct: float = MOVE_LIMIT_PCT):
+        super().__init__(spark, folder)
+        self.model = MoveModel("indicator", INDICATORS, move_limit_pct)
+
     def train(self, ticks: DataFrame, force: bool = False) -> DataFrame:
         """Train the symbols without a saved model, or all with ``force``, and return their metrics."""
         return self._train(self.to_train(ticks, force), ticks)
 
     def retrain_due(self, ticks: DataFrame, other_runs: DataFrame, triggers: Triggers = Triggers()) -> DataFrame:
-        """Train the symbols that are due by this trainer's log and ``other_runs``; return triggers and metrics."""
+        """Train the symbols that are due by this trainer's log and ``other_runs``; return triggers and metrics.
+
+        A symbol without a tick since this trainer's last run is left alone, for it would get the same model again.
+        """
         runs = other_runs.unionByName(self.log.read()) if self.log.exists() else other_runs
-        due = materialize(due_now(ticks, runs, triggers).where("due").drop("due"))
+        due = due_now(ticks, runs, triggers).where("due").drop("due")
+        if self.log.exists():
+            due = due.join(due_now(ticks, self.log.read()).where("new_points > 0"), "symbol", "left_semi")
+        due = materialize(due)
         due_ticks = lookup(self.to_train(ticks, force=True), due.select("symbol"), how="left_semi")
         return due.join(self._train(due_ticks, ticks), "symbol")
 
     def _train(self, ticks: DataFrame, all_ticks: DataFrame) -> DataFrame:
         rows = indicator_rows(ticks, keep=["ts", "current_price"])
-        rows = materialize(rows.withColumns({**_relative_indicators(), "move": move_to_next()}))
+        rows = materialize(rows.withColumns({**_relative_indicators(self.model), "move": self.model.target()}))
         examples = split_by_time(Series.of(rows, TICK_ORDER)).where(F.col("length") >= MIN_TRAINING_ROWS)
         examples = examples.transform(materialize)
         saved = self.save(
             examples.rows.where(F.col("part") == TRAIN)
             .groupBy("symbol")
-            .agg(INDICATOR_MODEL.example_moments())
-            .withColumn("model", INDICATOR_MODEL.learn("moments"))
+            .agg(self.model.example_moments())
+            .withColumn("model", self.model.learn("moments"))
             .select("symbol", "model.scaling", "model.weights")
         )
 
         forecasts = examples.transform(lambda rows: lookup(rows, saved, how="inner"))
-        forecasts = forecasts.assign(actual_price=F.col("next_price"), predicted_price=INDICATOR_MODEL.forecast())
+        forecasts = forecasts.assign(actual_price=F.col("next_price"), predicted_price=self.model.forecast())
         metrics = materialize(train_test_quality(forecasts))
         # The triggers count ticks and age from a run's time, so it is logged at the newest tick that it could see.
         runs = metrics.withColumn("ts", newest_time(all_ticks))
         concurrently(
             self.spark,
-            lambda: log_runs(self.log, runs, INDICATOR_MODEL.name, INDICATORS),
+            lambda: log_runs(self.log, runs, self.model.name, INDICATORS),
             lambda: self.report(all_ticks),
         )
         return metrics.select("symbol", "samples", *RUN_METRICS)
 
 
-def _relative_indicators() -> dict[str, Column]:
+def _relative_indicators(model: MoveModel) -> dict[str, Column]:
     """The indicators that are in price units, as percentages of the tick's price."""
     shares = {name: percent_of(name, "current_price") for name in ("price_change", "rolling_std_5min", "macd")}
     gaps = {name: percent_change(name, "current_price") for name in ("volume_weighted_price", "rolling_mean_5min")}
-    return {name: limited_move(F.coalesce(finite(value), F.lit(0.0))) for name, value in (shares | gaps).items()}
+    return {name: model.limited(F.coalesce(finite(value), F.lit(0.0))) for name, value in (shares | gaps).items()}

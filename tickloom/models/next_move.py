@@ -9,15 +9,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.defaults import MOVE_LIMIT_PCT
 from tickloom.functions.numeric import clamp, is_finite, is_positive, percent_change, traded_volume
 from tickloom.models.regression import MOMENTS_TYPE, Moments, lists_of, matrix_of, moments_of
+from tickloom.operators.evaluation import train_test_quality
+from tickloom.operators.joins import lookup
+from tickloom.operators.measures import Length, Next, Position
+from tickloom.operators.series import Series
+from tickloom.operators.splits import TEST, TRAIN, leading_share
 
 SCALING_TYPE = "struct<center: array<double>, scale: array<double>>"
 
-_MOVE_LIMIT_PCT = 5.0
+# The fewest test examples that give an r2 and a direction.
+_MIN_TEST_EXAMPLES = 2
 _RIDGE_ROWS = 50.0
 _LEAST_DEVIATION = 1e-6
 _LEARNED_TYPE = f"moments {MOMENTS_TYPE}, scaling {SCALING_TYPE}, weights array<double>, trial_weights array<double>"
@@ -25,10 +32,41 @@ _LEARNED_TYPE = f"moments {MOMENTS_TYPE}, scaling {SCALING_TYPE}, weights array<
 
 @dataclass(frozen=True)
 class MoveModel:
-    """A kind of next-move model: its ``name`` in the training log, and the columns that are its ``inputs``."""
+    """A kind of next-move model: its ``name`` in the training log, and the columns that are its ``inputs``.
+
+    ``limit_pct`` is the largest move, in percent, that it takes seriously.
+    """
 
     name: str
     inputs: tuple[str, ...]
+    limit_pct: float = MOVE_LIMIT_PCT
+
+    def limited(self, move_pct: Column) -> Column:
+        """A move in percent, within the model's limit."""
+        return clamp(move_pct, -self.limit_pct, self.limit_pct)
+
+    def target(self) -> Column:
+        """The move from a row's ``current_price`` to its ``next_price``."""
+        return self.limited(percent_change("next_price", "current_price"))
+
+    def trial_examples(self, series: Series) -> Series:
+        """Number the rows, and give each but the last its ``next_price``, ``move`` and ``part`` in a trial."""
+        series = series.measure(position=Position(), length=Length(), next_price=Next("current_price"))
+        position, count = F.col("position"), F.col("length") - 1
+        training = F.least(leading_share(count), count - _MIN_TEST_EXAMPLES)
+        return series.assign(part=F.when(position <= training, TRAIN).when(position <= count, TEST), move=self.target())
+
+    def part_moments(self, examples: DataFrame) -> DataFrame:
+        """Per symbol, the moments of each part of its trial examples."""
+        parts = examples.where("part IS NOT NULL").groupBy("symbol", "part").agg(self.example_moments())
+        return parts.groupBy("symbol").pivot("part", [TRAIN, TEST]).agg(F.first("moments"))
+
+    def trial_quality(self, examples: Series, trials: DataFrame) -> DataFrame:
+        """The train and test metrics of the symbols that have ``trial_weights`` in ``trials``."""
+        trials = trials.where("trial_weights IS NOT NULL").select("symbol", "scaling", "trial_weights")
+        tried = examples.where(F.col("part").isNotNull()).transform(lambda rows: lookup(rows, trials, how="inner"))
+        tried = tried.assign(actual_price=F.col("next_price"), predicted_price=self.forecast("trial_weights"))
+        return train_test_quality(tried)
 
     def example_moments(self) -> Column:
         """Aggregate the ``moments`` of rows that have the inputs and their target as ``move``."""
@@ -56,7 +94,7 @@ class MoveModel:
         """The next price, from the ``current_price``, inputs, ``scaling`` and weights in the same row."""
         scores = (f"({name} - scaling.center[{i}]) / scaling.scale[{i}]" for i, name in enumerate(self.inputs))
         move = F.expr(" + ".join(f"{weights}[{i}] * {score}" for i, score in enumerate([*scores, "1"])))
-        return F.col("current_price") * (1 + limited_move(move) / 100)
+        return F.col("current_price") * (1 + self.limited(move) / 100)
 
     def is_well_formed(self) -> Column:
         """Whether a saved model's ``scaling`` and ``weights`` have the right shape and only usable numbers."""
@@ -75,23 +113,13 @@ class MoveModel:
 QUOTE_MODEL = MoveModel("next_move", ("open_gap_pct", "high_gap_pct", "low_gap_pct", "log_volume"))
 
 
-def quote_inputs() -> dict[str, Column]:
-    """The inputs of ``QUOTE_MODEL``, from one tick or bar. Values that are missing or not finite count as zero."""
+def quote_inputs(model: MoveModel) -> dict[str, Column]:
+    """The inputs of a quote model, from one tick or bar. Values that are missing or not finite count as zero."""
     gaps = [
-        F.when(is_positive(name), limited_move(percent_change(name, "current_price"))).otherwise(0.0)
+        F.when(is_positive(name), model.limited(percent_change(name, "current_price"))).otherwise(0.0)
         for name in ("open_price", "high_price", "low_price")
     ]
-    return dict(zip(QUOTE_MODEL.inputs, [*gaps, F.log1p(traded_volume())]))
-
-
-def move_to_next() -> Column:
-    """The target: the percent change from a row's ``current_price`` to its ``next_price``."""
-    return limited_move(percent_change("next_price", "current_price"))
-
-
-def limited_move(move_pct: Column) -> Column:
-    """A move in percent, limited to the size that these models take seriously."""
-    return clamp(move_pct, -_MOVE_LIMIT_PCT, _MOVE_LIMIT_PCT)
+    return dict(zip(model.inputs, [*gaps, F.log1p(traded_volume())]))
 
 
 def _learn(train: Moments, test: Moments, saved: Moments, scaling: pa.Array) -> pa.Array:

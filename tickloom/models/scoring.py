@@ -1,52 +1,64 @@
 """The scoring service: forecast the next price at every tick with its symbol's saved model."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import MIN_TRAINING_ROWS
-from tickloom.models.next_move import QUOTE_MODEL, SCALING_TYPE, move_to_next, quote_inputs
+from tickloom.defaults import MIN_TRAINING_ROWS, MOVE_LIMIT_PCT
+from tickloom.jobs.logs import ServiceLogs
+from tickloom.models.next_move import QUOTE_MODEL, SCALING_TYPE, MoveModel, quote_inputs
 from tickloom.models.store import ModelStore, read_if_sound
 from tickloom.operators.cleaning import priced
+from tickloom.operators.evaluation import next_price_quality
 from tickloom.operators.indicators import price_series
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Length, Next, Position
+from tickloom.operators.series import Series
 from tickloom.operators.signals import with_current_confidence
 from tickloom.operators.splits import leading_share
 from tickloom.session import concurrently, materialize, no_rows
-from tickloom.sources.layouts import by_symbol
 from tickloom.sources.table import Table
 
 _MODEL_SCHEMA = f"symbol string, scaling {SCALING_TYPE}, weights array<double>"
 
 
 class TickScorer(ModelStore):
-    """Keeps a next-move model per symbol, the ``forecasts`` made with them and the symbols that are ``untrained``."""
+    """Keeps a next-move model per symbol, the symbols that are ``untrained``, and ``logs`` that reports can read."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, move_limit_pct: float = MOVE_LIMIT_PCT):
         super().__init__(spark, folder)
-        self.forecasts = Table(spark, f"{folder}/forecasts", by_symbol("ts"))
+        self.model = replace(QUOTE_MODEL, limit_pct=move_limit_pct)
+        self.logs = ServiceLogs(spark, folder)
         self.untrained = Table(spark, f"{folder}/untrained")
         self._no_models = no_rows(spark, _MODEL_SCHEMA)
 
     def train(self, ticks: DataFrame, force: bool = False) -> None:
         """Fit and save a model on the first four fifths of each symbol that has enough ticks and no model yet."""
-        series = price_series(self.to_train(ticks, force))
-        series = series.measure(position=Position(), length=Length(), next_price=Next("current_price"))
-        length = F.col("length")
+        series, length = _numbered(self.to_train(ticks, force)), F.col("length")
         examples = series.where((length >= MIN_TRAINING_ROWS) & (F.col("position") < leading_share(length)))
         self.models.upsert(
-            examples.assign(**quote_inputs(), move=move_to_next())
+            examples.assign(**quote_inputs(self.model), move=self.model.target())
             .rows.groupBy("symbol")
-            .agg(QUOTE_MODEL.example_moments())
-            .withColumn("model", QUOTE_MODEL.learn("moments"))
+            .agg(self.model.example_moments())
+            .withColumn("model", self.model.learn("moments"))
             .select("symbol", "model.scaling", "model.weights")
         )
 
+    def evaluate(self, ticks: DataFrame) -> DataFrame:
+        """Log how the last training's models do on the last fifth of the same ``ticks``, and return the metrics log."""
+        models = self.models.last_upserted().drop("version")
+        held_out = (F.col("position") > leading_share(F.col("length"))) & F.col("next_price").isNotNull()
+        tested = _numbered(ticks).where(held_out).transform(lambda rows: lookup(rows, models, how="inner"))
+        tested = tested.assign(**quote_inputs(self.model)).assign(predicted_price=self.model.forecast())
+        self.logs.add_metrics(materialize(next_price_quality(tested)), f"version {self.models.version}")
+        return self.logs.metrics.read()
+
     def load(self) -> DataFrame | None:
         saved = read_if_sound(self.models, self._no_models.columns)
         if saved is None or saved.dtypes != self._no_models.dtypes:
             return None
-        return saved.where(QUOTE_MODEL.is_well_formed())
+        return saved.where(self.model.is_well_formed())
 
     def usable_models(self) -> DataFrame:
         """The saved models that are sound; none if the table is missing or damaged."""
@@ -57,19 +69,30 @@ class TickScorer(ModelStore):
         ticks, models = priced(ticks), self.usable_models()
         # Stored, the rated models have a known size, so Spark need not shuffle the ticks to find that they are few.
         rated = materialize(with_current_confidence(models, metrics, scale=1.0))
-        scored = score_with(rated, self.forecasts.absent(ticks, ["tick_id"]))
+        log, unscored = self.logs.forecasts, ticks
+        if log.exists():
+            unscored = ticks.join(log.around(ticks).selectExpr("prediction_id AS tick_id"), "tick_id", "left_anti")
+        scored = score_with(self.model, rated, unscored).withColumnRenamed("tick_id", "prediction_id")
         untrained = ticks.groupBy("symbol").agg(F.count("*").alias("ticks")).join(models, "symbol", "left_anti")
-        concurrently(self.spark, lambda: self.forecasts.append(scored), lambda: self.untrained.replace(untrained))
-        return self.forecasts.read()
+        concurrently(
+            self.spark,
+            lambda: log.append(scored.withColumn("made_at", F.current_timestamp())),
+            lambda: self.untrained.replace(untrained),
+        )
+        return log.read().withColumnRenamed("prediction_id", "tick_id").drop("made_at")
+
+
+def _numbered(ticks: DataFrame) -> Series:
+    return price_series(ticks).measure(position=Position(), length=Length(), next_price=Next("current_price"))
 
 
-def score_with(rated_models: DataFrame, ticks: DataFrame) -> DataFrame:
+def score_with(model: MoveModel, rated_models: DataFrame, ticks: DataFrame) -> DataFrame:
     """The forecast for each priced tick whose symbol has a model, with that model's ``confidence``."""
-    return lookup(ticks.withColumns(quote_inputs()), rated_models, how="inner").select(
+    return lookup(ticks.withColumns(quote_inputs(model)), rated_models, how="inner").select(
         "tick_id",
         "symbol",
         "ts",
         F.col("current_price").alias("actual_price"),
-        QUOTE_MODEL.forecast().alias("predicted_price"),
+        model.forecast().alias("predicted_price"),
         "confidence",
     )

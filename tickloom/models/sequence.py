@@ -1,18 +1,18 @@
 """The batch trainer: learn each symbol's next close from sequences of its daily features.
 
-Spark derives the features, splits them by time, fits the scalers, cuts the sequences and evaluates the forecasts.
-Only the descent itself runs in NumPy, on one shard of sequences per task.
+Spark derives the features, splits them by time, fits the scalers, cuts the sequences, adds up their products and
+computes the forecasts. NumPy only descends on one small matrix per symbol.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS, SEQUENCE_LENGTH
+from tickloom.defaults import MIN_TRAINING_ROWS, SEQUENCE_LENGTH
 from tickloom.functions.numeric import clamp, percent_change
 from tickloom.jobs.logs import log_runs
-from tickloom.models.shards import ShardLearner
+from tickloom.models.descent import Descent, linear_value, products_by_part
 from tickloom.models.store import ModelStore
-from tickloom.operators.bars import POOLED_ORDER, pooled
+from tickloom.operators.bars import POOLED_ORDER
 from tickloom.operators.evaluation import train_test_quality
 from tickloom.operators.features import MODEL_FEATURES, bar_samples
 from tickloom.operators.joins import lookup
@@ -21,38 +21,36 @@ from tickloom.operators.measures import Recent
 from tickloom.operators.scaling import fit_scalers, limited_score
 from tickloom.operators.sequences import position_in_part, with_inputs
 from tickloom.operators.series import Series
-from tickloom.operators.splits import TEST, TRAIN, VALIDATION, leading_share, numbered, three_way_part, two_way_part
+from tickloom.operators.splits import TEST, TRAIN, VALIDATION, leading_share, split_by_time
 from tickloom.schemas import BAR_ORDER
-from tickloom.session import materialize, no_rows
+from tickloom.session import materialize
 from tickloom.sources.table import Batch, Table
 
-SHARD_SEQUENCES = 2_048
-
-# Limits that keep a zero price or a spike from dominating: on standard scores, and on the move to be learned.
-_SCORE_LIMIT = 5.0
-_MOVE_LIMIT_PCT = 10.0
-_FORECAST = ("symbol", "part", "actual_price", "predicted_price")
+MODEL_TYPE = "sequence"
 
 
 class SequenceTrainer(ModelStore):
-    """Trains and updates one network per symbol, and keeps the ``forecasts`` of the last run.
+    """Trains and updates one linear model per symbol, and keeps the ``forecasts`` of the last run.
 
-    The network learns the percent move from the sequence's last close, so it stays right when prices leave the
-    range that it was trained on.
+    The model learns the percent move from the sequence's last close, so it stays right when prices leave the range
+    that it was trained on. So that a zero price or a spike cannot dominate, standard scores are limited to
+    ``score_limit`` and the move to be learned to ``move_limit_pct``.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        learner: ShardLearner = ShardLearner(),
+        descent: Descent = Descent(),
         length: int = SEQUENCE_LENGTH,
-        shard_sequences: int = SHARD_SEQUENCES,
+        score_limit: float = 5.0,
+        move_limit_pct: float = 10.0,
     ):
-        super().__init__(spark, f"{folder}/{learner.network.name}_of_{length}")
-        self.learner = learner
+        super().__init__(spark, f"{folder}/{MODEL_TYPE}_of_{length}")
+        self.descent = descent
         self.length = length
-        self.shard_sequences = shard_sequences
+        self.score_limit = score_limit
+        self.move_limit_pct = move_limit_pct
         self.forecasts = Table(spark, f"{self.folder}/forecasts")
 
     def train(self, bars: DataFrame, force: bool = False) -> DataFrame:
@@ -62,100 +60,68 @@ class SequenceTrainer(ModelStore):
         """
         position, length, is_test = F.col("position"), F.col("length"), F.col("part") == TEST
         samples = _stored(bar_samples(self.to_train(bars, force)).where(F.col("bars") >= MIN_TRAINING_ROWS))
-        samples = samples.assign(part=two_way_part(position, length))
-        scalers = materialize(fit_scalers(samples.rows.where(~is_test), MODEL_FEATURES))
+        untrained = dict.fromkeys(("weights", "products"), F.lit(None).cast("array<double>"))
+        starts = materialize(fit_scalers(samples.rows.where(~is_test), MODEL_FEATURES).withColumns(untrained))
         is_train = position - self.length <= leading_share(leading_share(length) - self.length)
-        sequences = self._sequences(
-            samples,
-            scalers,
-            keep=position_in_part() > self.length,
-            part=F.when(is_test, TEST).when(is_train, TRAIN).otherwise(VALIDATION),
-        )
-        untrained = no_rows(self.spark, "symbol string, weights array<float>")
-        self._learn(bars, sequences, scalers.withColumn("learned_updates", F.lit(0).cast("bigint")), untrained)
-        return self.forecasts.read().select("bar_id", *_FORECAST)
-
-    def update(
-        self, history: DataFrame, updates: DataFrame, min_new_rows: int = MIN_NEW_ROWS, batch: Batch | None = None
-    ) -> DataFrame:
-        """Train on from the saved weights, with the saved scaler, and return a forecast per sequence.
-
-        ``updates`` are all bars delivered since the history ends. A model knows how many of them it has learned,
-        and is updated once there are ``min_new_rows`` more, so a rerun repeats nothing. Sequences are built over
-        history and deliveries together and split afterwards.
+        sequences = self._sequences(samples, starts).where(position_in_part() > self.length)
+        part = F.when(is_test, TEST).when(is_train, TRAIN).otherwise(VALIDATION)
+        self._learn(bars, sequences.assign(part=part), starts, learn_held_out=False)
+        return self.forecasts.read().select("bar_id", "symbol", "part", "actual_price", "predicted_price")
+
+    def update(self, bars: DataFrame, batch: Batch | None = None) -> None:
+        """Learn every sequence that ends in one of the pooled ``bars`` that ``is_waiting``; the others are its context.
+
+        A saved model goes on from its weights with its scaler, and remembers its earlier examples by their products.
+        Other symbols get a first model. The new sequences are split by time and the update is tried without the last
+        ones, which gives the ``forecasts`` and the log entry. Then those are learned too.
         """
-        delivered = F.col("delivered")
-        due = (
-            self.models.read()
-            .join(updates.groupBy("symbol").agg(F.count("*").alias("delivered")), "symbol")
-            .where(delivered - F.col("learned_updates") >= min_new_rows)
-            .withColumn("learned_updates", delivered)
-        )
-        scalers = materialize(due.select("symbol", "scaler", "learned_updates"))
-        bars = lookup(pooled(history, updates), scalers.select("symbol"), how="left_semi")
-        number, count = F.col("position") - self.length, F.col("length") - self.length
-        sequences = self._sequences(
-            _stored(bar_samples(bars, POOLED_ORDER)),
-            scalers,
-            keep=(number > 0) & (count >= min_new_rows),
-            part=three_way_part(number, count),
-        )
-        self._learn(updates, sequences, scalers, due, batch)
-        return self.forecasts.read().select("is_update", "bar_id", *_FORECAST)
+        samples = _stored(bar_samples(bars, POOLED_ORDER), "is_waiting")
+        saved = self.models.read().drop("epochs", "version")
+        unknown = lookup(samples.rows.where(F.col("part") != TEST), saved.select("symbol"), how="left_anti")
+        known = saved.join(bars.select("symbol").distinct(), "symbol", "left_semi")
+        starts = materialize(known.unionByName(fit_scalers(unknown, MODEL_FEATURES), allowMissingColumns=True))
+        sequences = self._sequences(samples, starts).where(F.col("is_waiting") & (F.col("position") > self.length))
+        self._learn(bars, split_by_time(sequences, validation=True), starts, learn_held_out=True, batch=batch)
 
     def forecast_next(self, bars: DataFrame) -> DataFrame:
         """Each saved model's forecast of the close that follows its symbol's last complete bars."""
         models = self.models.read()
         recent = last_rows(bar_samples(bars).rows, self.length, BAR_ORDER)
-        step = F.struct("recency", "current_price", F.array(*_scores()).alias("scores"))
+        step = F.struct("recency", "current_price", F.array(*self._scores()).alias("scores"))
         sequences = (
             lookup(recent, models.select("symbol", "scaler"), how="inner")
             .groupBy("symbol")
             .agg(F.max("ts").alias("last_ts"), F.sort_array(F.collect_list(step)).alias("steps"))
             .where(F.size("steps") == self.length)
-            .select(
-                "symbol",
-                F.lit(0).alias("shard"),
-                F.unix_micros("last_ts").alias("last_micros"),
-                _last_usable(F.col("steps.current_price")).alias("last_price"),
-                F.flatten(F.reverse("steps.scores")).alias("inputs"),
-            )
-        )
-        return self._forecast(materialize(sequences), models).select(
-            "symbol", F.timestamp_micros("last_micros").alias("last_ts"), "last_price", "predicted_price"
+            .withColumn("last_price", _last_usable(F.col("steps.current_price")))
+            .withColumn("inputs", F.flatten(F.reverse("steps.scores")))
         )
+        return _forecast(sequences, models, "weights").select("symbol", "last_ts", "last_price", "predicted_price")
+
+    def _scores(self) -> list[Column]:
+        return [limited_score(name, self.score_limit).cast("float") for name in MODEL_FEATURES]
 
-    def _sequences(self, samples: Series, scalers: DataFrame, keep: Column, part: Column) -> Series:
-        """Store the standardised sequences that end before the samples that meet ``keep``."""
+    def _sequences(self, samples: Series, scalers: DataFrame) -> Series:
+        """Each sample with the standardised ``inputs`` before it, their ``last_price`` and its ``move`` from that."""
         samples = samples.transform(lambda rows: lookup(rows, scalers.select("symbol", "scaler"), how="inner"))
-        samples = with_inputs(samples, self.length, _scores(), closes=Recent("current_price", self.length + 1))
-        sequences = samples.where(keep).assign(
-            last_price=_last_usable(F.slice("closes", 2, self.length)),
-            shards=F.ceil(F.col("length") / self.shard_sequences),
-        )
-        move = clamp(percent_change("current_price", "last_price"), -_MOVE_LIMIT_PCT, _MOVE_LIMIT_PCT)
-        columns = [
-            *sequences.segment_key,
-            *(name for name in sequences.order if name != "ts"),
-            "position",
-            "length",
-            "shards",
-            (F.col("position") % F.col("shards")).alias("shard"),
-            part.alias("part"),
-            F.flatten("inputs").alias("inputs"),
-            F.coalesce(move, F.lit(0.0)).cast("float").alias("move"),
-            "last_price",
-            F.col("current_price").alias("actual_price"),
-        ]
-        return sequences.transform(lambda rows: materialize(rows.select(*columns))).ordered_by("position")
+        samples = with_inputs(samples, self.length, self._scores(), closes=Recent("current_price", self.length + 1))
+        samples = samples.assign(last_price=_last_usable(F.slice("closes", 2, self.length)), inputs=F.flatten("inputs"))
+        move = clamp(percent_change("current_price", "last_price"), -self.move_limit_pct, self.move_limit_pct)
+        return samples.assign(move=F.coalesce(move, F.lit(0.0)), actual_price=F.col("current_price"))
 
     def _learn(
-        self, bars: DataFrame, sequences: Series, scalers: DataFrame, start: DataFrame, batch: Batch | None = None
+        self, bars: DataFrame, sequences: Series, starts: DataFrame, learn_held_out: bool, batch: Batch | None = None
     ) -> None:
         """Fit, forecast and log the run. The models are saved last, so a run that stops early is done again."""
-        fitted = self.learner.fit(sequences.rows, start)
+        columns = [*sequences.segment_key, *sequences.order, "length", "part", "last_price", "actual_price"]
+        sequences = sequences.transform(lambda rows: materialize(rows.select(*columns, "inputs", "move")))
+        inputs = self.length * len(MODEL_FEATURES)
+        symbols = products_by_part(sequences.rows, inputs).join(starts, "symbol")
+        learnable = symbols.where(F.col(TRAIN).isNotNull() | F.col("weights").isNotNull())
+        fit = self.descent.fit(inputs, learn_held_out).alias("fit")
+        fitted = materialize(learnable.select("symbol", "scaler", fit).select("symbol", "scaler", "fit.*"))
         models = fitted.where("epochs IS NOT NULL")
-        self.forecasts.replace(self._forecast(sequences.rows, models))
+        self.forecasts.replace(_forecast(sequences.rows, models, "trial_weights").select(*columns, "predicted_price"))
 
         forecasts = self.forecasts.read()
         runs = (
@@ -165,23 +131,20 @@ class SequenceTrainer(ModelStore):
             .join(models.select("symbol", "epochs"), "symbol")
             .withColumn("sequence_length", F.lit(self.length))
         )
-        log_runs(self.log, runs, self.learner.network.name, MODEL_FEATURES, batch)
-        self.save(models.join(scalers, "symbol"))
+        log_runs(self.log, runs, MODEL_TYPE, MODEL_FEATURES, batch)
+        self.models.upsert(models.drop("trial_weights"), batch)
         self.report(bars, failed=fitted.where("epochs IS NULL"))
 
-    def _forecast(self, sequences: DataFrame, models: DataFrame) -> DataFrame:
-        moves = self.learner.predict(sequences, models)
-        return moves.withColumn("predicted_price", F.col("last_price") * (1 + F.col("predicted_move") / 100))
-
 
-def _stored(samples: Series) -> Series:
-    """Number the samples, and compute them once for the several passes over them."""
-    columns = [*samples.segment_key, *samples.order, *MODEL_FEATURES, "current_price", "position", "length"]
-    return numbered(samples).transform(lambda rows: materialize(rows.select(*columns)))
+def _stored(samples: Series, *keep: str) -> Series:
+    """Number the samples and set the test part aside, once for the several passes over them."""
+    columns = [*samples.segment_key, *samples.order, *MODEL_FEATURES, "current_price", "position", "length", "part"]
+    return split_by_time(samples).transform(lambda rows: materialize(rows.select(*columns, *keep)))
 
 
-def _scores() -> list[Column]:
-    return [limited_score(name, _SCORE_LIMIT).cast("float") for name in MODEL_FEATURES]
+def _forecast(sequences: DataFrame, models: DataFrame, weights: str) -> DataFrame:
+    price = F.col("last_price") * (1 + linear_value("inputs", weights) / 100)
+    return lookup(sequences, models.select("symbol", weights)).withColumn("predicted_price", price)
 
 
 def _last_usable(closes: Column) -> Column:

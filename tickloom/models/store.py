@@ -16,7 +16,7 @@ _log = logging.getLogger(__name__)
 
 
 class ModelStore:
-    """``models`` holds each symbol's current model; ``models.read(version)`` gives them as they once were."""
+    """``models`` holds each symbol's current model, with the ``version`` of the table that brought it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

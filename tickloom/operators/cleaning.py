@@ -2,13 +2,13 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import all_of
 from tickloom.functions.numeric import finite, is_finite, is_positive
 from tickloom.operators.latest import earliest_row
-from tickloom.schemas import BAR_PRICES, BAR_VALUES, SHORT_NAMES
+from tickloom.schemas import BAR_PRICES
 
 
 class MissingColumnsError(ValueError):
@@ -23,23 +23,6 @@ def require_columns(present: Iterable[str], required: Iterable[str]) -> None:
         raise MissingColumnsError(f"Missing required columns: {', '.join(missing)}")
 
 
-def normalize_prices(rows: DataFrame, fill_missing: float | None = None) -> DataFrame:
-    """Give a frame of any origin the six price and volume columns, as doubles under their full names.
-
-    Values that are no finite numbers become null; a column that is absent under both names ``fill_missing``.
-    Normalised frames can be united whichever spelling they had.
-    """
-
-    def value(column: str) -> Column:
-        for name in (column, SHORT_NAMES.get(column)):
-            if name in rows.columns:
-                return finite(F.col(name).try_cast("double"))
-        return F.lit(fill_missing).cast("double")
-
-    others = [name for name in rows.columns if name not in (*BAR_VALUES, *SHORT_NAMES.values())]
-    return rows.select(*others, *(value(column).alias(column) for column in BAR_VALUES))
-
-
 def finite_numbers(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinity into null in every double column."""
     return rows.withColumns({name: finite(name) for name, kind in rows.dtypes if kind == "double"})

@@ -23,7 +23,7 @@ def error_metrics(actual: Column, predicted: Column) -> dict[str, Column]:
     return {"mse": mse, "r2": F.when(F.count(actual) > 1, r_squared(mse, variance))}
 
 
-def forecast_quality(forecasts: Series) -> DataFrame:
+def forecast_quality(forecasts: Series, *further: Column) -> DataFrame:
     """One row per series of ``actual_price`` and ``predicted_price``, with its ``predictions`` and the metrics.
 
     Direction accuracy is the share of successive pairs in which both prices change with the same sign.
@@ -35,9 +35,16 @@ def forecast_quality(forecasts: Series) -> DataFrame:
         F.count("*").alias("predictions"),
         *(metric.alias(name) for name, metric in error_metrics(actual, predicted).items()),
         F.avg(agrees.cast("double")).alias("direction_accuracy"),
+        *further,
     )
 
 
+def next_price_quality(tested: Series) -> DataFrame:
+    """How well held-out ticks' ``predicted_price`` met their ``next_price``, in the columns of the metrics log."""
+    quality = forecast_quality(tested.assign(actual_price=F.col("next_price")), F.max("ts").alias("ts"))
+    return quality.withColumnsRenamed({"predictions": "samples", "direction_accuracy": "prediction_accuracy"})
+
+
 def train_test_quality(forecasts: Series) -> DataFrame:
     """One row per symbol with its ``samples`` and the metrics of its test ``part`` beside those of the rest."""
     sides = forecasts.assign(is_test=F.col("part") == TEST).keyed_by("symbol", "is_test")

@@ -107,27 +107,28 @@ def chart_ticks(ticks: DataFrame, hours: int = 24, fallback_ticks: int = 30) ->
     )
 
 
+def day_figures() -> list[Column]:
+    """A quote's change from the previous close, and its distance from the day's high and low."""
+    price, high = F.col("current_price"), F.col("high_price")
+    return [
+        (price - F.col("prev_close_price")).alias("daily_change"),
+        percent_change(price, "prev_close_price").alias("daily_change_pct"),
+        percent_of(high - price, high).alias("pct_from_high"),
+        percent_change(price, "low_price").alias("pct_from_low"),
+    ]
+
+
 def statistics_panel(bars: DataFrame) -> DataFrame:
     """Per symbol, its last bar with the day's change and the distance from the day's high and low."""
-    price, high, low = F.col("current_price"), F.col("high_price"), F.col("low_price")
+    price = F.col("current_price")
     last = latest_row(
         finite_numbers(bars.drop("volume")),
         BAR_ORDER,
         data_points=F.count("*"),
         not_changing=(F.count(price) > 1) & (F.min(price) == F.max(price)),
     )
-    return last.select(
-        "symbol",
-        "data_points",
-        F.col("ts").alias("last_ts"),
-        price,
-        *BAR_INPUTS,
-        (price - F.col("prev_close_price")).alias("daily_change"),
-        percent_change(price, "prev_close_price").alias("daily_change_pct"),
-        percent_of(high - price, high).alias("pct_from_high"),
-        percent_change(price, low).alias("pct_from_low"),
-        "not_changing",
-    )
+    last_ts = F.col("ts").alias("last_ts")
+    return last.select("symbol", "data_points", last_ts, price, *BAR_INPUTS, *day_figures(), "not_changing")
 
 
 def current_volatility(bars: DataFrame) -> DataFrame:

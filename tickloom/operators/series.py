@@ -20,18 +20,22 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.operators.segments import SEGMENT, Cuts, find_cuts
+from tickloom.session import materialize
 
 # Where a row stands in its segment. Summaries may read the first of these columns, and combinations the others.
 ROW_FROM_END = "_row_from_end"
 ROW = "_row"
 ENDS_SEGMENT = "_ends_segment"
 
+# The reach of a measure whose summary needs every row numbered.
+ALL_ROWS = 2**31 - 1
+
 
 class Measure(ABC):
     """A value for each row that depends on other rows of its series."""
 
     reach: int | None = None
-    """How many of a segment's last rows its summary reads, numbered by ``ROW_FROM_END``; None for all rows."""
+    """How many of a segment's last rows its summary reads, numbered by ``ROW_FROM_END``; None for all, unnumbered."""
 
     @abstractmethod
     def local(self, window: WindowSpec) -> Column:
@@ -109,10 +113,6 @@ class Series:
         """Regroup without a new shuffle. ``key`` must hold the columns that the series was made with."""
         return replace(self, key=key)
 
-    def ordered_by(self, *order: str) -> Series:
-        """Name other columns that put the rows in the same order, such as their position."""
-        return replace(self, order=order)
-
     def transform(self, change: Callable[[DataFrame], DataFrame]) -> Series:
         """Join or store the rows. ``change`` must keep the key, order and segment columns."""
         return replace(self, rows=change(self.rows), is_shuffled=False)
@@ -150,11 +150,12 @@ class Series:
         """Attach a table with one row per segment to the rows of the series that are cut.
 
         A series with several segments has at most two for each of its cuts, and there are at most ``MAX_CUTS``
-        cuts. That bounds the broadcast on any input.
+        cuts. That bounds the broadcast on any input. The carries are stored, so that the measures which follow do
+        not each compute them again.
         """
         segments = F.count("*").over(Window.partitionBy(*self.key))
         needed = carries.withColumn("_segments", segments).where("_segments > 1").drop("_segments")
-        return rows.join(F.broadcast(needed), list(self.segment_key), "left")
+        return rows.join(F.broadcast(materialize(needed)), list(self.segment_key), "left")
 
     def _shuffled(self) -> DataFrame:
         # Left to itself, Spark would accept rows that a join has gathered by symbol and skip this shuffle.

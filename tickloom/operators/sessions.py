@@ -1,29 +1,31 @@
 """Spells of activity in each symbol's feed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MICROS_PER_MINUTE, micros_between, slot
 
 
-def feed_sessions(ticks: DataFrame, gap_minutes: int) -> DataFrame:
+def feed_sessions(ticks: DataFrame, gap_minutes: int, key: Sequence[str] = ("symbol",)) -> DataFrame:
     """Group each symbol's ticks into sessions that silences of more than ``gap_minutes`` set apart."""
     # Ticks within one slot of the gap's length always share a session, which leaves a symbol one row per slot.
-    slots = ticks.groupBy("symbol", slot("ts", gap_minutes)).agg(
+    slots = ticks.groupBy(*key, slot("ts", gap_minutes)).agg(
         F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("ticks")
     )
-    return merge_sessions(slots, gap_minutes)
+    return merge_sessions(slots, gap_minutes, key)
 
 
-def merge_sessions(sessions: DataFrame, gap_minutes: int) -> DataFrame:
+def merge_sessions(sessions: DataFrame, gap_minutes: int, key: Sequence[str] = ("symbol",)) -> DataFrame:
     """Join the sessions of a symbol that overlap or lie at most ``gap_minutes`` apart."""
-    in_order = Window.partitionBy("symbol").orderBy("session_start")
+    in_order = Window.partitionBy(*key).orderBy("session_start")
     active_until = F.max("session_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     after_silence = micros_between(active_until, "session_start") > gap_minutes * MICROS_PER_MINUTE
     return (
         sessions.withColumn("after_silence", after_silence)
         .withColumn("silences", F.count_if("after_silence").over(in_order))
-        .groupBy("symbol", "silences")
+        .groupBy(*key, "silences")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),

@@ -9,11 +9,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tickloom.operators.series import ROW, ROW_FROM_END, Measure, Series
+from tickloom.operators.series import ALL_ROWS, ROW, ROW_FROM_END, Measure, Series
 
 # An average of span s moves 2 / (s + 1) of the way to each new value. The signal line averages the MACD over span 9.
 AVERAGES = ("ema12", "ema26", "signal")
@@ -34,45 +34,57 @@ def with_macd(series: Series, columns: Sequence[Column | str]) -> DataFrame:
 class StartingAverages(Measure):
     """The averages in the first row of each segment; null in the others.
 
-    A series that continues an earlier one has the averages that it left off with ``saved`` in one row.
+    The recurrence is linear. So the averages after a segment are those before it, faded over its length, plus what
+    each of its prices adds, faded over the rows that follow. That carries them across any cut exactly.
+
+    A series that continues an earlier one has the averages that it left off with ``saved`` in one row, and ``is_new``
+    true in the rows after that one.
     """
 
-    # What lies this far back weighs under 1e-33 in the slowest average, far below the rounding of a double.
-    reach = 1_000
+    reach = ALL_ROWS
 
-    def __init__(self, saved: Column | None = None):
+    def __init__(self, saved: Column | None = None, is_new: Column | None = None):
         self.unknown = F.lit(None).cast(StructType([StructField(name, DoubleType()) for name in AVERAGES]))
         self.saved = self.unknown if saved is None else saved
+        self.is_new = F.lit(True) if is_new is None else is_new
         self.price = F.col("current_price")
 
     def local(self, window: WindowSpec) -> Column:
         return F.coalesce(self.saved, F.when(F.row_number().over(window) == 1, _first_averages(self.price)))
 
     def summary(self, series: Series) -> Column:
-        """The segment's last ticks, oldest first. If they outweigh all earlier ones, one tick stands for them."""
-        tick = F.struct(ROW_FROM_END, _tick(self.price, self.saved).alias("tick"))
-        ticks = F.sort_array(F.collect_list(tick), asc=False)["tick"]
-        return F.when(F.count("*") < self.reach, ticks).otherwise(F.array(_tick(F.lit(0.0), self._replay(ticks))))
+        own = _averages(_FAST * self.price, _SLOW * self.price, _SIGNAL * (_FAST - _SLOW) * self.price)
+        added = _faded(F.coalesce(self.saved, F.when(self.is_new, own)), F.col(ROW_FROM_END) - 1)
+        return F.struct(
+            F.count("*").alias("rows"),
+            F.max_by(self.price, ROW_FROM_END).alias("first_price"),
+            F.bool_or(self.saved.isNotNull()).alias("starts_anew"),
+            _averages(*map(F.sum, added)).alias("added"),
+        )
 
     def carry(self, summary: Column, segments: WindowSpec) -> Column:
-        """The averages before the segment, replayed from the newest tick that has them, or from ``reach`` back."""
-        newest_first = F.reverse(F.flatten(F.collect_list(summary).over(segments.rowsBetween(-self.reach, -1))))
-        needed = F.nullif(F.array_position(newest_first["is_saved"], True), F.lit(0)).cast("int")
-        return self._replay(F.reverse(F.slice(newest_first, 1, F.least(needed, F.lit(self.reach)))))
+        def advance(before: Column, segment: Column) -> Column:
+            left = _faded(F.coalesce(before, _first_averages(segment["first_price"])), segment["rows"])
+            after = _averages(*(value + segment["added"][name] for value, name in zip(left, AVERAGES)))
+            return F.when(segment["starts_anew"], segment["added"]).otherwise(after)
+
+        earlier = F.collect_list(summary).over(segments.rowsBetween(Window.unboundedPreceding, -1))
+        return F.aggregate(earlier, self.unknown, advance)
 
     def combine(self, local: Column, carry: Column) -> Column:
         return F.coalesce(self.saved, F.when(F.col(ROW) == 1, _next_averages(carry, self.price)), local)
 
-    def _replay(self, ticks: Column) -> Column:
-        def step(before: Column, tick: Column) -> Column:
-            price = tick["price"]
-            return F.coalesce(tick["saved"], _next_averages(before, price), _first_averages(price))
 
-        return F.aggregate(ticks, self.unknown, step)
+def _faded(averages: Column, steps: Column) -> list[Column]:
+    """What is left of the averages after ``steps`` prices of zero."""
+    fast, slow, signal = (averages[name] for name in AVERAGES)
+    kept = {weight: F.pow(1 - weight, steps) for weight in (_FAST, _SLOW, _SIGNAL)}
 
+    def into_signal(weight: float) -> Column:
+        return (kept[weight] - kept[_SIGNAL]) * (_SIGNAL * (1 - weight) / (_SIGNAL - weight))
 
-def _tick(price: Column, saved: Column) -> Column:
-    return F.struct(price.alias("price"), saved.alias("saved"), saved.isNotNull().alias("is_saved"))
+    taken_in = fast * into_signal(_FAST) - slow * into_signal(_SLOW)
+    return [fast * kept[_FAST], slow * kept[_SLOW], signal * kept[_SIGNAL] + taken_in]
 
 
 def _averages(*values: Column) -> Column:

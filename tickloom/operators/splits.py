@@ -1,5 +1,7 @@
 """Divide each symbol's rows into parts for training, validation and testing."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,12 @@ def numbered(series: Series) -> Series:
     return series.measure(position=Position(), length=Length())
 
 
+def numbered_after(rows: DataFrame, order: Sequence[str], name: str, last: int = 0) -> DataFrame:
+    """Set the column ``name`` to consecutive numbers after ``last``, over all rows in their ``order``."""
+    series = Series.of(rows.withColumn("_all", F.lit(0)), order, key=["_all"]).measure(_position=Position())
+    return series.rows.withColumn(name, F.col("_position") + last).select(*dict.fromkeys([*rows.columns, name]))
+
+
 def two_way_part(position: Column, length: Column) -> Column:
     """Test for the last fifth of a series, else train."""
     return F.when(position > leading_share(length), TEST).otherwise(TRAIN)

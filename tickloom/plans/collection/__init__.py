@@ -5,13 +5,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.jobs.tick_store import TickBackup, TickStore, expire_ticks, recover_ticks
+from tickloom.jobs.tick_store import TickBackup, expire_ticks, recover_ticks
 from tickloom.operators.cleaning import distinct_ticks, finite_numbers
+from tickloom.schemas import TICK_VALUES
 from tickloom.session import workspace
 from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.sources.messages import encode_ticks, sent_time
 from tickloom.sources.quotes import decode_polls, poll_failures
 from tickloom.sources.table import Table
+from tickloom.sources.tick_store import CONSUMED, POLLED, TickStore
 from tickloom.sources.topic import FolderTopic
 from tickloom.streaming.intake import Collector, TopicConsumer
 
@@ -24,7 +26,8 @@ def collect_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per poll that was answered with a JSON object, stamped with the time of the poll. A failed poll is
     recorded and never stops the others.
     """
-    return Collector(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "quote_polls")).ticks.read()
+    collector = Collector(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "quote_polls"))
+    return collector.ticks.from_source(POLLED, "poll_id")
 
 
 def failed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,13 +62,13 @@ def consume_tick_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     A topic delivers at least once, so the earliest valid message wins and its repeats are dropped, however late they
     come. Messages without a symbol, a real time or a positive price go to a dead-letter table.
     """
-    consumer = TopicConsumer(spark, workspace(spark))
-    return consumer.catch_up(stream_dataset(spark, data_dir, "tick_messages")).cleaned.read()
+    consumer = TopicConsumer(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "tick_messages"))
+    return consumer.ticks.from_source(CONSUMED, "message_id").select("symbol", "ts", "message_id", *TICK_VALUES)
 
 
 def _tick_store(spark: SparkSession, data_dir: str) -> TickStore:
     store = TickStore(spark, workspace(spark))
-    store.append(read_dataset(spark, data_dir, "ticks"))
+    store.start_with(read_dataset(spark, data_dir, "ticks"))
     return store
 
 
@@ -91,6 +94,23 @@ def expire_old_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return finite_numbers(store.read())
 
 
+def maintain_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one store through collection, recovery from the topic and seven-day retention, and return what it holds.
+
+    One row per tick, with its ``source`` (stored, polled or recovered) and the id that it came with. ``tick_id`` is
+    unique across the sources, so every batch and live tick job can read the store.
+    """
+    collector = Collector(spark, workspace(spark))
+    store, dead_letters = collector.ticks, Table(spark, f"{collector.folder}/dead_letters")
+    store.start_with(read_dataset(spark, data_dir, "ticks"))
+    collector.catch_up(stream_dataset(spark, data_dir, "quote_polls"))
+    recover_ticks(store, read_dataset(spark, data_dir, "tick_messages"), dead_letters)
+    by_source = dict(store.read().groupBy("source").count().collect())
+    expired = expire_ticks(store)
+    _log.info("Ticks in %s by source: %s; %d of them expired", store.path, by_source, expired)
+    return finite_numbers(store.read())
+
+
 def dedup_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one tick per symbol and time, flagged where its repeats disagree on the price.
 

@@ -6,8 +6,10 @@ from tickloom.defaults import MOVE_THRESHOLD_PCT, SILENCE_MINUTES
 from tickloom.models.scoring import TickScorer
 from tickloom.session import workspace
 from tickloom.sources.datasets import read_dataset, stream_dataset
+from tickloom.streaming.chain import FeatureChain
 from tickloom.streaming.dashboard import LiveDashboard
-from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts
+from tickloom.streaming.intake import Collector
+from tickloom.streaming.live_series import FeedStatus, LiveFeatures, LiveIndicators, MoveAlerts, StatisticsPanel
 from tickloom.streaming.matching import ForecastMatcher
 from tickloom.streaming.scoring import LiveScorer
 from tickloom.streaming.windows import ActiveSymbols, ClosedBars, FeedSessions, WindowStats
@@ -22,6 +24,25 @@ def stream_tick_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return LiveFeatures(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
 
 
+def polls_to_live_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the polls through the collector, the topic and the cleaned tick store, and return the live features.
+
+    One row per tick with a usable price that is the first of its symbol and time and is not late. Failed polls, invalid
+    messages and late ticks are set aside by the stage that finds them.
+    """
+    chain = FeatureChain(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "quote_polls"))
+    return chain.features.output.read()
+
+
+def stream_statistics_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's whole statistics panel, kept current from the live ticks.
+
+    The previous close is the last price before the UTC day of the last tick, or else the first. Late ticks count among
+    the ``data_points`` and nowhere else. The market's status is that at the newest tick of any symbol.
+    """
+    return StatisticsPanel(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "ticks")).output.read()
+
+
 def stream_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The MACD, signal line and relative strength index of each tick as it arrives.
 
@@ -98,12 +119,14 @@ def stream_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_tick_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """A forecast from the symbol's saved model, and buy, sell or hold advice, for each tick as it arrives.
 
-    The models are first fitted on the stored ticks. Symbols with too few of those get no advice.
+    The models are fitted on the stored ticks, and advise on the later ones that the collector makes of the polls.
+    Symbols with too few stored ticks get no advice.
     """
     scorer = TickScorer(spark, workspace(spark))
     scorer.train(read_dataset(spark, data_dir, "ticks"))
     job = LiveScorer(spark, workspace(spark), scorer, read_dataset(spark, data_dir, "metrics_log"))
-    return job.catch_up(stream_dataset(spark, data_dir, "ticks")).advice.read()
+    collector = Collector(spark, workspace(spark)).catch_up(stream_dataset(spark, data_dir, "quote_polls"))
+    return job.catch_up(collector.ticks.stream()).advice.read()
 
 
 def stream_prediction_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.defaults import SIGNAL_THRESHOLD_PCT
+from tickloom.jobs.forest_advice import ForestAdviser
+from tickloom.models.forest import ForestTrainer
 from tickloom.operators import signals
 from tickloom.session import workspace
 from tickloom.sources.datasets import read_dataset, read_datasets, stream_dataset
@@ -20,6 +22,15 @@ def quotes_to_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return flow.catch_up(stream_dataset(spark, data_dir, "quote_polls")).signals.read()
 
 
+def forest_to_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and reload the forest, score every usable tick, and advise with confidence from its own test.
+
+    A symbol's ``is_latest`` row carries its current advice. The evaluation and the forecasts are logged as a
+    ``metrics_log`` and a ``prediction_log``, on which the recommendation and accuracy reports can run.
+    """
+    return ForestAdviser(ForestTrainer(spark, workspace(spark))).advise(read_dataset(spark, data_dir, "ticks"))
+
+
 def trade_recommendations(
     spark: SparkSession, data_dir: str, base_threshold_pct: float = SIGNAL_THRESHOLD_PCT
 ) -> DataFrame:

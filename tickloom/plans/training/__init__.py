@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.jobs.file_training import FileTrainer
 from tickloom.models import returns, trend
 from tickloom.models.forest import ForestTrainer
 from tickloom.models.indicator import IndicatorTrainer
 from tickloom.models.linear import LinearTrainer
-from tickloom.models.networks import RecurrentNetwork
 from tickloom.models.scoring import TickScorer
 from tickloom.models.sequence import SequenceTrainer
-from tickloom.models.shards import ShardLearner
 from tickloom.operators.cleaning import priced
 from tickloom.operators.monitoring import model_versions
 from tickloom.operators.series import Series
@@ -23,7 +22,7 @@ from tickloom.streaming.sequence_update import SequenceUpdater
 
 
 def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and save a linear network per symbol on five-day sequences, and return its forecasts.
+    """Train, evaluate and save a linear model per symbol on five-day sequences, and return its forecasts.
 
     One row per sequence, with its ``part``. Training stops after 15 epochs without a better validation loss and keeps
     the best weights. Test bars shape neither scaler nor weights.
@@ -31,36 +30,35 @@ def train_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return SequenceTrainer(spark, workspace(spark)).train(read_dataset(spark, data_dir, "daily_bars"))
 
 
-def train_recurrent_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, evaluate and save a two-layer LSTM per symbol on five-day sequences, and return its forecasts.
+def update_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the sequence models on the history, then train them on with the delivered bars and the saved scalers.
 
-    Each layer has 50 units and dropout 0.2, followed by a dense layer of 20. Rows, parts and early stopping are as in
-    :func:`train_sequence_model`.
+    One row per newly learned sequence, with the forecast of the trial that held the last ones out. A symbol needs a
+    model and five delivered bars, or else 30 bars in all, which give it a first model.
     """
-    trainer = SequenceTrainer(spark, workspace(spark), ShardLearner(RecurrentNetwork()))
-    return trainer.train(read_dataset(spark, data_dir, "daily_bars"))
+    history, updates = read_datasets(spark, data_dir, "daily_bars", "bar_updates")
+    return SequenceUpdater(SequenceTrainer(spark, workspace(spark))).start_from(history).update(updates)
 
 
-def update_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the sequence models on the history, then train them on with the delivered bars and the saved scalers.
+def update_models_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update each symbol's saved next-price model with the price files that the ledger lacks, and then mark them.
 
-    One row per sequence of each symbol that has a model and at least five delivered bars, with the updated model's
-    forecast.
+    One row per symbol with price files: its new files and rows, whether it was updated, trained or skipped, and the
+    forecast from its last row before and after. A failed or skipped update leaves the files for the next run.
     """
-    history, updates = read_datasets(spark, data_dir, "daily_bars", "bar_updates")
-    trainer = SequenceTrainer(spark, workspace(spark))
-    trainer.train(history)
-    return trainer.update(history, updates)
+    trainer = FileTrainer(spark, workspace(spark))
+    trainer.ledger.append(read_dataset(spark, data_dir, "processed_files"))
+    return trainer.update(read_dataset(spark, data_dir, "data_files"))
 
 
 def stream_sequence_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the sequence models as bars stream in, and return each version's test error beside the change in it.
 
-    Version 1 is trained on the history. Every further one goes on from the saved weights, once five new bars are
-    waiting.
+    Version 1 is trained once a symbol has 30 bars. Every further one goes on from the saved weights, once five new
+    bars are waiting.
     """
     trainer = SequenceTrainer(spark, workspace(spark))
-    updater = SequenceUpdater(trainer, read_dataset(spark, data_dir, "daily_bars")).train_missing()
+    updater = SequenceUpdater(trainer).start_from(read_dataset(spark, data_dir, "daily_bars"))
     updater.catch_up(stream_dataset(spark, data_dir, "bar_updates"))
     return model_versions(trainer.log.read()).select("symbol", "version", "is_current", "test_mse", "mse_change")
 

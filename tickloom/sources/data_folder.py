@@ -15,23 +15,57 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.session import materialize
+from tickloom.session import materialize, no_rows
 from tickloom.sources.filesystem import FileSystem
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _DATA_LINE_START = re.compile(rb"\n(?!\r?\n|\Z)")
+_HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_(/|$)")
 _MAX_NAME_BYTES = 255
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of a data folder, except those that Spark never lists: empty ones, and hidden ones.
+    """The files of a data folder, empty and hidden ones included.
 
     A file that cannot be read has null content. So has one that is not UTF-8, but it keeps its ``bytes``.
     """
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
-    files = spark.read.load(folder, "binaryFile", **options)
+    files = spark.read.load(folder, "binaryFile", **options).where("length > 0")
     # Reading skips a damaged file, but the listing, which opens nothing, still has it.
-    return _as_files(files.drop("content").join(files.select("path", "content"), "path", "left"), folder)
+    listed = _as_files(files.drop("content").join(files.select("path", "content"), "path", "left"), folder)
+    return listed.where(~F.col("path").rlike(_HIDDEN.pattern)).unionByName(_unlisted_files(spark, folder))
+
+
+def _unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The empty and the hidden files, which Spark's reader passes over. Tasks read the hidden ones through Arrow."""
+    files = FileSystem(spark, folder)
+    found = [entry for entry in files.walk() if not entry[1] or _HIDDEN.search(entry[0])]
+    columns, address = "name string, length bigint, millis bigint", _arrow_address(files)
+
+    @F.arrow_udf("binary")
+    def read(names: pa.Array, lengths: pa.Array) -> pa.Array:
+        def content(name: str) -> bytes | None:
+            storage, root = fs.FileSystem.from_uri(address)
+            try:
+                with storage.open_input_file(f"{root}/{name}") as file:
+                    return file.read()
+            except OSError:
+                return None
+
+        wanted = zip(names.to_pylist(), lengths.to_pylist())
+        return pa.array([content(name) if size else b"" for name, size in wanted], pa.binary())
+
+    binary_files = (spark.createDataFrame(found, columns) if found else no_rows(spark, columns)).select(
+        F.concat(F.lit(f"{files.address.rstrip('/')}/"), "name").alias("path"),
+        F.timestamp_millis("millis").alias("modificationTime"),
+        "length",
+        read("name", "length").alias("content"),
+    )
+    return _as_files(binary_files, folder)
+
+
+def _arrow_address(files: FileSystem) -> str:
+    return quote(files.address.replace("s3a://", "s3://"), safe="/:@")
 
 
 def watch_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -69,7 +103,7 @@ def write_folder(files: DataFrame, folder: str) -> DataFrame:
     target = FileSystem(files.sparkSession, folder)
     if target.count("."):
         raise FileExistsError(f"{folder} is not empty")
-    address = quote(target.address.replace("s3a://", "s3://"), safe="/:@")
+    address = _arrow_address(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, root = fs.FileSystem.from_uri(address)

@@ -5,19 +5,19 @@ from pyspark.sql.types import StructType
 
 from tickloom.operators.cleaning import of_symbol
 from tickloom.schemas import DATASETS
+from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.table import Table
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str, symbol: str | None = None) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, or only the rows of one ``symbol`` in any case.
 
-    A table that a job keeps at ``<data_dir>/<name>`` does as well. So the collector's folder holds the dataset
-    ``ticks``, with the ids of the polls, and a trainer's folder holds a ``training_log``.
+    A table that a job keeps at ``<data_dir>/<name>`` does as well. So the folders of collector and consumer hold
+    the dataset ``ticks``, and a trainer's folder holds its logs.
     """
     table = Table(spark, f"{data_dir}/{name}")
     if table.exists():
-        rows = table.read(symbol=symbol).withColumnsRenamed({"poll_id": "tick_id"} if name == "ticks" else {})
-        return rows.select(*StructType.fromDDL(DATASETS[name]).names)
+        return table.read(symbol=symbol).select(*StructType.fromDDL(DATASETS[name]).names)
     rows = spark.read.schema(DATASETS[name]).parquet(f"{data_dir}/{name}.parquet")
     return rows if symbol is None else of_symbol(rows, symbol)
 
@@ -35,6 +35,14 @@ def stream_folder(spark: SparkSession, folder: str, name: str, **options: str) -
     return spark.readStream.schema(DATASETS[name]).options(**options).parquet(folder)
 
 
-def stream_dataset(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """Stream ``<data_dir>/<name>.parquet``. Written as a pattern, the path may be a single file too."""
+def stream_dataset(
+    spark: SparkSession, data_dir: str, name: str, reader: str | None = None, **options: str
+) -> DataFrame:
+    """Stream what :func:`read_dataset` reads. A missing dataset is an error. ``reader`` is as for ``Table.stream``."""
+    table = Table(spark, f"{data_dir}/{name}")
+    if table.exists():
+        return table.stream(reader, **options).select(*StructType.fromDDL(DATASETS[name]).names)
+    if not FileSystem(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"No dataset {name} in {data_dir}")
+    # Written as a pattern, the path may be a single file too.
     return stream_folder(spark, f"{data_dir}/{{{name}.parquet}}", name, **options)

@@ -1,6 +1,7 @@
 """Listing and small text files on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -47,12 +48,31 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Make a new UTF-8 file appear whole or not at all. An existing file is never replaced."""
-        draft, target = self._path(f"_draft-{uuid.uuid4().hex}"), self._path(path)
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self._fs.mkdirs(target.getParent())
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.rename(draft, path)
+
+    def rename(self, draft: str, path: str) -> None:
+        """Give a finished file or folder its name, which must be free."""
+        target = self._path(path)
+        if not self._fs.exists(target.getParent()):
+            self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._path(draft), target):
             raise FileExistsError(target.toString())
+
+    def remove(self, folder: str) -> None:
+        """Remove a folder that the caller has made."""
+        self._fs.delete(self._path(folder), True)
+
+    def walk(self, folder: str = "") -> Iterator[tuple[str, int, int]]:
+        """The path, size and modification time in milliseconds of every file at any depth."""
+        for entry in self._entries(f"./{folder}"):
+            path = folder + entry.getPath().getName()
+            if entry.isDirectory():
+                yield from self.walk(f"{path}/")
+            else:
+                yield path, entry.getLen(), entry.getModificationTime()

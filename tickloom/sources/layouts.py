@@ -6,11 +6,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.functions.clock import slot
 from tickloom.functions.columns import all_of, as_column
 
 SYMBOL_BUCKETS = 16
 
 _SYMBOL_LEVEL = "symbol_bucket_of_"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -23,17 +25,24 @@ class Layout:
     def __truediv__(self, inner: "Layout") -> "Layout":
         return Layout({**self.folders, **inner.folders}, inner.order)
 
-    def arrange(self, rows: DataFrame, gather: bool = False) -> DataFrame:
-        """Name each row's folder and sort within tasks.
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Name each row's folder and gather the folders' rows, for few and large files, sorted within.
 
-        Nothing is shuffled. Each task writes one file into each of the few folders, so a folder that holds most
-        of the rows is written by all tasks together. ``gather`` adds a shuffle for fewer and larger files, in
-        which Spark still splits such a folder among tasks.
+        Spark still splits a folder that holds much of the data among several tasks.
         """
-        rows = rows.withColumns(dict(self.folders))
-        if gather:
-            rows = rows.hint("rebalance", *map(F.col, self.folders))
-        return rows.sortWithinPartitions(*self.folders, *self.order) if self.folders else rows
+        if not self.folders:
+            return rows
+        placed = rows.withColumns(dict(self.folders)).hint("rebalance", *map(F.col, self.folders))
+        return placed.sortWithinPartitions(*self.folders, *self.order)
+
+    def partition(self) -> Column:
+        """The name of a row's partition: the path of its folder."""
+        values = {name: F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)) for name, value in self.folders.items()}
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), value) for name, value in values.items()))
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions in which ``rows`` fall. The calendar and the number of buckets bound how many there are."""
+        return {name for (name,) in rows.select(self.partition()).distinct().collect()}
 
 
 def symbol_bucket(symbol: Column | str, buckets: int = SYMBOL_BUCKETS) -> Column:
@@ -57,6 +66,11 @@ def may_hold_symbol(levels: Iterable[str], symbol: str) -> Column:
     return all_of([F.lit(True), *tests])
 
 
+def by_hour(ts: Column | str, *order: str) -> Layout:
+    """One folder per hour, for tables whose recent rows are merged with every micro-batch."""
+    return Layout({"stored_hour": slot(ts, 60)}, order)
+
+
 def by_day(day: Column | str, *order: str) -> Layout:
     """One folder per date, so that changes to recent rows leave older folders alone."""
     return Layout({"stored_day": as_column(day)}, order)

@@ -1,66 +1,66 @@
-"""Stored tables whose changes appear whole or not at all.
+"""Folders of Spark files with two additions: a write appears whole or not at all, and a replayed one is skipped.
 
-Plain Parquet folders can be neither overwritten atomically nor appended to exactly once, and the jobs need both. So
-Spark writes every change into a new folder. A small commit file, created last, then lists the folders that make
-up the table. A job that stops midway leaves the previous version readable, and a micro-batch that is replayed
-finds itself in the commit and writes nothing. No file is ever changed or deleted here;
-:meth:`Table.obsolete_folders` tells what may be cleared away. A table takes one writer at a time.
+Spark writes each change into a hidden draft, which one rename publishes as ``write=<number>``. A note in it names
+the partitions that it replaces, if any, and the last micro-batch taken from each query. A table takes one writer at a
+time; a second one fails and changes nothing.
+
+Only folders that the running program wrote itself are ever removed. :meth:`Table.obsolete_folders` tells what earlier
+runs have left to be cleared away.
 """
 
+import hashlib
 import json
 import uuid
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tickloom.operators.cleaning import of_symbol
 from tickloom.operators.joins import lookup
 from tickloom.operators.latest import latest_row
-from tickloom.session import no_rows
+from tickloom.session import cached, no_rows
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.layouts import Layout, may_hold_symbol
 
-_COMMITS = "_commits"
-_WRITE = "write"
-_COMPACTED = "compacted-"
+_NOTE, _DRAFT = "_note.json", "_draft-"
+_ADDED, _REWRITTEN = "added", "rewritten"
 
 
-@dataclass(frozen=True)
-class Batch:
-    """One micro-batch of one streaming query."""
+class Batch(NamedTuple):
+    """One micro-batch of one streaming query, or another step of a sequence whose numbers rise."""
 
     query_id: str
     number: int
 
 
-@dataclass(frozen=True)
-class _Commit:
-    """One version of a table: the folders that hold its rows, and the last micro-batch taken from each query."""
+class _Folder(NamedTuple):
+    write: int
+    kind: str
+    partition: str
 
-    version: int = 0
-    schema: dict | None = None
-    levels: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    batches: dict[str, int] = field(default_factory=dict)
-    takes_upserts: bool = False
+    def __str__(self) -> str:
+        return f"write={self.write}/kind={self.kind}/{self.partition}".rstrip("/")
 
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.batches.get(batch.query_id, -1) >= batch.number
 
+@dataclass(frozen=True)
+class _Note:
+    """What a write says about itself. If ``replaces`` is None, it replaces all that came before."""
 
-def _commit_file(version: int) -> str:
-    return f"{_COMMITS}/{version:012}.json"
+    draft: str = ""
+    schema: dict | None = None
+    levels: list[str] = field(default_factory=list)
+    kind: str = _REWRITTEN
+    partitions: list[str] = field(default_factory=list)
+    replaces: list[str] | None = None
+    reached: dict[str, int] = field(default_factory=dict)
 
 
-def _crowded(folders: Sequence[str], min_writes: int) -> list[str]:
-    """The folders of the partitions that occur in at least ``min_writes`` writes."""
-    partitions = [folder.partition("/")[2] for folder in folders]
-    writes = Counter(partitions)
-    return [folder for folder, partition in zip(folders, partitions) if writes[partition] >= min_writes]
+_written_in_this_run: defaultdict[str, set[_Folder]] = defaultdict(set)
 
 
 class Table:
@@ -68,57 +68,76 @@ class Table:
 
     file_format = "parquet"
     options: Mapping[str, str] = {}
-    takes_upserts = False
-
-    max_pending: int | None = 64
-    """How many small writes a stream may leave in a partition before it is compacted; None for any number."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.layout = layout or Layout()
         self._files = FileSystem(spark, self.path)
+        self._notes = {0: _Note()}
         self._last_seen = 0
 
     @property
     def version(self) -> int:
-        """The number of commits so far. They are numbered without gaps, so no listing is needed to find the last."""
+        """The number of writes so far. They are numbered without gaps, so no listing is needed to find the last."""
         version, step = self._last_seen, 1
         while step:
-            found = self._files.exists(_commit_file(version + step))
+            found = self._files.exists(f"write={version + step}")
             version, step = (version + step, step * 2) if found else (version, step // 2)
         self._last_seen = version
         return version
 
     def exists(self) -> bool:
-        """Whether anything, even zero rows, has been committed."""
-        return self._commit().schema is not None
+        """Whether anything, even zero rows, has been published."""
+        return self._note(self.version).schema is not None
 
-    def has(self, batch: Batch) -> bool:
-        """Whether this micro-batch has been committed."""
-        return self._commit().has(batch)
+    def reached(self, query_id: str) -> int | None:
+        """The number of the last batch that was taken from a query."""
+        return self._note(self.version).reached.get(query_id)
 
-    def read(
-        self, version: int | None = None, partitions: Collection[object] | None = None, symbol: str | None = None
-    ) -> DataFrame:
-        """The rows of the current or an earlier version. Later commits do not affect the result.
+    def has(self, batch: Batch | None) -> bool:
+        """Whether this batch has been taken."""
+        return batch is not None and (last := self.reached(batch.query_id)) is not None and last >= batch.number
+
+    def read(self, partitions: Collection[str] | None = None, symbol: str | None = None) -> DataFrame:
+        """The current rows: all, or those in some ``partitions`` of the layout, or those of a ``symbol``."""
+        version = self.version
+        schema, levels = self._schema(version), ["write", "kind", *self._note(version).levels]
+        folders = [one for one in self._live(version) if partitions is None or one.partition in partitions]
+        if not folders:
+            return no_rows(self.spark, schema)
+        for level in levels:
+            schema.add(level, StringType())
+        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
+        rows = reader.load([f"{self.path}/{folder}" for folder in folders], self.file_format)
+        if symbol is not None:
+            rows = of_symbol(rows.where(may_hold_symbol(levels, symbol)), symbol)
+        return rows.drop(*levels)
 
-        ``partitions`` narrows the read to those values of the layout's outermost folder level, and ``symbol`` to
-        the rows of that symbol in any case.
+    def stream(self, reader: str | None = None, **options: str) -> DataFrame:
+        """Stream the rows that the table holds now, and then those that are appended. Rewritten rows do not come again.
+
+        A job that may be restarted gives its folder as ``reader``, where the point of its first start is kept.
+        ``options`` go to Spark's file source.
         """
-        commit = self._commit(version)
-        folders = commit.folders
-        if partitions is not None:
-            wanted = {f"{commit.levels[0]}={value}" for value in partitions}
-            folders = [folder for folder in folders if folder.split("/")[1] in wanted]
-        rows = self._rows(commit, folders, symbol)
-        return rows if symbol is None else of_symbol(rows, symbol)
-
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, creating the table if it is missing."""
-        if batch and self.max_pending and not self.has(batch):
-            self.compact(self.max_pending)
-        self._change(self._commit(), rows, batch)
+        start = self.version
+        schema = self._schema(start)
+        if reader:
+            files, name = FileSystem(self.spark, reader), hashlib.sha256(self._files.address.encode()).hexdigest()
+            if not files.exists(f"starts/{name}"):
+                files.create_text(f"starts/{name}", str(start))
+            start = int(files.read_text(f"starts/{name}"))
+        source = self.spark.readStream.schema(schema).options(recursiveFileLookup=True, **self.options, **options)
+        folder, write, kind = (
+            F.regexp_extract("_metadata.file_path", r".*/(write=(\d+)/kind=(\w+).*)/", group) for group in (1, 2, 3)
+        )
+        held_at_start = ~folder.isin(list(map(str, self._superseded(start))))
+        wanted = F.when(write.cast("bigint") <= start, held_at_start).otherwise(kind == _ADDED)
+        return source.load(self.path, self.file_format).where(wanted).select(*schema.names)
+
+    def append(self, rows: DataFrame, *batches: Batch | None) -> None:
+        """Add rows, creating the table if it is missing, unless one of the ``batches`` has been taken."""
+        self._write(rows, _ADDED, [], batches)
 
     def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key the table does not hold yet."""
@@ -130,174 +149,119 @@ class Table:
             return rows
         return lookup(rows, self.read().select(*key).distinct(), key, "left_anti")
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make ``rows`` the whole content. They may have another schema than the table had."""
-        commit = self._commit()
-        self._change(commit, rows, batch, dropped=commit.folders)
-
-    def delete(self, condition: Column) -> int:
-        """Take out the rows that meet ``condition`` and count them. Only folders that hold any are rewritten."""
-        commit = self._commit()
-        levels = [_WRITE, *commit.levels]
-        per_folder = self._scan(commit, commit.folders).where(condition).groupBy(*levels).count()
-        counts = {
-            "/".join(f"{level}={row[level]}" for level in levels): row["count"] for row in per_folder.collect()
-        }
-        if counts:
-            kept = self._scan(commit, list(counts)).where(~condition | condition.isNull()).drop(_WRITE)
-            self._write(commit, kept, commit.levels, batch=None, dropped=counts)
-        return sum(counts.values())
-
-    def compact(self, min_writes: int = 2) -> None:
-        """Rewrite into few large files the partitions in which at least ``min_writes`` writes have gathered."""
-        commit = self._commit()
-        crowded = _crowded(self._uncompacted(commit.folders), min_writes)
-        if crowded:
-            placed = self.layout.arrange(self._rows(commit, crowded), gather=True)
-            self._write(commit, placed, list(self.layout.folders), batch=None, dropped=crowded, prefix=_COMPACTED)
+    def replace(self, rows: DataFrame, *batches: Batch | None, partitions: Collection[str] | None = None) -> None:
+        """Make ``rows`` the content of some ``partitions``, or the whole content, which may have another schema.
+
+        What they replace stays on disk until the next replacement, so that a reader who has just begun can finish.
+        """
+        self._release(lambda folder: folder.kind == _REWRITTEN)
+        self._write(rows, _REWRITTEN, None if partitions is None else sorted(partitions), batches)
 
     def reset(self) -> None:
-        """Make the table count as missing, however damaged its files or its last commit are."""
-        self._publish(_Commit(self.version + 1))
+        """Make the table count as missing, however damaged its files or its last note are."""
+        self._publish(self.version + 1, _Note(f"{_DRAFT}{uuid.uuid4().hex}"))
+
+    def release(self, partitions: Collection[str]) -> None:
+        """Remove at once the replaced folders of some partitions, as far as this run wrote them."""
+        self._release(lambda folder: folder.partition in partitions)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders of earlier versions and abandoned writes, safe to remove once no job reads or writes them."""
-        commit = self._commit()
-        live = set(commit.folders)
-        live_writes = {folder.partition("/")[0] for folder in live}
-        obsolete = []
-        for write in self._subfolders(".", _WRITE):
-            parts = self._leaves(write, commit.levels) if write in live_writes else [write]
-            obsolete += [f"{self.path}/{part}" for part in parts if part not in live]
-        return obsolete
-
-    def _commit(self, version: int | None = None) -> _Commit:
-        version = self.version if version is None else version
-        if not version:
-            return _Commit()
-        return _Commit(**json.loads(self._files.read_text(_commit_file(version))))
-
-    def _uncompacted(self, folders: Sequence[str]) -> Sequence[str]:
-        """The folders that a compaction may take. Appended rows are rewritten once at most."""
-        return [folder for folder in folders if not folder.startswith(f"{_WRITE}={_COMPACTED}")]
-
-    def _scan(self, commit: _Commit, folders: Sequence[str]) -> DataFrame:
-        """The rows in ``folders``, with one more column for each folder level."""
-        if commit.schema is None:
-            raise FileNotFoundError(f"No table at {self.path}")
-        if commit.takes_upserts and not self.takes_upserts and _crowded(folders, 2):
-            raise ValueError(f"{self.path} has upserts to merge; open it through the job that keeps it")
-        schema = StructType.fromJson(commit.schema)
-        for level in (_WRITE, *commit.levels):
-            schema.add(level, StringType())
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).options(basePath=self.path, **self.options)
-        return reader.load([f"{self.path}/{folder}" for folder in folders], self.file_format)
+        """Replaced folders and abandoned drafts that are still on disk. They may go once no job is at work on them."""
+        drafts = [name for name in self._files.names(".") if name.startswith(_DRAFT)]
+        return [f"{self.path}/{folder}" for folder in [*self._superseded(self.version), *drafts]]
 
-    def _rows(self, commit: _Commit, folders: Sequence[str], symbol: str | None = None) -> DataFrame:
-        rows = self._scan(commit, folders)
-        if symbol is not None:
-            rows = rows.where(may_hold_symbol(commit.levels, symbol))
-        return rows.drop(_WRITE, *commit.levels)
-
-    def _change(
-        self, base: _Commit, rows: DataFrame, batch: Batch | None = None, dropped: Collection[str] = ()
-    ) -> None:
-        if not base.has(batch):
-            self._write(base, self.layout.arrange(rows), list(self.layout.folders), batch, dropped)
-
-    def _write(
-        self,
-        base: _Commit,
-        placed: DataFrame,
-        levels: list[str],
-        batch: Batch | None,
-        dropped: Collection[str],
-        prefix: str = "",
-    ) -> None:
-        """Write rows that have a column for each folder level, and commit them in place of the ``dropped`` folders."""
-        kept = sorted(set(base.folders).difference(dropped))
-        schema = placed.drop(*levels).schema.toNullable()
-        if kept:
-            stored = StructType.fromJson(base.schema).simpleString()
-            if (schema.simpleString(), levels) != (stored, base.levels):
-                raise ValueError(
-                    f"{self.path} holds {stored} by {base.levels}, not {schema.simpleString()} by {levels}"
-                )
-        write = f"{_WRITE}={prefix}{uuid.uuid4().hex}"
-        placed.write.options(**self.options).save(f"{self.path}/{write}", self.file_format, partitionBy=levels)
-        batches = base.batches | ({batch.query_id: batch.number} if batch else {})
-        folders = kept + self._leaves(write, levels)
-        takes_upserts = base.takes_upserts or self.takes_upserts
-        self._publish(_Commit(base.version + 1, schema.jsonValue(), levels, folders, batches, takes_upserts))
-
-    def _publish(self, commit: _Commit) -> None:
-        self._files.create_text(_commit_file(commit.version), json.dumps(asdict(commit)))
-
-    def _subfolders(self, folder: str, level: str) -> list[str]:
-        return [name for name in self._files.names(folder) if name.startswith(f"{level}=")]
-
-    def _leaves(self, write: str, levels: Sequence[str]) -> list[str]:
-        folders = [write]
+    def _note(self, write: int) -> _Note:
+        if write not in self._notes:
+            self._notes[write] = _Note(**json.loads(self._files.read_text(f"write={write}/{_NOTE}")))
+        return self._notes[write]
+
+    def _schema(self, version: int) -> StructType:
+        if self._note(version).schema is None:
+            raise FileNotFoundError(f"No table at {self.path}")
+        return StructType.fromJson(self._note(version).schema)
+
+    def _folders(self, write: int) -> list[_Folder]:
+        return [_Folder(write, self._note(write).kind, partition) for partition in self._note(write).partitions]
+
+    def _live(self, version: int) -> list[_Folder]:
+        live, replaced = [], set()
+        for write in range(version, 0, -1):
+            live += [folder for folder in self._folders(write) if folder.partition not in replaced]
+            if self._note(write).replaces is None:
+                break
+            replaced.update(self._note(write).replaces)
+        return live
+
+    def _superseded(self, version: int) -> list[_Folder]:
+        written = {folder for write in range(version) for folder in self._folders(write)}
+        return [folder for folder in sorted(written.difference(self._live(version))) if self._files.exists(str(folder))]
+
+    def _release(self, chosen: Callable[[_Folder], bool]) -> None:
+        own = _written_in_this_run[self._files.address]
+        for folder in filter(chosen, own.difference(self._live(self.version))):
+            self._files.remove(str(folder))
+            own.discard(folder)
+
+    def _write(self, rows: DataFrame, kind: str, replaces: list[str] | None, batches: Sequence[Batch | None]) -> None:
+        version, levels, schema = self.version, list(self.layout.folders), rows.schema.toNullable()
+        last = self._note(version)
+        if any(map(self.has, batches)):
+            return
+        if replaces is not None and last.schema:
+            stored, given = self._schema(version).simpleString(), schema.simpleString()
+            if (stored, last.levels) != (given, levels):
+                raise ValueError(f"{self.path} holds {stored} by {last.levels}, not {given} by {levels}")
+        draft = f"{_DRAFT}{uuid.uuid4().hex}"
+        data, partitions = f"{draft}/kind={kind}", [""]
+        writer = self.layout.arrange(rows).write.options(**self.options)
+        writer.save(f"{self.path}/{data}", self.file_format, partitionBy=levels)
         for level in levels:
-            folders = [f"{folder}/{name}" for folder in folders for name in self._subfolders(folder, level)]
-        return folders
+            inner = ((outer, name) for outer in partitions for name in self._files.names(f"{data}/{outer}"))
+            partitions = [f"{outer}/{name}".lstrip("/") for outer, name in inner if name.startswith(f"{level}=")]
+        reached = last.reached | dict(filter(None, batches))
+        self._publish(version + 1, _Note(draft, schema.jsonValue(), levels, kind, partitions, replaces, reached))
+
+    def _publish(self, write: int, note: _Note) -> None:
+        self._files.create_text(f"{note.draft}/{_NOTE}", json.dumps(asdict(note)))
+        self._files.rename(note.draft, f"write={write}")
+        # If another writer took the number at the last moment, the draft now lies hidden inside that one's folder.
+        if self._note(write).draft != note.draft:
+            raise FileExistsError(f"Another job has written to {self.path}")
+        _written_in_this_run[self._files.address].update(self._folders(write))
 
 
 class MergingTable(Table):
-    """A table with one row per key, into which changes are upserted.
+    """A table with one row per key. An upsert merges its changes into the partitions that they touch.
 
-    ``merge`` reduces rows to one per key and must not care how they are ordered or grouped. All rows of a key
-    must fall in one partition of the layout. An upsert writes only its changes, and reading merges what is
-    pending; a partition is rewritten once ``max_pending`` writes have gathered in it.
+    ``merge`` reduces rows to one per key. All rows of a key must fall in one partition of the layout.
     """
 
-    takes_upserts = True
-    max_pending = 16
-
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        merge: Callable[[DataFrame], DataFrame],
-        layout: Layout | None = None,
+        self, spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame], layout: Layout | None = None
     ):
         super().__init__(spark, path, layout)
         self.merge = merge
 
     def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
         """Merge ``changes``, which hold one row per key themselves, into the table."""
-        if not self._commit().has(batch):
-            self.compact(self.max_pending)
-            self.append(changes, batch)
-
-    def delete(self, condition: Column) -> int:
-        # The condition must see merged rows, and a rewritten folder counts as merged.
-        self.compact()
-        return super().delete(condition)
-
-    def _uncompacted(self, folders: Sequence[str]) -> Sequence[str]:
-        return folders
-
-    def _rows(self, commit: _Commit, folders: Sequence[str], symbol: str | None = None) -> DataFrame:
-        pending = _crowded(folders, 2)
-        settled = super()._rows(commit, sorted(set(folders).difference(pending)), symbol)
-        return settled.unionByName(self.merge(super()._rows(commit, pending, symbol))) if pending else settled
+        if not self.exists():
+            self.replace(changes, batch)
+        elif not self.has(batch):
+            with cached(changes):
+                touched = self.layout.partitions_of(changes) if self.layout.folders else None
+                merged = self.merge(changes.unionByName(self.read(touched))).select(*changes.columns)
+                self.replace(merged, batch, partitions=touched)
 
 
 class KeyedTable(MergingTable):
-    """A table in which an upserted row replaces the one with its key. ``version`` tells which commit wrote it."""
+    """A table in which an upserted row replaces the one with its key. ``version`` tells which write brought it."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = ("symbol",), layout: Layout | None = None
-    ):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("symbol",), layout: Layout | None = None):
         super().__init__(spark, path, lambda rows: latest_row(rows, ["version"], key), layout)
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        super().append(rows.withColumn("version", F.lit(self.version + 1).cast("bigint")), batch)
+    def upsert(self, changes: DataFrame, batch: Batch | None = None) -> None:
+        super().upsert(changes.withColumn("version", F.lit(self.version + 1).cast("bigint")), batch)
 
     def last_upserted(self) -> DataFrame:
-        """The rows that the last commit wrote anew."""
-        commit = self._commit()
-        return Table._rows(self, commit, commit.folders).where(F.col("version") == commit.version)
+        """The rows that the last write brought."""
+        return self.read().where(F.col("version") == self.version)

@@ -9,6 +9,7 @@ from tickloom.sources.layouts import SYMBOL_BUCKETS, Layout, symbol_bucket
 from tickloom.sources.table import Batch, Table
 
 _KAFKA_SCHEME = "kafka://"
+_MOST_KAFKA_PARTITIONS = 1 << 16
 
 
 class Topic(Protocol):
@@ -39,22 +40,17 @@ def _records(messages: DataFrame) -> DataFrame:
 
 
 class FolderTopic:
-    """A topic kept as a table with one folder per partition. A replayed batch is published once."""
+    """A topic kept as a table with one folder per partition. Subscribers get a replayed batch once."""
 
     def __init__(self, spark: SparkSession, path: str, partitions: int = SYMBOL_BUCKETS):
         partition = symbol_bucket(F.col("key").cast("string"), partitions)
         self.records = Table(spark, path, Layout({f"partition_of_{partitions}": partition}, ("message_id",)))
-        # Subscribers follow the files, and would take compacted ones for new messages.
-        self.records.max_pending = None
 
     def publish(self, messages: DataFrame, batch: Batch | None = None) -> None:
         self.records.append(_records(messages), batch)
 
     def subscribe(self) -> DataFrame:
-        records = self.records.spark.readStream.schema("message_id bigint, appended_at timestamp, value binary")
-        return records.parquet(self.records.path, recursiveFileLookup=True).select(
-            "message_id", "appended_at", F.col("value").cast("string").alias("payload")
-        )
+        return self.records.stream().select("message_id", "appended_at", F.col("value").cast("string").alias("payload"))
 
     def read(self) -> DataFrame:
         """All published messages, in the form in which :meth:`publish` takes them."""
@@ -86,7 +82,7 @@ class KafkaTopic:
     def subscribe(self) -> DataFrame:
         records = self.spark.readStream.format("kafka").options(**self.consumer_options).load()
         return records.select(
-            F.col("offset").alias("message_id"),
+            (F.col("offset") * _MOST_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
             F.col("timestamp").alias("appended_at"),
             F.col("value").cast("string").alias("payload"),
         )

@@ -1,22 +1,20 @@
 """The continuous trainer: start from history, then update each symbol's next-close model as bars are delivered."""
 
+from dataclasses import replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS
+from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS, MOVE_LIMIT_PCT
 from tickloom.jobs.logs import log_runs
-from tickloom.models.next_move import QUOTE_MODEL, SCALING_TYPE, move_to_next, quote_inputs
+from tickloom.models.next_move import QUOTE_MODEL, SCALING_TYPE, quote_inputs
 from tickloom.models.regression import MOMENTS_TYPE
 from tickloom.models.store import read_if_sound
 from tickloom.operators.bars import POOLED_ORDER, as_pooled
 from tickloom.operators.cleaning import priced
-from tickloom.operators.evaluation import train_test_quality
-from tickloom.operators.joins import lookup
-from tickloom.operators.measures import Length, Next, Position
 from tickloom.operators.series import Series
-from tickloom.operators.splits import TEST, TRAIN, leading_share
+from tickloom.operators.splits import TEST, TRAIN
 from tickloom.session import materialize, no_rows
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.table import Batch, KeyedTable, Table
@@ -33,9 +31,6 @@ _STATE_SCHEMA = f"""
     moments {MOMENTS_TYPE}, scaling {SCALING_TYPE}, weights array<double>
 """
 
-# The fewest test examples that give an r2 and a direction.
-_MIN_TEST_EXAMPLES = 2
-
 
 class ContinuousTrainer(MicroBatchJob):
     """Gives a symbol a model once it has enough bars, and updates it whenever ``min_new_rows`` more are waiting.
@@ -45,8 +40,11 @@ class ContinuousTrainer(MicroBatchJob):
     processed exactly when the model that learned them is saved.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, min_new_rows: int = MIN_NEW_ROWS):
+    def __init__(
+        self, spark: SparkSession, folder: str, min_new_rows: int = MIN_NEW_ROWS, move_limit_pct: float = MOVE_LIMIT_PCT
+    ):
         super().__init__(spark, folder)
+        self.model = replace(QUOTE_MODEL, limit_pct=move_limit_pct)
         self.min_new_rows = min_new_rows
         self.log = Table(spark, f"{folder}/training_log")
         self._no_state = no_rows(spark, _STATE_SCHEMA)
@@ -67,7 +65,7 @@ class ContinuousTrainer(MicroBatchJob):
         return self
 
     def prepare(self, bars: DataFrame) -> DataFrame:
-        return as_pooled(priced(bars)).withColumns(quote_inputs()).select("symbol", *_BAR)
+        return as_pooled(priced(bars)).withColumns(quote_inputs(self.model)).select("symbol", *_BAR)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if not self.models.has(batch):
@@ -86,18 +84,14 @@ class ContinuousTrainer(MicroBatchJob):
                 F.col("current_price").alias("last_price"),
                 "updates",
                 F.size("waiting").cast("bigint").alias("waiting_rows"),
-                QUOTE_MODEL.forecast().alias("next_price"),
+                self.model.forecast().alias("next_price"),
             )
         )
 
     def _learn(self, bars: DataFrame, state: DataFrame, batch: Batch | None = None) -> None:
-        examples = _examples(bars, state).transform(materialize)
+        examples = self.model.trial_examples(_pooled(bars, state)).transform(materialize)
         symbols = materialize(self._advance(self._summarise(examples.rows).join(state, "symbol", "left")))
-
-        trials = symbols.where("trial_weights IS NOT NULL").select("symbol", "scaling", "trial_weights")
-        tried = examples.where(F.col("part").isNotNull()).transform(lambda rows: lookup(rows, trials, how="inner"))
-        tried = tried.assign(actual_price=F.col("next_price"), predicted_price=QUOTE_MODEL.forecast("trial_weights"))
-        log_runs(self.log, train_test_quality(tried), QUOTE_MODEL.name, QUOTE_MODEL.inputs, batch)
+        log_runs(self.log, self.model.trial_quality(examples, symbols), self.model.name, self.model.inputs, batch)
         self.models.upsert(symbols.drop("trial_weights"), batch)
 
     def _summarise(self, examples: DataFrame) -> DataFrame:
@@ -111,9 +105,7 @@ class ContinuousTrainer(MicroBatchJob):
             F.sort_array(F.collect_list(F.when(is_pending & may_wait, bar))).alias("pending"),
             F.max(F.when(F.col("position") == F.col("length"), bar)).alias("last_bar"),
         )
-        parts = examples.where("part IS NOT NULL").groupBy("symbol", "part").agg(QUOTE_MODEL.example_moments())
-        moments = parts.groupBy("symbol").pivot("part", [TRAIN, TEST]).agg(F.first("moments"))
-        return counts.join(moments, "symbol", "left")
+        return counts.join(self.model.part_moments(examples), "symbol", "left")
 
     def _advance(self, symbols: DataFrame) -> DataFrame:
         """From a symbol's old state and summary to its new state, with the ``trial_weights`` if it learned."""
@@ -126,7 +118,7 @@ class ContinuousTrainer(MicroBatchJob):
         def renewed(name: str, value: str) -> Column:
             return F.when(learns, F.col(value)).otherwise(F.col(name)).alias(name)
 
-        learned = QUOTE_MODEL.learn(TRAIN, TEST, saved="moments", scaling="scaling")
+        learned = self.model.learn(TRAIN, TEST, saved="moments", scaling="scaling")
         return symbols.withColumn("learned", learned).select(
             "symbol",
             raised("history_rows", F.col("arrived_history")),
@@ -140,8 +132,8 @@ class ContinuousTrainer(MicroBatchJob):
         )
 
 
-def _examples(bars: DataFrame, state: DataFrame) -> Series:
-    """The new, waiting and anchor bars in time order, each with its ``next_price``, ``move`` and ``part``."""
+def _pooled(bars: DataFrame, state: DataFrame) -> Series:
+    """The new, waiting and anchor bars in time order."""
 
     def tagged(rows: DataFrame, is_new: bool = False, is_anchor: bool = False) -> DataFrame:
         return rows.withColumns({"is_new": F.lit(is_new), "is_anchor": F.lit(is_anchor)})
@@ -149,9 +141,4 @@ def _examples(bars: DataFrame, state: DataFrame) -> Series:
     waiting = state.select("symbol", F.inline("waiting"))
     anchors = state.where(F.col("anchor").isNotNull()).select("symbol", "anchor.*")
     pooled = tagged(bars, is_new=True).unionByName(tagged(waiting)).unionByName(tagged(anchors, is_anchor=True))
-    series = Series.of(pooled, POOLED_ORDER)
-    series = series.measure(position=Position(), length=Length(), next_price=Next("current_price"))
-    position, count = F.col("position"), F.col("length") - 1
-    training = F.least(leading_share(count), count - _MIN_TEST_EXAMPLES)
-    part = F.when(position <= training, TRAIN).when(position <= count, TEST)
-    return series.assign(part=part, move=move_to_next())
+    return Series.of(pooled, POOLED_ORDER)

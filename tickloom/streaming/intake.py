@@ -1,20 +1,16 @@
 """The three ways in: answers of the quote service, messages of the tick topic, and price files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_day
 from tickloom.session import cached, concurrently
 from tickloom.sources.layouts import by_day, by_symbol
-from tickloom.sources.messages import (
-    decode_messages,
-    delivered_ticks,
-    encode_ticks,
-    first_deliveries,
-    invalid_messages,
-)
+from tickloom.sources.messages import decode_messages, delivered_ticks, encode_ticks, invalid_messages
 from tickloom.sources.price_files import data_lines, price_files
 from tickloom.sources.quotes import decode_polls, poll_failures, polled_ticks
 from tickloom.sources.table import Batch, MergingTable, Table
+from tickloom.sources.tick_store import CONSUMED, POLLED, TickStore
 from tickloom.sources.topic import FolderTopic, Topic
 from tickloom.streaming.job import MicroBatchJob
 
@@ -24,7 +20,7 @@ class Collector(MicroBatchJob):
 
     def __init__(self, spark: SparkSession, folder: str, topic: Topic | None = None):
         super().__init__(spark, folder)
-        self.ticks = Table(spark, f"{folder}/ticks", by_symbol("ts"))
+        self.ticks = TickStore(spark, f"{folder}/ticks")
         self.failures = Table(spark, f"{folder}/failures")
         self.topic = topic or FolderTopic(spark, f"{folder}/topic")
 
@@ -34,33 +30,44 @@ class Collector(MicroBatchJob):
             ticks = polled_ticks(polls)
             concurrently(
                 self.spark,
-                lambda: self.ticks.append(ticks, batch),
+                lambda: self.ticks.add(ticks, POLLED, "poll_id", batch),
                 lambda: self.topic.publish(encode_ticks(ticks, "poll_id"), batch),
                 lambda: self.failures.append(poll_failures(polls), batch),
             )
 
 
 class TopicConsumer(MicroBatchJob):
-    """Keeps one tick per symbol and time in ``cleaned``, and the invalid messages in ``dead_letters``.
+    """Keeps one tick per symbol and time in ``ticks``, and the invalid messages in ``dead_letters``.
 
     Repeats are settled in the tables and not in the stream's state, so no watermark limits how late they may be.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.cleaned = MergingTable(spark, f"{folder}/cleaned", first_deliveries, by_day(utc_day()) / by_symbol("ts"))
+        self.ticks = TickStore(spark, f"{folder}/ticks")
         self.dead_letters = MergingTable(
             spark, f"{folder}/dead_letters", lambda rows: rows.distinct(), by_day(utc_day("appended_at"))
         )
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
-        with cached(decode_messages(rows)) as messages:
+        with cached(decode_messages(rows)) as messages, cached(delivered_ticks(messages)) as ticks:
             concurrently(
                 self.spark,
-                lambda: self.cleaned.upsert(delivered_ticks(messages), batch),
+                lambda: self._store(ticks, batch),
                 lambda: self.dead_letters.upsert(invalid_messages(messages), batch),
             )
 
+    def _store(self, ticks: DataFrame, batch: Batch) -> None:
+        """Append the ticks that are new. Stored ones are rewritten only if an earlier message was overtaken."""
+        if not self.ticks.exists():
+            self.ticks.add(ticks, CONSUMED, "message_id", batch)
+        elif not self.ticks.has(batch):
+            message = F.min(F.when(F.col("source") == CONSUMED, F.col("source_id"))).alias("stored_message_id")
+            stored = self.ticks.around(ticks).groupBy("symbol", "ts").agg(message, F.count("*").alias("stored"))
+            with cached(ticks.join(stored, ["symbol", "ts"], "left")) as compared:
+                self.ticks.correct(compared.where("message_id < stored_message_id"), CONSUMED, "message_id")
+                self.ticks.add(compared.where("stored IS NULL"), CONSUMED, "message_id", batch)
+
 
 class FileIntake(MicroBatchJob):
     """Appends the data ``lines`` of each new price file, and then its path to ``taken``.

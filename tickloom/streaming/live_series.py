@@ -12,21 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import MOVE_THRESHOLD_PCT, SILENCE_MINUTES
-from tickloom.functions.clock import minutes_before
+from tickloom.functions.clock import (
+    MARKET_ZONE,
+    MICROS_PER_MINUTE,
+    is_market_open,
+    micros_between,
+    minutes_before,
+    utc_day,
+    wall_clock,
+)
 from tickloom.functions.numeric import percent_change
-from tickloom.functions.prices import FEATURE_DEPTH, RSI_STEPS, relative_strength, trend_features
-from tickloom.operators.cleaning import priced
+from tickloom.functions.prices import FEATURE_DEPTH, RSI_STEPS, range_features, relative_strength, trend_features
+from tickloom.operators.cleaning import finite_numbers, priced
+from tickloom.operators.features import DERIVED_FEATURES
 from tickloom.operators.joins import lookup
 from tickloom.operators.latest import latest_row, newest_time
-from tickloom.operators.measures import Recent, RunningMax
-from tickloom.operators.reports import change_time
+from tickloom.operators.measures import LastKnown, Previous, Recent, RunningMax
+from tickloom.operators.reports import change_time, day_figures
 from tickloom.operators.series import Measure, Series
 from tickloom.operators.smoothing import AVERAGES, StartingAverages, with_macd
 from tickloom.session import cached, concurrently
-from tickloom.sources.table import Batch, KeyedTable, Table
+from tickloom.sources.table import Batch, KeyedTable, MergingTable, Table
 from tickloom.streaming.job import MicroBatchJob
 
 _TICK = ("tick_id", "symbol", "ts", "current_price")
+_DAY_PRICES = ("open_price", "high_price", "low_price")
 _BOOKKEEPING = ("is_new", "is_late", "last_prices")
 
 
@@ -36,6 +46,9 @@ class LiveSeriesJob(MicroBatchJob):
     depth: int
     """How many ``prices`` each tick sees, its own first."""
 
+    reads: tuple[str, ...] = ()
+    """The values of a tick that the job needs besides its price."""
+
     columns: tuple[str, ...] = ()
     """The derived columns that are emitted, after a tick's id, symbol and time."""
 
@@ -61,12 +74,12 @@ class LiveSeriesJob(MicroBatchJob):
         self.output.append(results, batch)
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
-        return priced(ticks).select(*_TICK)
+        return finite_numbers(priced(ticks).select(*_TICK, *self.reads))
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
         if self.state.has(batch):
             return
-        with cached(self._follow(rows)) as ticks:
+        with cached(rows), cached(self._follow(rows)) as ticks:
             on_time = ticks.where("NOT is_late")
             results = on_time.where("emits").select("tick_id", "symbol", "ts", *self.columns)
             concurrently(
@@ -81,20 +94,21 @@ class LiveSeriesJob(MicroBatchJob):
 
     def _follow(self, ticks: DataFrame) -> DataFrame:
         """The ticks that are late or emit a row, and those that end a segment, which carry their ``last_prices``."""
-        series = Series.of(self._after_recalled(ticks), ["is_new", "tick_id"]).measure(newest_ts=RunningMax("ts"))
+        arrivals = ticks.withColumn("is_new", F.lit(True))
+        series = Series.of(self._after_recalled(arrivals), ["is_new", "tick_id"], like=arrivals)
+        series = series.measure(newest_ts=RunningMax("ts"))
         series = series.assign(is_late=F.col("ts") < F.col("newest_ts")).keyed_by("symbol", "is_late")
         series = series.measure(prices=Recent("current_price", self.depth), **self.measures())
         derived = self.derive(series.assign(last_prices=F.when(series.ends_segment(), F.col("prices"))))
         needed = derived.where("is_new AND (is_late OR emits OR last_prices IS NOT NULL)")
         return needed.select(*dict.fromkeys([*_TICK, *self.columns, *self.remembers, *_BOOKKEEPING, "emits"]))
 
-    def _after_recalled(self, ticks: DataFrame) -> DataFrame:
+    def _after_recalled(self, arrivals: DataFrame) -> DataFrame:
         """The new ticks, and their symbols' remembered prices as ticks, the last of which carries the ``memory``."""
-        arrivals = ticks.withColumn("is_new", F.lit(True))
         if not self.state.exists():
             fields = ", ".join(f"{name}: {kind}" for name, kind in self.remembers.items())
             return arrivals.withColumn("memory", F.lit(None).cast(f"struct<{fields}>"))
-        state = self.state.read().join(ticks.select("symbol").distinct(), "symbol", "left_semi")
+        state = self.state.read().join(arrivals.select("symbol").distinct(), "symbol", "left_semi")
         prices = state.select("symbol", "memory", F.posexplode("memory.prices").alias("age", "current_price"))
         recalled = prices.where(F.col("current_price").isNotNull()).select(
             (-F.col("age")).alias("tick_id"),
@@ -117,6 +131,16 @@ class LiveFeatures(LiveSeriesJob):
         return series.assign(**trend_features(F.col("prices")), emits=F.lit(True)).rows
 
 
+class LiveModelFeatures(LiveFeatures):
+    """Appends each tick's price and all eight features that the models learn from to ``output``."""
+
+    reads = _DAY_PRICES
+    columns = ("current_price", *DERIVED_FEATURES)
+
+    def derive(self, series: Series) -> DataFrame:
+        return super().derive(series.assign(**range_features()))
+
+
 class LiveIndicators(LiveSeriesJob):
     """Appends the MACD, its signal line and the relative strength index of each tick to ``output``."""
 
@@ -126,7 +150,7 @@ class LiveIndicators(LiveSeriesJob):
 
     def measures(self) -> dict[str, Measure]:
         saved = F.struct(*(f"memory.{name}" for name in AVERAGES))
-        return {"start": StartingAverages(F.when(F.col("memory").isNotNull(), saved))}
+        return {"start": StartingAverages(F.when(F.col("memory").isNotNull(), saved), is_new=F.col("is_new"))}
 
     def derive(self, series: Series) -> DataFrame:
         series = series.assign(rsi_14=relative_strength(F.col("prices")), emits=F.lit(True))
@@ -185,3 +209,60 @@ class FeedStatus(LiveSeriesJob):
         self.output.replace(
             feeds.select("symbol", F.col("ts").alias("last_ts"), "last_change_ts", status.alias("status")), batch
         )
+
+
+class StatisticsPanel(LiveSeriesJob):
+    """Keeps in ``output`` each symbol's last quote with its daily change, day range, freshness and market status."""
+
+    depth = 2
+    reads = _DAY_PRICES
+    remembers = {**dict.fromkeys([*_DAY_PRICES, "prev_close_price"], "double"), "last_change_ts": "timestamp"}
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.counts = MergingTable(spark, f"{folder}/counts", _add_data_points)
+
+    def measures(self) -> dict[str, Measure]:
+        return {"previous_day": Previous(utc_day())}
+
+    def derive(self, series: Series) -> DataFrame:
+        previous = F.col("prices")[1]
+        opens_day = ~utc_day().eqNullSafe(F.col("previous_day"))
+        close = F.coalesce("memory.prev_close_price", F.when(opens_day, F.coalesce(previous, "current_price")))
+        changed = F.coalesce("memory.last_change_ts", change_time(previous))
+        series = series.measure(earlier_close=LastKnown(close), earlier_change=LastKnown(changed))
+        return series.assign(
+            prev_close_price=F.coalesce(close, "earlier_close"),
+            last_change_ts=F.coalesce(changed, "earlier_change"),
+            emits=F.lit(False),
+        ).rows
+
+    def emit(self, results: DataFrame, batch: Batch) -> None:
+        """Single ticks give no rows; the panels follow from the state."""
+
+    def process(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            self.counts.upsert(_add_data_points(rows.withColumn("data_points", F.lit(1))), batch)
+            super().process(rows, batch)
+        feeds = self.state.read().select("symbol", "memory.*")
+        self.output.replace(
+            feeds.join(self.counts.read(), "symbol")
+            .withColumn("current_price", F.col("prices")[0])
+            .select(
+                "symbol",
+                "data_points",
+                F.col("ts").alias("last_ts"),
+                "current_price",
+                *_DAY_PRICES,
+                "prev_close_price",
+                *day_figures(),
+                (micros_between("last_change_ts", "ts") / MICROS_PER_MINUTE).alias("minutes_since_change"),
+                (F.col("prices")[1].isNotNull() & F.col("last_change_ts").isNull()).alias("not_changing"),
+                is_market_open(wall_clock(newest_time(feeds), MARKET_ZONE)).alias("is_market_open"),
+            ),
+            batch,
+        )
+
+
+def _add_data_points(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("symbol").agg(F.sum("data_points").alias("data_points"))

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.defaults import LATENESS_MINUTES
-from tickloom.functions.clock import MICROS_PER_MINUTE, micros_between, utc_day
+from tickloom.functions.clock import MICROS_PER_MINUTE, micros_between
 from tickloom.functions.numeric import is_finite, percent_change
 from tickloom.operators.cleaning import priced
-from tickloom.session import concurrently
-from tickloom.sources.layouts import by_day
+from tickloom.session import cached, concurrently
 from tickloom.sources.table import Batch, Table
+from tickloom.sources.tick_store import TimedTable
 from tickloom.streaming.job import MicroBatchJob
 
 
@@ -17,15 +17,15 @@ class ForecastMatcher(MicroBatchJob):
     """Appends each pair of a tick and a forecast with its symbol and time to ``pairs``, with the forecast's error.
 
     Either side may come first, by any margin. A stream-stream join would have to hold both streams in its state
-    for ever. Here they rest in tables laid out by day, and a batch reads only the days that it touches.
+    for ever. Here they rest in tables, of which a batch reads only the symbol buckets and hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_delay_minutes: int = LATENESS_MINUTES):
         super().__init__(spark, folder)
         self.max_delay_minutes = max_delay_minutes
         self.pairs = Table(spark, f"{folder}/pairs")
-        self.seen_ticks = Table(spark, f"{folder}/seen_ticks", by_day(utc_day(), "ts"))
-        self.seen_forecasts = Table(spark, f"{folder}/seen_forecasts", by_day(utc_day(), "ts"))
+        self.seen_ticks = TimedTable(spark, f"{folder}/seen_ticks")
+        self.seen_forecasts = TimedTable(spark, f"{folder}/seen_forecasts")
 
     def prepare(self, ticks: DataFrame, forecasts: DataFrame) -> DataFrame:
         timely = micros_between("ts", "made_at").between(0, self.max_delay_minutes * MICROS_PER_MINUTE)
@@ -33,10 +33,14 @@ class ForecastMatcher(MicroBatchJob):
         return _tick_side(priced(ticks)).unionByName(_forecast_side(forecasts), allowMissingColumns=True)
 
     def process(self, rows: DataFrame, batch: Batch) -> None:
+        with cached(rows):
+            self._match(rows, batch)
+
+    def _match(self, rows: DataFrame, batch: Batch) -> None:
         ticks = _tick_side(rows.where(F.col("tick_id").isNotNull()))
         forecasts = _forecast_side(rows.where(F.col("prediction_id").isNotNull()))
-        pairs = _pairs(ticks, forecasts.unionByName(_seen_on_days_of(ticks, self.seen_forecasts, forecasts)))
-        pairs = pairs.unionByName(_pairs(_seen_on_days_of(forecasts, self.seen_ticks, ticks), forecasts))
+        pairs = _pairs(ticks, forecasts.unionByName(_seen_around(ticks, self.seen_forecasts, forecasts)))
+        pairs = pairs.unionByName(_pairs(_seen_around(forecasts, self.seen_ticks, ticks), forecasts))
         # The pairs come first: they must be formed before either side of this batch counts as seen.
         self.pairs.append(pairs, batch)
         concurrently(
@@ -54,11 +58,8 @@ def _forecast_side(rows: DataFrame) -> DataFrame:
     return rows.select("prediction_id", "symbol", "ts", "predicted_price")
 
 
-def _seen_on_days_of(arrivals: DataFrame, seen: Table, like: DataFrame) -> DataFrame:
-    if not seen.exists():
-        return like.limit(0)
-    days = arrivals.select(utc_day().cast("string")).distinct().collect()
-    return seen.read(partitions=[day for (day,) in days])
+def _seen_around(arrivals: DataFrame, seen: TimedTable, like: DataFrame) -> DataFrame:
+    return seen.around(arrivals) if seen.exists() else like.limit(0)
 
 
 def _pairs(ticks: DataFrame, forecasts: DataFrame) -> DataFrame:

@@ -39,4 +39,5 @@ class LiveScorer(MicroBatchJob):
         with cached(with_current_confidence(self.scorer.usable_models(), self.metrics)) as models:
             # Once cached, the models have a known size, so Spark need not shuffle the ticks to find that they are few.
             models.count()
-            self.advice.append(with_advice(score_with(models, rows), self.base_threshold_pct), batch)
+            scored = score_with(self.scorer.model, models, rows)
+            self.advice.append(with_advice(scored, self.base_threshold_pct), batch)

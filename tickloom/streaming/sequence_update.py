@@ -1,34 +1,74 @@
-"""Keep each symbol's sequence network current as bars are delivered."""
+"""Keep each symbol's sequence model current as bars are delivered."""
 
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tickloom.defaults import MIN_NEW_ROWS
+from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS
 from tickloom.models.sequence import SequenceTrainer
+from tickloom.operators.bars import POOLED_ORDER, as_pooled
+from tickloom.operators.joins import lookup
+from tickloom.operators.latest import last_rows
+from tickloom.schemas import BAR_VALUES
+from tickloom.session import cached
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.job import MicroBatchJob
 
+_DELIVERIES = "update ids"
+
 
 class SequenceUpdater(MicroBatchJob):
-    """Keeps the ``delivered`` bars, and has the trainer update each symbol for which ``min_new_rows`` are waiting.
+    """Updates a symbol's model once ``min_new_rows`` bars are waiting, and trains one once it has bars enough.
 
-    Symbols get their first model from ``history``, in :meth:`train_missing`.
+    The history is read once. After that, ``recent`` holds the bars that wait and the last ``context_bars`` learned
+    ones, from which the new bars' features and sequences follow. A correction of a still older day ends no sequence.
     """
 
-    def __init__(self, trainer: SequenceTrainer, history: DataFrame, min_new_rows: int = MIN_NEW_ROWS):
+    def __init__(self, trainer: SequenceTrainer, min_new_rows: int = MIN_NEW_ROWS, context_bars: int = 100):
         super().__init__(trainer.spark, trainer.folder)
         self.trainer = trainer
-        self.history = history
         self.min_new_rows = min_new_rows
-        self.delivered = Table(self.spark, f"{self.folder}/delivered")
+        self.context_bars = context_bars
+        self.recent = Table(self.spark, f"{self.folder}/recent_bars")
 
-    def train_missing(self) -> Self:
+    def start_from(self, history: DataFrame) -> Self:
         """Train the symbols whose saved model is missing or unreadable."""
-        self.trainer.train(self.history)
+        self.trainer.train(history)
+        if not self.recent.exists():
+            self.recent.replace(self._still_needed(_waiting(history)))
         return self
 
-    def process(self, rows: DataFrame, batch: Batch) -> None:
-        self.delivered.append(rows, batch)
-        if not rows.isEmpty():
-            self.trainer.update(self.history, self.delivered.read(), self.min_new_rows, batch)
+    def update(self, updates: DataFrame) -> DataFrame:
+        """Take the deliveries with ids beyond those taken so far, and return the forecasts of their trial."""
+        taken = self.recent.reached(_DELIVERIES)
+        fresh = updates if taken is None else updates.where(F.col("update_id") > taken)
+        last = fresh.agg(F.max("update_id")).first()[0]
+        self.process(fresh, None if last is None else Batch(_DELIVERIES, last))
+        forecasts = self.trainer.forecasts.read()
+        return forecasts.select("is_update", "bar_id", "symbol", "part", "actual_price", "predicted_price")
+
+    def process(self, rows: DataFrame, batch: Batch | None) -> None:
+        if self.recent.has(batch):
+            return
+        with cached(_waiting(rows).unionByName(self.recent.read())) as bars:
+            if not self.trainer.models.has(batch):
+                self.trainer.update(lookup(bars, self._due(bars), how="left_semi"), batch)
+            self.recent.replace(self._still_needed(bars), batch)
+
+    def _due(self, bars: DataFrame) -> DataFrame:
+        """The symbols with enough waiting bars, and whether each ``has_model``."""
+        modelled = self.trainer.models.read().select("symbol", F.lit(True).alias("has_model"))
+        waiting = bars.where("is_waiting").groupBy("symbol").count().join(modelled, "symbol", "left")
+        enough = F.when(F.col("has_model"), self.min_new_rows).otherwise(MIN_TRAINING_ROWS)
+        return waiting.where(F.col("count") >= enough)
+
+    def _still_needed(self, bars: DataFrame) -> DataFrame:
+        """After a training, the context of the symbols that learned, and all bars of the others."""
+        learned = self._due(bars).where("has_model").select("symbol")
+        context = last_rows(lookup(bars, learned, how="left_semi"), self.context_bars, POOLED_ORDER).drop("recency")
+        return context.withColumn("is_waiting", F.lit(False)).unionByName(lookup(bars, learned, how="left_anti"))
+
+
+def _waiting(bars: DataFrame) -> DataFrame:
+    return as_pooled(bars).select("symbol", *POOLED_ORDER, *BAR_VALUES, F.lit(True).alias("is_waiting"))

@@ -18,7 +18,7 @@ from tickloom.functions.spread import merge_all_spreads, sample_deviation, sprea
 from tickloom.operators.bars import open_high_low_close
 from tickloom.operators.cleaning import priced
 from tickloom.operators.sessions import feed_sessions, merge_sessions
-from tickloom.sources.layouts import Layout, by_day
+from tickloom.sources.layouts import Layout, by_day, by_hour
 from tickloom.sources.table import Batch, MergingTable
 from tickloom.streaming.job import MicroBatchJob, StreamJob
 
@@ -91,7 +91,7 @@ class WindowStats(MergedAggregate):
     def __init__(
         self, spark: SparkSession, folder: str, minutes: int = WINDOW_MINUTES, slide_minutes: int | None = None
     ):
-        super().__init__(spark, folder, by_day(utc_day("window_start")))
+        super().__init__(spark, folder, by_hour("window_start"))
         self.window = F.window("ts", f"{minutes} minutes", f"{slide_minutes or minutes} minutes")
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
@@ -123,25 +123,34 @@ class WindowStats(MergedAggregate):
 
 
 class FeedSessions(MergedAggregate):
-    """Each symbol's spells of activity. A late tick may join two of them."""
+    """Each symbol's spells of activity. A late tick may join two of them.
+
+    They are stored in pieces within one UTC day, so a batch merges only its own days. Reading joins the pieces.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, gap_minutes: int = SILENCE_MINUTES):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, by_day("day"))
         self.gap_minutes = gap_minutes
 
     def prepare(self, ticks: DataFrame) -> DataFrame:
-        return ticks.select("symbol", "ts")
+        return ticks.select("symbol", "ts", utc_day().alias("day"))
 
     def aggregate(self, ticks: DataFrame) -> DataFrame:
-        return feed_sessions(ticks, self.gap_minutes)
+        return feed_sessions(ticks, self.gap_minutes, ["symbol", "day"])
 
     def merge(self, aggregates: DataFrame) -> DataFrame:
-        return merge_sessions(aggregates, self.gap_minutes)
+        return merge_sessions(aggregates, self.gap_minutes, ["symbol", "day"])
+
+    def read(self) -> DataFrame:
+        return merge_sessions(self.table.read(), self.gap_minutes)
 
 
 class ActiveSymbols(MergedAggregate):
     """Per UTC hour, the number of ticks and an estimate of the symbols that they cover."""
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder, by_day(utc_day("hour_start")))
+
     def prepare(self, ticks: DataFrame) -> DataFrame:
         return ticks.select(slot_start("ts", 60).alias("hour_start"), F.xxhash64("symbol").alias("symbol_hash"))
 
