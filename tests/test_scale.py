@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import tuples
+from tickloom.models.trend import walk_forward
 from tickloom.operators.indicators import indicator_rows
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Position
@@ -50,13 +51,13 @@ def test_series_queries_shuffle_the_ticks_once(spark, sample, plan_of, name):
     assert len(re.findall(r"\bExchange ", plan_of(catalog()[name](spark, sample)))) == 1
 
 
-@pytest.mark.parametrize("name, most_scans", [("walk_forward_forecasts", 1), ("indicator_table", 2)])
-def test_chained_measures_do_not_multiply_the_scans_of_a_cut_series(spark, sample, plan_of, name, most_scans):
+@pytest.mark.parametrize("operator, most_scans", [(walk_forward, 1), (indicator_rows, 2)])
+def test_chained_measures_do_not_multiply_the_scans_of_a_cut_series(spark, sample, plan_of, operator, most_scans):
     with configured(spark, {MAX_SERIES_ROWS: 1_000, "spark.sql.maxMetadataStringLength": 1_000}):
-        plan = plan_of(catalog()[name](spark, sample))
+        plan = plan_of(operator(read_dataset(spark, sample, "ticks")))
 
     assert "_segment" in plan
-    assert len(re.findall(r"FileScan parquet .*ticks\.parquet", plan)) <= most_scans
+    assert 0 < len(re.findall(r"FileScan parquet .*ticks\.parquet", plan)) <= most_scans
 
 
 def test_scans_read_only_the_needed_columns_and_rows(spark, sample, plan_of):

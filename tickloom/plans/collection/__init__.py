@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickloom.jobs.tick_store import TickBackup, expire_ticks, recover_ticks
 from tickloom.operators.cleaning import distinct_ticks, finite_numbers
-from tickloom.schemas import TICK_VALUES
+from tickloom.schemas import TICK_COLUMNS, TICK_VALUES
 from tickloom.session import workspace
 from tickloom.sources.datasets import read_dataset, stream_dataset
 from tickloom.sources.messages import encode_ticks, sent_time
@@ -91,7 +91,7 @@ def expire_old_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _tick_store(spark, data_dir)
     expired = expire_ticks(store)
     _log.info("%d ticks expired from %s", expired, store.path)
-    return finite_numbers(store.read())
+    return finite_numbers(store.read().select(*TICK_COLUMNS))
 
 
 def maintain_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
