@@ -3,11 +3,16 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the data folder, for side
 tables such as ``labels``. All but the last return just the columns of ``documents``. Null texts, repeated
 rows and empty tables are treated as ``tickloom.llm`` describes.
+
+Run it with ``spark-submit corpus_pipeline.py <data folder> <new output folder>``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from argparse import ArgumentParser
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.llm.batches import utf8
 from tickloom.llm.bpe import Tokenizer
 from tickloom.llm.frames import derive
 from tickloom.llm.mixing import cyclic_weights, plan_mix, repeat_copies
@@ -16,6 +21,7 @@ from tickloom.llm.quality import drop_low_quality
 from tickloom.llm.queries import SOURCE_WEIGHTS, read_table
 from tickloom.llm.scratch import keep, scratch
 from tickloom.llm.suffix_dedup import remove_repeated_bytes
+from tickloom.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -44,11 +50,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each row into ``packed_ids``, little-endian 32-bit integers, and tell whether they decode to its text."""
 
-    def columns(coded):
+    def columns(coded: Column) -> dict[str, Column]:
         return {
             "n_tokens": (F.octet_length(coded["packed_ids"]) / 4).cast("long"),
             "packed_ids": coded["packed_ids"],
-            "decodes_to_text": coded["decoded"] == F.coalesce("text", F.lit("")).cast("binary"),
+            "decodes_to_text": coded["decoded"] == utf8("text"),
         }
 
     rows = docs.select("doc_id", "lang", "source", "text")
@@ -72,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = save(stage(spark, docs, sf_dir))
         return keep(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline on a data folder, and store its result."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.data_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
