@@ -2,7 +2,7 @@
 
 1. Every suffix goes to the bucket of a q-gram within its first ``min_bytes`` bytes. Only the buckets' ids are
    shuffled, and a bucket that a single place in the corpus fills needs no sorting.
-2. The text of the other suffixes is shuffled by bucket, a third of all documents' notwithstanding (see ``windows``).
+2. The text of the other suffixes is shuffled by bucket, and overfull buckets are divided (see ``windows``).
 3. Each task sorts its suffixes by bucket-pointer refinement and compares neighbours (see ``suffix_array``).
 
 Hashes only decide where a suffix is sorted; matches are decided on the bytes.
