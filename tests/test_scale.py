@@ -17,7 +17,7 @@ from tickloom.operators.measures import Position
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.series import Series
 from tickloom.plans import catalog
-from tickloom.session import CHECKPOINT_DIR, configured, materialize, workspace
+from tickloom.session import CHECKPOINT_DIR, concurrently, configured, materialize, releasing, workspace
 from tickloom.sources.data_folder import write_folder
 from tickloom.sources.datasets import read_dataset
 from tickloom.sources.layouts import SYMBOL_BUCKETS
@@ -127,3 +127,14 @@ def test_a_cluster_must_name_a_shared_folder():
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get(CHECKPOINT_DIR) in file for file in materialize(spark.range(3)).inputFiles())
+
+
+def test_intermediate_results_of_a_repeated_step_are_released(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_DIR))
+    before = set(shared.iterdir())
+
+    with releasing(spark):
+        assert materialize(spark.range(3)).count() == 3
+        concurrently(spark, lambda: materialize(spark.range(3)))
+
+    assert set(shared.iterdir()) == before

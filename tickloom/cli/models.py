@@ -16,6 +16,7 @@ from tickloom.models.linear import LinearTrainer
 from tickloom.models.scoring import TickScorer
 from tickloom.models.sequence import SequenceTrainer
 from tickloom.operators.signals import advice_on_next_close
+from tickloom.session import releasing
 from tickloom.sources.data_folder import read_folder
 from tickloom.sources.datasets import read_dataset, read_datasets
 from tickloom.sources.table import Table
@@ -100,7 +101,8 @@ def train_on_files(spark: SparkSession, args: Namespace) -> None:
     """Watch a data folder, and update each symbol's model with its new price files."""
     trainer = FileTrainer(spark, args.models, args.min_new_samples)
     while True:
-        trainer.update(read_folder(spark, args.data_folder)).groupBy("status").count().show()
+        with releasing(spark):
+            trainer.update(read_folder(spark, args.data_folder)).groupBy("status").count().show()
         if args.once:
             return
         time.sleep(defaults.POLL_SECONDS if args.interval is None else args.interval)

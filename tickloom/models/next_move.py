@@ -82,10 +82,11 @@ class MoveModel:
         """
         optional = ((test, MOMENTS_TYPE), (saved, MOMENTS_TYPE), (scaling, SCALING_TYPE))
         arguments = (name or F.lit(None).cast(kind) for name, kind in optional)
+        size = len(self.inputs) + 1
 
         @F.arrow_udf(_LEARNED_TYPE)
         def learn_batch(train: pa.Array, test: pa.Array, saved: pa.Array, scaling: pa.Array) -> pa.Array:
-            moments = (Moments.from_arrow(column, len(self.inputs) + 1) for column in (train, test, saved))
+            moments = (Moments.from_arrow(column, size) for column in (train, test, saved))
             return _learn(*moments, scaling)
 
         return learn_batch(train, *arguments)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_RELEASED_FOLDER = "tickloom.releasedFolder"
 _DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Open windows are kept on the executors' disks, so their number is not limited by the heap.
@@ -84,11 +85,25 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, into the shared folder, where they survive the loss of any executor."""
-    path = workspace(rows.sparkSession)
+    folder = rows.sparkSession.sparkContext.getLocalProperty(_RELEASED_FOLDER)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else workspace(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Remove what the block materialises when it ends, so that a job that repeats it for ever needs bounded storage."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_RELEASED_FOLDER)
+    with temporary_folder(spark) as folder:
+        context.setLocalProperty(_RELEASED_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_RELEASED_FOLDER, outer)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` in the executors' memory or on their disks while several writes read them."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.defaults import POLL_SECONDS
-from tickloom.session import no_rows
+from tickloom.session import no_rows, releasing
 from tickloom.sources.table import Batch
 
 
@@ -68,7 +68,8 @@ class MicroBatchJob(StreamJob):
             # Otherwise a cached batch keeps all shuffle partitions, however small it is, and each becomes a file.
             # The session is the stream's own copy, so the caller's is not affected.
             rows.sparkSession.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", "true")
-            self.process(rows, Batch(query_id.result(), number))
+            with releasing(self.spark):
+                self.process(rows, Batch(query_id.result(), number))
 
         writer = prepared.writeStream.foreachBatch(process_batch)
         query = writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
