@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at, frame, price_rows, stop_before_commit, tuples
+from tests.support import assert_same_table, at, frame, price_rows, stop_before_commit, tuples
 from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderChangedError, HeaderPolicy, append_ticks
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.operators.files import check_tick_files
-from tickloom.sources.data_folder import read_folder, watch_folder, write_folder
+from tickloom.session import configured
+from tickloom.sources.data_folder import read_folder, read_in_pieces, watch_folder, write_folder
+from tickloom.sources.price_files import parse_lines, price_files
 from tickloom.streaming.intake import FileIntake
 
 HEADER = "timestamp,symbol,current_price,open,high,low,volume"
@@ -49,6 +51,17 @@ def test_loading_a_folder_reports_what_it_skips(spark, raw, folder):
     assert tuples(loader.unreadable.read(), "path") == [("raw/bb_update_1.csv",)]
 
 
+def test_a_file_too_large_for_one_value_is_parsed_in_pieces_alike(spark, raw):
+    lines = (f"2025-03-03 16:00:00,{number}" if number % 9 else "cut off\r\n" for number in range(25_000))
+    (raw / "ü+ 1%_big.csv").write_bytes("\r\n".join(["timestamp,close", *lines]).encode())
+    (raw / "aa_small.csv").write_text(closes(1, 2))
+    whole = parse_lines(price_files(read_folder(spark, str(raw.parent)))).toArrow()
+
+    with configured(spark, {"spark.sql.sources.binaryFile.maxLength": 999, "spark.sql.files.maxPartitionBytes": "99k"}):
+        pieces = read_in_pieces(spark, str(raw.parent), max_bytes=999)
+        assert_same_table(parse_lines(price_files(pieces)).toArrow(), whole)
+
+
 def test_files_wait_until_their_symbol_has_enough_new_lines(spark, folder):
     contents = {"raw/aa_1.csv": closes(1, 2, 3, 4, 5), "raw/bb_1.csv": closes(1, 2)}
     job = NewFileIngest(spark, folder)

@@ -9,7 +9,7 @@ from tickloom.jobs.file_import import as_bars, as_ticks, price_history
 from tickloom.jobs.file_loading import NewFileIngest, PriceFileLoader
 from tickloom.jobs.tick_files import HeaderPolicy, append_ticks
 from tickloom.operators.files import check_tick_files, inventory
-from tickloom.sources.data_folder import read_folder, watch_folder
+from tickloom.sources.data_folder import read_folder, read_in_pieces, watch_folder
 from tickloom.sources.datasets import read_dataset
 from tickloom.streaming.intake import FileIntake
 
@@ -22,7 +22,7 @@ _IMPORTS = {"daily_bars": as_bars, "ticks": as_ticks}
 @command(_DATA_FOLDER, DATA_DIR, argument("dataset", "what the files' lines are", choices=_IMPORTS))
 def import_files(spark: SparkSession, args: Namespace) -> None:
     """Merge the price files into a new dataset, on which all other commands can run."""
-    history = price_history(read_folder(spark, args.data_folder))
+    history = price_history(read_in_pieces(spark, args.data_folder))
     _IMPORTS[args.dataset](history).write.parquet(f"{args.data_dir}/{args.dataset}.parquet")
 
 
@@ -30,7 +30,7 @@ def import_files(spark: SparkSession, args: Namespace) -> None:
 def load_files(spark: SparkSession, args: Namespace) -> None:
     """Load all price files into one typed table."""
     loader = PriceFileLoader(spark, args.output)
-    prices = loader.load(read_folder(spark, args.data_folder), 0.0 if args.fill_missing else None)
+    prices = loader.load(read_in_pieces(spark, args.data_folder), 0.0 if args.fill_missing else None)
     counts = (rows.count() for rows in (prices, loader.quarantine.read(), loader.unreadable.read()))
     print("{} rows loaded, {} lines quarantined, {} files unreadable".format(*counts))
 

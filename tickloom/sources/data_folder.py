@@ -15,6 +15,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom.operators.measures import First, Position
+from tickloom.operators.series import Series
 from tickloom.session import materialize, no_rows
 from tickloom.sources.filesystem import FileSystem
 
@@ -22,20 +24,51 @@ _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content
 _DATA_LINE_START = re.compile(rb"\n(?!\r?\n|\Z)")
 _HIDDEN = re.compile(r"(^|/)[._]|\._COPYING_(/|$)")
 _MAX_NAME_BYTES = 255
+_LINES_PER_PIECE = 10_000
 
 
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
     """The files of a data folder, empty and hidden ones included.
 
     A file that cannot be read has null content. So has one that is not UTF-8, but it keeps its ``bytes``.
+    Files above ``max_bytes``, if given, are left out unless they are hidden.
     """
     options = {"recursiveFileLookup": True, "ignoreCorruptFiles": True, "ignoreMissingFiles": True}
     files = spark.read.load(folder, "binaryFile", **options).where("length > 0")
+    if max_bytes is not None:
+        files = files.where(F.col("length") <= max_bytes)
     # Reading skips a damaged file, but the listing, which opens nothing, still has it.
     listed = _as_files(files.drop("content").join(files.select("path", "content"), "path", "left"), folder)
     return listed.where(~F.col("path").rlike(_HIDDEN.pattern)).unionByName(_unlisted_files(spark, folder))
 
 
+def read_in_pieces(spark: SparkSession, folder: str, max_bytes: int = 64 << 20) -> DataFrame:
+    """As :func:`read_folder`, for jobs that only parse price lines, and for price files of any size.
+
+    One above ``max_bytes`` is read by many tasks and comes as several rows. Each holds the header and some lines, and
+    tells the number of ``skipped_lines`` between the two.
+    """
+    whole = read_folder(spark, folder, max_bytes).drop("bytes").withColumn("skipped_lines", F.lit(0))
+    if not FileSystem(spark, folder).exists("raw"):
+        return whole
+    text = spark.read.text(f"{folder}/raw", lineSep="\n", pathGlobFilter="*.csv")
+    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    lines = text.where(F.col("_metadata.file_size") > max_bytes).select(
+        F.concat(F.lit("raw/"), name).alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place_in_split"),
+        "value",
+    )
+    in_order = Series.of(materialize(lines), ["split", "place_in_split"], key=["path"])
+    numbered = in_order.measure(number=Position(), header=First("value")).rows.where("number > 1")
+    skipped = (F.floor((F.col("number") - 2) / _LINES_PER_PIECE) * _LINES_PER_PIECE).alias("skipped_lines")
+    content = F.concat_ws("\n", "header", F.sort_array(F.collect_list(F.struct("number", "value")))["value"], F.lit(""))
+    pieces = numbered.groupBy("path", "modified_at", "size_bytes", "header", skipped)
+    return whole.unionByName(pieces.agg(F.try_validate_utf8(content).alias("content")).drop("header"))
+
+
 def _unlisted_files(spark: SparkSession, folder: str) -> DataFrame:
     """The empty and the hidden files, which Spark's reader passes over. Tasks read the hidden ones through Arrow."""
     files = FileSystem(spark, folder)

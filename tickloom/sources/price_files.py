@@ -39,11 +39,12 @@ def main_tick_files(files: DataFrame) -> DataFrame:
 
 def line_blocks(files: DataFrame) -> DataFrame:
     """Replace ``content`` by the ``header`` and blocks of lines, spread so that many tasks share a long file."""
-    lines = F.col("_all_lines")
-    blocks = F.transform(
-        F.sequence(F.lit(2), F.size(lines), F.lit(_LINES_PER_BLOCK)),
-        lambda first: F.struct(first.alias("_first_line"), F.slice(lines, first, _LINES_PER_BLOCK).alias("_lines")),
-    )
+    lines, skipped = F.col("_all_lines"), F.col("skipped_lines") if "skipped_lines" in files.columns else 0
+
+    def block(first: Column) -> Column:
+        return F.struct((first + skipped).alias("_first_line"), F.slice(lines, first, _LINES_PER_BLOCK).alias("_lines"))
+
+    blocks = F.transform(F.sequence(F.lit(2), F.size(lines), F.lit(_LINES_PER_BLOCK)), block)
     return (
         files.where(F.col("content").contains("\n"))
         .withColumns({"header": header_line("content"), "_all_lines": text_lines("content")})
@@ -65,7 +66,7 @@ def block_lines(blocks: DataFrame) -> DataFrame:
 
 def data_lines(files: DataFrame) -> DataFrame:
     """The non-empty lines after the header of price files, as text."""
-    lines = block_lines(line_blocks(files.select("path", "symbol", "content")))
+    lines = block_lines(line_blocks(files))
     return lines.select("path", "line_no", "symbol", "header", "line")
 
 
@@ -87,7 +88,7 @@ def parse_lines(files: DataFrame, fill_missing: float | None = None, keep: Seque
     def value(column: str) -> Column:
         return F.when(F.col("_places")[column].isNull(), fill_missing).otherwise(parse_number(field(column)))
 
-    blocks = line_blocks(files.select("path", "symbol", "content", *keep)).withColumn("_names", field_names("header"))
+    blocks = line_blocks(files).withColumn("_names", field_names("header"))
     blocks = blocks.withColumns(
         {"_width": F.size("_names"), "_places": F.struct(*map(place_of, ("timestamp", *BAR_VALUES)))}
     )
