@@ -44,7 +44,7 @@ def test_links_match_brute_force(spark, as_at_scale, dimensions, threshold, tile
     rows += [{"vec_id": None, "embedding": vectors[1]}, {"vec_id": None}]
     table = pa.Table.from_pylist(rows, SCHEMA)
     given = corpus.with_clashing_columns(spark.createDataFrame(table).repartition(3))
-    found = near_duplicate_vectors(given, threshold, tile_rows=tile_rows).collect()
+    found = near_duplicate_vectors(given, threshold, tile_values=tile_rows * dimensions).collect()
     assert sorted(map(tuple, found), key=str) == sorted(expected(table.to_pylist(), threshold), key=str)
 
 

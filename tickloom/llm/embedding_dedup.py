@@ -25,8 +25,9 @@ from tickloom.llm.frames import IDENTITY, class_columns, identity, uniform
 from tickloom.llm.scratch import keep, scratch
 
 _FEWEST_PIVOTS, _MOST_PIVOTS = 16, 4096
+_MOST_ZONES = 2 * _MOST_PIVOTS
 _SAMPLES_PER_PIVOT = 4
-_ROWS_AT_ONCE = 256
+_ROWS_AT_ONCE, _PAIRS_AT_ONCE = 256, 1 << 20
 # Widens every bound, so that rounding can only cause a comparison too many.
 _SLACK = 1e-7
 
@@ -34,14 +35,17 @@ _FINDINGS = f"vertex {IDENTITY}, leader {IDENTITY}, links long"
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.95, *, tile_rows: int = 2048, seed: int = 0
+    vectors: DataFrame, threshold: float = 0.95, *, tile_values: int = 1 << 20, seed: int = 0
 ) -> DataFrame:
     """Link all rows whose ``embedding`` has a cosine of ``threshold`` or more, in double precision.
 
     Returns for each row its ``vec_id``, ``n_links`` (the other rows linked directly), ``component_id`` (the smallest
     id that links lead to, null only if all those are) and ``kept`` (whether that is its own id). A vector that is
     null, empty or zero, or has a null or non-finite component, links with nothing, and neither do vectors of different
-    lengths. Equal vectors link, also in equal rows. ``tile_rows`` and ``seed`` shape the work, never the result.
+    lengths. Equal vectors link, also in equal rows.
+
+    Each side of a tile holds about ``tile_values`` numbers. Larger tiles need more memory and fewer copies of each
+    vector. Neither they nor the ``seed`` change the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1]")
@@ -49,7 +53,9 @@ def near_duplicate_vectors(
     with scratch(vectors) as save:
         counted = F.min(identity("vec_id", "vector")).alias("vertex"), F.count("*").alias("copies")
         distinct = save(rows.where("vector IS NOT NULL").groupBy("vector").agg(*counted))
-        place = _placement(distinct, _choose_pivots(distinct, threshold, tile_rows, seed), threshold)
+        count, dimensions = distinct.agg(F.count("*"), F.ceil(F.avg(F.size("vector")))).first()
+        tile_rows = max(tile_values // (dimensions or 1), 1)
+        place = _placement(distinct, _choose_pivots(distinct, count, threshold, tile_rows, seed), threshold)
         placed = save(distinct.withColumn("place", place).select("vertex", "copies", "vector", "place.*"))
         # There are at most two zones for each of a bounded number of pivots.
         zones = F.broadcast(save(_zones(placed)))
@@ -87,10 +93,9 @@ class _Pivots:
     lengths: np.ndarray
 
 
-def _choose_pivots(distinct: DataFrame, threshold: float, tile_rows: int, seed: int) -> _Pivots:
-    """Pivots from a bounded sample. Sampled vectors that link give one pivot, in their middle."""
-    count = distinct.count()
-    wanted = min(max(count // tile_rows, _FEWEST_PIVOTS), _MOST_PIVOTS)
+def _choose_pivots(distinct: DataFrame, count: int, threshold: float, tile_rows: int, seed: int) -> _Pivots:
+    """Pivots for cells of half a tile, from a bounded sample. Vectors that link give one pivot, in their middle."""
+    wanted = min(max(2 * count // tile_rows, _FEWEST_PIVOTS), _MOST_PIVOTS)
     draw, size = uniform(seed, "vertex"), wanted * _SAMPLES_PER_PIVOT
     sample = distinct.where(draw * count < 2 * size).orderBy(draw).limit(size).select("vector").toArrow()
     matrix, lengths = _matrix(sample["vector"])
@@ -157,36 +162,42 @@ def _join_zones(placed: DataFrame, zones: DataFrame, threshold: float, tile_rows
 
     def join(tile: pa.Table) -> pa.Table:
         hosts, guests = tile.filter(tile["visits"].is_valid()), tile.filter(tile["visits"].is_null())
+        if not len(hosts) or not len(guests):
+            return schema.empty_table()
         return pa.table(_compare(hosts, guests, threshold), schema=schema)
 
     residents = in_tiles(placed.withColumn("host", F.col("zone")), "residents", "visitors")
     travelling = placed.withColumn("host", F.explode("visits")).drop("visits")
     both = residents.unionByName(in_tiles(travelling, "visitors", "residents"), allowMissingColumns=True)
-    return both.drop("first", "all_copies").groupBy("host", "residents", "visitors").applyInArrow(join, _FINDINGS)
+    tiles = both.drop("first", "all_copies").groupBy("host", "residents", "visitors", F.size("vector"))
+    return tiles.applyInArrow(join, _FINDINGS)
 
 
 def _compare(hosts: pa.Table, guests: pa.Table, threshold: float) -> list:
     """For each row of a tile that links: its vertex, one that it is connected with, and its number of links."""
     rows = pa.concat_tables([hosts, guests])
-    (matrix, lengths), vertices = _matrix(rows["vector"]), rows["vertex"].combine_chunks()
+    (matrix, _), vertices = _matrix(rows["vector"]), rows["vertex"].combine_chunks()
     norms, zones, copies = np.linalg.norm(matrix, axis=1), rows["zone"].to_numpy(), rows["copies"].to_numpy()
     ranks = np.argsort(np.lexsort([field.to_numpy() for field in reversed(vertices.flatten())]))
     visits = hosts["visits"].combine_chunks()
-    visited = np.zeros((len(hosts), 2 * _MOST_PIVOTS), bool)
-    visited[pc.list_parent_indices(visits).to_numpy(), visits.flatten().to_numpy()] = True
+    # In rising order, each host and zone that it visits as one number, and then a number above them all.
+    visited = pc.list_parent_indices(visits).to_numpy() * _MOST_ZONES + visits.flatten().to_numpy()
+    visited = np.append(visited, len(hosts) * _MOST_ZONES)
 
     points, roots, links = _unit(matrix), np.arange(len(rows)), np.zeros(len(rows), np.int64)
-    for first in range(len(hosts), len(rows), _ROWS_AT_ONCE):
-        cosines = points[first : first + _ROWS_AT_ONCE] @ points[: len(hosts)].T
-        guest, host = np.divmod(np.flatnonzero(cosines >= threshold - _SLACK), max(len(hosts), 1))
+    step = max(_PAIRS_AT_ONCE // len(hosts), 1)
+    for first in range(len(hosts), len(rows), step):
+        cosines = points[first : first + step] @ points[: len(hosts)].T
+        guest, host = np.divmod(np.flatnonzero(cosines >= threshold - _SLACK), len(hosts))
         cosine, guest = cosines[guest, host], guest + first
         # Near the threshold the plain formula decides, which does not depend on how the product above was summed.
         for pair in np.flatnonzero(cosine < threshold + _SLACK):
             one, other = guest[pair], host[pair]
             cosine[pair] = math.fsum(matrix[one] * matrix[other]) / (norms[one] * norms[other])
         # A pair in which each visits the other's zone meets twice, and counts where the smaller is the guest.
-        counts_here = ~visited[host, zones[guest]] | (ranks[guest] < ranks[host])
-        linked = (cosine >= threshold) & (lengths[guest] == lengths[host]) & counts_here
+        return_visit = host * _MOST_ZONES + zones[guest]
+        meets_twice = visited[np.searchsorted(visited, return_visit)] == return_visit
+        linked = (cosine >= threshold) & (~meets_twice | (ranks[guest] < ranks[host]))
         guest, host = guest[linked], host[linked]
         np.add.at(links, guest, copies[host])
         np.add.at(links, host, copies[guest])
