@@ -28,6 +28,13 @@ def test_the_prefilter_passes_few_windows_of_distinct_texts(spark):
     assert sum(row.stop - row.start for row in estimated_repeats(docs, 35, 20_000).collect()) < 0.03 * 40 * 500
 
 
+def test_both_passes_of_the_prefilter_share_one_shuffle_of_the_texts(spark, sample):
+    passages = estimated_repeats(queries.read_table(spark, sample, "documents"), 35, 200_000)
+    passages.collect()
+    plan = passages._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert (plan.count("- Exchange "), plan.count("- ReusedExchange ")) == (3, 1)
+
+
 @pytest.mark.parametrize("window, sizes", [(35, {}), (35, {"block_bytes": 20_000, "bucket_bytes": 600}), (2, {})])
 def test_removal_matches_brute_force_however_the_work_is_divided(spark, as_at_scale, window, sizes):
     edges = [f"{mark} {corpus.prose(count, ('edge', count))} {mark}" for count in (34, 35) for mark in "<>"]

@@ -9,11 +9,13 @@
 A sketch never underestimates, so no repeated window is lost, and the exact grouping clears the others.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import arrow_schema, flatten, slices, substrings, utf8
@@ -26,7 +28,7 @@ from tickloom.llm.windows import WindowSearch, edited_text, outside, with_spans
 _SKETCH_ROWS = 4
 _COUNTERS_PER_WINDOW = 4
 
-_ADDRESSES = "block long, shard long, addresses binary"
+_ADDRESSES = "block int, shard int, addresses binary"
 _PASSAGES = f"doc {IDENTITY}, start long, stop long, text binary"
 
 
@@ -49,7 +51,9 @@ def remove_repeated_words(
 
 def estimated_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFrame:
     """The runs of windows that the merged sketch counts twice or more, with their words joined by single spaces."""
-    blocks = total(docs, F.octet_length("text")) // block_bytes + 1
+    needed = total(docs, F.octet_length("text")) // block_bytes + 1
+    tasks = min(needed, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    blocks = math.ceil(needed / tasks) * tasks
     address_schema, passage_schema = arrow_schema(_ADDRESSES), arrow_schema(_PASSAGES)
 
     def addresses(texts: pa.Array) -> np.ndarray:
@@ -69,7 +73,7 @@ def estimated_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFra
         firsts = np.flatnonzero(changes(counted >> 32))
         bounds = 4 * np.append(firsts, len(counted))
         packed = substrings(counted.astype(np.uint32).view(np.uint8), bounds[:-1], bounds[1:])
-        shards = (counted[firsts] >> 32).astype(np.int64)
+        shards = (counted[firsts] >> 32).astype(np.int32)
         return pa.table([pa.repeat(block["block"][0], len(shards)), shards, packed], schema=address_schema)
 
     def merge_and_estimate(shard: pa.Table) -> pa.Table:
@@ -98,13 +102,17 @@ def estimated_repeats(docs: DataFrame, window: int, block_bytes: int) -> DataFra
             found.append(pa.table(columns, schema=passage_schema))
         return pa.concat_tables(found).combine_chunks()
 
-    def in_blocks():
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Give every task as many groups. Hashing so few and large ones would leave some tasks several times more."""
+        return rows.repartitionById(tasks, number).groupBy(number)
+
+    def in_blocks() -> GroupedData:
         texts = docs.select(document_identity().alias("doc"), utf8("text").alias("text"))
-        return texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks))).groupBy("block")
+        return dealt(texts.withColumn("block", F.pmod(F.xxhash64("doc"), F.lit(blocks)).cast("int")), "block")
 
     sketches = in_blocks().applyInArrow(sketch, _ADDRESSES)
-    estimates = sketches.groupBy("shard").applyInArrow(merge_and_estimate, _ADDRESSES)
-    return in_blocks().cogroup(estimates.groupBy("block")).applyInArrow(extract, _PASSAGES)
+    estimates = dealt(sketches, "shard").applyInArrow(merge_and_estimate, _ADDRESSES)
+    return in_blocks().cogroup(dealt(estimates, "block")).applyInArrow(extract, _PASSAGES)
 
 
 def count_min(addresses: np.ndarray) -> np.ndarray:
