@@ -17,7 +17,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import arrow_schema, gathered, slices, text_function, utf8
@@ -30,6 +30,8 @@ from tickloom.llm.shingles import ShingleSets
 
 _LEVELS_PER_SHUFFLE = 3
 _FIRST_WAVE_TREES = 3
+# So many paths' tiles may share one copy of their texts. It bounds what a task holds at once.
+_PATHS_PER_PARCEL = 13
 # What a document weighs in a task beyond its shingles. It bounds the number of short documents in a node.
 _DOCUMENT_WEIGHT = 512
 
@@ -116,7 +118,7 @@ class NearDuplicates:
         level = self._levels_from(0).stop
         early = members.where(F.col("path") < _FIRST_WAVE_TREES * self.forest.paths(level))
         early = early.withColumn("leader", F.col("doc"))
-        part = self._block_among(F.col("main_weight") + F.col("other_weight"))
+        part = F.pmod(F.xxhash64("node", "doc"), self._blocks(F.col("main_weight") + F.col("other_weight")))
         parts = early.join(save(self._mixed_nodes(early)), "node").withColumn("tile", part)
         classes = leaders(self._compare(parts, texts, level, save), save)
 
@@ -152,10 +154,8 @@ class NearDuplicates:
         return mixed.agg(F.min("node").alias("node")).drop("roster")
 
     def _blocks(self, weight: Column) -> Column:
-        return F.ceil(weight / self.task_shingles)
-
-    def _block_among(self, weight: Column) -> Column:
-        return F.pmod(F.xxhash64("node", "doc"), self._blocks(weight))
+        """Enough blocks for ``weight``, as a power of two, so that similar nodes are cut alike."""
+        return F.pow(2, F.ceil(F.log2(F.ceil(weight / self.task_shingles)))).cast("long")
 
     def _tiles(self) -> Column:
         """The tiles of a member. A tile is two blocks of a node, and blocks of the main class need not meet."""
@@ -165,8 +165,8 @@ class NearDuplicates:
             rest = F.filter(F.sequence(F.lit(0), partners - 1), lambda partner: partner != block)
             return F.transform(rest, lambda partner: F.least(block, partner) + F.greatest(block, partner) * others)
 
-        in_main = tiles(others + self._block_among(F.col("main_weight")), others)
-        in_others = tiles(self._block_among(F.col("other_weight")), others + mains)
+        in_main = tiles(others + F.pmod(F.xxhash64("doc"), mains), others)
+        in_others = tiles(F.pmod(F.xxhash64("doc"), others), others + mains)
         return F.when(F.col("leader") == F.col("main"), in_main).otherwise(in_others)
 
     def _branch(self, members: DataFrame, texts: DataFrame, levels: range) -> DataFrame:
@@ -187,24 +187,38 @@ class NearDuplicates:
         return members.join(texts, "doc").mapInArrow(lambda batches: gathered(branch(batches)), _MEMBERS)
 
     def _compare(self, tiles: DataFrame, texts: DataFrame, level: int, save: Save) -> DataFrame:
-        """Links between the classes of the similar documents in each tile. A task takes many small tiles at once."""
+        """Links between the classes of the similar documents in each tile. A task takes many parcels at once."""
         forest, schema = self.forest, arrow_schema(_LINKS)
 
         def compare(group: pa.Table) -> pa.Table:
-            texts, labels = group["text"].combine_chunks().dictionary_encode(), group["leader"].combine_chunks()
-            sets = ShingleSets.of(texts.dictionary, self.shingle_words).take(texts.indices.to_numpy())
+            labels, places = group["leader"].combine_chunks(), group["places"].combine_chunks()
+            sets = ShingleSets.of(group["text"].combine_chunks(), self.shingle_words)
             keys = np.stack([field.to_numpy() for field in labels.flatten()], axis=1)
             _, examples, vertices = np.unique(keys, return_index=True, return_inverse=True, axis=0)
-            roots, tile, paths = np.arange(len(examples)), group["tile"].to_numpy(), group["path"].to_pylist()
-            order = np.argsort(tile)
-            for rows in np.split(order, np.flatnonzero(changes(tile[order]))[1:]):
-                forest.link(sets.take(rows), vertices[rows], roots, level, paths[rows[0]])
+            tile, paths = (field.to_numpy() for field in places.flatten().flatten())
+            roots, owners, order = np.arange(len(examples)), places.value_parent_indices().to_numpy(), np.argsort(tile)
+            for own in np.split(order, np.flatnonzero(changes(tile[order]))[1:]):
+                forest.link(sets.take(owners[own]), vertices[owners[own]], roots, level, int(paths[own[0]]))
             linked = np.flatnonzero(roots != np.arange(len(roots)))
             return pa.table([labels.take(examples[linked]), labels.take(examples[roots[linked]])], schema=schema)
 
-        tiles = save(tiles.select(F.xxhash64("node", "tile").alias("tile"), "path", "doc", "leader", "weight"))
-        groups = 2 * total(tiles, "weight") // self.task_shingles + 1
-        return tiles.join(texts, "doc").groupBy(F.pmod("tile", F.lit(groups))).applyInArrow(compare, _LINKS)
+        parcels = save(_parcels(tiles, self.task_shingles))
+        groups = 2 * total(parcels, "weight") // self.task_shingles + 1
+        return parcels.join(texts, "doc").groupBy(F.pmod("parcel", F.lit(groups))).applyInArrow(compare, _LINKS)
+
+
+def _parcels(tiles: DataFrame, task_shingles: int) -> DataFrame:
+    """Bundle tiles with much the same members into parcels, in which each document travels once with its ``places``.
+
+    A class meets its neighbours on many paths. Those tiles mostly agree on the member with the smallest hash. Only
+    members that lie in one tile of their node are asked, so a parcel holds at most one tile per path.
+    """
+    tiles = tiles.withColumn("tile", F.xxhash64("node", "tile"))
+    in_one_tile = (F.col("leader") == F.col("main")) & (F.col("other_weight") <= task_shingles)
+    smallest = F.min(F.when(in_one_tile, F.xxhash64("doc"))).over(Window.partitionBy("tile"))
+    parcel = F.xxhash64(F.coalesce(smallest, "tile"), F.floor(F.col("path") / _PATHS_PER_PARCEL))
+    bundled = tiles.withColumn("parcel", parcel).groupBy("parcel", "doc", "leader", "weight")
+    return bundled.agg(F.collect_list(F.struct("tile", "path")).alias("places"))
 
 
 def _with_leaders(rows: DataFrame, classes: DataFrame) -> DataFrame:
