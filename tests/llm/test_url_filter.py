@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm import corpus
 from tickloom.llm import queries
-from tickloom.llm.bloom_cascade import BloomCascade
+from tickloom.llm.bloom_cascade import BloomCascade, CascadeTooLarge
 from tickloom.llm.url_filter import judge_urls
 
 RULE_COLUMNS = "host string, path string, verdict string"
@@ -38,16 +38,17 @@ def test_the_cascade_is_exact_over_its_universe_even_if_undersized(spark):
     assert all(listed == (int(key) % 7 == 0) for key, listed in found)
 
 
-def test_verdicts_match_brute_force_without_a_join(spark):
+@pytest.mark.parametrize("settings, joins", [({}, False), ({"max_bytes": 0}, True)])
+def test_verdicts_match_brute_force_and_need_a_join_only_if_the_cascade_is_too_large(spark, settings, joins):
     rules = [*queries.URL_RULES * 2, ("test", None, "allow"), ("a.test", "/", "allow"), ("test", "/en", "block")]
     hosts = ["", *"example.org A.B.Example.ORG badexample.org org org. x.com x.com:80 a.test É.org".split()]
     paths = ["", "/de\n/", *"/ /es/ /ES/ /en/1 /en/2 /en/12?q=/de/ ?/es/ #/fr/ /fr/é /de/a://b".split()]
     urls = [f"https://{host}{path}" for host, path in itertools.product(hosts, paths)]
     urls += [None, "", "example.org/es/", "://", urls[2], f"http://{'a.' * 50_000}example.org/es/{'b' * 100_000}"]
-    judged = judge_urls(pages(spark, urls), spark.createDataFrame(rules, RULE_COLUMNS), default="block")
+    judged = judge_urls(pages(spark, urls), spark.createDataFrame(rules, RULE_COLUMNS), default="block", **settings)
     found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in corpus.in_order(judged)]
     assert found == [expected(url, rules, "block") for url in urls]
-    assert not re.search("Join|Exchange", judged._jdf.queryExecution().executedPlan().toString())
+    assert bool(re.search("Join|Exchange", judged._jdf.queryExecution().executedPlan().toString())) == joins
 
 
 @pytest.mark.parametrize("urls, rules", [([], queries.URL_RULES), (["http://example.org/es/"], [])])
@@ -65,8 +66,14 @@ def test_malformed_rules_are_refused(spark, rule):
 
 
 def test_an_oversized_cascade_is_refused(spark):
-    with pytest.raises(ValueError, match="more than 0 bytes"):
-        judge_urls(pages(spark, []), spark.createDataFrame(queries.URL_RULES, RULE_COLUMNS), max_bytes=0)
+    keys = spark.range(1000).select(F.col("id").cast("string"))
+    with pytest.raises(CascadeTooLarge, match="more than 100 bytes"):
+        BloomCascade.build(keys, keys, universe_size=1000, max_bytes=100)
+
+
+def test_no_pages_give_no_rows_under_an_oversized_list(spark):
+    rules = spark.createDataFrame(queries.URL_RULES, RULE_COLUMNS)
+    assert judge_urls(pages(spark, []), rules, max_bytes=0).select("rule", "verdict").collect() == []
 
 
 def test_report_matches_brute_force(spark, sample):

@@ -23,6 +23,10 @@ from tickloom.llm.scratch import scratch
 _FALSE_POSITIVE_RATE = 1 / 32
 
 
+class CascadeTooLarge(ValueError):
+    """The cascade would outgrow what may be sent to every executor."""
+
+
 def _bit_positions(keys: list[bytes], level: int, bits: int, probes: int) -> Iterator[np.ndarray]:
     """Every level hashes the keys anew, so no two keys collide in all of them."""
     state = np.fromiter((xxhash.xxh3_64_intdigest(key, level) for key in keys), np.uint64, len(keys))
@@ -89,7 +93,7 @@ class BloomCascade:
                 probes = math.ceil(-math.log2(rate))
                 bits = math.ceil(count * probes / math.log(2))
                 if bits + sum(level.bits for level in levels) > 8 * max_bytes:
-                    raise ValueError(f"The cascade needs more than {max_bytes} bytes; allow more or split the list")
+                    raise CascadeTooLarge(f"The cascade needs more than {max_bytes} bytes")
                 levels.append(_Level.of(inside, len(levels), bits, probes))
                 wrong = levels[-1].passing(outside)
                 if outside is universe:

@@ -2,7 +2,8 @@
 
 A rule's *shape* is its number of host labels, the length of its path, and its verdict. Cutting a URL to a shape gives
 the key of the only rule of that shape that could fit it. The keys of all URLs are the universe over which the cascade
-is exact, so pages are judged where they lie, without a join or a shuffle.
+is exact, so pages are judged where they lie, without a join or a shuffle. Only a list whose cascade is too large to
+broadcast is joined with those keys instead.
 """
 
 import string
@@ -11,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions.columns import evaluated_once
-from tickloom.llm.bloom_cascade import BloomCascade
-from tickloom.llm.frames import derive
+from tickloom.llm.bloom_cascade import BloomCascade, CascadeTooLarge
+from tickloom.llm.frames import derive, look_up
+from tickloom.llm.scratch import keep
 
 VERDICTS = ("allow", "block")
 
@@ -29,7 +31,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ma
     ``rules`` has a ``host``, a ``path`` that is null, empty or starts with ``/``, and a ``verdict`` of ``allow`` or
     ``block``; any other rule is an error. A rule fits its host and all subdomains, if the URL's path starts with its
     own. The longest rule wins, written as host and path; of equally long ones a block, and then the longer host.
-    Without a fitting rule, ``rule`` is null and the verdict is ``default``. ``max_bytes`` bounds the cascade.
+    Without a fitting rule, ``rule`` is null and the verdict is ``default``. ``max_bytes`` bounds the cascade that is
+    broadcast, and does not change the result.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
@@ -40,22 +43,37 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ma
 
     candidates = _candidates(_shapes(rules))
     keys = parsed.select(evaluated_once(candidates).alias("all")).select(F.explode(F.transform("all", _key)))
-    cascade = BloomCascade.build(rules.select(_key(F.struct("*"))), keys, pages.count(), max_bytes)
-
-    def rank(rule: Column, listed: Column) -> Column:
-        name = F.concat(rule["host"], rule["path"])
-        order = [F.length(name).alias("length"), rule["verdict"].alias("verdict"), F.length(rule["host"]).alias("host")]
-        return F.when(listed, F.struct(*order, name.alias("name")))
-
-    offered = parsed.withColumn("rule", evaluated_once(candidates))
-    best = F.array_max(F.zip_with("rule", cascade.contains_each(F.transform("rule", _key)), rank))
+    listed = rules.select(_key(F.struct("*")).alias("key"))
 
     def columns(rule: Column) -> dict[str, Column]:
         return {"rule": rule["name"], "verdict": F.coalesce(rule["verdict"], F.lit(default))}
 
+    try:
+        cascade = BloomCascade.build(listed, keys, pages.count(), max_bytes)
+    except CascadeTooLarge:
+        decided = keep(_best_rules(parsed, candidates, listed))
+        return look_up(parsed, F.concat("host", "path"), decided, lambda found: columns(found["best"]))
+
+    offered = parsed.withColumn("rule", evaluated_once(candidates))
+    fitting = cascade.contains_each(F.transform("rule", _key))
+    best = F.array_max(F.zip_with("rule", fitting, lambda rule, fits: F.when(fits, _rank(rule))))
     return derive(offered, best, columns)
 
 
+def _best_rules(parsed: DataFrame, candidates: Column, listed: DataFrame) -> DataFrame:
+    """The ``best`` rule of each different ``address`` that has one. Adaptive execution splits a much-used rule."""
+    offered = parsed.select("host", "path").distinct().withColumn("rule", F.explode(candidates))
+    fitting = offered.join(listed, _key(F.col("rule")) == F.col("key"), "left_semi")
+    return fitting.groupBy(F.concat("host", "path").alias("address")).agg(F.max(_rank(F.col("rule"))).alias("best"))
+
+
+def _rank(rule: Column) -> Column:
+    """A rule's ``name`` and ``verdict``, in a struct that is greatest for the rule that wins."""
+    name = F.concat(rule["host"], rule["path"])
+    order = [F.length(name).alias("length"), rule["verdict"].alias("verdict"), F.length(rule["host"]).alias("host")]
+    return F.struct(*order, name.alias("name"))
+
+
 def _lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
