@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm import corpus
-from tickloom.llm import queries
+from tickloom.llm import language, queries
 from tickloom.llm.language import LanguageModel
 
 SCRIPTS = [("aa", "aeiklmn"), ("bb", "aouprst"), ("cc", "bdegiuz"), ("cc", "бдегиуз")]
@@ -46,6 +46,18 @@ def test_odd_foreign_and_very_long_texts(spark, model):
     assert [row["nearest_language"] for row in found[4:]] == ["bb", "bb"]
 
 
+@pytest.mark.parametrize("piece_chars", [1, 2, 3, 50])
+def test_grams_counted_piece_by_piece_are_those_of_the_whole_text(monkeypatch, piece_chars):
+    given = [(text or "").encode() for text in [*corpus.ODD_TEXTS, corpus.prose(80, 0).replace("a", " 1 ")]]
+
+    def counted():
+        return [np.stack(language._count_grams(text, language._letter_table())).tolist() for text in given]
+
+    whole = counted()
+    monkeypatch.setattr(language, "_CHARS_AT_ONCE", piece_chars)
+    assert counted() == whole
+
+
 def test_a_model_of_no_documents_knows_no_language(spark):
     nothing = corpus.documents(spark, [])
     blank = LanguageModel.fit(nothing)

@@ -27,11 +27,16 @@ _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 3
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_CHARS_AT_ONCE = 1 << 18
 _ITERATIONS = 20
 # A radius is this multiple of the distance within which this share of the centroid's texts lies.
 _RADIUS_MARGIN, _RADIUS_SHARE = 1.1, 0.99
 
 _CENTROIDS = "lang string, members long, radius double, centroid array<float>"
+_GRAMS = "features array<short>, counts array<long>"
+
+Sparse = tuple[np.ndarray, np.ndarray]
+"""Features in rising order, and a number for each."""
 
 
 @functools.cache
@@ -41,26 +46,42 @@ def _letter_table() -> np.ndarray:
     return np.fromiter((ord(one.lower()[0]) * (unicodedata.category(one)[0] in "LM") for one in letters), np.uint32)
 
 
-def _count_grams(text: bytes, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _count_pieces(text: str, letters: np.ndarray) -> Iterator[Sparse]:
+    """For each piece of a text, the counts of the grams that end in it."""
+    before = np.empty(0, np.uint32)
+    for first in range(0, len(text), _CHARS_AT_ONCE):
+        piece = np.frombuffer(text[first : first + _CHARS_AT_ONCE].encode("utf-32-le"), np.uint32)
+        codes = np.concatenate([before, letters[piece]])
+        codes = codes[(codes != 0) | changes(codes)]
+        grams = (codes + np.uint32(1)) * _MULTIPLIER
+        found = [grams[len(before) :][codes[len(before) :] != 0]]
+        for length in range(1, _LONGEST_GRAM):
+            grams = (grams[:-1] ^ grams[:-1] >> 15 ^ codes[length:]) * _MULTIPLIER
+            found.append(grams[max(len(before) - length, 0) :])
+        features = np.concatenate(found) >> 32 - _FEATURE_BITS
+        features.sort()
+        firsts = np.flatnonzero(changes(features))
+        yield features[firsts], np.append(firsts[1:], len(features))[: len(firsts)] - firsts
+        before = codes[1 - _LONGEST_GRAM :]
+
+
+def _add(one: Sparse, other: Sparse) -> Sparse:
+    counts = np.bincount(*map(np.concatenate, zip(one, other))).astype(np.int64)
+    return np.flatnonzero(counts), counts[counts > 0]
+
+
+def _count_grams(text: bytes, letters: np.ndarray) -> Sparse:
     """The features of a whole text and how often each occurs. All that lies between words is one blank."""
-    codes = letters[np.frombuffer(f" {text.decode(errors='replace')} ".encode("utf-32-le"), np.uint32)]
-    codes = codes[(codes != 0) | changes(codes)]
-    grams = [(codes + np.uint32(1)) * _MULTIPLIER]
-    for length in range(1, _LONGEST_GRAM):
-        grams.append((grams[-1][:-1] ^ grams[-1][:-1] >> 15 ^ codes[length:]) * _MULTIPLIER)
-    features = np.concatenate([grams[0][codes != 0], *grams[1:]]) >> 32 - _FEATURE_BITS
-    features.sort()
-    firsts = np.flatnonzero(changes(features))
-    return features[firsts], np.append(firsts[1:], len(features))[: len(firsts)] - firsts
-
-
-def _vector(text: bytes, letters: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    features, counts = _count_grams(text, letters)
+    return functools.reduce(_add, _count_pieces(f" {text.decode(errors='replace')} ", letters))
+
+
+def _vector(grams: Sparse, idf: np.ndarray) -> Sparse:
+    features, counts = grams
     weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
     return features, weights / (np.linalg.norm(weights) or 1)
 
 
-def _cluster(vectors: list[tuple[np.ndarray, np.ndarray]], clusters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _cluster(vectors: list[Sparse], clusters: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Spherical k-means, started from groups by length: the centroids, their numbers of texts, and their radii."""
     features, weights = (np.concatenate(parts) for parts in zip(*vectors))
     sizes = np.array([len(own) for own, _ in vectors])
@@ -101,7 +122,8 @@ class LanguageModel:
         """Learn from the ``text`` and ``lang`` of the documents that have a language and a letter.
 
         Document frequencies cover them all. Each language's ``clusters`` centroids are fitted on a seeded sample of at
-        most ``sample_size`` whole texts. More than ``max_languages`` languages are an error, which bounds the model.
+        most ``sample_size`` whole texts. Only their gram counts meet in one task, and those are bounded however long
+        the texts are. More than ``max_languages`` languages are an error, which bounds the model.
         """
         labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
         labelled = labelled.select("lang", utf8("text").alias("text"), uniform(seed, "doc_id", "text").alias("draw"))
@@ -114,9 +136,15 @@ class LanguageModel:
                     counts[_count_grams(text.as_py(), letters.value)[0]] += 1
             yield pa.record_batch({"feature": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+        def count_grams(texts: pa.Array) -> pa.Array:
+            features, counts = zip(*(_count_grams(text, letters.value) for text in texts.to_pylist()))
+            columns = [pa.array([own.astype(np.int16) for own in features]), pa.array(counts)]
+            return pa.StructArray.from_arrays(columns, ["features", "counts"])
+
         def cluster(group: pa.Table) -> pa.Table:
-            texts = (group["text"][row].as_py() for row in np.argsort(group["draw"].to_numpy()))
-            vectors = [vector for text in texts if len((vector := _vector(text, letters.value, idf))[0])]
+            ordered = group.sort_by("draw")["grams"].combine_chunks()
+            grams = zip(*(field.to_numpy(zero_copy_only=False) for field in ordered.flatten()))
+            vectors = [_vector(own, idf) for own in grams if len(own[0])]
             if not vectors:
                 return schema.empty_table()
             centroids, members, radii = _cluster(vectors, clusters)
@@ -133,6 +161,7 @@ class LanguageModel:
             idf = (np.log((1 + (documents or 0)) / (1 + frequencies)) + 1).astype(np.float32)
 
             drawn = labelled.join(F.broadcast(sizes), "lang").where(F.col("draw") * F.col("count") < sample_size + 20)
+            drawn = drawn.select("lang", "draw", text_function(count_grams, _GRAMS)(F.col("text")).alias("grams"))
             place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
             sample = drawn.withColumn("place", place).where(F.col("place") <= sample_size)
             found = _without_strays(save(sample.groupBy("lang").applyInArrow(cluster, _CENTROIDS)).toArrow())
@@ -154,7 +183,7 @@ class LanguageModel:
             cosines = np.full((len(texts), centroids.shape[1] + 1), -1.0)
             for row, text in enumerate(texts.to_pylist()):
                 if text is not None:
-                    features, weights = _vector(text, letters, idf)
+                    features, weights = _vector(_count_grams(text, letters), idf)
                     cosines[row, 1:] = weights @ centroids.take(features, axis=0)
             return pa.StructArray.from_arrays([cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1)], ["at", "score"])
 
