@@ -17,14 +17,15 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tickloom.operators.joins import MAX_TILE_ROWS
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.schemas import DATASETS
 from tickloom.sources.filesystem import FileSystem
 
 START = datetime(2025, 3, 3, 15, tzinfo=UTC)
 
-# Settings under which series are cut and nothing is small enough to broadcast.
-AS_AT_SCALE = {MAX_SERIES_ROWS: 7, "spark.sql.autoBroadcastJoinThreshold": -1}
+# Settings under which series are cut, repeated join keys are tiled and nothing is small enough to broadcast.
+AS_AT_SCALE = {MAX_SERIES_ROWS: 7, MAX_TILE_ROWS: 1, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether a query holds up on large, skewed input."""
 
 import re
+from collections import Counter
 from pathlib import Path
 from unittest import mock
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tickloom.models.trend import walk_forward
 from tickloom.operators.indicators import indicator_rows
-from tickloom.operators.joins import lookup
+from tickloom.operators.joins import MAX_TILE_ROWS, lookup, tiled_join
 from tickloom.operators.measures import Position
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.series import Series
@@ -82,6 +83,20 @@ def test_lookup_splits_a_hot_key_even_between_aggregates(spark, skewed, plan_of)
         assert "skew=true" in plan_of(joined.groupBy("symbol").agg(F.count_if(F.col("id") < F.col("top"))))
 
 
+@pytest.mark.parametrize("busy_left, busy_right", [(300, 300), (5_000, 2), (2, 5_000)])
+def test_the_pairs_of_a_crowded_key_are_whole_and_spread_over_tasks(spark, busy_left, busy_right):
+    def side(name: str, busy: int) -> DataFrame:
+        symbol = f"CASE WHEN id < {busy} THEN 'BUSY' WHEN id % 2 = 0 THEN '{name}' ELSE string(id % 50) END AS symbol"
+        return spark.range(0, busy + 200, 1, 1).selectExpr(symbol, f"id AS {name}")
+
+    left, right = side("one", busy_left), side("other", busy_right)
+    with configured(spark, {MAX_TILE_ROWS: 30}):
+        pairs = tiled_join(left, "one", right, "other", ["symbol"]).withColumn("task", F.spark_partition_id()).collect()
+
+    assert sorted(pair[:-1] for pair in pairs) == sorted(map(tuple, left.join(right, "symbol").collect()))
+    assert max(Counter(pair.task for pair in pairs).values()) < len(pairs) / 4
+
+
 def test_segments_are_spread_even_if_the_rows_come_gathered_by_symbol(spark, skewed):
     with configured(spark, {MAX_SERIES_ROWS: 1_000, "spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered = Series.of(skewed.repartition("symbol"), ["id"]).measure(position=Position()).rows

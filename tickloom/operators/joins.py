@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tickloom.operators.measures import LastKnown
 from tickloom.operators.series import Series
+from tickloom.session import materialize
+
+MAX_TILE_ROWS = "spark.tickloom.maxJoinTileRows"
 
 
 def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str] = ("symbol",), how: str = "left") -> DataFrame:
@@ -21,6 +24,35 @@ def lookup(rows: DataFrame, entries: DataFrame, key: Sequence[str] = ("symbol",)
     return rows.join(entries.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
+def tiled_join(left: DataFrame, left_id: str, right: DataFrame, right_id: str, key: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have very many rows on either side, or on both.
+
+    The rows of such a key are dealt by id into blocks of about ``MAX_TILE_ROWS``, and each two blocks meet in a tile
+    of their own. Adaptive execution would not do: it weighs a join's input, and here the output is what grows.
+    """
+    most = int(left.sparkSession.conf.get(MAX_TILE_ROWS, "4096"))
+    sides = left.select(*key, F.lit("left").alias("_side")).union(right.select(*key, F.lit("right")))
+
+    def blocks(side: str) -> Column:
+        return F.greatest(F.ceil(F.count_if(F.col("_side") == side) / most), F.lit(1)).alias(f"_{side}")
+
+    crowded = sides.groupBy(*key).agg(blocks("left"), blocks("right")).where("_left > 1 OR _right > 1")
+    if crowded.isEmpty():
+        return left.join(right, list(key))
+    crowded = materialize(crowded)
+
+    def in_tiles(rows: DataFrame, row_id: str, side: str, other_side: str) -> DataFrame:
+        own, other = (F.coalesce(name, F.lit(1)) for name in (side, other_side))
+        dealt = lookup(rows, crowded, key).withColumn(side, F.pmod(F.xxhash64(row_id), own))
+        return dealt.withColumn(other_side, F.explode(F.sequence(F.lit(0), other - 1)))
+
+    # A stated number of partitions keeps the tiles apart, however few bytes they hold.
+    tile, partitions = [*key, "_left", "_right"], int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    left = in_tiles(left, left_id, "_left", "_right").repartition(partitions, *tile)
+    right = in_tiles(right, right_id, "_right", "_left").repartition(partitions, *tile)
+    return left.join(right.hint("merge"), tile).drop("_left", "_right")
+
+
 def as_of(rows: DataFrame, row_id: str, entries: DataFrame, entry_id: str, **values: Column) -> DataFrame:
     """Add ``values`` from the symbol's last entry at or before each row's ``ts``; nulls without one.
 

@@ -7,6 +7,7 @@ from tickloom.defaults import LATENESS_MINUTES
 from tickloom.functions.clock import MICROS_PER_MINUTE, micros_between
 from tickloom.functions.numeric import is_finite, percent_change
 from tickloom.operators.cleaning import priced
+from tickloom.operators.joins import tiled_join
 from tickloom.session import cached, concurrently
 from tickloom.sources.table import Batch, Table
 from tickloom.sources.tick_store import TimedTable
@@ -63,7 +64,7 @@ def _seen_around(arrivals: DataFrame, seen: TimedTable, like: DataFrame) -> Data
 
 
 def _pairs(ticks: DataFrame, forecasts: DataFrame) -> DataFrame:
-    return ticks.join(forecasts, ["symbol", "ts"]).select(
+    return tiled_join(ticks, "tick_id", forecasts, "prediction_id", ["symbol", "ts"]).select(
         "tick_id",
         "prediction_id",
         "symbol",
