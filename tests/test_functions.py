@@ -77,6 +77,13 @@ def is_json_object(candidate: str) -> bool:
         return False
 
 
+def test_json_of_any_depth_is_judged_down_to_its_innermost_value(spark):
+    # Made-up quotes with an absurdly deep extra key. All but the first two are corrupted for the test.
+    innermost = ["1", '"]}\\""', "1,", "NaN", "1[2]", "{[]: 1}", "[", "[}"]
+    quotes = ['{"x": ' + '[{"y": ' * 20_000 + value + "}]" * 20_000 + ', "c": 7}' for value in innermost]
+    assert evaluate(spark, quotes, text.json_number(F.col("json.c"))) == [7.0] * 2 + [None] * 6
+
+
 def test_json_objects_are_those_that_a_strict_parser_accepts(spark):
     # A made-up quote, cut off and corrupted at random for the test.
     whole = '{"c": 1.5e1, "s": "a\\"b", "x": {"y": [1, null]}, "o": "7"}'

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections.abc import Collection
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ _STRICT_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]++|\\.)*+"?|[\[\]{}]')
 
 
 def with_json_object(rows: DataFrame, name: str, text: Column | str, keys: Collection[str]) -> DataFrame:
@@ -45,18 +47,39 @@ def with_json_object(rows: DataFrame, name: str, text: Column | str, keys: Colle
     return rows
 
 
-def _plain_object(text: bytes, keys: Collection[str]) -> str | None:
-    """A JSON object cut down to ``keys``, with null for what is no string or finite number; None if it is malformed."""
-
+def _parse(text: str) -> object:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
+    return json.loads(text, parse_int=float, parse_constant=refuse)
+
+
+def _parse_top_level(text: str) -> object:
+    """Parse JSON of any depth without recursion: each nested array or object is checked alone and read as null."""
+    unclosed, position = [[]], 0
+    for token in _STRING_OR_BRACKET.finditer(text):
+        if token[0] in ("[", "{"):
+            unclosed[-1].append(text[position : token.start()])
+            unclosed.append([])
+            position = token.start()
+        elif token[0] in ("]", "}") and len(unclosed) > 2:
+            _parse("".join(unclosed.pop()) + text[position : token.end()])
+            unclosed[-1].append(" null ")
+            position = token.end()
+    if len(unclosed) > 2:
+        raise ValueError("A nested array or object is never closed")
+    return _parse("".join(map("".join, unclosed)) + text[position:])
+
+
+def _plain_object(text: bytes, keys: Collection[str]) -> str | None:
+    """A JSON object cut down to ``keys``, with null for what is no string or finite number; None if it is malformed."""
+
     def plain(value: object) -> object:
         return value if isinstance(value, str) or (isinstance(value, float) and math.isfinite(value)) else None
 
     try:
-        fields = json.loads(text.decode(), parse_int=float, parse_constant=refuse)
-    except (ValueError, RecursionError):
+        fields = _parse_top_level(text.decode())
+    except ValueError:
         return None
     return json.dumps({key: plain(fields[key]) for key in keys if key in fields})
 
