@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickloom.llm.joins import join_evenly
 from tickloom.llm.scratch import Save
 
 
@@ -36,7 +37,8 @@ def leaders(links: DataFrame, save: Save) -> DataFrame:
     edges = save(_downward(links, *map(F.col, links.columns), F.lit(True)))
     while not edges.where("moved").isEmpty():
         lowest = save(edges.groupBy("vertex").agg(F.min("leader").alias("lowest")))
-        hops = edges.join(lowest, "vertex").join(lowest.toDF("leader", "beyond"), "leader", "left")
+        hops = join_evenly(edges, "vertex", lowest, spread="leader")
+        hops = join_evenly(hops, "leader", lowest.toDF("leader", "beyond"), "left", spread="vertex", counted_in=edges)
         stays = F.col("leader") == F.col("lowest")
         holder = F.when(stays, F.col("vertex")).otherwise(F.col("lowest"))
         edges = save(_downward(hops, holder, F.coalesce("beyond", "leader"), ~stays | F.col("beyond").isNotNull()))

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tickloom.llm.batches import arrow_schema
 from tickloom.llm.components import leaders, unite
 from tickloom.llm.frames import IDENTITY, class_columns, identity, uniform
+from tickloom.llm.joins import join_evenly
 from tickloom.llm.scratch import keep, scratch
 
 _FEWEST_PIVOTS, _MOST_PIVOTS = 16, 4096
@@ -66,7 +67,7 @@ def near_duplicate_vectors(
         known = distinct.join(degrees, "vertex", "left").join(classes, "vertex", "left")
         links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
         linked = known.select("vector", links.alias("links"), F.coalesce("leader", "vertex").alias("leader"))
-        result = rows.join(save(linked.where("links > 0")), "vector", "left")
+        result = join_evenly(rows, "vector", save(linked.where("links > 0")), "left", spread="vec_id")
         n_links = F.coalesce("links", F.lit(0)).alias("n_links")
         return keep(result.select("vec_id", n_links, *class_columns(F.col("leader"), F.col("vec_id"))))
 

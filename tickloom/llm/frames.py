@@ -1,7 +1,7 @@
 """DataFrame helpers that stay right when ids are null or repeated and when column names clash."""
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -48,15 +48,9 @@ def derive(rows: DataFrame, value: Column, columns: Columns) -> DataFrame:
     return rows.withColumn(name, evaluated_once(value)).withColumns(dict(columns(F.col(name)))).drop(name)
 
 
-def look_up(rows: DataFrame, key: Column, table: DataFrame, columns: Columns) -> DataFrame:
-    """Add the ``columns`` made of the row of ``table`` whose first column is ``key``, or of null if there is none.
-
-    Null keys match each other. Spark broadcasts ``table`` if it is small, and otherwise may split a hot key.
-    """
-    name = unused_name()
-    found = F.col(name)
-    joined = rows.join(table.select(F.struct("*").alias(name)), key.eqNullSafe(found[table.columns[0]]), "left")
-    return joined.withColumns(dict(columns(found))).drop(name)
+def long_array(values: Sequence[int]) -> Column:
+    """A constant array, passed as one string so that its length does not weigh on the plan."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def total(rows: DataFrame, value: Column | str) -> int:

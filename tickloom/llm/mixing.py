@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import look_up, total, uniform
+from tickloom.llm.frames import total, uniform
+from tickloom.llm.joins import look_up
 from tickloom.llm.scratch import keep, scratch
 from tickloom.llm.units import word_count
 
@@ -68,7 +69,7 @@ def plan_mix(
 
         binned = sized.withColumn("bin", F.floor(F.col("draw") * _BINS))
         last_bins = save(_reaching(binned, "bin", targets))
-        in_last_bin = look_up(binned, F.col("source"), last_bins, lambda found: {"last": found["bin"]})
+        in_last_bin = look_up(binned, F.col("source"), last_bins, lambda found: {"last": found["bin"]}, spread="draw")
         last_draws = _reaching(in_last_bin.where("bin = last"), "draw", last_bins)
         plan = keep(look_up(targets, F.col("source"), last_draws, lambda found: {"last": found}))
 
@@ -82,7 +83,7 @@ def plan_mix(
             "copies": (source["epochs"] + F.when(once_more, 1).otherwise(0)).cast("int"),
         }
 
-    return look_up(docs, F.col("source"), plan, columns)
+    return look_up(docs, F.col("source"), plan, columns, spread=draw)
 
 
 def repeat_copies(planned: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ from tickloom.llm.chosen_paths import Forest
 from tickloom.llm.components import leaders
 from tickloom.llm.frames import IDENTITY, class_columns, document_identity, total, unused_name
 from tickloom.llm.hashing import changes
+from tickloom.llm.joins import join_evenly
 from tickloom.llm.scratch import Save, keep, scratch
 from tickloom.llm.shingles import ShingleSets
 
@@ -89,12 +90,13 @@ class NearDuplicates:
             chosen = signed.join(distinct.select("doc"), "doc", "left_semi").dropDuplicates(["doc"])
             placed = save(chosen).select("doc", weight, F.posexplode("nodes").alias("path", "node"))
             shared = save(placed.groupBy("node").count().where("count > 1").select("node"))
-            members = save(placed.join(shared.hint("shuffle_hash"), "node", "left_semi"))
+            members = save(join_evenly(placed, "node", shared, "left_semi", spread="doc"))
             needed = members.select("doc").distinct().hint("shuffle_hash")
             texts = docs.select(doc, utf8("text").alias("text")).join(needed, "doc", "left_semi")
             classes = self._join(members, save(texts.dropDuplicates(["doc"])), save)
             led = save(_with_leaders(distinct, classes).select("digest", "leader"))
-            return keep(signed.join(led, "digest", "left").select("doc_id", "doc", "n_shingles", "leader"))
+            everyone = join_evenly(signed, "digest", led, "left", spread="doc")
+            return keep(everyone.select("doc_id", "doc", "n_shingles", "leader"))
 
     def _signature(self) -> Column:
         """The size and digest of a text's set, and its node on each path through the top levels."""
@@ -119,19 +121,20 @@ class NearDuplicates:
         early = members.where(F.col("path") < _FIRST_WAVE_TREES * self.forest.paths(level))
         early = early.withColumn("leader", F.col("doc"))
         part = F.pmod(F.xxhash64("node", "doc"), self._blocks(F.col("main_weight") + F.col("other_weight")))
-        parts = early.join(save(self._mixed_nodes(early)), "node").withColumn("tile", part)
+        parts = join_evenly(early, "node", save(self._mixed_nodes(early)), spread="doc").withColumn("tile", part)
         classes = leaders(self._compare(parts, texts, level, save), save)
 
         members, links = save(_with_leaders(members, classes)), classes.limit(0)
         while True:
             nodes = save(self._mixed_nodes(members))
             too_large = (F.col("other_weight") > self.task_shingles) & F.lit(level < self.forest.depth)
-            tiles = members.join(nodes.where(~too_large), "node").withColumn("tile", F.explode(self._tiles()))
+            settled = join_evenly(members, "node", nodes.where(~too_large), spread="doc")
+            tiles = settled.withColumn("tile", F.explode(self._tiles()))
             links = links.union(self._compare(tiles, texts, level, save))
             if nodes.where(too_large).isEmpty():
                 break
             levels = self._levels_from(level)
-            crowded = members.join(nodes.where(too_large), "node", "left_semi")
+            crowded = join_evenly(members, "node", nodes.where(too_large), "left_semi", spread="doc")
             members, level = save(self._branch(crowded, texts, levels)), levels.stop
         links = save(links)
         return classes if links.isEmpty() else leaders(classes.union(links), save)
@@ -151,7 +154,7 @@ class NearDuplicates:
             F.when(F.sum("size") <= self.leaf_size, F.bit_xor("roster")).otherwise(F.col("node")).alias("roster"),
         )
         mixed = nodes.where("other_weight > 0").groupBy("main", "main_weight", "other_weight", "roster")
-        return mixed.agg(F.min("node").alias("node")).drop("roster")
+        return mixed.agg(F.min("node").alias("node")).select("node", "main", "main_weight", "other_weight")
 
     def _blocks(self, weight: Column) -> Column:
         """Enough blocks for ``weight``, as a power of two, so that similar nodes are cut alike."""

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import arrow_schema
-from tickloom.llm.frames import look_up
+from tickloom.llm.joins import look_up
 from tickloom.llm.scratch import keep, scratch
 from tickloom.llm.text_measures import measure
 
@@ -104,7 +104,7 @@ class QualityRules:
                 return pa.table([counts["stratum"][:1], [n_good], [n_bad], [cutoffs]], schema=schema)
 
             large = sizes.where(F.col("n_good") >= fewest)
-            pooled = look_up(holdout, F.col("stratum"), large, lambda found: {"stratum": found["stratum"]})
+            pooled = look_up(holdout, F.col("stratum"), large, lambda own: {"stratum": own["stratum"]}, spread="doc_id")
             signals = pooled.select("stratum", "good", F.posexplode("signals").alias("rule", "signal"))
             counts = signals.groupBy("stratum", "good", "rule", "signal").count()
             return cls(keep(counts.groupBy("stratum").applyInArrow(choose, _CUTOFFS)), by)
@@ -123,7 +123,7 @@ class QualityRules:
             kept = ~base_failed() & (F.size(failed) == 0)
             return {"base_failed": base_failed(), "failed_rules": failed, "kept": kept}
 
-        return look_up(measured, F.col(self.by).cast("string"), self.table, columns)
+        return look_up(measured, F.col(self.by).cast("string"), self.table, columns, spread="doc_id")
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:

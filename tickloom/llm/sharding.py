@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import utf8
-from tickloom.llm.frames import uniform, unused_name
+from tickloom.llm.frames import long_array, uniform, unused_name
 from tickloom.llm.scratch import scratch
 
 RECORD_OVERHEAD = 8
@@ -52,8 +52,8 @@ def assign_shards(docs: DataFrame, shards: int, *, group_share: float = 0.1, see
     point, part = unused_name(), unused_name()
     ranged = docs.withColumns({"size": size, point: order}).withColumn(part, _range_of(F.col(point), splitters))
     place = F.row_number().over(Window.partitionBy(part).orderBy(point)) - 1
-    columns = {"shard": _longs(shard_of)[F.col(part)].cast("int"), "slot": _longs(first_slot)[F.col(part)] + place}
-    return ranged.withColumns(columns).drop(point, part)
+    own_shard, first = long_array(shard_of)[F.col(part)], long_array(first_slot)[F.col(part)]
+    return ranged.withColumns({"shard": own_shard.cast("int"), "slot": first + place}).drop(point, part)
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
@@ -105,16 +105,11 @@ def _quantiles(sample: Iterable[Row], spacing: float) -> Iterable[Row]:
             yield row
 
 
-def _longs(values: Sequence[int]) -> Column:
-    """A constant array, passed as one string so that its length does not weigh on the plan."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
-
-
 def _range_of(point: Column, splitters: Sequence[Splitter]) -> Column:
     """The number of splitters below ``point``, by binary search."""
     if not splitters:
         return F.lit(0)
-    keys, ties = map(_longs, zip(*splitters))
+    keys, ties = map(long_array, zip(*splitters))
 
     def advance(below: Column, stride: Column) -> Column:
         key, tie = F.get(keys, below + stride - 1), F.get(ties, below + stride - 1)

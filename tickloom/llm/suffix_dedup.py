@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm.batches import arrow_schema, gathered, slices, utf8
 from tickloom.llm.frames import IDENTITY, document_identity
+from tickloom.llm.joins import join_evenly
 from tickloom.llm.scratch import Save, scratch
 from tickloom.llm.suffix_array import prefix_classes
 from tickloom.llm.units import Units
@@ -85,6 +86,6 @@ def _in_shared_buckets(texts: DataFrame, min_bytes: int, gram: int, save: Save)
     places = save(texts.mapInArrow(lambda batches: gathered(place(batches)), _PLACES))
     filled = places.groupBy("bucket").agg(((F.count("*") > 1) | F.max("recurs")).alias("shared"))
     shared = save(filled.where("shared").select("bucket"))
-    unsorted = places.join(shared.hint("shuffle_hash"), "bucket", "left_semi")
+    unsorted = join_evenly(places, "bucket", shared, "left_semi", spread=F.struct("doc", "start"))
     edges = unsorted.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("edges"))
     return edges.select("doc", union_of(F.col("edges")).alias("runs"))

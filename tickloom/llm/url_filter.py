@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.columns import evaluated_once
 from tickloom.llm.bloom_cascade import BloomCascade, CascadeTooLarge
-from tickloom.llm.frames import derive, look_up
+from tickloom.llm.frames import derive
+from tickloom.llm.joins import join_evenly, look_up
 from tickloom.llm.scratch import keep
 
 VERDICTS = ("allow", "block")
@@ -52,7 +53,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ma
         cascade = BloomCascade.build(listed, keys, pages.count(), max_bytes)
     except CascadeTooLarge:
         decided = keep(_best_rules(parsed, candidates, listed))
-        return look_up(parsed, F.concat("host", "path"), decided, lambda found: columns(found["best"]))
+        page = F.struct(*(name for name in ("page_id", "url") if name in pages.columns))
+        return look_up(parsed, F.concat("host", "path"), decided, lambda found: columns(found["best"]), spread=page)
 
     offered = parsed.withColumn("rule", evaluated_once(candidates))
     fitting = cascade.contains_each(F.transform("rule", _key))
@@ -61,9 +63,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ma
 
 
 def _best_rules(parsed: DataFrame, candidates: Column, listed: DataFrame) -> DataFrame:
-    """The ``best`` rule of each different ``address`` that has one. Adaptive execution splits a much-used rule."""
+    """The ``best`` rule of each different ``address`` that has one."""
     offered = parsed.select("host", "path").distinct().withColumn("rule", F.explode(candidates))
-    fitting = offered.join(listed, _key(F.col("rule")) == F.col("key"), "left_semi")
+    fitting = join_evenly(offered, _key(F.col("rule")), listed, "left_semi", spread=F.struct("host", "path"))
     return fitting.groupBy(F.concat("host", "path").alias("address")).agg(F.max(_rank(F.col("rule"))).alias("best"))
 
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.batches import arrow_schema, gathered, slices, text_function, utf8
-from tickloom.llm.frames import IDENTITY, document_identity, look_up
+from tickloom.llm.frames import IDENTITY, document_identity
 from tickloom.llm.hashing import changes, gram_hashes, runs, sliding_minimum
+from tickloom.llm.joins import join_evenly, look_up
 from tickloom.llm.scratch import Save, keep
 from tickloom.llm.units import Units
 
@@ -120,11 +121,11 @@ class WindowSearch:
             sizes = distinct.groupBy("bucket").agg(F.sum("size").alias("size"))
             overfull = save(sizes.where((F.col("size") > self.bucket_bytes) & F.lit(gram < self.window)))
             groups = (distinct.agg(F.sum("size")).first()[0] or 0) // _GROUP_BYTES + 1
-            lone = self._lone_runs(distinct.join(overfull, "bucket", "left_anti"), groups)
+            lone = self._lone_runs(join_evenly(distinct, "bucket", overfull, "left_anti", spread="text"), groups)
             ranges = ranges.union(lone.select("doc", "stop", "start"))
             if overfull.isEmpty():
                 break
-            pending = distinct.join(overfull, "bucket", "left_semi")
+            pending = join_evenly(distinct, "bucket", overfull, "left_semi", spread="text")
         edges = ranges.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("edges"))
         return keep(edges.select("doc", union_of(F.col("edges"), self.window - 1).alias("spans")))
 
