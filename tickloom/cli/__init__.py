@@ -7,16 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from tickloom.cli import files, models, reports, ticks
+from tickloom.cli.arguments import Commands
 from tickloom.session import build_session
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser of all subcommands. Each sets ``run`` to its function."""
-    parser = argparse.ArgumentParser(prog="tickloom", description="Market quote analytics on Spark.")
+def parser_of(program: str, description: str, *groups: Commands) -> argparse.ArgumentParser:
+    """A parser of some groups of subcommands. Each sets ``run`` to its function."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    for group in (ticks, files, models, reports):
-        for run, arguments in group.command.declared:
+    for group in groups:
+        for run, arguments in group.declared:
             sub = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
             sub.set_defaults(run=run)
             for name, settings in arguments:
@@ -24,9 +25,19 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of the market jobs."""
+    groups = (module.command for module in (ticks, files, models, reports))
+    return parser_of("tickloom", "Market quote analytics on Spark.", *groups)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one subcommand, and return its exit status."""
-    args = build_parser().parse_args(argv)
+    """Run one market job, and return its exit status."""
+    return execute(build_parser().parse_args(argv), spark)
+
+
+def execute(args: argparse.Namespace, spark: SparkSession | None = None) -> int:
+    """Run a parsed subcommand, and return its exit status."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tickloom").setLevel(logging.INFO)
     return args.run(spark or build_session(args.master), args) or 0
