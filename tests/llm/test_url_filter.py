@@ -51,6 +51,15 @@ def test_verdicts_match_brute_force_and_need_a_join_only_if_the_cascade_is_too_l
     assert bool(re.search("Join|Exchange", judged._jdf.queryExecution().executedPlan().toString())) == joins
 
 
+def test_a_list_of_many_shapes_matches_brute_force(spark):
+    places = list(itertools.product(range(5), range(120)))
+    rules = [("a." * depth + "test", "/" + "é" * size, "block") for depth, size in places if size % 3 == depth % 3]
+    urls = [f"https://{'a.' * depth}test/{'é' * size}" for depth, size in places]
+    judged = judge_urls(pages(spark, urls), spark.createDataFrame(rules, RULE_COLUMNS))
+    found = [(row["host"], row["path"], row["rule"], row["verdict"]) for row in corpus.in_order(judged)]
+    assert found == [expected(url, rules) for url in urls]
+
+
 @pytest.mark.parametrize("urls, rules", [([], queries.URL_RULES), (["http://example.org/es/"], [])])
 def test_empty_tables(spark, urls, rules):
     judged = judge_urls(pages(spark, urls), spark.createDataFrame(rules, RULE_COLUMNS))

@@ -33,7 +33,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, *, default: str = "allow", ma
     ``block``; any other rule is an error. A rule fits its host and all subdomains, if the URL's path starts with its
     own. The longest rule wins, written as host and path; of equally long ones a block, and then the longer host.
     Without a fitting rule, ``rule`` is null and the verdict is ``default``. ``max_bytes`` bounds the cascade that is
-    broadcast, and does not change the result.
+    broadcast, and does not change the result; beyond it, a ``page_id`` shares the pages of one URL among tasks.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}")
@@ -102,11 +102,14 @@ def _shapes(rules: DataFrame) -> Column:
 
 
 def _candidates(shapes: Column) -> Column:
-    """The rules that would fit a URL, one for each shape. A URL too short for a shape stands for itself."""
+    """The rules that would fit a URL, one for each shape that its host and path are long enough for."""
+
+    def reached(shape: Column) -> Column:
+        return (shape["length"] <= F.length("path")) & (shape["labels"] <= _labels(F.col("host")))
 
     def cut(shape: Column) -> Column:
         host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
         path = F.left("path", shape["length"])
         return F.struct(host.alias("host"), path.alias("path"), shape["verdict"].alias("verdict"))
 
-    return F.transform(shapes, cut)
+    return F.transform(F.filter(shapes, reached), cut)
