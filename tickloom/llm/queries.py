@@ -1,8 +1,12 @@
 """Ready-made reports that apply one operator each, with its usual settings, to a whole table in a data folder.
 
-They give digests in place of texts and token lists, so that runs can be compared and audited cheaply.
+They give digests in place of texts and token lists, so that runs can be compared and audited cheaply. Beside
+each report whose result does not depend on the method lies the same in plain DuckDB SQL, for checking small tables.
 """
 
+from collections.abc import Callable
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +42,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(report: Callable[[SparkSession, str], DataFrame]) -> str:
+    """The SQL of a report, over views named like the tables. It relies on their ids being unique and never null."""
+    return (resources.files(__package__) / f"{report.__name__}.sql").read_text()
+
+
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the 200-byte strings that occur twice, which a model would memorise."""
     return find_repeated_bytes(read_table(spark, data_dir, "documents")).select(
