@@ -49,6 +49,16 @@ def test_classes_match_brute_force_however_nodes_are_divided(spark, as_at_scale,
     assert sorted(map(tuple, found), key=str) == sorted(expected(rows), key=str)
 
 
+def test_near_copies_that_each_outweigh_a_task_are_linked(spark):
+    originals = [corpus.prose(1204, number).split() for number in range(30)]
+    # Of 1,200 shingles a copy has 900 to 958, which is a similarity of 0.75 to 0.8.
+    copies = [words[: 904 + 2 * number] for number, words in enumerate(originals)]
+    rows = corpus.numbered(map(" ".join, [*originals, *copies, *(words[-904:] for words in originals[:10])]))
+    found = NearDuplicates(task_shingles=800).classes(corpus.documents(spark, rows)).collect()
+    assert sum(row.kept for row in found) == 30
+    assert sorted(map(tuple, found)) == expected(rows)
+
+
 def test_pairs_at_the_threshold_reach_the_last_level_as_often_as_promised():
     forest = NearDuplicates(recall=0.9).forest
     sets = ShingleSets.of(pa.array(text.encode() for number in range(1000) for text in threshold_pair(number)), 5)

@@ -7,7 +7,7 @@ compares those exhaustively on the full sets, and returns at most one link per d
 A large group of near copies stays together on every path. So a first wave over a few trees cuts large nodes into
 random parts, which joins such groups at linear cost. The second wave, on which the recall rests, runs all trees and
 loses no pair of a node: it skips nodes that are already one class, branches large mixed ones further in Spark, and
-meets what remains in tiles.
+meets what remains in tiles. A node of few documents is a leaf and is never branched, however long they are.
 """
 
 from collections.abc import Iterator
@@ -127,7 +127,8 @@ class NearDuplicates:
         members, links = save(_with_leaders(members, classes)), classes.limit(0)
         while True:
             nodes = save(self._mixed_nodes(members))
-            too_large = (F.col("other_weight") > self.task_shingles) & F.lit(level < self.forest.depth)
+            can_branch = ~F.col("is_leaf") & F.lit(level < self.forest.depth)
+            too_large = can_branch & (F.col("other_weight") > self.task_shingles)
             settled = join_evenly(members, "node", nodes.where(~too_large), spread="doc")
             tiles = settled.withColumn("tile", F.explode(self._tiles()))
             links = links.union(self._compare(tiles, texts, level, save))
@@ -142,19 +143,22 @@ class NearDuplicates:
     def _mixed_nodes(self, members: DataFrame) -> DataFrame:
         """The nodes with several classes: their heaviest class ``main``, its weight, and that of the others.
 
-        Of leaves that hold the same documents only one is returned, since each is compared exhaustively.
+        Of leaves that hold the same documents only one is returned. It stands for all their paths, so a node that
+        ``is_leaf`` must be compared exhaustively.
         """
         by_class = members.groupBy("node", "leader").agg(
             F.sum("weight").alias("weight"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("doc")).alias("roster")
         )
+        is_leaf = F.sum("size") <= self.leaf_size
         nodes = by_class.groupBy("node").agg(
             F.max(F.struct("weight", "leader"))["leader"].alias("main"),
             F.max("weight").alias("main_weight"),
             (F.sum("weight") - F.max("weight")).alias("other_weight"),
-            F.when(F.sum("size") <= self.leaf_size, F.bit_xor("roster")).otherwise(F.col("node")).alias("roster"),
+            is_leaf.alias("is_leaf"),
+            F.when(is_leaf, F.bit_xor("roster")).otherwise(F.col("node")).alias("roster"),
         )
-        mixed = nodes.where("other_weight > 0").groupBy("main", "main_weight", "other_weight", "roster")
-        return mixed.agg(F.min("node").alias("node")).select("node", "main", "main_weight", "other_weight")
+        mixed = nodes.where("other_weight > 0").groupBy("main", "main_weight", "other_weight", "is_leaf", "roster")
+        return mixed.agg(F.min("node").alias("node")).select("node", "main", "main_weight", "other_weight", "is_leaf")
 
     def _blocks(self, weight: Column) -> Column:
         """Enough blocks for ``weight``, as a power of two, so that similar nodes are cut alike."""
@@ -214,13 +218,15 @@ def _parcels(tiles: DataFrame, task_shingles: int) -> DataFrame:
     """Bundle tiles with much the same members into parcels, in which each document travels once with its ``places``.
 
     A class meets its neighbours on many paths. Those tiles mostly agree on the member with the smallest hash. Only
-    members that lie in one tile of their node are asked, so a parcel holds at most one tile per path.
+    members that lie in one tile of their node are asked, so a parcel holds at most one tile per path. Long documents
+    leave many blocks empty, and tiles that then hold a single class have nothing to link and get no texts.
     """
-    tiles = tiles.withColumn("tile", F.xxhash64("node", "tile"))
+    tiles, tile = tiles.withColumn("tile", F.xxhash64("node", "tile")), Window.partitionBy("tile")
     in_one_tile = (F.col("leader") == F.col("main")) & (F.col("other_weight") <= task_shingles)
-    smallest = F.min(F.when(in_one_tile, F.xxhash64("doc"))).over(Window.partitionBy("tile"))
+    smallest = F.min(F.when(in_one_tile, F.xxhash64("doc"))).over(tile)
     parcel = F.xxhash64(F.coalesce(smallest, "tile"), F.floor(F.col("path") / _PATHS_PER_PARCEL))
-    bundled = tiles.withColumn("parcel", parcel).groupBy("parcel", "doc", "leader", "weight")
+    placed = tiles.withColumns({"parcel": parcel, "is_mixed": F.min("leader").over(tile) != F.max("leader").over(tile)})
+    bundled = placed.where("is_mixed").groupBy("parcel", "doc", "leader", "weight")
     return bundled.agg(F.collect_list(F.struct("tile", "path")).alias("places"))
 
 
