@@ -21,6 +21,7 @@ from tests.support import (
     random_walk,
     read_pandas,
     run_sql,
+    stop_before_commit,
     to_pandas,
     tuples,
 )
@@ -31,6 +32,7 @@ from tickloom.models.indicator import IndicatorTrainer
 from tickloom.models.linear import COEFFICIENTS, LinearTrainer
 from tickloom.models.scoring import TickScorer
 from tickloom.models.sequence import SequenceTrainer
+from tickloom.operators.bars import pooled
 from tickloom.operators.cleaning import MissingColumnsError
 from tickloom.operators.monitoring import model_versions
 from tickloom.operators.signals import advice_on_next_close
@@ -188,6 +190,37 @@ def test_an_update_learns_a_pattern_that_only_the_delivered_bars_show(spark, fol
     assert updater.update(updates).isEmpty()
 
 
+def test_delivered_bars_are_learned_from_their_true_predecessors_however_old(spark, folder):
+    days = {"LATE": (30, 5), "BACKFILL": (20, 25), "EDGE": (72, 6), "GAP": (160, 5), "CURRENT": (160, 5)}
+    known = [bar for symbol in days for bar in bar_rows(symbol, random_walk(160))]
+    known = [bar | {"volume": None} if bar["symbol"] == "GAP" and bar["ts"] > at(days=50) else bar for bar in known]
+    delivered = [bar for symbol, (day, n) in days.items() for bar in bar_rows(symbol, random_walk(n, 1), first_day=day)]
+    history, updates = frame(spark, "daily_bars", known), frame(spark, "bar_updates", delivered)
+    trainer, direct = (SequenceTrainer(spark, f"{folder}/{name}", Descent(epochs=1)) for name in ("updated", "direct"))
+
+    forecasts = SequenceUpdater(trainer).start_from(history).update(updates)
+
+    assert dict(forecasts.groupBy("symbol").count().collect()) == {symbol: n for symbol, (_, n) in days.items()}
+    direct.train(history)
+    direct.update(pooled(history, updates).withColumn("is_waiting", F.col("is_update")))
+    assert_same_rows(forecasts, direct.forecasts.read().select(*forecasts.columns), 1e-6)
+    assert_same_rows(*(one.models.read().select("symbol", "weights", "products") for one in (trainer, direct)), 1e-6)
+
+
+def test_an_update_that_stops_before_its_last_write_keeps_every_bar_once(spark, folder):
+    bars, trainer = bar_rows("A", random_walk(66)), SequenceTrainer(spark, folder, Descent(epochs=1))
+    updater = SequenceUpdater(trainer, context_bars=3).start_from(frame(spark, "daily_bars", bars[:60]))
+    examples, updates = trainer.models.read().first().products[-3], frame(spark, "bar_updates", bars[60:] + bars[20:25])
+
+    with stop_before_commit(6):
+        updater.update(updates.where("update_id <= 6"))
+    updater.update(updates)
+
+    assert trainer.models.read().first().products[-3] == examples + 11
+    assert updater.learned.read().count() == 60 + 11
+    assert tuples(updater.recent.read(), "ts") == [(bar["ts"],) for bar in bars[-3:]]
+
+
 def test_the_next_close_is_forecast_as_the_trainer_forecast_it(spark, folder):
     bars = cycle(120)
     trainer = SequenceTrainer(spark, folder)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from tickloom.defaults import MIN_NEW_ROWS, MIN_TRAINING_ROWS
 from tickloom.models.sequence import SequenceTrainer
 from tickloom.operators.bars import POOLED_ORDER, as_pooled
+from tickloom.operators.features import bar_samples
 from tickloom.operators.joins import lookup
 from tickloom.operators.latest import last_rows
 from tickloom.schemas import BAR_VALUES
-from tickloom.session import cached
+from tickloom.session import cached, materialize
+from tickloom.sources.layouts import by_symbol
 from tickloom.sources.table import Batch, Table
 from tickloom.streaming.job import MicroBatchJob
 
@@ -21,8 +23,9 @@ _DELIVERIES = "update ids"
 class SequenceUpdater(MicroBatchJob):
     """Updates a symbol's model once ``min_new_rows`` bars are waiting, and trains one once it has bars enough.
 
-    The history is read once. After that, ``recent`` holds the bars that wait and the last ``context_bars`` learned
-    ones, from which the new bars' features and sequences follow. A correction of a still older day ends no sequence.
+    The history is read once. After that, ``learned`` holds every learned bar, and ``recent`` the bars that wait and a
+    copy of the last ``context_bars`` learned ones. Where a waiting bar's sequence reaches back beyond that copy, as a
+    late bar's may, the symbol's bars are read from ``learned``. So ``context_bars`` changes no model or forecast.
     """
 
     def __init__(self, trainer: SequenceTrainer, min_new_rows: int = MIN_NEW_ROWS, context_bars: int = 100):
@@ -31,18 +34,24 @@ class SequenceUpdater(MicroBatchJob):
         self.min_new_rows = min_new_rows
         self.context_bars = context_bars
         self.recent = Table(self.spark, f"{self.folder}/recent_bars")
+        self.learned = Table(self.spark, f"{self.folder}/learned_bars", by_symbol(*POOLED_ORDER))
 
     def start_from(self, history: DataFrame) -> Self:
         """Train the symbols whose saved model is missing or unreadable."""
         self.trainer.train(history)
         if not self.recent.exists():
+            self.learned.replace(self._just_learned(_waiting(history)))
             self.recent.replace(self._still_needed(_waiting(history)))
+        elif not self.learned.exists():
+            raise FileNotFoundError(f"No table at {self.learned.path}, which late bars need; start in a new folder")
         return self
 
     def update(self, updates: DataFrame) -> DataFrame:
         """Take the deliveries with ids beyond those taken so far, and return the forecasts of their trial."""
-        taken = self.recent.reached(_DELIVERIES)
-        fresh = updates if taken is None else updates.where(F.col("update_id") > taken)
+        if (saved := self.trainer.models.reached(_DELIVERIES)) is not None:
+            # An update that stopped after saving its models is finished first, so that no bar is stored twice.
+            self.process(self._fresh(updates).where(F.col("update_id") <= saved), Batch(_DELIVERIES, saved))
+        fresh = self._fresh(updates)
         last = fresh.agg(F.max("update_id")).first()[0]
         self.process(fresh, None if last is None else Batch(_DELIVERIES, last))
         forecasts = self.trainer.forecasts.read()
@@ -51,11 +60,17 @@ class SequenceUpdater(MicroBatchJob):
     def process(self, rows: DataFrame, batch: Batch | None) -> None:
         if self.recent.has(batch):
             return
-        with cached(_waiting(rows).unionByName(self.recent.read())) as bars:
+        with cached(_waiting(rows).unionByName(self.recent.read())) as at_hand:
+            bars = self._with_predecessors(at_hand)
             if not self.trainer.models.has(batch):
-                self.trainer.update(lookup(bars, self._due(bars), how="left_semi"), batch)
+                self.trainer.update(lookup(bars, self._due(at_hand), how="left_semi"), batch)
+            self.learned.append(self._just_learned(at_hand), batch)
             self.recent.replace(self._still_needed(bars), batch)
 
+    def _fresh(self, updates: DataFrame) -> DataFrame:
+        taken = self.recent.reached(_DELIVERIES)
+        return updates if taken is None else updates.where(F.col("update_id") > taken)
+
     def _due(self, bars: DataFrame) -> DataFrame:
         """The symbols with enough waiting bars, and whether each ``has_model``."""
         modelled = self.trainer.models.read().select("symbol", F.lit(True).alias("has_model"))
@@ -63,6 +78,39 @@ class SequenceUpdater(MicroBatchJob):
         enough = F.when(F.col("has_model"), self.min_new_rows).otherwise(MIN_TRAINING_ROWS)
         return waiting.where(F.col("count") >= enough)
 
+    def _short_of_context(self, bars: DataFrame) -> DataFrame:
+        """The due symbols that have learned before, but lack a model or a sequence of samples before all waiting bars.
+
+        Samples are counted and not bars, because a sequence passes over any number of incomplete bars.
+        """
+        place = F.struct(*POOLED_ORDER)
+        symbols = bars.groupBy("symbol").agg(
+            F.min(F.when(F.col("is_waiting"), place)).alias("first_waiting"),
+            F.bool_or(~F.col("is_waiting")).alias("has_context"),
+        )
+        due = self._due(bars).join(symbols, "symbol").where("has_model OR has_context")
+        context = bar_samples(bars.where("NOT is_waiting"), POOLED_ORDER).rows
+        earlier = lookup(context, due.where("has_model"), how="inner").where(place < F.col("first_waiting"))
+        served = earlier.groupBy("symbol").count().where(F.col("count") >= self.trainer.length)
+        return due.select("symbol").join(served, "symbol", "left_anti")
+
+    def _with_predecessors(self, bars: DataFrame) -> DataFrame:
+        """Give the symbols that are short of context all their learned bars in its place."""
+        short = materialize(self._short_of_context(bars))
+        buckets = self.learned.layout.partitions_of(short)
+        if not buckets:
+            return bars
+        # A replayed batch may have stored its bars already, while they still wait in ``bars``.
+        stored = self.learned.read(buckets).where(F.col("recent_version") < self.recent.version).drop("recent_version")
+        whole = lookup(stored, short, how="left_semi").withColumn("is_waiting", F.lit(False))
+        context = lookup(bars.where("NOT is_waiting"), short, how="left_anti")
+        return materialize(bars.where("is_waiting").unionByName(context).unionByName(whole))
+
+    def _just_learned(self, bars: DataFrame) -> DataFrame:
+        """After a training, the bars that wait no longer, with the last version of ``recent`` before that."""
+        learned = lookup(bars.where("is_waiting"), self._due(bars).where("has_model"), how="left_semi")
+        return learned.drop("is_waiting").withColumn("recent_version", F.lit(self.recent.version).cast("bigint"))
+
     def _still_needed(self, bars: DataFrame) -> DataFrame:
         """After a training, the context of the symbols that learned, and all bars of the others."""
         learned = self._due(bars).where("has_model").select("symbol")
