@@ -17,6 +17,7 @@ from tickloom.operators.joins import MAX_TILE_ROWS, lookup, tiled_join
 from tickloom.operators.measures import Position
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.operators.series import Series
+from tickloom.operators.splits import numbered_after
 from tickloom.plans import catalog
 from tickloom.session import CHECKPOINT_DIR, concurrently, configured, materialize, releasing, workspace
 from tickloom.sources.data_folder import write_folder
@@ -105,6 +106,14 @@ def test_segments_are_spread_even_if_the_rows_come_gathered_by_symbol(spark, ske
     assert max(task.rows for task in tasks) < 75_000
 
 
+def test_numbering_many_rows_shuffles_them_once(spark, plan_of):
+    with configured(spark, {MAX_SERIES_ROWS: 1_000}):
+        numbered = numbered_after(spark.range(0, 5_000, 1, 4), ["id"], "number", last=7)
+
+        assert len(re.findall(r"\bExchange ", plan_of(numbered))) == 1
+        assert numbered.where("number = id + 8").count() == 5_000
+
+
 def test_the_indicator_table_broadcasts_no_ticks(spark, sample, plan_of):
     assert "Broadcast" not in plan_of(indicator_rows(read_dataset(spark, sample, "ticks")))
 

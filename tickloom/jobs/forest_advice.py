@@ -51,12 +51,12 @@ class ForestAdviser:
         model, tested = self.trainer.saved_forest() or "no forest", Series.of(scored.where("is_test"), TICK_ORDER)
         concurrently(
             self.trainer.spark,
-            lambda: self.logs.add_metrics(next_price_quality(tested), model),
+            lambda: self.logs.add_metrics(materialize(next_price_quality(tested)), model),
             lambda: self.logs.add_forecasts(scored, model),
         )
 
         metrics = self.logs.metrics.read()
         rated = with_current_confidence(latest_row(metrics, METRIC_ORDER).select("symbol", *_QUALITY), metrics)
-        advised = with_advice(lookup(scored, rated), self.base_threshold_pct).drop("threshold")
+        advised = with_advice(lookup(scored, materialize(rated)), self.base_threshold_pct).drop("threshold")
         self.advice.replace(advised.where("is_latest").drop("is_latest", "is_test", "next_price"))
         return advised

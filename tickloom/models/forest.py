@@ -15,16 +15,17 @@ from tickloom.defaults import MIN_TRAINING_ROWS, SEED
 from tickloom.functions.numeric import finite
 from tickloom.jobs.logs import log_runs
 from tickloom.models.store import ModelStore
+from tickloom.models.trees import forest_value
 from tickloom.operators.cleaning import require_columns
 from tickloom.operators.evaluation import train_test_quality
 from tickloom.operators.indicators import price_series
 from tickloom.operators.joins import lookup
 from tickloom.operators.measures import Length, Next
-from tickloom.operators.scaling import fit_scalers, limited_score, scaled
+from tickloom.operators.scaling import fit_scalers, limited_score
 from tickloom.operators.series import Series
 from tickloom.operators.splits import TEST, TRAIN, split_at_random
 from tickloom.schemas import TICK_COLUMNS, TICK_ORDER, TICK_VALUES
-from tickloom.session import cached, concurrently, materialize
+from tickloom.session import cached, materialize
 from tickloom.sources.table import Table
 
 MODEL_TYPE = "random_forest"
@@ -69,9 +70,8 @@ class ForestTrainer(ModelStore):
     def predict(self, ticks: DataFrame) -> DataFrame:
         """Load the saved model, and add its ``predicted_price`` to the ticks of the symbols that it was trained on."""
         require_columns(ticks.columns, ("symbol", *TICK_VALUES))
-        scalers, name = self.models.last_upserted(), self.saved_forest()
-        forest = RandomForestRegressionModel.load(f"{self.folder}/{name}") if name else None
-        return self._predict(_with_features(ticks, scalers), forest).select(*ticks.columns, "predicted_price")
+        rows = _with_scaler(ticks, self.models.last_upserted())
+        return self._predict(rows, self.saved_forest()).select(*ticks.columns, "predicted_price")
 
     def saved_forest(self) -> str | None:
         """The name of the forest in force; None before a training, or if no symbol had enough ticks."""
@@ -81,16 +81,15 @@ class ForestTrainer(ModelStore):
     def _train(self, ticks: DataFrame) -> None:
         examples = materialize(_examples(ticks, self.seed))
         scalers = materialize(fit_scalers(examples.where("NOT is_test"), TICK_VALUES))
-        examples, name = _with_features(examples, scalers), f"forest-{uuid.uuid4().hex}"
-        forest = None if scalers.isEmpty() else self._fit(examples.where("NOT is_test"))
-
-        def evaluate() -> None:
-            self.forecasts.replace(self._predict(examples, forest).select(*_FORECAST))
-            part = F.when(F.col("is_test"), TEST).otherwise(TRAIN)
-            tested = Series.of(self.forecasts.read(), TICK_ORDER).assign(part=part, actual_price=F.col("next_price"))
-            log_runs(self.log, train_test_quality(tested), MODEL_TYPE, TICK_VALUES)
-
-        concurrently(self.spark, evaluate, lambda: forest and forest.save(f"{self.folder}/{name}"))
+        examples, name = _with_scaler(examples, scalers), f"forest-{uuid.uuid4().hex}"
+        forest = None if scalers.isEmpty() else name
+        if forest:
+            self._fit(examples.where("NOT is_test")).save(f"{self.folder}/{forest}")
+
+        self.forecasts.replace(self._predict(examples, forest).select(*_FORECAST))
+        part = F.when(F.col("is_test"), TEST).otherwise(TRAIN)
+        tested = Series.of(self.forecasts.read(), TICK_ORDER).assign(part=part, actual_price=F.col("next_price"))
+        log_runs(self.log, train_test_quality(tested), MODEL_TYPE, TICK_VALUES)
         self.models.upsert(scalers.withColumn("forest", F.lit(name)))
         self.report(ticks)
 
@@ -99,15 +98,16 @@ class ForestTrainer(ModelStore):
 
     def _fit(self, training: DataFrame) -> RandomForestRegressionModel:
         step = (self._level("next_price") - self._level("current_price")).alias("label")
+        features = array_to_vector(F.array(*_scores())).alias("features")
         # The bootstrap draws by position, so the rows must lie the same way in a retried task.
-        placed = training.select("tick_id", "features", step).repartition("tick_id").sortWithinPartitions("tick_id")
+        placed = training.select("tick_id", features, step).repartition("tick_id").sortWithinPartitions("tick_id")
         with cached(placed) as labelled:
             return RandomForestRegressor(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed).fit(labelled)
 
-    def _predict(self, rows: DataFrame, forest: RandomForestRegressionModel | None) -> DataFrame:
-        stepped = forest.transform(rows) if forest else rows.withColumn("prediction", F.lit(0.0))
-        level, scaler = self._level("current_price") + F.col("prediction"), F.col("scaler.current_price")
-        price = finite(scaler["mean"] + level * scaler["scale"])
+    def _predict(self, rows: DataFrame, forest: str | None) -> DataFrame:
+        step = forest_value(self.spark, f"{self.folder}/{forest}", _scores()) if forest else F.lit(0.0)
+        level, scaler = self._level("current_price") + F.col("_step"), F.col("scaler.current_price")
+        stepped, price = rows.withColumn("_step", step), finite(scaler["mean"] + level * scaler["scale"])
         return stepped.withColumn("predicted_price", F.coalesce(price, finite("current_price"), F.lit(0.0)))
 
 
@@ -122,9 +122,13 @@ def _examples(ticks: DataFrame, seed: int) -> DataFrame:
     return split_at_random(examples, "tick_id", seed, like=ticks).drop("length")
 
 
-def _with_features(rows: DataFrame, scalers: DataFrame) -> DataFrame:
-    """Add the symbol's ``scaler``, and the standard scores of the five values as ``features``."""
-    filled = {f"_{name}": _or_zero(name) for name in TICK_VALUES}
-    scores = F.array(*(_or_zero(scaled(f"_{name}", scaled_like=name)) for name in TICK_VALUES))
-    rows = lookup(rows, scalers.select("symbol", "scaler"), how="inner").withColumns(filled)
-    return rows.withColumn("features", array_to_vector(scores)).drop(*filled)
+def _with_scaler(rows: DataFrame, scalers: DataFrame) -> DataFrame:
+    return lookup(rows, scalers.select("symbol", "scaler"), how="inner")
+
+
+def _scores() -> list[Column]:
+    """The standard scores of the five values under the row's ``scaler``."""
+    return [
+        _or_zero(F.try_divide(_or_zero(name) - F.col(f"scaler.{name}.mean"), f"scaler.{name}.scale")).alias(name)
+        for name in TICK_VALUES
+    ]

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.defaults import SEED
+from tickloom.functions.columns import evaluated_once
 from tickloom.operators.measures import Length, Position
 from tickloom.operators.series import Series
 
@@ -24,7 +25,9 @@ def numbered(series: Series) -> Series:
 
 def numbered_after(rows: DataFrame, order: Sequence[str], name: str, last: int = 0) -> DataFrame:
     """Set the column ``name`` to consecutive numbers after ``last``, over all rows in their ``order``."""
-    series = Series.of(rows.withColumn("_all", F.lit(0)), order, key=["_all"]).measure(_position=Position())
+    # Spark drops a plain constant from the window's key but not from the shuffle's, and then shuffles a second time.
+    keyed = rows.withColumn("_all", evaluated_once(F.lit(0)))
+    series = Series.of(keyed, order, key=["_all"]).measure(_position=Position())
     return series.rows.withColumn(name, F.col("_position") + last).select(*dict.fromkeys([*rows.columns, name]))
 
 
