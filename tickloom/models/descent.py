@@ -1,8 +1,8 @@
 """Gradient descent for one linear model per symbol, from sums that Spark adds up.
 
 The *products* of some examples are the sums of all pairwise products of their inputs, a constant one and their target.
-They give the exact gradient and loss of any weights, and those of different tasks or deliveries simply add. So no
-symbol's examples are ever gathered, and the model does not depend on how they were divided.
+They give the exact gradient and loss of any weights, and those of different tasks or deliveries simply add. So a long
+series is never gathered, and the model does not depend on how it was divided.
 """
 
 import math
@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.defaults import BATCH_SIZE, EPOCHS, PATIENCE
 from tickloom.models.regression import matrix_of
@@ -22,27 +23,25 @@ from tickloom.operators.splits import TEST, TRAIN, VALIDATION
 
 _NUMBERS = pa.list_(pa.float64())
 _FIT = pa.struct({"trial_weights": _NUMBERS, "epochs": pa.int32(), "weights": _NUMBERS, "products": _NUMBERS})
+_FIT_COLUMNS = "trial_weights array<double>, epochs int, weights array<double>, products array<double>"
+_PARTS = (TRAIN, VALIDATION, TEST)
 
 
 def products_by_part(examples: DataFrame, inputs: int) -> DataFrame:
-    """Per symbol, the products of each part's ``inputs`` and ``move``, as the upper half of their matrix."""
+    """Per symbol and part, the ``products`` of its ``inputs`` and ``move``, as the upper half of their matrix."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         upper = np.triu_indices(inputs + 2)
         for batch in filter(len, batches):
-            rows = np.column_stack([matrix_of(batch["inputs"], inputs), np.ones(len(batch)), batch["move"]])
+            rows = _terms(batch["inputs"], batch["move"], inputs)
             groups = batch.select(["symbol", "part"]).to_pandas().groupby(["symbol", "part"]).indices
-            sums = pa.array([(rows[own].T @ rows[own])[upper] for own in groups.values()], _NUMBERS)
+            sums = pa.array([_products(rows[own])[upper] for own in groups.values()], _NUMBERS)
             yield pa.record_batch([*map(pa.array, zip(*groups)), sums], ["symbol", "part", "products"])
 
     narrow = examples.select("symbol", "part", "inputs", "move")
     partial = narrow.mapInArrow(add_up, "symbol string, part string, products array<double>")
     total = vector_to_array(Summarizer.sum(array_to_vector("products"))).alias("products")
-    parts = (
-        F.first(F.when(F.col("part") == part, F.col("products")), ignorenulls=True).alias(part)
-        for part in (TRAIN, VALIDATION, TEST)
-    )
-    return partial.groupBy("symbol", "part").agg(total).groupBy("symbol").agg(*parts)
+    return partial.groupBy("symbol", "part").agg(total)
 
 
 def linear_value(inputs: str, weights: str) -> Column:
@@ -65,15 +64,18 @@ class Descent:
     patience: int = PATIENCE
     learning_rate: float = 0.5
 
-    def fit(self, inputs: int, learn_held_out: bool) -> Column:
-        """Go on from a row's saved ``weights`` and ``products``, if any, with the products of its three parts.
+    def fit(self, examples: DataFrame, starts: DataFrame, inputs: int, learn_held_out: bool) -> DataFrame:
+        """Go on from each symbol's ``weights`` and ``products`` in ``starts``, if any, with its three parts.
 
+        A symbol's ``examples`` meet in one task, so many of them must come as their :func:`products_by_part`.
         ``trial_weights`` are those of the best epoch, and have not seen the test part. With ``learn_held_out``, the new
-        ``weights`` go on from them over all parts for as many epochs. All is null if descent diverged.
+        ``weights`` go on from them over all parts for as many epochs. All is null if descent diverged. A symbol with
+        neither weights nor a training part is left out, and further columns of ``starts`` are kept.
         """
+        upper, kept = np.triu_indices(inputs + 2), starts.drop("weights", "products").schema
 
         def fit_one(start: np.ndarray, *halves: np.ndarray) -> dict:
-            upper, matrices = np.triu_indices(inputs + 2), np.zeros((len(halves), inputs + 2, inputs + 2))
+            matrices = np.zeros((len(halves), inputs + 2, inputs + 2))
             matrices[:, *upper] = matrices.mT[:, *upper] = halves
             saved, train, validation, test = matrices
             trial, best_epoch, epochs = self._stopped_early(start, saved + train, validation)
@@ -84,13 +86,23 @@ class Descent:
                 weights = (np.linalg.matrix_power(self._epoch(learned), best_epoch) @ np.append(trial, -1))[:-1]
             return {"trial_weights": trial, "epochs": epochs, "weights": weights, "products": learned[upper]}
 
-        @F.arrow_udf("trial_weights array<double>, epochs int, weights array<double>, products array<double>")
-        def fit_all(weights: pa.Array, *products: pa.Array) -> pa.Array:
-            halves = (matrix_of(part, math.comb(inputs + 3, 2)) for part in products)
-            with np.errstate(over="ignore", invalid="ignore"):
-                return pa.array(map(fit_one, matrix_of(weights, inputs + 1), *halves), _FIT)
-
-        return fit_all("weights", "products", TRAIN, VALIDATION, TEST)
+        def fit_symbol(own: pa.Table, start: pa.Table) -> pa.Table:
+            parts, fits = own["part"].to_numpy(), []
+            if len(own) and len(start) and (TRAIN in parts or not start["weights"].null_count):
+                saved = _matrix(start, "weights", inputs + 1)[0], _matrix(start, "products", len(upper[0]))[0]
+                if "products" in own.column_names:
+                    sums = _matrix(own, "products", len(upper[0]))
+                    halves = [sums[parts == part].sum(axis=0) for part in _PARTS]
+                else:
+                    rows = _terms(own["inputs"].combine_chunks(), own["move"], inputs)
+                    halves = [_products(rows[parts == part])[upper] for part in _PARTS]
+                with np.errstate(over="ignore", invalid="ignore"):
+                    fits.append(fit_one(*saved, *halves))
+            columns = start.select(kept.names)[: len(fits)].columns + pa.array(fits, _FIT).flatten()
+            return pa.table(columns, kept.names + _FIT.names)
+
+        symbols = examples.groupBy("symbol").cogroup(starts.where("symbol IS NOT NULL").groupBy("symbol"))
+        return symbols.applyInArrow(fit_symbol, StructType(kept.fields + StructType.fromDDL(_FIT_COLUMNS).fields))
 
     def _epoch(self, products: np.ndarray) -> np.ndarray:
         """An epoch's steps as one matrix, which acts on the weights followed by -1 for the target."""
@@ -109,3 +121,15 @@ class Descent:
             if -math.inf < (loss := state @ validation @ state) < best_loss:
                 best, best_loss, best_epoch = state[:-1], loss, epoch
         return best, best_epoch, epoch
+
+
+def _matrix(table: pa.Table, column: str, width: int) -> np.ndarray:
+    return matrix_of(table[column].combine_chunks(), width)
+
+
+def _terms(lists: pa.Array, moves: pa.Array | pa.ChunkedArray, inputs: int) -> np.ndarray:
+    return np.column_stack([matrix_of(lists, inputs), np.ones(len(lists)), moves])
+
+
+def _products(terms: np.ndarray) -> np.ndarray:
+    return terms.T @ terms

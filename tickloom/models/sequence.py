@@ -1,9 +1,11 @@
 """The batch trainer: learn each symbol's next close from sequences of its daily features.
 
-Spark derives the features, splits them by time, fits the scalers, cuts the sequences, adds up their products and
-computes the forecasts. NumPy only descends on one small matrix per symbol.
+Spark derives the features, splits them by time, fits the scalers, cuts the sequences and computes the forecasts. NumPy
+only multiplies out a task's sequences and descends on one small matrix per symbol.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +30,17 @@ from tickloom.sources.table import Batch, Table
 
 MODEL_TYPE = "sequence"
 
+# Picks the sequences to be learned, and gives each its ``part``.
+_Split = Callable[[Series], Series]
+
 
 class SequenceTrainer(ModelStore):
     """Trains and updates one linear model per symbol, and keeps the ``forecasts`` of the last run.
 
     The model learns the percent move from the sequence's last close, so it stays right when prices leave the range
     that it was trained on. So that a zero price or a spike cannot dominate, standard scores are limited to
-    ``score_limit`` and the move to be learned to ``move_limit_pct``.
+    ``score_limit`` and the move to be learned to ``move_limit_pct``. A series of up to ``short_samples`` is handled by
+    one task and a longer one by many, which changes no model or forecast.
     """
 
     def __init__(
@@ -45,12 +51,14 @@ class SequenceTrainer(ModelStore):
         length: int = SEQUENCE_LENGTH,
         score_limit: float = 5.0,
         move_limit_pct: float = 10.0,
+        short_samples: int = 2_048,
     ):
         super().__init__(spark, f"{folder}/{MODEL_TYPE}_of_{length}")
         self.descent = descent
         self.length = length
         self.score_limit = score_limit
         self.move_limit_pct = move_limit_pct
+        self.short_samples = short_samples
         self.forecasts = Table(spark, f"{self.folder}/forecasts")
 
     def train(self, bars: DataFrame, force: bool = False) -> DataFrame:
@@ -60,12 +68,14 @@ class SequenceTrainer(ModelStore):
         """
         position, length, is_test = F.col("position"), F.col("length"), F.col("part") == TEST
         samples = _stored(bar_samples(self.to_train(bars, force)).where(F.col("bars") >= MIN_TRAINING_ROWS))
-        untrained = dict.fromkeys(("weights", "products"), F.lit(None).cast("array<double>"))
-        starts = materialize(fit_scalers(samples.rows.where(~is_test), MODEL_FEATURES).withColumns(untrained))
+        scalers = materialize(fit_scalers(samples.rows.where(~is_test), MODEL_FEATURES))
         is_train = position - self.length <= leading_share(leading_share(length) - self.length)
-        sequences = self._sequences(samples, starts).where(position_in_part() > self.length)
         part = F.when(is_test, TEST).when(is_train, TRAIN).otherwise(VALIDATION)
-        self._learn(bars, sequences.assign(part=part), starts, learn_held_out=False)
+
+        def split(sequences: Series) -> Series:
+            return sequences.where(position_in_part() > self.length).assign(part=part)
+
+        self._learn(bars, samples, split, scalers)
         return self.forecasts.read().select("bar_id", "symbol", "part", "actual_price", "predicted_price")
 
     def update(self, bars: DataFrame, batch: Batch | None = None) -> None:
@@ -76,12 +86,16 @@ class SequenceTrainer(ModelStore):
         ones, which gives the ``forecasts`` and the log entry. Then those are learned too.
         """
         samples = _stored(bar_samples(bars, POOLED_ORDER), "is_waiting")
-        saved = self.models.read().drop("epochs", "version")
+        saved = self.models.read()
         unknown = lookup(samples.rows.where(F.col("part") != TEST), saved.select("symbol"), how="left_anti")
-        known = saved.join(bars.select("symbol").distinct(), "symbol", "left_semi")
-        starts = materialize(known.unionByName(fit_scalers(unknown, MODEL_FEATURES), allowMissingColumns=True))
-        sequences = self._sequences(samples, starts).where(F.col("is_waiting") & (F.col("position") > self.length))
-        self._learn(bars, split_by_time(sequences, validation=True), starts, learn_held_out=True, batch=batch)
+        known = saved.join(samples.rows.select("symbol").distinct(), "symbol", "left_semi")
+        scalers = materialize(known.select("symbol", "scaler").unionByName(fit_scalers(unknown, MODEL_FEATURES)))
+
+        def split(sequences: Series) -> Series:
+            waiting = sequences.where(F.col("is_waiting") & (F.col("position") > self.length))
+            return split_by_time(waiting, validation=True)
+
+        self._learn(bars, samples, split, scalers, known.select("symbol", "weights", "products"), batch)
 
     def forecast_next(self, bars: DataFrame) -> DataFrame:
         """Each saved model's forecast of the close that follows its symbol's last complete bars."""
@@ -96,36 +110,68 @@ class SequenceTrainer(ModelStore):
             .withColumn("last_price", _last_usable(F.col("steps.current_price")))
             .withColumn("inputs", F.flatten(F.reverse("steps.scores")))
         )
-        return _forecast(sequences, models, "weights").select("symbol", "last_ts", "last_price", "predicted_price")
+        weighted = lookup(sequences, models.select("symbol", "weights"))
+        return weighted.select("symbol", "last_ts", "last_price", _forecast())
 
     def _scores(self) -> list[Column]:
         return [limited_score(name, self.score_limit).cast("float") for name in MODEL_FEATURES]
 
-    def _sequences(self, samples: Series, scalers: DataFrame) -> Series:
+    def _sequences(self, samples: Series) -> Series:
         """Each sample with the standardised ``inputs`` before it, their ``last_price`` and its ``move`` from that."""
-        samples = samples.transform(lambda rows: lookup(rows, scalers.select("symbol", "scaler"), how="inner"))
         samples = with_inputs(samples, self.length, self._scores(), closes=Recent("current_price", self.length + 1))
         samples = samples.assign(last_price=_last_usable(F.slice("closes", 2, self.length)), inputs=F.flatten("inputs"))
         move = clamp(percent_change("current_price", "last_price"), -self.move_limit_pct, self.move_limit_pct)
         return samples.assign(move=F.coalesce(move, F.lit(0.0)), actual_price=F.col("current_price"))
 
+    def _fit(self, samples: Series, split: _Split, scalers: DataFrame, saved: DataFrame | None) -> DataFrame:
+        """Fit a model per symbol, store the forecasts of its trial, and return the fits.
+
+        The products of a short series are several times larger than its samples. So only the samples are shuffled, and
+        the task that gets them scales them, cuts the sequences and fits. A long series is added up by many tasks.
+        """
+        inputs, is_update = self.length * len(MODEL_FEATURES), saved is not None
+        untrained = dict.fromkeys(("weights", "products"), F.lit(None).cast("array<double>"))
+        starts = scalers.join(saved, "symbol", "left") if is_update else scalers.withColumns(untrained)
+        columns = [*samples.segment_key, *samples.order, "length", "part", "last_price", "actual_price"]
+
+        is_short = F.col("length") <= self.short_samples
+        gathered = samples.rows.where(is_short).repartition("symbol").join(scalers, "symbol")
+        uncut = Series(gathered, samples.key, samples.order, cuts=None, shuffle_key=samples.key, is_shuffled=True)
+        short = split(self._sequences(uncut)).rows
+        fitted = self.descent.fit(short.select("symbol", "part", "inputs", "move"), starts, inputs, is_update)
+        long = samples.where(~is_short)
+        if has_long := not long.rows.isEmpty():
+            long = split(self._sequences(long.transform(lambda rows: lookup(rows, scalers, how="inner"))))
+            long = long.transform(lambda rows: materialize(rows.select(*columns, "inputs", "move")))
+            starts = starts.join(long.rows.select("symbol").distinct(), "symbol", "left_semi")
+            fitted = fitted.union(self.descent.fit(products_by_part(long.rows, inputs), starts, inputs, is_update))
+        fitted = materialize(fitted)
+
+        trials = fitted.select("symbol", F.col("trial_weights").alias("weights"))
+        tried = short.select(*columns, "inputs").join(trials, "symbol", "left")
+        if has_long:
+            tried = tried.unionByName(lookup(long.rows.drop("move"), trials))
+        self.forecasts.replace(tried.select(*columns, _forecast()))
+        return fitted
+
     def _learn(
-        self, bars: DataFrame, sequences: Series, starts: DataFrame, learn_held_out: bool, batch: Batch | None = None
+        self,
+        bars: DataFrame,
+        samples: Series,
+        split: _Split,
+        scalers: DataFrame,
+        saved: DataFrame | None = None,
+        batch: Batch | None = None,
     ) -> None:
-        """Fit, forecast and log the run. The models are saved last, so a run that stops early is done again."""
-        columns = [*sequences.segment_key, *sequences.order, "length", "part", "last_price", "actual_price"]
-        sequences = sequences.transform(lambda rows: materialize(rows.select(*columns, "inputs", "move")))
-        inputs = self.length * len(MODEL_FEATURES)
-        symbols = products_by_part(sequences.rows, inputs).join(starts, "symbol")
-        learnable = symbols.where(F.col(TRAIN).isNotNull() | F.col("weights").isNotNull())
-        fit = self.descent.fit(inputs, learn_held_out).alias("fit")
-        fitted = materialize(learnable.select("symbol", "scaler", fit).select("symbol", "scaler", "fit.*"))
-        models = fitted.where("epochs IS NOT NULL")
-        self.forecasts.replace(_forecast(sequences.rows, models, "trial_weights").select(*columns, "predicted_price"))
+        """Fit, forecast and log the run. The models are saved last, so a run that stops early is done again.
 
+        An update gives the ``saved`` weights and products to go on from, and learns the held-out sequences too.
+        """
+        fitted = self._fit(samples, split, scalers, saved)
+        models = fitted.where("epochs IS NOT NULL")
         forecasts = self.forecasts.read()
         runs = (
-            train_test_quality(sequences.transform(lambda _: forecasts))
+            train_test_quality(samples.transform(lambda _: forecasts))
             .drop("samples")
             .join(forecasts.groupBy("symbol").agg(F.max("length").alias("samples")), "symbol")
             .join(models.select("symbol", "epochs"), "symbol")
@@ -142,9 +188,8 @@ def _stored(samples: Series, *keep: str) -> Series:
     return split_by_time(samples).transform(lambda rows: materialize(rows.select(*columns, *keep)))
 
 
-def _forecast(sequences: DataFrame, models: DataFrame, weights: str) -> DataFrame:
-    price = F.col("last_price") * (1 + linear_value("inputs", weights) / 100)
-    return lookup(sequences, models.select("symbol", weights)).withColumn("predicted_price", price)
+def _forecast() -> Column:
+    return (F.col("last_price") * (1 + linear_value("inputs", "weights") / 100)).alias("predicted_price")
 
 
 def _last_usable(closes: Column) -> Column:
