@@ -26,7 +26,7 @@ from tickloom.operators.series import Series
 from tickloom.operators.splits import TEST, TRAIN, VALIDATION, leading_share, split_by_time
 from tickloom.schemas import BAR_ORDER
 from tickloom.session import materialize
-from tickloom.sources.table import Batch, Table
+from tickloom.sources.table import Batch, Table, WideTable
 
 MODEL_TYPE = "sequence"
 
@@ -59,6 +59,7 @@ class SequenceTrainer(ModelStore):
         self.score_limit = score_limit
         self.move_limit_pct = move_limit_pct
         self.short_samples = short_samples
+        self.models = WideTable(spark, self.models.path)
         self.forecasts = Table(spark, f"{self.folder}/forecasts")
 
     def train(self, bars: DataFrame, force: bool = False) -> DataFrame:

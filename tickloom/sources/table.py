@@ -23,7 +23,7 @@ from pyspark.sql.types import StringType, StructType
 from tickloom.operators.cleaning import of_symbol
 from tickloom.operators.joins import lookup
 from tickloom.operators.latest import latest_row
-from tickloom.session import cached, no_rows
+from tickloom.session import cached, materialize, no_rows
 from tickloom.sources.filesystem import FileSystem
 from tickloom.sources.layouts import Layout, may_hold_symbol
 
@@ -249,9 +249,12 @@ class MergingTable(Table):
         elif not self.has(batch):
             with cached(changes):
                 touched = self.layout.partitions_of(changes) if self.layout.folders else None
-                merged = self.merge(changes.unionByName(self.read(touched))).select(*changes.columns)
+                merged = self._merged(changes, self.read(touched)).select(*changes.columns)
                 self.replace(merged, batch, partitions=touched)
 
+    def _merged(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        return self.merge(changes.unionByName(stored))
+
 
 class KeyedTable(MergingTable):
     """A table in which an upserted row replaces the one with its key. ``version`` tells which write brought it."""
@@ -265,3 +268,14 @@ class KeyedTable(MergingTable):
     def last_upserted(self) -> DataFrame:
         """The rows that the last write brought."""
         return self.read().where(F.col("version") == self.version)
+
+
+class WideTable(KeyedTable):
+    """A table with one large row per symbol. An upsert picks the rows to keep by symbol, and shuffles no new row."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+
+    def _merged(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        # Once stored, the symbols have a known size. If Spark can broadcast them, the old rows stay in place too.
+        return changes.unionByName(lookup(stored, materialize(changes.select("symbol")), how="left_anti"))

@@ -40,8 +40,10 @@ class SequenceUpdater(MicroBatchJob):
         """Train the symbols whose saved model is missing or unreadable."""
         self.trainer.train(history)
         if not self.recent.exists():
-            self.learned.replace(self._just_learned(_waiting(history)))
-            self.recent.replace(self._still_needed(_waiting(history)))
+            bars = _waiting(history)
+            trained = self._trained(bars)
+            self.learned.replace(self._just_learned(bars, trained))
+            self.recent.replace(self._still_needed(bars, trained))
         elif not self.learned.exists():
             raise FileNotFoundError(f"No table at {self.learned.path}, which late bars need; start in a new folder")
         return self
@@ -63,9 +65,10 @@ class SequenceUpdater(MicroBatchJob):
         with cached(_waiting(rows).unionByName(self.recent.read())) as at_hand:
             bars = self._with_predecessors(at_hand)
             if not self.trainer.models.has(batch):
-                self.trainer.update(lookup(bars, self._due(at_hand), how="left_semi"), batch)
-            self.learned.append(self._just_learned(at_hand), batch)
-            self.recent.replace(self._still_needed(bars), batch)
+                self.trainer.update(lookup(bars, _symbols(self._due(at_hand)), how="left_semi"), batch)
+            trained = self._trained(at_hand)
+            self.learned.append(self._just_learned(at_hand, trained), batch)
+            self.recent.replace(self._still_needed(bars, trained), batch)
 
     def _fresh(self, updates: DataFrame) -> DataFrame:
         taken = self.recent.reached(_DELIVERIES)
@@ -106,16 +109,24 @@ class SequenceUpdater(MicroBatchJob):
         context = lookup(bars.where("NOT is_waiting"), short, how="left_anti")
         return materialize(bars.where("is_waiting").unionByName(context).unionByName(whole))
 
-    def _just_learned(self, bars: DataFrame) -> DataFrame:
+    def _trained(self, bars: DataFrame) -> DataFrame:
+        """After a training, the symbols that learned their waiting bars."""
+        return _symbols(self._due(bars).where("has_model"))
+
+    def _just_learned(self, bars: DataFrame, trained: DataFrame) -> DataFrame:
         """After a training, the bars that wait no longer, with the last version of ``recent`` before that."""
-        learned = lookup(bars.where("is_waiting"), self._due(bars).where("has_model"), how="left_semi")
+        learned = lookup(bars.where("is_waiting"), trained, how="left_semi")
         return learned.drop("is_waiting").withColumn("recent_version", F.lit(self.recent.version).cast("bigint"))
 
-    def _still_needed(self, bars: DataFrame) -> DataFrame:
+    def _still_needed(self, bars: DataFrame, trained: DataFrame) -> DataFrame:
         """After a training, the context of the symbols that learned, and all bars of the others."""
-        learned = self._due(bars).where("has_model").select("symbol")
-        context = last_rows(lookup(bars, learned, how="left_semi"), self.context_bars, POOLED_ORDER).drop("recency")
-        return context.withColumn("is_waiting", F.lit(False)).unionByName(lookup(bars, learned, how="left_anti"))
+        context = last_rows(lookup(bars, trained, how="left_semi"), self.context_bars, POOLED_ORDER).drop("recency")
+        return context.withColumn("is_waiting", F.lit(False)).unionByName(lookup(bars, trained, how="left_anti"))
+
+
+def _symbols(rows: DataFrame) -> DataFrame:
+    """Stored, the symbols have a known size. Otherwise Spark shuffles the bars before it finds that it need not."""
+    return materialize(rows.select("symbol"))
 
 
 def _waiting(bars: DataFrame) -> DataFrame:
