@@ -98,10 +98,9 @@ class ForestTrainer(ModelStore):
 
     def _fit(self, training: DataFrame) -> RandomForestRegressionModel:
         step = (self._level("next_price") - self._level("current_price")).alias("label")
-        features = array_to_vector(F.array(*_scores())).alias("features")
         # The bootstrap draws by position, so the rows must lie the same way in a retried task.
-        placed = training.select("tick_id", features, step).repartition("tick_id").sortWithinPartitions("tick_id")
-        with cached(placed) as labelled:
+        placed = training.select("tick_id", *_scores(), step).repartition("tick_id").sortWithinPartitions("tick_id")
+        with cached(placed.select(array_to_vector(F.array(*TICK_VALUES)).alias("features"), "label")) as labelled:
             return RandomForestRegressor(numTrees=self.trees, maxDepth=self.max_depth, seed=self.seed).fit(labelled)
 
     def _predict(self, rows: DataFrame, forest: str | None) -> DataFrame:
