@@ -1,7 +1,11 @@
 """Scoring with a saved forest, a batch of rows at a time."""
 
+import cProfile
+import pstats
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -13,7 +17,7 @@ from tickloom.models.forest import ForestTrainer
 from tickloom.models.trees import forest_value
 
 
-@pytest.mark.parametrize("depth", [0, 8])
+@pytest.mark.parametrize("depth", [0, 3, 5, 8])
 def test_a_saved_forest_forecasts_exactly_as_mllib_does(spark, folder, depth):
     def points(values: np.ndarray):
         rows = spark.createDataFrame(pd.DataFrame(values.astype(float), columns=list("abc")))
@@ -38,3 +42,18 @@ def test_advice_scores_no_tick_row_by_row(spark, folder, monkeypatch):
     advice = ForestAdviser(ForestTrainer(spark, folder, trees=3)).advise(ticks)
 
     assert advice.where("predicted_price != actual_price").count() == 60
+
+
+def test_five_levels_take_no_more_passes_over_a_batch_than_one(spark, folder, monkeypatch):
+    values = np.random.default_rng(0).normal(size=(300, 2))
+    rows = spark.createDataFrame(pd.DataFrame(values, columns=list("ab")))
+    training = rows.select(array_to_vector(F.array(*"ab")).alias("features"), F.expr("a * b AS label"))
+    monkeypatch.setattr(F, "arrow_udf", lambda _: lambda score: lambda *_: score)
+
+    def passes(depth: int) -> int:
+        RandomForestRegressor(numTrees=4, maxDepth=depth, seed=1).fit(training).save(f"{folder}/{depth}")
+        score, profile = forest_value(spark, f"{folder}/{depth}", list(map(F.col, "ab"))), cProfile.Profile()
+        profile.runcall(score, *map(pa.array, values.T))
+        return sum(calls for (_, _, name), (calls, *_) in pstats.Stats(profile).stats.items() if "'take'" in name)
+
+    assert passes(5) == passes(1) > 0

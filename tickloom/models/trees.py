@@ -1,15 +1,22 @@
 """Forecasts from a saved MLlib regression forest, for a whole Arrow batch of rows at a time.
 
 They equal those of the model's ``transform``, which takes several times as long because it goes row by row.
+
+The top levels of all trees are looked up and not walked. Each feature's value leaves some of a tree's paths through
+them open, one bit for each, and a row takes the only path that all its features leave open.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+# The paths through this many levels fill the 32 bits of a mask.
+_TOP_LEVELS = 5
+
 
 def forest_value(spark: SparkSession, path: str, features: Sequence[Column]) -> Column:
     """Load the forest at ``path``, and give the mean of its trees for continuous ``features`` that hold no nulls."""
@@ -27,14 +34,34 @@ def forest_value(spark: SparkSession, path: str, features: Sequence[Column]) ->
     while len(inner := inner[~is_leaf[inner]]):
         depth, inner = depth + 1, children.reshape(-1, 2)[inner].ravel()
 
+    levels = [roots[:, None]]
+    for _ in range(_TOP_LEVELS):
+        levels.append(np.hstack([children[2 * levels[-1]], children[2 * levels[-1] + 1]]))
+    path_ends = levels.pop()
+    # NaN sorts last and is within no limit, so it stands for the values above all thresholds.
+    bounds = [np.append(np.unique(limits[~is_leaf & (feature == index)]), np.nan) for index in range(len(features))]
+    masks = [_open_paths(own_bounds, feature == index, limits, levels) for index, own_bounds in enumerate(bounds)]
+
     @F.arrow_udf("double")
     def mean_of_trees(*columns: pa.Array) -> pa.Array:
         inputs, rows = np.concatenate(columns), np.arange(len(columns[0]))
+        bins = map(np.searchsorted, bounds, np.split(inputs, len(columns)))
+        taken = reduce(np.bitwise_and, (mask.take(own_bins, axis=0) for mask, own_bins in zip(masks, bins)))
         starts, total = feature * len(rows), np.zeros(len(rows))
-        for node in roots:
-            for _ in range(depth):
+        for ends, paths in zip(path_ends, np.bitwise_count(taken - 1).T):
+            node = ends.take(paths)
+            for _ in range(depth - _TOP_LEVELS):
                 node = children.take(2 * node + (inputs.take(starts.take(node) + rows) <= limits.take(node)))
             total += values.take(node)
         return pa.array(total / len(roots))
 
     return mean_of_trees(*features)
+
+
+def _open_paths(bounds: np.ndarray, asks: np.ndarray, limits: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """For each of a feature's ``bounds`` and each tree, the paths that no node which ``asks`` for it rules out."""
+    is_open = np.True_
+    for nodes in levels:
+        goes_left = bounds[:, None, None] <= limits[nodes]
+        is_open = np.dstack([is_open & (goes | ~asks[nodes]) for goes in (~goes_left, goes_left)])
+    return np.packbits(is_open, bitorder="little").view("<u4").reshape(len(bounds), -1)
