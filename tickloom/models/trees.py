@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # The paths through this many levels fill the 32 bits of a mask.
 _TOP_LEVELS = 5
+# The masks of this many rows fit in the processor's cache, where those of a whole batch do not.
+_BLOCK_ROWS = 256
 
 
 def forest_value(spark: SparkSession, path: str, features: Sequence[Column]) -> Column:
@@ -45,10 +47,9 @@ def forest_value(spark: SparkSession, path: str, features: Sequence[Column]) ->
     @F.arrow_udf("double")
     def mean_of_trees(*columns: pa.Array) -> pa.Array:
         inputs, rows = np.concatenate(columns), np.arange(len(columns[0]))
-        bins = map(np.searchsorted, bounds, np.split(inputs, len(columns)))
-        taken = reduce(np.bitwise_and, (mask.take(own_bins, axis=0) for mask, own_bins in zip(masks, bins)))
+        bins = np.array(list(map(np.searchsorted, bounds, np.split(inputs, len(columns)))))
         starts, total = feature * len(rows), np.zeros(len(rows))
-        for ends, paths in zip(path_ends, np.bitwise_count(taken - 1).T):
+        for ends, paths in zip(path_ends, _taken_paths(masks, bins)):
             node = ends.take(paths)
             for _ in range(depth - _TOP_LEVELS):
                 node = children.take(2 * node + (inputs.take(starts.take(node) + rows) <= limits.take(node)))
@@ -58,6 +59,16 @@ def forest_value(spark: SparkSession, path: str, features: Sequence[Column]) ->
     return mean_of_trees(*features)
 
 
+def _taken_paths(masks: list[np.ndarray], bins: np.ndarray) -> np.ndarray:
+    """For each tree and each row, the number of the path that the ``bins`` of all its features leave open."""
+    paths = np.empty((masks[0].shape[1], bins.shape[1]), np.uint8)
+    for start in range(0, bins.shape[1], _BLOCK_ROWS):
+        block = slice(start, start + _BLOCK_ROWS)
+        taken = reduce(np.bitwise_and, (mask.take(own_bins[block], axis=0) for mask, own_bins in zip(masks, bins)))
+        paths[:, block] = np.bitwise_count(taken - 1).T
+    return paths
+
+
 def _open_paths(bounds: np.ndarray, asks: np.ndarray, limits: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
     """For each of a feature's ``bounds`` and each tree, the paths that no node which ``asks`` for it rules out."""
     is_open = np.True_
