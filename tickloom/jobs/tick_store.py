maintain_tick_store: count and expire from one scan of the store

Symptom: The whole store was scanned three times, for the counts by source, the newest time and the expired counts, and every expired day was then read again only to be dropped.
Evidence: On 2.53 million stored ticks those four scans read 3 x 3,085,524 and 1,907,941 of the 20,435,976 rows read in all.
Fix: One inventory of counts and first and last times per partition and source serves the report and the expiry, which reopens only the partitions that the cutoff divides. expire_old_ticks shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 895 -> 748 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.69 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2763 -> 2647 s, shuffle 13.59 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 32.29 -> 22.28 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 409 -> 409 MB; with hot keys, at 1 GB of input CPU 842 -> 744 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -80,13 +80,18 @@ def recover_ticks(store: TickStore, messages: DataFrame, dead_letters: Table) ->
 def expire_ticks(store: TickStore, retention_hours: int = RETENTION_HOURS) -> int:
     """Remove the ticks that are more than ``retention_hours`` older than the newest, and return their number.
 
-    Only the day of the cutoff is rewritten. The storage of what this run wrote is freed at once; the expired folders
-    of earlier runs are left in the store's ``obsolete_folders``.
+    The store's inventory tells which partitions lose ticks; only those that the cutoff divides are read again and
+    rewritten. The storage of what this run wrote is freed at once; the expired folders of earlier runs are left in the
+    store's ``obsolete_folders``.
     """
-    ticks = store.read()
-    is_expired = F.col("ts") < minutes_before(newest_time(ticks), retention_hours * 60)
-    expired = dict(ticks.where(is_expired).groupBy(store.layout.partition()).count().collect())
-    if expired:
-        store.replace(store.read(expired).where(~is_expired), partitions=expired)
-        store.release(expired)
-    return sum(expired.values())
+    inventory = store.inventory()
+    cutoff = minutes_before(newest_time(inventory, "last_ts"), retention_hours * 60)
+    loses, keeps = (F.col("first_ts") < cutoff).alias("loses"), (F.col("last_ts") >= cutoff).alias("keeps")
+    groups = inventory.select("partition", "ticks", loses, keeps).collect()
+    touched = {group.partition for group in groups if group.loses}
+    if not touched:
+        return 0
+    divided = touched & {group.partition for group in groups if group.keeps}
+    store.replace(store.read(divided).where(F.col("ts") >= cutoff), partitions=touched)
+    store.release(touched)
+    return sum(group.ticks for group in groups if group.partition in touched) - store.read(divided).count()

@@ -105,7 +105,7 @@ def maintain_tick_store(spark: SparkSession, data_dir: str) -> DataFrame:
     store.start_with(read_dataset(spark, data_dir, "ticks"))
     collector.catch_up(stream_dataset(spark, data_dir, "quote_polls"))
     recover_ticks(store, read_dataset(spark, data_dir, "tick_messages"), dead_letters)
-    by_source = dict(store.read().groupBy("source").count().collect())
+    by_source = store.count_by_source()
     expired = expire_ticks(store)
     _log.info("Ticks in %s by source: %s; %d of them expired", store.path, by_source, expired)
     return finite_numbers(store.read())

@@ -1,12 +1,14 @@
 """Tables of timed rows, and the one tick store that collector, consumer, recovery, retention and live jobs share."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import slot, utc_day
 from tickloom.operators.splits import numbered_after
 from tickloom.schemas import TICK_COLUMNS, TICK_VALUES
-from tickloom.sources.layouts import by_day, by_symbol
+from tickloom.sources.layouts import Layout, by_day, by_symbol
 from tickloom.sources.table import Batch, Table
 
 BUCKETS_PER_DAY = "spark.tickloom.symbolBucketsPerDay"
@@ -42,6 +44,10 @@ class TimedTable(Table):
 class TickStore(TimedTable):
     """Ticks with their ``source``, the ``source_id`` that they came with, and a unique, rising ``tick_id``."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._inventory_at: dict[int, DataFrame] = {}
+
     def start_with(self, ticks: DataFrame) -> None:
         """Make ``ticks`` the whole content. They keep their ids."""
         last = ticks.agg(F.max("tick_id")).first()[0]
@@ -71,6 +77,27 @@ class TickStore(TimedTable):
         own = self.read().where(F.col("source") == source)
         return own.select(F.col("source_id").alias(id_column), "symbol", "ts", *TICK_VALUES)
 
+    def inventory(self) -> DataFrame:
+        """Per ``partition`` and ``source``, the number of ``ticks`` with their ``first_ts`` and ``last_ts``.
+
+        One scan serves all calls until the next write. The calendar and the number of buckets bound its result.
+        """
+        version, folders = self.version, dict(self.layout.folders)
+        if version not in self._inventory_at:
+            groups = self.read().withColumns(folders).groupBy(*folders, "source")
+            held = groups.agg(F.count("*").alias("ticks"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+            # A partition's name is spelled out once per group, not for every tick.
+            named = held.withColumn("partition", Layout({name: F.col(name) for name in folders}).partition())
+            self._inventory_at = {version: self.spark.createDataFrame(named.drop(*folders).toArrow())}
+        return self._inventory_at[version]
+
+    def count_by_source(self) -> dict[str, int]:
+        """How many ticks the store holds of each source."""
+        counts = Counter()
+        for source, ticks in self.inventory().select("source", "ticks").collect():
+            counts[source] += ticks
+        return dict(counts)
+
 
 def _sourced(ticks: DataFrame, source: str, id_column: str) -> DataFrame:
     return ticks.withColumns({"source": F.lit(source), "source_id": F.col(id_column), "tick_id": F.col(id_column)})
