@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from types import ModuleType
 from unittest import mock
 
 import duckdb
@@ -139,6 +140,24 @@ def stop_before_commit(number: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def filled_when_shared(module: ModuleType) -> Iterator[list[bool]]:
+    """Note, whenever ``module`` starts actions side by side, whether the rows that it cached last are all computed."""
+    concurrently, filled = module.concurrently, []
+
+    def note_and_run(spark: SparkSession, *actions) -> None:
+        rows = cached.call_args.args[0]
+        entry = spark._jsparkSession.sharedState().cacheManager().lookupCachedData(rows._jdf).get()
+        filled.append(entry.cachedRepresentation().cacheBuilder().isCachedColumnBuffersLoaded())
+        concurrently(spark, *actions)
+
+    with (
+        mock.patch.object(module, "cached", wraps=module.cached) as cached,
+        mock.patch.object(module, "concurrently", note_and_run),
+    ):
+        yield filled
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the datasets in a folder."""
     with duckdb.connect() as database:

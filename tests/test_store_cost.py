@@ -5,10 +5,12 @@ import logging
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import at, frame, tuples
+from tests.support import at, filled_when_shared, frame, tuples
 from tickloom.jobs.tick_store import expire_ticks
 from tickloom.plans import collection
+from tickloom.sources.table import Batch
 from tickloom.sources.tick_store import POLLED, RECOVERED, STORED, TickStore
+from tickloom.streaming import intake
 
 
 @pytest.fixture
@@ -77,3 +79,21 @@ def test_upkeep_reports_the_ticks_of_each_source_and_how_many_expired(spark, sam
     _, by_source, expired = caplog.records[-1].args
     assert by_source == held and set(held) == {STORED, POLLED, RECOVERED}
     assert expired == sum(held.values()) - remaining > 0
+
+
+def test_polls_are_decoded_before_store_and_topic_are_written_side_by_side(spark, folder):
+    # These answers of the quote service are made up for the test.
+    answers = [("A", 200, '{"c": 1.5}'), (None, 200, "{}"), ("A", 200, None), ("A", None, None)]
+    polls = [
+        {"poll_id": number, "symbol": symbol, "polled_at": at(), "http_status": status, "body": body}
+        for number, (symbol, status, body) in enumerate(answers)
+    ]
+    collector = intake.Collector(spark, folder)
+
+    with filled_when_shared(intake) as filled:
+        collector.process(frame(spark, "quote_polls", [polls[0], *polls]), Batch("feed", 0))
+
+    assert filled == [True]
+    assert tuples(collector.ticks.read(), "symbol", "current_price") == [("A", 1.5), ("A", 1.5), (None, 0.0)]
+    assert tuples(collector.topic.read(), "message_id") == [(0,), (0,), (1,)]
+    assert tuples(collector.failures.read(), "poll_id", "reason") == [(2, "empty_body"), (3, "no_response")]

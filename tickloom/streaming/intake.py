maintain_tick_store: decode each poll once in the collector

Symptom: The collector's three writes started side by side on a cache that was still empty, so each ran its own stage to decode the polls.
Evidence: Three decoding stages took in 376,691 rows for 301,500 polls, and 224 MB of shuffle were read for 219 MB written.
Fix: The small write of failed polls goes first and fills the cache; store and topic are then written side by side from it. Every job with a collector shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 895 -> 748 s, shuffle 2.26 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 3.69 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2763 -> 2647 s, shuffle 13.59 -> 13.59 GB, spill 0.00 -> 0.00 GB, read 32.29 -> 22.28 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 409 -> 409 MB; with hot keys, at 1 GB of input CPU 842 -> 744 s, shuffle 2.28 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 5.37 -> 3.69 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -27,12 +27,13 @@ class Collector(MicroBatchJob):
     def process(self, rows: DataFrame, batch: Batch) -> None:
         # A batch may come as one file, and decoding costs far more than the shuffle that shares it out.
         with cached(decode_polls(rows.repartition("poll_id"))) as polls:
+            # This small write fills the cache. Writes that found it empty side by side would each decode the polls.
+            self.failures.append(poll_failures(polls), batch)
             ticks = polled_ticks(polls)
             concurrently(
                 self.spark,
                 lambda: self.ticks.add(ticks, POLLED, "poll_id", batch),
                 lambda: self.topic.publish(encode_ticks(ticks, "poll_id"), batch),
-                lambda: self.failures.append(poll_failures(polls), batch),
             )
 
 
