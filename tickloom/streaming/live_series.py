@@ -95,11 +95,15 @@ class LiveSeriesJob(MicroBatchJob):
     def _follow(self, ticks: DataFrame) -> DataFrame:
         """The ticks that are late or emit a row, and those that end a segment, which carry their ``last_prices``."""
         arrivals = ticks.withColumn("is_new", F.lit(True))
-        series = Series.of(self._after_recalled(arrivals), ["is_new", "tick_id"], like=arrivals)
+        # With nothing to recall ``is_new`` is a constant, and a constant in the order makes Spark sort once more.
+        order = ["is_new", "tick_id"] if self.state.exists() else ["tick_id"]
+        series = Series.of(self._after_recalled(arrivals), order, like=arrivals)
         series = series.measure(newest_ts=RunningMax("ts"))
         series = series.assign(is_late=F.col("ts") < F.col("newest_ts")).keyed_by("symbol", "is_late")
+        # Asked for ahead of the measures, the ends are found in their window and need none of their own.
+        series = series.assign(ends_segment=series.ends_segment())
         series = series.measure(prices=Recent("current_price", self.depth), **self.measures())
-        derived = self.derive(series.assign(last_prices=F.when(series.ends_segment(), F.col("prices"))))
+        derived = self.derive(series.assign(last_prices=F.when(F.col("ends_segment"), F.col("prices"))))
         needed = derived.where("is_new AND (is_late OR emits OR last_prices IS NOT NULL)")
         return needed.select(*dict.fromkeys([*_TICK, *self.columns, *self.remembers, *_BOOKKEEPING, "emits"]))
 
