@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from tests.support import assert_same_rows, at, frame, price_rows, random_walk, tuples
+from tests.support import assert_same_rows, at, filled_when_shared, frame, price_rows, random_walk, tuples
 from tickloom.operators.segments import MAX_SERIES_ROWS
 from tickloom.session import configured
 from tickloom.sources.table import Batch
+from tickloom.streaming import live_series
 from tickloom.streaming.live_series import LiveFeatures, LiveIndicators, LiveSeriesJob
 
 UNCUT, CUT = {}, {MAX_SERIES_ROWS: 7}
@@ -33,6 +34,15 @@ def test_lateness_and_indicators_take_one_sort_and_one_window_each(spark, folder
     assert steps == ["Window", "Sort", "Window", "Sort"]
 
 
+@pytest.mark.parametrize("new_job", [LiveFeatures, LiveIndicators])
+def test_a_batch_is_computed_before_results_and_late_ticks_are_written_side_by_side(spark, folder, new_job):
+    with filled_when_shared(live_series) as filled:
+        job = take(new_job(spark, folder), price_rows("A", [1, 2]) + price_rows("A", [3]))
+
+    assert filled == [True]
+    assert (tuples(job.output.read(), "tick_id"), tuples(job.late.read(), "tick_id")) == ([(1,), (2,)], [(3,)])
+
+
 @pytest.mark.parametrize("new_job", [LiveFeatures, LiveIndicators])
 def test_odd_ticks_give_the_same_rows_in_one_batch_and_in_several_cut_ones(spark, folder, new_job):
     ticks = [{"tick_id": number, **row} for number, row in enumerate(price_rows("A", random_walk(20)))]

@@ -80,6 +80,8 @@ class LiveSeriesJob(MicroBatchJob):
         if self.state.has(batch):
             return
         with cached(rows), cached(self._follow(rows)) as ticks:
+            # This fills the cache. Writes that found it empty side by side would each run the windows.
+            ticks.select().write.format("noop").mode("append").save()
             on_time = ticks.where("NOT is_late")
             results = on_time.where("emits").select("tick_id", "symbol", "ts", *self.columns)
             concurrently(
